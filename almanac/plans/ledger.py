@@ -1,0 +1,15 @@
+"""The warehouse tables that record what was revised, imported and published."""
+
+from almanac.schemas import REVISION_ASSET, SCHEMAS
+from almanac.sources.warehouse import Table
+
+REVISIONS = Table("revisions", SCHEMAS["revisions"], key=("revision_id",))
+IMPORT_JOBS = Table("import_jobs", SCHEMAS["import_jobs"])
+# Keyed by job, so that redoing a job replaces its polls: an old ERROR would otherwise stay its verdict.
+JOB_EVENTS = Table("job_events", SCHEMAS["job_events"], key=("job_id",))
+REVISION_ASSETS = Table("revision_assets", SCHEMAS["revision_assets"], key=tuple(REVISION_ASSET))
+# The bytes of every revision. They are packed into Parquet, since most assets are far smaller than a block.
+SNAPSHOTS = Table(
+    "snapshots", f"{SCHEMAS['revision_assets']}, content binary", key=tuple(REVISION_ASSET), compact=False
+)
+CHANGE_SETS = Table("change_sets", SCHEMAS["change_sets"])

@@ -1,0 +1,154 @@
+"""Housekeeping: catalog edits, repairs of the store, purges of the ledger and the record of past runs."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almanac.functions.digests import byte_count, etag_matches, unquoted
+from almanac.operators.catalog import merge_edits, rejected_edits
+from almanac.operators.fingerprints import with_checksums
+from almanac.operators.publishing import recorded_outcomes
+from almanac.operators.revisions import abandoned_revisions, of_revisions
+from almanac.plans.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
+from almanac.scaling.joins import lookup, sized
+from almanac.scaling.ordering import first_per
+from almanac.schemas import OBJECT, SCHEMAS
+from almanac.session import checkpoint, concurrently
+from almanac.sources.inputs import read_table, read_tables
+from almanac.sources.object_store import ObjectStore
+from almanac.sources.warehouse import Table, Warehouse
+
+CATALOG = Table("dataset_catalog", f"{SCHEMAS['dataset_catalog']}, last_edit_id bigint")
+REJECTED_EDITS = Table("rejected_edits", f"{SCHEMAS['catalog_edits']}, reason string", key=("edit_id",))
+DAMAGED_OBJECTS = Table("damaged_objects", "bucket string, object_key string, etag string, md5 string, size bigint")
+PURGED_REVISIONS = Table(
+    "purged_revisions",
+    """revision_id string, dataset_name string, superseded_by string, n_jobs bigint, n_events bigint,
+    n_assets bigint, bytes_freed bigint""",
+)
+RUN_OUTCOMES = Table(
+    "run_outcomes",
+    "dataset_name string, run_date date, revision_id string, outcome string, status_code int",
+    partition_by=("run_date",),
+)
+
+
+def apply_catalog_edits(warehouse: Warehouse, catalog: DataFrame, edits: DataFrame) -> DataFrame:
+    """Replace the catalog by its edited version in one commit, and quarantine the edits that are rejected."""
+    merged, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace(CATALOG, merge_edits(catalog, edits)),
+        lambda: warehouse.write(REJECTED_EDITS, rejected_edits(edits)),
+    )
+    return merged
+
+
+def repair_store_objects(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
+    """Rewrite each object whose bytes don't match its etag from the earliest download that does.
+
+    Etags stay as they are. An object without such a download, or whose write fails, keeps its bytes.
+    """
+    store = ObjectStore(warehouse)
+    checked = with_checksums(store.objects()).withColumn("size", byte_count("content"))
+    damaged = warehouse.write(DAMAGED_OBJECTS, checked.where(~etag_matches())).withColumn("checksum", unquoted("etag"))
+
+    offers = with_checksums(downloads.where("content IS NOT NULL")).selectExpr(
+        "explode(array(md5, multipart_etag)) AS checksum", "download_id", "md5 AS donor_md5", "content"
+    )
+    wanted = offers.join(lookup(damaged.select("checksum").distinct()), "checksum")
+    donors = first_per(wanted, ["checksum"], "download_id").withColumn("size", byte_count("content"))
+    repairs = checkpoint(donors.join(sized(damaged.select(*OBJECT, "etag", "checksum")), "checksum"))
+    writes = store.put(repairs).selectExpr(*OBJECT, "size AS donor_size", "error IS NULL AS is_restored")
+
+    return (
+        damaged.join(repairs.select(*OBJECT, "download_id", "donor_md5"), OBJECT, "left")
+        .join(writes, OBJECT, "left")
+        .selectExpr(
+            *OBJECT,
+            "CASE is_restored WHEN true THEN 'restored' WHEN false THEN 'write_failed' ELSE 'no_donor' END AS action",
+            "download_id AS donor_download_id",
+            "if(is_restored, donor_md5, md5) AS md5",
+            "if(is_restored, donor_size, size) AS size",
+        )
+    )
+
+
+def purge_abandoned_revisions(warehouse: Warehouse) -> DataFrame:
+    """Rewrite the ledger without the open revisions that a later finalized one has superseded.
+
+    Rows go before the rows they refer to, so a purge that is stopped leaves none that the next can't find.
+    """
+    revisions, jobs, events, copies = map(warehouse.read_before_run, (REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS))
+    abandoned = checkpoint(abandoned_revisions(revisions))
+    dead_jobs = of_revisions(jobs, abandoned).select("job_id", "revision_id")
+
+    polls = events.join(dead_jobs, "job_id").select("revision_id", "job_id", "seq").distinct()
+    counts = [
+        dead_jobs.groupBy("revision_id").agg(F.expr("count(*) AS n_jobs")),
+        polls.groupBy("revision_id").agg(F.expr("count(*) AS n_events")),
+        of_revisions(copies, abandoned).distinct().groupBy("revision_id").agg(F.expr("count(*) AS n_assets"), F.expr("sum(size) AS bytes_freed")),
+    ]
+    report = abandoned
+    for count in counts:
+        report = report.join(count, "revision_id", "left")
+    report = warehouse.write(PURGED_REVISIONS, report.fillna(0))
+
+    def drop_rows(table: Table) -> None:
+        warehouse.replace(table, warehouse.read_before_run(table).join(report, "revision_id", "left_anti"))
+
+    if warehouse.has_writes(SNAPSHOTS) and not of_revisions(warehouse.read(SNAPSHOTS), report).isEmpty():
+        drop_rows(SNAPSHOTS)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace(JOB_EVENTS, events.join(dead_jobs, "job_id", "left_anti")),
+        lambda: drop_rows(REVISION_ASSETS),
+    )
+    drop_rows(IMPORT_JOBS)
+    drop_rows(REVISIONS)
+    return report
+
+
+def run_outcomes(warehouse: Warehouse, downloads: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:
+    """Work out from the ledger how each run in ``downloads`` ended, and write that in a folder per run date."""
+    revisions, jobs, events, change_sets = map(warehouse.read, (REVISIONS, IMPORT_JOBS, JOB_EVENTS, CHANGE_SETS))
+    outcomes = recorded_outcomes(downloads, catalog, revisions, jobs, events, products, change_sets)
+    return warehouse.replace(RUN_OUTCOMES, outcomes.hint("rebalance", "run_date"))
+
+
+def apply_catalog_edits_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Merge registrations, product bindings, setting changes and removals into the dataset catalog."""
+    return apply_catalog_edits(Warehouse(spark, root, run_id), *read_tables(spark, data_dir, "dataset_catalog", "catalog_edits"))
+
+
+def repair_store_objects_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Restore damaged objects from the download log; a refresh trusts their etags and would leave them."""
+    warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
+    return repair_store_objects(warehouse, read_table(spark, data_dir, "downloads"))
+
+
+def purge_abandoned_revisions_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Remove the open revisions that failed runs left behind, with their jobs, polls and copies."""
+    state = ("revisions", "import_jobs", "job_events", "revision_assets")
+    return purge_abandoned_revisions(Warehouse.over(spark, data_dir, root, run_id, *state))
+
+
+def run_outcomes_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_id: str | None = None,
+    before: date = date(2024, 4, 1),
+) -> DataFrame:
+    """Give every run before a date exactly one outcome and status code, from the recorded state."""
+    downloads, catalog, products = read_tables(spark, data_dir, "downloads", "dataset_catalog", "products")
+    warehouse = Warehouse.over(spark, data_dir, root, run_id, "revisions", "import_jobs", "job_events", "change_sets")
+    return run_outcomes(warehouse, downloads.where(F.col("run_date") < before), catalog, products)
