@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 DATASET_FOLDER = "/dataset/"
 REVISIONS_FOLDER = "/revisions/"
 MAX_SEGMENT_BYTES = 255
+# What the file name of an escaped segment starts with, and that of each further piece of a long one.
 _ESCAPED = "~escaped~"
+_CONTINUED = "~escaped~~"
 
 
 def object_name(asset_name: Column | str = "asset_name") -> Column:
@@ -38,8 +40,10 @@ def object_path(bucket: Column | str = "bucket", key: Column | str = "object_key
     """
 
     def file_name(segment: Column) -> Column:
-        needs_escape = segment.rlike(rf"\A\.{{0,2}}\z|[/\x00]|\A{_ESCAPED}")
-        return F.when(needs_escape, F.concat(F.lit(_ESCAPED), F.url_encode(segment))).otherwise(segment)
+        is_odd = segment.rlike(rf"\A\.{{0,2}}\z|[/\x00]|\A{_ESCAPED}")
+        in_pieces = F.regexp_replace(F.url_encode(segment), "(.{200})(?=.)", f"$1/{_CONTINUED}")
+        needs_escape = is_odd | (F.octet_length(segment) > MAX_SEGMENT_BYTES)
+        return F.when(needs_escape, F.concat(F.lit(_ESCAPED), in_pieces)).otherwise(segment)
 
     return F.array_join(F.transform(F.concat(F.array(bucket), F.split(key, "/")), file_name), "/")
 
@@ -51,7 +55,7 @@ def path_segments(path: Column | str) -> Column:
         decoded = F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))
         return F.coalesce(F.when(name.startswith(_ESCAPED), decoded), name)
 
-    return F.transform(F.split(path, "/"), segment)
+    return F.transform(F.split(F.replace(path, F.lit(f"/{_CONTINUED}")), "/"), segment)
 
 
 def data_set_id(arn: Column | str = "data_set_arn") -> Column:

@@ -43,6 +43,7 @@ def write_files(objects: DataFrame, folder: str) -> DataFrame:
     A file appears whole or not at all, and a repeated task writes the same bytes again. The writing
     happens whenever the result is computed, so save the result rather than using it twice.
     """
+    _open_folder(folder).create()
     kept = objects.drop("content").schema
     return objects.withColumn("_path", object_path()).mapInArrow(
         partial(_write_batches, folder), StructType([*kept, StructField("error", StringType())])
@@ -81,6 +82,9 @@ class _MountedFolder:
     def __init__(self, base: str) -> None:
         self.base = base
 
+    def create(self) -> None:
+        os.makedirs(self.base, exist_ok=True)
+
     def each(self, action: Callable[..., Any], *arguments: Iterable[Any]) -> Iterator[Any]:
         return map(action, *arguments)
 
@@ -114,6 +118,9 @@ class _RemoteFolder:
         self.files = files
         self.base = base
 
+    def create(self) -> None:
+        self.files.create_dir(self.base)
+
     def each(self, action: Callable[..., Any], *arguments: Iterable[Any]) -> Iterator[Any]:
         calls = zip(*arguments)
         with ThreadPoolExecutor(_REMOTE_REQUESTS) as pool:

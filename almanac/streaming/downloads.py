@@ -16,6 +16,7 @@ from almanac.functions.series_text import (
     observation_lines,
     observation_value,
 )
+from almanac.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from almanac.operators.payloads import with_content
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import last_per
@@ -26,7 +27,7 @@ from almanac.sources.object_store import with_etag
 from almanac.sources.warehouse import Table, Warehouse
 from almanac.streaming.batches import start_stream, touched_by
 
-MAX_DELAY_HOURS = 7 * 24
+MAX_DELAY_SECONDS = 7 * SECONDS_PER_DAY
 
 _TRY = "dataset_name string, asset_name string, download_id bigint, fetched_at timestamp, etag string, size bigint"
 # An asset's newest success and the failures after it. A late success may land between those failures,
@@ -82,7 +83,7 @@ def stream_fetch_error_rates(warehouse: Warehouse, downloads: DataFrame, interva
     tries = (
         downloads.withColumns({"host": url_host(), "failed": F.col("content").isNull()})
         .select(*LATE_TRIES.struct.names)
-        .withWatermark("received_at", f"{MAX_DELAY_HOURS} hours")
+        .withWatermark("received_at", f"{MAX_DELAY_SECONDS} seconds")
         .dropDuplicates(["download_id", "received_at"])
     )
     return start_stream(warehouse, ERROR_RATES.name, tries, _count_tries, interval)
@@ -92,7 +93,7 @@ def _count_tries(warehouse: Warehouse, batch: DataFrame) -> None:
     batch = checkpoint(batch)
     if batch.isEmpty():
         return
-    is_late = F.expr(f"received_at > fetched_at + INTERVAL {MAX_DELAY_HOURS} HOURS")
+    is_late = F.unix_micros("received_at") - F.unix_micros("fetched_at") > MAX_DELAY_SECONDS * MICROS_PER_SECOND
     added = batch.where(~is_late).selectExpr(
         "host",
         "date_trunc('minute', fetched_at) AS window_start",
