@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from almanac.functions.digests import byte_count
 from almanac.functions.series_text import file_text, header_series_id, observation_lines, observation_value
 from almanac.functions.times import scheduled_start
-from almanac.operators.payloads import resolve_payloads, with_content
+from almanac.operators.payloads import resolve_payloads, with_logged_content
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups, position
 from almanac.schemas import ASSET, FETCH
@@ -91,7 +91,7 @@ def score_unusual_deliveries(warehouse: Warehouse, downloads: DataFrame, history
     payloads = checkpoint(_transfer_readings(downloads))
     new = payloads.where("is_new")
     transfers = payloads.unpivot([*DELIVERY, "is_new"], ["size", "format", "duration", "start_time"], "signal", "reading")
-    steps = checkpoint(_value_steps(with_content(new.where("series_id IS NOT NULL").select(*DELIVERY), downloads)))
+    steps = checkpoint(_value_steps(with_logged_content(new.where("series_id IS NOT NULL").select(*DELIVERY), downloads)))
 
     archived = monthly_values(history).withColumn("reading", _step(F.col("value"), of_previous_month("value")))
     by_archive = new.select(*ASSET, "series_id").join(splittable(_habits(archived, "series_id")), "series_id").drop("series_id")

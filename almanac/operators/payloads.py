@@ -55,10 +55,14 @@ def fetch_results(downloads: DataFrame, *aggregates: Column) -> DataFrame:
     return downloads.groupBy(*FETCH).agg(F.expr(f"NOT bool_or({IS_SUCCESS}) AS failed"), *aggregates)
 
 
-def with_content(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add to each of the saved, distinct ``wanted`` rows the ``content`` of its ``download_id``.
+def with_content(wanted: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add to each of the saved ``wanted`` rows the ``content`` of the payload with its ``download_id``.
 
     Jobs decide on checksums and call this last, so only bytes that are needed leave the scan.
     """
-    found = downloads.select("download_id", "content").join(sized(wanted), "download_id")
-    return first_per(found, wanted.columns, "download_id")
+    return payloads.select("download_id", "content").join(sized(wanted), "download_id")
+
+
+def with_logged_content(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The same from the raw log, in which a download may be repeated. The ``wanted`` rows must be distinct."""
+    return first_per(with_content(wanted, downloads), ["download_id", *wanted.drop("download_id").columns], "download_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from almanac.functions.digests import byte_count, content_id
 from almanac.operators.assets import current_sources
 from almanac.operators.catalog import valid_datasets
-from almanac.operators.payloads import resolve_payloads, with_content
+from almanac.operators.payloads import resolve_payloads, with_logged_content
 from almanac.plans.refresh import refresh
 from almanac.scaling.joins import sized
 from almanac.scaling.ordering import last_per
@@ -114,7 +114,7 @@ def archive_distinct_contents(warehouse: Warehouse, downloads: DataFrame) -> Dat
         )
     )
     unseen = usage.select("content_id", "download_id").join(warehouse.read_before_run(ARCHIVE), "content_id", "left_anti")
-    files = with_content(checkpoint(unseen), downloads)
+    files = with_logged_content(checkpoint(unseen), downloads)
     # Contents go first, so that the manifest never points at a file that isn't there.
     warehouse.write(ARCHIVE, files.withColumns({"md5": F.md5("content"), "size": byte_count("content")}))
     warehouse.write(MANIFEST, entries.join(warehouse.read_before_run(MANIFEST), "download_id", "left_anti"))

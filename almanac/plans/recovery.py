@@ -13,7 +13,7 @@ from almanac.operators.fingerprints import with_checksums
 from almanac.operators.jobs import with_job_states
 from almanac.operators.publishing import HAS_PRODUCT, publication_times
 from almanac.operators.revisions import IS_OPEN, new_revisions, newest_revisions, of_revisions
-from almanac.plans.imports import copy_from_store
+from almanac.plans.imports import copy_from_store, take_snapshot
 from almanac.plans.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
 from almanac.plans.release import finalize, publish, record_opened, release
 from almanac.schemas import OBJECT, REVISION_ASSET, SCHEMAS
@@ -102,8 +102,9 @@ def recover_unpublished_changes(
     )
     revisions = warehouse.write(RECOVERIES, new_revisions(behind.join(datasets, "dataset_name")))
     record_opened(warehouse, revisions)
-    planned = checkpoint(objects.drop("revision_id").join(revisions, "dataset_name").select(*REVISION_ASSET))
-    return release(warehouse, revisions, planned, store.fetch, products).selectExpr(
+    planned = objects.drop("revision_id").join(revisions, "dataset_name").select(*REVISION_ASSET)
+    snapshot = take_snapshot(warehouse, store.fetch(planned))
+    return release(warehouse, revisions, planned, snapshot, products).selectExpr(
         "dataset_name", "baseline_revision_id", "n_assets", "n_behind", "n_jobs", "revision_outcome AS outcome"
     )
 

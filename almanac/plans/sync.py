@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from almanac.functions.digests import quoted
 from almanac.functions.labels import first_label
 from almanac.operators.assets import with_key_problems
-from almanac.operators.changes import check_runs, detect_changes, due_downloads
+from almanac.operators.changes import check_runs, detect_changes, due_payloads
 from almanac.operators.payloads import with_content
-from almanac.schemas import ASSET, OBJECT
+from almanac.scaling.joins import lookup
+from almanac.schemas import ASSET, OBJECT, REVISION_ASSET
 from almanac.session import checkpoint
 from almanac.sources.inputs import read_tables
 from almanac.sources.object_store import ObjectStore, with_etag
@@ -18,6 +19,11 @@ from almanac.sources.warehouse import Table, Warehouse
 
 _PLACE = "dataset_name string, asset_name string, bucket string, object_key string"
 
+STAGED_PAYLOADS = Table(
+    "staged_payloads",
+    f"""{_PLACE}, run_date date, download_id bigint, failed boolean, md5 string, multipart_etag string,
+    size bigint, content binary""",
+)
 CHANGES = Table(
     "changes",
     f"""{_PLACE}, run_date date, download_id bigint, failed boolean, md5 string, size bigint,
@@ -28,9 +34,16 @@ ASSET_LISTS = Table("asset_lists", f"{_PLACE}, uploaded boolean, etag string")
 STOPPED_DATASETS = Table("stopped_datasets", "dataset_name string, run_date date, stop_reason string")
 
 
-def record_changes(warehouse: Warehouse, due: DataFrame) -> DataFrame:
-    """Detect changes and save the verdicts, which a restart couldn't reach again once the store has moved."""
-    return warehouse.write(CHANGES, detect_changes(due, ObjectStore(warehouse).index()))
+def stage_changes(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Save the due payloads, and how they compare with the store.
+
+    This is the run's only pass over the download log. A restart goes on from what is saved here, whatever
+    has happened to the log and the store since.
+    """
+    payloads = warehouse.written(STAGED_PAYLOADS)
+    if payloads is None:
+        payloads = warehouse.write(STAGED_PAYLOADS, due_payloads(catalog, downloads))
+    return payloads, warehouse.write(CHANGES, detect_changes(payloads, ObjectStore(warehouse).index()))
 
 
 def checked_runs(changes: DataFrame) -> DataFrame:
@@ -38,20 +51,26 @@ def checked_runs(changes: DataFrame) -> DataFrame:
     return checkpoint(check_runs(changes, F.count_if("has_changes").alias("n_changed")))
 
 
-def store_payloads(warehouse: Warehouse, assets: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Write the assets' downloads under their keys. Returns the assets with ``write_error``, null on success."""
+def store_payloads(warehouse: Warehouse, assets: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Write the assets' payloads under their keys. Returns the assets with ``write_error``, null on success."""
     # Nested dataset names can give two datasets the same key, and the store holds one object per key.
     uploads = checkpoint(assets.groupBy(*OBJECT).agg(F.max("download_id").alias("download_id")))
-    writes = ObjectStore(warehouse).put(with_etag(with_content(uploads, downloads)))
+    writes = ObjectStore(warehouse).put(with_etag(with_content(uploads, payloads)))
     failures = writes.where("error IS NOT NULL").selectExpr(*OBJECT, "error AS write_error")
     return assets.join(failures, OBJECT, "left")
 
 
-def store_runs(warehouse: Warehouse, changes: DataFrame, runs: DataFrame, due: DataFrame) -> DataFrame:
+def store_from_snapshot(warehouse: Warehouse, assets: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Make the named copies, one per key, the stored objects. Returns the objects that couldn't be written."""
+    copies = snapshot.join(lookup(assets.select(*REVISION_ASSET)), REVISION_ASSET)
+    return ObjectStore(warehouse).put(copies).where("error IS NOT NULL")
+
+
+def store_runs(warehouse: Warehouse, changes: DataFrame, runs: DataFrame, payloads: DataFrame) -> DataFrame:
     """Store the changed payloads of the runs that aren't stopped. Returns the runs; a failed write stops one."""
     cleared = changes.where("has_changes").join(runs.where("stop_reason IS NULL"), "dataset_name", "left_semi")
     failures = (
-        store_payloads(warehouse, cleared, due)
+        store_payloads(warehouse, cleared, payloads)
         .where("write_error IS NOT NULL")
         .groupBy("dataset_name")
         .agg(F.min("write_error").alias("write_error"))
@@ -68,10 +87,9 @@ def sync_sources(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame)
 
     A dataset with a failed download or an unusable key stores nothing and is listed as stopped.
     """
-    due = due_downloads(catalog, downloads)
-    changes = record_changes(warehouse, due)
+    payloads, changes = stage_changes(warehouse, catalog, downloads)
     runs = checked_runs(changes)
-    stopped = warehouse.write(STOPPED_DATASETS, store_runs(warehouse, changes, runs, due).where("stop_reason IS NOT NULL"))
+    stopped = warehouse.write(STOPPED_DATASETS, store_runs(warehouse, changes, runs, payloads).where("stop_reason IS NOT NULL"))
     changed = runs.where("n_changed > 0").join(stopped, "dataset_name", "left_anti")
     listed = changes.join(changed, "dataset_name", "left_semi").select(
         *ASSET,
@@ -84,13 +102,12 @@ def sync_sources(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame)
 
 def write_changed_objects(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     """Store what changed, asset by asset, whatever happens to the rest of its dataset. Returns the receipts."""
-    due = due_downloads(catalog, downloads)
+    payloads, changes = stage_changes(warehouse, catalog, downloads)
     refusals = {"no_payload": "failed", "unsafe_key": "problem = 'unsafe'", "shared_key": "problem = 'shared'"}
-    assets = with_key_problems(record_changes(warehouse, due), within=["bucket"])
-    assets = checkpoint(assets.withColumn("refusal", first_label(refusals)))
+    assets = checkpoint(with_key_problems(changes, within=["bucket"]).withColumn("refusal", first_label(refusals)))
 
     is_upload = "has_changes AND refusal IS NULL"
-    handled = store_payloads(warehouse, assets.where(is_upload), due).unionByName(
+    handled = store_payloads(warehouse, assets.where(is_upload), payloads).unionByName(
         assets.where(f"NOT ({is_upload})"), allowMissingColumns=True
     )
     receipts = (

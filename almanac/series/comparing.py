@@ -15,8 +15,8 @@ from almanac.functions.series_text import (
     observation_value,
     observed_dates,
 )
-from almanac.operators.changes import detect_changes, due_downloads
-from almanac.operators.payloads import with_content
+from almanac.operators.changes import detect_changes, due_payloads
+from almanac.operators.payloads import with_content, with_logged_content
 from almanac.operators.versions import asset_versions
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups, previous
@@ -61,7 +61,7 @@ def classify_content_changes(downloads: DataFrame) -> DataFrame:
     versions = asset_versions(downloads).where("version_no > 1 OR valid_to IS NOT NULL")
     versions = checkpoint(versions.select(*ASSET, "version_no", "download_id"))
     files = (
-        _decoded(with_content(versions, downloads))
+        _decoded(with_logged_content(versions, downloads))
         .select(*ASSET, "version_no", "series_id", observation_lines("text").alias("lines"))
         .withColumn("lines", last_line_per_date(F.col("lines")))
     )
@@ -99,7 +99,7 @@ def screen_payloads(warehouse: Warehouse, catalog: DataFrame, downloads: DataFra
     datasets without one are listed in ``cleared_datasets``.
     """
     store = ObjectStore(warehouse)
-    due = due_downloads(catalog, downloads)
+    due = checkpoint(due_payloads(catalog, downloads))
     changed = checkpoint(detect_changes(due, store.index()).where("has_changes").select(*ASSET, *OBJECT, "download_id", "size"))
     delivered = _decoded(with_content(changed, due)).withColumn("dates", observed_dates("text")).drop("text")
     stored = _decoded(store.fetch(changed.select(*OBJECT).distinct())).select(

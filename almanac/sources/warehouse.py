@@ -105,6 +105,11 @@ class Warehouse:
         own = [index for index, commit in enumerate(commits) if commit.name.partition("@")[0] == self.run_id]
         return self._merged(table, commits[: own[0]] if own else commits)
 
+    def written(self, table: Table) -> DataFrame | None:
+        """What this run has already written to the table, if anything."""
+        own = [commit for commit in self._commits(table) if commit.name == self.run_id]
+        return self._scan(table, own).drop("commit") if own else None
+
     def write(self, table: Table, rows: DataFrame, step: str = "") -> DataFrame:
         """Upsert or append ``rows``, once per run and step, and return the rows as they were saved."""
         saved = self._commit(table, rows, "delta", step)

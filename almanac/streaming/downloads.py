@@ -17,7 +17,7 @@ from almanac.functions.series_text import (
     observation_value,
 )
 from almanac.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
-from almanac.operators.payloads import with_content
+from almanac.operators.payloads import with_logged_content
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import last_per
 from almanac.schemas import ASSET
@@ -134,7 +134,7 @@ def _replace_series(warehouse: Warehouse, batch: DataFrame) -> None:
     newer = last_per(contenders, ["series_id"], "fetched_at", "download_id", "is_held").where("NOT is_held")
 
     def replace_observations() -> None:
-        files = with_content(warehouse.write(CURRENT_SNAPSHOTS, newer), batch)
+        files = with_logged_content(warehouse.write(CURRENT_SNAPSHOTS, newer), batch)
         lines = files.withColumn("lines", observation_lines(file_text())).withColumn(
             "line", F.explode(last_line_per_date(F.col("lines")))
         )
@@ -143,7 +143,7 @@ def _replace_series(warehouse: Warehouse, batch: DataFrame) -> None:
 
     def quarantine() -> None:
         unusable = screened.where("reason IS NOT NULL").select("download_id", "reason").distinct()
-        warehouse.write(UNUSABLE_SNAPSHOTS, with_content(unusable, batch))
+        warehouse.write(UNUSABLE_SNAPSHOTS, with_logged_content(unusable, batch))
 
     concurrently(warehouse.spark, replace_observations, quarantine)
 

@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=2))
 
 
 @pytest.fixture

@@ -5,26 +5,41 @@ from __future__ import annotations
 import hashlib
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time, timedelta
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from almanac.plans.ledger import REVISIONS, SNAPSHOTS
+from almanac.scaling.joins import BROADCAST_BYTES_SETTING
+from almanac.scaling.ordering import GROUP_ROWS_SETTING
 from almanac.schemas import SCHEMAS
+from almanac.sources.warehouse import Warehouse
 
 Row = dict[str, Any]
 FIRST_FRIDAY = date(2024, 1, 5)
 _ids = count(1)
 
+# Sends small tables down the paths meant for large ones: every group is hot and nothing is broadcast.
+AS_IF_LARGE = {
+    GROUP_ROWS_SETTING: "0",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_tables(name: str) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / name
@@ -77,6 +92,12 @@ def _is_close(value: Any, other: Any) -> bool:
     return value == other
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -92,10 +113,54 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for the death of a job."""
+
+
+@contextmanager
+def dying_before(is_fatal: Callable[[str], bool]) -> Iterator[None]:
+    """Make the Parquet writes fail for whose folder ``is_fatal`` holds."""
+    write = DataFrameWriter.parquet
+
+    def write_or_die(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        if is_fatal(path):
+            raise Stopped(path)
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write_or_die):
+        yield
+
+
+def restart_until_done(job: Callable[[], DataFrame], writes_per_life: int = 1) -> DataFrame:
+    """Run a job that dies after every few writes, until one life is enough to finish it."""
+    for life in range(100):
+        writes = count()
+        try:
+            with dying_before(lambda _: next(writes) >= writes_per_life):
+                result = job()
+        except (Stopped, StreamingQueryException) as error:
+            if "Stopped" not in repr(error) + str(error):
+                raise
+        else:
+            assert life > 0, "the job was never stopped"
+            return result
+    raise AssertionError("the job makes no progress")
+
+
 def files_under(folder: Path) -> dict[str, bytes]:
     return {str(file.relative_to(folder)): file.read_bytes() for file in folder.rglob("*") if file.is_file()}
 
 
+def finalized_snapshots(warehouse: Warehouse) -> list[dict[str, bytes]]:
+    """The files of each finalized revision, oldest first."""
+    copies = warehouse.read(SNAPSHOTS).join(warehouse.read(REVISIONS).where("finalized"), "revision_id")
+    snapshots: dict[str, dict[str, bytes]] = {}
+    for _, revision_id, key, content in rows_of(copies, "created_at", "revision_id", "object_key", "content"):
+        assert key not in snapshots.setdefault(revision_id, {}), f"{key} was copied twice"
+        snapshots[revision_id][key] = content
+    return list(snapshots.values())
+
+
 def md5(content: bytes) -> str:
     return hashlib.md5(content).hexdigest()
 
