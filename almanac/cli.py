@@ -18,13 +18,19 @@ from almanac.session import build_session
 
 Job = Callable[..., DataFrame]
 
+_OPTION_HELP = {
+    "root": "the folder that holds the store and all tables written by jobs",
+    "run_id": "names this run's writes; give the id of a stopped run to finish it",
+    "files_per_batch": "read at most this many input files per micro-batch",
+}
+
 
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-_OPTION_TYPES = {str: str, int: int, Decimal: Decimal, date: date.fromisoformat, datetime: _instant}
+_OPTION_TYPES = {str: str, int: int, float: float, Decimal: Decimal, date: date.fromisoformat, datetime: _instant}
 
 
 def find_jobs() -> dict[str, Job]:
@@ -38,7 +44,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    """Offer each of the job's optional parameters whose type can be read from text."""
+    """Offer each of the job's further parameters whose type can be read from text."""
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kind = (typing.get_args(hints[name]) or (hints[name],))[0]
@@ -47,8 +53,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
                 "--" + name.replace("_", "-"),
                 type=_OPTION_TYPES[kind],
                 nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
+                required=parameter.default is parameter.empty,
                 default=parameter.default,
-                help="default: %(default)s",
+                help=_OPTION_HELP.get(name, "default: %(default)s"),
             )
 
 
@@ -56,9 +63,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="almanac", description=almanac.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
-        command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
+        description = inspect.getdoc(job)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+        command.add_argument("--output", help="write the whole result to this new Parquet folder")
         _add_options(command, job)
         command.set_defaults(job=job)
     return parser

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from almanac.functions.arrays import using
+
 DEFAULT_PART_SIZE = 8 * 1024 * 1024
 
 
@@ -13,8 +15,8 @@ def byte_count(content: Column | str) -> Column:
 
 
 def content_id(content: Column | str) -> Column:
-    """A short stand-in for the bytes in comparisons. Unlike MD5, SHA-256 has no known collisions."""
-    return F.sha2(content, 256)
+    """32 bytes that stand in for the content in comparisons. Unlike MD5, SHA-256 has no known collisions."""
+    return F.unhex(F.sha2(content, 256))
 
 
 def part_count(content: Column | str, part_size: int = DEFAULT_PART_SIZE) -> Column:
@@ -22,9 +24,7 @@ def part_count(content: Column | str, part_size: int = DEFAULT_PART_SIZE) -> Col
     return F.ceil(F.octet_length(content) / part_size)
 
 
-def multipart_digest(
-    content: Column | str, part_size: int = DEFAULT_PART_SIZE, md5: Column | None = None
-) -> Column:
+def multipart_digest(content: Column | str, part_size: int = DEFAULT_PART_SIZE, md5: Column | None = None) -> Column:
     """The checksum of a file uploaded in parts: the MD5 of the parts' raw MD5s, a dash and their count.
 
     Pass ``md5`` where the plain checksum is at hand, and a file of one part isn't hashed again.
@@ -35,10 +35,8 @@ def multipart_digest(
         starts = F.sequence(F.lit(1), F.octet_length(data), F.lit(part_size))
         return F.array_join(F.transform(starts, lambda start: F.md5(F.substring(data, start, part_size))), "")
 
-    # As a lambda variable the content is read from the row once; as a column it would be copied per part.
-    of_many = F.transform(F.array(content), hash_parts)[0]
     of_one = F.md5(content) if md5 is None else md5
-    part_digests = F.when(n_parts == 1, of_one).when(n_parts == 0, "").when(n_parts > 1, of_many)
+    part_digests = F.when(n_parts == 1, of_one).when(n_parts == 0, "").when(n_parts > 1, using(content, hash_parts))
     return F.concat(F.md5(F.unhex(part_digests)), F.lit("-"), n_parts.cast("string"))
 
 

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from almanac.functions.arrays import using
+
 DATE_LENGTH = len("yyyy-MM-dd")
+MONTH_LENGTH = len("yyyy-MM")
 
 # Real dates of the Gregorian calendar from year 1 on.
 _DAY_OF_ANY_YEAR = (
@@ -42,7 +45,13 @@ def text_lines(text: Column | str) -> Column:
     return F.split(F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def count_data_lines(text: Column | str) -> Column:
+    """The number of non-empty lines after the header, well-formed or not."""
+    return F.regexp_count(text, F.lit(r"\n(?!\r?(?:\n|\z))"))
+
+
 def is_observation(line: Column) -> Column:
+    """Whether the line is a real date, a comma and a number or no value."""
     return line.rlike(_OBSERVATION)
 
 
@@ -57,6 +66,7 @@ def observation_value(line: Column) -> Column:
 
 
 def has_observation(text: Column) -> Column:
+    """Whether the file has at least one well-formed data line."""
     return text.rlike(_OBSERVATION_IN_FILE)
 
 
@@ -81,5 +91,5 @@ def last_line_per_date(lines: Column) -> Column:
     def ends_of_runs(ordered: Column) -> Column:
         return F.filter(ordered, lambda entry, index: ~entry["day"].eqNullSafe(F.get(ordered, index + 1)["day"]))
 
-    without_repeats = F.transform(F.array(F.sort_array(numbered)), ends_of_runs)[0]["line"]
+    without_repeats = using(F.sort_array(numbered), ends_of_runs)["line"]
     return F.when(F.array_size(F.array_distinct(dates)) < F.array_size(lines), without_repeats).otherwise(lines)

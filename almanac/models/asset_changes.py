@@ -8,14 +8,14 @@ one aggregation, is the same on every run and has a size that the data can't cha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.digests import byte_count, content_id
-from almanac.operators.payloads import resolve_payloads
+from almanac.operators.payloads import last_run_date, payload_histories
 from almanac.schemas import ASSET, FETCH
 from almanac.session import checkpoint
-from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table
 from almanac.sources.warehouse import Table, Warehouse
 
 # From the most telling to the least. Each is a small integer, which allows at most 3 * 9 * 6 * 4 * 9 situations.
@@ -28,13 +28,15 @@ FEATURES = {
 }
 # How many cases' worth of trust the level above gets.
 PRIOR_CASES = 20
+EVEN_ODDS = 0.5
+ALL_DAYS = 2**31 - 1
 
 CHANGE_MODEL = Table("change_model", "situation array<int>, n_cases bigint, n_changed bigint")
 
 
 def change_cases(downloads: DataFrame) -> DataFrame:
     """Each payload but an asset's first, whether it ``changed``, and its ``situation`` as known beforehand."""
-    payloads = resolve_payloads(downloads, content_id=content_id("content"), size=byte_count("content")).where("NOT failed")
+    payloads = payload_histories(downloads, content_id=content_id("content"), size=byte_count("content"))
     # At most one row per date.
     runs = Window.partitionBy(*ASSET).orderBy("run_date")
     earlier = runs.rowsBetween(Window.unboundedPreceding, -1)
@@ -46,15 +48,12 @@ def change_cases(downloads: DataFrame) -> DataFrame:
         F.lag("size").over(runs).alias("size_before"),
         F.max("size").over(earlier).alias("greatest_size"),
     )
-    # One bit per day of the month since the run before. Days on which nothing came are unlikely release days.
-    first_days = "(shiftleft(1L, day({})) - 1)".format
-    days = f"""CASE WHEN run_date >= add_months(run_before, 1) THEN {2**31 - 1}L
-        ELSE {first_days("run_date")} ^ {first_days("run_before")} ^ if(day(run_date) > day(run_before), 0, {2**31 - 1}) END"""
-    history = steps.withColumn("days", F.expr(days)).withColumns(
+    history = steps.withColumn("days", _days_since_run_before()).withColumns(
         {
             "changed_before": F.lag("changed").over(runs),
             "changed_on": F.max(F.expr("CASE WHEN changed IS NOT FALSE THEN run_date END")).over(earlier),
             "grew_on": F.max(F.expr("CASE WHEN size > greatest_size THEN run_date END")).over(earlier),
+            # Days of the month that have passed without news are unlikely to be the asset's release day.
             "quiet_days": F.coalesce(F.bit_or(F.expr("CASE WHEN NOT changed THEN days END")).over(earlier), F.lit(0)),
         }
     )
@@ -62,33 +61,54 @@ def change_cases(downloads: DataFrame) -> DataFrame:
     return history.where("changed IS NOT NULL").selectExpr(*FETCH, "changed", situation)
 
 
+def _days_since_run_before() -> Column:
+    """One bit for each day of the month that has passed after ``run_before``, up to ``run_date``."""
+
+    def days_up_to(day: str) -> Column:
+        return F.expr(f"shiftleft(1L, day({day})) - 1")
+
+    between = days_up_to("run_date").bitwiseXOR(days_up_to("run_before"))
+    return (
+        F.when(F.col("run_date") >= F.add_months("run_before", 1), ALL_DAYS)
+        .when(F.day("run_date") > F.day("run_before"), between)
+        .otherwise(between.bitwiseXOR(ALL_DAYS))
+    )
+
+
+def _with_levels(situations: DataFrame) -> DataFrame:
+    """Repeat each row for every ``depth`` of detail, with its situation ``described`` to that depth."""
+    levels = situations.withColumn("depth", F.explode(F.lit(list(range(len(FEATURES) + 1)))))
+    return levels.withColumn("described", F.slice("situation", 1, "depth"))
+
+
 def fit_change_model(cases: DataFrame) -> DataFrame:
     """The number of cases and changes for every situation, and for each of its shorter descriptions."""
     counts = cases.groupBy("situation").agg(F.count("*").alias("n_cases"), F.count_if("changed").alias("n_changed"))
-    levels = counts.withColumn("depth", F.explode(F.lit(list(range(len(FEATURES) + 1)))))
-    return levels.groupBy(F.expr("slice(situation, 1, depth) AS situation")).agg(
-        F.sum("n_cases").alias("n_cases"), F.sum("n_changed").alias("n_changed")
+    return (
+        _with_levels(counts)
+        .groupBy(F.col("described").alias("situation"))
+        .agg(F.sum("n_cases").alias("n_cases"), F.sum("n_changed").alias("n_changed"))
     )
 
 
 def score_change_cases(cases: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``p_change``, starting from even odds and refining them level by level."""
-    situations = cases.select("situation").distinct()
-    levels = situations.withColumn("depth", F.explode(F.lit(list(range(len(FEATURES) + 1)))))
-    counted = levels.join(model.withColumnRenamed("situation", "described"), F.expr("described = slice(situation, 1, depth)"))
-    rates = counted.groupBy("situation").agg(
-        F.expr(
-            f"""aggregate(sort_array(collect_list(struct(depth, n_cases, n_changed))), 0.5D,
-                (rate, level) -> (level.n_changed + {PRIOR_CASES} * rate) / (level.n_cases + {PRIOR_CASES})) AS p_change"""
-        )
-    )
-    return cases.join(F.broadcast(rates), "situation", "left").fillna(0.5, ["p_change"])
+
+    def refine(rate: Column, level: Column) -> Column:
+        return (level["n_changed"] + PRIOR_CASES * rate) / (level["n_cases"] + PRIOR_CASES)
+
+    levels = _with_levels(cases.select("situation").distinct())
+    counted = levels.join(model.withColumnRenamed("situation", "described"), "described")
+    coarse_to_fine = F.sort_array(F.collect_list(F.struct("depth", "n_cases", "n_changed")))
+    rates = counted.groupBy("situation").agg(F.aggregate(coarse_to_fine, F.lit(EVEN_ODDS), refine).alias("p_change"))
+    # One row per situation, of which the features allow only a few thousand.
+    return cases.join(F.broadcast(rates), "situation", "left").fillna(EVEN_ODDS, ["p_change"])
 
 
 def predict_asset_changes(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Train on all run dates but the newest, save the model, and score the newest with the saved model."""
     cases = checkpoint(change_cases(downloads))
-    newest = downloads.select(F.max("run_date")).scalar()
+    newest = last_run_date(downloads)
     model = warehouse.replace(CHANGE_MODEL, fit_change_model(cases.where(F.col("run_date") < newest)))
     return score_change_cases(cases.where(F.col("run_date") == newest), model).select(*ASSET, "changed", "p_change")
 
@@ -96,5 +116,9 @@ def predict_asset_changes(warehouse: Warehouse, downloads: DataFrame) -> DataFra
 def predict_asset_changes_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Learn from past runs which assets will have changed in the next one, and score the newest run."""
-    return predict_asset_changes(Warehouse(spark, root, run_id), read_table(spark, data_dir, "downloads"))
+    """Learn from past runs which assets will have changed in the next one, and score the newest run.
+
+    One row per asset of the newest run date, which the model never saw, with the predicted chance of a change and
+    whether there was one. The model goes to the table change_model.
+    """
+    return predict_asset_changes(Warehouse(spark, root, run_id), current_table(spark, data_dir, root, "downloads"))

@@ -1,8 +1,10 @@
 """A review queue for the newest downloads, ordered by how far each strays from its source's habits.
 
-A delivery is described by a few signals. A source's habit for a signal is its median and its spread over
-earlier deliveries, and a score is the distance from that median in spreads. Medians keep the broken
-files of the past from passing as normal.
+A delivery is described by a few signals. A source's habit for a signal is its median and its spread over earlier
+deliveries, and a score is the distance from that median in spreads. Medians keep the broken files of the past from
+passing as normal.
+
+An asset has one reading per run date and a series one per month, so the calendar bounds every list that is gathered.
 """
 
 from __future__ import annotations
@@ -10,126 +12,158 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions.arrays import quantile, using
 from almanac.functions.digests import byte_count
 from almanac.functions.series_text import file_text, header_series_id, observation_lines, observation_value
 from almanac.functions.times import scheduled_start
-from almanac.operators.payloads import resolve_payloads, with_logged_content
+from almanac.operators.payloads import latest_runs, payload_histories, with_logged_content
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups, position
-from almanac.schemas import ASSET, FETCH
+from almanac.schemas import ASSET, FETCH, RUN
 from almanac.series.archive import monthly_values
 from almanac.series.indicators import of_previous_month
 from almanac.session import checkpoint
-from almanac.sources.inputs import read_tables
+from almanac.sources.ledger import current_tables
 from almanac.sources.warehouse import Table, Warehouse
 
 # The least spread that each signal is granted, so that a source which never varied isn't flagged for a trifle.
 # Sizes and times are on a logarithmic scale, and a step is a value's change relative to its size.
 MIN_SPREADS = {"size": 0.05, "format": 0.05, "duration": 0.3, "start_time": 0.5, "value_step": 0.03}
+TRANSFER_SIGNALS = ["size", "format", "duration", "start_time"]
 # For a normal distribution, the distance between the quartiles in standard deviations.
 QUARTILE_DISTANCE = 1.349
 
 DELIVERY = [*FETCH, "download_id"]
-HABITS = Table("delivery_habits", "dataset_name string, asset_name string, signal string, centre double, spread double")
+# Per asset and signal: the newest reading, and the habit that it is held against.
+HABITS = Table(
+    "delivery_habits",
+    "dataset_name string, asset_name string, run_date date, download_id bigint, "
+    + ", ".join(f"{signal} struct<reading: double, centre: double, spread: double>" for signal in MIN_SPREADS),
+)
 
 
-def _step(value: Column, before: Column) -> Column:
-    """The change as a share of the smaller value, so that a tenfold rise and a tenfold fall look alike."""
-    return F.asinh(F.try_divide((value - before).cast("double"), F.least(F.abs(value), F.abs(before)).cast("double")))
+def learn_habits(downloads: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of ``HABITS``, one for each payload of a dataset's latest run.
 
-
-def _habits(readings: DataFrame, *keys: str) -> DataFrame:
-    # In hundredths, readings on these scales take a few thousand values, which bounds an exact quantile's state.
+    A file's newest value is judged by the steps of its series in the archive or, for a series that isn't archived, by
+    the earlier steps in the file.
+    """
+    transfers = checkpoint(_transfer_signals(downloads))
+    files = with_logged_content(transfers.where("series_id IS NOT NULL").select("download_id"), downloads)
+    by_file = files.select("download_id", _signal(_value_steps()).alias("by_file"))
+    habit = F.coalesce("by_archive", F.col("by_file").dropFields("reading"))
     return (
-        readings.where("reading IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.expr("percentile(round(reading, 2), array(0.25, 0.5, 0.75)) AS q"))
-        .selectExpr(*keys, "q[1] AS centre", f"(q[2] - q[0]) / {QUARTILE_DISTANCE}D AS spread")
+        transfers.join(by_file, "download_id", "left")
+        .join(splittable(_archived_habits(history)), "series_id", "left")
+        .withColumn("value_step", F.struct("by_file.reading", habit["centre"], habit["spread"]))
     )
 
 
-def _transfer_readings(downloads: DataFrame) -> DataFrame:
-    """Every payload's size, format and timing, and whether it ``is_new``: of its dataset's latest run."""
-    payloads = resolve_payloads(downloads, size=byte_count("content"), series_id=header_series_id(file_text()))
-    latest = downloads.groupBy("dataset_name").agg(F.max("run_date").alias("latest_run"))
-    return (
-        payloads.where("NOT failed")
-        .join(splittable(latest), "dataset_name")
-        .select(
-            *DELIVERY,
-            "series_id",
-            F.expr("run_date = latest_run AS is_new"),
-            F.log1p("size").alias("size"),
-            F.expr("double(series_id IS NULL) AS format"),
-            F.log1p("elapsed_ms").alias("duration"),
-            F.asinh((F.unix_seconds("fetched_at") - F.unix_seconds(scheduled_start())) / 60).alias("start_time"),
-        )
+def score_deliveries(habits: DataFrame) -> DataFrame:
+    """Each delivery's scores. Its overall ``score`` is that of its ``oddest_signal``.
+
+    A signal without a habit has no score, except that a source is expected to deliver a readable file until it has
+    shown otherwise.
+    """
+
+    def score(signal: str) -> Column:
+        centre = f"coalesce({signal}.centre, 0)" if signal == "format" else f"{signal}.centre"
+        return F.expr(f"abs({signal}.reading - {centre}) / greatest({signal}.spread, {MIN_SPREADS[signal]}D)")
+
+    oddest = F.greatest(*(F.struct(F.col(name).alias("score"), F.lit(name).alias("signal")) for name in MIN_SPREADS))
+    return habits.withColumns({signal: score(signal) for signal in MIN_SPREADS}).select(
+        *DELIVERY,
+        F.col("size").alias("size_score"),
+        F.greatest("duration", "start_time").alias("timing_score"),
+        F.greatest("format", "value_step").alias("value_score"),
+        oddest["score"].alias("score"),
+        oddest["signal"].alias("oddest_signal"),
     )
 
 
-def _value_steps(files: DataFrame) -> DataFrame:
-    """The steps between the values in each file, and whether a step ``is_newest``."""
-    values = F.array_compact(F.transform(F.sort_array(observation_lines(file_text())), observation_value))
+def score_unusual_deliveries(warehouse: Warehouse, downloads: DataFrame, history: DataFrame) -> DataFrame:
+    """Learn and save the habits, then score the payloads of each dataset's latest run. Rank 1 is the oddest."""
+    scores = score_deliveries(warehouse.replace(HABITS, learn_habits(downloads, history)))
+    queue = scores.withColumns({"queue": F.lit(0), "plainness": -F.col("score")})
+    ranked = Groups.of(queue, "queue").in_order(queue, ["plainness", "download_id"], review_rank=position())
+    return ranked.drop("queue", "plainness")
+
+
+def _transfer_signals(downloads: DataFrame) -> DataFrame:
+    """The ``TRANSFER_SIGNALS`` and ``series_id`` of each asset that got a payload in its dataset's latest run."""
+    payloads = payload_histories(downloads, size=byte_count("content"), series_id=header_series_id(file_text()))
+    run = F.struct(
+        "run_date",
+        "download_id",
+        "series_id",
+        F.log1p("size").alias("size"),
+        F.expr("double(series_id IS NULL) AS format"),
+        F.log1p("elapsed_ms").alias("duration"),
+        F.asinh((F.unix_seconds("fetched_at") - F.unix_seconds(scheduled_start())) / 60).alias("start_time"),
+    )
+    newest = F.element_at("runs", -1)
     return (
-        files.select(*DELIVERY, values.alias("values"))
-        .select(*DELIVERY, "values", F.posexplode("values").alias("index", "value"))
+        payloads.groupBy(*ASSET)
+        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
         .select(
-            *DELIVERY,
-            F.expr("index = size(values) - 1 AS is_newest"),
-            _step(F.col("value"), F.get("values", F.col("index") - 1)).alias("reading"),
+            *ASSET,
+            *(newest[name].alias(name) for name in ("run_date", "download_id", "series_id")),
+            *(_signal(F.col("runs")[name]).alias(name) for name in TRANSFER_SIGNALS),
         )
+        .join(latest_runs(downloads), RUN)
     )
 
 
-def score_unusual_deliveries(warehouse: Warehouse, downloads: DataFrame, history: DataFrame) -> DataFrame:
-    """Learn and save the habits, then score the payloads of each dataset's latest run. Rank 1 is the oddest.
+def _archived_habits(history: DataFrame) -> DataFrame:
+    steps = monthly_values(history).withColumn("step", _step(F.col("value"), of_previous_month("value")))
+    return steps.where("step IS NOT NULL").groupBy("series_id").agg(_habit(F.collect_list("step")).alias("by_archive"))
 
-    A file's newest value is judged by the steps of its series in the archive or, for a series that isn't
-    archived, by the earlier steps in the file. A signal without a habit has no score, except that any
-    source is expected to deliver a readable file until it has shown otherwise.
-    """
-    payloads = checkpoint(_transfer_readings(downloads))
-    new = payloads.where("is_new")
-    transfers = payloads.unpivot([*DELIVERY, "is_new"], ["size", "format", "duration", "start_time"], "signal", "reading")
-    steps = checkpoint(_value_steps(with_logged_content(new.where("series_id IS NOT NULL").select(*DELIVERY), downloads)))
-
-    archived = monthly_values(history).withColumn("reading", _step(F.col("value"), of_previous_month("value")))
-    by_archive = new.select(*ASSET, "series_id").join(splittable(_habits(archived, "series_id")), "series_id").drop("series_id")
-    by_file = _habits(steps.where("NOT is_newest"), *ASSET).join(by_archive, ASSET, "left_anti")
-    value_habits = by_archive.unionByName(by_file).withColumn("signal", F.lit("value_step"))
-    habits = warehouse.replace(HABITS, _habits(transfers.where("NOT is_new"), *ASSET, "signal").unionByName(value_habits))
-
-    readings = transfers.where("is_new").drop("is_new").unionByName(
-        steps.where("is_newest").selectExpr(*DELIVERY, "'value_step' AS signal", "reading")
-    )
-    return _ranked(checkpoint(_scores(readings, habits)))
 
+def _value_steps() -> Column:
+    """The steps between consecutive values of the file in ``content``, oldest first."""
+    values = F.array_compact(F.transform(F.sort_array(observation_lines(file_text())), observation_value))
+    return using(values, lambda known: F.transform(known, lambda value, index: _step(value, F.get(known, index - 1))))
 
-def _scores(readings: DataFrame, habits: DataFrame) -> DataFrame:
-    min_spread = F.create_map(*(F.lit(item) for pair in MIN_SPREADS.items() for item in pair))[F.col("signal")]
-    centre = F.expr("coalesce(centre, CASE WHEN signal = 'format' THEN 0 END)")
-    return (
-        readings.join(habits, [*ASSET, "signal"], "left")
-        .withColumn("score", F.abs(F.col("reading") - centre) / F.greatest("spread", min_spread))
-        .groupBy(*DELIVERY)
-        .agg(
-            F.expr("max(score) FILTER (WHERE signal = 'size') AS size_score"),
-            F.expr("max(score) FILTER (WHERE signal IN ('duration', 'start_time')) AS timing_score"),
-            F.expr("max(score) FILTER (WHERE signal IN ('format', 'value_step')) AS value_score"),
-            F.expr("max(score) AS score"),
-            F.expr("max_by(signal, struct(score, signal)) AS oddest_signal"),
+
+def _step(value: Column, before: Column) -> Column:
+    """The change as a share of the smaller value, so that a tenfold rise and a tenfold fall look alike."""
+    value, before = value.cast("double"), before.cast("double")
+    return F.asinh(F.try_divide(value - before, F.least(F.abs(value), F.abs(before))))
+
+
+def _signal(readings: Column) -> Column:
+    """The last of the readings, with the habit of those before it."""
+
+    def describe(in_order: Column) -> Column:
+        last = F.array_size(in_order) - 1
+        earlier = F.slice(in_order, 1, F.greatest(last, F.lit(0)))
+        return using(
+            _habit(earlier),
+            lambda habit: F.struct(
+                F.get(in_order, last).alias("reading"), habit["centre"].alias("centre"), habit["spread"].alias("spread")
+            ),
         )
-    )
 
+    return using(readings, describe)
 
-def _ranked(scores: DataFrame) -> DataFrame:
-    queue = scores.withColumns({"queue": F.lit(0), "plainness": -F.col("score")})
-    ranked = Groups.of(queue, "queue").in_order(queue, ["plainness", "download_id"], review_rank=position())
-    return ranked.drop("queue", "plainness")
+
+def _habit(readings: Column) -> Column:
+    """The ``centre`` and ``spread`` of the non-null readings; both null if there are none."""
+
+    def describe(ordered: Column) -> Column:
+        low, centre, high = (quantile(ordered, share) for share in (0.25, 0.5, 0.75))
+        return F.struct(centre.alias("centre"), ((high - low) / QUARTILE_DISTANCE).alias("spread"))
+
+    return using(F.sort_array(F.array_compact(readings)), describe)
 
 
 def score_unusual_deliveries_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Rank the newest downloads by how unusual their size, timing and values are, for review."""
-    return score_unusual_deliveries(Warehouse(spark, root, run_id), *read_tables(spark, data_dir, "downloads", "series_history"))
+    """Rank the newest downloads by how unusual their size, timing and values are, for review before publication.
+
+    One row per payload of each dataset's latest run. A score counts how many of the source's usual spreads the
+    delivery lies from its usual value. What was learned goes to the table delivery_habits.
+    """
+    downloads, history = current_tables(spark, data_dir, root, "downloads", "series_history")
+    return score_unusual_deliveries(Warehouse(spark, root, run_id), downloads, history)

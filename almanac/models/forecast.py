@@ -33,7 +33,9 @@ METHODS = {
 }
 _LEVEL = f"abs({_MEDIAN_OF_THREE})"
 
-FORECAST_PARAMETERS = Table("forecast_parameters", "series_id string, method string, typical_error double, multiple double")
+FORECAST_PARAMETERS = Table(
+    "forecast_parameters", "series_id string, method string, typical_error double, multiple double"
+)
 
 
 def forecast_cases(values: DataFrame) -> DataFrame:
@@ -50,23 +52,26 @@ def forecast_cases(values: DataFrame) -> DataFrame:
         *(F.lag(number, lag).over(series).alias(f"v{lag}") for lag in (1, 2, 3)),
         *(F.when(has_last_year, F.lag(number, lag).over(series)).alias(f"v{lag}") for lag in (12, 13)),
         F.count("*").over(whole).alias("n_months"),
-        F.row_number().over(series).alias("place"),
+        (F.count("*").over(whole) - F.row_number().over(series)).alias("months_follow"),
     )
-    return cases.where(f"n_months >= {MIN_MONTHS} AND v3 IS NOT NULL").withColumn("months_follow", F.expr("n_months - place"))
+    return cases.where(f"n_months >= {MIN_MONTHS} AND v3 IS NOT NULL")
 
 
 def _forecast() -> Column:
+    """The forecast by the row's ``method``."""
     return F.expr(f"CASE method {' '.join(f'WHEN {name!r} THEN {formula}' for name, formula in METHODS.items())} END")
 
 
-def _in_units_of(miss: str, unit: str, cap: float) -> str:
-    return f"if({miss} = 0, 0, least(try_divide(abs({miss}), {unit}), {cap}))"
+def _miss(forecast: str, unit: str, cap: float) -> Column:
+    """How far the forecast is from the value, in multiples of ``unit`` and at most ``cap``."""
+    distance = F.expr(f"abs(double(value) - ({forecast}))")
+    return F.when(distance == 0, 0).otherwise(F.least(F.try_divide(distance, F.expr(unit)), F.lit(cap)))
 
 
 def fit_forecasts(cases: DataFrame) -> DataFrame:
     """Choose each series' method and range without looking at its newest month."""
     errors = (
-        F.struct(F.expr(f"avg({_in_units_of(f'(double(value) - ({formula}))', _LEVEL, MAX_ERROR)}) AS error"), F.lit(name).alias("method"))
+        F.struct(F.avg(_miss(formula, _LEVEL, MAX_ERROR)).alias("error"), F.lit(name).alias("method"))
         for name, formula in METHODS.items()
     )
     choices = (
@@ -76,33 +81,39 @@ def fit_forecasts(cases: DataFrame) -> DataFrame:
         .selectExpr("series_id", "best.method", f"greatest(best.error, {MIN_ERROR}) AS typical_error")
     )
     # In hundredths, the misses take a bounded number of values, and their exact quantile is cheap.
-    miss = _in_units_of("(double(value) - forecast)", f"typical_error * {_LEVEL}", MAX_MULTIPLE)
+    miss = _miss("forecast", f"typical_error * {_LEVEL}", MAX_MULTIPLE)
     multiple = (
         cases.where(f"months_follow BETWEEN 1 AND {CALIBRATION_MONTHS}")
         .join(choices, "series_id")
         .withColumn("forecast", _forecast())
-        .selectExpr(f"greatest(percentile(round({miss}, 2), {COVERAGE}), 0.01D)")
+        .select(F.greatest(F.percentile(F.round(miss, 2), COVERAGE), F.lit(0.01)))
     )
     return choices.withColumn("multiple", multiple.scalar())
 
 
 def apply_forecasts(cases: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Forecast each case by its series' saved method, with the range from ``low`` to ``high``."""
     reach = f"multiple * typical_error * {_LEVEL}"
     return (
         cases.join(parameters, "series_id")
         .withColumn("forecast", _forecast())
-        .selectExpr("series_id", "month", "value AS actual", "previous", "forecast", f"forecast - {reach} AS low", f"forecast + {reach} AS high")
+        .withColumns({"low": F.expr(f"forecast - {reach}"), "high": F.expr(f"forecast + {reach}")})
+        .selectExpr("series_id", "month", "value AS actual", "previous", "forecast", "low", "high")
     )
 
 
 def forecast_series(warehouse: Warehouse, values: DataFrame) -> DataFrame:
     """Fit and save the parameters, and forecast each series' newest month with them."""
     cases = checkpoint(forecast_cases(values))
-    return apply_forecasts(cases.where("months_follow = 0"), warehouse.replace(FORECAST_PARAMETERS, fit_forecasts(cases)))
+    parameters = warehouse.replace(FORECAST_PARAMETERS, fit_forecasts(cases))
+    return apply_forecasts(cases.where("months_follow = 0"), parameters)
 
 
 def forecast_series_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Forecast each series' newest month from its past, with a range that holds four values in five."""
+    """Forecast each series' newest month from its past, with a range that holds four values in five.
+
+    One row per series with at least 24 values. The fitted parameters go to the table forecast_parameters.
+    """
     return forecast_series(Warehouse(spark, root, run_id), archived_values(spark, data_dir))

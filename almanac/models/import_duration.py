@@ -13,7 +13,7 @@ from almanac.functions.times import MICROS_PER_SECOND, RUN_LIMIT
 from almanac.operators.jobs import job_assets, job_endings
 from almanac.schemas import REVISION_ASSET
 from almanac.session import checkpoint
-from almanac.sources.inputs import read_tables
+from almanac.sources.ledger import current_tables
 from almanac.sources.warehouse import Table, Warehouse
 
 MEBIBYTE = 1024 * 1024
@@ -91,7 +91,8 @@ def predict_import_duration(warehouse: Warehouse, cases: DataFrame, train_before
     cases = checkpoint(cases)
     model = fit_duration_model(cases.where(F.col("started_at") < train_before))
     model.save(warehouse)
-    return cases.where(F.col("started_at") >= train_before).withColumn("predicted_seconds", model.predict()).drop("started_at")
+    later = cases.where(F.col("started_at") >= train_before).drop("started_at")
+    return later.withColumn("predicted_seconds", model.predict())
 
 
 def predict_import_duration_job(
@@ -101,6 +102,10 @@ def predict_import_duration_job(
     run_id: str | None = None,
     train_before: datetime = datetime(2024, 3, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Learn how long import jobs take from their batches, to see which revisions risk the time limit."""
-    cases = timed_jobs(*read_tables(spark, data_dir, "import_jobs", "job_events", "revision_assets"))
+    """Learn how long import jobs take from their batches, to see which revisions risk the time limit.
+
+    One row per completed job that the model wasn't trained on, with its predicted and actual seconds. The model goes
+    to the table duration_model.
+    """
+    cases = timed_jobs(*current_tables(spark, data_dir, root, "import_jobs", "job_events", "revision_assets"))
     return predict_import_duration(Warehouse(spark, root, run_id), cases, train_before)

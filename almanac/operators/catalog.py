@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.labels import all_labels, first_label
 from almanac.functions.names import data_set_id
-from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table
 
 MAX_DATASET_NAME_LENGTH = 53
 MAX_PRODUCT_NAME_LENGTH = 72
@@ -41,6 +41,7 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def valid_datasets(catalog: DataFrame) -> DataFrame:
+    """The catalog rows without a violation. Only these are ever refreshed."""
     return catalog.where(first_label(VIOLATIONS).isNull())
 
 
@@ -84,7 +85,11 @@ def merge_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def validate_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every dataset's required settings and name limits."""
-    checked = validate_catalog(read_table(spark, data_dir, "dataset_catalog"))
+def validate_catalog_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Check every dataset's required settings and name limits.
+
+    One row per dataset, with all its violations and the id from its resource name. A dataset needs a name of at most
+    53 characters, a bucket, a resource name with an id and a product id; a product name may have 72 characters.
+    """
+    checked = validate_catalog(current_table(spark, data_dir, root, "dataset_catalog"))
     return checked.select("dataset_name", "data_set_id", "violations", "is_valid")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.digests import DEFAULT_PART_SIZE, byte_count, multipart_digest, part_count
-from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table
 
 
 def checksums() -> dict[str, Column]:
@@ -17,18 +17,20 @@ def checksums() -> dict[str, Column]:
 
 
 def with_checksums(files: DataFrame) -> DataFrame:
+    """Add ``md5`` and ``multipart_etag``."""
     for name, checksum in checksums().items():
         files = files.withColumn(name, checksum)
     return files
 
 
 def fingerprint_md5(downloads: DataFrame) -> DataFrame:
-    return downloads.select(
-        "download_id", F.md5("content").alias("md5"), byte_count("content").alias("size")
-    ).distinct()
+    """The ``md5`` and ``size`` of each download. Repeats are dropped after hashing, so no bytes are shuffled."""
+    measured = downloads.select("download_id", F.md5("content").alias("md5"), byte_count("content").alias("size"))
+    return measured.distinct()
 
 
 def fingerprint_multipart(downloads: DataFrame, part_sizes: Sequence[int] = (DEFAULT_PART_SIZE,)) -> DataFrame:
+    """The ``n_parts`` and ``multipart_etag`` of each successful download, for each of the part sizes."""
     uploads = (
         F.struct(
             F.lit(part_size).cast("bigint").alias("part_size"),
@@ -40,13 +42,19 @@ def fingerprint_multipart(downloads: DataFrame, part_sizes: Sequence[int] = (DEF
     return downloads.where("content IS NOT NULL").select("download_id", F.inline(F.array(*uploads))).distinct()
 
 
-def fingerprint_md5_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the MD5 and size of every download; both are null for a failed try."""
-    return fingerprint_md5(read_table(spark, data_dir, "downloads"))
+def fingerprint_md5_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Compute the MD5 and size of every download.
+
+    Bytes are taken as they are, so line ends and byte-order marks count. Both figures are null for a failed try.
+    """
+    return fingerprint_md5(current_table(spark, data_dir, root, "downloads"))
 
 
 def fingerprint_multipart_job(
-    spark: SparkSession, data_dir: str, part_sizes: Sequence[int] = (DEFAULT_PART_SIZE, 1024)
+    spark: SparkSession, data_dir: str, root: str | None = None, part_sizes: Sequence[int] = (DEFAULT_PART_SIZE, 1024)
 ) -> DataFrame:
-    """Compute the etag that every download would get if it were uploaded in parts, per part size."""
-    return fingerprint_multipart(read_table(spark, data_dir, "downloads"), part_sizes)
+    """Compute the etag that every download would get if it were uploaded in parts.
+
+    One row per successful download and part size. The etag is the MD5 of the parts' MD5s, a dash and their count.
+    """
+    return fingerprint_multipart(current_table(spark, data_dir, root, "downloads"), part_sizes)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.scaling.ordering import first_per
-from almanac.sources.inputs import read_tables
+from almanac.sources.ledger import current_tables
 
 MAX_PARALLEL_JOBS = 10
 IS_TERMINAL = "state IN ('COMPLETED', 'ERROR')"
@@ -49,6 +49,7 @@ def job_assets(jobs: DataFrame) -> DataFrame:
 
 
 def resolve_job_states(jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """The verdict and number of distinct polls of every job that either table knows."""
     polls = events.unionByName(jobs.select("job_id"), allowMissingColumns=True)
     return (
         polls.groupBy("job_id")
@@ -64,6 +65,7 @@ def resolve_job_states(jobs: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def outstanding_jobs(jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """The jobs that failed or are pending, with the size of their batch and the time of their last poll."""
     seen = events.groupBy("job_id").agg(
         deciding_poll()["state"].alias("state"), F.max("observed_at").alias("last_seen_at")
     )
@@ -82,11 +84,17 @@ def outstanding_jobs(jobs: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def resolve_job_states_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the poll log to each import job's first terminal state and its errors."""
-    return resolve_job_states(*read_tables(spark, data_dir, "import_jobs", "job_events"))
+def resolve_job_states_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Reduce the poll log to each import job's first terminal state and its errors.
 
+    One row per job. One that has reported neither COMPLETED nor ERROR is PENDING.
+    """
+    return resolve_job_states(*current_tables(spark, data_dir, root, "import_jobs", "job_events"))
 
-def outstanding_jobs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the import jobs that haven't completed, which block a revision until they are redone."""
-    return outstanding_jobs(*read_tables(spark, data_dir, "import_jobs", "job_events"))
+
+def outstanding_jobs_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """List the import jobs that haven't completed, which block a revision until they are redone.
+
+    Jobs without any poll are listed, and so is one that reported ERROR before it reported COMPLETED.
+    """
+    return outstanding_jobs(*current_tables(spark, data_dir, root, "import_jobs", "job_events"))

@@ -1,37 +1,85 @@
-"""From the log of download tries to one payload per asset and run."""
+"""From the log of download tries to one payload per asset and run.
+
+A payload is the content of the first successful try among the first five, by attempt and then by id. An empty file is
+a payload like any other, and the HTTP status plays no part.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.scaling.joins import lookup, sized
-from almanac.scaling.ordering import first_per
-from almanac.schemas import FETCH, RUN
+from almanac.scaling.joins import join_files
+from almanac.scaling.ordering import Groups, first_per
+from almanac.schemas import ASSET, FETCH, RUN
+from almanac.session import checkpoint
 
 MAX_TRIES = 5
 IS_TRY = f"attempt BETWEEN 1 AND {MAX_TRIES}"
 IS_SUCCESS = f"{IS_TRY} AND content IS NOT NULL"
 
 
-def latest_run_downloads(downloads: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
-    """The log rows of each dataset's latest run; given ``datasets``, only theirs, with their columns."""
-    runs = downloads.groupBy("dataset_name").agg(F.max("run_date").alias("run_date"))
+def resolve_payloads(downloads: DataFrame, **measures: Column) -> DataFrame:
+    """The deciding try of each asset and run: its first success, or else its last try, marked ``failed``.
+
+    Rows beyond the allowed tries decide nothing, and leave nulls where they are all there is. ``measures`` are taken
+    of ``content``, in order, before the shuffle. So a caller that selects only measures moves no bytes.
+    """
+    return _deciding_tries(_measured_tries(downloads, **measures))
+
+
+def latest_payloads(downloads: DataFrame, datasets: DataFrame | None = None, **measures: Column) -> DataFrame:
+    """``resolve_payloads`` for each dataset's latest run; given ``datasets``, only for those, with their columns."""
+    runs = latest_runs(downloads)
     if datasets is not None:
         runs = runs.join(datasets, "dataset_name")
-    return downloads.join(lookup(runs), RUN)
+    return _deciding_tries(join_files(downloads, checkpoint(runs), RUN, partial(_measured_tries, **measures)))
 
 
-def resolve_payloads(downloads: DataFrame, **measures: Column) -> DataFrame:
-    """The deciding try of each asset and run: its first success, or else its last try, marked ``failed``.
+def payload_histories(downloads: DataFrame, **measures: Column) -> DataFrame:
+    """The payloads of all runs, without the failures, partitioned for calculations along each asset's runs."""
+    tries = Groups.of(downloads, *ASSET).gather(_measured_tries(downloads, **measures))
+    return _deciding_tries(tries).where("NOT failed")
+
+
+def latest_runs(downloads: DataFrame) -> DataFrame:
+    """Each dataset's greatest ``run_date``."""
+    return downloads.groupBy("dataset_name").agg(F.max("run_date").alias("run_date"))
+
+
+def last_run_date(downloads: DataFrame) -> Column:
+    """The greatest run date in the whole log."""
+    return downloads.select(F.max("run_date")).scalar()
+
+
+def fetch_results(downloads: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per asset and run, saying whether it ``failed`` to get a payload."""
+    return downloads.groupBy(*FETCH).agg(F.expr(f"NOT bool_or({IS_SUCCESS}) AS failed"), *aggregates)
+
+
+def without_bytes(downloads: DataFrame) -> DataFrame:
+    """The log with every file emptied, for steps that sort or shuffle tries and ask only whether they succeeded."""
+    return downloads.withColumn("content", F.expr("CASE WHEN content IS NOT NULL THEN X'' END"))
+
+
+def with_content(wanted: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Add to each of the saved ``wanted`` rows the ``content`` of the payload with its ``download_id``.
 
-    Rows beyond the allowed tries decide nothing, and leave nulls where they are all there is.
-    ``measures`` are taken of ``content``, in order, before the shuffle. So a caller that selects only
-    measures moves no bytes.
+    Jobs decide on checksums and call this last, so only bytes that are needed leave the scan.
     """
-    of_try = {
-        name: F.expr(f"CASE WHEN {IS_TRY} THEN {name} END") for name in ("download_id", "attempt", "content")
-    }
+    return join_files(payloads.select("download_id", "content"), wanted, ["download_id"])
+
+
+def with_logged_content(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The same from the raw log, in which a download may be repeated. The ``wanted`` rows must be distinct."""
+    others = [name for name in wanted.columns if name != "download_id"]
+    return first_per(with_content(wanted, downloads), ["download_id", *others], "download_id")
+
+
+def _measured_tries(downloads: DataFrame, **measures: Column) -> DataFrame:
+    of_try = {name: F.expr(f"CASE WHEN {IS_TRY} THEN {name} END") for name in ("download_id", "attempt", "content")}
     tries = downloads.withColumns(
         {
             **of_try,
@@ -41,6 +89,11 @@ def resolve_payloads(downloads: DataFrame, **measures: Column) -> DataFrame:
     )
     for name, measure in measures.items():
         tries = tries.withColumn(name, measure)
+    return tries
+
+
+def _deciding_tries(tries: DataFrame) -> DataFrame:
+    # Successes come first, in ascending order. Failures follow in descending order.
     return first_per(
         tries,
         FETCH,
@@ -48,21 +101,3 @@ def resolve_payloads(downloads: DataFrame, **measures: Column) -> DataFrame:
         F.expr("if(failed, -attempt, attempt)").asc_nulls_last(),
         F.expr("if(failed, ~download_id, download_id)"),
     )
-
-
-def fetch_results(downloads: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per asset and run, saying whether it ``failed`` to get a payload."""
-    return downloads.groupBy(*FETCH).agg(F.expr(f"NOT bool_or({IS_SUCCESS}) AS failed"), *aggregates)
-
-
-def with_content(wanted: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add to each of the saved ``wanted`` rows the ``content`` of the payload with its ``download_id``.
-
-    Jobs decide on checksums and call this last, so only bytes that are needed leave the scan.
-    """
-    return payloads.select("download_id", "content").join(sized(wanted), "download_id")
-
-
-def with_logged_content(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The same from the raw log, in which a download may be repeated. The ``wanted`` rows must be distinct."""
-    return first_per(with_content(wanted, downloads), ["download_id", *wanted.drop("download_id").columns], "download_id")

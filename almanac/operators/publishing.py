@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from almanac.functions.digests import stable_id
 from almanac.functions.labels import first_label
-from almanac.functions.times import utc_date
-from almanac.operators.catalog import validate_catalog
-from almanac.operators.jobs import job_counts, with_job_states
-from almanac.operators.payloads import fetch_results
-from almanac.scaling.ordering import last_per
-from almanac.schemas import RUN
 
 CHANGE_TYPE = "AddRevisions"
 # The product id of a dataset that has no product yet.
@@ -22,6 +16,9 @@ IS_ACCEPTED = "change_set_id <> ''"
 
 STATUS_CODES = {"up_to_date": 200, "published": 200, "finalize_failed": 500, "publish_failed": 500}
 
+# Why no request can be made for a revision that is due one.
+OBSTACLES = {"product_not_found": "entity_identifier IS NULL", "dataset_not_found": "coalesce(data_set_arn, '') = ''"}
+
 # How far a revision got. The first that holds is its outcome, and if none does it is 'published'.
 REVISION_OUTCOMES = {
     "import_failed": "n_failed > 0",
@@ -51,16 +48,14 @@ def draft_change_sets(revisions: DataFrame, products: DataFrame, change_sets: Da
     The product is the one recorded on the revision, so a revision made before its dataset had a product
     is never published after the fact.
     """
-    due = revisions.where(f"finalized AND {HAS_PRODUCT}").join(
-        change_sets.where(IS_ACCEPTED), "revision_id", "left_anti"
-    )
-    obstacles = {"product_not_found": "entity_identifier IS NULL", "dataset_not_found": "coalesce(data_set_arn, '') = ''"}
+    offered = revisions.where(f"finalized AND {HAS_PRODUCT}")
+    due = offered.join(publication_times(change_sets), "revision_id", "left_anti")
     return due.join(products, "product_id", "left").withColumns(
         {
             "change_set_id": stable_id("change set", "revision_id"),
             "change_type": F.lit(CHANGE_TYPE),
             "details": F.expr("to_json(struct(data_set_arn AS DataSetArn, array(revision_arn) AS RevisionArns))"),
-            "obstacle": first_label(obstacles),
+            "obstacle": first_label(OBSTACLES),
         }
     )
 
@@ -78,24 +73,3 @@ def with_run_outcome(runs: DataFrame, early_ends: dict[str, str]) -> DataFrame:
     """Add ``outcome``, the first early end that holds or else the revision's, and its ``status_code``."""
     outcome = F.coalesce(first_label(early_ends), "revision_outcome", F.lit("up_to_date"))
     return runs.withColumn("outcome", outcome).withColumn("status_code", status_code())
-
-
-def recorded_outcomes(
-    downloads: DataFrame,
-    catalog: DataFrame,
-    revisions: DataFrame,
-    jobs: DataFrame,
-    events: DataFrame,
-    products: DataFrame,
-    change_sets: DataFrame,
-) -> DataFrame:
-    """Reconstruct how each run in the log ended. A run's revision is its dataset's newest of that date."""
-    runs = fetch_results(downloads).groupBy(*RUN).agg(F.bool_or("failed").alias("any_failed"))
-    states = with_job_states(jobs, events).groupBy("revision_id").agg(*job_counts())
-    of_day = last_per(revisions.withColumn("run_date", utc_date("created_at")), RUN, "created_at", "revision_id")
-    reached = with_revision_outcome(of_day.join(states, "revision_id", "left"), products, change_sets)
-    facts = runs.join(reached.select(*RUN, "revision_id", "revision_outcome"), RUN, "left").join(
-        validate_catalog(catalog).select("dataset_name", "is_valid"), "dataset_name", "left"
-    )
-    outcomes = with_run_outcome(facts, {"invalid_config": "is_valid IS NOT TRUE", "fetch_failed": "any_failed"})
-    return outcomes.select(*RUN, "revision_id", "outcome", "status_code")

@@ -11,7 +11,7 @@ from almanac.functions.times import utc_date
 from almanac.operators.jobs import job_assets, job_counts, with_job_states
 from almanac.scaling.ordering import Groups, last_per, running_min
 from almanac.schemas import REVISION_ASSET
-from almanac.sources.inputs import read_tables
+from almanac.sources.ledger import current_tables
 
 COMMENT_PREFIX = "Revision Updates v"
 IS_OPEN = "finalized IS NOT TRUE"
@@ -30,6 +30,7 @@ def new_revisions(datasets: DataFrame) -> DataFrame:
 
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
+    """Each dataset's newest revision. Ties go to the greatest id."""
     return last_per(revisions, ["dataset_name"], "created_at", "revision_id")
 
 
@@ -62,25 +63,27 @@ def compare_with_plan(jobs: DataFrame, revision_assets: DataFrame) -> DataFrame:
     )
 
 
-def finalize_when_ready(
-    revisions: DataFrame, jobs: DataFrame, events: DataFrame, revision_assets: DataFrame
-) -> DataFrame:
-    """The revisions with their ``PROGRESS_COUNTS``, and finalized where ``is_ready``.
-
-    An open revision is ready if it has jobs, all of them completed and it holds as many assets as they
-    list. It then gets the dated comment. A finalized revision stays as it is.
-    """
+def import_progress(jobs: DataFrame, events: DataFrame, revision_assets: DataFrame) -> DataFrame:
+    """The ``PROGRESS_COUNTS`` per revision: its jobs by state, the distinct assets they list, and those it holds."""
     states = with_job_states(jobs.select("job_id", "revision_id"), events).groupBy("revision_id").agg(*job_counts())
     contents = (
         compare_with_plan(jobs, revision_assets)
         .groupBy("revision_id")
         .agg(F.expr("count_if(times_planned > 0) AS n_planned"), F.expr("count_if(is_imported) AS n_imported"))
     )
+    return states.join(contents, "revision_id", "full")
+
+
+def finalize_when_ready(revisions: DataFrame, progress: DataFrame) -> DataFrame:
+    """The revisions with their ``PROGRESS_COUNTS``, and finalized where ``is_ready``.
+
+    An open revision is ready if it has jobs, all of them completed and it holds as many assets as they list. It then
+    gets the dated comment. A finalized revision stays as it is.
+    """
     is_ready = F.expr(f"{IS_OPEN} AND n_jobs > 0 AND n_completed = n_jobs AND n_imported = n_planned")
     dated_comment = F.concat(F.lit(COMMENT_PREFIX), utc_date("created_at").cast("string"))
     return (
-        revisions.join(states, "revision_id", "left")
-        .join(contents, "revision_id", "left")
+        revisions.join(progress, "revision_id", "left")
         .fillna(0, PROGRESS_COUNTS)
         .withColumns(
             {
@@ -106,6 +109,9 @@ def latest_revision_status(catalog: DataFrame, revisions: DataFrame) -> DataFram
     )
 
 
-def latest_revision_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every dataset whether its newest revision is finalized."""
-    return latest_revision_status(*read_tables(spark, data_dir, "dataset_catalog", "revisions"))
+def latest_revision_status_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Say for every dataset whether its newest revision is finalized.
+
+    One row per dataset in the catalog. Having no revision counts as not finalized.
+    """
+    return latest_revision_status(*current_tables(spark, data_dir, root, "dataset_catalog", "revisions"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from almanac.functions.digests import content_id
 from almanac.scaling.ordering import Groups, following, group_size, position, previous
 from almanac.schemas import ASSET
-from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table
 
 
 def asset_versions(downloads: DataFrame, **measures: Column) -> DataFrame:
@@ -19,12 +19,12 @@ def asset_versions(downloads: DataFrame, **measures: Column) -> DataFrame:
     """
     assets = Groups.of(downloads, *ASSET)
     order = ["fetched_at", "download_id"]
-    snapshots = (
+    hashed = (
         downloads.where("content IS NOT NULL")
         .withColumns({"content_id": content_id("content"), **measures})
         .select(*ASSET, *order, "content_id", *measures)
-        .distinct()
     )
+    snapshots = assets.gather(hashed).distinct()
     firsts = assets.in_order(
         snapshots, order, earlier_id=previous("content_id"), place=position(), n_snapshots=group_size()
     ).where("earlier_id IS DISTINCT FROM content_id")
@@ -42,6 +42,9 @@ def asset_versions(downloads: DataFrame, **measures: Column) -> DataFrame:
     )
 
 
-def asset_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the repeated snapshots of each asset into versions with their periods of validity."""
-    return asset_versions(read_table(spark, data_dir, "downloads"), md5=F.md5("content")).drop("download_id")
+def asset_version_history_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Turn the repeated snapshots of each asset into versions with their periods of validity.
+
+    One row per asset and version, in the order of fetching. Content going A, A, B, A makes three versions.
+    """
+    return asset_versions(current_table(spark, data_dir, root, "downloads"), md5=F.md5("content")).drop("download_id")

@@ -1,4 +1,8 @@
-"""Fetching the listed sources, and keeping what the download log holds."""
+"""Fetching the listed sources from the web.
+
+Each distinct URL is requested once, however many assets share it. All tries are saved in ``responses`` before
+anything reads them, so neither later steps nor a restart fetch again.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.functions.digests import byte_count, content_id
+from almanac.functions.digests import byte_count
 from almanac.operators.assets import current_sources
 from almanac.operators.catalog import valid_datasets
-from almanac.operators.payloads import resolve_payloads, with_logged_content
 from almanac.plans.refresh import refresh
 from almanac.scaling.joins import sized
 from almanac.scaling.ordering import last_per
-from almanac.schemas import ASSET, SCHEMAS
+from almanac.schemas import ASSET
 from almanac.session import checkpoint
-from almanac.sources.inputs import read_table, read_tables
+from almanac.sources.inputs import read_table
+from almanac.sources.ledger import DOWNLOADS, current_tables
 from almanac.sources.warehouse import Table, Warehouse
 from almanac.sources.web import FetchPolicy, Opener, UrlOpener, download
 
@@ -24,18 +28,6 @@ RESPONSES = Table(
     "responses",
     "url string, attempt int, fetched_at timestamp, elapsed_ms int, http_status int, error string, content binary",
 )
-DOWNLOADS = Table("downloads", SCHEMAS["downloads"])
-PAYLOADS = Table(
-    "payloads",
-    """dataset_name string, asset_name string, run_date date, download_id bigint, attempt int, failed boolean,
-    size bigint, error string, content binary""",
-    partition_by=("run_date",),
-)
-ARCHIVE = Table("archive_contents", "content_id string, md5 string, size bigint, content binary")
-MANIFEST = Table(
-    "archive_manifest",
-    "download_id bigint, dataset_name string, asset_name string, fetched_at timestamp, content_id string",
-)
 
 
 def fetch_sources(
@@ -47,8 +39,6 @@ def fetch_sources(
 ) -> DataFrame:
     """Download every listed asset and report its tries, its payload's size and MD5, or its last error.
 
-    Each distinct URL is requested once, however many assets share it. All tries are saved in
-    ``responses`` before anything reads them, so neither later steps nor a restart fetch again.
     ``request_details`` may give more columns per ``url`` for the opener, such as ``headers``.
     """
     assets = checkpoint(current_sources(sources).select(*ASSET, "url"))
@@ -76,7 +66,8 @@ def log_downloads(
 ) -> DataFrame:
     """Download every listed asset as the run of ``run_date``, and append its tries to the download log."""
     assets = checkpoint(current_sources(sources).selectExpr(*ASSET, "url AS listed_url"))
-    responses = warehouse.write(RESPONSES, download(assets.selectExpr("listed_url AS url").distinct(), opener, policy))
+    requests = assets.selectExpr("listed_url AS url").distinct()
+    responses = warehouse.write(RESPONSES, download(requests, opener, policy))
     first_id = (warehouse.read_before_run(DOWNLOADS).agg(F.max("download_id")).first()[0] or 0) + 1
     tries = responses.join(sized(assets), F.expr("url <=> listed_url")).withColumns(
         {
@@ -88,73 +79,38 @@ def log_downloads(
     return warehouse.write(DOWNLOADS, tries)
 
 
-def save_payloads(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
-    """Write one payload or one failure per asset and run, in a folder per run date."""
-    return warehouse.replace(PAYLOADS, resolve_payloads(downloads, size=byte_count("content")))
-
-
-def archive_distinct_contents(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
-    """Add to the archive the files it doesn't hold yet, and report how often each file was downloaded.
+def fetch_sources_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_id: str | None = None,
+    pause_seconds: float = FetchPolicy.pause_seconds,
+    timeout_seconds: float = FetchPolicy.timeout_seconds,
+) -> DataFrame:
+    """Download every listed source with up to five tries and growing pauses, to see which of them answer.
 
-    Joining ``archive_manifest`` to ``archive_contents`` on ``content_id`` restores any download's bytes.
+    One row per listed asset, with its tries and the size and MD5 of its payload, or the last error. The store and the
+    download log stay as they are.
     """
-    entries = downloads.where("content IS NOT NULL").select(
-        "download_id", *ASSET, "fetched_at", content_id("content").alias("content_id")
-    )
-    entries = checkpoint(entries.distinct())
-    usage = checkpoint(
-        entries.groupBy("content_id", *ASSET)
-        .agg(F.expr("count(*) AS n_downloads"), F.expr("min(struct(fetched_at, download_id)) AS earliest"))
-        .groupBy("content_id")
-        .agg(
-            F.expr("sum(n_downloads) AS n_downloads"),
-            F.expr("count(*) AS n_assets"),
-            F.expr("count(DISTINCT dataset_name) AS n_datasets"),
-            F.expr("min(earliest).download_id AS download_id"),
-        )
-    )
-    unseen = usage.select("content_id", "download_id").join(warehouse.read_before_run(ARCHIVE), "content_id", "left_anti")
-    files = with_logged_content(checkpoint(unseen), downloads)
-    # Contents go first, so that the manifest never points at a file that isn't there.
-    warehouse.write(ARCHIVE, files.withColumns({"md5": F.md5("content"), "size": byte_count("content")}))
-    warehouse.write(MANIFEST, entries.join(warehouse.read_before_run(MANIFEST), "download_id", "left_anti"))
-    return usage.join(warehouse.read(ARCHIVE), "content_id").selectExpr(
-        "md5",
-        "size",
-        "n_downloads",
-        "n_assets",
-        "n_datasets",
-        "download_id AS first_download_id",
-        "size * (n_downloads - 1) AS bytes_saved",
-    )
+    policy = FetchPolicy(pause_seconds=pause_seconds, timeout_seconds=timeout_seconds)
+    return fetch_sources(Warehouse(spark, root, run_id), read_table(spark, data_dir, "asset_sources"), policy=policy)
 
 
 def fetch_and_refresh_job(
     spark: SparkSession,
     data_dir: str,
-    root: str | None = None,
+    root: str,
     run_id: str | None = None,
     run_date: date | None = None,
     opener: Opener = UrlOpener(),
     policy: FetchPolicy = FetchPolicy(),
 ) -> DataFrame:
-    """Download the sources of all valid datasets from the web, then refresh from those downloads."""
-    warehouse = Warehouse(spark, root, run_id)
-    catalog, sources, products = read_tables(spark, data_dir, "dataset_catalog", "asset_sources", "products")
+    """Download the sources of all valid datasets into the log, then refresh from those downloads.
+
+    This is the job to schedule. It returns what refresh returns, and dates the run today unless told otherwise.
+    """
+    warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects", "downloads")
+    catalog, sources, products = current_tables(spark, data_dir, root, "dataset_catalog", "asset_sources", "products")
     wanted = sources.join(valid_datasets(catalog), "dataset_name", "left_semi")
     downloads = log_downloads(warehouse, wanted, run_date or datetime.now(UTC).date(), opener, policy)
     return refresh(warehouse, catalog, downloads, products)
-
-
-def resolve_payloads_job(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Reduce the log of tries to one payload or one failure per asset and run."""
-    return save_payloads(Warehouse(spark, root, run_id), read_table(spark, data_dir, "downloads")).drop("content")
-
-
-def archive_distinct_contents_job(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Compact the download log, where most weekly snapshots repeat, into an archive of distinct files."""
-    return archive_distinct_contents(Warehouse(spark, root, run_id), read_table(spark, data_dir, "downloads"))

@@ -12,13 +12,20 @@ from almanac.operators.catalog import valid_datasets
 from almanac.operators.fingerprints import with_checksums
 from almanac.operators.jobs import with_job_states
 from almanac.operators.publishing import HAS_PRODUCT, publication_times
-from almanac.operators.revisions import IS_OPEN, new_revisions, newest_revisions, of_revisions
+from almanac.operators.revisions import (
+    IS_OPEN,
+    finalize_when_ready,
+    import_progress,
+    new_revisions,
+    newest_revisions,
+    of_revisions,
+)
 from almanac.plans.imports import copy_from_store, take_snapshot
-from almanac.plans.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
-from almanac.plans.release import finalize, publish, record_opened, release
+from almanac.plans.release import publish, record_finalized, record_opened, release
 from almanac.schemas import OBJECT, REVISION_ASSET, SCHEMAS
 from almanac.session import checkpoint
-from almanac.sources.inputs import read_tables
+from almanac.sources.inputs import read_table
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, current_tables
 from almanac.sources.object_store import ObjectStore
 from almanac.sources.warehouse import Table, Warehouse
 
@@ -29,7 +36,8 @@ RECOVERIES = Table(
     "recoveries", f"{SCHEMAS['revisions']}, baseline_revision_id string, n_assets bigint, n_behind bigint"
 )
 
-_RESUME_ENDS = {
+# How far a resumed revision got. The first that holds is its outcome, and if none does it is 'published'.
+RESUME_ENDS = {
     "import_failed": "n_redone > 0 AND n_completed < n_jobs",
     "finalize_failed": "NOT finalized",
     "already_published": "published_at IS NOT NULL",
@@ -41,67 +49,53 @@ _RESUME_ENDS = {
 def resume_refresh(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     """Take each dataset's newest revision as far as it can go, from the saved state alone.
 
-    Only jobs that haven't completed are redone. One that fails again leaves its polls and copies as they
-    were. No revision is opened.
+    Only jobs that haven't completed are redone. One that fails again leaves its polls and copies as they were.
     """
     newest = checkpoint(newest_revisions(warehouse.read_before_run(REVISIONS)))
-    jobs = of_revisions(warehouse.read(IMPORT_JOBS), newest)
-    of_open = of_revisions(warehouse.read(IMPORT_JOBS), newest.where(IS_OPEN))
-    unfinished = with_job_states(of_open, warehouse.read_before_run(JOB_EVENTS)).where("state <> 'COMPLETED'")
-    unfinished = checkpoint(unfinished.select(*jobs.columns))
-
+    jobs = warehouse.read(IMPORT_JOBS)
+    of_open = with_job_states(of_revisions(jobs, newest.where(IS_OPEN)), warehouse.read_before_run(JOB_EVENTS))
+    unfinished = checkpoint(of_open.where("state <> 'COMPLETED'").select(*jobs.columns))
     warehouse.write(JOB_EVENTS, copy_from_store(warehouse, unfinished).events.where("state = 'COMPLETED'"))
+
     copies = of_revisions(warehouse.read(REVISION_ASSETS), newest)
-    progress = finalize(warehouse, newest, jobs, warehouse.read(JOB_EVENTS), copies)
-    publish(warehouse, progress, products)
+    progress = import_progress(of_revisions(jobs, newest), warehouse.read(JOB_EVENTS), copies)
+    checked = checkpoint(finalize_when_ready(newest, progress))
+    record_finalized(warehouse, checked)
+    publish(warehouse, checked, products)
 
-    facts = (
-        progress.join(unfinished.groupBy("revision_id").agg(F.count("*").alias("n_redone")), "revision_id", "left")
+    outcomes = (
+        checked.join(unfinished.groupBy("revision_id").agg(F.count("*").alias("n_redone")), "revision_id", "left")
         .join(publication_times(warehouse.read_before_run(CHANGE_SETS)), "revision_id", "left")
         .join(products, "product_id", "left")
         .fillna(0, ["n_redone"])
+        .withColumns({"n_assets": F.col("n_imported"), "outcome": first_label(RESUME_ENDS, "published")})
     )
-    return warehouse.write(
-        RESUME_OUTCOMES,
-        facts.withColumns({"n_assets": F.col("n_imported"), "outcome": first_label(_RESUME_ENDS, "published")}),
-    )
+    return warehouse.write(RESUME_OUTCOMES, outcomes)
 
 
 def recover_unpublished_changes(
     warehouse: Warehouse, catalog: DataFrame, sources: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Revise each dataset whose stored bytes are ahead of its newest finalized revision.
+    """Revise each dataset whose stored bytes are ahead of its newest finalized revision, its baseline.
 
-    A refresh compares downloads with the store, so it takes such a dataset for up to date. This job
-    compares the store with the revision instead. It downloads nothing and leaves the store as it is.
+    A refresh compares downloads with the store, so it takes such a dataset for up to date. This job compares the store
+    with the baseline instead.
     """
     store = ObjectStore(warehouse)
     datasets = valid_datasets(catalog)
-    baselines = newest_revisions(warehouse.read_before_run(REVISIONS).where("finalized"))
-    listed = (
-        derive_object_keys(sources)
-        .where("problem IS NULL")
-        .join(datasets.select("dataset_name", "bucket").join(baselines, "dataset_name", "left"), "dataset_name")
-    )
-    checksums = with_checksums(store.objects()).select(*OBJECT, "md5", "multipart_etag")
-    published = of_revisions(warehouse.read_before_run(REVISION_ASSETS), baselines).distinct()
-    objects = checkpoint(
-        listed.join(checksums, OBJECT)
-        .join(published, REVISION_ASSET, "left")
-        .select("dataset_name", *REVISION_ASSET, "created_at", etag_matches().alias("is_published"))
-    )
-
+    objects = checkpoint(_compare_with_baselines(warehouse, store, datasets, sources))
     behind = (
         objects.groupBy("dataset_name", F.col("revision_id").alias("baseline_revision_id"))
         .agg(
             F.expr("count(*) AS n_assets"),
-            F.expr("count_if(is_published IS NOT TRUE) AS n_behind"),
-            F.expr("greatest(current_timestamp(), max(created_at) + INTERVAL 1 MICROSECOND) AS created_at"),
+            F.expr("count_if(in_baseline IS NOT TRUE) AS n_behind"),
+            F.expr("greatest(current_timestamp(), timestamp_micros(unix_micros(max(created_at)) + 1)) AS created_at"),
         )
         .where("n_behind > 0")
     )
     revisions = warehouse.write(RECOVERIES, new_revisions(behind.join(datasets, "dataset_name")))
     record_opened(warehouse, revisions)
+
     planned = objects.drop("revision_id").join(revisions, "dataset_name").select(*REVISION_ASSET)
     snapshot = take_snapshot(warehouse, store.fetch(planned))
     return release(warehouse, revisions, planned, snapshot, products).selectExpr(
@@ -109,20 +103,46 @@ def recover_unpublished_changes(
     )
 
 
+def _compare_with_baselines(
+    warehouse: Warehouse, store: ObjectStore, datasets: DataFrame, sources: DataFrame
+) -> DataFrame:
+    """Each listed and stored object with its dataset's baseline, and whether its bytes are ``in_baseline``."""
+    finalized = newest_revisions(warehouse.read_before_run(REVISIONS).where("finalized"))
+    baselines = checkpoint(
+        datasets.join(finalized, "dataset_name", "left").select("dataset_name", "bucket", "revision_id", "created_at")
+    )
+    checksums = with_checksums(store.objects()).select(*OBJECT, "md5", "multipart_etag")
+    copies = of_revisions(warehouse.read_before_run(REVISION_ASSETS), baselines).distinct()
+    return (
+        derive_object_keys(sources)
+        .where("problem IS NULL")
+        .join(baselines, "dataset_name")
+        .join(checksums, OBJECT)
+        .join(copies, REVISION_ASSET, "left")
+        .select("dataset_name", *REVISION_ASSET, "created_at", etag_matches().alias("in_baseline"))
+    )
+
+
 def resume_refresh_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Redo the unfinished imports of each dataset's newest revision, then finalize and publish it."""
+    """Redo the unfinished imports of each dataset's newest revision, then finalize and publish it.
+
+    One row per dataset with a revision. The work of completed jobs is kept, and no revision is opened.
+    """
     state = ("revisions", "import_jobs", "job_events", "revision_assets", "stored_objects", "change_sets")
     warehouse = Warehouse.over(spark, data_dir, root, run_id, *state)
-    return resume_refresh(warehouse, *read_tables(spark, data_dir, "products"))
+    return resume_refresh(warehouse, read_table(spark, data_dir, "products"))
 
 
 def recover_unpublished_changes_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Publish changes that were stored but never reached a finalized revision."""
+    """Publish changes that were stored but never reached a finalized revision.
+
+    One row per dataset that was behind and now has a new revision of all its objects. Nothing is downloaded, and the
+    store stays as it is.
+    """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects", "revisions", "revision_assets")
-    return recover_unpublished_changes(
-        warehouse, *read_tables(spark, data_dir, "dataset_catalog", "asset_sources", "products")
-    )
+    inputs = current_tables(spark, data_dir, root, "dataset_catalog", "asset_sources", "products")
+    return recover_unpublished_changes(warehouse, *inputs)

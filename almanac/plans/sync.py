@@ -10,34 +10,32 @@ from almanac.functions.labels import first_label
 from almanac.operators.assets import with_key_problems
 from almanac.operators.changes import check_runs, detect_changes, due_payloads
 from almanac.operators.payloads import with_content
-from almanac.scaling.joins import lookup
+from almanac.scaling.joins import join_files
 from almanac.schemas import ASSET, OBJECT, REVISION_ASSET
 from almanac.session import checkpoint
-from almanac.sources.inputs import read_tables
+from almanac.sources.ledger import current_tables
 from almanac.sources.object_store import ObjectStore, with_etag
 from almanac.sources.warehouse import Table, Warehouse
 
 _PLACE = "dataset_name string, asset_name string, bucket string, object_key string"
+_PAYLOAD = f"{_PLACE}, run_date date, download_id bigint, failed boolean, md5 string, size bigint"
 
-STAGED_PAYLOADS = Table(
-    "staged_payloads",
-    f"""{_PLACE}, run_date date, download_id bigint, failed boolean, md5 string, multipart_etag string,
-    size bigint, content binary""",
-)
+STAGED_PAYLOADS = Table("staged_payloads", f"{_PAYLOAD}, multipart_etag string, content binary")
 CHANGES = Table(
-    "changes",
-    f"""{_PLACE}, run_date date, download_id bigint, failed boolean, md5 string, size bigint,
-    stored_etag string, stored_size bigint, change_type string, has_changes boolean""",
+    "changes", f"{_PAYLOAD}, stored_etag string, stored_size bigint, change_type string, has_changes boolean"
 )
 RECEIPTS = Table("receipts", f"{_PLACE}, action string, etag string, size bigint, error string")
 ASSET_LISTS = Table("asset_lists", f"{_PLACE}, uploaded boolean, etag string")
 STOPPED_DATASETS = Table("stopped_datasets", "dataset_name string, run_date date, stop_reason string")
 
+# Why a single asset isn't written.
+REFUSALS = {"no_payload": "failed", "unsafe_key": "problem = 'unsafe'", "shared_key": "problem = 'shared'"}
+
 
 def stage_changes(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Save the due payloads, and how they compare with the store.
 
-    This is the run's only pass over the download log. A restart goes on from what is saved here, whatever
+    This is the run's only pass over the files in the download log. A restart goes on from what is saved here, whatever
     has happened to the log and the store since.
     """
     payloads = warehouse.written(STAGED_PAYLOADS)
@@ -52,46 +50,39 @@ def checked_runs(changes: DataFrame) -> DataFrame:
 
 
 def store_payloads(warehouse: Warehouse, assets: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Write the assets' payloads under their keys. Returns the assets with ``write_error``, null on success."""
+    """Write the assets' payloads under their keys. Returns ``(bucket, object_key, write_error)`` for each failure."""
     # Nested dataset names can give two datasets the same key, and the store holds one object per key.
     uploads = checkpoint(assets.groupBy(*OBJECT).agg(F.max("download_id").alias("download_id")))
     writes = ObjectStore(warehouse).put(with_etag(with_content(uploads, payloads)))
-    failures = writes.where("error IS NOT NULL").selectExpr(*OBJECT, "error AS write_error")
-    return assets.join(failures, OBJECT, "left")
+    return writes.where("error IS NOT NULL").selectExpr(*OBJECT, "error AS write_error")
 
 
 def store_from_snapshot(warehouse: Warehouse, assets: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Make the named copies, one per key, the stored objects. Returns the objects that couldn't be written."""
-    copies = snapshot.join(lookup(assets.select(*REVISION_ASSET)), REVISION_ASSET)
+    """Make the named copies, one per key, the stored objects. Returns the objects that couldn't be written.
+
+    Those stay out of the index, so the next refresh takes them for changed and writes them again.
+    """
+    copies = join_files(snapshot, checkpoint(assets.select(*REVISION_ASSET)), REVISION_ASSET)
     return ObjectStore(warehouse).put(copies).where("error IS NOT NULL")
 
 
 def store_runs(warehouse: Warehouse, changes: DataFrame, runs: DataFrame, payloads: DataFrame) -> DataFrame:
     """Store the changed payloads of the runs that aren't stopped. Returns the runs; a failed write stops one."""
     cleared = changes.where("has_changes").join(runs.where("stop_reason IS NULL"), "dataset_name", "left_semi")
-    failures = (
-        store_payloads(warehouse, cleared, payloads)
-        .where("write_error IS NOT NULL")
-        .groupBy("dataset_name")
-        .agg(F.min("write_error").alias("write_error"))
-    )
-    return (
-        runs.join(failures, "dataset_name", "left")
-        .withColumn("stop_reason", F.coalesce("stop_reason", "write_error"))
-        .drop("write_error")
-    )
+    unwritten = store_payloads(warehouse, cleared, payloads)
+    if unwritten.isEmpty():
+        return runs
+    failures = cleared.join(unwritten, OBJECT).groupBy("dataset_name").agg(F.min("write_error").alias("write_error"))
+    stop_reason = F.coalesce("stop_reason", "write_error")
+    return checkpoint(runs.join(failures, "dataset_name", "left").withColumn("stop_reason", stop_reason))
 
 
 def sync_sources(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Store what changed, dataset by dataset, and return the whole asset list of every changed dataset.
-
-    A dataset with a failed download or an unusable key stores nothing and is listed as stopped.
-    """
+    """Store what changed, dataset by dataset, and return the whole asset list of every changed dataset."""
     payloads, changes = stage_changes(warehouse, catalog, downloads)
-    runs = checked_runs(changes)
-    stopped = warehouse.write(STOPPED_DATASETS, store_runs(warehouse, changes, runs, payloads).where("stop_reason IS NOT NULL"))
-    changed = runs.where("n_changed > 0").join(stopped, "dataset_name", "left_anti")
-    listed = changes.join(changed, "dataset_name", "left_semi").select(
+    runs = store_runs(warehouse, changes, checked_runs(changes), payloads)
+    warehouse.write(STOPPED_DATASETS, runs.where("stop_reason IS NOT NULL"))
+    listed = changes.join(runs.where("stop_reason IS NULL AND n_changed > 0"), "dataset_name", "left_semi").select(
         *ASSET,
         *OBJECT,
         F.col("has_changes").alias("uploaded"),
@@ -103,15 +94,11 @@ def sync_sources(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame)
 def write_changed_objects(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     """Store what changed, asset by asset, whatever happens to the rest of its dataset. Returns the receipts."""
     payloads, changes = stage_changes(warehouse, catalog, downloads)
-    refusals = {"no_payload": "failed", "unsafe_key": "problem = 'unsafe'", "shared_key": "problem = 'shared'"}
-    assets = checkpoint(with_key_problems(changes, within=["bucket"]).withColumn("refusal", first_label(refusals)))
-
-    is_upload = "has_changes AND refusal IS NULL"
-    handled = store_payloads(warehouse, assets.where(is_upload), payloads).unionByName(
-        assets.where(f"NOT ({is_upload})"), allowMissingColumns=True
-    )
+    assets = checkpoint(with_key_problems(changes, within=["bucket"]).withColumn("refusal", first_label(REFUSALS)))
+    unwritten = store_payloads(warehouse, assets.where("has_changes AND refusal IS NULL"), payloads)
     receipts = (
-        handled.withColumns({"error": F.coalesce("refusal", "write_error"), "new_etag": quoted("md5")})
+        assets.join(unwritten, OBJECT, "left")
+        .withColumns({"error": F.coalesce("refusal", "write_error"), "new_etag": quoted("md5")})
         .withColumn("action", first_label({"failed": "error IS NOT NULL", "uploaded": "has_changes"}, "skipped"))
         .selectExpr(
             *ASSET,
@@ -128,14 +115,21 @@ def write_changed_objects(warehouse: Warehouse, catalog: DataFrame, downloads: D
 def sync_sources_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Update the store from the latest downloads and list the assets of every changed dataset."""
+    """Update the store from the latest downloads and list the assets of every changed dataset, opening no revision.
+
+    A dataset is listed whole or not at all. One with a failed download or an unusable key stores nothing, and goes to
+    the table stopped_datasets with the reason.
+    """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
-    return sync_sources(warehouse, *read_tables(spark, data_dir, "dataset_catalog", "downloads"))
+    return sync_sources(warehouse, *current_tables(spark, data_dir, root, "dataset_catalog", "downloads"))
 
 
 def write_changed_objects_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Write new and modified payloads to the store exactly as delivered, with a receipt for every asset."""
+    """Write new and modified payloads to the store exactly as delivered, with a receipt for every asset.
+
+    Each asset is handled alone, and is uploaded, skipped as unchanged, or failed with a reason.
+    """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
-    return write_changed_objects(warehouse, *read_tables(spark, data_dir, "dataset_catalog", "downloads"))
+    return write_changed_objects(warehouse, *current_tables(spark, data_dir, root, "dataset_catalog", "downloads"))

@@ -11,7 +11,7 @@ from almanac.operators.jobs import MAX_PARALLEL_JOBS, job_endings, with_job_stat
 from almanac.operators.revisions import compare_with_plan
 from almanac.scaling.ordering import Groups, running_sum
 from almanac.schemas import REVISION_ASSET
-from almanac.sources.inputs import read_tables
+from almanac.sources.ledger import current_tables
 
 CONTENT_FINDINGS = {
     "not_imported": "NOT is_imported",
@@ -51,15 +51,21 @@ def import_timing(jobs: DataFrame, events: DataFrame) -> DataFrame:
         f"greatest(started_at, coalesce(ended_at, started_at + {RUN_LIMIT})) AS stopped_at",
         "int(ended_at IS NULL) AS is_unfinished",
     )
+    revisions = Groups.of(jobs, "revision_id")
     # Starts and stops of one instant are netted, so a job doesn't overlap one that starts as it ends.
+    ends = "stack(2, started_at, 1, is_unfinished, stopped_at, -1, 0) AS (instant, step, is_unfinished)"
     instants = (
-        spans.selectExpr("revision_id", "stack(2, started_at, 1, is_unfinished, stopped_at, -1, 0) AS (instant, step, is_unfinished)")
+        revisions.gather(spans)
+        .selectExpr("revision_id", ends)
         .groupBy("revision_id", "instant")
-        .agg(F.expr("sum(step) AS step"), F.expr("count_if(step = 1) AS n_jobs"), F.expr("sum(is_unfinished) AS n_unfinished"))
+        .agg(
+            F.expr("sum(step) AS step"),
+            F.expr("count_if(step = 1) AS n_jobs"),
+            F.expr("sum(is_unfinished) AS n_unfinished"),
+        )
     )
     return (
-        Groups.of(jobs, "revision_id")
-        .in_order(instants, ["instant"], running=running_sum("step"))
+        revisions.in_order(instants, ["instant"], running=running_sum("step"))
         .groupBy("revision_id")
         .agg(
             F.expr("sum(n_jobs) AS n_jobs"),
@@ -67,11 +73,13 @@ def import_timing(jobs: DataFrame, events: DataFrame) -> DataFrame:
             F.expr("(unix_micros(max(instant)) - unix_micros(min(instant))) div 1000 AS wall_ms"),
             F.expr("max(running) AS peak_jobs"),
         )
-        .selectExpr("*", f"wall_ms >= {RUN_LIMIT_SECONDS * 1000} AS over_time", f"peak_jobs > {MAX_PARALLEL_JOBS} AS over_limit")
+        .withColumn("over_time", F.col("wall_ms") >= RUN_LIMIT_SECONDS * 1000)
+        .withColumn("over_limit", F.col("peak_jobs") > MAX_PARALLEL_JOBS)
     )
 
 
 def audit_revision_contents(revisions: DataFrame, jobs: DataFrame, revision_assets: DataFrame) -> DataFrame:
+    """The assets of finalized revisions that have one of the ``CONTENT_FINDINGS``. Job states play no part."""
     return (
         compare_with_plan(jobs, revision_assets)
         .withColumn("finding", first_label(CONTENT_FINDINGS))
@@ -81,16 +89,26 @@ def audit_revision_contents(revisions: DataFrame, jobs: DataFrame, revision_asse
     )
 
 
-def import_error_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the jobs, revisions and datasets that each cause of failed imports has hit."""
-    return import_error_report(*read_tables(spark, data_dir, "job_events", "import_jobs", "revisions"))
+def import_error_report_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the jobs, revisions and datasets that each cause of failed imports has hit.
+
+    One row per error code, taken from the poll that decided each failed job.
+    """
+    return import_error_report(*current_tables(spark, data_dir, root, "job_events", "import_jobs", "revisions"))
+
+
+def import_timing_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Measure each revision's import time and peak of simultaneous jobs against their limits.
 
+    One row per revision with jobs. A run may take 900 seconds and have ten jobs under way at once.
+    """
+    return import_timing(*current_tables(spark, data_dir, root, "import_jobs", "job_events"))
 
-def import_timing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each revision's import time and peak of simultaneous jobs against their limits."""
-    return import_timing(*read_tables(spark, data_dir, "import_jobs", "job_events"))
 
+def audit_revision_contents_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find finalized revisions whose snapshot differs from what their import jobs were given.
 
-def audit_revision_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find finalized revisions whose snapshot differs from what their import jobs were given."""
-    return audit_revision_contents(*read_tables(spark, data_dir, "revisions", "import_jobs", "revision_assets"))
+    One row per revision and asset that was planned but not imported, imported but not planned, or planned twice.
+    """
+    tables = current_tables(spark, data_dir, root, "revisions", "import_jobs", "revision_assets")
+    return audit_revision_contents(*tables)

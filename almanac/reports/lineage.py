@@ -10,7 +10,7 @@ from almanac.scaling.graphs import chain_origins
 from almanac.scaling.ordering import Groups, following, group_size, position, previous
 from almanac.schemas import OBJECT, REVISION_ASSET
 from almanac.session import checkpoint
-from almanac.sources.inputs import read_tables
+from almanac.sources.ledger import current_tables
 
 
 def finalized_sequence(revisions: DataFrame) -> DataFrame:
@@ -28,9 +28,10 @@ def finalized_sequence(revisions: DataFrame) -> DataFrame:
 
 def _differences(sequence: DataFrame, revision_assets: DataFrame) -> DataFrame:
     """Every copy is the new side of its own revision's comparison and the old side of the next one's."""
+    both_sides = "stack(2, revision_id, true, next_revision_id, false) AS (revision_id, is_new)"
     sides = (
         revision_assets.join(sequence.select("revision_id", "next_revision_id"), "revision_id")
-        .selectExpr(*OBJECT, "etag", "size", "stack(2, revision_id, true, next_revision_id, false) AS (revision_id, is_new)")
+        .selectExpr(*OBJECT, "etag", "size", both_sides)
         .where("revision_id IS NOT NULL")
     )
     return (
@@ -48,6 +49,7 @@ def _differences(sequence: DataFrame, revision_assets: DataFrame) -> DataFrame:
 
 
 def revision_diffs(revisions: DataFrame, revision_assets: DataFrame) -> DataFrame:
+    """The assets whose etag differs from the dataset's previous finalized revision. A lacking side has size 0."""
     return _differences(finalized_sequence(revisions), revision_assets).selectExpr(
         *REVISION_ASSET,
         "dataset_name",
@@ -70,7 +72,15 @@ def trace_asset_renames(revisions: DataFrame, revision_assets: DataFrame) -> Dat
     moves = checkpoint(
         _differences(finalized_sequence(revisions), revision_assets)
         .where("change <> 'modified'")
-        .select("dataset_name", *OBJECT, "place", "n_finalized", F.expr("change = 'added' AS appears"), F.coalesce("new_etag", "old_etag").alias("etag"), stay.alias("node"))
+        .select(
+            "dataset_name",
+            *OBJECT,
+            "place",
+            "n_finalized",
+            F.expr("change = 'added' AS appears"),
+            F.coalesce("new_etag", "old_etag").alias("etag"),
+            stay.alias("node"),
+        )
     )
     # A key appears and vanishes in turn, so the move before its vanishing began the stay that ends.
     moves = Groups.of(moves, "dataset_name", *OBJECT).in_order(
@@ -100,11 +110,17 @@ def trace_asset_renames(revisions: DataFrame, revision_assets: DataFrame) -> Dat
     )
 
 
-def revision_diffs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce release notes: the assets added, removed or modified between consecutive finalized revisions."""
-    return revision_diffs(*read_tables(spark, data_dir, "revisions", "revision_assets"))
+def revision_diffs_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Produce release notes: the assets added, removed or modified between consecutive finalized revisions.
 
+    One row per revision and asset that differs. Open revisions are skipped, and a dataset's first adds everything.
+    """
+    return revision_diffs(*current_tables(spark, data_dir, root, "revisions", "revision_assets"))
 
-def trace_asset_renames_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each current asset back through its renames to the key and revision where it first appeared."""
-    return trace_asset_renames(*read_tables(spark, data_dir, "revisions", "revision_assets"))
+
+def trace_asset_renames_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Follow each current asset back through its renames to the key and revision where it first appeared.
+
+    One row per asset of each dataset's last finalized revision, however long its chain.
+    """
+    return trace_asset_renames(*current_tables(spark, data_dir, root, "revisions", "revision_assets"))

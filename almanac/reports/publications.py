@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from almanac.functions.labels import first_label
 from almanac.functions.names import REVISIONS_FOLDER
-from almanac.operators.publishing import CHANGE_TYPE, IS_ACCEPTED, publication_times
+from almanac.operators.publishing import CHANGE_TYPE, HAS_PRODUCT, IS_ACCEPTED, publication_times
 from almanac.operators.revisions import newest_revisions
 from almanac.operators.versions import asset_versions
 from almanac.scaling.intervals import least_in_intervals
 from almanac.scaling.joins import splittable
 from almanac.schemas import ASSET, OBJECT
-from almanac.sources.inputs import read_tables
+from almanac.sources.ledger import current_tables
 
 REQUEST_FAULTS = {
     "unknown_revision": "revision_arn IS NULL",
@@ -29,6 +29,7 @@ REQUEST_FAULTS = {
     "wrong_dataset": f"NOT startswith(revision_arn, concat(string(parsed.DataSetArn), '{REVISIONS_FOLDER}'))",
     "duplicate": "struct(requested_at, change_set_id) > first_request",
 }
+PRODUCT_STATES = {"behind": "n_waiting > 0", "unused": "n_datasets = 0", "empty": "n_published = 0"}
 
 
 def published_revisions(revisions: DataFrame, change_sets: DataFrame) -> DataFrame:
@@ -39,6 +40,7 @@ def published_revisions(revisions: DataFrame, change_sets: DataFrame) -> DataFra
 def published_assets_as_of(
     revisions: DataFrame, change_sets: DataFrame, revision_assets: DataFrame, moment: datetime
 ) -> DataFrame:
+    """The assets of each dataset's newest revision among those that had been published by the moment."""
     visible = published_revisions(revisions, change_sets).where(F.col("published_at") <= moment)
     return (
         revision_assets.join(newest_revisions(visible), "revision_id")
@@ -65,7 +67,7 @@ def publication_latency(downloads: DataFrame, revisions: DataFrame, change_sets:
 
 
 def parse_details(details: str = "details") -> Column:
-    """A request's ``DataSetArn`` and ``RevisionArns`` with their JSON types; null unless it is one strict JSON object."""
+    """The ``DataSetArn`` and ``RevisionArns`` with their JSON types; null unless the text is one strict JSON object."""
     # Spark's parser stops after the first value. A seal placed behind the text is only reached if nothing
     # else follows that value, and the text can't forge it, since it is the text's own checksum.
     seal = F.md5(details)
@@ -79,6 +81,7 @@ def parse_details(details: str = "details") -> Column:
 
 
 def audit_change_sets(change_sets: DataFrame, revisions: DataFrame, products: DataFrame) -> DataFrame:
+    """Each distinct accepted request with the first of the ``REQUEST_FAULTS`` that it has, or 'ok'."""
     accepted = change_sets.where(IS_ACCEPTED)
     firsts = accepted.groupBy("revision_id").agg(F.expr("min(struct(requested_at, change_set_id)) AS first_request"))
     entities = products.selectExpr("product_id", "entity_identifier AS product_entity", "entity_type AS product_type")
@@ -91,18 +94,61 @@ def audit_change_sets(change_sets: DataFrame, revisions: DataFrame, products: Da
     )
 
 
+def product_status(products: DataFrame, catalog: DataFrame, revisions: DataFrame, change_sets: DataFrame) -> DataFrame:
+    """A revision is waiting if it is finalized for the product and no request for it has been accepted."""
+    bindings = catalog.where(HAS_PRODUCT).groupBy("product_id").agg(F.count("*").alias("n_datasets"))
+    offers = (
+        revisions.where(f"finalized AND {HAS_PRODUCT}")
+        .join(publication_times(change_sets), "revision_id", "left")
+        .groupBy("product_id")
+        .agg(
+            F.expr("count(published_at) AS n_published"),
+            F.expr("max(published_at) AS last_published_at"),
+            F.expr("count_if(published_at IS NULL) AS n_waiting"),
+            F.expr("min(created_at) FILTER (WHERE published_at IS NULL) AS waiting_since"),
+        )
+    )
+    return (
+        products.select("product_id")
+        .join(bindings, "product_id", "left")
+        .join(offers, "product_id", "left")
+        .fillna(0)
+        .withColumn("status", first_label(PRODUCT_STATES, "current"))
+    )
+
+
 def published_assets_as_of_job(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 1, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, root: str | None = None, moment: datetime = datetime(2024, 3, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """List the files that subscribers of each dataset saw as current at a given moment."""
-    return published_assets_as_of(*read_tables(spark, data_dir, "revisions", "change_sets", "revision_assets"), moment)
+    """List the files that subscribers of each dataset saw as current at a given moment.
+
+    Refused requests, and requests made after the moment, change nothing.
+    """
+    tables = current_tables(spark, data_dir, root, "revisions", "change_sets", "revision_assets")
+    return published_assets_as_of(*tables, moment)
+
+
+def publication_latency_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Measure how long each change at a source took to reach subscribers, and which changes never did.
+
+    One row per asset and version from the second on. The lag is null if no published revision carried that version.
+    """
+    return publication_latency(*current_tables(spark, data_dir, root, "downloads", "revisions", "change_sets"))
+
+
+def audit_change_sets_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Check every accepted publication request against its revision and product, JSON details included.
 
+    One row per distinct request, with the first fault found or ok. Any but a revision's first request is a duplicate.
+    """
+    return audit_change_sets(*current_tables(spark, data_dir, root, "change_sets", "revisions", "products"))
 
-def publication_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each change at a source took to reach subscribers, and which changes never did."""
-    return publication_latency(*read_tables(spark, data_dir, "downloads", "revisions", "change_sets"))
 
+def product_status_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Say for each product whether its subscribers have all that was finalized for it, and since when some has waited.
 
-def audit_change_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every accepted publication request against its revision and product, JSON details included."""
-    return audit_change_sets(*read_tables(spark, data_dir, "change_sets", "revisions", "products"))
+    One row per product. It is behind if revisions are waiting, unused if no dataset is bound to it, empty if nothing
+    was ever published, and otherwise current.
+    """
+    tables = current_tables(spark, data_dir, root, "products", "dataset_catalog", "revisions", "change_sets")
+    return product_status(*tables)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from almanac.functions.digests import byte_count
 from almanac.functions.names import url_host
 from almanac.schemas import ASSET
-from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table
 from almanac.sources.warehouse import Table, Warehouse
 
 # 2**14 registers take 16 KiB and give a standard error of 0.8%.
@@ -56,6 +56,7 @@ def approx_distinct_contents(warehouse: Warehouse, downloads: DataFrame) -> Data
 
 
 def approx_fetch_quantiles(downloads: DataFrame) -> DataFrame:
+    """Quantiles of the time of every try and the size of every file, per host. Repeated rows count once."""
     tries = downloads.select(
         "download_id",
         url_host().alias("host"),
@@ -78,10 +79,16 @@ def approx_fetch_quantiles(downloads: DataFrame) -> DataFrame:
 def approx_distinct_contents_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Estimate how many distinct files and assets the downloads hold, per run date and up to it."""
-    return approx_distinct_contents(Warehouse(spark, root, run_id), read_table(spark, data_dir, "downloads"))
+    """Estimate how many distinct files and assets the downloads hold, per run date and up to it.
 
+    One sketch per date goes to the table daily_sketches, from which any range of dates can be estimated later.
+    """
+    return approx_distinct_contents(Warehouse(spark, root, run_id), current_table(spark, data_dir, root, "downloads"))
 
-def approx_fetch_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and tail download times and file sizes per host, to set time and memory limits."""
-    return approx_fetch_quantiles(read_table(spark, data_dir, "downloads"))
+
+def approx_fetch_quantiles_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Estimate typical and tail download times and file sizes per host, to set time and memory limits.
+
+    One row per host and measure. The count and the maximum are exact.
+    """
+    return approx_fetch_quantiles(current_table(spark, data_dir, root, "downloads"))

@@ -5,7 +5,7 @@ The windows here run over one row per date, so the calendar bounds them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.digests import content_id
@@ -13,25 +13,24 @@ from almanac.functions.labels import first_label
 from almanac.functions.names import url_host
 from almanac.functions.times import RUN_WEEKDAY
 from almanac.operators.assets import current_sources, listed_assets
-from almanac.operators.payloads import IS_TRY, MAX_TRIES, fetch_results
+from almanac.operators.payloads import IS_TRY, MAX_TRIES, fetch_results, last_run_date, without_bytes
 from almanac.scaling.graphs import connected_components
 from almanac.scaling.joins import splittable
+from almanac.scaling.ordering import Groups
 from almanac.schemas import ASSET, RUN
 from almanac.session import checkpoint
-from almanac.sources.inputs import read_table, read_tables
+from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table, current_tables
 from almanac.sources.web import FetchPolicy
 
 # A month, plus the week until the next run picks the release up.
 MAX_AGE_DAYS = 38
 
 
-def _last_run_date(downloads: DataFrame) -> Column:
-    return downloads.select(F.max("run_date")).scalar()
-
-
 def source_reliability(downloads: DataFrame) -> DataFrame:
+    """A fetch is one asset's tries in one run. It belongs to the host of its first try that has a URL."""
     fetches = fetch_results(
-        downloads.where(IS_TRY),
+        without_bytes(downloads.where(IS_TRY)),
         F.expr("min_by(url, struct(attempt, download_id)) FILTER (WHERE url IS NOT NULL) AS url"),
         F.expr(f"coalesce(min(attempt) FILTER (WHERE content IS NOT NULL), {MAX_TRIES}) AS tries"),
     )
@@ -49,7 +48,8 @@ def source_reliability(downloads: DataFrame) -> DataFrame:
 
 def fetch_outage_streaks(downloads: DataFrame) -> DataFrame:
     """Stretches of failed runs that are consecutive among the asset's own runs."""
-    runs = fetch_results(downloads, F.expr(f"max_by(error, struct(attempt, download_id)) FILTER (WHERE {IS_TRY}) AS error"))
+    tries = Groups.of(downloads, *ASSET).gather(without_bytes(downloads))
+    runs = fetch_results(tries, F.expr(f"max_by(error, struct(attempt, download_id)) FILTER (WHERE {IS_TRY}) AS error"))
     newest_first = Window.partitionBy(*ASSET).orderBy(F.desc("run_date"))
     # The failures of one streak are those that share their next success.
     recovered_on = F.min(F.when(~F.col("failed"), F.col("run_date"))).over(newest_first)
@@ -74,7 +74,7 @@ def missed_runs(catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     gaps = runs.withColumn("next_run_date", next_run).withColumns(
         {
             "first_due": F.next_day("run_date", RUN_WEEKDAY),
-            "last_day": F.coalesce(F.date_sub("next_run_date", 1), _last_run_date(downloads)),
+            "last_day": F.coalesce(F.date_sub("next_run_date", 1), last_run_date(downloads)),
         }
     )
     return gaps.where("first_due <= last_day").selectExpr(
@@ -98,7 +98,7 @@ def asset_freshness(sources: DataFrame, downloads: DataFrame, max_age_days: int
     return (
         listed_assets(sources)
         .join(deliveries, ASSET, "left")
-        .withColumn("age_days", F.date_diff(_last_run_date(downloads), "last_new_on"))
+        .withColumn("age_days", F.date_diff(last_run_date(downloads), "last_new_on"))
         .withColumn("status", status)
     )
 
@@ -126,26 +126,43 @@ def shared_source_groups(sources: DataFrame) -> DataFrame:
     return members.join(splittable(sizes), "group_name").select("dataset_name", "group_name", "n_datasets", "n_urls")
 
 
-def source_reliability_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per host and run date how often downloads needed retries or ran out of them, and the time paused."""
-    return source_reliability(read_table(spark, data_dir, "downloads"))
+def source_reliability_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Show per host and run date how often downloads needed retries or ran out of them, and the time paused.
+
+    A fetch succeeds at the first try, recovers at a later one, or is exhausted after five.
+    """
+    return source_reliability(current_table(spark, data_dir, root, "downloads"))
+
 
+def fetch_outage_streaks_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find the stretches of runs in which an asset couldn't be downloaded, and whether it came back.
 
-def fetch_outage_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of runs in which an asset couldn't be downloaded, and whether it came back."""
-    return fetch_outage_streaks(read_table(spark, data_dir, "downloads"))
+    One row per stretch, single failures included, with its last error. Weeks without a run don't end one.
+    """
+    return fetch_outage_streaks(current_table(spark, data_dir, root, "downloads"))
 
 
-def missed_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List per dataset the weekly runs that never happened."""
-    return missed_runs(*read_tables(spark, data_dir, "dataset_catalog", "downloads"))
+def missed_runs_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """List per dataset the weekly runs that never happened.
 
+    One row per Friday after the dataset's first run on which it tried no download, with the runs on either side.
+    """
+    return missed_runs(*current_tables(spark, data_dir, root, "dataset_catalog", "downloads"))
 
-def asset_freshness_job(spark: SparkSession, data_dir: str, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
-    """Say for each listed asset how long ago its source last delivered anything new."""
-    return asset_freshness(*read_tables(spark, data_dir, "asset_sources", "downloads"), max_age_days)
+
+def asset_freshness_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
+    """Say for each listed asset how long ago its source last delivered anything new.
+
+    Updates are promised monthly, so an asset is stale once that is more than a month and a week ago.
+    """
+    return asset_freshness(*current_tables(spark, data_dir, root, "asset_sources", "downloads"), max_age_days)
 
 
 def shared_source_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group datasets that share source URLs, directly or through others, to refresh each group together."""
+    """Group datasets that share source URLs, directly or through others, to refresh each group together.
+
+    One row per dataset. A group is named after its least dataset, and no URL belongs to two groups.
+    """
     return shared_source_groups(read_table(spark, data_dir, "asset_sources"))

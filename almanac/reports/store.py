@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.functions.digests import DEFAULT_PART_SIZE, byte_count, etag_matches, multipart_digest, part_count
+from almanac.functions.digests import DEFAULT_PART_SIZE, etag_matches, multipart_digest, part_count
 from almanac.functions.names import DATASET_FOLDER, object_key
 from almanac.operators.assets import listed_assets
 from almanac.operators.fingerprints import with_checksums
-from almanac.scaling.joins import lookup
 from almanac.scaling.ordering import Groups, group_size, position
 from almanac.schemas import OBJECT
-from almanac.sources.inputs import read_table, read_tables
+from almanac.sources.ledger import current_table, current_tables
+from almanac.sources.object_store import ObjectStore
 from almanac.sources.warehouse import Table, Warehouse
 
 # The part sizes that uploads to the store are known to have used.
@@ -39,37 +39,34 @@ def audit_store_tags(objects: DataFrame, part_sizes: Sequence[int] = KNOWN_PART_
     return (
         with_checksums(objects)
         .withColumn("tag", F.expr("""replace(lower(etag), '"')"""))
-        .withColumns({"part_size": part_size.cast("bigint"), "is_exact": etag_matches(), "true_size": byte_count("content")})
+        .withColumns({"part_size": part_size.cast("bigint"), "is_exact": etag_matches()})
         .selectExpr(
             *OBJECT,
             "CASE WHEN tag = md5 THEN 'plain' WHEN part_size IS NULL THEN 'mismatch' ELSE 'multipart' END AS verdict",
             "part_size",
             "(tag = md5 OR part_size IS NOT NULL) AND NOT is_exact AS false_change",
-            "size = true_size AS size_ok",
+            "size = octet_length(content) AS size_ok",
         )
     )
 
 
-def draw_audit_sample(objects: DataFrame, one_in: int, seed: int) -> DataFrame:
-    """Check exactly one in ``one_in`` objects of each bucket, rounded up, against their etags.
+def draw_audit_sample(index: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """Draw exactly one in ``one_in`` objects of each bucket, rounded up, and add its ``n_objects``.
 
-    Objects are ordered by a seeded hash of their name, and the sample is the front of that order. Only
-    its last member is looked up per bucket, so no bytes are shuffled and none outside it are hashed.
+    Objects are ordered by a seeded hash of their name, and the sample is the front of that order.
     """
-    drawn = objects.withColumn("draw", F.xxhash64(F.lit(seed), *OBJECT))
-    order = ["draw", "object_key"]
-    ranked = Groups.of(objects, "bucket").in_order(
-        drawn.select("bucket", *order), order, place=position(), n_objects=group_size()
+    drawn = index.select(*OBJECT, "etag", F.xxhash64(F.lit(seed), *OBJECT).alias("draw"))
+    ranked = Groups.of(index, "bucket").in_order(
+        drawn, ["draw", "object_key"], place=position(), n_objects=group_size()
     )
-    cutoffs = ranked.where(F.col("place") == F.ceil(F.col("n_objects") / one_in)).select(
-        "bucket", "n_objects", F.struct(*order).alias("last_drawn")
-    )
-    sample = drawn.join(lookup(cutoffs), "bucket").where(F.struct(*order) <= F.col("last_drawn"))
-    return with_checksums(sample).select(*OBJECT, (~etag_matches()).alias("is_faulty"), "n_objects")
+    return ranked.where(F.col("place") <= F.ceil(F.col("n_objects") / one_in)).drop("draw", "place")
 
 
-def sample_store_audit(warehouse: Warehouse, objects: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    sample = warehouse.replace(AUDIT_SAMPLE, draw_audit_sample(objects, one_in, seed))
+def sample_store_audit(warehouse: Warehouse, one_in: int = 10, seed: int = 0) -> DataFrame:
+    """Check a sample of the store against its etags. It is drawn from the index, so no other object is hashed."""
+    store = ObjectStore(warehouse)
+    drawn = with_checksums(store.fetch(draw_audit_sample(store.index(), one_in, seed)))
+    sample = warehouse.replace(AUDIT_SAMPLE, drawn.withColumn("is_faulty", ~etag_matches()))
     return sample.groupBy("bucket", "n_objects").agg(
         F.expr("count(*) AS n_sampled"),
         F.expr("count_if(is_faulty) AS n_faulty"),
@@ -78,6 +75,7 @@ def sample_store_audit(warehouse: Warehouse, objects: DataFrame, one_in: int = 1
 
 
 def reconcile_store_with_sources(sources: DataFrame, catalog: DataFrame, objects: DataFrame) -> DataFrame:
+    """The keys that only the source list or only the store has. Objects outside any dataset's folder are no assets."""
     expected = (
         listed_assets(sources)
         .join(catalog.where("bucket <> ''"), "dataset_name")
@@ -99,7 +97,12 @@ def storage_usage_rollup(objects: DataFrame, revision_assets: DataFrame) -> Data
     snapshots = (
         revision_assets.groupBy(*OBJECT, "etag", "size")
         .agg(F.count_distinct("revision_id").alias("copies"))
-        .selectExpr(*OBJECT, "copies AS snapshot_objects", "copies * size AS snapshot_bytes", "(copies - 1) * size AS repeated_bytes")
+        .selectExpr(
+            *OBJECT,
+            "copies AS snapshot_objects",
+            "copies * size AS snapshot_bytes",
+            "(copies - 1) * size AS repeated_bytes",
+        )
     )
     key = F.col("object_key")
     owner = F.when(key.contains(DATASET_FOLDER), F.substring_index(key, DATASET_FOLDER, 1)).otherwise(OTHER_OWNER)
@@ -118,23 +121,42 @@ def storage_usage_rollup(objects: DataFrame, revision_assets: DataFrame) -> Data
     )
 
 
-def audit_store_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify every stored object against its etag and size, and find those a refresh would rewrite needlessly."""
-    return audit_store_tags(read_table(spark, data_dir, "stored_objects"))
+def audit_store_tags_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Verify every stored object against its etag and size, and find those a refresh would rewrite needlessly.
+
+    One row per object. Its etag holds the plain checksum, a multipart checksum of a known part size, or neither.
+    """
+    return audit_store_tags(ObjectStore.over(spark, data_dir, root).objects())
 
 
 def sample_store_audit_job(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None, one_in: int = 10, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_id: str | None = None,
+    one_in: int = 10,
+    seed: int = 0,
 ) -> DataFrame:
-    """Estimate per bucket the share of objects whose bytes don't match their etag, from a random tenth."""
-    return sample_store_audit(Warehouse(spark, root, run_id), read_table(spark, data_dir, "stored_objects"), one_in, seed)
+    """Estimate per bucket the share of objects whose bytes don't match their etag, from a random tenth.
 
+    The same store and seed give the same sample. The objects drawn go to the table audit_sample with their verdicts.
+    """
+    return sample_store_audit(Warehouse.over(spark, data_dir, root, run_id, "stored_objects"), one_in, seed)
+
+
+def reconcile_store_with_sources_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find what a refresh never notices: stored files without a source, and listed assets without a file.
+
+    One row per key that is an orphan or is missing. Nothing is deleted.
+    """
+    sources, catalog = current_tables(spark, data_dir, root, "asset_sources", "dataset_catalog")
+    return reconcile_store_with_sources(sources, catalog, ObjectStore.over(spark, data_dir, root).index())
 
-def reconcile_store_with_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find what a refresh never notices: stored files without a source, and listed assets without a file."""
-    return reconcile_store_with_sources(*read_tables(spark, data_dir, "asset_sources", "dataset_catalog", "stored_objects"))
 
+def storage_usage_rollup_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Report live and snapshot storage per dataset, per bucket and overall, and how much of it repeats.
 
-def storage_usage_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report live and snapshot storage per dataset, per bucket and overall, and how much of it repeats."""
-    return storage_usage_rollup(*read_tables(spark, data_dir, "stored_objects", "revision_assets"))
+    Every revision is a full snapshot, so repeated_bytes is what keeping each version only once would save.
+    """
+    index = ObjectStore.over(spark, data_dir, root).index()
+    return storage_usage_rollup(index, current_table(spark, data_dir, root, "revision_assets"))

@@ -9,18 +9,35 @@ from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups, group_size, position, running_sum
 from almanac.session import checkpoint
 
+# Up to this many points per key, looking through all of them is cheaper than the shuffles that would avoid it.
+MAX_LISTED_POINTS = 256
+
 
 def least_in_intervals(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame:
     """Add to each distinct interval the ``least`` value among its key's points inside it; null if there is none.
 
-    Intervals run from ``valid_from`` up to but not including ``valid_to``, which is null if they are open.
-    Points are ``(key, instant, value)``, with no two alike.
+    Intervals run from ``valid_from`` up to but not including ``valid_to``, which is null if they are open. Points are
+    ``(key, instant, value)``, with no two alike. Both methods are exact; the largest key decides which is used.
+    """
+    points = checkpoint(points)
+    if Groups.of(points, key, at_most=MAX_LISTED_POINTS).has_hot_group:
+        return _least_of_blocks(checkpoint(intervals), points, key)
+    return _least_of_lists(intervals, points, key)
+
+
+def _least_of_lists(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    lists = points.groupBy(key).agg(F.collect_list(F.struct("instant", "value")).alias("points"))
+    inside = "filter(points, point -> point.instant >= valid_from AND (valid_to IS NULL OR point.instant < valid_to))"
+    return intervals.join(splittable(lists), key, "left").selectExpr(
+        *intervals.columns, f"array_min({inside}.value) AS least"
+    )
+
+
+def _least_of_blocks(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """Number the points and reduce them over aligned blocks of 1, 2, 4, ... points, as in a segment tree.
 
-    A join on the key would pair every interval with every point of a hot key. Instead, the points are
-    numbered and reduced over aligned blocks of 1, 2, 4, ... points, as in a segment tree. Any range of
-    numbers is covered by at most two blocks per size, which an equi-join then finds.
+    Any range of numbers is covered by at most two blocks per size, which an equi-join then finds.
     """
-    intervals, points = checkpoint(intervals), checkpoint(points)
     covering = _with_point_ranges(intervals, points, key).selectExpr(
         *intervals.columns,
         """explode_outer(flatten(transform(sequence(0, length(bin(high - low)) - 1), level ->

@@ -1,49 +1,75 @@
-"""Join sides whose size is measured before Spark is told how to join them.
+"""Joins whose sides are measured before Spark is told how to join them.
 
-Spark's own estimates mislead in two cases that recur here. A table of files compresses so well that it
-can pass for small and be broadcast. And a small table derived from a large one passes for large, so the
-files it is joined to are shuffled before anyone knows better.
+Spark's own estimates mislead in two cases that recur here. A table of files compresses so well that it can pass for
+small and be broadcast. And a small table derived from a large one passes for large, so the files it is joined to are
+shuffled before anyone knows better.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.session import checkpoint
-
 BROADCAST_BYTES_SETTING = "spark.almanac.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# The most 64-bit words that a bitmap of keys can have. With ten million keys, it stops 93% of all others.
+BITMAP_WORDS = 2**21
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
 
-def sized(rows: DataFrame) -> DataFrame:
-    """Mark saved rows for a broadcast if they measure small, and for a sort-merge join otherwise.
+def join_files(
+    files: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    measure: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Inner-join rows that carry whole files to the narrow rows that want them, moving as few bytes as possible.
 
-    In a sort-merge join, adaptive execution splits a hot key over several tasks.
+    ``wanted`` is read more than once, so it should be saved. If it measures small it is broadcast, and no file moves.
+    Otherwise a bitmap of its keys drops most unwanted files before a sort-merge join, in which adaptive execution
+    splits a hot key. ``measure`` adds columns to the files that are left, ahead of any shuffle, so a caller that goes
+    on with only those columns moves no bytes either way.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if _bytes_in_memory(rows) <= limit else rows.hint("merge")
+    if _fits_broadcast(wanted):
+        return measure(files.join(F.broadcast(wanted), list(keys)))
+    return measure(likely_matches(files, wanted, keys)).join(wanted.hint("merge"), list(keys))
+
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and a few others. The rows aren't shuffled.
+
+    What is broadcast has at most ``BITMAP_WORDS`` rows of two numbers, however large ``wanted`` is.
+    """
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'cast(`{key}` AS {types[key]})' for key in keys)})"
+    word = F.expr(f"shiftright({key_hash}, 6) & {BITMAP_WORDS - 1}")
+    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Save derived rows and make them a ``sized`` join side."""
-    return sized(checkpoint(rows))
+
+def sized(rows: DataFrame) -> DataFrame:
+    """Mark saved rows for a broadcast if they measure small, and for a sort-merge join otherwise."""
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")
 
 
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare a one-row-per-key summary to be joined back to rows among which one key may be hot.
 
-    Spark splits a hot key only if both sides of the join come straight from a shuffle. A summary is
-    already partitioned by its key and would get none, so it is given one.
+    Spark splits a hot key only if both sides of the join come straight from a shuffle. A summary is already
+    partitioned by its key and would get none, so it is given one.
     """
     return summary.hint("rebalance")
 
 
-def _bytes_in_memory(rows: DataFrame) -> int:
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     terms = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)}L"]
     for name, kind in rows.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
             terms.append(f"coalesce(octet_length(cast(`{name}` AS string)), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0] <= limit

@@ -121,11 +121,23 @@ class Groups:
     has_hot_group: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> Groups:
-        """Measure the groups of ``rows``. Any cheap table whose groups are at least as large will do."""
+    def of(cls, rows: DataFrame, *keys: str, at_most: int | None = None) -> Groups:
+        """Measure the groups of ``rows``, reading only their keys. Any table whose groups are as large will do.
+
+        A group is hot if it has more rows than the session allows, or than ``at_most``.
+        """
         limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-        largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        return cls(keys, (largest or 0) > limit)
+        if at_most is not None:
+            limit = min(limit, at_most)
+        largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).select("count").first()
+        return cls(keys, largest is not None and largest[0] > limit)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each group together, so that all later steps on these keys, or on finer ones, share one shuffle.
+
+        If a group is hot the rows stay where they are, and each of those steps reduces them before its own shuffle.
+        """
+        return rows if self.has_hot_group else rows.repartition(*self.keys)
 
     def in_order(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
         """Add one column per measure, taking each group in ascending ``order``, which must have no ties."""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.scaling.ordering import last_per
+from almanac.scaling.ordering import Groups, last_per
 from almanac.sources.inputs import read_table
 
 SERIES_MONTH = ["series_id", "month"]
@@ -17,7 +17,13 @@ COVERAGE_BREAK = date(2005, 2, 16)
 
 def dated_rows(history: DataFrame) -> DataFrame:
     """The archive's well-formed rows, with the first day of the ``month`` they describe."""
-    return history.where("obs_date IS NOT NULL AND corrupt_record IS NULL").withColumn("month", F.trunc("obs_date", "month"))
+    rows = history.where("obs_date IS NOT NULL AND corrupt_record IS NULL")
+    return rows.withColumn("month", F.trunc("obs_date", "month"))
+
+
+def by_series(history: DataFrame) -> DataFrame:
+    """The archive, partitioned so that steps per release, per month and per series can share one shuffle."""
+    return Groups.of(history, "series_id").gather(history)
 
 
 def latest_releases(history: DataFrame) -> DataFrame:
@@ -27,10 +33,12 @@ def latest_releases(history: DataFrame) -> DataFrame:
 
 def monthly_values(history: DataFrame) -> DataFrame:
     """The months that have a value in force. An earlier value doesn't stand in for a withdrawn one."""
-    return latest_releases(history).where("value IS NOT NULL").select("dataset_name", *SERIES_MONTH, "value")
+    in_force = latest_releases(by_series(history))
+    return in_force.where("value IS NOT NULL").select("dataset_name", *SERIES_MONTH, "value")
 
 
 def series_as_of(history: DataFrame, as_of: date) -> DataFrame:
+    """The value in force per series and month on the date, null if it was withdrawn, and its releases until then."""
     return (
         _value_per_release(history.where(F.col("released_on") <= as_of))
         .groupBy(*SERIES_MONTH)
@@ -89,20 +97,62 @@ def series_coverage_break(history: DataFrame, break_date: date = COVERAGE_BREAK)
     )
 
 
+def series_release_lags(history: DataFrame) -> DataFrame:
+    """A month's lag is the days from its end to the release that first gave it a value.
+
+    A series' first release brings all its earlier months at once, so those say nothing about its pace and are left out.
+    """
+    months = (
+        dated_rows(by_series(history))
+        .where("value IS NOT NULL")
+        .groupBy(*SERIES_MONTH)
+        .agg(F.min("released_on").alias("first_released_on"))
+        .withColumn("archived_since", F.min("first_released_on").over(Window.partitionBy("series_id")))
+        .where("first_released_on > archived_since")
+        .withColumn("lag", F.date_diff("first_released_on", F.last_day("month")))
+    )
+    lags = months.groupBy("series_id").agg(
+        F.expr("count(*) AS n_months"),
+        F.expr("min(lag) AS min_lag_days"),
+        F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)) AS median_lag_days"),
+        F.expr("max(lag) AS max_lag_days"),
+        F.expr("max(month) AS last_month"),
+    )
+    return lags.withColumn("next_due", F.expr("last_day(add_months(last_month, 1)) + median_lag_days"))
+
+
 def _value_per_release(history: DataFrame) -> DataFrame:
-    return dated_rows(history).groupBy(*SERIES_MONTH, "released_on").agg(F.max_by("value", "obs_id").alias("value"))
+    rows = dated_rows(by_series(history))
+    return rows.groupBy(*SERIES_MONTH, "released_on").agg(F.max_by("value", "obs_id").alias("value"))
 
 
 def series_as_of_job(spark: SparkSession, data_dir: str, as_of: date = date(2023, 6, 30)) -> DataFrame:
-    """Rebuild every series as it was known on a past date, before later restatements."""
+    """Rebuild every series as it was known on a past date, before later restatements.
+
+    One row per series and month. An older release that was loaded late never overrides a newer one.
+    """
     return series_as_of(read_table(spark, data_dir, "series_history"), as_of)
 
 
 def series_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per series how often and how far first published values were restated later."""
+    """Measure per series how often and how far first published values were restated later.
+
+    One row per series, with its restated and withdrawn months, their mean shift and the month that moved most.
+    """
     return series_restatements(read_table(spark, data_dir, "series_history"))
 
 
 def series_coverage_break_job(spark: SparkSession, data_dir: str, break_date: date = COVERAGE_BREAK) -> DataFrame:
-    """Measure the level shift that a release with wider coverage caused in each series."""
+    """Measure the level shift that a release with wider coverage caused in each series.
+
+    One row per series that the release restated, with the factor that links its older values to the new level.
+    """
     return series_coverage_break(read_table(spark, data_dir, "series_history"), break_date)
+
+
+def series_release_lags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after a month each series publishes it, and say when its next month is due.
+
+    One row per series that has added a month since its first release. It shows which weekly run can expect news.
+    """
+    return series_release_lags(read_table(spark, data_dir, "series_history"))

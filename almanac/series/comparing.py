@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.labels import first_label
 from almanac.functions.series_text import (
-    file_text,
-    header_series_id,
     last_line_per_date,
     observation_date,
     observation_lines,
@@ -21,8 +19,9 @@ from almanac.operators.versions import asset_versions
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups, previous
 from almanac.schemas import ASSET, OBJECT
+from almanac.series.reading import decode_files
 from almanac.session import checkpoint, concurrently
-from almanac.sources.inputs import read_table, read_tables
+from almanac.sources.ledger import current_table, current_tables
 from almanac.sources.object_store import ObjectStore
 from almanac.sources.warehouse import Table, Warehouse
 
@@ -42,17 +41,13 @@ PAYLOAD_FAULTS = {
 }
 
 HELD_PAYLOADS = Table(
-    "held_payloads", "dataset_name string, asset_name string, download_id bigint, verdict string, content binary", key=("download_id",)
+    "held_payloads",
+    "dataset_name string, asset_name string, download_id bigint, verdict string, content binary",
+    key=("download_id",),
 )
 CLEARED_DATASETS = Table("cleared_datasets", "dataset_name string")
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``series_id`` and ``text``, both null for a bad file."""
-    named = files.withColumn("text", file_text()).withColumn("series_id", header_series_id("text"))
-    return named.withColumn("text", F.expr("CASE WHEN series_id IS NOT NULL THEN text END")).drop("content")
-
-
 def classify_content_changes(downloads: DataFrame) -> DataFrame:
     """Compare each version of an asset with the one before, taking the last line of a repeated date.
 
@@ -61,26 +56,16 @@ def classify_content_changes(downloads: DataFrame) -> DataFrame:
     versions = asset_versions(downloads).where("version_no > 1 OR valid_to IS NOT NULL")
     versions = checkpoint(versions.select(*ASSET, "version_no", "download_id"))
     files = (
-        _decoded(with_logged_content(versions, downloads))
+        decode_files(with_logged_content(versions, downloads))
         .select(*ASSET, "version_no", "series_id", observation_lines("text").alias("lines"))
         .withColumn("lines", last_line_per_date(F.col("lines")))
     )
     pairs = Groups.of(versions, *ASSET).in_order(
         files, ["version_no"], old_series_id=previous("series_id"), old_lines=previous("lines")
     )
-
-    def only_in(lines: str, others: str):
-        return F.transform(
-            F.array_except(lines, others),
-            lambda line: F.struct(
-                observation_date(line).alias("day"),
-                F.concat_ws(",", observation_date(line), observation_value(line)).alias("observation"),
-            ),
-        )
-
     return (
         pairs.where("version_no > 1")
-        .withColumns({"gained": only_in("lines", "old_lines"), "lost": only_in("old_lines", "lines")})
+        .withColumns({"gained": _only_in("lines", "old_lines"), "lost": _only_in("old_lines", "lines")})
         .withColumns(
             {
                 "n_added": F.expr("bigint(array_size(array_except(gained.day, lost.day)))"),
@@ -88,24 +73,43 @@ def classify_content_changes(downloads: DataFrame) -> DataFrame:
             }
         )
         .withColumn("n_restated", F.expr("array_size(array_except(gained.observation, lost.observation)) - n_added"))
-        .select(*ASSET, "version_no", first_label(CHANGE_KINDS, "format_only").alias("kind"), "n_added", "n_removed", "n_restated")
+        .withColumn("kind", first_label(CHANGE_KINDS, "format_only"))
+        .select(*ASSET, "version_no", "kind", "n_added", "n_removed", "n_restated")
     )
 
 
 def screen_payloads(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Judge each new or modified payload against the stored file it would replace.
-
-    Payloads that fail go to ``held_payloads`` as they came, and hold back their whole dataset. The changed
-    datasets without one are listed in ``cleared_datasets``.
-    """
+    """Judge each new or modified payload against the stored file it would replace."""
     store = ObjectStore(warehouse)
     due = checkpoint(due_payloads(catalog, downloads))
-    changed = checkpoint(detect_changes(due, store.index()).where("has_changes").select(*ASSET, *OBJECT, "download_id", "size"))
-    delivered = _decoded(with_content(changed, due)).withColumn("dates", observed_dates("text")).drop("text")
-    stored = _decoded(store.fetch(changed.select(*OBJECT).distinct())).select(
+    changes = detect_changes(due, store.index())
+    changed = checkpoint(changes.where("has_changes").select(*ASSET, *OBJECT, "download_id", "size"))
+    verdicts = checkpoint(_verdicts(with_content(changed, due), store.fetch(changed.select(*OBJECT).distinct())))
+    datasets = verdicts.groupBy("dataset_name").agg(F.expr("bool_or(verdict <> 'pass') AS dataset_held"))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(HELD_PAYLOADS, with_content(verdicts.where("verdict <> 'pass'"), due)),
+        lambda: warehouse.replace(CLEARED_DATASETS, datasets.where("NOT dataset_held")),
+    )
+    return verdicts.join(splittable(datasets), "dataset_name").drop("download_id")
+
+
+def _only_in(lines: str, others: str) -> Column:
+    """The lines that ``others`` lacks, each as its ``day`` and as an ``observation`` spelled in a standard way."""
+
+    def typed(line: Column) -> Column:
+        day = observation_date(line)
+        return F.struct(day.alias("day"), F.concat_ws(",", day, observation_value(line)).alias("observation"))
+
+    return F.transform(F.array_except(lines, others), typed)
+
+
+def _verdicts(payloads: DataFrame, objects: DataFrame) -> DataFrame:
+    delivered = decode_files(payloads).withColumn("dates", observed_dates("text")).drop("text")
+    stored = decode_files(objects).select(
         *OBJECT, F.col("series_id").alias("stored_series_id"), observed_dates("text").alias("stored_dates")
     )
-    verdicts = checkpoint(
+    return (
         delivered.join(stored.hint("merge"), OBJECT, "left")
         .withColumns(
             {
@@ -115,23 +119,23 @@ def screen_payloads(warehouse: Warehouse, catalog: DataFrame, downloads: DataFra
         )
         .select(*ASSET, "download_id", "n_dates", "n_lost", first_label(PAYLOAD_FAULTS, "pass").alias("verdict"))
     )
-    datasets = verdicts.groupBy("dataset_name").agg(F.expr("bool_or(verdict <> 'pass') AS dataset_held"))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.write(HELD_PAYLOADS, with_content(verdicts.where("verdict <> 'pass'"), due)),
-        lambda: warehouse.replace(CLEARED_DATASETS, datasets.where("NOT dataset_held")),
-    )
-    return verdicts.join(splittable(datasets), "dataset_name").drop("download_id")
 
 
-def classify_content_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each checksum change: new months, restated values, lost months, a broken file or formatting."""
-    return classify_content_changes(read_table(spark, data_dir, "downloads"))
+def classify_content_changes_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Explain each checksum change: new months, restated values, lost months, a broken file or formatting.
+
+    One row per asset and version from the second on, with the dates added, removed and restated since the one before.
+    """
+    return classify_content_changes(current_table(spark, data_dir, root, "downloads"))
 
 
 def screen_payloads_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Hold back changed downloads that are empty, error pages, the wrong series or cut off."""
+    """Hold back changed downloads that are empty, error pages, the wrong series or cut off.
+
+    One row per new or modified payload. Those that fail go to the table held_payloads as they came, and hold back
+    their whole dataset. The changed datasets without one are listed in cleared_datasets.
+    """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
-    return screen_payloads(warehouse, *read_tables(spark, data_dir, "dataset_catalog", "downloads"))
+    return screen_payloads(warehouse, *current_tables(spark, data_dir, root, "dataset_catalog", "downloads"))

@@ -17,6 +17,7 @@ UNITS_PER_VALUE = 1000
 
 
 def along_series() -> WindowSpec:
+    """A series' months in order."""
     return Window.partitionBy("series_id").orderBy("month")
 
 
@@ -85,12 +86,13 @@ def dataset_monthly_totals(values: DataFrame) -> DataFrame:
     """Growth counts only series present in both months, so a series that starts or stops doesn't look like it."""
     stayed = of_previous_month("dataset_name") == F.col("dataset_name")
     matched = values.withColumn("value_before", F.when(stayed, of_previous_month("value")))
+    matched_total = F.expr("sum(value) FILTER (WHERE value_before IS NOT NULL)")
     return matched.groupBy("dataset_name", "month").agg(
         F.expr("count(*) AS n_series"),
         F.expr("cast(sum(value) AS decimal(38,4)) AS total"),
         F.expr("min_by(series_id, struct(-value, series_id)) AS top_series_id"),
         F.expr("count(value_before) AS n_matched"),
-        growth(F.expr("sum(value) FILTER (WHERE value_before IS NOT NULL)"), F.sum("value_before")).alias("matched_growth"),
+        growth(matched_total, F.sum("value_before")).alias("matched_growth"),
     )
 
 
@@ -99,20 +101,32 @@ def archived_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_monthly_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver each series on a gapless monthly calendar, with missing months filled and marked."""
+    """Deliver each series on a gapless monthly calendar, with missing months filled and marked.
+
+    A gap gets both the value carried forward and a straight-line one. Nothing is extended beyond a series' ends.
+    """
     return series_monthly_grid(archived_values(spark, data_dir))
 
 
 def series_annual_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn monthly annual rates in thousands into yearly unit totals, with year-on-year growth."""
+    """Turn monthly annual rates in thousands into yearly unit totals, with year-on-year growth.
+
+    One row per series and year. Growth is given only between two complete years.
+    """
     return series_annual_totals(archived_values(spark, data_dir))
 
 
 def series_growth_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every series' change on the month, change on the year and twelve-month average."""
+    """Compute every series' change on the month, change on the year and twelve-month average.
+
+    One row per series and month with a value. A figure is null if a month that it needs has no value.
+    """
     return series_growth_rates(archived_values(spark, data_dir))
 
 
 def dataset_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up each dataset's series per month, with growth measured on series present in both months."""
+    """Add up each dataset's series per month, with growth measured on series present in both months.
+
+    One row per dataset and month, which also names the largest series.
+    """
     return dataset_monthly_totals(archived_values(spark, data_dir))

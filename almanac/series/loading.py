@@ -11,10 +11,11 @@ from almanac.functions.series_text import file_text
 from almanac.scaling.ordering import last_per
 from almanac.schemas import OBJECT
 from almanac.series.archive import SERIES_MONTH, latest_releases
-from almanac.series.reading import latest_payloads, parse_files
+from almanac.series.reading import delivered_files, parse_files
 from almanac.session import checkpoint, concurrently, spread
-from almanac.sources.inputs import read_table, read_tables
+from almanac.sources.ledger import current_tables
 from almanac.sources.object_files import list_files, read_files, write_files
+from almanac.sources.object_store import ObjectStore
 from almanac.sources.warehouse import Table, Warehouse
 
 IS_CSV = "endswith(object_key, '.csv')"
@@ -64,10 +65,9 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_series_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Load ``(bucket, object_key, content)`` files into ``series_lines``, and return a report per file."""
     file_fault = F.when(F.octet_length("content") == 0, "empty_file").when(file_text().isNull(), "invalid_utf8")
-    lines = parse_files(files.select(*OBJECT, "content", file_fault.alias("file_fault"))).withColumn(
-        "reason",
-        F.expr("CASE status WHEN 'bad_file' THEN coalesce(file_fault, 'wrong_header') WHEN 'malformed' THEN 'malformed_line' END"),
-    )
+    reason = """CASE status WHEN 'bad_file' THEN coalesce(file_fault, 'wrong_header')
+                            WHEN 'malformed' THEN 'malformed_line' END"""
+    lines = parse_files(files.withColumn("file_fault", file_fault)).withColumn("reason", F.expr(reason))
     reports = (
         warehouse.write(SERIES_LINES, lines)
         .groupBy(*OBJECT, "series_id")
@@ -100,17 +100,15 @@ def merge_series_releases(warehouse: Warehouse, history: DataFrame, payloads: Da
     Of several lines for one series and month, the last line of the newest download wins. The table is
     replaced in one commit, so a stop midway leaves the earlier one readable.
     """
-    if warehouse.has_writes(MERGED_SERIES):
-        target = warehouse.read(MERGED_SERIES)
-    else:
-        target = latest_releases(history)
+    target = warehouse.read(MERGED_SERIES) if warehouse.has_writes(MERGED_SERIES) else latest_releases(history)
     lines = parse_files(checkpoint(payloads))
     delivered = lines.where("status = 'ok'").withColumn("month", F.trunc("obs_date", "month"))
     source = last_per(delivered, SERIES_MONTH, "fetched_at", "download_id", "line_no")
     merged = (
         target.selectExpr(*SERIES_MONTH, "value AS old_value", "true AS in_target")
         .join(source.selectExpr(*SERIES_MONTH, "value AS new_value", "true AS in_source"), SERIES_MONTH, "full")
-        .withColumns({"value": F.expr("if(in_source, new_value, old_value)"), "action": first_label(MERGE_ACTIONS, "updated")})
+        .withColumn("value", F.expr("if(in_source, new_value, old_value)"))
+        .withColumn("action", first_label(MERGE_ACTIONS, "updated"))
     )
     result, _ = concurrently(
         warehouse.spark,
@@ -149,17 +147,36 @@ def normalize_csv_headers(warehouse: Warehouse, objects: DataFrame) -> DataFrame
     return warehouse.write(DELIVERED_COPIES, write_files(measured, warehouse.path("delivery")))
 
 
+def load_series_files_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Load the store's CSV files into a typed observation table, with a quarantine and a report per file.
+
+    One row per file, with its counts and a control total. Observations and quarantined lines go to the table
+    series_lines, in a folder per status. Loading a file again replaces all its rows.
+    """
+    warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
+    return load_series_files(warehouse, ObjectStore(warehouse).objects().where(IS_CSV))
+
+
 def merge_series_releases_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Upsert the newest delivered observations into the archived series, adding and restating months."""
-    history, downloads = read_tables(spark, data_dir, "series_history", "downloads")
-    return merge_series_releases(Warehouse(spark, root, run_id), history, latest_payloads(downloads))
+    """Upsert the newest delivered observations into the archived series, adding and restating months.
+
+    One row per series and month, saying whether it was inserted, updated, unchanged or merely kept. Nothing is
+    deleted. Malformed lines and bad files go to the table merge_quarantine.
+    """
+    history, downloads = current_tables(spark, data_dir, root, "series_history", "downloads")
+    return merge_series_releases(Warehouse(spark, root, run_id), history, delivered_files(downloads))
 
 
 def normalize_csv_headers_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Deliver copies of the CSV files with column names fit for SQL, changing no other byte."""
-    objects = read_table(spark, data_dir, "stored_objects")
-    return normalize_csv_headers(Warehouse(spark, root, run_id), objects).drop("error")
+    """Deliver copies of the CSV files with column names fit for SQL, changing no other byte.
+
+    One row per copy, with its new header and checksum. The table delivered_copies also names any write that failed.
+    """
+    warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
+    return normalize_csv_headers(warehouse, ObjectStore(warehouse).objects()).drop("error")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almanac.functions.arrays import exact_median
 from almanac.series.archive import SERIES_MONTH
 from almanac.series.indicators import archived_values, of_previous_month
 
@@ -19,21 +20,27 @@ def monthly_changes(values: DataFrame) -> DataFrame:
     return values.withColumn("change", F.col("value") - of_previous_month("value")).where("change IS NOT NULL")
 
 
-def _with_median(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the series' median of a decimal column. Spark's own median would pass through floating point."""
-    series = Window.partitionBy("series_id")
-    ranked = rows.withColumn("place", F.row_number().over(series.orderBy(column)))
-    middle = F.expr(f"CASE WHEN place IN ((n_changes + 1) div 2, n_changes div 2 + 1) THEN {column} END")
-    return ranked.withColumn(name, (F.min(middle).over(series) + F.max(middle).over(series)) * Decimal("0.5"))
+def series_outliers(values: DataFrame, spreads: Decimal = OUTLIER_SPREADS) -> DataFrame:
+    """Changes more than ``spreads`` median absolute deviations from their series' median change.
+
+    A series has at most one change per month, so its list of them is bounded by the calendar.
+    """
 
+    def distance(month: Column) -> Column:
+        return F.abs(month["change"] - F.col("centre"))
 
-def series_outliers(values: DataFrame, spreads: Decimal = OUTLIER_SPREADS) -> DataFrame:
-    """Changes more than ``spreads`` median absolute deviations from their series' median change."""
-    changes = monthly_changes(values).withColumn("n_changes", F.count("*").over(Window.partitionBy("series_id")))
-    centred = _with_median(changes.where(f"n_changes >= {MIN_CHANGES}"), "change", "centre")
-    scaled = _with_median(centred.withColumn("distance", F.expr("abs(change - centre)")), "distance", "spread")
-    return scaled.where((F.col("spread") > 0) & (F.col("distance") > F.col("spread") * spreads)).selectExpr(
-        *SERIES_MONTH, "value", "change", "double(change - centre) / double(spread) AS score"
+    def is_outlier(month: Column) -> Column:
+        return (F.col("spread") > 0) & (distance(month) > F.col("spread") * spreads)
+
+    return (
+        monthly_changes(values)
+        .groupBy("series_id")
+        .agg(F.collect_list(F.struct("month", "value", "change")).alias("months"))
+        .where(F.array_size("months") >= MIN_CHANGES)
+        .withColumn("centre", exact_median("months.change"))
+        .withColumn("spread", exact_median(F.transform("months", distance)))
+        .select("series_id", "centre", "spread", F.inline(F.filter("months", is_outlier)))
+        .selectExpr(*SERIES_MONTH, "value", "change", "double(change - centre) / double(spread) AS score")
     )
 
 
@@ -70,10 +77,17 @@ def check_seasonal_adjustment(values: DataFrame) -> DataFrame:
 
 
 def series_outliers_job(spark: SparkSession, data_dir: str, spreads: Decimal = OUTLIER_SPREADS) -> DataFrame:
-    """Flag implausible month-to-month jumps, such as slipped decimal points or signs."""
+    """Flag implausible month-to-month jumps, such as slipped decimal points or signs.
+
+    One row per flagged month. Series with fewer than twelve changes, or whose changes have no spread, aren't judged.
+    """
     return series_outliers(archived_values(spark, data_dir), spreads)
 
 
 def check_seasonal_adjustment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each series' monthly change the calendar month explains."""
+    """Test that series are seasonally adjusted, by how much of their monthly change the calendar month explains.
+
+    One row per series with at least two changes for each month of the year. A seasonal_share well above chance_share
+    points to a series that isn't adjusted.
+    """
     return check_seasonal_adjustment(archived_values(spark, data_dir))

@@ -1,9 +1,7 @@
-"""From delivered files to typed observations, and the check of each file against its documentation."""
+"""From delivered files to typed observations."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,104 +13,63 @@ from almanac.functions.series_text import (
     observation_value,
     text_lines,
 )
-from almanac.functions.times import month_number
-from almanac.operators.assets import current_sources
-from almanac.operators.payloads import latest_run_downloads, resolve_payloads
+from almanac.operators.payloads import latest_payloads
 from almanac.schemas import ASSET
-from almanac.sources.inputs import read_table, read_tables
+from almanac.sources.ledger import current_table
 
-DOCUMENTED_START = date(1960, 1, 1)
 LINE_COLUMNS = ["line_no", "status", "series_id", "obs_date", "value", "corrupt_record"]
-DEFECT_COUNTS = ["missing_months", "repeated_months", "n_off_day", "n_null", "n_malformed"]
 
 
-def latest_payloads(downloads: DataFrame) -> DataFrame:
-    """The payloads of each dataset's latest run."""
-    payloads = resolve_payloads(latest_run_downloads(downloads)).where("NOT failed")
-    return payloads.select(*ASSET, "fetched_at", "download_id", "content")
+def delivered_files(downloads: DataFrame) -> DataFrame:
+    """The files that each dataset's latest run delivered."""
+    return latest_payloads(downloads).where("NOT failed").select(*ASSET, "fetched_at", "download_id", "content")
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``series_id`` and ``text``. Both are null for a file that isn't UTF-8 or has no header."""
+    named = files.withColumn("text", file_text()).withColumn("series_id", header_series_id("text"))
+    return named.withColumn("text", F.expr("CASE WHEN series_id IS NOT NULL THEN text END")).drop("content")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by one row of ``LINE_COLUMNS`` per non-empty line.
 
-    Line 1 has the status 'header', so every file keeps a row. Later lines are 'ok' or 'malformed'. A file
-    that isn't UTF-8 or lacks a proper header has only line 1, as 'bad_file'.
+    Line 1 has the status 'header', so every file keeps a row. Later lines are 'ok' or 'malformed'. A file that isn't
+    UTF-8 or lacks a proper header has only line 1, as 'bad_file'.
     """
     others = [name for name in files.columns if name != "content"]
-    lines = (
-        files.select(*others, file_text().alias("text"))
-        .withColumn("series_id", header_series_id("text"))
-        .select(
-            *others,
-            "series_id",
-            F.posexplode_outer(F.when(F.col("series_id").isNotNull(), text_lines("text"))).alias("index", "line"),
-        )
-        .where("line IS DISTINCT FROM ''")
-    )
     line, status = F.col("line"), F.col("status")
-    classified = lines.withColumn(
-        "status",
-        F.when(line.isNull(), "bad_file").when(F.col("index") == 0, "header").when(is_observation(line), "ok").otherwise("malformed"),
-    )
-    return classified.select(
-        *others,
-        F.expr("coalesce(index, 0) + 1L AS line_no"),
-        "status",
-        "series_id",
-        F.when(status == "ok", observation_date(line)).alias("obs_date"),
-        F.when(status == "ok", observation_value(line)).alias("value"),
-        F.when(status == "malformed", line).alias("corrupt_record"),
-    )
-
-
-def read_series(payloads: DataFrame) -> DataFrame:
-    return parse_files(payloads).where("status <> 'header'").select(*ASSET, *LINE_COLUMNS)
-
-
-def check_series(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """A series passes if it starts as documented and has one value on the first of every month since."""
-    months = (
-        parse_files(payloads)
-        .where("status <> 'bad_file'")
-        .groupBy(*ASSET, "series_id", month_number("obs_date").alias("month"))
-        .agg(
-            F.expr("min(obs_date) AS first_date"),
-            F.expr("max(obs_date) AS last_date"),
-            F.expr("count(obs_date) AS n_rows"),
-            F.expr("count_if(day(obs_date) <> 1) AS n_off_day"),
-            F.expr("count(obs_date) - count(value) AS n_null"),
-            F.expr("count(corrupt_record) AS n_malformed"),
-        )
-    )
-    files = months.groupBy(*ASSET, "series_id").agg(
-        F.expr("min(first_date) AS first_date"),
-        F.expr("max(last_date) AS last_date"),
-        F.expr("coalesce(max(month) - min(month) + 1 - count(month), 0) AS missing_months"),
-        F.expr("count_if(n_rows > 1) AS repeated_months"),
-        *(F.sum(name).alias(name) for name in ("n_rows", "n_off_day", "n_null", "n_malformed")),
+    kind_of_line = (
+        F.when(line.isNull(), "bad_file")
+        .when(F.col("index") == 0, "header")
+        .when(is_observation(line), "ok")
+        .otherwise("malformed")
     )
     return (
-        files.join(current_sources(sources).select(*ASSET, "first_month"), ASSET, "left")
-        .withColumn("expected_start", F.coalesce("first_month", F.lit(DOCUMENTED_START)))
-        .selectExpr(
-            *ASSET,
+        decode_files(files)
+        .select(*others, "series_id", F.posexplode_outer(text_lines("text")).alias("index", "line"))
+        .where("line IS DISTINCT FROM ''")
+        .withColumn("status", kind_of_line)
+        .select(
+            *others,
+            F.expr("coalesce(index, 0) + 1L AS line_no"),
+            "status",
             "series_id",
-            "expected_start",
-            "first_date",
-            "last_date",
-            "n_rows",
-            *DEFECT_COUNTS,
-            f"first_date <=> expected_start AND {' + '.join(DEFECT_COUNTS)} = 0 AS passes",
+            F.when(status == "ok", observation_date(line)).alias("obs_date"),
+            F.when(status == "ok", observation_value(line)).alias("value"),
+            F.when(status == "malformed", line).alias("corrupt_record"),
         )
     )
 
 
-def read_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the payloads of the latest run into typed observations, flagging malformed lines and bad files."""
-    return read_series(latest_payloads(read_table(spark, data_dir, "downloads")))
+def read_series(files: DataFrame) -> DataFrame:
+    """The data lines of each asset's file, and one 'bad_file' row for each file that can't be read."""
+    return parse_files(files).where("status <> 'header'").select(*ASSET, *LINE_COLUMNS)
 
 
-def check_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each delivered series for its stated start, one value per month and no malformed lines."""
-    downloads, sources = read_tables(spark, data_dir, "downloads", "asset_sources")
-    return check_series(latest_payloads(downloads), sources)
+def read_series_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Turn the payloads of the latest run into typed observations, flagging malformed lines and bad files.
+
+    One row per asset and data line, repeats included. A malformed line keeps its text in corrupt_record.
+    """
+    return read_series(delivered_files(current_table(spark, data_dir, root, "downloads")))

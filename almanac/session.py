@@ -15,16 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Weekly snapshots compress about thirtyfold, so a split or a partition that looks small is already a lot of work.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # One cell holds a whole file, and the Parquet reader buffers a batch of cells at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 SESSION_DEFAULTS = {
     **RUNTIME_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
-    # Weekly snapshots compress about thirtyfold, so a small split is already a lot of work.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "512k",
-    # One cell holds a whole file, and the Parquet reader buffers a batch of cells at a time.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.ui.enabled": "false",
+    # A stream checkpoints in every batch. Let Spark drop those that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default keeps, so each batch of a stream would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -70,7 +76,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores. For small rows that each cause much work, which Spark would pack together."""
+    """Deal rows out to all cores. For small rows that each cause much work, which Spark would pack into few tasks."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)

@@ -1,20 +1,32 @@
-"""The input tables. Each is ``<folder>/<name>.parquet``, as one file or as a folder of files."""
+"""The input tables. Each is ``<data_dir>/<name>.parquet``, as one file or as a folder of files."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.schemas import SCHEMAS
 from almanac.session import apply_runtime_defaults
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    apply_runtime_defaults(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take its brackets and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table. The folder itself must exist, so a mistyped one isn't taken for empty."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(table.getParent()):
+        raise FileNotFoundError(f"There is no folder of input tables at {data_dir}")
+    return files.exists(table)
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    apply_runtime_defaults(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -24,4 +36,4 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern. A plain path would have to be a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")

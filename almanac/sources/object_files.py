@@ -67,13 +67,16 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     budget = _FOLDERS_IN_FIRST_PASS
     passes = []
     while True:
-        entries = checkpoint(pending.mapInArrow(partial(_list_batches, folder, budget), "path string, is_folder boolean"))
+        listing = pending.mapInArrow(partial(_list_batches, folder, budget), "path string, is_folder boolean")
+        entries = checkpoint(listing)
         passes.append(entries.where("NOT is_folder AND contains(path, '/')"))
         if entries.where("is_folder").isEmpty():
             break
         pending, budget = spread(entries.where("is_folder"), "path"), _FOLDERS_PER_TASK
     files = reduce(DataFrame.union, passes).select(path_segments("path").alias("segments"))
-    return files.selectExpr("segments[0] AS bucket", "array_join(slice(segments, 2, size(segments)), '/') AS object_key")
+    return files.selectExpr(
+        "segments[0] AS bucket", "array_join(slice(segments, 2, size(segments)), '/') AS object_key"
+    )
 
 
 class _MountedFolder:

@@ -1,25 +1,26 @@
 """The object store: the newest copy of every asset, and an index of their etags.
 
-Objects are files under ``<root>/store``. A warehouse may also inherit a ``stored_objects`` table; its
-objects stay in that table until a run first writes their key.
+Objects are files under ``<root>/store``. A warehouse may also inherit a ``stored_objects`` table; its objects stay in
+that table until a run first writes their key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.digests import byte_count, quoted
-from almanac.scaling.joins import lookup
+from almanac.scaling.joins import join_files, sized
 from almanac.schemas import OBJECT, SCHEMAS
+from almanac.session import checkpoint
 from almanac.sources.object_files import list_files, read_files, write_files
 from almanac.sources.warehouse import Table, Warehouse
 
+_ENTRY = "bucket string, object_key string, etag string, size bigint"
+
 STORED_OBJECTS = Table("stored_objects", SCHEMAS["stored_objects"])
-OBJECT_INDEX = Table(
-    "object_index", "bucket string, object_key string, etag string, size bigint, is_file boolean", tuple(OBJECT)
-)
-OBJECT_WRITES = Table("object_writes", "bucket string, object_key string, etag string, size bigint, error string")
+OBJECT_INDEX = Table("object_index", f"{_ENTRY}, modified_at timestamp, is_file boolean", key=tuple(OBJECT))
+OBJECT_WRITES = Table("object_writes", f"{_ENTRY}, error string")
 
 
 def with_etag(objects: DataFrame) -> DataFrame:
@@ -28,30 +29,39 @@ def with_etag(objects: DataFrame) -> DataFrame:
 
 
 class ObjectStore:
+    """The store of one warehouse."""
+
     def __init__(self, warehouse: Warehouse) -> None:
         self.folder = warehouse.path("store")
-        self._inherited = warehouse.read(STORED_OBJECTS)
-        self._warehouse = warehouse.inheriting(object_index=self._inherited.withColumn("is_file", F.lit(False)))
+        self._inherited = warehouse.read(STORED_OBJECTS).withColumn("is_file", F.lit(False))
+        self._warehouse = warehouse.inheriting(object_index=self._inherited)
+
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str, root: str | None) -> ObjectStore:
+        """The input folder's objects, with whatever earlier jobs have stored under ``root``."""
+        return cls(Warehouse.over(spark, data_dir, root, None, STORED_OBJECTS.name))
 
     def index(self) -> DataFrame:
-        """The recorded ``(bucket, object_key, etag, size)`` of every object. Reads no content."""
+        """The recorded ``(bucket, object_key, etag, size, modified_at)`` of every object. Reads no content."""
         return self._warehouse.read(OBJECT_INDEX).drop("is_file")
 
     def objects(self) -> DataFrame:
         """The index with every object's ``content``."""
-        in_table = self._inherited.select(*OBJECT, "etag", "size", "content")
+        in_table = self._inherited.select(*OBJECT, "etag", "size", "modified_at", "content")
         if not self._warehouse.has_writes(OBJECT_INDEX):
             return in_table
-        files = self._files()
-        return in_table.join(files, OBJECT, "left_anti").unionByName(read_files(files, self.folder))
+        files = checkpoint(self._file_entries())
+        not_replaced = in_table.join(sized(files.select(*OBJECT)), OBJECT, "left_anti")
+        return not_replaced.unionByName(read_files(files, self.folder))
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``content`` to the rows that name a stored object, and drop the others."""
+        wanted = checkpoint(wanted)
         in_table = self._inherited.select(*OBJECT, "content")
         if not self._warehouse.has_writes(OBJECT_INDEX):
-            return in_table.join(lookup(wanted), OBJECT)
-        files = self._files()
-        from_table = in_table.join(lookup(wanted.join(files, OBJECT, "left_anti")), OBJECT)
+            return join_files(in_table, wanted, OBJECT)
+        files = self._file_entries()
+        from_table = join_files(in_table, wanted.join(files, OBJECT, "left_anti"), OBJECT)
         return from_table.unionByName(read_files(wanted.join(files, OBJECT, "left_semi"), self.folder))
 
     def put(self, objects: DataFrame) -> DataFrame:
@@ -61,20 +71,27 @@ class ObjectStore:
         """
         attempts = write_files(objects.select(*OBJECT, "etag", "size", "content"), self.folder)
         writes = self._warehouse.write(OBJECT_WRITES, attempts)
-        self._warehouse.write(OBJECT_INDEX, writes.where("error IS NULL").withColumn("is_file", F.lit(True)))
+        entries = writes.where("error IS NULL").selectExpr("*", "current_timestamp() AS modified_at", "true AS is_file")
+        self._warehouse.write(OBJECT_INDEX, entries)
         return writes
 
-    def _files(self) -> DataFrame:
+    def scan(self) -> DataFrame:
+        """Index the store's files afresh from their bytes, and return their ``(bucket, object_key, size, etag)``.
+
+        An unreadable file fails the scan: taking it for absent would make the next refresh publish it as new.
+        """
+        listed = list_files(self._warehouse.spark, self.folder)
+        files = with_etag(read_files(listed, self.folder)).withColumn("is_file", F.lit(True))
+        entries = files.unionByName(self._inherited.join(listed, OBJECT, "left_anti"), allowMissingColumns=True)
+        return self._warehouse.replace(OBJECT_INDEX, entries).where("is_file").select(*OBJECT, "size", "etag")
+
+    def _file_entries(self) -> DataFrame:
         return self._warehouse.read(OBJECT_INDEX).where("is_file").drop("is_file")
 
 
-def scan_objects(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the object index from the store's files alone, and return it.
+def scan_objects_job(spark: SparkSession, data_dir: str, root: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild the object index by listing the store folder, after it was lost or files were added by other means.
 
-    For a store whose index was lost or that was filled by other means. An unreadable file fails the scan:
-    taking it for absent would make the next refresh publish it as new.
+    One row per file at any depth, with its size and etag. Empty files and names starting with '_' or '.' count too.
     """
-    folder = ObjectStore(warehouse).folder
-    files = with_etag(read_files(list_files(warehouse.spark, folder), folder))
-    index = warehouse.replace(OBJECT_INDEX, files.withColumn("is_file", F.lit(True)))
-    return index.select(*OBJECT, "size", "etag")
+    return ObjectStore(Warehouse.over(spark, data_dir, root, run_id, "stored_objects")).scan()

@@ -1,9 +1,8 @@
 """Parquet output that is atomic and can be repeated safely.
 
-Every write goes to a new folder, ``<root>/<table>/commit=<number>~<mode>~<name>~<attempt>``, and counts
-once Spark has put its ``_SUCCESS`` marker there. So readers never see half a write, nothing is ever
-overwritten or deleted, and a restarted job skips the writes it finds under its own name. One job at a
-time may write to a table.
+Every write goes to a new folder, ``<root>/<table>/commit=<number>~<mode>~<name>~<attempt>``, and counts once Spark
+has put its ``_SUCCESS`` marker there. So readers never see half a write, nothing is ever overwritten or deleted, and a
+restarted job skips the writes it finds under its own name. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -21,10 +20,20 @@ from pyspark.sql.types import StructType
 
 from almanac.scaling.joins import splittable
 from almanac.session import apply_runtime_defaults, new_folder
-from almanac.sources.inputs import read_table
+from almanac.sources.inputs import has_table, literal_path, read_table
 
 MAX_PENDING_UPSERTS = 16
-_COMMIT_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+
+# The modes of a commit: it adds to the table, is the whole table, or stands for all upserts before it.
+_DELTA, _FULL, _FOLDED = "delta", "full", "folded"
+_RUN_ID = re.compile(r"[A-Za-z0-9_.-]+")
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "compression": "zstd",
+    # One cell may hold a whole file. By default the writer buffers up to 10,000 rows before it looks at their size.
+    "parquet.page.size.row.check.min": "10",
+    "parquet.page.size.row.check.max": "200",
+}
 
 
 @dataclass(frozen=True)
@@ -47,19 +56,24 @@ class _Commit(NamedTuple):
     number: str
     mode: str
     name: str
+    """The id of the run that made it, followed by ``@<step>`` where a run writes to one table more than once."""
     attempt: str
 
     @property
     def folder(self) -> str:
         return "commit=" + "~".join(self)
 
+    @property
+    def run_id(self) -> str:
+        return self.name.partition("@")[0]
+
 
 class Warehouse:
     """The output tables under one root, as one run reads and writes them.
 
-    ``run_id`` names the run's writes, so opening the same root with the same id resumes the run.
-    ``inherited`` gives, by table name, the rows that a table held before its first write. They are read
-    where they lie, so taking over an existing installation copies nothing.
+    Without a ``root``, a new folder in the shared folder is used. ``run_id`` names the run's writes, so opening the
+    same root with the same id resumes the run. ``inherited`` gives, by table name, the rows that a table held before
+    its first write. They are read where they lie, so taking over an existing installation copies nothing.
     """
 
     def __init__(
@@ -68,7 +82,7 @@ class Warehouse:
         apply_runtime_defaults(spark)
         self.spark = spark
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        if not _COMMIT_NAME.fullmatch(self.run_id):
+        if not _RUN_ID.fullmatch(self.run_id):
             raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {self.run_id!r}")
         self.inherited = inherited
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -77,11 +91,13 @@ class Warehouse:
         self.root = self._files.makeQualified(location).toString()
 
     @classmethod
-    def over(
-        cls, spark: SparkSession, data_dir: str, root: str | None, run_id: str | None, *tables: str
-    ) -> Warehouse:
-        """A warehouse that inherits the named input tables."""
-        return cls(spark, root, run_id, **{name: read_table(spark, data_dir, name) for name in tables})
+    def over(cls, spark: SparkSession, data_dir: str, root: str | None, run_id: str | None, *tables: str) -> Warehouse:
+        """A warehouse that inherits the named input tables.
+
+        With a ``root``, tables that the folder lacks start out empty, as they do in a new installation.
+        """
+        present = [name for name in tables if root is None or has_table(spark, data_dir, name)]
+        return cls(spark, root, run_id, **{name: read_table(spark, data_dir, name) for name in present})
 
     def for_run(self, run_id: str) -> Warehouse:
         return Warehouse(self.spark, self.root, run_id, **self.inherited)
@@ -92,8 +108,15 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def version(self, table: Table) -> int:
+        """The number of the table's last write by any run; 0 before the first."""
+        return _last_number(self._commits(table))
+
     def has_writes(self, table: Table) -> bool:
-        return bool(self._commits(table))
+        return self.version(table) > 0
+
+    def run_has_written(self, table: Table) -> bool:
+        return any(commit.run_id == self.run_id for commit in self._commits(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands."""
@@ -102,7 +125,7 @@ class Warehouse:
     def read_before_run(self, table: Table) -> DataFrame:
         """The table as this run found it, which is the same however often the run is restarted."""
         commits = self._commits(table)
-        own = [index for index, commit in enumerate(commits) if commit.name.partition("@")[0] == self.run_id]
+        own = [index for index, commit in enumerate(commits) if commit.run_id == self.run_id]
         return self._merged(table, commits[: own[0]] if own else commits)
 
     def written(self, table: Table) -> DataFrame | None:
@@ -111,18 +134,18 @@ class Warehouse:
         return self._scan(table, own).drop("commit") if own else None
 
     def write(self, table: Table, rows: DataFrame, step: str = "") -> DataFrame:
-        """Upsert or append ``rows``, once per run and step, and return the rows as they were saved."""
-        saved = self._commit(table, rows, "delta", step)
+        """Upsert or append the table's columns of ``rows``, once per run and step. Returns them as they were saved."""
+        saved = self._commit(table, rows, _DELTA, step)
         if table.key and table.compact:
-            upserts = [commit for commit in _live(self._commits(table)) if commit.mode != "full"]
+            upserts = [commit for commit in _live(self._commits(table)) if commit.mode != _FULL]
             if len(upserts) > MAX_PENDING_UPSERTS:
                 folded = self._newest_rows(table, self._scan(table, upserts), upserts[1:])
-                self._commit(table, folded, "folded", f"upto{upserts[-1].number}")
+                self._commit(table, folded, _FOLDED, f"upto{upserts[-1].number}")
         return saved
 
     def replace(self, table: Table, rows: DataFrame, step: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, once per run and step, and return them as they were saved."""
-        return self._commit(table, rows, "full", step)
+        """Make ``rows`` the whole table, once per run and step. Returns them as they were saved."""
+        return self._commit(table, rows, _FULL, step)
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that no longer hold any of the table's rows, for a retention policy to expire."""
@@ -134,20 +157,15 @@ class Warehouse:
         commits = self._commits(table)
         commit = next((done for done in commits if (done.mode, done.name) == (mode, name)), None)
         if commit is None:
-            number = int(commits[-1].number) + 1 if commits else 1
-            commit = _Commit(f"{number:09d}", mode, name, uuid.uuid4().hex[:8])
+            commit = _Commit(f"{_last_number(commits) + 1:09d}", mode, name, uuid.uuid4().hex[:8])
             typed = (f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.struct)
-            (
-                rows.selectExpr(*typed)
-                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .parquet(self._folder(table, commit), partitionBy=list(table.partition_by) or None)
-            )
+            writer = rows.selectExpr(*typed).write.options(**_WRITE_OPTIONS)
+            writer.parquet(self._folder(table, commit), partitionBy=list(table.partition_by) or None)
         return self._scan(table, [commit]).drop("commit")
 
     def _commits(self, table: Table) -> list[_Commit]:
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(table.name))
-        markers = self._files.globStatus(self._hadoop_path(f"{folder}/commit=*/_SUCCESS")) or []
-        names = (marker.getPath().getParent().getName() for marker in markers)
+        pattern = self._hadoop_path(f"{literal_path(self.path(table.name))}/commit=*/_SUCCESS")
+        names = (marker.getPath().getParent().getName() for marker in self._files.globStatus(pattern) or [])
         return sorted(_Commit(*name.removeprefix("commit=").split("~")) for name in names)
 
     def _folder(self, table: Table, commit: _Commit) -> str:
@@ -157,7 +175,7 @@ class Warehouse:
         rows = (
             self.spark.read.schema(f"{table.schema}, commit string")
             .option("basePath", self.path(table.name))
-            .parquet(*(self._folder(table, commit) for commit in commits))
+            .parquet(*(literal_path(self._folder(table, commit)) for commit in commits))
         )
         return rows.select(*table.struct.names, "commit") if table.partition_by else rows
 
@@ -165,8 +183,8 @@ class Warehouse:
         live = _live(commits)
         layers = [self._scan(table, live)] if live else []
         upserts = live[1:]
-        if table.name in self.inherited and not (live and live[0].mode == "full"):
-            layers.append(self.inherited[table.name].selectExpr(*table.struct.names, "'' AS commit"))
+        if table.name in self.inherited and not (live and live[0].mode == _FULL):
+            layers.append(self.inherited[table.name].to(table.struct).withColumn("commit", F.lit("")))
             upserts = live
         if not layers:
             nulls = ", ".join(f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.struct)
@@ -181,13 +199,17 @@ class Warehouse:
         return rows.select(*table.struct.names)
 
 
+def _last_number(commits: list[_Commit]) -> int:
+    return int(commits[-1].number) if commits else 0
+
+
 def _live(commits: list[_Commit]) -> list[_Commit]:
     """The commits that still count: a full one supersedes all before it, a folded one the upserts."""
     live: list[_Commit] = []
     for commit in commits:
-        if commit.mode == "full":
+        if commit.mode == _FULL:
             live = []
-        elif commit.mode == "folded":
-            live = [earlier for earlier in live if earlier.mode == "full"]
+        elif commit.mode == _FOLDED:
+            live = [earlier for earlier in live if earlier.mode == _FULL]
         live.append(commit)
     return live

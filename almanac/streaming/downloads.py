@@ -19,7 +19,7 @@ from almanac.functions.series_text import (
 from almanac.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from almanac.operators.payloads import with_logged_content
 from almanac.scaling.joins import splittable
-from almanac.scaling.ordering import last_per
+from almanac.scaling.ordering import first_per, last_per
 from almanac.schemas import ASSET
 from almanac.session import checkpoint, concurrently
 from almanac.sources.inputs import read_stream
@@ -41,14 +41,19 @@ ERROR_RATES = Table(
     key=("host", "window_start"),
 )
 LATE_TRIES = Table(
-    "late_tries", "download_id bigint, host string, fetched_at timestamp, received_at timestamp, failed boolean, http_status int"
+    "late_tries",
+    "download_id bigint, host string, fetched_at timestamp, received_at timestamp, failed boolean, http_status int",
 )
 
-CURRENT_SNAPSHOTS = Table("current_snapshots", "series_id string, fetched_at timestamp, download_id bigint", key=("series_id",))
+CURRENT_SNAPSHOTS = Table(
+    "current_snapshots", "series_id string, fetched_at timestamp, download_id bigint", key=("series_id",)
+)
 CURRENT_SERIES = Table(
     "current_series", "series_id string, obs_date date, value decimal(18,4), download_id bigint", key=("series_id",)
 )
-UNUSABLE_SNAPSHOTS = Table("unusable_snapshots", "download_id bigint, reason string, content binary", key=("download_id",))
+UNUSABLE_SNAPSHOTS = Table(
+    "unusable_snapshots", "download_id bigint, reason string, content binary", key=("download_id",)
+)
 
 
 def stream_object_index(warehouse: Warehouse, downloads: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -61,8 +66,9 @@ def _index_tries(warehouse: Warehouse, batch: DataFrame) -> None:
     batch = checkpoint(batch)
     tries = batch.unionByName(touched_by(warehouse.read_before_run(RECENT_TRIES), batch, ASSET))
     successes = tries.where("etag IS NOT NULL").select(*ASSET, "fetched_at", "download_id")
-    newest = last_per(successes, ASSET, "fetched_at", "download_id").selectExpr(*ASSET, "struct(fetched_at, download_id) AS newest")
-    recent = tries.join(splittable(newest), ASSET, "left").where("newest IS NULL OR struct(fetched_at, download_id) >= newest")
+    moment = "struct(fetched_at, download_id)"
+    newest = last_per(successes, ASSET, "fetched_at", "download_id").selectExpr(*ASSET, f"{moment} AS newest")
+    recent = tries.join(splittable(newest), ASSET, "left").where(f"newest IS NULL OR {moment} >= newest")
     index = (
         warehouse.write(RECENT_TRIES, recent.drop("newest").distinct())
         .groupBy(*ASSET)
@@ -122,36 +128,49 @@ def stream_series_table(warehouse: Warehouse, downloads: DataFrame, interval: st
 
 
 def _replace_series(warehouse: Warehouse, batch: DataFrame) -> None:
-    reason = F.when(F.col("series_id").isNull(), "bad_file").when(~has_observation(F.col("text")), "no_rows")
-    screened = checkpoint(
-        batch.withColumn("text", file_text())
-        .withColumn("series_id", header_series_id("text"))
-        .select("series_id", "fetched_at", "download_id", reason.alias("reason"))
-    )
-    usable = screened.where("reason IS NULL").drop("reason")
+    screened = checkpoint(_screened(batch))
+    usable = screened.where("reason IS NULL").select(*CURRENT_SNAPSHOTS.struct.names)
     held = touched_by(warehouse.read_before_run(CURRENT_SNAPSHOTS), usable, ["series_id"])
     contenders = usable.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
     newer = last_per(contenders, ["series_id"], "fetched_at", "download_id", "is_held").where("NOT is_held")
+    files = with_logged_content(warehouse.write(CURRENT_SNAPSHOTS, newer), batch)
+    unusable = first_per(screened.where("reason IS NOT NULL"), ["download_id"], "download_id")
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(CURRENT_SERIES, _observations(files)),
+        lambda: warehouse.write(UNUSABLE_SNAPSHOTS, unusable),
+    )
 
-    def replace_observations() -> None:
-        files = with_logged_content(warehouse.write(CURRENT_SNAPSHOTS, newer), batch)
-        lines = files.withColumn("lines", observation_lines(file_text())).withColumn(
-            "line", F.explode(last_line_per_date(F.col("lines")))
-        )
-        line = F.col("line")
-        warehouse.write(CURRENT_SERIES, lines.withColumns({"obs_date": observation_date(line), "value": observation_value(line)}))
 
-    def quarantine() -> None:
-        unusable = screened.where("reason IS NOT NULL").select("download_id", "reason").distinct()
-        warehouse.write(UNUSABLE_SNAPSHOTS, with_logged_content(unusable, batch))
+def _screened(snapshots: DataFrame) -> DataFrame:
+    """Add each snapshot's ``series_id`` and the ``reason`` why it is unusable. Only those that are keep their bytes."""
+    reason = F.when(F.col("series_id").isNull(), "bad_file").when(~has_observation(F.col("text")), "no_rows")
+    return (
+        snapshots.withColumn("text", file_text())
+        .withColumn("series_id", header_series_id("text"))
+        .withColumn("reason", reason)
+        .withColumn("content", F.expr("CASE WHEN reason IS NOT NULL THEN content END"))
+        .drop("text")
+    )
+
 
-    concurrently(warehouse.spark, replace_observations, quarantine)
+def _observations(files: DataFrame) -> DataFrame:
+    """One row per file and date, with the value of the date's last line."""
+    line = F.col("line")
+    return (
+        files.withColumn("lines", observation_lines(file_text()))
+        .withColumn("line", F.explode(last_line_per_date(F.col("lines"))))
+        .withColumns({"obs_date": observation_date(line), "value": observation_value(line)})
+    )
 
 
 def stream_object_index_job(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Catch up the live index of every asset's newest content and of the failures since."""
+    """Catch up the live index of every asset's newest content and of the failures since.
+
+    One row per asset. An older download that arrives late never replaces a newer one.
+    """
     warehouse = Warehouse(spark, root)
     stream_object_index(warehouse, read_stream(spark, data_dir, "downloads", files_per_batch)).awaitTermination()
     return warehouse.read(ASSET_INDEX)
@@ -160,7 +179,10 @@ def stream_object_index_job(
 def stream_fetch_error_rates_job(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Catch up the failure rates per host and minute, setting aside rows that are over a week late."""
+    """Catch up the failure rates per host and minute, setting aside rows that are over a week late.
+
+    The newest minutes are included. The rows set aside go to the table late_tries.
+    """
     warehouse = Warehouse(spark, root)
     stream_fetch_error_rates(warehouse, read_stream(spark, data_dir, "downloads", files_per_batch)).awaitTermination()
     return warehouse.read(ERROR_RATES)
@@ -169,7 +191,10 @@ def stream_fetch_error_rates_job(
 def stream_series_table_job(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Catch up the typed observation table, in which each newer snapshot replaces its whole series."""
+    """Catch up the typed observation table, in which each newer snapshot replaces its whole series.
+
+    One row per series and date. Files that are unreadable or hold no observation go to the table unusable_snapshots.
+    """
     warehouse = Warehouse(spark, root)
     stream_series_table(warehouse, read_stream(spark, data_dir, "downloads", files_per_batch)).awaitTermination()
     return warehouse.read(CURRENT_SERIES)

@@ -15,6 +15,7 @@ from almanac.functions.labels import first_label
 from almanac.functions.times import RUN_LIMIT
 from almanac.operators.jobs import IS_TERMINAL, deciding_poll, job_counts
 from almanac.scaling.joins import splittable
+from almanac.session import checkpoint
 from almanac.sources.inputs import read_stream, read_table
 from almanac.sources.warehouse import Table, Warehouse
 from almanac.streaming.batches import start_stream, touched_by
@@ -48,8 +49,9 @@ def stream_revision_progress(
 
 
 def _update_progress(jobs: DataFrame, warehouse: Warehouse, batch: DataFrame) -> None:
-    decided = jobs.join(warehouse.write(JOB_STATES, batch), "job_id", "left_semi")
-    warehouse.write(REVISION_PROGRESS, _progress(touched_by(jobs, decided, ["revision_id"]), warehouse.read(JOB_STATES)))
+    decided = jobs.join(warehouse.write(JOB_STATES, checkpoint(batch)), "job_id", "left_semi")
+    affected = touched_by(jobs, decided, ["revision_id"])
+    warehouse.write(REVISION_PROGRESS, _progress(affected, warehouse.read(JOB_STATES)))
 
 
 def _progress(jobs: DataFrame, states: DataFrame) -> DataFrame:
@@ -90,13 +92,17 @@ def _update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     )
     jobs = warehouse.read(JOB_DEADLINES)
     clock = jobs.select(F.max("last_seen_at")).scalar()
-    warehouse.replace(STALLED_JOBS, jobs.where("ended_at IS NULL OR ended_at > deadline").where(F.col("deadline") < clock))
+    not_in_time = jobs.where("ended_at IS NULL OR ended_at > deadline")
+    warehouse.replace(STALLED_JOBS, not_in_time.where(F.col("deadline") < clock))
 
 
 def stream_revision_progress_job(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Catch up on import polls and tell which revisions are ready to finalize, failed or still waiting."""
+    """Catch up on import polls and tell which revisions are ready to finalize, failed or still waiting.
+
+    One row per revision with jobs. An earlier terminal poll that arrives late corrects the result.
+    """
     warehouse = Warehouse(spark, root)
     events = read_stream(spark, data_dir, "job_events", files_per_batch)
     stream_revision_progress(warehouse, events, read_table(spark, data_dir, "import_jobs")).awaitTermination()
@@ -106,7 +112,10 @@ def stream_revision_progress_job(
 def stream_stalled_jobs_job(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Catch up on import polls and list the jobs that reached no terminal state within the time limit."""
+    """Catch up on import polls and list the jobs that reached no terminal state within the time limit.
+
+    A job has 900 seconds from its first poll. A late poll can withdraw an alert.
+    """
     warehouse = Warehouse(spark, root)
     stream_stalled_jobs(warehouse, read_stream(spark, data_dir, "job_events", files_per_batch)).awaitTermination()
     return warehouse.read(STALLED_JOBS)

@@ -21,6 +21,7 @@ PUBLICATION_STATUS = Table(
     "revision_id string, dataset_name string, n_requests bigint, published_at timestamp, status string",
     key=("revision_id",),
 )
+STATUSES = {"published": "published_at IS NOT NULL", "refused": "n_requests > 0"}
 
 
 def stream_publication_watch(
@@ -45,12 +46,15 @@ def _update_status(warehouse: Warehouse, batch: DataFrame) -> None:
         requests.join(revisions, "revision_id")
         .where(f"requested_at BETWEEN created_at AND created_at + {RUN_LIMIT}")
         .groupBy("revision_id")
-        .agg(F.expr("count(*) AS n_requests"), F.expr(f"min(requested_at) FILTER (WHERE {IS_ACCEPTED}) AS published_at"))
+        .agg(
+            F.expr("count(*) AS n_requests"),
+            F.expr(f"min(requested_at) FILTER (WHERE {IS_ACCEPTED}) AS published_at"),
+        )
     )
     status = (
         revisions.join(timely, "revision_id", "left")
         .fillna(0, ["n_requests"])
-        .withColumn("status", first_label({"published": "published_at IS NOT NULL", "refused": "n_requests > 0"}, "overdue"))
+        .withColumn("status", first_label(STATUSES, "overdue"))
     )
     warehouse.write(PUBLICATION_STATUS, status)
 
@@ -58,7 +62,11 @@ def _update_status(warehouse: Warehouse, batch: DataFrame) -> None:
 def stream_publication_watch_job(
     spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Catch up on revisions and their requests, and flag the revisions not published within the time limit."""
+    """Catch up on revisions and their requests, and flag the revisions not published within the time limit.
+
+    One row per finalized revision with a product. Going by its requests of the first 900 seconds, it is published,
+    refused, or overdue if there were none.
+    """
     warehouse = Warehouse(spark, root)
     streams = (read_stream(spark, data_dir, name, files_per_batch) for name in ("revisions", "change_sets"))
     stream_publication_watch(warehouse, *streams).awaitTermination()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from almanac.plans.ledger import REVISIONS, SNAPSHOTS
+from almanac.sources.ledger import REVISIONS, SNAPSHOTS
 from almanac.scaling.joins import BROADCAST_BYTES_SETTING
 from almanac.scaling.ordering import GROUP_ROWS_SETTING
 from almanac.schemas import SCHEMAS

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from almanac.plans.imports import import_assets_job
-from almanac.plans.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
 from almanac.plans.recovery import recover_unpublished_changes_job, resume_refresh_job
 from almanac.plans.release import UNPUBLISHABLE, build_change_sets_job, finalize_revisions_job
 from almanac.plans.upkeep import REJECTED_EDITS, apply_catalog_edits, purge_abandoned_revisions_job, repair_store_objects_job

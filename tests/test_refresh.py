@@ -7,7 +7,7 @@ import pytest
 
 from almanac.operators.batches import batch_assets
 from almanac.plans.backfill import backfill_refresh_job
-from almanac.plans.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
 from almanac.plans.refresh import first_publication_job, refresh_job
 from almanac.plans.release import open_revisions_job
 from almanac.plans.sync import STOPPED_DATASETS, sync_sources_job, write_changed_objects_job

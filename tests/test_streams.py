@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from almanac.cli import find_jobs
-from almanac.plans.ledger import CHANGE_SETS
+from almanac.sources.ledger import CHANGE_SETS
 from almanac.schemas import SCHEMAS
 from almanac.sources.inputs import read_stream
 from almanac.sources.warehouse import Warehouse
