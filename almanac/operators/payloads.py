@@ -54,14 +54,14 @@ def last_run_date(downloads: DataFrame) -> Column:
     return downloads.select(F.max("run_date")).scalar()
 
 
-def fetch_results(downloads: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per asset and run, saying whether it ``failed`` to get a payload."""
-    return downloads.groupBy(*FETCH).agg(F.expr(f"NOT bool_or({IS_SUCCESS}) AS failed"), *aggregates)
+def try_results(downloads: DataFrame) -> DataFrame:
+    """The log with ``succeeded`` in place of ``content``, so that later steps sort and shuffle no bytes."""
+    return downloads.withColumn("succeeded", F.expr(IS_SUCCESS)).drop("content")
 
 
-def without_bytes(downloads: DataFrame) -> DataFrame:
-    """The log with every file emptied, for steps that sort or shuffle tries and ask only whether they succeeded."""
-    return downloads.withColumn("content", F.expr("CASE WHEN content IS NOT NULL THEN X'' END"))
+def fetch_results(tries: DataFrame, *aggregates: Column) -> DataFrame:
+    """Reduce ``try_results`` to one row per asset and run, saying whether it ``failed`` to get a payload."""
+    return tries.groupBy(*FETCH).agg(F.expr("NOT bool_or(succeeded) AS failed"), *aggregates)
 
 
 def with_content(wanted: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 -- The multipart checksum of every downloaded or stored file, at each part size in use.
 WITH files AS (
-    SELECT content, sha256(content) AS content_id, md5(content) AS md5, unnest([8388608, 25600, 1024]::BIGINT[]) AS part_size
+    SELECT content, sha256(content) AS content_id, md5(content) AS md5,
+           unnest([8388608, 25600, 1024]::BIGINT[]) AS part_size
     FROM (SELECT content FROM downloads WHERE content IS NOT NULL UNION SELECT content FROM stored_objects)
 ), stretches AS (
     -- Cutting 256 parts at a time keeps a large file from being copied for each of its parts.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from almanac.functions.times import utc_date
 from almanac.operators.catalog import validate_catalog
 from almanac.operators.jobs import job_counts, with_job_states
-from almanac.operators.payloads import fetch_results
+from almanac.operators.payloads import fetch_results, try_results
 from almanac.operators.publishing import with_revision_outcome, with_run_outcome
 from almanac.scaling.ordering import last_per
 from almanac.schemas import RUN
@@ -29,7 +29,7 @@ EARLY_ENDS = {"invalid_config": "is_valid IS NOT TRUE", "fetch_failed": "any_fai
 def run_outcomes(warehouse: Warehouse, downloads: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:
     """Give each run in ``downloads`` its outcome, and write those in a folder per run date."""
     runs = (
-        fetch_results(downloads)
+        fetch_results(try_results(downloads))
         .groupBy(*RUN)
         .agg(F.bool_or("failed").alias("any_failed"))
         .join(_revisions_of_runs(warehouse, products), RUN, "left")

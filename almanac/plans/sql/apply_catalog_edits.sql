@@ -15,7 +15,9 @@ WITH accepted AS (
     SELECT dataset_name, last(edit_id ORDER BY step) AS last_edit_id,
            flatten(list(coalesce(settings, []) ORDER BY step)) AS entries
     FROM history h
-    WHERE NOT EXISTS (SELECT 1 FROM history d WHERE d.dataset_name = h.dataset_name AND d.action = 'delete' AND d.step >= h.step)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM history d WHERE d.dataset_name = h.dataset_name AND d.action = 'delete' AND d.step >= h.step
+    )
     GROUP BY dataset_name
 )
 SELECT dataset_name,

@@ -1,5 +1,6 @@
 WITH abandoned AS (
-    SELECT r.revision_id, r.dataset_name, first(later.revision_id ORDER BY later.created_at, later.revision_id) AS superseded_by
+    SELECT r.revision_id, r.dataset_name,
+           first(later.revision_id ORDER BY later.created_at, later.revision_id) AS superseded_by
     FROM revisions r JOIN revisions later ON later.dataset_name = r.dataset_name AND later.created_at > r.created_at
     WHERE r.finalized IS NOT TRUE AND later.finalized
     GROUP BY r.revision_id, r.dataset_name

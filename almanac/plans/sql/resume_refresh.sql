@@ -1,6 +1,7 @@
 -- uses: newest_revisions, outstanding_jobs, import_assets, job_entries, publication_times
 WITH redone AS (
-    SELECT job_id, revision_id FROM outstanding_jobs JOIN newest_revisions USING (revision_id) WHERE finalized IS NOT TRUE
+    SELECT job_id, revision_id FROM outstanding_jobs JOIN newest_revisions USING (revision_id)
+    WHERE finalized IS NOT TRUE
 ), attempts AS (
     SELECT * FROM import_assets WHERE job_id IN (SELECT job_id FROM redone)
 ), afterwards AS (

@@ -13,7 +13,7 @@ from almanac.functions.labels import first_label
 from almanac.functions.names import url_host
 from almanac.functions.times import RUN_WEEKDAY
 from almanac.operators.assets import current_sources, listed_assets
-from almanac.operators.payloads import IS_TRY, MAX_TRIES, fetch_results, last_run_date, without_bytes
+from almanac.operators.payloads import IS_TRY, MAX_TRIES, fetch_results, last_run_date, try_results
 from almanac.scaling.graphs import connected_components
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups
@@ -30,9 +30,9 @@ MAX_AGE_DAYS = 38
 def source_reliability(downloads: DataFrame) -> DataFrame:
     """A fetch is one asset's tries in one run. It belongs to the host of its first try that has a URL."""
     fetches = fetch_results(
-        without_bytes(downloads.where(IS_TRY)),
+        try_results(downloads.where(IS_TRY)),
         F.expr("min_by(url, struct(attempt, download_id)) FILTER (WHERE url IS NOT NULL) AS url"),
-        F.expr(f"coalesce(min(attempt) FILTER (WHERE content IS NOT NULL), {MAX_TRIES}) AS tries"),
+        F.expr(f"coalesce(min(attempt) FILTER (WHERE succeeded), {MAX_TRIES}) AS tries"),
     )
     pause_step_ms = int(FetchPolicy.pause_seconds * 1000)
     return fetches.groupBy(url_host().alias("host"), "run_date").agg(
@@ -48,7 +48,7 @@ def source_reliability(downloads: DataFrame) -> DataFrame:
 
 def fetch_outage_streaks(downloads: DataFrame) -> DataFrame:
     """Stretches of failed runs that are consecutive among the asset's own runs."""
-    tries = Groups.of(downloads, *ASSET).gather(without_bytes(downloads))
+    tries = Groups.of(downloads, *ASSET).gather(try_results(downloads))
     runs = fetch_results(tries, F.expr(f"max_by(error, struct(attempt, download_id)) FILTER (WHERE {IS_TRY}) AS error"))
     newest_first = Window.partitionBy(*ASSET).orderBy(F.desc("run_date"))
     # The failures of one streak are those that share their next success.

@@ -7,6 +7,7 @@ WITH RECURSIVE urls AS (
     SELECT reach.dataset_name, b.dataset_name
     FROM reach JOIN urls a ON a.dataset_name = reach.member JOIN urls b ON b.url = a.url
 )
-SELECT reach.dataset_name, min(member) AS group_name, count(DISTINCT member) AS n_datasets, count(DISTINCT url) AS n_urls
+SELECT reach.dataset_name, min(member) AS group_name, count(DISTINCT member) AS n_datasets,
+       count(DISTINCT url) AS n_urls
 FROM reach LEFT JOIN urls ON urls.dataset_name = reach.member
 GROUP BY reach.dataset_name

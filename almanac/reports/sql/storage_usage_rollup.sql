@@ -1,9 +1,11 @@
 WITH sizes AS (
     SELECT bucket, object_key, size, 'live' AS kind FROM stored_objects
     UNION ALL SELECT bucket, object_key, size, 'snapshot' FROM (SELECT DISTINCT * FROM revision_assets)
-    UNION ALL SELECT bucket, object_key, size, 'version' FROM (SELECT DISTINCT * EXCLUDE (revision_id) FROM revision_assets)
+    UNION ALL SELECT bucket, object_key, size, 'version'
+    FROM (SELECT DISTINCT * EXCLUDE (revision_id) FROM revision_assets)
 ), owned AS (
-    SELECT *, if(contains(object_key, '/dataset/'), split_part(object_key, '/dataset/', 1), '(other)') AS owner FROM sizes
+    SELECT *, if(contains(object_key, '/dataset/'), split_part(object_key, '/dataset/', 1), '(other)') AS owner
+    FROM sizes
 )
 SELECT CASE WHEN grouping(bucket) = 1 THEN 'total' WHEN grouping(owner) = 1 THEN 'bucket' ELSE 'dataset' END AS level,
        bucket, owner,

@@ -3,10 +3,12 @@ WITH RECURSIVE moves AS (
     SELECT *, count(*) OVER (PARTITION BY revision_id, coalesce(old_etag, new_etag)) AS n_alike
     FROM revision_diffs WHERE change <> 'modified'
 ), continuations AS (
-    SELECT a.revision_id, a.bucket, a.object_key, s.previous_revision_id, a.bucket AS old_bucket, a.object_key AS old_key
+    SELECT a.revision_id, a.bucket, a.object_key, s.previous_revision_id, a.bucket AS old_bucket,
+           a.object_key AS old_key
     FROM revision_steps s
     JOIN revision_assets a ON a.revision_id = s.revision_id
-    JOIN revision_assets b ON b.revision_id = s.previous_revision_id AND b.bucket = a.bucket AND b.object_key = a.object_key
+    JOIN revision_assets b ON b.revision_id = s.previous_revision_id AND b.bucket = a.bucket
+        AND b.object_key = a.object_key
     UNION
     SELECT a.revision_id, a.bucket, a.object_key, a.previous_revision_id, b.bucket, b.object_key
     FROM moves a JOIN moves b ON b.revision_id = a.revision_id AND b.old_etag = a.new_etag

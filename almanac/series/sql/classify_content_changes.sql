@@ -6,7 +6,8 @@ WITH versions AS (
            lag(series_id) OVER (PARTITION BY dataset_name, asset_name ORDER BY version_no) AS old_series
     FROM versions JOIN series_files USING (content_id)
 ), dates AS (
-    SELECT dataset_name, asset_name, version_no + age AS version_no, bool_or(age = 0) AS in_new, bool_or(age = 1) AS in_old,
+    SELECT dataset_name, asset_name, version_no + age AS version_no, bool_or(age = 0) AS in_new,
+           bool_or(age = 1) AS in_old,
            max(value) FILTER (age = 0) IS DISTINCT FROM max(value) FILTER (age = 1) AS differs
     FROM (SELECT *, unnest([0, 1]) AS age FROM versions) v JOIN file_observations USING (content_id)
     GROUP BY dataset_name, asset_name, v.version_no + age, obs_date

@@ -6,7 +6,8 @@ WITH cut AS (
     SELECT *, list_transform(
                   string_split(nullif(try(decode(unhex(regexp_replace(head, '^EFBBBF', '')))), ''), ','),
                   lambda name: trim(regexp_replace(
-                      translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^a-z0-9]+', '_', 'g'
+                      translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                      '[^a-z0-9]+', '_', 'g'
                   ), '_')
               ) AS names
     FROM cut

@@ -10,6 +10,7 @@ WITH split AS (
 )
 SELECT content_id, line_no, if(is_ok, 'ok', 'malformed') AS status, series_id,
        CASE WHEN is_ok THEN try_cast(left(line, 10) AS DATE) END AS obs_date,
-       CASE WHEN is_ok AND substr(line, 12) NOT IN ('', '.') THEN try_cast(substr(line, 12) AS DECIMAL(18, 4)) END AS value,
+       CASE WHEN is_ok AND substr(line, 12) NOT IN ('', '.')
+           THEN try_cast(substr(line, 12) AS DECIMAL(18, 4)) END AS value,
        CASE WHEN NOT is_ok THEN line END AS corrupt_record
 FROM judged

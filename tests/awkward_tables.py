@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import cycle
 from random import Random
 
 from tests.support import Row, at, dataset, download, friday, md5, multipart, product, revision, stored
@@ -16,7 +17,8 @@ from tests.support import Row, at, dataset, download, friday, md5, multipart, pr
 DATASETS = ["a", "A", "b c", "d/e", "é住😀", "￮", "n" * 53, "n" * 54, "", "..", "50% [x]", 'q"\\', *"fghijklm"]
 PLAIN_ASSETS = ["one", "Two 2", "raw/By Area/x", "_hidden", ".dot", "", "50% +#[a]", "/x", "x.csv", "Île"]
 HOSTILE_ASSETS = ["ONE", "raw/../up", "raw//twice", "é" * 126, "nul\0"]
-URLS = [None, "", "ask", "://", "HTTP://Host.example:80/a", "x://h?u=y://z", *(f"https://h{n % 3}.example/{n}" for n in range(40))]
+ODD_URLS = [None, "", "ask", "://", "HTTP://Host.example:80/a", "x://h?u=y://z"]
+URLS = [*ODD_URLS, *(f"https://h{n % 3}.example/{n}" for n in range(40))]
 PRODUCTS = ["p"] * 6 + ["q", "blank", "blank", "Blank", "gone"]
 WEEKS = [6, 7, 8, 9, 11, 12, 13]
 SECONDS = [0, 0, 1, 1, 2, 2.5, 60, 899.999999, 900, 900.000001, 901, 2000]
@@ -38,7 +40,8 @@ ODD_LINES = [
 def awkward_tables(seed: int) -> dict[str, list[Row]]:
     random = Random(seed)
     assets = {
-        name: random.sample(PLAIN_ASSETS, random.randint(1, 3)) + random.choices(HOSTILE_ASSETS, k=random.random() < 0.25)
+        name: random.sample(PLAIN_ASSETS, random.randint(1, 3))
+        + random.choices(HOSTILE_ASSETS, k=random.random() < 0.25)
         for name in [*DATASETS, "not in the catalog"]
     }
     downloads = _downloads(random, assets)
@@ -105,8 +108,15 @@ def _edits(random: Random) -> list[Row]:
 
 
 def _sources(random: Random, assets: dict[str, list[str]]) -> list[Row]:
+    series_ids = cycle([None, "S", "S0", "S1", "s2", "T", "u"])
     sources = [
-        {"dataset_name": name, "asset_name": asset, "url": random.choice(URLS), "first_month": random.choice([None, date(2020, 1, 1)])}
+        {
+            "dataset_name": name,
+            "asset_name": asset,
+            "url": random.choice(URLS),
+            "series_id": next(series_ids),
+            "first_month": random.choice([None, date(2020, 1, 1)]),
+        }
         for name, names in assets.items()
         for asset in random.choices([*names, *names, None, name], k=random.randint(1, 5))
     ]
@@ -136,7 +146,9 @@ def _downloads(random: Random, assets: dict[str, list[str]]) -> list[Row]:
                 current = _usually(random, current, *files, share=0.4)
                 for attempt in _usually(random, [1], [], [1, 1], [1, 2, 3], [2, 5, 5], [0, 6], [5, 6], share=0.6):
                     fetched_at = at(week, random.choice(SECONDS))
-                    delay = _usually(random, timedelta(0), timedelta(days=7), timedelta(days=7, microseconds=1), timedelta(days=17))
+                    delay = _usually(
+                        random, timedelta(0), timedelta(days=7), timedelta(days=7, microseconds=1), timedelta(days=17)
+                    )
                     rows.append(
                         download(
                             name,
@@ -163,14 +175,24 @@ def _etag(random: Random, content: bytes) -> str:
 
 def _objects(random: Random, catalog: list[Row], downloads: list[Row]) -> list[Row]:
     buckets = {row["dataset_name"]: row["bucket"] for row in catalog}
-    contents = {("main", key): random.choice(BROKEN_FILES) for key in ("a/dataset/", "bundle.bin", "/dataset/x.CSV", "a/dataset/b/dataset/c.csv")}
+    contents = {
+        ("main", key): random.choice(BROKEN_FILES)
+        for key in ("a/dataset/", "bundle.bin", "/dataset/x.CSV", "a/dataset/b/dataset/c.csv")
+    }
     contents |= {("side", f"broken/{number}.csv"): content for number, content in enumerate(BROKEN_FILES)}
     for row in downloads:
         if row["content"] is not None and random.random() < 0.4:
             name = f"{row['asset_name']}.csv".split("/", 1)[-1].replace(" ", "_").lower()
-            contents[buckets.get(row["dataset_name"]) or "main", f"{row['dataset_name']}/dataset/{name}"] = row["content"]
+            bucket = buckets.get(row["dataset_name"]) or "main"
+            contents[bucket, f"{row['dataset_name']}/dataset/{name}"] = row["content"]
     return [
-        stored(key, _usually(random, content, b"", content[:-1], share=0.85), bucket=bucket, etag=_etag(random, content), size=len(content))
+        stored(
+            key,
+            _usually(random, content, b"", content[:-1], share=0.85),
+            bucket=bucket,
+            etag=_etag(random, content),
+            size=len(content),
+        )
         for (bucket, key), content in contents.items()
     ]
 
@@ -193,7 +215,10 @@ def _imports(random: Random, revisions: list[Row], objects: list[Row]) -> tuple[
     jobs, copies = [], {}
     for owner in [*revisions, revision("unknown", "a")]:
         own = [row for row in objects if row["object_key"].startswith(owner["dataset_name"] + "/")] or objects[:2]
-        lost = [stored(f"lost/{number}", b"%d" % random.randrange(2), bucket=random.choice(["main", "side"])) for number in range(3)]
+        lost = [
+            stored(f"lost/{number}", b"%d" % random.randrange(2), bucket=random.choice(["main", "side"]))
+            for number in range(3)
+        ]
         for _ in range(_usually(random, 1, 0, 2, 3, 14, share=0.6)):
             batch = random.choices(_usually(random, own, lost, share=0.7), k=random.randint(0, 3))
             entries = [{"bucket": row["bucket"], "object_key": row["object_key"]} for row in batch]
@@ -237,18 +262,19 @@ def _change_sets(random: Random, revisions: list[Row]) -> list[Row]:
         text = json.dumps(good)
         altered = [
             {"DataSetArn": 1}, {"DataSetArn": None}, {"DataSetArn": "arn"}, {"RevisionArns": arn}, {"RevisionArns": []},
-            {"RevisionArns": [arn, arn]}, {"RevisionArns": [[arn]]}, {"RevisionArns": [None]}, {"RevisionArns": [arn, None]},
-            {"More": {"x": [1]}},
+            {"RevisionArns": [arn, arn]}, {"RevisionArns": [[arn]]}, {"RevisionArns": [None]},
+            {"RevisionArns": [arn, None]}, {"More": {"x": [1]}},
         ]
         others = [
-            None, "", "null", text[:-1], text + "}", text + " x", text + text, text + ',"x":1', f"[{text}]", f" {text}\n",
-            text.replace('"', "'"), text.lower(), *(json.dumps({**good, **change}) for change in altered),
+            None, "", "null", text[:-1], text + "}", text + " x", text + text, text + ',"x":1', f"[{text}]",
+            f" {text}\n", text.replace('"', "'"), text.lower(), *(json.dumps({**good, **change}) for change in altered),
         ]
+        delays = [-0.5, -3000.5, 700_000, *SECONDS]
         rows.append(
             {
                 "revision_id": owner["revision_id"],
                 "change_set_id": random.choice([None, "", "c1", "c2", "c3", " "]),
-                "requested_at": owner["created_at"] + timedelta(seconds=random.choice([-0.5, -3000.5, 700_000, *SECONDS])),
+                "requested_at": owner["created_at"] + timedelta(seconds=random.choice(delays)),
                 "change_type": _usually(random, "AddRevisions", None, "addrevisions", share=0.93),
                 "entity_identifier": _usually(random, f"{owner['product_id']}@1", None, "q@1", share=0.93),
                 "entity_type": _usually(random, "Product", None, "Offer", share=0.93),
@@ -260,7 +286,14 @@ def _change_sets(random: Random, revisions: list[Row]) -> list[Row]:
 
 def _history(random: Random) -> list[Row]:
     releases = [date(2004, 1, 1), date(2005, 2, 15), date(2005, 2, 16), date(2023, 6, 30), date(2023, 7, 1)]
-    levels = [["5"], ["0"], ["0", "1"], ["1", "1.0001", "1.0003"], ["-3", "0", "2.5", "7"], ["99999999999999.9999", "-99999999999999.9999"]]
+    levels = [
+        ["5"],
+        ["0"],
+        ["0", "1"],
+        ["1", "1.0001", "1.0003"],
+        ["-3", "0", "2.5", "7"],
+        ["99999999999999.9999", "-99999999999999.9999"],
+    ]
     rows = []
     for number in range(12):
         values = [Decimal(text) for text in levels[number % len(levels)]]

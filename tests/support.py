@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from almanac.sources.ledger import REVISIONS, SNAPSHOTS
 from almanac.scaling.joins import BROADCAST_BYTES_SETTING
 from almanac.scaling.ordering import GROUP_ROWS_SETTING
 from almanac.schemas import SCHEMAS
+from almanac.sources.ledger import REVISIONS, SNAPSHOTS
 from almanac.sources.warehouse import Warehouse
 
 Row = dict[str, Any]
@@ -54,11 +54,15 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Row]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def write_table(folder: Path, name: str, rows: Iterable[Row]) -> None:
+    pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Row]]) -> str:
     """Write a folder of input tables; those that are left out are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+        write_table(folder, name, tables.get(name, ()))
     return str(folder)
 
 
@@ -75,7 +79,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as tuples in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row if not isinstance(value, (float, list))])
+    return sorted(rows, key=_sort_key)
+
+
+def _sort_key(row: tuple) -> list:
+    return [(value is None, value) for value in row if not isinstance(value, (float, list))]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -14,7 +14,8 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, awkward_dir, t
 def test_options_are_read_by_their_types():
     parse = build_parser().parse_args
     assert parse(["fingerprint_multipart", "in", "--part-sizes", "4", "8"]).part_sizes == [4, 8]
-    assert parse(["published_assets_as_of", "in", "--moment", "2024-02-01T12:00"]).moment == datetime(2024, 2, 1, 12, tzinfo=UTC)
+    noon = datetime(2024, 2, 1, 12, tzinfo=UTC)
+    assert parse(["published_assets_as_of", "in", "--moment", "2024-02-01T12:00"]).moment == noon
     assert parse(["refresh", "in", "--run-id", "week-14"]).run_id == "week-14"
 
 

@@ -6,7 +6,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from almanac.reports.sketches import DAILY_SKETCHES, approx_distinct_contents_job, approx_fetch_quantiles_job, estimate_range
+from almanac.reports.sketches import (
+    DAILY_SKETCHES,
+    approx_distinct_contents_job,
+    approx_fetch_quantiles_job,
+    estimate_range,
+)
 from almanac.reports.store import AUDIT_SAMPLE, draw_audit_sample, sample_store_audit_job
 from almanac.sources.inputs import read_table
 from almanac.sources.warehouse import Warehouse
@@ -20,7 +25,8 @@ def data_dir(request, awkward_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, root, data_dir):
-    log = rows_of(run_sql("SELECT run_date, md5(content), dataset_name, asset_name FROM downloads WHERE content IS NOT NULL", data_dir))
+    successes = "SELECT run_date, md5(content), dataset_name, asset_name FROM downloads WHERE content IS NOT NULL"
+    log = rows_of(run_sql(successes, data_dir))
 
     def exact(first, last):
         rows = [row for row in log if first <= row[0] <= last]
@@ -36,7 +42,8 @@ def test_distinct_counts_are_within_five_percent(spark, root, data_dir):
 
 def test_quantiles_are_within_half_a_percent_of_their_position(spark, data_dir):
     groups = defaultdict(list)
-    for host, *values in rows_of(run_sql(load_statements()["distinct_downloads"], data_dir), "host", "elapsed_ms", "size"):
+    tries = run_sql(load_statements()["distinct_downloads"], data_dir)
+    for host, *values in rows_of(tries, "host", "elapsed_ms", "size"):
         for measure, value in zip(("elapsed_ms", "size"), values):
             if value is not None:
                 groups[host, measure].append(value)
@@ -47,16 +54,21 @@ def test_quantiles_are_within_half_a_percent_of_their_position(spark, data_dir):
         values = sorted(groups[host, measure])
         assert (n, greatest) == (len(values), values[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), quantiles):
-            assert estimate in {value for place, value in enumerate(values, 1) if abs(place - share * n) <= 0.005 * n + 1}
+            assert estimate in {
+                value for place, value in enumerate(values, 1) if abs(place - share * n) <= 0.005 * n + 1
+            }
 
 
 def test_the_audit_checks_a_fair_tenth_of_each_bucket(spark, root, data_dir):
     faults = defaultdict(dict)
-    for bucket, key, etag, content in rows_of(run_sql("SELECT bucket, object_key, etag, content FROM stored_objects", data_dir)):
+    objects = run_sql("SELECT bucket, object_key, etag, content FROM stored_objects", data_dir)
+    for bucket, key, etag, content in rows_of(objects):
         faults[bucket][key] = etag[1:-1] not in (md5(content), multipart(content))
 
     report = rows_of(sample_store_audit_job(spark, data_dir, root))
-    assert [row[:3] for row in report] == sorted((bucket, len(keys), math.ceil(len(keys) / 10)) for bucket, keys in faults.items())
+    assert [row[:3] for row in report] == sorted(
+        (bucket, len(keys), math.ceil(len(keys) / 10)) for bucket, keys in faults.items()
+    )
     for bucket, n_objects, n_sampled, n_faulty, share in report:
         expected = sum(faults[bucket].values()) / n_objects * n_sampled
         assert abs(n_faulty - expected) <= 3 + 5 * math.sqrt(expected)

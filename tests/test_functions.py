@@ -1,9 +1,11 @@
 import calendar
+from decimal import Decimal
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from almanac.functions.arrays import exact_median, quantile
 from almanac.functions.digests import DEFAULT_PART_SIZE, etag_matches, multipart_digest
 from almanac.functions.names import is_unsafe_key, object_name, object_path, path_segments, url_host
 from almanac.functions.series_text import is_observation
@@ -13,7 +15,8 @@ from tests.support import md5, multipart
 
 def evaluate(spark, expression, values, kind="string"):
     """The expression's result for each value of the column ``x``."""
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()]
+    rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 @pytest.mark.parametrize(
@@ -58,6 +61,17 @@ def test_an_etag_matches_only_in_its_exact_form(spark):
     assert dict(with_checksums(tags).select("etag", etag_matches()).collect()) == expected
 
 
+def test_medians_lose_no_digit(spark):
+    large = Decimal("99999999999999.9999")
+    lists = [[], [large], [large, Decimal(0)], [Decimal(3), -large, Decimal(1)]]
+    assert evaluate(spark, exact_median("x"), lists, "array<decimal(18,4)>") == [None, large, large / 2, 1]
+
+
+def test_quantiles_interpolate(spark):
+    lists = [[], [7.0], [0.0, 4.0], [0.0, 1.0, 2.0, 3.0, 100.0]]
+    assert evaluate(spark, quantile(F.col("x"), 0.25), lists, "array<double>") == [None, 7, 1, 1]
+
+
 def test_object_names(spark):
     expected = {
         "Housing Starts": "housing_starts.csv",
@@ -88,14 +102,20 @@ def test_every_object_has_a_safe_path_that_leads_back_to_it(spark):
 
 
 def test_hosts(spark):
-    expected = {"HTTP://A.example:80/x": "a.example", "x://h?u=y://z": "h", "://": "unknown", "ask": "unknown", None: "unknown"}
+    expected = {
+        "HTTP://A.example:80/x": "a.example",
+        "x://h?u=y://z": "h",
+        "://": "unknown",
+        "ask": "unknown",
+        None: "unknown",
+    }
     assert evaluate(spark, url_host("x"), expected) == list(expected.values())
 
 
 def test_only_real_dates_make_an_observation(spark):
+    def is_real(year, month, day):
+        return year > 0 and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]
+
     days = {*product([0, 1, 1900, 2000, 2023, 2024], range(14), range(33)), *product(range(10_000), [2], [29])}
-    expected = {
-        f"{year:04}-{month:02}-{day:02},1": year > 0 and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]
-        for year, month, day in days
-    }
+    expected = {f"{year:04}-{month:02}-{day:02},1": is_real(year, month, day) for year, month, day in days}
     assert evaluate(spark, is_observation(F.col("x")), expected) == list(expected.values())

@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 
 from almanac.sources import object_files
 from almanac.sources.object_files import list_files, read_files, write_files
-from almanac.sources.object_store import ObjectStore, scan_objects, with_etag
+from almanac.sources.object_store import ObjectStore, with_etag
 from almanac.sources.warehouse import Warehouse
 from tests.support import files_under, frame, md5, rows_of, stored
 
@@ -18,10 +18,13 @@ FILES = {
     "Île 住/dataset/50%_+#[a]{b}*.csv": b"1",
     "b/c/d/e/f/g/h.csv.gz": b"not really compressed",
 }
+ENTRY = ("bucket", "object_key", "etag", "size")
 
 
 def objects(spark, files, bucket="main"):
-    return spark.createDataFrame([(bucket, *file) for file in files.items()], "bucket string, object_key string, content binary")
+    return spark.createDataFrame(
+        [(bucket, *file) for file in files.items()], "bucket string, object_key string, content binary"
+    )
 
 
 def test_files_are_written_and_read_byte_for_byte(spark, tmp_path):
@@ -71,15 +74,20 @@ def test_written_objects_hide_inherited_ones(spark, root):
     wanted = objects(spark, dict.fromkeys(["added", "kept", "replaced", "absent"])).drop("content")
     assert rows_of(store.objects(), "object_key", "content") == expected
     assert rows_of(store.fetch(wanted), "object_key", "content") == expected
-    assert rows_of(store.index()) == [("main", key, f'"{md5(content)}"', len(content)) for key, content in expected]
+    assert rows_of(store.index(), *ENTRY) == [
+        ("main", key, f'"{md5(content)}"', len(content)) for key, content in expected
+    ]
 
 
 def test_a_scan_rebuilds_the_index_from_the_files(spark, root):
-    warehouse = Warehouse(spark, root)
-    write_files(objects(spark, FILES), ObjectStore(warehouse).folder).collect()
-    scan_objects(warehouse)
-    expected = sorted(("main", key, f'"{md5(content)}"', len(content)) for key, content in FILES.items())
-    assert rows_of(ObjectStore(warehouse).index()) == expected
+    def entries(files):
+        return sorted(("main", key, f'"{md5(content)}"', len(content)) for key, content in files.items())
+
+    inherited = frame(spark, "stored_objects", [stored("kept", b"old"), stored("a/dataset/empty.csv", b"old")])
+    store = ObjectStore(Warehouse(spark, root, stored_objects=inherited))
+    write_files(objects(spark, FILES), store.folder).collect()
+    assert rows_of(store.scan(), *ENTRY) == entries(FILES)
+    assert rows_of(store.index(), *ENTRY) == entries({"kept": b"old", **FILES})
 
 
 def test_an_unreadable_file_fails_the_scan(spark, root):
@@ -87,4 +95,4 @@ def test_an_unreadable_file_fails_the_scan(spark, root):
     bucket.mkdir(parents=True)
     (bucket / "broken.csv").symlink_to(bucket / "nowhere")
     with pytest.raises(PythonException, match="broken.csv"):
-        scan_objects(Warehouse(spark, root))
+        ObjectStore(Warehouse(spark, root)).scan()

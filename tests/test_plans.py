@@ -22,6 +22,8 @@ def shuffled_columns(result):
         "approx_fetch_quantiles",
         "asset_freshness",
         "asset_version_history",
+        "check_series",
+        "check_series_names",
         "detect_changes",
         "fetch_outage_streaks",
         "fingerprint_md5",
@@ -33,7 +35,7 @@ def shuffled_columns(result):
 @pytest.mark.parametrize("mode", [{}, AS_IF_LARGE], ids=["small", "large"])
 def test_jobs_that_only_measure_files_never_move_them(spark, awkward_dir, name, mode):
     with settings(spark, mode):
-        assert "content" not in shuffled_columns(JOBS[name](spark, awkward_dir))
+        assert not {"content", "text"} & shuffled_columns(JOBS[name](spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", ["missed_runs", "reconcile_store_with_sources", "storage_usage_rollup"])

@@ -5,12 +5,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from almanac.plans.catalog_edits import REJECTED_EDITS, apply_catalog_edits_job
 from almanac.plans.imports import import_assets_job
-from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
+from almanac.plans.purge import purge_abandoned_revisions_job
 from almanac.plans.recovery import recover_unpublished_changes_job, resume_refresh_job
 from almanac.plans.release import UNPUBLISHABLE, build_change_sets_job, finalize_revisions_job
-from almanac.plans.upkeep import REJECTED_EDITS, apply_catalog_edits, purge_abandoned_revisions_job, repair_store_objects_job
-from almanac.sources.inputs import read_tables
+from almanac.plans.repair import repair_store_objects_job
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
 from almanac.sources.object_store import ObjectStore
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
@@ -82,7 +83,10 @@ def test_resuming_redoes_only_unfinished_jobs_and_publishes_once(spark, root, st
         ("failed", 1, "COMPLETED"),
         ("silent", 7, "WAITING"),
     ]
-    assert rows_of(warehouse.read(REVISIONS), "finalized", "comment") == [(True, "Revision Updates v2024-01-05"), (None, None)]
+    assert rows_of(warehouse.read(REVISIONS), "finalized", "comment") == [
+        (True, "Revision Updates v2024-01-05"),
+        (None, None),
+    ]
     assert rows_of(warehouse.read(CHANGE_SETS), "revision_id") == [("ra",)]
 
 
@@ -123,7 +127,9 @@ def test_recovery_publishes_the_stored_bytes_once(spark, root, tmp_path):
         "revision_assets": [copy("r", "a/dataset/a.csv", b"old")],
     }
     data_dir = write_tables(tmp_path / "in", tables)
-    first = restart_until_done(lambda: recover_unpublished_changes_job(spark, data_dir, root, "recover"), writes_per_life=3)
+    first = restart_until_done(
+        lambda: recover_unpublished_changes_job(spark, data_dir, root, "recover"), writes_per_life=3
+    )
     assert rows_of(first) == [("a", "r", 1, 1, 1, "published")]
     assert recover_unpublished_changes_job(spark, data_dir, root).isEmpty()
     assert finalized_snapshots(Warehouse(spark, root)) == [{"a/dataset/a.csv": b"new"}]
@@ -161,7 +167,11 @@ def test_finalizing_and_publishing_as_separate_jobs(spark, root, tmp_path):
 
 
 def test_a_repair_writes_only_damaged_objects_and_keeps_their_etags(spark, root, tmp_path):
-    objects = [stored("damaged", b"go", etag=f'"{multipart(b"good")}"'), stored("hopeless", b"?", etag='"x"'), stored("intact", b"good")]
+    objects = [
+        stored("damaged", b"go", etag=f'"{multipart(b"good")}"'),
+        stored("hopeless", b"?", etag='"x"'),
+        stored("intact", b"good"),
+    ]
     data_dir = write_tables(tmp_path / "in", {"stored_objects": objects, "downloads": [download("a", "x", b"good")]})
     assert rows_of(repair_store_objects_job(spark, data_dir, root), "action") == [("no_donor",), ("restored",)]
     assert rows_of(repair_store_objects_job(spark, data_dir, root), "action") == [("no_donor",)]
@@ -173,7 +183,11 @@ def test_a_repair_writes_only_damaged_objects_and_keeps_their_etags(spark, root,
 
 @pytest.mark.parametrize("table", ["job_events", "import_jobs", "revisions"])
 def test_a_new_purge_finishes_one_that_was_stopped(spark, root, tmp_path, table):
-    revisions = [revision("abandoned", "a", 0, finalized=False), revision("good", "a", 1), revision("newest", "a", 1, finalized=False)]
+    revisions = [
+        revision("abandoned", "a", 0, finalized=False),
+        revision("good", "a", 1),
+        revision("newest", "a", 1, finalized=False),
+    ]
     names = [row["revision_id"] for row in revisions]
     tables = {
         "revisions": revisions,
@@ -193,9 +207,8 @@ def test_a_new_purge_finishes_one_that_was_stopped(spark, root, tmp_path, table)
 
 
 def test_applying_the_edits_again_changes_nothing(spark, root, awkward_dir):
-    catalog, edits = read_tables(spark, awkward_dir, "dataset_catalog", "catalog_edits")
-    once = apply_catalog_edits(Warehouse(spark, root), catalog, edits)
-    assert_same_rows(apply_catalog_edits(Warehouse(spark, root), once, edits), once)
+    once = apply_catalog_edits_job(spark, awkward_dir, root)
+    assert_same_rows(apply_catalog_edits_job(spark, awkward_dir, root), once)
     rejected = rows_of(Warehouse(spark, root).read(REJECTED_EDITS), "edit_id", "reason")
     assert len(dict(rejected)) == len(rejected)
     assert {reason for _, reason in rejected} == {"unknown_action", "unknown_setting"}

@@ -7,11 +7,12 @@ import pytest
 
 from almanac.operators.batches import batch_assets
 from almanac.plans.backfill import backfill_refresh_job
-from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
+from almanac.plans.imports import take_snapshot
 from almanac.plans.refresh import first_publication_job, refresh_job
-from almanac.plans.release import open_revisions_job
+from almanac.plans.release import open_revisions_job, release
 from almanac.plans.sync import STOPPED_DATASETS, sync_sources_job, write_changed_objects_job
 from almanac.scaling.ordering import Groups
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
@@ -20,6 +21,7 @@ from tests.support import (
     dying_before,
     files_under,
     finalized_snapshots,
+    frame,
     product,
     restart_until_done,
     revision,
@@ -35,13 +37,20 @@ def inputs(spark, tmp_path):
 
     def write(log, **others):
         catalog = [dataset(name) for name in {row["dataset_name"] for row in log}]
-        return write_tables(tmp_path / "in", {"dataset_catalog": catalog, "products": [product()], "downloads": log, **others})
+        return write_tables(
+            tmp_path / "in", {"dataset_catalog": catalog, "products": [product()], "downloads": log, **others}
+        )
 
     return write
 
 
 def test_a_changed_dataset_is_stored_revised_and_published_once(spark, root, inputs):
-    log = [download("a", "same", b"old"), download("a", "New One", b"\xff"), download("b", "x", b"1"), download("b", "y", None)]
+    log = [
+        download("a", "same", b"old"),
+        download("a", "New One", b"\xff"),
+        download("b", "x", b"1"),
+        download("b", "y", None),
+    ]
     data_dir = inputs(log, stored_objects=[stored("a/dataset/same.csv", b"old")])
     warehouse = Warehouse(spark, root)
 
@@ -58,13 +67,18 @@ def test_a_changed_dataset_is_stored_revised_and_published_once(spark, root, inp
     assert finalized_snapshots(warehouse) == [{"a/dataset/new_one.csv": b"\xff", "a/dataset/same.csv": b"old"}]
     assert [warehouse.read(table).count() for table in (IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS)] == [1, 1, 2]
     [made], [request] = warehouse.read(REVISIONS).collect(), warehouse.read(CHANGE_SETS).collect()
-    assert json.loads(request.details) == {"DataSetArn": "arn:x/a", "RevisionArns": [f"arn:x/a/revisions/{made.revision_id}"]}
+    assert json.loads(request.details) == {
+        "DataSetArn": "arn:x/a",
+        "RevisionArns": [f"arn:x/a/revisions/{made.revision_id}"],
+    }
 
 
 def test_going_back_to_earlier_content_is_a_change_even_within_a_day(spark, root, inputs):
     for content in (b"A", b"B", b"A"):
         assert rows_of(refresh_job(spark, inputs([download("a", "x", content)]), root), "outcome") == [("published",)]
-    assert finalized_snapshots(Warehouse(spark, root)) == [{"a/dataset/x.csv": content} for content in (b"A", b"B", b"A")]
+    assert finalized_snapshots(Warehouse(spark, root)) == [
+        {"a/dataset/x.csv": content} for content in (b"A", b"B", b"A")
+    ]
 
 
 @pytest.mark.parametrize("table", ["import_jobs", "change_sets"])
@@ -75,16 +89,38 @@ def test_a_change_stored_by_a_run_that_died_is_published_by_the_next(spark, root
     assert rows_of(outcomes, "status_code", "n_written") == [(200, 0)]
     warehouse = Warehouse(spark, root)
     assert finalized_snapshots(warehouse) == [{"a/dataset/x.csv": b"C"}]
-    assert rows_of(warehouse.read(CHANGE_SETS), "revision_id") == rows_of(warehouse.read(REVISIONS).where("finalized"), "revision_id")
+    finalized = warehouse.read(REVISIONS).where("finalized")
+    assert rows_of(warehouse.read(CHANGE_SETS), "revision_id") == rows_of(finalized, "revision_id")
 
 
 def test_a_failed_write_stops_only_its_own_dataset(spark, root, inputs):
     Path(root, "store/main/a/dataset/x.csv").mkdir(parents=True)
     outcomes = refresh_job(spark, inputs([download("a", "x", b"1"), download("b", "x", b"2")]), root)
-    assert rows_of(outcomes, "dataset_name", "outcome", "n_written") == [("a", "store_failed", 0), ("b", "published", 1)]
+    assert rows_of(outcomes, "dataset_name", "outcome", "n_written") == [
+        ("a", "store_failed", 0),
+        ("b", "published", 1),
+    ]
     assert finalized_snapshots(Warehouse(spark, root)) == [{"b/dataset/x.csv": b"2"}]
 
 
+def test_a_revision_whose_snapshot_lacks_an_object_stays_open(spark, root):
+    warehouse = Warehouse(spark, root)
+    revisions = frame(spark, "revisions", [revision(name, name, finalized=False) for name in ("short", "whole")])
+    planned = spark.createDataFrame(
+        [("short", "main", "x", b"X"), ("short", "main", "lost", None), ("whole", "main", "x", b"X")],
+        "revision_id string, bucket string, object_key string, content binary",
+    )
+    snapshot = take_snapshot(warehouse, planned.where("content IS NOT NULL"))
+    released = release(warehouse, revisions, planned, snapshot, frame(spark, "products", [product()]))
+
+    assert rows_of(released, "revision_id", "revision_outcome") == [("short", "import_failed"), ("whole", "published")]
+    assert rows_of(warehouse.read(JOB_EVENTS), "state", "errors") == [
+        ("COMPLETED", []),
+        ("ERROR", ["ASSET_NOT_FOUND: main/lost"]),
+    ]
+    assert finalized_snapshots(warehouse) == [{"x": b"X"}]
+
+
 def test_onboarding_leaves_datasets_with_a_revision_alone(spark, root, inputs):
     data_dir = inputs(
         [download("old", "x", b"1"), download("new", "x", b"2")],
@@ -113,7 +149,10 @@ def test_a_sync_lists_stopped_datasets_and_finds_nothing_the_second_time(spark,
 def test_single_objects_are_written_whatever_happens_to_their_dataset(spark, root, inputs):
     data_dir = inputs([download("a", "x", b""), download("a", "y", None)])
     for action in ("uploaded", "skipped"):
-        assert rows_of(write_changed_objects_job(spark, data_dir, root), "asset_name", "action") == [("x", action), ("y", "failed")]
+        assert rows_of(write_changed_objects_job(spark, data_dir, root), "asset_name", "action") == [
+            ("x", action),
+            ("y", "failed"),
+        ]
     assert files_under(Path(root, "store")) == {"main/a/dataset/x.csv": b""}
 
 
@@ -124,7 +163,9 @@ def test_opening_revisions_again_adds_none(spark, root, inputs):
 
 def test_batches_are_cut_at_one_hundred(spark):
     assets = spark.createDataFrame(
-        [(size, "main", f"{key:03}") for size in (1, 100, 101) for key in range(size)] * 2, "size int, bucket string, object_key string"
+        [
+            (size, "main", f"{key:03}") for size in (1, 100, 101) for key in range(size)
+        ] * 2, "size int, bucket string, object_key string"
     )
     batches = batch_assets(assets, Groups.of(assets, "size"))
     assert rows_of(batches.selectExpr("size", "job_num", "total_jobs", "size(assets)", "assets[0].object_key")) == [

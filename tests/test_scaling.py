@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almanac.scaling.graphs import chain_origins, connected_components
 from almanac.scaling.intervals import least_in_intervals
-from almanac.scaling.joins import BROADCAST_BYTES_SETTING, sized, splittable
+from almanac.scaling.joins import BROADCAST_BYTES_SETTING, join_files, likely_matches, sized, splittable
 from almanac.scaling.ordering import (
     GROUP_ROWS_SETTING,
     Groups,
@@ -43,7 +43,9 @@ def test_ordered_measures(spark, mode):
         for key, values in groups.items()
         for index, value in enumerate(values)
     ]
-    rows = spark.createDataFrame([row[:3] for row in random.sample(expected, len(expected))], "key int, index int, value int")
+    rows = spark.createDataFrame(
+        [row[:3] for row in random.sample(expected, len(expected))], "key int, index int, value int"
+    )
     with settings(spark, mode):
         measured = Groups.of(rows, "key").in_order(
             rows,
@@ -67,6 +69,17 @@ def test_a_hot_group_is_worked_on_by_several_tasks(spark):
     assert len({task for key, _, task in tasks if key == 0}) > 2
 
 
+def test_groups_are_gathered_once_unless_one_is_hot(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS key", "id % 7 AS part")
+
+    def plan():
+        return plan_of(Groups.of(rows, "key").gather(rows).distinct().groupBy("key").count())
+
+    assert plan().count("Exchange") == 1
+    with settings(spark, {GROUP_ROWS_SETTING: "33"}):
+        assert "REPARTITION" not in plan()
+
+
 def test_first_per_limits_rows_before_the_shuffle(spark):
     plan = plan_of(first_per(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], "id"))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
@@ -74,15 +87,39 @@ def test_first_per_limits_rows_before_the_shuffle(spark):
 
 def test_a_side_is_broadcast_only_if_it_measures_small(spark):
     def plan(width):
-        return plan_of(spark.range(10).join(sized(spark.range(100).withColumn("text", F.repeat(F.lit("x"), width))), "id"))
+        return plan_of(
+            spark.range(10).join(sized(spark.range(100).withColumn("text", F.repeat(F.lit("x"), width))), "id")
+        )
 
     with settings(spark, {BROADCAST_BYTES_SETTING: "50000"}):
         assert "BroadcastHashJoin" in plan(10)
         assert "SortMergeJoin" in plan(1000)
 
 
+@SIZES
+def test_every_row_that_wants_a_file_gets_it(spark, mode):
+    files = spark.range(-500, 500).selectExpr(
+        "id", "nullif(string(id % 5), '0') AS name", "binary(string(id)) AS content"
+    )
+    wanted = spark.createDataFrame(
+        [(-7, "-2"), (3, "3"), (3, "3"), (3, "4"), (5, None), (999, "4")], "id int, name string"
+    )
+    with settings(spark, mode):
+        joined = join_files(files, wanted, ["id", "name"], lambda rows: rows.withColumn("size", F.length("content")))
+        assert rows_of(joined, "id", "content", "size") == [(-7, b"-7", 2), (3, b"3", 1), (3, b"3", 1)]
+
+
+def test_a_bitmap_passes_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("almanac.scaling.joins.BITMAP_WORDS", 256)
+    passed = {key for (key,) in rows_of(likely_matches(spark.range(50_000), spark.range(0, 50_000, 50), ["id"]))}
+    assert passed >= set(range(0, 50_000, 50))
+    assert len(passed) < 5_000
+
+
 def test_joining_a_summary_back_splits_a_hot_key(spark):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS filler")
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS filler"
+    )
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -111,12 +148,22 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 @SIZES
 def test_least_in_intervals(spark, mode):
     random = Random(0)
-    points = [(key, random.randrange(100), value) for key, size in enumerate([130, 1, 0]) for value in random.sample(range(999), size)]
+    points = [
+        (key, random.randrange(100), value)
+        for key, size in enumerate([130, 1, 0])
+        for value in random.sample(range(999), size)
+    ]
     starts = [(random.randrange(3), random.randrange(-5, 105)) for _ in range(600)]
-    intervals = [(name, key, start, random.choice([None, *range(start, 110)])) for name, (key, start) in enumerate(starts)]
+    intervals = [
+        (name, key, start, random.choice([None, *range(start, 110)])) for name, (key, start) in enumerate(starts)
+    ]
 
     def least(key, start, end):
-        inside = (value for owner, instant, value in points if owner == key and start <= instant and (end is None or instant < end))
+        inside = (
+            value
+            for owner, instant, value in points
+            if owner == key and start <= instant and (end is None or instant < end)
+        )
         return min(inside, default=None)
 
     with settings(spark, mode):

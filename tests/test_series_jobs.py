@@ -35,7 +35,8 @@ def test_loading_a_file_again_replaces_all_its_rows(spark, root, tmp_path):
             rows_of(quarantined_lines(warehouse), "object_key", "line_no", "reason"),
         )
 
-    assert load({"_a.csv": b"DATE,A\r\n1960-01-01,1.5\r\nbad,7\r\n", "b.csv": b"DATE,B\n1960-02-01,.", "c.csv": b"", "d.CSV": b""}) == (
+    readable = {"_a.csv": b"DATE,A\r\n1960-01-01,1.5\r\nbad,7\r\n", "b.csv": b"DATE,B\n1960-02-01,."}
+    assert load({**readable, "c.csv": b"", "d.CSV": b""}) == (
         [("_a.csv", date(1960, 1, 1), Decimal("1.5")), ("b.csv", date(1960, 2, 1), None)],
         [("_a.csv", 3, "malformed_line"), ("c.csv", 1, "empty_file")],
     )
@@ -71,8 +72,13 @@ def test_one_failing_payload_holds_back_its_dataset(spark, root, tmp_path):
 
 def test_delivered_copies_differ_only_in_their_header(spark, root):
     originals = {"a.csv": b"\xef\xbb\xbfDATE,1st Value,\r\nA B,\xff", "b.csv": b"\xff\n1", "c.bin": b"DATE"}
-    normalize_csv_headers(Warehouse(spark, root), frame(spark, "stored_objects", [stored(*file) for file in originals.items()]))
-    assert files_under(Path(root, "delivery", "main")) == {"a.csv": b"date,col_1st_value,col\r\nA B,\xff", "b.csv": b"\xff\n1"}
+    normalize_csv_headers(
+        Warehouse(spark, root), frame(spark, "stored_objects", [stored(*file) for file in originals.items()])
+    )
+    assert files_under(Path(root, "delivery", "main")) == {
+        "a.csv": b"date,col_1st_value,col\r\nA B,\xff",
+        "b.csv": b"\xff\n1",
+    }
 
 
 def test_normalizing_a_copy_changes_nothing(spark, awkward_dir):

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from almanac.cli import find_jobs
-from almanac.sources.ledger import CHANGE_SETS
 from almanac.schemas import SCHEMAS
 from almanac.sources.inputs import read_stream
+from almanac.sources.ledger import CHANGE_SETS
 from almanac.sources.warehouse import Warehouse
 from almanac.statements import load_statements
 from almanac.streaming.downloads import (
@@ -21,11 +21,13 @@ from almanac.streaming.downloads import (
 from almanac.streaming.imports import stream_stalled_jobs_job
 from almanac.streaming.refresh import close_newest_week, refresh_stream
 from tests.support import (
+    Stopped,
     arrow_table,
     assert_same_rows,
     at,
     dataset,
     download,
+    dying_before,
     files_under,
     finalized_snapshots,
     frame,
@@ -85,7 +87,9 @@ def test_a_week_is_published_once_it_is_complete_with_all_the_dataset_holds(spar
     assert deliver(download("a", "x", b"A")) == 0
     assert deliver(download("a", "y", b"Y"), download("a", "x", b"B", week=1)) == 1
     assert deliver(download("a", "x", b"stale", received_at=at(2)), download("a", "x", b"A", week=3)) == 2
-    close_newest_week(warehouse, catalog, products)
+    with dying_before(lambda folder: "/change_sets/" in folder), pytest.raises(Stopped):
+        close_newest_week(warehouse, catalog, products)
+    assert deliver(download("a", "x", b"still waiting", week=4)) == 3
 
     assert finalized_snapshots(warehouse) == [
         {"a/dataset/x.csv": content, "a/dataset/y.csv": b"Y"} for content in (b"A", b"B", b"A")

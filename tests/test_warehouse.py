@@ -43,7 +43,9 @@ def test_a_restarted_run_gets_back_what_it_wrote_and_what_it_found(spark, root,
 
 def test_a_write_that_fails_midway_is_never_seen(spark, root, rows):
     warehouse = Warehouse(spark, root, state=rows(("a", 1)))
-    failing = spark.range(0, 8, numPartitions=8).selectExpr("'b' AS key", "if(id < 7, id, raise_error('lost')) AS value")
+    failing = spark.range(0, 8, numPartitions=8).selectExpr(
+        "'b' AS key", "if(id < 7, id, raise_error('lost')) AS value"
+    )
     with pytest.raises(PySparkException):
         warehouse.replace(STATE, failing)
     assert rows_of(warehouse.read(STATE)) == [("a", 1)]
