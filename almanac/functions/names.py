@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +33,8 @@ def is_unsafe_key(key: str = "object_key") -> Column:
     too_long = (F.octet_length(key) > MAX_SEGMENT_BYTES) & one_char_per_byte.rlike(
         rf"(?:\A|/)[^/]{{{MAX_SEGMENT_BYTES + 1}}}"
     )
-    return F.col(key).rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00") | too_long
+    enclosed = F.concat(F.lit("/"), key, F.lit("/"))
+    return reduce(or_, (enclosed.contains(text) for text in ("//", "/./", "/../", "\0")), too_long)
 
 
 def object_path(bucket: Column | str = "bucket", key: Column | str = "object_key") -> Column:

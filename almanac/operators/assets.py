@@ -46,6 +46,6 @@ def derive_object_keys(sources: DataFrame) -> DataFrame:
 def derive_object_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listed asset its store key, flagging keys that collide or could escape the store.
 
-    One row per asset. The asset 'raw/By Area' of the dataset 'Permits' gets the key 'Permits/dataset/by_area.csv'.
+    One row per asset. The asset 'raw/By Area' of the dataset 'Rents' gets the key 'Rents/dataset/by_area.csv'.
     """
     return derive_object_keys(read_table(spark, data_dir, "asset_sources"))

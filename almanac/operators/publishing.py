@@ -41,16 +41,20 @@ def publication_times(change_sets: DataFrame) -> DataFrame:
     return change_sets.where(IS_ACCEPTED).groupBy("revision_id").agg(F.min("requested_at").alias("published_at"))
 
 
-def draft_change_sets(revisions: DataFrame, products: DataFrame, change_sets: DataFrame) -> DataFrame:
-    """A request for each finalized revision that has a product and no accepted request yet.
+def unpublished(revisions: DataFrame, change_sets: DataFrame) -> DataFrame:
+    """The revisions for which no request has been accepted."""
+    return revisions.join(publication_times(change_sets), "revision_id", "left_anti")
+
+
+def draft_change_sets(revisions: DataFrame, products: DataFrame) -> DataFrame:
+    """A request for each finalized revision that has a product.
 
     ``revisions`` needs its dataset's ``data_set_arn``. ``obstacle`` says why a request can't be made.
     The product is the one recorded on the revision, so a revision made before its dataset had a product
     is never published after the fact.
     """
     offered = revisions.where(f"finalized AND {HAS_PRODUCT}")
-    due = offered.join(publication_times(change_sets), "revision_id", "left_anti")
-    return due.join(products, "product_id", "left").withColumns(
+    return offered.join(products, "product_id", "left").withColumns(
         {
             "change_set_id": stable_id("change set", "revision_id"),
             "change_type": F.lit(CHANGE_TYPE),

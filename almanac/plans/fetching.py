@@ -109,7 +109,7 @@ def fetch_and_refresh_job(
 
     This is the job to schedule. It returns what refresh returns, and dates the run today unless told otherwise.
     """
-    warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects", "downloads")
+    warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects", "change_sets", "downloads")
     catalog, sources, products = current_tables(spark, data_dir, root, "dataset_catalog", "asset_sources", "products")
     wanted = sources.join(valid_datasets(catalog), "dataset_name", "left_semi")
     downloads = log_downloads(warehouse, wanted, run_date or datetime.now(UTC).date(), opener, policy)

@@ -11,7 +11,7 @@ from almanac.operators.assets import derive_object_keys
 from almanac.operators.catalog import valid_datasets
 from almanac.operators.fingerprints import with_checksums
 from almanac.operators.jobs import with_job_states
-from almanac.operators.publishing import HAS_PRODUCT, publication_times
+from almanac.operators.publishing import HAS_PRODUCT, publication_times, unpublished
 from almanac.operators.revisions import (
     IS_OPEN,
     finalize_when_ready,
@@ -61,11 +61,12 @@ def resume_refresh(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     progress = import_progress(of_revisions(jobs, newest), warehouse.read(JOB_EVENTS), copies)
     checked = checkpoint(finalize_when_ready(newest, progress))
     record_finalized(warehouse, checked)
-    publish(warehouse, checked, products)
+    earlier_requests = warehouse.read_before_run(CHANGE_SETS)
+    publish(warehouse, unpublished(checked, earlier_requests), products)
 
     outcomes = (
         checked.join(unfinished.groupBy("revision_id").agg(F.count("*").alias("n_redone")), "revision_id", "left")
-        .join(publication_times(warehouse.read_before_run(CHANGE_SETS)), "revision_id", "left")
+        .join(publication_times(earlier_requests), "revision_id", "left")
         .join(products, "product_id", "left")
         .fillna(0, ["n_redone"])
         .withColumns({"n_assets": F.col("n_imported"), "outcome": first_label(RESUME_ENDS, "published")})

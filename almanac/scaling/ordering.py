@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from almanac.session import checkpoint
+from almanac.scaling.joins import sized
+from almanac.session import checkpoint, task_count
 
 GROUP_ROWS_SETTING = "spark.almanac.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
@@ -151,27 +152,31 @@ class Groups:
 
     def _in_slices(self, rows: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
         """Cut the sorted rows into even slices, work on each alone and pass one summary row between them."""
+        n_slices = task_count(rows.sparkSession)
         # Range boundaries are sampled, so the slices must be fixed before two branches read them.
         sliced = checkpoint(
-            rows.repartitionByRange(*self.keys, *order).withColumn("_slice", F.spark_partition_id())
+            rows.repartitionByRange(n_slices, *self.keys, *order).withColumn("_slice", F.spark_partition_id())
         )
         slice_keys = [*self.keys, "_slice"]
-        within_slice = Window.partitionBy(*slice_keys).orderBy(*order)
-        across_slices = Window.partitionBy(*self.keys).orderBy("_slice")
-        carried = {name: f"_carried_{name}" for name in measures}
-
-        summaries = sliced.groupBy(*slice_keys).agg(
-            *(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items())
-        )
-        carries = summaries.select(
-            *slice_keys,
-            *(measure.carry(F.col(name), across_slices).alias(carried[name]) for name, measure in measures.items()),
-        )
+        window = Window.partitionBy(*slice_keys).orderBy(*order)
         return (
-            sliced.withColumns({name: measure.within(within_slice) for name, measure in measures.items()})
-            .join(carries, slice_keys)
+            sliced.repartitionById(n_slices, "_slice")
+            .withColumns({name: measure.within(window) for name, measure in measures.items()})
+            .join(sized(checkpoint(self._carries(sliced, order, measures))), slice_keys, "left")
             .withColumns(
-                {name: measure.combine(F.col(name), F.col(carried[name])) for name, measure in measures.items()}
+                {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
             )
             .select(*rows.columns, *measures)
         )
+
+    def _carries(self, sliced: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+        """What each part of a cut group receives from the others. A slice holds at most two such parts."""
+        across_slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        carried = (measure.carry(F.col(name), across_slices).alias(name) for name, measure in measures.items())
+        return (
+            sliced.groupBy(*self.keys, "_slice")
+            .agg(*(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()))
+            .withColumns({"_carried": F.struct(*carried), "_n_parts": F.count("*").over(_whole(across_slices))})
+            .where("_n_parts > 1")
+            .select(*self.keys, "_slice", "_carried")
+        )

@@ -1,7 +1,4 @@
-"""Do the delivered files hold what their documentation promises: the named series, monthly, from the stated start?
-
-Each file is summed up where it is read, so neither its bytes nor its lines are shuffled for the answer.
-"""
+"""Do the delivered files hold what their documentation promises: the named series, monthly, from the stated start?"""
 
 from __future__ import annotations
 
@@ -24,6 +21,7 @@ from almanac.functions.times import month_number
 from almanac.operators.assets import current_sources
 from almanac.operators.payloads import latest_payloads
 from almanac.schemas import ASSET
+from almanac.series.reading import decode_files, delivered_files
 from almanac.sources.ledger import current_tables
 
 # Where a series starts if its source states nothing else.
@@ -40,17 +38,16 @@ NAME_VERDICTS = {
 
 
 def check_series(downloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """A series passes if it starts as documented and has one value on the first of every month since."""
-    payloads = latest_payloads(
-        downloads,
-        text=file_text(),
-        series_id=header_series_id("text"),
-        n_lines=count_data_lines("text"),
-        summary=using(observation_lines("text"), _summary),
-    )
+    """A series passes if it starts as documented and has one value on the first of every month since.
+
+    Each file is summed up within its row, after the files have been dealt out. The latest run lies in a few splits of
+    the log, and parsing costs far more than the shuffle that spreads it.
+    """
     span = month_number("last_date") - month_number("first_date") + 1
     return (
-        payloads.where("series_id IS NOT NULL")
+        decode_files(delivered_files(downloads))
+        .where("series_id IS NOT NULL")
+        .withColumns({"n_lines": count_data_lines("text"), "summary": using(observation_lines("text"), _summary)})
         .select(*ASSET, "series_id", "n_lines", "summary.*")
         .join(current_sources(sources).select(*ASSET, "first_month"), ASSET, "left")
         .withColumns(

@@ -75,11 +75,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy every core, and no fewer than the session gives a shuffle."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores. For small rows that each cause much work, which Spark would pack into few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -92,11 +92,8 @@ class Warehouse:
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, root: str | None, run_id: str | None, *tables: str) -> Warehouse:
-        """A warehouse that inherits the named input tables.
-
-        With a ``root``, tables that the folder lacks start out empty, as they do in a new installation.
-        """
-        present = [name for name in tables if root is None or has_table(spark, data_dir, name)]
+        """A warehouse that inherits the named input tables. Any that the folder lacks start out empty."""
+        present = [name for name in tables if has_table(spark, data_dir, name)]
         return cls(spark, root, run_id, **{name: read_table(spark, data_dir, name) for name in present})
 
     def for_run(self, run_id: str) -> Warehouse:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from dataclasses import dataclass
 from functools import partial
-from http.client import HTTPException, IncompleteRead
+from http.client import IncompleteRead
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -104,7 +104,7 @@ def try_request(
         started = time.monotonic()
         try:
             record.update(content=opener(request, attempt, policy.timeout_seconds), http_status=200)
-        except (OSError, HTTPException, ValueError) as error:
+        except Exception as error:
             record.update(error=str(error), http_status=error.code if isinstance(error, HTTPError) else None)
         tries.append({**record, "elapsed_ms": int((time.monotonic() - started) * 1000)})
         if "content" in record:

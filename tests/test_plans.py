@@ -22,7 +22,6 @@ def shuffled_columns(result):
         "approx_fetch_quantiles",
         "asset_freshness",
         "asset_version_history",
-        "check_series",
         "check_series_names",
         "detect_changes",
         "fetch_outage_streaks",

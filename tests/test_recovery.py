@@ -9,6 +9,7 @@ from almanac.plans.catalog_edits import REJECTED_EDITS, apply_catalog_edits_job
 from almanac.plans.imports import import_assets_job
 from almanac.plans.purge import purge_abandoned_revisions_job
 from almanac.plans.recovery import recover_unpublished_changes_job, resume_refresh_job
+from almanac.plans.refresh import refresh_job
 from almanac.plans.release import UNPUBLISHABLE, build_change_sets_job, finalize_revisions_job
 from almanac.plans.repair import repair_store_objects_job
 from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
@@ -206,6 +207,21 @@ def test_a_new_purge_finishes_one_that_was_stopped(spark, root, tmp_path, table)
         assert [row[0] for row in rows_of(warehouse.read(kept))] == ["good", "newest"]
 
 
+def test_a_refresh_after_a_purge_does_not_publish_inherited_revisions_again(spark, root, tmp_path):
+    tables = {
+        "dataset_catalog": [dataset("a")],
+        "products": [product()],
+        "downloads": [download("a", "x", b"X")],
+        "stored_objects": [stored("a/dataset/x.csv", b"X")],
+        "revisions": [revision("r", "a")],
+        "change_sets": [{"revision_id": "r", "change_set_id": "c", "requested_at": at(0)}],
+    }
+    data_dir = write_tables(tmp_path / "in", tables)
+    purge_abandoned_revisions_job(spark, data_dir, root)
+    assert rows_of(refresh_job(spark, data_dir, root), "outcome") == [("up_to_date",)]
+    assert rows_of(opened(spark, data_dir, root).read(CHANGE_SETS), "change_set_id") == [("c",)]
+
+
 def test_applying_the_edits_again_changes_nothing(spark, root, awkward_dir):
     once = apply_catalog_edits_job(spark, awkward_dir, root)
     assert_same_rows(apply_catalog_edits_job(spark, awkward_dir, root), once)
