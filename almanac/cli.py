@@ -30,6 +30,11 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _OPTION_TYPES = {str: str, int: int, float: float, Decimal: Decimal, date: date.fromisoformat, datetime: _instant}
 
 
@@ -67,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
+        command.add_argument("--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
         _add_options(command, job)
         command.set_defaults(job=job)
     return parser
@@ -74,8 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
-    result = job(build_session(), **options)
+    job, output, settings = options.pop("job"), options.pop("output"), dict(options.pop("conf") or ())
+    result = job(build_session(settings=settings), **options)
     if output:
         result.write.parquet(output)
     else:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions.arrays import using
 from almanac.functions.labels import first_label
 from almanac.functions.names import REVISIONS_FOLDER
 from almanac.operators.publishing import CHANGE_TYPE, HAS_PRODUCT, IS_ACCEPTED, publication_times
@@ -77,7 +78,7 @@ def parse_details(details: str = "details") -> Column:
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     is_one_value = F.json_array_length(F.concat(F.lit("["), details, F.lit("]"))) == 1
-    return F.when(is_one_value & (envelope["seal"] == seal), envelope["body"])
+    return F.when(is_one_value, using(envelope, lambda parsed: F.when(parsed["seal"] == seal, parsed["body"])))
 
 
 def audit_change_sets(change_sets: DataFrame, revisions: DataFrame, products: DataFrame) -> DataFrame:

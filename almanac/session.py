@@ -23,8 +23,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
+# Applied only to sessions that ``build_session`` starts.
 SESSION_DEFAULTS = {
-    **RUNTIME_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # A stream checkpoints in every batch. Let Spark drop those that nothing refers to any more.
@@ -37,9 +37,11 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for tables whose cells are whole files."""
+    """Start a session tuned for tables whose cells are whole files. ``settings`` override the defaults."""
     builder = SparkSession.builder.appName("almanac").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_runtime_defaults(spark)
+    return spark
 
 
 def apply_runtime_defaults(spark: SparkSession) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property, reduce
@@ -22,6 +23,9 @@ from almanac.scaling.joins import splittable
 from almanac.session import apply_runtime_defaults, new_folder
 from almanac.sources.inputs import has_table, literal_path, read_table
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+"""Picks rows by their key alone, so that it can run before the upserts are merged."""
+
 MAX_PENDING_UPSERTS = 16
 
 # The modes of a commit: it adds to the table, is the whole table, or stands for all upserts before it.
@@ -68,6 +72,10 @@ class _Commit(NamedTuple):
         return self.name.partition("@")[0]
 
 
+def _all_keys(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Warehouse:
     """The output tables under one root, as one run reads and writes them.
 
@@ -115,15 +123,15 @@ class Warehouse:
     def run_has_written(self, table: Table) -> bool:
         return any(commit.run_id == self.run_id for commit in self._commits(table))
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, only: KeyFilter = _all_keys) -> DataFrame:
         """The table as it stands."""
-        return self._merged(table, self._commits(table))
+        return self._merged(table, self._commits(table), only)
 
-    def read_before_run(self, table: Table) -> DataFrame:
+    def read_before_run(self, table: Table, only: KeyFilter = _all_keys) -> DataFrame:
         """The table as this run found it, which is the same however often the run is restarted."""
         commits = self._commits(table)
         own = [index for index, commit in enumerate(commits) if commit.run_id == self.run_id]
-        return self._merged(table, commits[: own[0]] if own else commits)
+        return self._merged(table, commits[: own[0]] if own else commits, only)
 
     def written(self, table: Table) -> DataFrame | None:
         """What this run has already written to the table, if anything."""
@@ -136,7 +144,7 @@ class Warehouse:
         if table.key and table.compact:
             upserts = [commit for commit in _live(self._commits(table)) if commit.mode != _FULL]
             if len(upserts) > MAX_PENDING_UPSERTS:
-                folded = self._newest_rows(table, self._scan(table, upserts), upserts[1:])
+                folded = self._newest_rows(table, self._scan(table, upserts), upserts[1:], _all_keys)
                 self._commit(table, folded, _FOLDED, f"upto{upserts[-1].number}")
         return saved
 
@@ -176,7 +184,7 @@ class Warehouse:
         )
         return rows.select(*table.struct.names, "commit") if table.partition_by else rows
 
-    def _merged(self, table: Table, commits: list[_Commit]) -> DataFrame:
+    def _merged(self, table: Table, commits: list[_Commit], only: KeyFilter) -> DataFrame:
         live = _live(commits)
         layers = [self._scan(table, live)] if live else []
         upserts = live[1:]
@@ -186,11 +194,12 @@ class Warehouse:
         if not layers:
             nulls = ", ".join(f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.struct)
             return self.spark.sql(f"SELECT {nulls} WHERE false")
-        return self._newest_rows(table, reduce(DataFrame.unionByName, layers), upserts)
+        return self._newest_rows(table, reduce(DataFrame.unionByName, layers), upserts, only)
 
-    def _newest_rows(self, table: Table, rows: DataFrame, upserts: list[_Commit]) -> DataFrame:
+    def _newest_rows(self, table: Table, rows: DataFrame, upserts: list[_Commit], only: KeyFilter) -> DataFrame:
+        rows = only(rows)
         if table.key and upserts:
-            newest = self._scan(table, upserts).groupBy(*table.key).agg(F.max("commit").alias("_newest"))
+            newest = only(self._scan(table, upserts)).groupBy(*table.key).agg(F.max("commit").alias("_newest"))
             rows = rows.join(splittable(newest), list(table.key), "left")
             rows = rows.where("_newest IS NULL OR commit = _newest")
         return rows.select(*table.struct.names)

@@ -64,7 +64,7 @@ def stream_object_index(warehouse: Warehouse, downloads: DataFrame, interval: st
 
 def _index_tries(warehouse: Warehouse, batch: DataFrame) -> None:
     batch = checkpoint(batch)
-    tries = batch.unionByName(touched_by(warehouse.read_before_run(RECENT_TRIES), batch, ASSET))
+    tries = batch.unionByName(warehouse.read_before_run(RECENT_TRIES, touched_by(batch, ASSET)))
     successes = tries.where("etag IS NOT NULL").select(*ASSET, "fetched_at", "download_id")
     moment = "struct(fetched_at, download_id)"
     newest = last_per(successes, ASSET, "fetched_at", "download_id").selectExpr(*ASSET, f"{moment} AS newest")
@@ -107,7 +107,7 @@ def _count_tries(warehouse: Warehouse, batch: DataFrame) -> None:
         "bigint(failed) AS n_failed",
         "bigint(http_status <=> 429) AS n_throttled",
     )
-    earlier = touched_by(warehouse.read_before_run(ERROR_RATES), added, ERROR_RATES.key)
+    earlier = warehouse.read_before_run(ERROR_RATES, touched_by(added, ERROR_RATES.key))
     windows = (
         earlier.drop("failure_rate")
         .unionByName(added)
@@ -130,7 +130,7 @@ def stream_series_table(warehouse: Warehouse, downloads: DataFrame, interval: st
 def _replace_series(warehouse: Warehouse, batch: DataFrame) -> None:
     screened = checkpoint(_screened(batch))
     usable = screened.where("reason IS NULL").select(*CURRENT_SNAPSHOTS.struct.names)
-    held = touched_by(warehouse.read_before_run(CURRENT_SNAPSHOTS), usable, ["series_id"])
+    held = warehouse.read_before_run(CURRENT_SNAPSHOTS, touched_by(usable, ["series_id"]))
     contenders = usable.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
     newer = last_per(contenders, ["series_id"], "fetched_at", "download_id", "is_held").where("NOT is_held")
     files = with_logged_content(warehouse.write(CURRENT_SNAPSHOTS, newer), batch)

@@ -29,7 +29,8 @@ REVISION_PROGRESS = Table(
 
 _ALERT = "job_id string, deadline timestamp, n_polls bigint, last_state string, ended_at timestamp"
 POLLS = Table("polls", "job_id string, seq bigint, observed_at timestamp, state string")
-JOB_DEADLINES = Table("job_deadlines", f"{_ALERT}, last_seen_at timestamp", key=("job_id",))
+# The jobs that haven't ended in time so far. Each is stalled as soon as the clock passes its deadline.
+WATCHED_JOBS = Table("watched_jobs", _ALERT)
 STALLED_JOBS = Table("stalled_jobs", _ALERT)
 
 
@@ -49,9 +50,10 @@ def stream_revision_progress(
 
 
 def _update_progress(jobs: DataFrame, warehouse: Warehouse, batch: DataFrame) -> None:
-    decided = jobs.join(warehouse.write(JOB_STATES, checkpoint(batch)), "job_id", "left_semi")
-    affected = touched_by(jobs, decided, ["revision_id"])
-    warehouse.write(REVISION_PROGRESS, _progress(affected, warehouse.read(JOB_STATES)))
+    decided = jobs.transform(touched_by(warehouse.write(JOB_STATES, checkpoint(batch)), ["job_id"]))
+    affected = checkpoint(jobs.select("job_id", "revision_id").transform(touched_by(decided, ["revision_id"])))
+    states = warehouse.read(JOB_STATES, touched_by(affected, ["job_id"]))
+    warehouse.write(REVISION_PROGRESS, _progress(affected, states))
 
 
 def _progress(jobs: DataFrame, states: DataFrame) -> DataFrame:
@@ -75,11 +77,19 @@ def stream_stalled_jobs(warehouse: Warehouse, events: DataFrame, interval: str |
 
 def _update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
     arrived = warehouse.write(POLLS, batch)
-    polls = arrived.unionByName(touched_by(warehouse.read_before_run(POLLS), arrived, ["job_id"]))
+    polls = arrived.unionByName(warehouse.read_before_run(POLLS, touched_by(arrived, ["job_id"])))
+    silent = warehouse.read_before_run(WATCHED_JOBS).join(arrived.select("job_id").distinct(), "job_id", "left_anti")
+    not_in_time = _deadlines(polls).where("ended_at IS NULL OR ended_at > deadline")
+    watched = warehouse.replace(WATCHED_JOBS, silent.unionByName(not_in_time).hint("rebalance"))
+    clock = warehouse.read(POLLS).select(F.max("observed_at")).scalar()
+    warehouse.replace(STALLED_JOBS, watched.where(F.col("deadline") < clock))
+
+
+def _deadlines(polls: DataFrame) -> DataFrame:
+    """Each job's deadline, what it reported until then, and when it ended."""
     deadlines = polls.groupBy("job_id").agg(F.expr(f"min(observed_at) + {RUN_LIMIT} AS deadline"))
     in_time = "FILTER (WHERE observed_at <= deadline)"
-    warehouse.write(
-        JOB_DEADLINES,
+    return (
         polls.distinct()
         .join(splittable(deadlines), "job_id")
         .groupBy("job_id", "deadline")
@@ -87,13 +97,8 @@ def _update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
             F.expr(f"count(*) {in_time} AS n_polls"),
             F.expr(f"max_by(state, struct(observed_at, seq)) {in_time} AS last_state"),
             F.expr(f"min(observed_at) FILTER (WHERE {IS_TERMINAL}) AS ended_at"),
-            F.expr("max(observed_at) AS last_seen_at"),
-        ),
+        )
     )
-    jobs = warehouse.read(JOB_DEADLINES)
-    clock = jobs.select(F.max("last_seen_at")).scalar()
-    not_in_time = jobs.where("ended_at IS NULL OR ended_at > deadline")
-    warehouse.replace(STALLED_JOBS, not_in_time.where(F.col("deadline") < clock))
 
 
 def stream_revision_progress_job(

@@ -39,7 +39,7 @@ def stream_publication_watch(
 
 def _update_status(warehouse: Warehouse, batch: DataFrame) -> None:
     arrived = warehouse.write(PUBLICATION_EVENTS, batch)
-    events = arrived.unionByName(touched_by(warehouse.read_before_run(PUBLICATION_EVENTS), arrived, ["revision_id"]))
+    events = arrived.unionByName(warehouse.read_before_run(PUBLICATION_EVENTS, touched_by(arrived, ["revision_id"])))
     revisions = events.where("created_at IS NOT NULL").select("revision_id", "dataset_name", "created_at").distinct()
     requests = events.where("requested_at IS NOT NULL").drop("dataset_name", "created_at").distinct()
     timely = (

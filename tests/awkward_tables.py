@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from datetime import date, timedelta
 from decimal import Decimal
-from itertools import cycle
+from itertools import accumulate, cycle
 from random import Random
 
 from tests.support import Row, at, dataset, download, friday, md5, multipart, product, revision, stored
@@ -311,4 +311,19 @@ def _history(random: Random) -> list[Row]:
                 }
                 for _ in range(random.randint(1, 3))
             ]
-    return _with_ids(random, "obs_id", rows)
+    return _with_ids(random, "obs_id", rows + _borderline_series())
+
+
+def _borderline_series() -> list[Row]:
+    """A series with a spread of 1, and jumps of exactly eight spreads and of a hair more."""
+    changes = map(Decimal, ["-1", "1"] * 6 + ["0", "8", "-8", "8.0001", "-8.0001"])
+    return [
+        {
+            "dataset_name": "a",
+            "series_id": "borderline",
+            "released_on": date(2023, 6, 30),
+            "obs_date": date(2018 + month // 12, month % 12 + 1, 1),
+            "value": value,
+        }
+        for month, value in enumerate(accumulate(changes, initial=Decimal("99999999999000.0001")))
+    ]

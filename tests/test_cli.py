@@ -17,6 +17,7 @@ def test_options_are_read_by_their_types():
     noon = datetime(2024, 2, 1, 12, tzinfo=UTC)
     assert parse(["published_assets_as_of", "in", "--moment", "2024-02-01T12:00"]).moment == noon
     assert parse(["refresh", "in", "--run-id", "week-14"]).run_id == "week-14"
+    assert parse(["refresh", "in", "--conf", "a=b=c", "--conf", "d="]).conf == [("a", "b=c"), ("d", "")]
 
 
 def test_every_job_is_described_and_listed():

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from almanac.session import shared_folder
 from almanac.sources.warehouse import Table, Warehouse
+from almanac.streaming.batches import touched_by
 from tests.support import rows_of
 
 SCHEMA = "key string, value int"
@@ -32,6 +33,13 @@ def test_new_rows_replace_all_earlier_rows_of_their_key(spark, root, rows):
     assert rows_of(warehouse.read(STATE)) == [("a", 4), ("b", 3), ("b", 3), ("c", 6), ("c", 7)]
 
 
+def test_reading_some_keys_gives_their_newest_rows(spark, root, rows):
+    warehouse = Warehouse(spark, root, state=rows(("a", 1), ("b", 2), ("c", 3)))
+    warehouse.write(STATE, rows(("a", 4), ("c", 5)))
+    some = touched_by(rows(("a", 0), ("a", 0), ("b", 0), ("z", 0)), ["key"])
+    assert rows_of(warehouse.read(STATE, some)) == [("a", 4), ("b", 2)]
+
+
 def test_a_restarted_run_gets_back_what_it_wrote_and_what_it_found(spark, root, rows):
     Warehouse(spark, root, "first").write(LOG, rows(("a", 1)))
     Warehouse(spark, root, "second").write(LOG, rows(("b", 2)))
