@@ -19,8 +19,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
-    # One cell holds a whole file, and the Parquet reader buffers a batch of cells at a time.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # One cell holds a whole file, and the Parquet reader buffers a batch of cells, which must stay well under 2 GiB.
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
 }
 
 # Applied only to sessions that ``build_session`` starts.
@@ -29,6 +29,11 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # A stream checkpoints in every batch. Let Spark drop those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember an id for every download or job, which is more than an executor's heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One refresh generates more classes than the default keeps, so each batch of a stream would compile them all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.

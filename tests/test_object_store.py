@@ -3,6 +3,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from almanac.sources import object_files
@@ -49,6 +50,19 @@ def test_a_failed_write_is_reported_and_leaves_nothing_behind(spark, tmp_path):
     assert files_under(tmp_path) == {"main/free": b"1"}
 
 
+def test_a_task_that_is_lost_after_writing_is_safely_repeated(spark, tmp_path):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield batch
+
+    writes = write_files(objects(spark, FILES), str(tmp_path))
+    receipts = writes.mapInArrow(lose_first_attempt, writes.schema)
+    assert rows_of(receipts) == sorted(("main", key, None) for key in FILES)
+    assert files_under(tmp_path) == {f"main/{key}": content for key, content in FILES.items()}
+
+
 def test_listing_goes_on_when_tasks_run_out_of_budget(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(object_files, "_FOLDERS_IN_FIRST_PASS", 1)
     monkeypatch.setattr(object_files, "_FOLDERS_PER_TASK", 1)

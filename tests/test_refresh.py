@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from almanac.operators.batches import batch_assets
+from almanac.operators.changes import detect_changes_job
 from almanac.plans.backfill import backfill_refresh_job
 from almanac.plans.imports import take_snapshot
 from almanac.plans.refresh import first_publication_job, refresh_job
@@ -73,6 +74,16 @@ def test_a_changed_dataset_is_stored_revised_and_published_once(spark, root, inp
     }
 
 
+def test_a_flipped_bit_anywhere_in_a_file_is_a_change(spark, inputs):
+    # A made-up file, and one damaged copy of it per byte.
+    file = b"DATE,A\r\n2020-01-01,1\n"
+    copies = {str(at): file[:at] + bytes([file[at] ^ 1]) + file[at + 1 :] for at in range(len(file))}
+    log = [download("a", name, content) for name, content in {**copies, "intact": file}.items()]
+    data_dir = inputs(log, stored_objects=[stored(f"a/dataset/{row['asset_name']}.csv", file) for row in log])
+    labels = dict(rows_of(detect_changes_job(spark, data_dir), "asset_name", "change_type"))
+    assert labels == {**dict.fromkeys(copies, "modified"), "intact": "unchanged"}
+
+
 def test_going_back_to_earlier_content_is_a_change_even_within_a_day(spark, root, inputs):
     for content in (b"A", b"B", b"A"):
         assert rows_of(refresh_job(spark, inputs([download("a", "x", content)]), root), "outcome") == [("published",)]
