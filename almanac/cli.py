@@ -65,6 +65,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="almanac", description=almanac.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
@@ -79,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, then write its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, output, settings = options.pop("job"), options.pop("output"), dict(options.pop("conf") or ())
     result = job(build_session(settings=settings), **options)

@@ -23,6 +23,8 @@ DURATION_MODEL = Table("duration_model", "fixed_seconds double, seconds_per_asse
 
 
 class DurationModel(NamedTuple):
+    """The fitted times. Without any case to learn from, all are zero."""
+
     fixed_seconds: float = 0.0
     seconds_per_asset: float = 0.0
     seconds_per_mebibyte: float = 0.0

@@ -9,6 +9,7 @@ from almanac.functions.digests import stable_id
 from almanac.functions.names import REVISIONS_FOLDER
 from almanac.functions.times import utc_date
 from almanac.operators.jobs import job_assets, job_counts, with_job_states
+from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups, last_per, running_min
 from almanac.schemas import REVISION_ASSET
 from almanac.sources.ledger import current_tables
@@ -97,7 +98,7 @@ def finalize_when_ready(revisions: DataFrame, progress: DataFrame) -> DataFrame:
 
 def of_revisions(rows: DataFrame, revisions: DataFrame) -> DataFrame:
     """The rows that belong to one of the revisions."""
-    return rows.join(revisions.select("revision_id"), "revision_id", "left_semi")
+    return rows.join(splittable(revisions.select("revision_id")), "revision_id", "left_semi")
 
 
 def latest_revision_status(catalog: DataFrame, revisions: DataFrame) -> DataFrame:

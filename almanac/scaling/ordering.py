@@ -85,6 +85,7 @@ def position() -> Measure:
 
 
 def group_size() -> Measure:
+    """The number of rows in the whole group."""
     return Measure(
         within=lambda window: F.count("*").over(_whole(window)),
         summary=lambda _: F.count("*"),

@@ -97,6 +97,7 @@ def dataset_monthly_totals(values: DataFrame) -> DataFrame:
 
 
 def archived_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``monthly_values`` of the input folder's archive."""
     return monthly_values(read_table(spark, data_dir, "series_history"))
 
 

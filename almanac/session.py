@@ -36,7 +36,7 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One refresh generates more classes than the default keeps, so each batch of a stream would compile them all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -50,6 +50,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def apply_runtime_defaults(spark: SparkSession) -> None:
+    """Set those of the ``RUNTIME_DEFAULTS`` that the session leaves unset."""
     for name, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

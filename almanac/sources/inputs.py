@@ -25,6 +25,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as the folder holds it, with its declared schema."""
     apply_runtime_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(data_dir)}/{name}.parquet")
 

@@ -39,4 +39,5 @@ def current_table(spark: SparkSession, data_dir: str, root: str | None, name: st
 
 
 def current_tables(spark: SparkSession, data_dir: str, root: str | None, *names: str) -> list[DataFrame]:
+    """``current_table`` for each of the names, in their order."""
     return [current_table(spark, data_dir, root, name) for name in names]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property, reduce
@@ -55,6 +55,11 @@ class Table:
     def struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    def columns(self, present: Collection[str] | None = None) -> list[str]:
+        """SQL expressions that select the table's columns in its types. Any that aren't ``present`` are null."""
+        sources = {name: f"`{name}`" if present is None or name in present else "NULL" for name in self.struct.names}
+        return [f"cast({sources[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.struct]
+
 
 class _Commit(NamedTuple):
     number: str
@@ -163,8 +168,7 @@ class Warehouse:
         commit = next((done for done in commits if (done.mode, done.name) == (mode, name)), None)
         if commit is None:
             commit = _Commit(f"{_last_number(commits) + 1:09d}", mode, name, uuid.uuid4().hex[:8])
-            typed = (f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.struct)
-            writer = rows.selectExpr(*typed).write.options(**_WRITE_OPTIONS)
+            writer = rows.selectExpr(*table.columns()).write.options(**_WRITE_OPTIONS)
             writer.parquet(self._folder(table, commit), partitionBy=list(table.partition_by) or None)
         return self._scan(table, [commit]).drop("commit")
 
@@ -189,11 +193,11 @@ class Warehouse:
         layers = [self._scan(table, live)] if live else []
         upserts = live[1:]
         if table.name in self.inherited and not (live and live[0].mode == _FULL):
-            layers.append(self.inherited[table.name].to(table.struct).withColumn("commit", F.lit("")))
+            inherited = self.inherited[table.name]
+            layers.append(inherited.selectExpr(*table.columns(inherited.columns), "'' AS commit"))
             upserts = live
         if not layers:
-            nulls = ", ".join(f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.struct)
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
+            return self.spark.sql(f"SELECT {', '.join(table.columns(present=()))} WHERE false")
         return self._newest_rows(table, reduce(DataFrame.unionByName, layers), upserts, only)
 
     def _newest_rows(self, table: Table, rows: DataFrame, upserts: list[_Commit], only: KeyFilter) -> DataFrame:

@@ -45,6 +45,8 @@ _TRY = pa.schema(
 
 @dataclass(frozen=True)
 class FetchPolicy:
+    """How often, how patiently and how many at a time sources are tried."""
+
     attempts: int = 5
     pause_seconds: float = 0.2
     """How much longer each pause is than the one before. The first retry follows at once."""

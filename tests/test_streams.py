@@ -13,9 +13,11 @@ from almanac.sources.ledger import CHANGE_SETS
 from almanac.sources.warehouse import Warehouse
 from almanac.statements import load_statements
 from almanac.streaming.downloads import (
+    ASSET_INDEX,
     LATE_TRIES,
     UNUSABLE_SNAPSHOTS,
     stream_fetch_error_rates_job,
+    stream_object_index,
     stream_series_table_job,
 )
 from almanac.streaming.imports import stream_stalled_jobs_job
@@ -50,12 +52,14 @@ STREAMS = {
 
 
 def arrive(data_dir, name, table):
-    """Add a file to an input table, dated after those it has."""
+    """Add a file to an input table, dated after those it has. It is hidden from streams until it is whole."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(table, folder / f"{number}.parquet")
-    os.utime(folder / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+    hidden = folder / "_arriving"
+    pq.write_table(table, hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -97,6 +101,27 @@ def test_a_week_is_published_once_it_is_complete_with_all_the_dataset_holds(spar
     assert files_under(Path(root, "store", "main")) == {"a/dataset/x.csv": b"A", "a/dataset/y.csv": b"Y"}
 
 
+def test_a_running_stream_keeps_its_table_current(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr("almanac.sources.warehouse.MAX_PENDING_UPSERTS", 1)
+    warehouse = Warehouse(spark, root)
+    arrive(tmp_path, "downloads", arrow_table("downloads", [download("a", "quiet", b"")]))
+    query = stream_object_index(warehouse, read_stream(spark, str(tmp_path), "downloads"), interval="1 second")
+
+    def index_after(content, week):
+        arrive(tmp_path, "downloads", arrow_table("downloads", [download("a", "x", content, week)]))
+        # The first call may return on a look for new files that began before this one arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return rows_of(warehouse.read(ASSET_INDEX), "asset_name", "size", "failures_since")
+
+    try:
+        assert index_after(None, week=1) == [("quiet", 0, 0), ("x", None, 1)]
+        assert index_after(b"late", week=0) == [("quiet", 0, 0), ("x", 4, 1)]
+        assert index_after(b"newest", week=2) == [("quiet", 0, 0), ("x", 6, 0)]
+    finally:
+        query.stop()
+
+
 def test_a_silent_job_raises_an_alert_that_a_late_poll_withdraws(spark, root, tmp_path):
     def alerts_after(job_id, seconds, state):
         poll = {"job_id": job_id, "seq": seconds, "observed_at": at(0, seconds), "state": state}
