@@ -18,6 +18,10 @@ from almanac.session import build_session
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = tuple(
+    f"almanac.{name}" for name in ("models", "operators", "plans", "reports", "series", "sources", "streaming")
+)
+
 _OPTION_HELP = {
     "root": "the folder that holds the store and all tables written by jobs",
     "run_id": "names this run's writes; give the id of a stopped run to finish it",
@@ -38,13 +42,14 @@ def _setting(text: str) -> tuple[str, str]:
 _OPTION_TYPES = {str: str, int: int, float: float, Decimal: Decimal, date: date.fromisoformat, datetime: _instant}
 
 
-def find_jobs() -> dict[str, Job]:
-    """The package's jobs by name. A job is a function ``<name>_job(spark, data_dir, ...)``."""
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
+    """The packages' jobs by name. A job is a function ``<name>_job(spark, data_dir, ...)``."""
     jobs = {}
-    for found in pkgutil.walk_packages(almanac.__path__, "almanac."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if name.endswith("_job"):
-                jobs[name.removesuffix("_job")] = function
+    for package in packages:
+        for found in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                if name.endswith("_job"):
+                    jobs[name.removesuffix("_job")] = function
     return dict(sorted(jobs.items()))
 
 
@@ -64,11 +69,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="almanac", description=almanac.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -79,9 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     """Run one job, then write its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, output, settings = options.pop("job"), options.pop("output"), dict(options.pop("conf") or ())
     result = job(build_session(settings=settings), **options)
     if output:
