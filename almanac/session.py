@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 # Applied to any session the jobs run in, unless its owner chose a value.
@@ -40,6 +43,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The (application, folder) pairs that ``require_shared`` has passed.
+_known_shared: set[tuple[str, str]] = set()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for tables whose cells are whole files. ``settings`` override the defaults."""
@@ -64,14 +70,46 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="almanac-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
+    require_shared(spark, folder)
     return folder.rstrip("/")
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail if a cluster is given a ``file:`` folder that its executors don't see, where their output would be lost."""
+    known = (spark.sparkContext.applicationId, folder)
+    if _is_local(spark) or known in _known_shared:
+        return
+    probe = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/probe-{uuid.uuid4().hex}")
+    files = probe.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getUri().getScheme() == "file":
+        try:
+            # One marker per core, so that every executor gets one to read.
+            for number in range(spark.sparkContext.defaultParallelism):
+                marker = files.create(probe.suffix(f"/{number}"))
+                marker.writeBytes("shared")
+                marker.close()
+            spark.read.text(literal_path(probe.toString())).collect()
+        except (Py4JJavaError, PySparkException) as error:
+            raise RuntimeError(f"{folder} must be mounted on every executor.") from error
+        finally:
+            files.delete(probe, True)
+    _known_shared.add(known)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take its brackets and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from almanac.schemas import SCHEMAS
-from almanac.session import apply_runtime_defaults
-
-
-def literal_path(path: str) -> str:
-    """A path for Spark's readers, which would otherwise take its brackets and stars for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+from almanac.session import apply_runtime_defaults, literal_path
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -32,9 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of the files that arrive in it, oldest first."""
-    apply_runtime_defaults(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern. A plain path would have to be a folder.
-    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+    return stream_reader(spark, SCHEMAS[name], files_per_batch).parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+
+
+def stream_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes at most ``files_per_batch`` at a time."""
+    apply_runtime_defaults(spark)
+    reader = spark.readStream.schema(schema)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

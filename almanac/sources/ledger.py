@@ -1,4 +1,4 @@
-"""The input tables that jobs go on to change: the catalog, the download log and the record of revisions.
+"""The input tables that jobs go on to change: the catalog, the download log, the archive and the record of revisions.
 
 Jobs never write to the input folder. Their changes go to warehouse tables of the same names, and ``current_tables``
 reads the two together.
@@ -9,25 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.schemas import REVISION_ASSET, SCHEMAS
-from almanac.sources.inputs import read_table
+from almanac.sources.inputs import read_stream, read_table
 from almanac.sources.warehouse import Table, Warehouse
 
 CATALOG = Table("dataset_catalog", f"{SCHEMAS['dataset_catalog']}, last_edit_id bigint")
-DOWNLOADS = Table("downloads", SCHEMAS["downloads"])
-REVISIONS = Table("revisions", SCHEMAS["revisions"], key=("revision_id",))
-IMPORT_JOBS = Table("import_jobs", SCHEMAS["import_jobs"])
+DOWNLOADS = Table("downloads", SCHEMAS["downloads"], partition_by=("run_date",))
+SERIES_HISTORY = Table("series_history", SCHEMAS["series_history"])
+REVISIONS = Table("revisions", f"{SCHEMAS['revisions']}, opened_by string", ("revision_id",), optional=("opened_by",))
+# Keyed by job, since a job is recorded when it is planned and again with the time at which it really started.
+IMPORT_JOBS = Table("import_jobs", SCHEMAS["import_jobs"], key=("job_id",))
 # Keyed by job, so that redoing a job replaces its polls: an old ERROR would otherwise stay its verdict.
 JOB_EVENTS = Table("job_events", SCHEMAS["job_events"], key=("job_id",))
 REVISION_ASSETS = Table("revision_assets", SCHEMAS["revision_assets"], key=tuple(REVISION_ASSET))
 CHANGE_SETS = Table("change_sets", SCHEMAS["change_sets"])
 # The bytes of every revision. They are packed into Parquet, since most assets are far smaller than a block.
 SNAPSHOTS = Table(
-    "snapshots", f"{SCHEMAS['revision_assets']}, content binary", key=tuple(REVISION_ASSET), compact=False
+    "snapshots",
+    f"{SCHEMAS['revision_assets']}, content binary, job_id string, copied_at timestamp",
+    optional=("job_id", "copied_at"),
 )
 
 _CHANGING = {
     table.name: table
-    for table in (CATALOG, DOWNLOADS, REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, CHANGE_SETS)
+    for table in (CATALOG, DOWNLOADS, SERIES_HISTORY, REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, CHANGE_SETS)
 }
 
 
@@ -41,3 +45,9 @@ def current_table(spark: SparkSession, data_dir: str, root: str | None, name: st
 def current_tables(spark: SparkSession, data_dir: str, root: str | None, *names: str) -> list[DataFrame]:
     """``current_table`` for each of the names, in their order."""
     return [current_table(spark, data_dir, root, name) for name in names]
+
+
+def current_stream(warehouse: Warehouse, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream, together with the rows that other jobs add to it in the warehouse."""
+    arriving = read_stream(warehouse.spark, data_dir, name, files_per_batch)
+    return arriving.union(warehouse.stream(_CHANGING[name], files_per_batch).select(*arriving.columns))

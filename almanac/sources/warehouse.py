@@ -7,29 +7,32 @@ restarted job skips the writes it finds under its own name. One job at a time ma
 
 from __future__ import annotations
 
+import inspect
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property, reduce
+from functools import cached_property, reduce, wraps
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almanac.scaling.joins import splittable
-from almanac.session import apply_runtime_defaults, new_folder
-from almanac.sources.inputs import has_table, literal_path, read_table
+from almanac.scaling.joins import sized, splittable
+from almanac.session import apply_runtime_defaults, checkpoint, literal_path, new_folder, require_shared
+from almanac.sources.inputs import has_table, read_table, stream_reader
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 """Picks rows by their key alone, so that it can run before the upserts are merged."""
 
 MAX_PENDING_UPSERTS = 16
 
-# The modes of a commit: it adds to the table, is the whole table, or stands for all upserts before it.
-_DELTA, _FULL, _FOLDED = "delta", "full", "folded"
+# The modes of a commit: it adds to the table, is the whole table, stands in for the files that it lists, or stands
+# for all commits since the one whose number follows the mode.
+_DELTA, _FULL, _PATCH, _SINCE = "delta", "full", "patch", "since"
 _RUN_ID = re.compile(r"[A-Za-z0-9_.-]+")
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -48,13 +51,20 @@ class Table:
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    compact: bool = True
-    """Whether to fold the upserts into one now and then, so that readers have few to merge."""
+    optional: tuple[str, ...] = ()
+    """The columns that are null if a writer leaves them out."""
+    removal: str | None = None
+    """An SQL condition for the rows that only remove their key."""
 
     @cached_property
     def struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @property
+    def folds(self) -> bool:
+        """Whether commits are merged now and then, so that readers have few. A log of whole files is left in place."""
+        return bool(self.key) or "content" not in self.struct.names
+
     def columns(self, present: Collection[str] | None = None) -> list[str]:
         """SQL expressions that select the table's columns in its types. Any that aren't ``present`` are null."""
         sources = {name: f"`{name}`" if present is None or name in present else "NULL" for name in self.struct.names}
@@ -76,6 +86,25 @@ class _Commit(NamedTuple):
     def run_id(self) -> str:
         return self.name.partition("@")[0]
 
+    @property
+    def first_number(self) -> int:
+        """That of the earliest commit whose rows it holds."""
+        return int(self.mode.removeprefix(_SINCE) if self.mode.startswith(_SINCE) else self.number)
+
+
+def with_own_run_ids(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Put a job's name before its ``run_id``, so that it never takes another job's writes under that id for its own."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        call = inspect.signature(job).bind(*arguments, **options)
+        call.apply_defaults()
+        if call.arguments["run_id"]:
+            call.arguments["run_id"] = f"{job.__name__.removesuffix('_job')}.{call.arguments['run_id']}"
+        return job(*call.args, **call.kwargs)
+
+    return run
+
 
 def _all_keys(rows: DataFrame) -> DataFrame:
     return rows
@@ -98,10 +127,13 @@ class Warehouse:
         if not _RUN_ID.fullmatch(self.run_id):
             raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-': {self.run_id!r}")
         self.inherited = inherited
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
+        self._to_string = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
         location = self._hadoop_path(root or new_folder(spark, "warehouse"))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(location).toString()
+        require_shared(spark, self.root)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, root: str | None, run_id: str | None, *tables: str) -> Warehouse:
@@ -138,48 +170,109 @@ class Warehouse:
         own = [index for index, commit in enumerate(commits) if commit.run_id == self.run_id]
         return self._merged(table, commits[: own[0]] if own else commits, only)
 
-    def written(self, table: Table) -> DataFrame | None:
-        """What this run has already written to the table, if anything."""
-        own = [commit for commit in self._commits(table) if commit.name == self.run_id]
+    def written(self, table: Table, step: str = "") -> DataFrame | None:
+        """What this run has already written to the table in that step, if anything."""
+        own = [commit for commit in self._commits(table) if commit.name == self._name(step)]
         return self._scan(table, own).drop("commit") if own else None
 
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """The rows that any run appends or upserts, as they arrive. A replaced row isn't taken back."""
+        folder, names = self.path(table.name), table.struct.names
+        self._files.mkdirs(self._hadoop_path(folder))
+        in_files = StructType([table.struct[name] for name in names if name not in table.partition_by])
+        schema = StructType([*in_files.add("commit", "string"), *(table.struct[name] for name in table.partition_by)])
+        reader = stream_reader(self.spark, schema, files_per_batch).option("basePath", folder)
+        return reader.parquet(f"{literal_path(folder)}/commit=*~{_DELTA}~*").select(*names)
+
     def write(self, table: Table, rows: DataFrame, step: str = "") -> DataFrame:
         """Upsert or append the table's columns of ``rows``, once per run and step. Returns them as they were saved."""
         saved = self._commit(table, rows, _DELTA, step)
-        if table.key and table.compact:
-            upserts = [commit for commit in _live(self._commits(table)) if commit.mode != _FULL]
-            if len(upserts) > MAX_PENDING_UPSERTS:
-                folded = self._newest_rows(table, self._scan(table, upserts), upserts[1:], _all_keys)
-                self._commit(table, folded, _FOLDED, f"upto{upserts[-1].number}")
+        pending = [commit for commit in _live(self._commits(table)) if commit.mode != _FULL] if table.folds else []
+        if len(pending) > MAX_PENDING_UPSERTS:
+            tail = _tail_to_fold(pending)
+            folded = self._newest_rows(table, self._scan(table, tail), tail[1:], _all_keys)
+            mode = f"{_SINCE}{tail[0].first_number}"
+            self._commit(table, folded.hint("rebalance", *table.partition_by), mode, f"upto{tail[-1].number}")
         return saved
 
     def replace(self, table: Table, rows: DataFrame, step: str = "") -> DataFrame:
         """Make ``rows`` the whole table, once per run and step. Returns them as they were saved."""
         return self._commit(table, rows, _FULL, step)
 
+    def patch(self, table: Table, without: DataFrame, rows: DataFrame | None = None, step: str = "") -> DataFrame:
+        """In a log of whole files, drop the rows that equal one of ``without`` in its columns, and add ``rows``.
+
+        Only the Parquet files that hold a dropped row are written anew, so readers have nothing to merge. Returns the
+        added rows as they were saved; they must themselves be among those that ``without`` names.
+        """
+        without, commits = sized(checkpoint(without.distinct())), self._commits(table)
+        if (saved := self.written(table, step)) is None:
+            added = self._no_rows(table) if rows is None else self._shaped(table, rows)
+            holders = self._files_holding(table, commits, without) if commits else []
+            if holders:
+                others = self._scan(table, commits).where(_file_name().isin(holders)).drop("commit")
+                added = added.unionByName(others.join(without, without.columns, "left_anti"))
+            saved = self._commit(table, added, _PATCH if holders else _DELTA, step, holders)
+        return saved.join(without, without.columns, "left_semi")
+
     def superseded(self, table: Table) -> list[str]:
-        """The folders that no longer hold any of the table's rows, for a retention policy to expire."""
+        """The folders and files that no longer hold any of the table's rows, for a retention policy to expire."""
         commits = self._commits(table)
-        return [self._folder(table, commit) for commit in sorted(set(commits) - set(_live(commits)))]
+        folders = [self._folder(table, commit) for commit in sorted(set(commits) - set(_live(commits)))]
+        return folders + [f"{self.path(table.name)}/{name}" for name in self._patched_files(table, commits)]
+
+    def _name(self, step: str) -> str:
+        return f"{self.run_id}@{step}" if step else self.run_id
+
+    def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*table.columns({*table.struct.names} - {*table.optional} | {*rows.columns}))
 
-    def _commit(self, table: Table, rows: DataFrame, mode: str, step: str) -> DataFrame:
-        name = f"{self.run_id}@{step}" if step else self.run_id
+    def _no_rows(self, table: Table) -> DataFrame:
+        return self.spark.sql(f"SELECT {', '.join(table.columns(present=()))} WHERE false")
+
+    def _commit(self, table: Table, rows: DataFrame, mode: str, step: str, patched: Collection[str] = ()) -> DataFrame:
         commits = self._commits(table)
-        commit = next((done for done in commits if (done.mode, done.name) == (mode, name)), None)
+        commit = next((done for done in commits if (done.mode, done.name) == (mode, self._name(step))), None)
         if commit is None:
-            commit = _Commit(f"{_last_number(commits) + 1:09d}", mode, name, uuid.uuid4().hex[:8])
-            writer = rows.selectExpr(*table.columns()).write.options(**_WRITE_OPTIONS)
+            commit = _Commit(f"{_last_number(commits) + 1:09d}", mode, self._name(step), uuid.uuid4().hex[:8])
+            if patched:
+                names = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(patched))).alias("file"))
+                names.write.parquet(self._patch_list(table, commit))
+            writer = self._shaped(table, rows).write.options(**_WRITE_OPTIONS)
             writer.parquet(self._folder(table, commit), partitionBy=list(table.partition_by) or None)
         return self._scan(table, [commit]).drop("commit")
 
     def _commits(self, table: Table) -> list[_Commit]:
-        pattern = self._hadoop_path(f"{literal_path(self.path(table.name))}/commit=*/_SUCCESS")
-        names = (marker.getPath().getParent().getName() for marker in self._files.globStatus(pattern) or [])
-        return sorted(_Commit(*name.removeprefix("commit=").split("~")) for name in names)
+        entries = self._files.globStatus(self._hadoop_path(f"{literal_path(self.path(table.name))}/commit=*"))
+        # As one string, any number of names leave the JVM in one call.
+        listing = self._to_string(self._paths_of(entries))
+        commits = sorted(_Commit(*name.split("~")) for name in re.findall(r"/commit=([\w.@~-]+)[,}]", listing))
+        # A number is passed only once a commit has completed under it. So a lone earlier attempt must be complete.
+        attempts = Counter(commit.number for commit in [*commits, *commits[-1:]])
+        return [commit for commit in commits if attempts[commit.number] == 1 or self._is_complete(table, commit)]
+
+    def _is_complete(self, table: Table, commit: _Commit) -> bool:
+        return self._files.exists(self._hadoop_path(f"{self._folder(table, commit)}/_SUCCESS"))
 
     def _folder(self, table: Table, commit: _Commit) -> str:
         return f"{self.path(table.name)}/{commit.folder}"
 
+    def _patch_list(self, table: Table, commit: _Commit) -> str:
+        return f"{self.path('patched_files')}/{table.name}-{commit.number}-{commit.attempt}"
+
+    def _patched_files(self, table: Table, commits: list[_Commit]) -> list[str]:
+        lists = [literal_path(self._patch_list(table, commit)) for commit in commits if commit.mode == _PATCH]
+        return [row.file for row in self.spark.read.schema("file string").parquet(*lists).collect()] if lists else []
+
+    def _files_holding(self, table: Table, commits: list[_Commit], keys: DataFrame) -> list[str]:
+        """At most one name per file that Spark lists for the scan anyway."""
+        rows = self._unpatched(table, commits).withColumn("file", _file_name())
+        return [row.file for row in rows.join(keys, keys.columns, "left_semi").select("file").distinct().collect()]
+
+    def _unpatched(self, table: Table, commits: list[_Commit]) -> DataFrame:
+        rows, patched = self._scan(table, commits), self._patched_files(table, commits)
+        return rows.where(~_file_name().isin(patched)) if patched else rows
+
     def _scan(self, table: Table, commits: list[_Commit]) -> DataFrame:
         rows = (
             self.spark.read.schema(f"{table.schema}, commit string")
@@ -190,15 +283,16 @@ class Warehouse:
 
     def _merged(self, table: Table, commits: list[_Commit], only: KeyFilter) -> DataFrame:
         live = _live(commits)
-        layers = [self._scan(table, live)] if live else []
+        layers = [self._unpatched(table, live)] if live else []
         upserts = live[1:]
         if table.name in self.inherited and not (live and live[0].mode == _FULL):
             inherited = self.inherited[table.name]
             layers.append(inherited.selectExpr(*table.columns(inherited.columns), "'' AS commit"))
             upserts = live
         if not layers:
-            return self.spark.sql(f"SELECT {', '.join(table.columns(present=()))} WHERE false")
-        return self._newest_rows(table, reduce(DataFrame.unionByName, layers), upserts, only)
+            return self._no_rows(table)
+        rows = self._newest_rows(table, reduce(DataFrame.unionByName, layers), upserts, only)
+        return rows.where(f"NOT ({table.removal})") if table.removal else rows
 
     def _newest_rows(self, table: Table, rows: DataFrame, upserts: list[_Commit], only: KeyFilter) -> DataFrame:
         rows = only(rows)
@@ -213,13 +307,28 @@ def _last_number(commits: list[_Commit]) -> int:
     return int(commits[-1].number) if commits else 0
 
 
+def _file_name() -> Column:
+    """The Parquet file that a row is read from, with its commit's folder."""
+    return F.url_decode(F.substring_index("_metadata.file_path", "/", -2))
+
+
 def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The commits that still count: a full one supersedes all before it, a folded one the upserts."""
+    """The commits that still count: a full one supersedes all before it, a folded one those that it holds."""
     live: list[_Commit] = []
     for commit in commits:
-        if commit.mode == _FULL:
-            live = []
-        elif commit.mode == _FOLDED:
-            live = [earlier for earlier in live if earlier.mode == _FULL]
+        while live and (commit.mode == _FULL or int(live[-1].number) >= commit.first_number):
+            live.pop()
         live.append(commit)
     return live
+
+
+def _tail_to_fold(commits: list[_Commit]) -> list[_Commit]:
+    """The last commits, back to one that holds over twice as many writes as they do together.
+
+    So a row is copied a number of times that is logarithmic in the table's age.
+    """
+    n_writes = [int(commit.number) - commit.first_number + 1 for commit in commits]
+    first = len(commits) - 2
+    while first > 0 and n_writes[first - 1] <= 2 * sum(n_writes[first:]):
+        first -= 1
+    return commits[first:]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, time, timedelta
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from almanac.scaling.joins import BROADCAST_BYTES_SETTING
@@ -87,13 +88,18 @@ def _sort_key(row: tuple) -> list:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    assert actual.schema.names == expected.schema.names
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    assert _columns(actual) == _columns(expected)
     found, wanted = rows_of(actual), rows_of(expected)
     for row, other in zip(found, wanted):
         assert row == other or all(map(_is_close, row, other)), f"{row} is not {other}"
     assert len(found) == len(wanted)
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, from_arrow_type(field.type).simpleString()) for field in table.schema]
+
+
 def _is_close(value: Any, other: Any) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12)
@@ -106,6 +112,11 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def shuffled_columns(result: DataFrame) -> set[str]:
+    exchanges = re.findall(r"\(\d+\) \w*Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(result, "formatted"))
+    return {column.partition("#")[0] for columns in exchanges for column in columns.split(", ")}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -221,6 +232,15 @@ def stored(key: str, content: bytes, **changes: Any) -> Row:
     }
 
 
+def import_job(job_id: str, revision_id: str, *keys: str) -> Row:
+    assets = [{"bucket": "main", "object_key": key} for key in keys]
+    return {"job_id": job_id, "revision_id": revision_id, "started_at": at(0), "assets": assets}
+
+
+def change_set(revision_id: str, week: int = 0, **changes: Any) -> Row:
+    return {"revision_id": revision_id, "change_set_id": "c", "requested_at": at(week), **changes}
+
+
 def revision(revision_id: str, dataset_name: str, week: int = 0, **changes: Any) -> Row:
     return {
         "revision_id": revision_id,

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 
 from almanac.session import shared_folder
 from almanac.sources.warehouse import Table, Warehouse
@@ -70,6 +71,38 @@ def test_folding_upserts_keeps_every_row_also_the_inherited_ones(spark, root, ro
     assert len(heir.superseded(STATE)) == 3
 
 
+def test_a_long_log_stays_in_few_folders_and_its_old_rows_are_seldom_copied(spark, root, rows, monkeypatch):
+    monkeypatch.setattr("almanac.sources.warehouse.MAX_PENDING_UPSERTS", 2)
+    for value in range(12):
+        Warehouse(spark, root).write(LOG, rows(("a", value)).coalesce(1))
+    log = Warehouse(spark, root).read(LOG)
+    assert rows_of(log) == [("a", value) for value in range(12)]
+    assert len({Path(file).parent for file in log.inputFiles()}) <= 2
+    assert len(list(Path(root, "log").glob("*~since1~*"))) < len(list(Path(root, "log").glob("*~since*")))
+
+
+def test_a_removal_hides_its_key_until_it_is_written_again(spark, root, rows):
+    table = Table("state", SCHEMA, key=("key",), removal="value IS NULL")
+    for pairs in ([("a", 1), ("b", 2)], [("a", None), ("b", None)], [("b", 3)]):
+        Warehouse(spark, root).write(table, rows(*pairs))
+    assert rows_of(Warehouse(spark, root).read(table)) == [("b", 3)]
+
+
+def test_a_cluster_refuses_a_folder_that_its_executors_cannot_see(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("almanac.session._is_local", lambda _: False)
+    Warehouse(spark, str(tmp_path / "shared"))
+    assert list((tmp_path / "shared").iterdir()) == []
+
+    def plan_then_hide(reader, folder, read=DataFrameReader.text):
+        planned = read(reader, folder)
+        Path(folder.removeprefix("file:"), "0").unlink()
+        return planned
+
+    monkeypatch.setattr(DataFrameReader, "text", plan_then_hide)
+    with pytest.raises(RuntimeError, match="every executor"):
+        Warehouse(spark, str(tmp_path / "private"))
+
+
 def test_a_root_may_have_any_name(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path / "50% [a] {b} é"))
     warehouse.write(LOG, rows(("a", 1)))
