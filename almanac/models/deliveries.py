@@ -24,7 +24,7 @@ from almanac.series.archive import monthly_values
 from almanac.series.indicators import of_previous_month
 from almanac.session import checkpoint
 from almanac.sources.ledger import current_tables
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 # The least spread that each signal is granted, so that a source which never varied isn't flagged for a trifle.
 # Sizes and times are on a logarithmic scale, and a step is a value's change relative to its size.
@@ -110,7 +110,7 @@ def _transfer_signals(downloads: DataFrame) -> DataFrame:
             *(newest[name].alias(name) for name in ("run_date", "download_id", "series_id")),
             *(_signal(F.col("runs")[name]).alias(name) for name in TRANSFER_SIGNALS),
         )
-        .join(latest_runs(downloads), RUN)
+        .join(latest_runs(downloads), RUN, "left_semi")
     )
 
 
@@ -157,6 +157,7 @@ def _habit(readings: Column) -> Column:
     return using(F.sort_array(F.array_compact(readings)), describe)
 
 
+@with_own_run_ids
 def score_unusual_deliveries_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

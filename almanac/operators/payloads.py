@@ -35,7 +35,24 @@ def latest_payloads(downloads: DataFrame, datasets: DataFrame | None = None, **m
     runs = latest_runs(downloads)
     if datasets is not None:
         runs = runs.join(datasets, "dataset_name")
-    return _deciding_tries(join_files(downloads, checkpoint(runs), RUN, partial(_measured_tries, **measures)))
+    runs = checkpoint(runs)
+    pruned = pruned_to(downloads, runs, "first_id", "last_id")
+    tries = join_files(pruned, runs.drop("first_id", "last_id"), RUN, partial(_measured_tries, **measures))
+    return _deciding_tries(tries)
+
+
+def pruned_to(downloads: DataFrame, wanted: DataFrame, first_id: str, last_id: str) -> DataFrame:
+    """The part of the log that can hold the ``wanted`` ranges of ids, by a filter that reaches the scan.
+
+    It has a literal range for each ``run_date``, however old, so files and row groups of other runs aren't decoded.
+    One row per date is collected.
+    """
+    ranges = sorted(wanted.groupBy("run_date").agg(F.min(first_id), F.max(last_id)).collect())
+    terms = [f"run_date = DATE '{day}' AND download_id BETWEEN {low}L AND {high}L" for day, low, high in ranges]
+    # Pairing the terms off keeps the condition shallow.
+    while len(terms) > 1:
+        terms = [f"({' OR '.join(terms[at : at + 2])})" for at in range(0, len(terms), 2)]
+    return downloads.where(terms[0] if terms else "false")
 
 
 def payload_histories(downloads: DataFrame, **measures: Column) -> DataFrame:
@@ -45,8 +62,12 @@ def payload_histories(downloads: DataFrame, **measures: Column) -> DataFrame:
 
 
 def latest_runs(downloads: DataFrame) -> DataFrame:
-    """Each dataset's greatest ``run_date``."""
-    return downloads.groupBy("dataset_name").agg(F.max("run_date").alias("run_date"))
+    """Each dataset's greatest ``run_date``, with that run's ``first_id`` and ``last_id``."""
+    return downloads.groupBy("dataset_name").agg(
+        F.expr("max(run_date) AS run_date"),
+        F.expr("~max(struct(run_date, ~download_id AS id)).id AS first_id"),
+        F.expr("max(struct(run_date, download_id AS id)).id AS last_id"),
+    )
 
 
 def last_run_date(downloads: DataFrame) -> Column:
@@ -73,9 +94,8 @@ def with_content(wanted: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def with_logged_content(wanted: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The same from the raw log, in which a download may be repeated. The ``wanted`` rows must be distinct."""
-    others = [name for name in wanted.columns if name != "download_id"]
-    return first_per(with_content(wanted, downloads), ["download_id", *others], "download_id")
+    """The same from the raw log, in which a download may be repeated. Each id must be ``wanted`` only once."""
+    return first_per(with_content(wanted, downloads), ["download_id"], "download_id")
 
 
 def _measured_tries(downloads: DataFrame, **measures: Column) -> DataFrame:

@@ -5,17 +5,11 @@ import re
 import pytest
 
 from almanac.cli import find_jobs
-from tests.support import AS_IF_LARGE, plan_of, settings
+from tests.support import AS_IF_LARGE, dataset, download, plan_of, rows_of, settings, shuffled_columns, write_tables
 
 JOBS = find_jobs()
 
 
-def shuffled_columns(result):
-    exchanges = re.findall(r"\(\d+\) \w*Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(result, "formatted"))
-    assert exchanges
-    return {column.partition("#")[0] for columns in exchanges for column in columns.split(", ")}
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -34,7 +28,8 @@ def shuffled_columns(result):
 @pytest.mark.parametrize("mode", [{}, AS_IF_LARGE], ids=["small", "large"])
 def test_jobs_that_only_measure_files_never_move_them(spark, awkward_dir, name, mode):
     with settings(spark, mode):
-        assert not {"content", "text"} & shuffled_columns(JOBS[name](spark, awkward_dir))
+        shuffled = shuffled_columns(JOBS[name](spark, awkward_dir))
+    assert shuffled and not {"content", "text"} & shuffled
 
 
 @pytest.mark.parametrize("name", ["missed_runs", "reconcile_store_with_sources", "storage_usage_rollup"])
@@ -45,3 +40,15 @@ def test_jobs_that_need_no_bytes_read_none(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", ["series_as_of", "series_coverage_break"])
 def test_the_release_date_reaches_the_scan(spark, awkward_dir, name):
     assert "LessThanOrEqual(released_on" in plan_of(JOBS[name](spark, awkward_dir), "formatted")
+
+
+@pytest.mark.parametrize("name", ["detect_changes", "read_series"])
+def test_only_the_latest_runs_reach_the_scan_of_files_however_old_they_are(spark, tmp_path, name):
+    log = [download("dormant", "x", b"", week=-52), *(download("busy", "x", b"", week) for week in (-1, 0))]
+    tables = {"dataset_catalog": [dataset("dormant"), dataset("busy")], "downloads": log}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        result = JOBS[name](spark, write_tables(tmp_path, tables))
+        [pushed] = re.findall(r"PushedFilters: (.*)\nReadSchema: .*content:binary", plan_of(result, "formatted"))
+    assert re.findall(r"EqualTo\(run_date,(.*?)\)", pushed) == ["2023-01-06", "2024-01-05"]
+    assert f"GreaterThanOrEqual(download_id,{log[-1]['download_id']})" in pushed
+    assert rows_of(result, "dataset_name") == [("busy",), ("dormant",)]
