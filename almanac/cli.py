@@ -26,6 +26,8 @@ _OPTION_HELP = {
     "root": "the folder that holds the store and all tables written by jobs",
     "run_id": "names this run's writes; give the id of a stopped run to finish it",
     "files_per_batch": "read at most this many input files per micro-batch",
+    "screen": "hold back datasets with a changed file that is empty, an error page, the wrong series or cut off",
+    "close_week": "take the newest week for complete and publish it now",
 }
 
 
@@ -58,9 +60,12 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kind = (typing.get_args(hints[name]) or (hints[name],))[0]
-        if isinstance(kind, type) and kind in _OPTION_TYPES:
+        option = "--" + name.replace("_", "-")
+        if kind is bool:
+            parser.add_argument(option, action="store_true", help=_OPTION_HELP.get(name))
+        elif isinstance(kind, type) and kind in _OPTION_TYPES:
             parser.add_argument(
-                "--" + name.replace("_", "-"),
+                option,
                 type=_OPTION_TYPES[kind],
                 nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
                 required=parameter.default is parameter.empty,

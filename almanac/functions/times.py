@@ -29,6 +29,11 @@ def scheduled_start(run_date: Column | str = "run_date") -> Column:
     return F.timestamp_seconds(F.unix_date(run_date).cast("bigint") * SECONDS_PER_DAY + RUN_START_SECONDS)
 
 
+def just_after(instant: Column | str) -> Column:
+    """The next instant that a timestamp can hold."""
+    return F.timestamp_micros(F.unix_micros(instant) + 1)
+
+
 def month_number(day: Column | str) -> Column:
     """Months since year 0, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -16,7 +16,7 @@ from almanac.operators.payloads import last_run_date, payload_histories
 from almanac.schemas import ASSET, FETCH
 from almanac.session import checkpoint
 from almanac.sources.ledger import current_table
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 # From the most telling to the least. Each is a small integer, which allows at most 3 * 9 * 6 * 4 * 9 situations.
 FEATURES = {
@@ -113,6 +113,7 @@ def predict_asset_changes(warehouse: Warehouse, downloads: DataFrame) -> DataFra
     return score_change_cases(cases.where(F.col("run_date") == newest), model).select(*ASSET, "changed", "p_change")
 
 
+@with_own_run_ids
 def predict_asset_changes_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

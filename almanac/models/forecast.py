@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from almanac.series.indicators import along_series, archived_values
 from almanac.session import checkpoint
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 MIN_MONTHS = 24
 CALIBRATION_MONTHS = 4
@@ -109,6 +109,7 @@ def forecast_series(warehouse: Warehouse, values: DataFrame) -> DataFrame:
     return apply_forecasts(cases.where("months_follow = 0"), parameters)
 
 
+@with_own_run_ids
 def forecast_series_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -116,4 +117,4 @@ def forecast_series_job(
 
     One row per series with at least 24 values. The fitted parameters go to the table forecast_parameters.
     """
-    return forecast_series(Warehouse(spark, root, run_id), archived_values(spark, data_dir))
+    return forecast_series(Warehouse(spark, root, run_id), archived_values(spark, data_dir, root))

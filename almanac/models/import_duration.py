@@ -14,7 +14,7 @@ from almanac.operators.jobs import job_assets, job_endings
 from almanac.schemas import REVISION_ASSET
 from almanac.session import checkpoint
 from almanac.sources.ledger import current_tables
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 MEBIBYTE = 1024 * 1024
 SHORTEST_SECONDS = 0.01
@@ -97,6 +97,7 @@ def predict_import_duration(warehouse: Warehouse, cases: DataFrame, train_before
     return later.withColumn("predicted_seconds", model.predict())
 
 
+@with_own_run_ids
 def predict_import_duration_job(
     spark: SparkSession,
     data_dir: str,

@@ -19,13 +19,14 @@ STATUS_CODES = {"up_to_date": 200, "published": 200, "finalize_failed": 500, "pu
 # Why no request can be made for a revision that is due one.
 OBSTACLES = {"product_not_found": "entity_identifier IS NULL", "dataset_not_found": "coalesce(data_set_arn, '') = ''"}
 
+# Why a finalized revision isn't offered to a product.
+PRODUCT_OUTCOMES = {"initial_revision": f"NOT ({HAS_PRODUCT})", "product_not_found": "entity_identifier IS NULL"}
 # How far a revision got. The first that holds is its outcome, and if none does it is 'published'.
 REVISION_OUTCOMES = {
     "import_failed": "n_failed > 0",
     "import_pending": "n_pending > 0",
     "finalize_failed": "finalized IS NOT TRUE",
-    "initial_revision": f"NOT ({HAS_PRODUCT})",
-    "product_not_found": "entity_identifier IS NULL",
+    **PRODUCT_OUTCOMES,
     "publish_failed": "published_at IS NULL",
 }
 

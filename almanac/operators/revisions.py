@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.digests import stable_id
@@ -19,10 +19,10 @@ IS_OPEN = "finalized IS NOT TRUE"
 PROGRESS_COUNTS = ["n_jobs", "n_completed", "n_failed", "n_pending", "n_planned", "n_imported"]
 
 
-def new_revisions(datasets: DataFrame) -> DataFrame:
-    """Turn catalog rows with a ``created_at`` into open revisions. Dataset and time decide the id."""
+def new_revisions(datasets: DataFrame, opened_by: str) -> DataFrame:
+    """Turn catalog rows with a ``created_at`` into the open revisions of a job. Dataset and time decide the id."""
     revision_id = stable_id("revision", "dataset_name", F.unix_micros("created_at"))
-    return datasets.withColumn("revision_id", revision_id).selectExpr(
+    return datasets.withColumns({"revision_id": revision_id, "opened_by": F.lit(opened_by)}).selectExpr(
         "*",
         f"concat(data_set_arn, '{REVISIONS_FOLDER}', revision_id) AS revision_arn",
         "false AS finalized",
@@ -75,14 +75,14 @@ def import_progress(jobs: DataFrame, events: DataFrame, revision_assets: DataFra
     return states.join(contents, "revision_id", "full")
 
 
-def finalize_when_ready(revisions: DataFrame, progress: DataFrame) -> DataFrame:
+def finalize_when_ready(revisions: DataFrame, progress: DataFrame, dated: Column | None = None) -> DataFrame:
     """The revisions with their ``PROGRESS_COUNTS``, and finalized where ``is_ready``.
 
     An open revision is ready if it has jobs, all of them completed and it holds as many assets as they list. It then
-    gets the dated comment. A finalized revision stays as it is.
+    gets the comment, ``dated`` by default on the day it was created. A finalized revision stays as it is.
     """
     is_ready = F.expr(f"{IS_OPEN} AND n_jobs > 0 AND n_completed = n_jobs AND n_imported = n_planned")
-    dated_comment = F.concat(F.lit(COMMENT_PREFIX), utc_date("created_at").cast("string"))
+    dated_comment = F.concat(F.lit(COMMENT_PREFIX), (utc_date("created_at") if dated is None else dated).cast("string"))
     return (
         revisions.join(progress, "revision_id", "left")
         .fillna(0, PROGRESS_COUNTS)

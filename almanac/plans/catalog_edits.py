@@ -8,7 +8,7 @@ from almanac.operators.catalog import merge_edits, rejected_edits
 from almanac.schemas import SCHEMAS
 from almanac.session import concurrently
 from almanac.sources.ledger import CATALOG, current_tables
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 REJECTED_EDITS = Table("rejected_edits", f"{SCHEMAS['catalog_edits']}, reason string", key=("edit_id",))
 
@@ -23,6 +23,7 @@ def apply_catalog_edits(warehouse: Warehouse, catalog: DataFrame, edits: DataFra
     return merged
 
 
+@with_own_run_ids
 def apply_catalog_edits_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

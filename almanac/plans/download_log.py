@@ -10,7 +10,7 @@ from almanac.operators.payloads import resolve_payloads, with_logged_content
 from almanac.schemas import ASSET
 from almanac.session import checkpoint
 from almanac.sources.ledger import current_table
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 PAYLOADS = Table(
     "payloads",
@@ -72,6 +72,7 @@ def _usage(entries: DataFrame) -> DataFrame:
     )
 
 
+@with_own_run_ids
 def resolve_payloads_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -83,6 +84,7 @@ def resolve_payloads_job(
     return save_payloads(Warehouse(spark, root, run_id), downloads).drop("content")
 
 
+@with_own_run_ids
 def archive_distinct_contents_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from almanac.operators.publishing import with_revision_outcome, with_run_outcome
 from almanac.scaling.ordering import last_per
 from almanac.schemas import RUN
 from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISIONS, current_tables
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 RUN_OUTCOMES = Table(
     "run_outcomes",
@@ -47,6 +47,7 @@ def _revisions_of_runs(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     return reached.select(*RUN, "revision_id", "revision_outcome")
 
 
+@with_own_run_ids
 def run_outcomes_job(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,7 @@ from almanac.operators.revisions import abandoned_revisions, of_revisions
 from almanac.scaling.joins import sized
 from almanac.session import checkpoint, concurrently
 from almanac.sources.ledger import IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 PURGED_REVISIONS = Table(
     "purged_revisions",
@@ -21,7 +21,8 @@ PURGED_REVISIONS = Table(
 def purge_abandoned_revisions(warehouse: Warehouse) -> DataFrame:
     """Write the ledger anew without the open revisions that a later finalized one has superseded.
 
-    Rows go before the rows they refer to, so a purge that is stopped leaves none that the next can't find.
+    Rows go before the rows they refer to, so a purge that is stopped leaves none that the next can't find. Of the
+    snapshots, only the files that hold a purged revision are written anew.
     """
     revisions, jobs, events, copies = map(
         warehouse.read_before_run, (REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS)
@@ -34,8 +35,8 @@ def purge_abandoned_revisions(warehouse: Warehouse) -> DataFrame:
     def drop_rows(table: Table) -> None:
         warehouse.replace(table, warehouse.read_before_run(table).join(purged, "revision_id", "left_anti"))
 
-    if warehouse.has_writes(SNAPSHOTS) and not of_revisions(warehouse.read(SNAPSHOTS), report).isEmpty():
-        drop_rows(SNAPSHOTS)
+    if warehouse.has_writes(SNAPSHOTS):
+        warehouse.patch(SNAPSHOTS, without=report.select("revision_id"))
     concurrently(
         warehouse.spark,
         lambda: warehouse.replace(JOB_EVENTS, events.join(dead_jobs, "job_id", "left_anti")),
@@ -63,6 +64,7 @@ def _with_counts(abandoned: DataFrame, dead_jobs: DataFrame, events: DataFrame,
     )
 
 
+@with_own_run_ids
 def purge_abandoned_revisions_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from almanac.functions.digests import etag_matches
 from almanac.functions.labels import first_label
+from almanac.functions.times import just_after
 from almanac.operators.assets import derive_object_keys
 from almanac.operators.catalog import valid_datasets
 from almanac.operators.fingerprints import with_checksums
-from almanac.operators.jobs import with_job_states
-from almanac.operators.publishing import HAS_PRODUCT, publication_times, unpublished
+from almanac.operators.jobs import MAX_PARALLEL_JOBS, with_job_states
+from almanac.operators.publishing import PRODUCT_OUTCOMES, publication_times, unpublished
 from almanac.operators.revisions import (
     IS_OPEN,
     finalize_when_ready,
@@ -20,14 +21,14 @@ from almanac.operators.revisions import (
     newest_revisions,
     of_revisions,
 )
-from almanac.plans.imports import copy_from_store, take_snapshot
+from almanac.plans.imports import copy_from_store, record_ends
 from almanac.plans.release import publish, record_finalized, record_opened, release
 from almanac.schemas import OBJECT, REVISION_ASSET, SCHEMAS
 from almanac.session import checkpoint
 from almanac.sources.inputs import read_table
 from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, current_tables
-from almanac.sources.object_store import ObjectStore
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.object_store import ObjectStore, with_etag
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 RESUME_OUTCOMES = Table(
     "resume_outcomes", "dataset_name string, revision_id string, n_redone bigint, n_assets bigint, outcome string"
@@ -41,12 +42,13 @@ RESUME_ENDS = {
     "import_failed": "n_redone > 0 AND n_completed < n_jobs",
     "finalize_failed": "NOT finalized",
     "already_published": "published_at IS NOT NULL",
-    "initial_revision": f"NOT ({HAS_PRODUCT})",
-    "product_not_found": "entity_identifier IS NULL",
+    **PRODUCT_OUTCOMES,
 }
 
 
-def resume_refresh(warehouse: Warehouse, products: DataFrame) -> DataFrame:
+def resume_refresh(
+    warehouse: Warehouse, products: DataFrame, max_parallel_jobs: int | None = MAX_PARALLEL_JOBS
+) -> DataFrame:
     """Take each dataset's newest revision as far as it can go, from the saved state alone.
 
     Only jobs that haven't completed are redone. One that fails again leaves its polls and copies as they were.
@@ -55,7 +57,8 @@ def resume_refresh(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     jobs = warehouse.read(IMPORT_JOBS)
     of_open = with_job_states(of_revisions(jobs, newest.where(IS_OPEN)), warehouse.read_before_run(JOB_EVENTS))
     unfinished = checkpoint(of_open.where("state <> 'COMPLETED'").select(*jobs.columns))
-    warehouse.write(JOB_EVENTS, copy_from_store(warehouse, unfinished).events.where("state = 'COMPLETED'"))
+    imports = copy_from_store(warehouse, unfinished, max_parallel_jobs)
+    record_ends(warehouse, imports.copies, imports.jobs.where("state = 'COMPLETED'"))
 
     copies = of_revisions(warehouse.read(REVISION_ASSETS), newest)
     progress = import_progress(of_revisions(jobs, newest), warehouse.read(JOB_EVENTS), copies)
@@ -90,16 +93,15 @@ def recover_unpublished_changes(
         .agg(
             F.expr("count(*) AS n_assets"),
             F.expr("count_if(in_baseline IS NOT TRUE) AS n_behind"),
-            F.expr("greatest(current_timestamp(), timestamp_micros(unix_micros(max(created_at)) + 1)) AS created_at"),
+            F.greatest(F.current_timestamp(), just_after(F.max("created_at"))).alias("created_at"),
         )
         .where("n_behind > 0")
     )
-    revisions = warehouse.write(RECOVERIES, new_revisions(behind.join(datasets, "dataset_name")))
+    revisions = warehouse.write(RECOVERIES, new_revisions(behind.join(datasets, "dataset_name"), "recovery"))
     record_opened(warehouse, revisions)
 
     planned = objects.drop("revision_id").join(revisions, "dataset_name").select(*REVISION_ASSET)
-    snapshot = take_snapshot(warehouse, store.fetch(planned))
-    return release(warehouse, revisions, planned, snapshot, products).selectExpr(
+    return release(warehouse, revisions, planned, lambda rows: with_etag(store.fetch(rows)), products).selectExpr(
         "dataset_name", "baseline_revision_id", "n_assets", "n_behind", "n_jobs", "revision_outcome AS outcome"
     )
 
@@ -124,8 +126,13 @@ def _compare_with_baselines(
     )
 
 
+@with_own_run_ids
 def resume_refresh_job(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_id: str | None = None,
+    max_parallel_jobs: int | None = MAX_PARALLEL_JOBS,
 ) -> DataFrame:
     """Redo the unfinished imports of each dataset's newest revision, then finalize and publish it.
 
@@ -133,9 +140,10 @@ def resume_refresh_job(
     """
     state = ("revisions", "import_jobs", "job_events", "revision_assets", "stored_objects", "change_sets")
     warehouse = Warehouse.over(spark, data_dir, root, run_id, *state)
-    return resume_refresh(warehouse, read_table(spark, data_dir, "products"))
+    return resume_refresh(warehouse, read_table(spark, data_dir, "products"), max_parallel_jobs)
 
 
+@with_own_run_ids
 def recover_unpublished_changes_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

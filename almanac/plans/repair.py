@@ -13,7 +13,7 @@ from almanac.schemas import OBJECT
 from almanac.session import checkpoint
 from almanac.sources.ledger import current_table
 from almanac.sources.object_store import ObjectStore
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 DAMAGED_OBJECTS = Table("damaged_objects", "bucket string, object_key string, etag string, md5 string, size bigint")
 
@@ -54,6 +54,7 @@ def _donors(downloads: DataFrame, checksums: DataFrame) -> DataFrame:
     return first_per(wanted, ["checksum"], "download_id").withColumn("size", byte_count("content"))
 
 
+@with_own_run_ids
 def repair_store_objects_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

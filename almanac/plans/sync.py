@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.digests import quoted
 from almanac.functions.labels import first_label
 from almanac.operators.assets import with_key_problems
 from almanac.operators.changes import check_runs, detect_changes, due_payloads
-from almanac.operators.payloads import with_content
-from almanac.scaling.joins import join_files
-from almanac.schemas import ASSET, OBJECT, REVISION_ASSET
+from almanac.operators.payloads import pruned_to, with_logged_content
+from almanac.plans.uploads import Payloads, Uploads
+from almanac.scaling.joins import splittable
+from almanac.schemas import ASSET, OBJECT
 from almanac.session import checkpoint
 from almanac.sources.ledger import current_tables
 from almanac.sources.object_store import ObjectStore, with_etag
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 _PLACE = "dataset_name string, asset_name string, bucket string, object_key string"
-_PAYLOAD = f"{_PLACE}, run_date date, download_id bigint, failed boolean, md5 string, size bigint"
 
-STAGED_PAYLOADS = Table("staged_payloads", f"{_PAYLOAD}, multipart_etag string, content binary")
 CHANGES = Table(
-    "changes", f"{_PAYLOAD}, stored_etag string, stored_size bigint, change_type string, has_changes boolean"
+    "changes",
+    f"""{_PLACE}, run_date date, download_id bigint, failed boolean, md5 string, size bigint, stored_etag string,
+    stored_size bigint, change_type string, has_changes boolean""",
 )
 RECEIPTS = Table("receipts", f"{_PLACE}, action string, etag string, size bigint, error string")
 ASSET_LISTS = Table("asset_lists", f"{_PLACE}, uploaded boolean, etag string")
@@ -32,55 +33,51 @@ STOPPED_DATASETS = Table("stopped_datasets", "dataset_name string, run_date date
 REFUSALS = {"no_payload": "failed", "unsafe_key": "problem = 'unsafe'", "shared_key": "problem = 'shared'"}
 
 
-def stage_changes(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Save the due payloads, and how they compare with the store.
-
-    This is the run's only pass over the files in the download log. A restart goes on from what is saved here, whatever
-    has happened to the log and the store since.
-    """
-    payloads = warehouse.written(STAGED_PAYLOADS)
-    if payloads is None:
-        payloads = warehouse.write(STAGED_PAYLOADS, due_payloads(catalog, downloads))
-    return payloads, warehouse.write(CHANGES, detect_changes(payloads, ObjectStore(warehouse).index()))
+def save_changes(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Save how the due payloads' checksums compare with the store. A restart goes on from this comparison."""
+    if (saved := warehouse.written(CHANGES)) is not None:
+        return saved
+    return warehouse.write(CHANGES, detect_changes(due_payloads(catalog, downloads), ObjectStore(warehouse).index()))
 
 
 def checked_runs(changes: DataFrame) -> DataFrame:
-    """Per dataset: ``n_assets``, ``n_changed`` and the ``stop_reason``, if there is one."""
-    return checkpoint(check_runs(changes, F.count_if("has_changes").alias("n_changed")))
-
-
-def store_payloads(warehouse: Warehouse, assets: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Write the assets' payloads under their keys. Returns ``(bucket, object_key, write_error)`` for each failure."""
-    # Nested dataset names can give two datasets the same key, and the store holds one object per key.
-    uploads = checkpoint(assets.groupBy(*OBJECT).agg(F.max("download_id").alias("download_id")))
-    writes = ObjectStore(warehouse).put(with_etag(with_content(uploads, payloads)))
-    return writes.where("error IS NOT NULL").selectExpr(*OBJECT, "error AS write_error")
+    """Per dataset: ``n_assets``, ``n_changed`` and the ``stop_reason``, if there is one.
 
+    Nested names can give two datasets one key. If they deliver different bytes for it, they would overwrite each other
+    in every run, so both stop with a 'key_clash'.
+    """
+    contested = changes.groupBy(*OBJECT).agg(F.expr("min(md5) <> max(md5) AS is_contested")).where("is_contested")
+    runs = check_runs(
+        changes.join(splittable(contested), OBJECT, "left"),
+        F.count_if("has_changes").alias("n_changed"),
+        F.bool_or("is_contested").alias("any_contested"),
+    )
+    stop_reason = F.coalesce("stop_reason", first_label({"key_clash": "any_contested"}))
+    return runs.withColumn("stop_reason", stop_reason).drop("any_contested")
 
-def store_from_snapshot(warehouse: Warehouse, assets: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Make the named copies, one per key, the stored objects. Returns the objects that couldn't be written.
 
-    Those stay out of the index, so the next refresh takes them for changed and writes them again.
-    """
-    copies = join_files(snapshot, checkpoint(assets.select(*REVISION_ASSET)), REVISION_ASSET)
-    return ObjectStore(warehouse).put(copies).where("error IS NOT NULL")
+def stage_payloads(warehouse: Warehouse, assets: DataFrame, downloads: DataFrame) -> Payloads:
+    """Save the payloads of some of the ``save_changes`` rows, reading only their part of the log."""
+    return Payloads.stage(warehouse, assets, pruned_to(downloads, assets, "download_id", "download_id"))
 
 
-def store_runs(warehouse: Warehouse, changes: DataFrame, runs: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Store the changed payloads of the runs that aren't stopped. Returns the runs; a failed write stops one."""
-    cleared = changes.where("has_changes").join(runs.where("stop_reason IS NULL"), "dataset_name", "left_semi")
-    unwritten = store_payloads(warehouse, cleared, payloads)
-    if unwritten.isEmpty():
-        return runs
-    failures = cleared.join(unwritten, OBJECT).groupBy("dataset_name").agg(F.min("write_error").alias("write_error"))
-    stop_reason = F.coalesce("stop_reason", "write_error")
-    return checkpoint(runs.join(failures, "dataset_name", "left").withColumn("stop_reason", stop_reason))
+def stage_uploads(
+    warehouse: Warehouse, assets: DataFrame, payloads: Payloads, refusal: Column | None = None
+) -> Uploads:
+    """Stage the assets' payloads for the store. Assets that share a key must have equal payloads."""
+    objects = payloads.attach(assets.groupBy(*OBJECT).agg(F.max("download_id").alias("download_id")))
+    return Uploads.stage(warehouse, assets, objects, refusal)
 
 
 def sync_sources(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     """Store what changed, dataset by dataset, and return the whole asset list of every changed dataset."""
-    payloads, changes = stage_changes(warehouse, catalog, downloads)
-    runs = store_runs(warehouse, changes, checked_runs(changes), payloads)
+    changes = save_changes(warehouse, catalog, downloads)
+    runs = checkpoint(checked_runs(changes))
+    cleared = changes.where("has_changes").join(runs.where("stop_reason IS NULL"), "dataset_name", "left_semi")
+    cleared = checkpoint(cleared)
+    uploads = stage_uploads(warehouse, cleared, stage_payloads(warehouse, cleared, downloads))
+    uploads.promote()
+    runs = uploads.stop_failed(runs)
     warehouse.write(STOPPED_DATASETS, runs.where("stop_reason IS NOT NULL"))
     listed = changes.join(runs.where("stop_reason IS NULL AND n_changed > 0"), "dataset_name", "left_semi").select(
         *ASSET,
@@ -93,12 +90,15 @@ def sync_sources(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame)
 
 def write_changed_objects(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     """Store what changed, asset by asset, whatever happens to the rest of its dataset. Returns the receipts."""
-    payloads, changes = stage_changes(warehouse, catalog, downloads)
+    changes = save_changes(warehouse, catalog, downloads)
     assets = checkpoint(with_key_problems(changes, within=["bucket"]).withColumn("refusal", first_label(REFUSALS)))
-    unwritten = store_payloads(warehouse, assets.where("has_changes AND refusal IS NULL"), payloads)
+    cleared = assets.where("has_changes AND refusal IS NULL")
+    log = pruned_to(downloads, cleared, "download_id", "download_id")
+    writes = ObjectStore(warehouse).put(with_etag(with_logged_content(cleared.select(*OBJECT, "download_id"), log)))
+    write_error = "CASE WHEN has_changes AND is_tried IS NULL THEN 'no_payload' ELSE write_error END"
     receipts = (
-        assets.join(unwritten, OBJECT, "left")
-        .withColumns({"error": F.coalesce("refusal", "write_error"), "new_etag": quoted("md5")})
+        assets.join(writes.selectExpr(*OBJECT, "true AS is_tried", "error AS write_error"), OBJECT, "left")
+        .withColumns({"error": F.coalesce("refusal", F.expr(write_error)), "new_etag": quoted("md5")})
         .withColumn("action", first_label({"failed": "error IS NOT NULL", "uploaded": "has_changes"}, "skipped"))
         .selectExpr(
             *ASSET,
@@ -112,18 +112,20 @@ def write_changed_objects(warehouse: Warehouse, catalog: DataFrame, downloads: D
     return warehouse.write(RECEIPTS, receipts)
 
 
+@with_own_run_ids
 def sync_sources_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Update the store from the latest downloads and list the assets of every changed dataset, opening no revision.
 
-    A dataset is listed whole or not at all. One with a failed download or an unusable key stores nothing, and goes to
-    the table stopped_datasets with the reason.
+    A dataset is listed whole or not at all. One with a failed download, an unusable key or a failed write stores
+    nothing, and goes to the table stopped_datasets with the reason.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
     return sync_sources(warehouse, *current_tables(spark, data_dir, root, "dataset_catalog", "downloads"))
 
 
+@with_own_run_ids
 def write_changed_objects_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from almanac.functions.digests import byte_count
 from almanac.functions.names import url_host
 from almanac.schemas import ASSET
 from almanac.sources.ledger import current_table
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 # 2**14 registers take 16 KiB and give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -76,6 +76,7 @@ def approx_fetch_quantiles(downloads: DataFrame) -> DataFrame:
     )
 
 
+@with_own_run_ids
 def approx_distinct_contents_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:

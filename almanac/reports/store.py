@@ -15,7 +15,7 @@ from almanac.scaling.ordering import Groups, group_size, position
 from almanac.schemas import OBJECT
 from almanac.sources.ledger import current_table, current_tables
 from almanac.sources.object_store import ObjectStore
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 # The part sizes that uploads to the store are known to have used.
 KNOWN_PART_SIZES = (DEFAULT_PART_SIZE, 25_600, 1024)
@@ -129,6 +129,7 @@ def audit_store_tags_job(spark: SparkSession, data_dir: str, root: str | None =
     return audit_store_tags(ObjectStore.over(spark, data_dir, root).objects())
 
 
+@with_own_run_ids
 def sample_store_audit_job(
     spark: SparkSession,
     data_dir: str,

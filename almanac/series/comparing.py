@@ -14,16 +14,16 @@ from almanac.functions.series_text import (
     observed_dates,
 )
 from almanac.operators.changes import detect_changes, due_payloads
-from almanac.operators.payloads import with_content, with_logged_content
+from almanac.operators.payloads import pruned_to, with_content, with_logged_content
 from almanac.operators.versions import asset_versions
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups, previous
 from almanac.schemas import ASSET, OBJECT
 from almanac.series.reading import decode_files
-from almanac.session import checkpoint, concurrently
+from almanac.session import checkpoint
 from almanac.sources.ledger import current_table, current_tables
 from almanac.sources.object_store import ObjectStore
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 CHANGE_KINDS = {
     "unreadable": "series_id IS NULL OR old_series_id IS NULL",
@@ -80,20 +80,23 @@ def classify_content_changes(downloads: DataFrame) -> DataFrame:
 
 def screen_payloads(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     """Judge each new or modified payload against the stored file it would replace."""
-    store = ObjectStore(warehouse)
-    due = checkpoint(due_payloads(catalog, downloads))
-    changes = detect_changes(due, store.index())
-    changed = checkpoint(changes.where("has_changes").select(*ASSET, *OBJECT, "download_id", "size"))
-    verdicts = checkpoint(_verdicts(with_content(changed, due), store.fetch(changed.select(*OBJECT).distinct())))
+    changes = detect_changes(due_payloads(catalog, downloads), ObjectStore(warehouse).index())
+    changed = checkpoint(changes.where("has_changes"))
+    log = pruned_to(downloads, changed, "download_id", "download_id")
+    files = with_logged_content(changed.select(*ASSET, *OBJECT, "download_id", "size"), log)
+    verdicts = hold_faulty_payloads(warehouse, checkpoint(files))
     datasets = verdicts.groupBy("dataset_name").agg(F.expr("bool_or(verdict <> 'pass') AS dataset_held"))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.write(HELD_PAYLOADS, with_content(verdicts.where("verdict <> 'pass'"), due)),
-        lambda: warehouse.replace(CLEARED_DATASETS, datasets.where("NOT dataset_held")),
-    )
+    warehouse.replace(CLEARED_DATASETS, datasets.where("NOT dataset_held"))
     return verdicts.join(splittable(datasets), "dataset_name").drop("download_id")
 
 
+def hold_faulty_payloads(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The ``verdict`` on each changed asset's ``content``. Those that don't pass are copied to ``held_payloads``."""
+    verdicts = checkpoint(_verdicts(files, ObjectStore(warehouse).fetch(files.select(*OBJECT).distinct())))
+    warehouse.write(HELD_PAYLOADS, with_content(verdicts.where("verdict <> 'pass'"), files))
+    return verdicts
+
+
 def _only_in(lines: str, others: str) -> Column:
     """The lines that ``others`` lacks, each as its ``day`` and as an ``observation`` spelled in a standard way."""
 
@@ -129,13 +132,15 @@ def classify_content_changes_job(spark: SparkSession, data_dir: str, root: str |
     return classify_content_changes(current_table(spark, data_dir, root, "downloads"))
 
 
+@with_own_run_ids
 def screen_payloads_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Hold back changed downloads that are empty, error pages, the wrong series or cut off.
 
     One row per new or modified payload. Those that fail go to the table held_payloads as they came, and hold back
-    their whole dataset. The changed datasets without one are listed in cleared_datasets.
+    their whole dataset. The changed datasets without one are listed in cleared_datasets. A refresh applies the same
+    test when it is given --screen.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
     return screen_payloads(warehouse, *current_tables(spark, data_dir, root, "dataset_catalog", "downloads"))

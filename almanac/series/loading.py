@@ -16,7 +16,7 @@ from almanac.session import checkpoint, concurrently, spread
 from almanac.sources.ledger import current_tables
 from almanac.sources.object_files import list_files, read_files, write_files
 from almanac.sources.object_store import ObjectStore
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 IS_CSV = "endswith(object_key, '.csv')"
 BYTE_ORDER_MARK = "X'EFBBBF'"
@@ -141,12 +141,20 @@ def with_sql_header(files: DataFrame) -> DataFrame:
 
 
 def normalize_csv_headers(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
-    """Write a copy of every CSV object, with SQL column names, under ``<root>/delivery``."""
+    """Write a copy of every CSV object, with SQL column names, under ``<root>/delivery``.
+
+    If some can't be written, the others are, and then ``OSError`` is raised.
+    """
     copies = with_sql_header(spread(objects.where(IS_CSV).select(*OBJECT, "content"), *OBJECT))
     measured = copies.withColumns({"md5": F.md5("content"), "size": byte_count("content")})
-    return warehouse.write(DELIVERED_COPIES, write_files(measured, warehouse.path("delivery")))
+    delivered = warehouse.write(DELIVERED_COPIES, write_files(measured, warehouse.path("delivery")))
+    n_lost, example = delivered.selectExpr("count(error)", "min(concat(bucket, '/', object_key, ': ', error))").first()
+    if n_lost:
+        raise OSError(f"{n_lost} copies weren't written, such as {example}. See the table {DELIVERED_COPIES.name}.")
+    return delivered.drop("error")
 
 
+@with_own_run_ids
 def load_series_files_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -159,6 +167,7 @@ def load_series_files_job(
     return load_series_files(warehouse, ObjectStore(warehouse).objects().where(IS_CSV))
 
 
+@with_own_run_ids
 def merge_series_releases_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -171,12 +180,14 @@ def merge_series_releases_job(
     return merge_series_releases(Warehouse(spark, root, run_id), history, delivered_files(downloads))
 
 
+@with_own_run_ids
 def normalize_csv_headers_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Deliver copies of the CSV files with column names fit for SQL, changing no other byte.
 
-    One row per copy, with its new header and checksum. The table delivered_copies also names any write that failed.
+    One row per copy, with its new header and checksum. If a copy can't be written, the job writes the others and then
+    fails; the table delivered_copies has each error.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
-    return normalize_csv_headers(warehouse, ObjectStore(warehouse).objects()).drop("error")
+    return normalize_csv_headers(warehouse, ObjectStore(warehouse).objects())

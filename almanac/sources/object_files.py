@@ -6,6 +6,8 @@ names that start with '_' or '.'. The folder may be a shared mount or any URI th
 
 from __future__ import annotations
 
+import errno
+import hashlib
 import os
 import re
 import sys
@@ -15,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from itertools import islice
+from pathlib import PurePosixPath
 from typing import Any
 
 import pyarrow as pa
@@ -32,24 +35,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCH_BYTES = 32 * 1024 * 1024
 _BATCH_PATHS = 10_000
 _REMOTE_REQUESTS = 16
+_OBJECT_STORES = ("s3", "gcs")
 # How many folders a listing task enters beyond those it was given. The first pass has only one task.
 _FOLDERS_IN_FIRST_PASS = 64
 _FOLDERS_PER_TASK = 5_000
 
 
-def write_files(objects: DataFrame, folder: str) -> DataFrame:
+def write_files(objects: DataFrame, folder: str, staging: str | None = None) -> DataFrame:
     """Write each row's ``content`` as its file. Returns the other columns and ``error``, null on success.
 
     A file appears whole or not at all, and a repeated task writes the same bytes again. The writing
     happens whenever the result is computed, so save the result rather than using it twice.
+
+    With ``staging``, a folder on the same file system, the files wait there for ``promote_files``. It is then an error
+    if something stands in the way of a file's final place.
     """
-    _open_folder(folder).create()
+    _open_folder(staging or folder).create()
     kept = objects.drop("content").schema
     return objects.withColumn("_path", object_path()).mapInArrow(
-        partial(_write_batches, folder), StructType([*kept, StructField("error", StringType())])
+        partial(_write_batches, folder, staging), StructType([*kept, StructField("error", StringType())])
     )
 
 
+def promote_files(objects: DataFrame, folder: str, staging: str) -> DataFrame:
+    """Move each row's staged file into place, and return the rows. A file that can't be moved fails the job.
+
+    The moving happens whenever the result is computed. A repeated task skips the files that it has already moved.
+    """
+    paths = spread(objects, "bucket", "object_key").withColumn("_path", object_path())
+    return paths.mapInArrow(partial(_promote_batches, folder, staging), objects.schema)
+
+
 def read_files(objects: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of each row's file. A file that can't be read fails the job."""
     schema = StructType([*objects.schema, StructField("content", BinaryType())])
@@ -105,6 +121,27 @@ class _MountedFolder:
                 os.unlink(partial_file)
                 raise
 
+    def require_room(self, path: str) -> None:
+        target = f"{self.base}/{path}"
+        if os.path.isdir(target):
+            raise OSError(errno.EISDIR, os.strerror(errno.EISDIR))
+        parent = os.path.dirname(target)
+        while not os.path.lexists(parent):
+            parent = os.path.dirname(parent)
+        if not os.path.isdir(parent):
+            raise OSError(errno.ENOTDIR, os.strerror(errno.ENOTDIR))
+        if not os.access(parent, os.W_OK | os.X_OK):
+            raise OSError(errno.EACCES, os.strerror(errno.EACCES))
+
+    def move_in(self, source: str, path: str) -> None:
+        target = f"{self.base}/{path}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        try:
+            os.replace(source, target)
+        except FileNotFoundError:
+            if not os.path.isfile(target):
+                raise
+
     def get(self, path: str) -> bytes:
         with open(f"{self.base}/{path}", "rb") as file:
             return file.read()
@@ -133,7 +170,7 @@ class _RemoteFolder:
     def put(self, path: str, content: pa.Buffer) -> None:
         target = f"{self.base}/{path}"
         # An upload to an object store is atomic as it is, and a rename there would copy it.
-        is_atomic = self.files.type_name in ("s3", "gcs")
+        is_atomic = self.files.type_name in _OBJECT_STORES
         upload = target if is_atomic else f"{self.base}/.partial-{uuid.uuid4().hex}"
         if not is_atomic:
             self.files.create_dir(target.rpartition("/")[0])
@@ -142,6 +179,20 @@ class _RemoteFolder:
         if not is_atomic:
             self.files.move(upload, target)
 
+    def require_room(self, path: str) -> None:
+        if self.files.type_name not in _OBJECT_STORES:
+            target = PurePosixPath(self.base, path)
+            own, *parents = self.files.get_file_info([str(each) for each in (target, *target.parents[:-1])])
+            if own.type == fs.FileType.Directory or any(parent.is_file for parent in parents):
+                raise OSError("A file and a folder have the same name")
+
+    def move_in(self, source: str, path: str) -> None:
+        target = f"{self.base}/{path}"
+        if self.files.type_name not in _OBJECT_STORES:
+            self.files.create_dir(target.rpartition("/")[0])
+        if self.files.get_file_info(source).is_file or not self.files.get_file_info(target).is_file:
+            self.files.move(source, target)
+
     def get(self, path: str) -> bytes:
         with self.files.open_input_stream(f"{self.base}/{path}", compression=None) as stream:
             return stream.read()
@@ -157,12 +208,21 @@ def _open_folder(folder: str) -> _MountedFolder | _RemoteFolder:
     return _RemoteFolder(*fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder)))
 
 
-def _write_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store = _open_folder(folder)
+def _staged_name(path: str) -> str:
+    digest = hashlib.sha256(path.encode()).hexdigest()
+    return f"{digest[:2]}/{digest}"
+
+
+def _write_batches(folder: str, staging: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, stage = _open_folder(folder), staging and _open_folder(staging)
 
     def write(path: str, content: pa.BinaryScalar) -> str | None:
         try:
-            store.put(path, content.as_buffer())
+            if stage:
+                store.require_room(path)
+                stage.put(_staged_name(path), content.as_buffer())
+            else:
+                store.put(path, content.as_buffer())
         except OSError as error:
             return f"write_failed: {error.strerror or error}"
         return None
@@ -172,6 +232,14 @@ def _write_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield batch.drop_columns(["_path", "content"]).append_column("error", errors)
 
 
+def _promote_batches(folder: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, stage = _open_folder(folder), _open_folder(staging)
+    for batch in batches:
+        paths = batch["_path"].to_pylist()
+        list(store.each(store.move_in, (f"{stage.base}/{_staged_name(path)}" for path in paths), paths))
+        yield batch.drop_columns(["_path"])
+
+
 def _read_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store = _open_folder(folder)
     for batch in batches:

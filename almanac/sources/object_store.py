@@ -13,8 +13,8 @@ from almanac.functions.digests import byte_count, quoted
 from almanac.scaling.joins import join_files, sized
 from almanac.schemas import OBJECT, SCHEMAS
 from almanac.session import checkpoint
-from almanac.sources.object_files import list_files, read_files, write_files
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.object_files import list_files, promote_files, read_files, write_files
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 _ENTRY = "bucket string, object_key string, etag string, size bigint"
 
@@ -33,6 +33,7 @@ class ObjectStore:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.folder = warehouse.path("store")
+        self._staging = warehouse.path(f"staging/run-{warehouse.run_id}")
         self._inherited = warehouse.read(STORED_OBJECTS).withColumn("is_file", F.lit(False))
         self._warehouse = warehouse.inheriting(object_index=self._inherited)
 
@@ -71,10 +72,18 @@ class ObjectStore:
         """
         attempts = write_files(objects.select(*OBJECT, "etag", "size", "content"), self.folder)
         writes = self._warehouse.write(OBJECT_WRITES, attempts)
-        entries = writes.where("error IS NULL").selectExpr("*", "current_timestamp() AS modified_at", "true AS is_file")
-        self._warehouse.write(OBJECT_INDEX, entries)
+        self._add_to_index(writes.where("error IS NULL"))
         return writes
 
+    def stage(self, objects: DataFrame) -> DataFrame:
+        """Like ``put``, but the files wait outside the store, which stays as it is until they are promoted."""
+        attempts = write_files(objects.select(*OBJECT, "etag", "size", "content"), self.folder, self._staging)
+        return self._warehouse.write(OBJECT_WRITES, attempts)
+
+    def promote(self, staged: DataFrame) -> None:
+        """Make some of the rows that ``stage`` returned without an error the stored objects, and index them."""
+        self._add_to_index(promote_files(staged, self.folder, self._staging))
+
     def scan(self) -> DataFrame:
         """Index the store's files afresh from their bytes, and return their ``(bucket, object_key, size, etag)``.
 
@@ -85,10 +94,15 @@ class ObjectStore:
         entries = files.unionByName(self._inherited.join(listed, OBJECT, "left_anti"), allowMissingColumns=True)
         return self._warehouse.replace(OBJECT_INDEX, entries).where("is_file").select(*OBJECT, "size", "etag")
 
+    def _add_to_index(self, files: DataFrame) -> None:
+        entries = files.selectExpr("*", "current_timestamp() AS modified_at", "true AS is_file")
+        self._warehouse.write(OBJECT_INDEX, entries)
+
     def _file_entries(self) -> DataFrame:
         return self._warehouse.read(OBJECT_INDEX).where("is_file").drop("is_file")
 
 
+@with_own_run_ids
 def scan_objects_job(spark: SparkSession, data_dir: str, root: str, run_id: str | None = None) -> DataFrame:
     """Rebuild the object index by listing the store folder, after it was lost or files were added by other means.
 

@@ -1,3 +1,4 @@
+import inspect
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -18,6 +19,13 @@ def test_options_are_read_by_their_types():
     assert parse(["published_assets_as_of", "in", "--moment", "2024-02-01T12:00"]).moment == noon
     assert parse(["refresh", "in", "--run-id", "week-14"]).run_id == "week-14"
     assert parse(["refresh", "in", "--conf", "a=b=c", "--conf", "d="]).conf == [("a", "b=c"), ("d", "")]
+    options = parse(["fetch_and_refresh", "in", "--root", "out", "--screen", "--timeout-seconds", "5"])
+    assert (options.screen, options.timeout_seconds, options.host_connections) == (True, 5, 8)
+
+
+def test_every_job_keeps_its_run_ids_apart_from_those_of_others():
+    takes_id = {name: job for name, job in find_jobs().items() if "run_id" in inspect.signature(job).parameters}
+    assert [name for name, job in takes_id.items() if inspect.unwrap(job) is job] == []
 
 
 def test_every_job_is_described_and_listed():

@@ -78,6 +78,14 @@ def test_a_folder_behind_an_arrow_file_system(tmp_path):
     assert list(folder.each(folder.get, FILES)) == list(FILES.values())
     assert sorted(folder.children("")) == [("a", True), ("b", True), ("Île 住", True)]
 
+    folder.require_room("c/moved")
+    for _ in range(2):
+        folder.move_in("store/a/dataset/.y.csv", "c/moved")
+    assert folder.get("c/moved") == FILES["a/dataset/.y.csv"]
+    for blocked in ("c", "c/moved/below"):
+        with pytest.raises(OSError, match="same name"):
+            folder.require_room(blocked)
+
 
 def test_written_objects_hide_inherited_ones(spark, root):
     inherited = frame(spark, "stored_objects", [stored("kept", b"old"), stored("replaced", b"old")])

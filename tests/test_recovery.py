@@ -25,12 +25,14 @@ from tests.support import (
     dying_before,
     files_under,
     finalized_snapshots,
+    import_job,
     multipart,
     product,
     restart_until_done,
     revision,
     rows_of,
     settings,
+    shuffled_columns,
     stored,
     write_tables,
 )
@@ -38,11 +40,6 @@ from tests.support import (
 LEDGER = (REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, CHANGE_SETS)
 
 
-def job(job_id, revision_id, *keys):
-    assets = [{"bucket": "main", "object_key": key} for key in keys]
-    return {"job_id": job_id, "revision_id": revision_id, "started_at": at(0), "assets": assets}
-
-
 def poll(job_id, state):
     return {"job_id": job_id, "seq": 7, "observed_at": at(0), "state": state}
 
@@ -64,7 +61,11 @@ def stopped_run(spark, tmp_path):
             "products": [product()],
             "stored_objects": [stored("x", b"X"), stored("y", b"Y")],
             "revisions": [revision("ra", "a", finalized=False), revision("rb", "b", finalized=None)],
-            "import_jobs": [job("done", "ra", "x"), job("failed", "ra", "y"), job("silent", "rb", "x", "lost")],
+            "import_jobs": [
+                import_job("done", "ra", "x"),
+                import_job("failed", "ra", "y"),
+                import_job("silent", "rb", "x", "lost"),
+            ],
             "job_events": [poll("done", "COMPLETED"), poll("failed", "ERROR"), poll("silent", "WAITING")],
             "revision_assets": [copy("ra", "x", b"X"), copy("ra", "y", b"")],
         },
@@ -109,7 +110,7 @@ def test_a_revision_is_copied_by_no_more_tasks_than_allowed(spark, root, tmp_pat
     tables = {
         "stored_objects": [stored(key, b"") for key in keys],
         "revisions": [revision("r", "a", finalized=False)],
-        "import_jobs": [job(key, "r", key) for key in keys],
+        "import_jobs": [import_job(key, "r", key) for key in keys],
     }
     with settings(spark, AS_IF_LARGE):
         import_assets_job(spark, write_tables(tmp_path / "in", tables), root, max_parallel_jobs=2)
@@ -147,7 +148,7 @@ def test_finalizing_and_publishing_as_separate_jobs(spark, root, tmp_path):
             revision("orphan", "unlisted", comment="kept"),
             revision("unsold", "a", product_id="gone"),
         ],
-        "import_jobs": [job("j", "open", "x")],
+        "import_jobs": [import_job("j", "open", "x")],
         "job_events": [poll("j", "COMPLETED")],
         "revision_assets": [copy("open", "x", b"X")],
     }
@@ -192,7 +193,7 @@ def test_a_new_purge_finishes_one_that_was_stopped(spark, root, tmp_path, table)
     names = [row["revision_id"] for row in revisions]
     tables = {
         "revisions": revisions,
-        "import_jobs": [job(name, name, "x") for name in names],
+        "import_jobs": [import_job(name, name, "x") for name in names],
         "job_events": [poll(name, "ERROR") for name in names],
         "revision_assets": [copy(name, "x", b"X") for name in names],
     }
@@ -207,18 +208,37 @@ def test_a_new_purge_finishes_one_that_was_stopped(spark, root, tmp_path, table)
         assert [row[0] for row in rows_of(warehouse.read(kept))] == ["good", "newest"]
 
 
-def test_a_refresh_after_a_purge_does_not_publish_inherited_revisions_again(spark, root, tmp_path):
+def test_a_purge_rewrites_only_the_snapshot_files_that_it_must(spark, root, tmp_path):
+    revisions = [revision("abandoned", "a", finalized=False), revision("good", "a", 1), revision("other", "b")]
+    data_dir = write_tables(tmp_path / "in", {"revisions": revisions})
+    for names in (["abandoned", "other"], ["good"]):
+        rows = spark.createDataFrame([copy(name, "x", name.encode()) for name in names], SNAPSHOTS.schema)
+        Warehouse(spark, root).write(SNAPSHOTS, rows.coalesce(1))
+    affected, unaffected = sorted(Path(root, "snapshots").glob("*/*.parquet"))
+
+    purge_abandoned_revisions_job(spark, data_dir, root)
+    warehouse = Warehouse(spark, root)
+    added = set(Path(root, "snapshots").glob("*/*.parquet")) - {affected, unaffected}
+    assert [content for file in added for content in pq.ParquetFile(file).read()["content"].to_pylist()] == [b"other"]
+    assert warehouse.superseded(SNAPSHOTS) == [f"file:{affected}"]
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_columns(warehouse.read(SNAPSHOTS)) == set()
+        assert rows_of(warehouse.read(SNAPSHOTS), "content") == [(b"good",), (b"other",)]
+
+
+def test_a_purge_does_not_change_what_a_refresh_makes_of_inherited_revisions(spark, root, tmp_path):
+    names = ["open", "published", "unpublished"]
     tables = {
-        "dataset_catalog": [dataset("a")],
+        "dataset_catalog": [dataset(name) for name in names],
         "products": [product()],
-        "downloads": [download("a", "x", b"X")],
-        "stored_objects": [stored("a/dataset/x.csv", b"X")],
-        "revisions": [revision("r", "a")],
-        "change_sets": [{"revision_id": "r", "change_set_id": "c", "requested_at": at(0)}],
+        "downloads": [download(name, "x", b"X") for name in names],
+        "stored_objects": [stored(f"{name}/dataset/x.csv", b"X") for name in names],
+        "revisions": [revision(name, name, finalized=name != "open") for name in names],
+        "change_sets": [{"revision_id": "published", "change_set_id": "c", "requested_at": at(0)}],
     }
     data_dir = write_tables(tmp_path / "in", tables)
     purge_abandoned_revisions_job(spark, data_dir, root)
-    assert rows_of(refresh_job(spark, data_dir, root), "outcome") == [("up_to_date",)]
+    assert rows_of(refresh_job(spark, data_dir, root), "outcome") == [("up_to_date",)] * 3
     assert rows_of(opened(spark, data_dir, root).read(CHANGE_SETS), "change_set_id") == [("c",)]
 
 

@@ -8,12 +8,17 @@ import pytest
 from almanac.operators.batches import batch_assets
 from almanac.operators.changes import detect_changes_job
 from almanac.plans.backfill import backfill_refresh_job
-from almanac.plans.imports import take_snapshot
+from almanac.plans.imports import batch_assets_job, import_assets_job
+from almanac.plans.recovery import resume_refresh_job
 from almanac.plans.refresh import first_publication_job, refresh_job
-from almanac.plans.release import open_revisions_job, release
+from almanac.plans.release import build_change_sets_job, finalize_revisions_job, open_revisions_job, release
 from almanac.plans.sync import STOPPED_DATASETS, sync_sources_job, write_changed_objects_job
+from almanac.plans.uploads import STAGED_PAYLOADS
+from almanac.reports.imports import import_timing_job
 from almanac.scaling.ordering import Groups
-from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
+from almanac.series.comparing import HELD_PAYLOADS
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
+from almanac.sources.object_store import ObjectStore, with_etag
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
@@ -104,14 +109,98 @@ def test_a_change_stored_by_a_run_that_died_is_published_by_the_next(spark, root
     assert rows_of(warehouse.read(CHANGE_SETS), "revision_id") == rows_of(finalized, "revision_id")
 
 
-def test_a_failed_write_stops_only_its_own_dataset(spark, root, inputs):
-    Path(root, "store/main/a/dataset/x.csv").mkdir(parents=True)
-    outcomes = refresh_job(spark, inputs([download("a", "x", b"1"), download("b", "x", b"2")]), root)
-    assert rows_of(outcomes, "dataset_name", "outcome", "n_written") == [
-        ("a", "store_failed", 0),
-        ("b", "published", 1),
+@pytest.mark.parametrize("obstacle", ["folder", "file", "sibling"])
+def test_a_failed_write_stores_nothing_of_its_dataset_and_stops_no_other(spark, root, inputs, obstacle):
+    store = Path(root, "store")
+    (store / "main/a/dataset" / ("x.csv" if obstacle == "folder" else "")).mkdir(parents=True)
+    (store / "main/a/dataset/old.csv").write_bytes(b"old")
+    third = {"folder": "z", "file": "p/old.csv/y", "sibling": "p/x.csv/y"}[obstacle]
+    log = [download("a", "x", b"1"), download("a", "y", b"2"), download("a", third, b"3"), download("b", "x", b"B")]
+    data_dir = inputs(log)
+
+    for outcome_of_b in (("published", 1), ("up_to_date", 0)):
+        outcomes = rows_of(refresh_job(spark, data_dir, root), "dataset_name", "outcome", "n_written")
+        assert outcomes == [("a", "store_failed", 0), ("b", *outcome_of_b)]
+    warehouse = Warehouse(spark, root)
+    assert files_under(store) == {"main/a/dataset/old.csv": b"old", "main/b/dataset/x.csv": b"B"}
+    assert rows_of(ObjectStore(warehouse).index(), "object_key") == [("b/dataset/x.csv",)]
+    assert rows_of(warehouse.read(REVISIONS), "dataset_name") == [("b",)]
+    assert rows_of(warehouse.read(SNAPSHOTS), "content") == [(b"B",)]
+
+
+def test_a_sync_stores_nothing_of_datasets_whose_keys_clash(spark, root, inputs):
+    nested = [download("n", "p/m/dataset/x", b"outer"), download("n/dataset/m", "x", b"inner")]
+    data_dir = inputs([download("a", "x", b"1"), download("a", "p/x.csv/y", b"2"), *nested])
+    assert sync_sources_job(spark, data_dir, root).isEmpty()
+    assert rows_of(Warehouse(spark, root).read(STOPPED_DATASETS), "dataset_name", "stop_reason") == [
+        ("a", "write_failed: Is a directory"),
+        ("n", "key_clash"),
+        ("n/dataset/m", "key_clash"),
     ]
-    assert finalized_snapshots(Warehouse(spark, root)) == [{"b/dataset/x.csv": b"2"}]
+    assert files_under(Path(root, "store")) == {}
+
+
+def test_a_backfill_publishes_nothing_of_a_dataset_that_it_cannot_store(spark, root, inputs):
+    Path(root, "store/main/a/dataset/x.csv").mkdir(parents=True)
+    data_dir = inputs([download("a", "x", b"1"), download("a", "y", b"2"), download("b", "x", b"B")])
+    outcomes = backfill_refresh_job(spark, data_dir, root)
+    assert rows_of(outcomes, "outcome", "n_written", "revision_no") == [("published", 1, 1), ("store_failed", 0, None)]
+    assert files_under(Path(root, "store")) == {"main/b/dataset/x.csv": b"B"}
+    assert Warehouse(spark, root).read(CHANGE_SETS).count() == 1
+
+
+def test_bytes_move_only_for_datasets_that_change(spark, root, inputs):
+    log = [download("changed", "x", b"new"), download("quiet", "x", b"same")]
+    data_dir = inputs(log, stored_objects=[stored("quiet/dataset/x.csv", b"same")])
+    for _ in range(2):
+        refresh_job(spark, data_dir, root)
+    warehouse = Warehouse(spark, root)
+    for table in (STAGED_PAYLOADS, SNAPSHOTS):
+        assert (warehouse.version(table), rows_of(warehouse.read(table), "content")) == (1, [(b"new",)])
+
+
+def test_with_screening_an_error_page_never_replaces_a_good_file(spark, root, inputs):
+    # Made-up files.
+    good, longer = b"DATE,A\n2020-01-01,1\n", b"DATE,A\n2020-01-01,1\n2020-02-01,2\n"
+    log = [download("a", "x", b"<html>busy</html>"), download("a", "y", good), download("b", "x", longer)]
+    data_dir = inputs(log, stored_objects=[stored(f"{name}/dataset/x.csv", good) for name in "ab"])
+    assert rows_of(refresh_job(spark, data_dir, root, screen=True), "outcome") == [("held",), ("published",)]
+    assert files_under(Path(root, "store")) == {"main/b/dataset/x.csv": longer}
+    assert rows_of(Warehouse(spark, root).read(HELD_PAYLOADS), "verdict") == [("bad_file",)]
+
+
+def test_two_jobs_may_share_a_run_id(spark, root, inputs):
+    data_dir = inputs([download("old", "x", b"1"), download("new", "x", b"2")], revisions=[revision("r", "old")])
+    first_publication_job(spark, data_dir, root, "2024-01-12")
+    outcomes = refresh_job(spark, data_dir, root, "2024-01-12")
+    assert rows_of(outcomes, "dataset_name", "outcome") == [("new", "up_to_date"), ("old", "published")]
+
+
+def test_resuming_finishes_a_refresh_that_died_during_the_copy(spark, root, inputs):
+    data_dir = inputs([download("a", "x", b"1")])
+    with dying_before(lambda folder: "/snapshots/" in folder), pytest.raises(Stopped):
+        refresh_job(spark, data_dir, root, "week-1")
+    assert rows_of(resume_refresh_job(spark, data_dir, root), "n_redone", "outcome") == [(1, "published")]
+    assert rows_of(refresh_job(spark, data_dir, root, "week-1"), "outcome") == [("published",)]
+    assert finalized_snapshots(Warehouse(spark, root)) == [{"a/dataset/x.csv": b"1"}]
+    assert Warehouse(spark, root).read(CHANGE_SETS).count() == 1
+
+
+def test_the_steps_one_at_a_time_end_in_a_published_revision(spark, root, inputs):
+    data_dir = inputs([download("a", "x", b"1"), download("a", "y", b"2")])
+    for step in (open_revisions_job, batch_assets_job, write_changed_objects_job, import_assets_job):
+        step(spark, data_dir, root, "week-1")
+    assert rows_of(finalize_revisions_job(spark, data_dir, root, "week-1"), "n_jobs", "finalized") == [(1, True)]
+    assert build_change_sets_job(spark, data_dir, root, "week-1").count() == 1
+    assert finalized_snapshots(Warehouse(spark, root)) == [{"a/dataset/x.csv": b"1", "a/dataset/y.csv": b"2"}]
+
+
+def test_import_jobs_have_real_times_and_keep_to_the_limit(spark, root, inputs):
+    data_dir = inputs([download("a", str(number), b"") for number in range(1201)])
+    refresh_job(spark, data_dir, root, max_parallel_jobs=3)
+    [timing] = import_timing_job(spark, data_dir, root).collect()
+    assert (timing.n_jobs, timing.n_unfinished) == (13, 0)
+    assert timing.wall_ms > 0 and 1 <= timing.peak_jobs <= 3
 
 
 def test_a_revision_whose_snapshot_lacks_an_object_stays_open(spark, root):
@@ -121,8 +210,8 @@ def test_a_revision_whose_snapshot_lacks_an_object_stays_open(spark, root):
         [("short", "main", "x", b"X"), ("short", "main", "lost", None), ("whole", "main", "x", b"X")],
         "revision_id string, bucket string, object_key string, content binary",
     )
-    snapshot = take_snapshot(warehouse, planned.where("content IS NOT NULL"))
-    released = release(warehouse, revisions, planned, snapshot, frame(spark, "products", [product()]))
+    products = frame(spark, "products", [product()])
+    released = release(warehouse, revisions, planned, lambda rows: with_etag(rows.dropna()), products)
 
     assert rows_of(released, "revision_id", "revision_outcome") == [("short", "import_failed"), ("whole", "published")]
     assert rows_of(warehouse.read(JOB_EVENTS), "state", "errors") == [
