@@ -16,16 +16,16 @@ from almanac.functions.series_text import (
     observation_lines,
     observation_value,
 )
-from almanac.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
+from almanac.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_week
 from almanac.operators.payloads import with_logged_content
 from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import first_per, last_per
 from almanac.schemas import ASSET
 from almanac.session import checkpoint, concurrently
-from almanac.sources.inputs import read_stream
+from almanac.sources.ledger import current_stream
 from almanac.sources.object_store import with_etag
 from almanac.sources.warehouse import Table, Warehouse
-from almanac.streaming.batches import start_stream, touched_by
+from almanac.streaming.batches import in_weeks_of, start_stream, touched_by
 
 MAX_DELAY_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -44,6 +44,7 @@ LATE_TRIES = Table(
     "late_tries",
     "download_id bigint, host string, fetched_at timestamp, received_at timestamp, failed boolean, http_status int",
 )
+COUNTED_TRIES = Table("counted_tries", "download_id bigint, week date", partition_by=("week",))
 
 CURRENT_SNAPSHOTS = Table(
     "current_snapshots", "series_id string, fetched_at timestamp, download_id bigint", key=("series_id",)
@@ -81,24 +82,20 @@ def _index_tries(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def stream_fetch_error_rates(warehouse: Warehouse, downloads: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep ``fetch_error_rates`` current, from a log that arrives in the order it was received.
+    """Keep ``fetch_error_rates`` current, in whatever order the rows arrive.
 
-    A row is too late by its own two timestamps, never by the watermark, so batch cuts can't change what
-    counts. The watermark only lets Spark forget the ids it remembers to drop repeated rows.
+    A row is too late by its own two timestamps, so batch cuts can't change what counts. There is no watermark: repeats
+    are found among the saved ids of the weeks in which the batch's rows were received.
     """
-    tries = (
-        downloads.withColumns({"host": url_host(), "failed": F.col("content").isNull()})
-        .select(*LATE_TRIES.struct.names)
-        .withWatermark("received_at", f"{MAX_DELAY_SECONDS} seconds")
-        .dropDuplicates(["download_id", "received_at"])
-    )
-    return start_stream(warehouse, ERROR_RATES.name, tries, _count_tries, interval)
+    tries = downloads.withColumns({"host": url_host(), "failed": F.col("content").isNull()})
+    return start_stream(warehouse, ERROR_RATES.name, tries.select(*LATE_TRIES.struct.names), _count_tries, interval)
 
 
 def _count_tries(warehouse: Warehouse, batch: DataFrame) -> None:
-    batch = checkpoint(batch)
-    if batch.isEmpty():
-        return
+    batch = checkpoint(batch.distinct())
+    if warehouse.has_writes(COUNTED_TRIES):
+        counted = warehouse.read_before_run(COUNTED_TRIES, touched_by(batch, ["download_id"]))
+        batch = checkpoint(batch.join(counted.where(in_weeks_of(batch, "received_at")), "download_id", "left_anti"))
     is_late = F.unix_micros("received_at") - F.unix_micros("fetched_at") > MAX_DELAY_SECONDS * MICROS_PER_SECOND
     added = batch.where(~is_late).selectExpr(
         "host",
@@ -118,6 +115,7 @@ def _count_tries(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.spark,
         lambda: warehouse.write(ERROR_RATES, windows.withColumn("failure_rate", F.expr("n_failed / n_tries"))),
         lambda: warehouse.write(LATE_TRIES, batch.where(is_late)),
+        lambda: warehouse.write(COUNTED_TRIES, batch.withColumn("week", utc_week("received_at"))),
     )
 
 
@@ -172,7 +170,8 @@ def stream_object_index_job(
     One row per asset. An older download that arrives late never replaces a newer one.
     """
     warehouse = Warehouse(spark, root)
-    stream_object_index(warehouse, read_stream(spark, data_dir, "downloads", files_per_batch)).awaitTermination()
+    downloads = current_stream(warehouse, data_dir, "downloads", files_per_batch)
+    stream_object_index(warehouse, downloads).awaitTermination()
     return warehouse.read(ASSET_INDEX)
 
 
@@ -184,7 +183,8 @@ def stream_fetch_error_rates_job(
     The newest minutes are included. The rows set aside go to the table late_tries.
     """
     warehouse = Warehouse(spark, root)
-    stream_fetch_error_rates(warehouse, read_stream(spark, data_dir, "downloads", files_per_batch)).awaitTermination()
+    downloads = current_stream(warehouse, data_dir, "downloads", files_per_batch)
+    stream_fetch_error_rates(warehouse, downloads).awaitTermination()
     return warehouse.read(ERROR_RATES)
 
 
@@ -196,5 +196,6 @@ def stream_series_table_job(
     One row per series and date. Files that are unreadable or hold no observation go to the table unusable_snapshots.
     """
     warehouse = Warehouse(spark, root)
-    stream_series_table(warehouse, read_stream(spark, data_dir, "downloads", files_per_batch)).awaitTermination()
+    downloads = current_stream(warehouse, data_dir, "downloads", files_per_batch)
+    stream_series_table(warehouse, downloads).awaitTermination()
     return warehouse.read(CURRENT_SERIES)

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almanac.functions.labels import first_label
-from almanac.functions.times import RUN_LIMIT
+from almanac.functions.times import RUN_LIMIT, utc_week
 from almanac.operators.jobs import IS_TERMINAL, deciding_poll, job_counts
-from almanac.scaling.joins import splittable
-from almanac.session import checkpoint
-from almanac.sources.inputs import read_stream, read_table
+from almanac.session import checkpoint, concurrently
+from almanac.sources.ledger import current_stream, current_table
 from almanac.sources.warehouse import Table, Warehouse
-from almanac.streaming.batches import start_stream, touched_by
+from almanac.streaming.batches import in_weeks_of, start_stream, touched_by
 
 JOB_STATES = Table("job_states", "job_id string, state string, ended_at timestamp", key=("job_id",))
 REVISION_PROGRESS = Table(
@@ -28,18 +27,25 @@ REVISION_PROGRESS = Table(
 )
 
 _ALERT = "job_id string, deadline timestamp, n_polls bigint, last_state string, ended_at timestamp"
-POLLS = Table("polls", "job_id string, seq bigint, observed_at timestamp, state string")
-# The jobs that haven't ended in time so far. Each is stalled as soon as the clock passes its deadline.
+POLLS = Table(
+    "polls", "job_id string, seq bigint, observed_at timestamp, state string, week date", partition_by=("week",)
+)
+POLL_CLOCK = Table("poll_clock", "observed_at timestamp")
+# The jobs that haven't ended and whose deadline is still ahead. Each is stalled as soon as the clock passes it.
 WATCHED_JOBS = Table("watched_jobs", _ALERT)
-STALLED_JOBS = Table("stalled_jobs", _ALERT)
+STALLED_JOBS = Table("stalled_jobs", _ALERT, key=("job_id",), removal="deadline IS NULL")
+_NOT_IN_TIME = "ended_at IS NULL OR ended_at > deadline"
 
 
 def stream_revision_progress(
     warehouse: Warehouse, events: DataFrame, jobs: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``job_states`` and ``revision_progress`` current. Spark's state is one poll per decided job."""
-    if not warehouse.has_writes(REVISION_PROGRESS):
-        warehouse.write(REVISION_PROGRESS, _progress(jobs, warehouse.read(JOB_STATES)))
+    # Jobs may have been planned since the stream last ran, and need not ever be polled.
+    progress = _progress(jobs, warehouse.read(JOB_STATES))
+    known = warehouse.read(REVISION_PROGRESS)
+    if not (unknown := checkpoint(progress.join(known, ["revision_id", "n_jobs"], "left_anti"))).isEmpty():
+        warehouse.write(REVISION_PROGRESS, unknown)
     endings = (
         events.where(IS_TERMINAL)
         .groupBy("job_id")
@@ -72,32 +78,46 @@ def _progress(jobs: DataFrame, states: DataFrame) -> DataFrame:
 
 def stream_stalled_jobs(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``stalled_jobs`` current. The clock is the newest poll of any job, so silent jobs run out of time too."""
-    return start_stream(warehouse, STALLED_JOBS.name, events.select(*POLLS.struct.names), _update_alerts, interval)
+    jobs = events.groupBy("job_id").agg(
+        F.expr(f"min(observed_at) + {RUN_LIMIT} AS deadline"),
+        F.expr(f"min(observed_at) FILTER (WHERE {IS_TERMINAL}) AS ended_at"),
+    )
+    # A batch holds the new polls and, from Spark's state, one row for each job that they concern.
+    updates = events.drop("errors").unionByName(jobs, allowMissingColumns=True)
+    return start_stream(warehouse, STALLED_JOBS.name, updates, _update_alerts, interval, "update")
 
 
 def _update_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    arrived = warehouse.write(POLLS, batch)
-    polls = arrived.unionByName(warehouse.read_before_run(POLLS, touched_by(arrived, ["job_id"])))
-    silent = warehouse.read_before_run(WATCHED_JOBS).join(arrived.select("job_id").distinct(), "job_id", "left_anti")
-    not_in_time = _deadlines(polls).where("ended_at IS NULL OR ended_at > deadline")
-    watched = warehouse.replace(WATCHED_JOBS, silent.unionByName(not_in_time).hint("rebalance"))
-    clock = warehouse.read(POLLS).select(F.max("observed_at")).scalar()
-    warehouse.replace(STALLED_JOBS, watched.where(F.col("deadline") < clock))
-
-
-def _deadlines(polls: DataFrame) -> DataFrame:
-    """Each job's deadline, what it reported until then, and when it ended."""
-    deadlines = polls.groupBy("job_id").agg(F.expr(f"min(observed_at) + {RUN_LIMIT} AS deadline"))
-    in_time = "FILTER (WHERE observed_at <= deadline)"
+    batch = checkpoint(batch)
+    arrived = batch.where("deadline IS NULL").withColumn("week", utc_week("observed_at")).select(*POLLS.struct.names)
+    jobs = batch.where("deadline IS NOT NULL").select("job_id", "deadline", "ended_at")
+    earlier = warehouse.read_before_run(POLLS, touched_by(jobs, ["job_id"]))
+    earlier = earlier.where(in_weeks_of(jobs, F.expr(f"deadline - {RUN_LIMIT}"), "deadline"))
+    silent = warehouse.read_before_run(WATCHED_JOBS).join(jobs, "job_id", "left_anti")
+    judged = checkpoint(silent.unionByName(_with_reports(jobs, arrived.unionByName(earlier))))
+
+    old_clock = warehouse.read_before_run(POLL_CLOCK)
+    clock = old_clock.union(arrived.select("observed_at")).agg(F.max("observed_at").alias("observed_at"))
+    is_over = F.col("deadline") < warehouse.replace(POLL_CLOCK, clock).scalar()
+    # Only a job whose deadline had already passed can have an alert to withdraw.
+    withdrawn = judged.where(f"NOT ({_NOT_IN_TIME})").where(F.col("deadline") < old_clock.scalar()).select("job_id")
+    alerts = judged.where(_NOT_IN_TIME).where(is_over).unionByName(withdrawn, allowMissingColumns=True)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(POLLS, arrived),
+        lambda: warehouse.write(STALLED_JOBS, alerts),
+        lambda: warehouse.replace(WATCHED_JOBS, judged.where(_NOT_IN_TIME).where(~is_over).hint("rebalance")),
+    )
+
+
+def _with_reports(jobs: DataFrame, polls: DataFrame) -> DataFrame:
+    """Add what each job reported until its deadline."""
     return (
         polls.distinct()
-        .join(splittable(deadlines), "job_id")
-        .groupBy("job_id", "deadline")
-        .agg(
-            F.expr(f"count(*) {in_time} AS n_polls"),
-            F.expr(f"max_by(state, struct(observed_at, seq)) {in_time} AS last_state"),
-            F.expr(f"min(observed_at) FILTER (WHERE {IS_TERMINAL}) AS ended_at"),
-        )
+        .join(jobs, "job_id")
+        .where("observed_at <= deadline")
+        .groupBy(*jobs.columns)
+        .agg(F.expr("count(*) AS n_polls"), F.expr("max_by(state, struct(observed_at, seq)) AS last_state"))
     )
 
 
@@ -109,8 +129,8 @@ def stream_revision_progress_job(
     One row per revision with jobs. An earlier terminal poll that arrives late corrects the result.
     """
     warehouse = Warehouse(spark, root)
-    events = read_stream(spark, data_dir, "job_events", files_per_batch)
-    stream_revision_progress(warehouse, events, read_table(spark, data_dir, "import_jobs")).awaitTermination()
+    events = current_stream(warehouse, data_dir, "job_events", files_per_batch)
+    stream_revision_progress(warehouse, events, current_table(spark, data_dir, root, "import_jobs")).awaitTermination()
     return warehouse.read(REVISION_PROGRESS)
 
 
@@ -122,5 +142,6 @@ def stream_stalled_jobs_job(
     A job has 900 seconds from its first poll. A late poll can withdraw an alert.
     """
     warehouse = Warehouse(spark, root)
-    stream_stalled_jobs(warehouse, read_stream(spark, data_dir, "job_events", files_per_batch)).awaitTermination()
+    events = current_stream(warehouse, data_dir, "job_events", files_per_batch)
+    stream_stalled_jobs(warehouse, events).awaitTermination()
     return warehouse.read(STALLED_JOBS)

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almanac.functions.labels import first_label
-from almanac.functions.times import RUN_LIMIT
+from almanac.functions.times import RUN_LIMIT, utc_week
 from almanac.operators.publishing import HAS_PRODUCT, IS_ACCEPTED
 from almanac.schemas import SCHEMAS
-from almanac.sources.inputs import read_stream
+from almanac.session import checkpoint
+from almanac.sources.ledger import current_stream
 from almanac.sources.warehouse import Table, Warehouse
-from almanac.streaming.batches import start_stream, touched_by
+from almanac.streaming.batches import in_weeks_of, start_stream, touched_by
 
-# Both streams' rows so far. A revision's row has a created_at, and a request's a requested_at.
-PUBLICATION_EVENTS = Table("publication_events", f"{SCHEMAS['change_sets']}, dataset_name string, created_at timestamp")
+REQUESTS = Table("publication_requests", f"{SCHEMAS['change_sets']}, week date", partition_by=("week",))
 PUBLICATION_STATUS = Table(
     "publication_status",
     "revision_id string, dataset_name string, n_requests bigint, published_at timestamp, status string",
@@ -30,18 +30,26 @@ def stream_publication_watch(
     """Keep ``publication_status`` current, whichever of a revision and its requests arrives first.
 
     An outer join of the two streams would hold back the newest revisions until its watermark passed them,
-    and drop whatever came later than that. So the streams are united, and joined per batch.
+    and drop whatever came later than that. So the streams are united, and joined per batch. A batch holds the new
+    requests and, from Spark's state, each revision that is new or that they concern.
     """
     watched = revisions.where(f"finalized AND {HAS_PRODUCT}").select("revision_id", "dataset_name", "created_at")
-    events = change_sets.unionByName(watched, allowMissingColumns=True)
-    return start_stream(warehouse, PUBLICATION_STATUS.name, events, _update_status, interval)
+    concerned = (
+        watched.unionByName(change_sets.select("revision_id"), allowMissingColumns=True)
+        .groupBy("revision_id")
+        .agg(F.max("dataset_name").alias("dataset_name"), F.max("created_at").alias("created_at"))
+    )
+    updates = change_sets.unionByName(concerned, allowMissingColumns=True)
+    return start_stream(warehouse, PUBLICATION_STATUS.name, updates, _update_status, interval, "update")
 
 
 def _update_status(warehouse: Warehouse, batch: DataFrame) -> None:
-    arrived = warehouse.write(PUBLICATION_EVENTS, batch)
-    events = arrived.unionByName(warehouse.read_before_run(PUBLICATION_EVENTS, touched_by(arrived, ["revision_id"])))
-    revisions = events.where("created_at IS NOT NULL").select("revision_id", "dataset_name", "created_at").distinct()
-    requests = events.where("requested_at IS NOT NULL").drop("dataset_name", "created_at").distinct()
+    batch = checkpoint(batch)
+    arrived = batch.where("requested_at IS NOT NULL").withColumn("week", utc_week("requested_at"))
+    revisions = batch.where("created_at IS NOT NULL").select("revision_id", "dataset_name", "created_at")
+    earlier = warehouse.read_before_run(REQUESTS, touched_by(revisions, ["revision_id"]))
+    earlier = earlier.where(in_weeks_of(revisions, "created_at", F.expr(f"created_at + {RUN_LIMIT}")))
+    requests = warehouse.write(REQUESTS, arrived).unionByName(earlier).distinct()
     timely = (
         requests.join(revisions, "revision_id")
         .where(f"requested_at BETWEEN created_at AND created_at + {RUN_LIMIT}")
@@ -68,6 +76,6 @@ def stream_publication_watch_job(
     refused, or overdue if there were none.
     """
     warehouse = Warehouse(spark, root)
-    streams = (read_stream(spark, data_dir, name, files_per_batch) for name in ("revisions", "change_sets"))
+    streams = (current_stream(warehouse, data_dir, name, files_per_batch) for name in ("revisions", "change_sets"))
     stream_publication_watch(warehouse, *streams).awaitTermination()
     return warehouse.read(PUBLICATION_STATUS)

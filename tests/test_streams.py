@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from almanac.cli import find_jobs
 from almanac.schemas import SCHEMAS
@@ -20,8 +21,8 @@ from almanac.streaming.downloads import (
     stream_object_index,
     stream_series_table_job,
 )
-from almanac.streaming.imports import stream_stalled_jobs_job
-from almanac.streaming.refresh import close_newest_week, refresh_stream
+from almanac.streaming.imports import POLLS, STALLED_JOBS, stream_stalled_jobs_job
+from almanac.streaming.refresh import close_newest_week, refresh_stream, refresh_stream_job
 from tests.support import (
     Stopped,
     arrow_table,
@@ -46,7 +47,7 @@ STREAMS = {
     "stream_revision_progress": False,
     "stream_stalled_jobs": False,
     "stream_publication_watch": False,
-    "stream_fetch_error_rates": True,
+    "stream_fetch_error_rates": False,
     "refresh_stream": True,
 }
 
@@ -101,6 +102,39 @@ def test_a_week_is_published_once_it_is_complete_with_all_the_dataset_holds(spar
     assert files_under(Path(root, "store", "main")) == {"a/dataset/x.csv": b"A", "a/dataset/y.csv": b"Y"}
 
 
+def test_a_job_that_runs_again_within_a_week_publishes_that_week_once(spark, root, tmp_path):
+    arrive(tmp_path, "dataset_catalog", arrow_table("dataset_catalog", [dataset("a")]))
+    arrive(tmp_path, "products", arrow_table("products", [product()]))
+
+    def run_after(*log, **options):
+        arrive(tmp_path, "downloads", arrow_table("downloads", log))
+        rows = rows_of(refresh_stream_job(spark, str(tmp_path), root, **options))
+        return [(row[1].day, *row[2:6]) for row in rows], Warehouse(spark, root).read(CHANGE_SETS).count()
+
+    first_week, second_week = (1, 1, 2, 2, 3), (8, 2, 1, 2, 5)
+    assert run_after(download("a", "x", b"X")) == ([(1, 1, 1, 1, 1)], 0)
+    assert run_after(download("a", "y", b"YY")) == ([first_week], 0)
+    assert run_after(download("a", "x", b"XXX", week=1)) == ([first_week, second_week], 1)
+    assert run_after(close_week=True) == ([first_week, second_week], 2)
+    assert run_after(download("a", "z", b"", week=1)) == ([first_week, second_week, (15, 3, 1, 3, 5)], 2)
+
+
+def test_a_delivery_that_cannot_be_stored_is_not_published_until_it_can(spark, root, tmp_path):
+    arrive(tmp_path, "dataset_catalog", arrow_table("dataset_catalog", [dataset("a")]))
+    arrive(tmp_path, "products", arrow_table("products", [product()]))
+    obstacle = Path(root, "store/main/a/dataset/x.csv")
+    obstacle.mkdir(parents=True)
+
+    def deliver(week):
+        arrive(tmp_path, "downloads", arrow_table("downloads", [download("a", name, b"1", week) for name in "xy"]))
+        rows = rows_of(refresh_stream_job(spark, str(tmp_path), root, close_week=True))
+        return rows[-1][-1], Warehouse(spark, root).read(CHANGE_SETS).count(), len(files_under(Path(root, "store")))
+
+    assert deliver(0) == ("store_failed", 0, 0)
+    obstacle.rmdir()
+    assert deliver(1) == ("published", 1, 2)
+
+
 def test_a_running_stream_keeps_its_table_current(spark, root, tmp_path, monkeypatch):
     monkeypatch.setattr("almanac.sources.warehouse.MAX_PENDING_UPSERTS", 1)
     warehouse = Warehouse(spark, root)
@@ -133,6 +167,25 @@ def test_a_silent_job_raises_an_alert_that_a_late_poll_withdraws(spark, root, tm
     assert alerts_after("silent", 900, "COMPLETED") == []
 
 
+def test_the_folders_that_a_batch_reads_do_not_grow_with_the_stream(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr("almanac.sources.warehouse.MAX_PENDING_UPSERTS", 2)
+    polls = [{"job_id": str(week), "seq": 1, "observed_at": at(week), "state": "WAITING"} for week in range(9)]
+    for poll in [*polls, {**polls[0], "seq": 2, "state": "COMPLETED"}]:
+        arrive(tmp_path, "job_events", arrow_table("job_events", [poll]))
+    n_folders, read = [], DataFrameReader.parquet
+
+    def count_and_read(reader, *folders):
+        n_folders.append(len(folders))
+        return read(reader, *folders)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", count_and_read)
+    alerts = stream_stalled_jobs_job(spark, str(tmp_path), root, files_per_batch=1)
+    assert rows_of(alerts, "job_id") == [(str(week),) for week in range(1, 8)]
+    assert max(n_folders) <= 3 < Warehouse(spark, root).version(POLLS)
+    upserts = Path(root, STALLED_JOBS.name).glob("*~delta~*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in upserts) == 9, "alerts that didn't change were rewritten"
+
+
 def test_rows_that_cannot_be_used_are_set_aside(spark, root, tmp_path):
     late, broken = download("a", "x", None, received_at=at(1, 1)), download("a", "y", b"DATE,A\n")
     arrive(tmp_path, "downloads", arrow_table("downloads", [late, broken] * 2))
