@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from almanac.functions.digests import byte_count
 from almanac.operators.assets import current_sources
 from almanac.operators.catalog import valid_datasets
-from almanac.plans.refresh import refresh
+from almanac.operators.jobs import MAX_PARALLEL_JOBS
+from almanac.plans.refresh import REFRESH_STATE, refresh
 from almanac.scaling.joins import sized
 from almanac.scaling.ordering import last_per
 from almanac.schemas import ASSET
 from almanac.session import checkpoint
 from almanac.sources.inputs import read_table
 from almanac.sources.ledger import DOWNLOADS, current_tables
-from almanac.sources.warehouse import Table, Warehouse
+from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 from almanac.sources.web import FetchPolicy, Opener, UrlOpener, download
 
 RESPONSES = Table(
@@ -79,6 +80,11 @@ def log_downloads(
     return warehouse.write(DOWNLOADS, tries)
 
 
+def _policy(pause_seconds: float, timeout_seconds: float, host_connections: int) -> FetchPolicy:
+    return FetchPolicy(pause_seconds=pause_seconds, timeout_seconds=timeout_seconds, host_connections=host_connections)
+
+
+@with_own_run_ids
 def fetch_sources_job(
     spark: SparkSession,
     data_dir: str,
@@ -86,31 +92,38 @@ def fetch_sources_job(
     run_id: str | None = None,
     pause_seconds: float = FetchPolicy.pause_seconds,
     timeout_seconds: float = FetchPolicy.timeout_seconds,
+    host_connections: int = FetchPolicy.host_connections,
 ) -> DataFrame:
     """Download every listed source with up to five tries and growing pauses, to see which of them answer.
 
     One row per listed asset, with its tries and the size and MD5 of its payload, or the last error. The store and the
     download log stay as they are.
     """
-    policy = FetchPolicy(pause_seconds=pause_seconds, timeout_seconds=timeout_seconds)
+    policy = _policy(pause_seconds, timeout_seconds, host_connections)
     return fetch_sources(Warehouse(spark, root, run_id), read_table(spark, data_dir, "asset_sources"), policy=policy)
 
 
+@with_own_run_ids
 def fetch_and_refresh_job(
     spark: SparkSession,
     data_dir: str,
     root: str,
     run_id: str | None = None,
     run_date: date | None = None,
+    screen: bool = False,
+    max_parallel_jobs: int | None = MAX_PARALLEL_JOBS,
+    pause_seconds: float = FetchPolicy.pause_seconds,
+    timeout_seconds: float = FetchPolicy.timeout_seconds,
+    host_connections: int = FetchPolicy.host_connections,
     opener: Opener = UrlOpener(),
-    policy: FetchPolicy = FetchPolicy(),
 ) -> DataFrame:
     """Download the sources of all valid datasets into the log, then refresh from those downloads.
 
     This is the job to schedule. It returns what refresh returns, and dates the run today unless told otherwise.
     """
-    warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects", "change_sets", "downloads")
+    warehouse = Warehouse.over(spark, data_dir, root, run_id, *REFRESH_STATE, "downloads")
+    policy = _policy(pause_seconds, timeout_seconds, host_connections)
     catalog, sources, products = current_tables(spark, data_dir, root, "dataset_catalog", "asset_sources", "products")
     wanted = sources.join(valid_datasets(catalog), "dataset_name", "left_semi")
     downloads = log_downloads(warehouse, wanted, run_date or datetime.now(UTC).date(), opener, policy)
-    return refresh(warehouse, catalog, downloads, products)
+    return refresh(warehouse, catalog, downloads, products, screen, max_parallel_jobs)

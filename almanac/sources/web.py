@@ -9,6 +9,7 @@ from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from functools import partial
 from http.client import IncompleteRead
+from threading import Lock
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from almanac.functions.names import url_host
 from almanac.session import spread
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -27,7 +29,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Opener = Callable[[Mapping[str, Any], int, float], bytes]
 """Makes one try, given the request's row, the try's number and a time limit. It raises to fail the try."""
 
+# A row is one Java array, of just under 2 GiB at most, and a file shares it with its URL and a few numbers.
+MAX_CELL_BYTES = 2**31 - 2**20
+
 _READ_BYTES = 1024 * 1024
+_LANE_LOCKS = 1024
 _BATCH_BYTES = 32 * 1024 * 1024
 _BATCH_ROWS = 10_000
 _TRY = pa.schema(
@@ -43,6 +49,10 @@ _TRY = pa.schema(
 )
 
 
+class ExceedsCell(Exception):
+    """A source is too large for Spark. Trying again wouldn't help."""
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
     """How often, how patiently and how many at a time sources are tried."""
@@ -53,6 +63,8 @@ class FetchPolicy:
     timeout_seconds: float = 60.0
     connections: int = 8
     """How many requests one task has under way at a time."""
+    host_connections: int = 8
+    """How many requests one host gets at a time, from all tasks together."""
 
 
 @dataclass(frozen=True)
@@ -64,7 +76,6 @@ class UrlOpener:
     """
 
     schemes: tuple[str, ...] = ("http", "https")
-    max_bytes: int = 1024**3
 
     def __call__(self, request: Mapping[str, Any], attempt: int, timeout: float) -> bytes:
         prepared = Request(request["url"] or "", headers=dict(request.get("headers") or ()))
@@ -73,13 +84,13 @@ class UrlOpener:
         deadline = time.monotonic() + timeout
         body = bytearray()
         with urlopen(prepared, timeout=timeout) as response:
+            promised = int(response.headers.get("Content-Length", 0))
             while chunk := response.read1(_READ_BYTES):
                 body += chunk
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"not complete after {timeout} seconds")
-                if len(body) > self.max_bytes:
-                    raise ValueError(f"larger than {self.max_bytes} bytes")
-            promised = int(response.headers.get("Content-Length", 0))
+                if max(promised, len(body)) > MAX_CELL_BYTES:
+                    raise ExceedsCell(f"exceeds the {MAX_CELL_BYTES} bytes that one Spark cell can hold")
         if len(body) < promised:
             raise IncompleteRead(body, promised - len(body))
         return bytes(body)
@@ -90,26 +101,30 @@ def download(requests: DataFrame, opener: Opener = UrlOpener(), policy: FetchPol
 
     Requests go out whenever the result is computed, so save the result rather than using it twice.
     """
-    tries = spread(requests, "url").mapInArrow(partial(_download_batches, opener, policy), from_arrow_schema(_TRY))
+    # A host's URLs are dealt into lanes. Each lane goes to one task, which makes one of its requests at a time.
+    lane = F.xxhash64(url_host(), F.pmod(F.xxhash64("url"), policy.host_connections))
+    dealt = spread(requests.withColumn("_lane", lane), "_lane").sortWithinPartitions(F.xxhash64("url"))
+    tries = dealt.mapInArrow(partial(_download_batches, opener, policy), from_arrow_schema(_TRY))
     return tries.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 
 
 def try_request(
     opener: Opener, policy: FetchPolicy, request: Mapping[str, Any], sleep: Callable[[float], None] = time.sleep
 ) -> list[dict[str, Any]]:
-    """All tries for one request. Every kind of failure is retried, and an empty body is a success."""
+    """All tries for one request. Every failure but ``ExceedsCell`` is retried, and an empty body is a success."""
     tries = []
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
             sleep(policy.pause_seconds * (attempt - 2))
         record = {"url": request["url"], "attempt": attempt, "fetched_at": time.time_ns() // 1000}
-        started = time.monotonic()
+        started, is_last = time.monotonic(), True
         try:
             record.update(content=opener(request, attempt, policy.timeout_seconds), http_status=200)
         except Exception as error:
             record.update(error=str(error), http_status=error.code if isinstance(error, HTTPError) else None)
+            is_last = isinstance(error, ExceedsCell)
         tries.append({**record, "elapsed_ms": int((time.monotonic() - started) * 1000)})
-        if "content" in record:
+        if is_last:
             break
     return tries
 
@@ -117,9 +132,15 @@ def try_request(
 def _download_batches(
     opener: Opener, policy: FetchPolicy, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    locks = [Lock() for _ in range(_LANE_LOCKS)]
+
+    def in_turn(request: Mapping[str, Any]) -> list[dict[str, Any]]:
+        with locks[request["_lane"] % _LANE_LOCKS]:
+            return try_request(opener, policy, request)
+
     requests = (request for batch in batches for request in batch.to_pylist())
     records, n_bytes = [], 0
-    for tries in _side_by_side(partial(try_request, opener, policy), requests, policy.connections):
+    for tries in _side_by_side(in_turn, requests, policy.connections):
         records += tries
         n_bytes += len(tries[-1].get("content", b""))
         if n_bytes >= _BATCH_BYTES or len(records) >= _BATCH_ROWS:
