@@ -73,7 +73,7 @@ class _BlindTries:
     """One compacted binary trie per group of keys. A node holds only the number of the bit that it branches on.
 
     A key descends by those bits without checking the ones skipped, and is then compared with the one leaf it reached.
-    Links 2n and 2n + 1 lead from node n, and those after them to the roots. A link holds a node, or ``~key`` for a leaf.
+    Links 2n and 2n + 1 lead from node n, and those after them to the roots. Each holds a node, or ``~key`` for a leaf.
     """
 
     def __init__(self, keys: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:

@@ -16,16 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.arrays import (
-    encode_each_word_once,
-    flat_bytes,
-    flat_lists,
-    list_array,
-    offsets_of,
-    owners_of,
-    run_heads,
-    text_slices,
-)
+from almanac.llm.arrays import encode_each_word_once, flat_bytes, flat_lists, list_array, offsets_of, text_slices
 from almanac.llm.corpus import read_documents, tokenizer_file, unused_name, valid_text
 from almanac.llm.piece_model import SPACE_MARK, PieceModel, pair_keys
 

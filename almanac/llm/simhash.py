@@ -19,7 +19,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,7 +27,6 @@ from almanac.llm.arrays import offsets_of, ranges, run_heads, whole_groups
 from almanac.llm.corpus import columns_of, ordering_id, read_documents, text_or_empty, unused_name
 from almanac.scaling.graphs import connected_components
 from almanac.scaling.joins import sized, splittable
-from almanac.scaling.ordering import first_per
 from almanac.session import checkpoint, spread
 
 _SEED = 42
@@ -87,11 +86,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     prints = checkpoint(docs.select(identity.alias("row"), simhash(F.col("text"), shingle_words).alias("fingerprint")))
     members = _with_root(prints, max_distance)
     firsts = members.groupBy("root").agg(F.min("row").alias("first"), F.count("*").alias("size")).where("size > 1")
-    row, stays = unused_name(docs, "row"), unused_name(docs, "stays")
+    row, stays, copy = (unused_name(docs, stem) for stem in ("row", "stays", "copy"))
     verdicts = members.join(splittable(firsts), "root").select("row", F.col("row") == F.col("first")).toDF(row, stays)
     judged = docs.withColumn(row, identity).join(sized(checkpoint(verdicts.distinct())), row, "left")
-    alone, leading = judged.where(F.isnull(stays)), first_per(judged.where(F.col(stays)), [row], "doc_id")
-    return alone.union(leading).select(*columns_of(docs))
+    # The row that stays may itself be repeated.
+    numbered = judged.where(F.col(stays)).withColumn(copy, F.row_number().over(Window.partitionBy(row).orderBy(row)))
+    leading = numbered.where(F.col(copy) == 1).drop(copy)
+    return judged.where(F.isnull(stays)).union(leading).select(*columns_of(docs))
 
 
 def _with_root(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -7,7 +7,7 @@ Consecutive windows mostly share their anchor, and travel to its bucket together
 1. Documents are dealt into blocks of a few MiB. This is the only shuffle of whole texts.
 2. Blocks exchange the hashes of their anchors. A bucket with one segment holds no repeat and is never built.
 3. Each block sorts its own share of the other buckets, and sends on only the segments that aren't settled by that.
-4. The buckets are sorted. One that is too large is sorted in salted parts, whose first occurrences then meet one by one.
+4. The buckets are sorted. One that is too large is sorted in salted parts, whose first occurrences then meet singly.
 5. The runs of repeated windows return to their blocks.
 
 Hashes only decide where strings meet. Whether they are equal is always decided by sorting their bytes.
@@ -113,29 +113,30 @@ def bytes_outside(text: Column, spans: Column) -> Column:
 def _with_spans(docs: DataFrame, spans: str, search: _Search, block_bytes: int) -> DataFrame:
     n_bytes = docs.select(F.sum(F.octet_length(text_or_empty()) + 64)).first()[0] or 0
     n_blocks = max(n_bytes // block_bytes, 2 * task_count(docs.sparkSession))
-    id_, checksum, block = names = [unused_name(docs, stem) for stem in ("id", "checksum", "block")]
-    placed = docs.withColumns({id_: ordering_id(), checksum: F.crc32(text_or_empty())})
-    placed = placed.withColumn(block, F.pmod(F.xxhash64(id_, checksum), F.lit(n_blocks)))
+    # Python tasks can't be given columns of any name, so the caller's travel under their numbers.
+    names = ["text" if name.lower() == "text" else f"column_{number}" for number, name in enumerate(docs.columns)]
+    numbered = docs.select("*", ordering_id(), F.crc32(text_or_empty())).toDF(*names, "id", "checksum")
+    placed = numbered.withColumn("block", F.pmod(F.xxhash64("id", "checksum"), F.lit(n_blocks)))
 
     def announce(rows: pa.Table) -> pa.Table:
-        return search.announce(_Block.of(rows, *names), n_blocks)
+        return search.announce(_Block.of(rows), n_blocks)
 
     def cut(rows: pa.Table, shared: pa.Table) -> pa.Table:
-        return search.cut(_Block.of(rows, *names), shared)
+        return search.cut(_Block.of(rows), shared)
 
     def attach(rows: pa.Table, runs: pa.Table) -> pa.Table:
-        texts = _Block.of(rows, *names)
-        return texts.rows.drop_columns(names).append_column(spans, search.spans(texts, runs))
+        block = _Block.of(rows)
+        return block.rows.select(names).append_column(spans, search.spans(block, runs))
 
     # All three uses of the blocks read the same columns, so Spark shuffles them once.
-    blocks, segment_schema = placed.groupBy(block), from_arrow_schema(_SEGMENT)
+    blocks, segment_schema = placed.groupBy("block"), from_arrow_schema(_SEGMENT)
     shared = blocks.applyInArrow(announce, _ANCHORS).groupBy("to").applyInArrow(lambda t: search.tally(t), _ANCHORS)
     segments = blocks.cogroup(shared.groupBy("to")).applyInArrow(cut, segment_schema)
     for _ in ("by anchor", "by window"):
         segments = segments.repartition("key").sortWithinPartitions("key").mapInArrow(search.settle, segment_schema)
     runs = segments.select("block", "start", "end").groupBy("block")
-    result_schema = StructType([*docs.schema.toNullable(), StructField(spans, from_arrow_type(_SPANS))])
-    return blocks.cogroup(runs).applyInArrow(attach, result_schema)
+    result_schema = StructType([*numbered.select(*names).schema, StructField(spans, from_arrow_type(_SPANS))])
+    return blocks.cogroup(runs).applyInArrow(attach, result_schema).toDF(*docs.columns, spans)
 
 
 @dataclass(frozen=True)
@@ -150,10 +151,10 @@ class _Block:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, id_: str, checksum: str, block: str) -> _Block:
-        rows = rows.sort_by([(name, "ascending") for name in (id_, checksum, "text")])
-        columns = np.asarray(rows[id_]), np.asarray(rows[checksum])
-        return cls(rows, rows[block][0].as_py(), *columns, *flat_bytes(rows["text"].fill_null("")))
+    def of(cls, rows: pa.Table) -> _Block:
+        rows = rows.sort_by([(name, "ascending") for name in ("id", "checksum", "text")])
+        columns = np.asarray(rows["id"]), np.asarray(rows["checksum"])
+        return cls(rows, rows["block"][0].as_py(), *columns, *flat_bytes(rows["text"].fill_null("")))
 
 
 @dataclass(frozen=True)

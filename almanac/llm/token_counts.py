@@ -14,7 +14,6 @@ A text with a seam that has no such unit is encoded again with wider overlaps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property, reduce
 from pathlib import Path
 

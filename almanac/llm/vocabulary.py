@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from almanac.llm.arrays import flat_bytes, scramble, split_words, text_slices
 
 SLICE_BYTES = 4 * 2**20
-# No word is empty, so the end token can't be mistaken for one.
-END = ""
+# No word holds white space, so the end token can't be mistaken for one.
+END = "\n"
 _MAX_LISTED_BYTES = 64
 _LEVELS_PER_DOUBLING = 8
 
