@@ -16,8 +16,7 @@ from almanac.llm.packing import packing_manifest
 from almanac.llm.quality import fit_quality_model, keep_good_documents, training_labels
 from almanac.llm.simhash import drop_near_duplicates
 from almanac.llm.suffix_dedup import remove_repeats
-from almanac.session import new_folder
-from almanac.sources.inputs import literal_path
+from almanac.session import literal_path, new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
