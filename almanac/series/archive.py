@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.scaling.ordering import Groups, last_per
-from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table
 
 SERIES_MONTH = ["series_id", "month"]
 # With this release the number of places covered grew from 19,000 to 20,000.
@@ -126,33 +126,37 @@ def _value_per_release(history: DataFrame) -> DataFrame:
     return rows.groupBy(*SERIES_MONTH, "released_on").agg(F.max_by("value", "obs_id").alias("value"))
 
 
-def series_as_of_job(spark: SparkSession, data_dir: str, as_of: date = date(2023, 6, 30)) -> DataFrame:
+def series_as_of_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = date(2023, 6, 30)
+) -> DataFrame:
     """Rebuild every series as it was known on a past date, before later restatements.
 
     One row per series and month. An older release that was loaded late never overrides a newer one.
     """
-    return series_as_of(read_table(spark, data_dir, "series_history"), as_of)
+    return series_as_of(current_table(spark, data_dir, root, "series_history"), as_of)
 
 
-def series_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_restatements_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Measure per series how often and how far first published values were restated later.
 
     One row per series, with its restated and withdrawn months, their mean shift and the month that moved most.
     """
-    return series_restatements(read_table(spark, data_dir, "series_history"))
+    return series_restatements(current_table(spark, data_dir, root, "series_history"))
 
 
-def series_coverage_break_job(spark: SparkSession, data_dir: str, break_date: date = COVERAGE_BREAK) -> DataFrame:
+def series_coverage_break_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, break_date: date = COVERAGE_BREAK
+) -> DataFrame:
     """Measure the level shift that a release with wider coverage caused in each series.
 
     One row per series that the release restated, with the factor that links its older values to the new level.
     """
-    return series_coverage_break(read_table(spark, data_dir, "series_history"), break_date)
+    return series_coverage_break(current_table(spark, data_dir, root, "series_history"), break_date)
 
 
-def series_release_lags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_release_lags_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Measure how long after a month each series publishes it, and say when its next month is due.
 
     One row per series that has added a month since its first release. It shows which weekly run can expect news.
     """
-    return series_release_lags(read_table(spark, data_dir, "series_history"))
+    return series_release_lags(current_table(spark, data_dir, root, "series_history"))

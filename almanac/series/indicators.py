@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.times import month_number
 from almanac.series.archive import SERIES_MONTH, monthly_values
-from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table
 
 UNITS_PER_VALUE = 1000
 
@@ -96,38 +96,38 @@ def dataset_monthly_totals(values: DataFrame) -> DataFrame:
     )
 
 
-def archived_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``monthly_values`` of the input folder's archive."""
-    return monthly_values(read_table(spark, data_dir, "series_history"))
+def archived_values(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The ``monthly_values`` of the archive, with what has been added to it under ``root``."""
+    return monthly_values(current_table(spark, data_dir, root, "series_history"))
 
 
-def series_monthly_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_monthly_grid_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Deliver each series on a gapless monthly calendar, with missing months filled and marked.
 
     A gap gets both the value carried forward and a straight-line one. Nothing is extended beyond a series' ends.
     """
-    return series_monthly_grid(archived_values(spark, data_dir))
+    return series_monthly_grid(archived_values(spark, data_dir, root))
 
 
-def series_annual_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_annual_totals_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn monthly annual rates in thousands into yearly unit totals, with year-on-year growth.
 
     One row per series and year. Growth is given only between two complete years.
     """
-    return series_annual_totals(archived_values(spark, data_dir))
+    return series_annual_totals(archived_values(spark, data_dir, root))
 
 
-def series_growth_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_growth_rates_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Compute every series' change on the month, change on the year and twelve-month average.
 
     One row per series and month with a value. A figure is null if a month that it needs has no value.
     """
-    return series_growth_rates(archived_values(spark, data_dir))
+    return series_growth_rates(archived_values(spark, data_dir, root))
 
 
-def dataset_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_monthly_totals_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add up each dataset's series per month, with growth measured on series present in both months.
 
     One row per dataset and month, which also names the largest series.
     """
-    return dataset_monthly_totals(archived_values(spark, data_dir))
+    return dataset_monthly_totals(archived_values(spark, data_dir, root))

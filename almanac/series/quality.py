@@ -76,18 +76,20 @@ def check_seasonal_adjustment(values: DataFrame) -> DataFrame:
     )
 
 
-def series_outliers_job(spark: SparkSession, data_dir: str, spreads: Decimal = OUTLIER_SPREADS) -> DataFrame:
+def series_outliers_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, spreads: Decimal = OUTLIER_SPREADS
+) -> DataFrame:
     """Flag implausible month-to-month jumps, such as slipped decimal points or signs.
 
     One row per flagged month. Series with fewer than twelve changes, or whose changes have no spread, aren't judged.
     """
-    return series_outliers(archived_values(spark, data_dir), spreads)
+    return series_outliers(archived_values(spark, data_dir, root), spreads)
 
 
-def check_seasonal_adjustment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_seasonal_adjustment_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Test that series are seasonally adjusted, by how much of their monthly change the calendar month explains.
 
     One row per series with at least two changes for each month of the year. A seasonal_share well above chance_share
     points to a series that isn't adjusted.
     """
-    return check_seasonal_adjustment(archived_values(spark, data_dir))
+    return check_seasonal_adjustment(archived_values(spark, data_dir, root))

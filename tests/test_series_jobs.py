@@ -4,7 +4,11 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
+from almanac.series.archive import series_as_of_job
 from almanac.series.comparing import CLEARED_DATASETS, HELD_PAYLOADS, screen_payloads_job
+from almanac.series.extending import LOGGED_LINES, extend_series_history_job
 from almanac.series.loading import (
     MERGE_QUARANTINE,
     load_series_files,
@@ -16,8 +20,20 @@ from almanac.series.loading import (
     with_sql_header,
 )
 from almanac.sources.inputs import read_table
+from almanac.sources.ledger import current_table
 from almanac.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, dataset, download, files_under, frame, rows_of, stored, write_tables
+from tests.support import (
+    assert_same_rows,
+    dataset,
+    download,
+    files_under,
+    frame,
+    friday,
+    restart_until_done,
+    rows_of,
+    stored,
+    write_tables,
+)
 
 
 def test_loading_a_file_again_replaces_all_its_rows(spark, root, tmp_path):
@@ -84,3 +100,34 @@ def test_delivered_copies_differ_only_in_their_header(spark, root):
 def test_normalizing_a_copy_changes_nothing(spark, awkward_dir):
     once = with_sql_header(read_table(spark, awkward_dir, "stored_objects"))
     assert_same_rows(with_sql_header(once), once)
+
+
+def test_a_copy_that_cannot_be_delivered_fails_the_job_once_the_others_are_written(spark, root):
+    Path(root, "delivery/main/x.csv").mkdir(parents=True)
+    objects = frame(spark, "stored_objects", [stored("x.csv", b"X"), stored("y.csv", b"Y")])
+    with pytest.raises(OSError, match="1 copies weren't written, such as main/x.csv"):
+        normalize_csv_headers(Warehouse(spark, root), objects)
+    assert files_under(Path(root, "delivery")) == {"main/y.csv": b"y"}
+
+
+def test_the_archive_is_continued_once_and_the_reports_read_it(spark, root, tmp_path):
+    january, february = date(2020, 1, 1), date(2020, 2, 1)
+    files = [b"2020-01-01,1.0", b"2020-01-01,2\n2020-02-15,5\nbad", b"2020-02-01,.", b"2020-01-01,1\n2020-02-01,"]
+    archived = {"obs_id": 7, "dataset_name": "a", "series_id": "S", "released_on": friday(-9), "obs_date": january}
+    tables = {
+        "downloads": [download("a", "x", b"DATE,S\n" + lines, week) for week, lines in enumerate(files)],
+        "series_history": [{**archived, "value": Decimal(1)}],
+    }
+    data_dir = write_tables(tmp_path / "in", tables)
+    added = restart_until_done(lambda: extend_series_history_job(spark, data_dir, root, "first"))
+    assert rows_of(added, "month", "released_on", "value", "old_value", "kind") == [
+        (january, friday(1), 2, 1, "restated"),
+        (january, friday(3), 1, 2, "restated"),
+        (february, friday(1), 5, None, "new"),
+        (february, friday(2), None, 5, "withdrawn"),
+    ]
+    assert extend_series_history_job(spark, data_dir, root).isEmpty()
+    ids = rows_of(current_table(spark, data_dir, root, "series_history"), "obs_id")
+    assert ids[0] == (7,) and len(set(ids)) == len(ids) == 5
+    assert rows_of(series_as_of_job(spark, data_dir, root, friday(1)), "value") == [(2,), (5,)]
+    assert rows_of(Warehouse(spark, root).read(LOGGED_LINES).where("status <> 'ok'"), "corrupt_record") == [("bad",)]
