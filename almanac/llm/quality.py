@@ -7,7 +7,6 @@ the diagonal of overall variances, as in Friedman, "Regularized Discriminant Ana
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.arrays import flat_bytes, flat_lists, list_array, owners_of, run_heads, split_words, text_slices
+from almanac.llm.arrays import flat_bytes, list_array, owners_of, run_heads, split_words, text_slices
 from almanac.llm.corpus import in_fold, read_corpus_table, read_documents, text_or_empty
 from almanac.scaling.joins import likely_matches
 
@@ -151,23 +150,15 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1,
     both labels for both. Without examples of both, every text scores the smoothed share of good ones: 0.5 if there are
     no rows. Other columns are ignored.
     """
-    size = 1 + len(STATISTICS)
-
-    def sum_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, size, size))
-        for batch in batches:
-            points = np.insert(flat_lists(batch["statistics"])[0].reshape(-1, size - 1), 0, 1, axis=1)
-            for label in (0, 1):
-                own = points[np.asarray(batch["quality"]) == label]
-                sums[label] += own.T @ own
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "sum": sums[sums != 0]})
-
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     candidates = likely_matches(docs.select("doc_id", "text"), known, ["doc_id"])
     examples = candidates.select("doc_id", document_statistics(F.col("text")).alias("statistics")).join(known, "doc_id")
-    moments = np.zeros((2, size, size))
-    for cell, total in examples.mapInArrow(sum_moments, "cell long, sum double").groupBy("cell").sum("sum").collect():
-        moments.flat[cell] = total
+    terms = ["1D", *(f"statistics[{number}]" for number in range(len(STATISTICS)))]
+    rows, columns = np.triu_indices(len(terms))
+    products = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(rows, columns))
+    moments = np.zeros((2, len(terms), len(terms)))
+    for label, sums in examples.groupBy(F.col("quality").cast("int")).agg(F.expr(f"array({products})")).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = sums
     return QualityModel.from_moments(moments, pooling, shrinkage)
 
 
