@@ -69,7 +69,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Every row is placed once, null ids and repeated rows included. A length that is null or not between 1 and the
     capacity raises ``ValueError``. No rows give no rows, and other columns pass through.
     """
-    rows = checkpoint(pieces.select("length", "doc_id", "piece", F.struct(*columns_of(pieces)).alias("row")))
+    row, copy = F.struct(*columns_of(pieces)).alias("row"), F.monotonically_increasing_id().alias("copy")
+    rows = checkpoint(pieces.select("length", "doc_id", "piece", copy, row))
     histogram = np.zeros(capacity + 1, np.int64)
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, count in rows.groupBy(fitting_length).count().collect():
@@ -78,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         histogram[length] = count
 
     # Full pieces and copies make some lengths hot in any corpus, so ranks are always taken in slices.
-    ranked = Groups(("length",), has_hot_group=True).in_order(rows, ["doc_id", "piece"], rank=position())
+    ranked = Groups(("length",), has_hot_group=True).in_order(rows, ["doc_id", "piece", "copy"], rank=position())
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram)))
     is_own_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     sequence_id = F.expr("first_sequence + (rank - first_rank) div copies")

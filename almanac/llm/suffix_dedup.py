@@ -40,7 +40,7 @@ from almanac.llm.arrays import (
 )
 from almanac.llm.corpus import ordering_id, read_documents, text_or_empty, unused_name
 from almanac.llm.deep_shallow import WORD_BYTES, suffix_ranks, words_at
-from almanac.session import task_count
+from almanac.session import checkpoint, task_count
 
 # With ``data``, a row is a segment on its way to the bucket ``key``. Without, it is a run of repeated bytes.
 # ``start`` and ``end`` count through the texts of the block.
@@ -59,6 +59,7 @@ _SEGMENT = pa.schema(
 _CORPUS_ORDER = ("id", "checksum", "block", "start")
 _ANCHORS = "to long, sender long, anchors array<long>, counts array<long>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_BYTES_PER_ROW = 64
 _STRIP_BYTES = 2**16
 _SEGMENTS_AT_ONCE = 4096
 
@@ -110,13 +111,23 @@ def bytes_outside(text: Column, spans: Column) -> Column:
     return F.array_join(F.transform(F.array(text.cast("binary")), pieces)[0], "").cast("binary")
 
 
-def _with_spans(docs: DataFrame, spans: str, search: _Search, block_bytes: int) -> DataFrame:
-    n_bytes = docs.select(F.sum(F.octet_length(text_or_empty()) + 64)).first()[0] or 0
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Add ``block``, which is the same however often a row is read, and give the number of blocks."""
+    size = F.octet_length(text_or_empty()) + _BYTES_PER_ROW
+    alike = docs.groupBy("id", "checksum").agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+    n_bytes, most_repeated = alike.selectExpr("coalesce(sum(total), 0)", "coalesce(max(total - one), 0)").first()
     n_blocks = max(n_bytes // block_bytes, 2 * task_count(docs.sparkSession))
+    if most_repeated <= block_bytes:
+        return docs.withColumn("block", F.pmod(F.xxhash64("id", "checksum"), n_blocks)), n_blocks
+    # One row is repeated too often for one block. Only position tells its copies apart, and that has to be saved.
+    return checkpoint(docs.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks))), n_blocks
+
+
+def _with_spans(docs: DataFrame, spans: str, search: _Search, block_bytes: int) -> DataFrame:
     # Python tasks can't be given columns of any name, so the caller's travel under their numbers.
     names = ["text" if name.lower() == "text" else f"column_{number}" for number, name in enumerate(docs.columns)]
     numbered = docs.select("*", ordering_id(), F.crc32(text_or_empty())).toDF(*names, "id", "checksum")
-    placed = numbered.withColumn("block", F.pmod(F.xxhash64("id", "checksum"), F.lit(n_blocks)))
+    placed, n_blocks = _in_blocks(numbered, block_bytes)
 
     def announce(rows: pa.Table) -> pa.Table:
         return search.announce(_Block.of(rows), n_blocks)
@@ -130,7 +141,8 @@ def _with_spans(docs: DataFrame, spans: str, search: _Search, block_bytes: int)
 
     # All three uses of the blocks read the same columns, so Spark shuffles them once.
     blocks, segment_schema = placed.groupBy("block"), from_arrow_schema(_SEGMENT)
-    shared = blocks.applyInArrow(announce, _ANCHORS).groupBy("to").applyInArrow(lambda t: search.tally(t), _ANCHORS)
+    announced = blocks.applyInArrow(announce, _ANCHORS)
+    shared = announced.groupBy("to").applyInArrow(lambda rows: search.tally(rows), _ANCHORS)
     segments = blocks.cogroup(shared.groupBy("to")).applyInArrow(cut, segment_schema)
     for _ in ("by anchor", "by window"):
         segments = segments.repartition("key").sortWithinPartitions("key").mapInArrow(search.settle, segment_schema)

@@ -90,6 +90,11 @@ def test_splitting_hot_buckets_changes_nothing(spark, length, bucket_segments, m
     assert_matches_brute_force(result.toArrow(), rows, length)
 
 
+def test_a_row_that_is_repeated_beyond_one_block_keeps_one_original(spark):
+    rows = [*[(None, prose(0, 30))] * 300, (1, prose(1, 30))]
+    assert_matches_brute_force(find_repeats(documents(spark, rows), block_bytes=4000).toArrow(), rows, 100)
+
+
 def test_removing_spares_split_characters_and_clean_documents(spark):
     passage = prose(0, 40)
     rows = [(1, f"ä{passage}ä"), (2, f"Ĥ{passage}é"), (3, passage), (4, None), (5, ""), (6, prose(1, 40))]
