@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almanac.llm.arrays import bounded_runs, list_array, offsets_of, owners_of, scramble, text_slices
-from almanac.llm.corpus import in_fold, read_documents, text_or_empty
+from almanac.llm.corpus import in_fold, read_documents, valid_text
 from almanac.llm.vocabulary import SLICE_BYTES, Vocabulary, count_vocabulary, tokenize
 from almanac.session import checkpoint, task_count
 
@@ -166,7 +166,7 @@ class LanguageModel:
                 for run in bounded_runs(np.asarray(pc.binary_length(batch["text"])), SLICE_BYTES):
                     yield _score_with_listed_counts(batch[run], vocabulary, network)
 
-        texts = docs.select("doc_id", text_or_empty().alias("text"))
+        texts = docs.select("doc_id", valid_text().alias("text"))
         schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
         partial = checkpoint(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
         # The frequent tokens are listed, so this join is of rare ones.
@@ -216,7 +216,7 @@ def train_language_model(docs: DataFrame, design: Design = Design()) -> Language
     """
     if design.n_classes % 2 or 2**design.hash_bits < _ROWS_PER_UPDATE:
         raise ValueError(f"A model needs an even number of classes, and at least {_ROWS_PER_UPDATE} rows per template.")
-    texts, n_slots = docs.select(text_or_empty().alias("text")), design.n_classes**2
+    texts, n_slots = docs.select(valid_text().alias("text")), design.n_classes**2
     counts = checkpoint(count_vocabulary(texts, n_slots))
     vocabulary = Vocabulary.summarize(counts, n_slots, design.max_listed)
     network = _Network.untrained(vocabulary, design)

@@ -27,7 +27,7 @@ from almanac.session import checkpoint
 _BLOCK_DIMENSIONS = 16
 _PAGE_NUMBERS = 2**16
 _STRIP_VECTORS = 128
-_MAX_LISTS = 1024
+_SAMPLED_PER_LIST = 32
 _CLUSTERING_PASSES = 8
 _TRIAL_QUERIES = 256
 # Rotating rounds. This share of a query's length is allowed for, so that rounding never abandons a tie.
@@ -114,7 +114,7 @@ class VectorIndex:
         """Index the ``usable_vectors`` of ``(vec_id, embedding)`` rows that have the most common dimension.
 
         The centres are fitted on a sample of at most ``sample_numbers`` components, which is all that is collected.
-        Other columns are ignored, and an index of no rows finds nothing.
+        A larger sample allows more lists. Other columns are ignored, and an index of no rows finds nothing.
         """
         vectors = checkpoint(usable_vectors(rows))
         sizes = vectors.groupBy(F.size("vector").alias("size")).count()
@@ -125,7 +125,7 @@ class VectorIndex:
         drawn = vectors.where(F.xxhash64("vec_id") % (1 + n_vectors // n_sampled) == 0)
         drawn = drawn.orderBy(F.xxhash64("vec_id")).limit(n_sampled).toArrow()
         sample = flat_lists(drawn["vector"])[0].reshape(-1, dimension) if len(drawn) else np.zeros((1, dimension))
-        layout = Layout.fit(sample, min(1 + math.isqrt(n_vectors), _MAX_LISTS))
+        layout = Layout.fit(sample, 1 + min(math.isqrt(n_vectors), n_sampled // _SAMPLED_PER_LIST))
 
         def write_page(key: tuple, members: pa.Table) -> pa.Table:
             matrix = layout.matrix(members["vector"])
@@ -159,7 +159,9 @@ class VectorIndex:
             distances[number] = np.inf
             rank_of_list = np.argsort(self.layout.nearest_lists(query, n_lists)[0])
             ranks.append(rank_of_list[homes[np.argpartition(distances, k)[:k]]])
-        return 1 + int(np.quantile(ranks, recall, method="higher"))
+        # Even the smallest lists must together hold ``k`` vectors besides the query.
+        enough = np.searchsorted(np.sort(np.bincount(homes, minlength=n_lists)).cumsum(), k + 1)
+        return 1 + int(max(np.quantile(ranks, recall, method="higher"), enough))
 
     def search(self, rows: DataFrame, k: int = 10, recall: float = 0.99, caution: float = 2.1) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: for each usable vector of the index's dimension, the ``k`` nearest found
@@ -180,7 +182,7 @@ class VectorIndex:
             "vec_id",
             "vector",
             F.coalesce("score", F.lit(math.inf)).alias("radius"),
-            F.explode(F.slice("lists", 2, _MAX_LISTS)).alias("list"),
+            F.explode(F.slice("lists", 2, F.size("lists"))).alias("list"),
         )
         return _nearest(at_home.drop("rank").unionByName(self._scan(further, k, caution)), k)
 
