@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter by quality, remove copies and repeats, then pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. All but the last return
-the rows that they keep, with the columns that they were given. Nulls, repeated rows and empty tables are treated as
-the operator of each stage says.
+the rows that they keep, with the columns that they were given, whatever their names. Every stage reads whole texts
+of any length, takes a null text for empty, allows null and repeated ids, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -20,27 +20,33 @@ from almanac.session import literal_path, new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the labelled ones rejects."""
+    """Drop the documents that a classifier trained on the labelled ones rejects.
+
+    Only the text is judged, so repeated rows stay or go together. Without any label, every document is rejected.
+    """
     return keep_good_documents(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that are equal but for white space."""
+    """Of the documents that are equal but for white space, keep one row: that with the least id, nulls last."""
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents with nearly equal fingerprints."""
+    """Of the documents linked by nearly equal fingerprints, keep one row: that with the least id, nulls last."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out each passage of 100 bytes or more that occurred before. Documents with nothing left go."""
+    """Cut out each passage of 100 bytes or more that occurred before, and set ``n_chars`` to what is left.
+
+    Documents that lose all their text go. Null and empty texts stay as they are.
+    """
     return remove_repeats(docs, length=100).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2048 tokens."""
+    """Give each piece of each row its place in a sequence of 2048 tokens. An empty text is one end token."""
     return packing_manifest(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048)
 
 
