@@ -21,7 +21,7 @@ from almanac.operators.revisions import (
     newest_revisions,
     of_revisions,
 )
-from almanac.plans.imports import copy_from_store, record_ends
+from almanac.plans.imports import assign_jobs, copy_from_store, record_ends
 from almanac.plans.release import publish, record_finalized, record_opened, release
 from almanac.schemas import OBJECT, REVISION_ASSET, SCHEMAS
 from almanac.session import checkpoint
@@ -100,8 +100,8 @@ def recover_unpublished_changes(
     revisions = warehouse.write(RECOVERIES, new_revisions(behind.join(datasets, "dataset_name"), "recovery"))
     record_opened(warehouse, revisions)
 
-    planned = objects.drop("revision_id").join(revisions, "dataset_name").select(*REVISION_ASSET)
-    return release(warehouse, revisions, planned, lambda rows: with_etag(store.fetch(rows)), products).selectExpr(
+    assigned = assign_jobs(objects.drop("revision_id").join(revisions, "dataset_name").select(*REVISION_ASSET))
+    return release(warehouse, revisions, assigned, lambda rows: with_etag(store.fetch(rows)), products).selectExpr(
         "dataset_name", "baseline_revision_id", "n_assets", "n_behind", "n_jobs", "revision_outcome AS outcome"
     )
 

@@ -14,6 +14,7 @@ from almanac.functions.names import is_unsafe_key
 from almanac.functions.times import just_after
 from almanac.operators.catalog import valid_datasets
 from almanac.operators.revisions import new_revisions, newest_revisions
+from almanac.plans.imports import assign_jobs
 from almanac.plans.rebuild import donated_bytes, locate_bytes
 from almanac.plans.release import record_opened, release
 from almanac.plans.uploads import Uploads
@@ -68,11 +69,10 @@ def rollback_datasets(
     uploads = Uploads.stage(warehouse, changed, with_etag(fetch(objects)))
     revisions = new_revisions(uploads.of_sound_datasets(due).join(datasets, "dataset_name"), "rollback_datasets")
     revisions = record_opened(warehouse, revisions)
-    uploads.promote()
 
     planned = restored.drop("revision_id").join(splittable(revisions), "dataset_name")
-    planned = planned.select(*REVISION_ASSET, "etag", "size", "checksum")
-    released = release(warehouse, revisions, planned, fetch, products)
+    assigned = assign_jobs(planned.select(*REVISION_ASSET, "etag", "size", "checksum"))
+    released = release(warehouse, revisions, assigned, fetch, products, uploads)
     outcomes = plans.join(released, "dataset_name", "left").withColumns(
         {
             "outcome": F.expr("coalesce(early_end, revision_outcome, 'store_failed')"),

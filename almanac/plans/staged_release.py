@@ -20,7 +20,7 @@ from almanac.operators.changes import select_revision_assets, summarize_changes
 from almanac.operators.jobs import MAX_PARALLEL_JOBS, job_counts, with_job_states
 from almanac.operators.publishing import unpublished, with_revision_outcome
 from almanac.operators.revisions import finalize_when_ready, import_progress, new_revisions, of_revisions
-from almanac.plans.imports import copy_from_store, job_id, record_ends, record_jobs
+from almanac.plans.imports import assign_jobs, copy_from_store, job_id, record_ends, record_jobs
 from almanac.plans.refresh import REFRESH_INPUTS, REFRESH_STATE
 from almanac.plans.release import publish, record_finalized, record_opened
 from almanac.plans.sync import REFUSALS, save_changes, stage_payloads, stage_uploads
@@ -80,7 +80,7 @@ class StagedRelease:
 
     def _plan(self) -> None:
         planned = self._changes().join(splittable(self._saved("open", REVISIONS, "open")), "dataset_name")
-        record_jobs(self.warehouse, planned.select(*REVISION_ASSET))
+        record_jobs(self.warehouse, assign_jobs(planned.select(*REVISION_ASSET)))
 
     def _import(self) -> None:
         jobs = self._saved("plan", IMPORT_JOBS, "plan")

@@ -315,11 +315,12 @@ def _file_name() -> Column:
 def _live(commits: list[_Commit]) -> list[_Commit]:
     """The commits that still count: a full one supersedes all before it, a folded one those that it holds."""
     live: list[_Commit] = []
-    for commit in commits:
-        while live and (commit.mode == _FULL or int(live[-1].number) >= commit.first_number):
-            live.pop()
-        live.append(commit)
-    return live
+    for commit in reversed(commits):
+        if not live or int(commit.number) < live[-1].first_number:
+            live.append(commit)
+        if live[-1].mode == _FULL:
+            break
+    return live[::-1]
 
 
 def _tail_to_fold(commits: list[_Commit]) -> list[_Commit]:

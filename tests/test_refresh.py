@@ -8,7 +8,7 @@ import pytest
 from almanac.operators.batches import batch_assets
 from almanac.operators.changes import detect_changes_job
 from almanac.plans.backfill import backfill_refresh_job
-from almanac.plans.imports import batch_assets_job, import_assets_job
+from almanac.plans.imports import assign_jobs, batch_assets_job, import_assets_job
 from almanac.plans.recovery import resume_refresh_job
 from almanac.plans.refresh import first_publication_job, refresh_job
 from almanac.plans.release import build_change_sets_job, finalize_revisions_job, open_revisions_job, release
@@ -211,7 +211,7 @@ def test_a_revision_whose_snapshot_lacks_an_object_stays_open(spark, root):
         "revision_id string, bucket string, object_key string, content binary",
     )
     products = frame(spark, "products", [product()])
-    released = release(warehouse, revisions, planned, lambda rows: with_etag(rows.dropna()), products)
+    released = release(warehouse, revisions, assign_jobs(planned), lambda rows: with_etag(rows.dropna()), products)
 
     assert rows_of(released, "revision_id", "revision_outcome") == [("short", "import_failed"), ("whole", "published")]
     assert rows_of(warehouse.read(JOB_EVENTS), "state", "errors") == [
