@@ -169,7 +169,7 @@ def _collisions(prints: np.ndarray, buckets: np.ndarray, inner: _Ball, outer: _B
 
 
 def _spanning_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contract a task's links, which spares the search for components most of its passes."""
+    """Reduce a task's links to stars, which spares the search for components most of its passes."""
     if batches := list(batches):
         links = pa.Table.from_batches(batches)
         nodes, ends = np.unique(np.stack([links["node"], links["other"]]), return_inverse=True)
