@@ -13,16 +13,9 @@ from almanac.operators.catalog import valid_datasets
 from almanac.operators.fingerprints import with_checksums
 from almanac.operators.jobs import MAX_PARALLEL_JOBS, with_job_states
 from almanac.operators.publishing import PRODUCT_OUTCOMES, publication_times, unpublished
-from almanac.operators.revisions import (
-    IS_OPEN,
-    finalize_when_ready,
-    import_progress,
-    new_revisions,
-    newest_revisions,
-    of_revisions,
-)
+from almanac.operators.revisions import IS_OPEN, finalize_when_ready, new_revisions, newest_revisions, of_revisions
 from almanac.plans.imports import assign_jobs, copy_from_store, record_ends
-from almanac.plans.release import publish, record_finalized, record_opened, release
+from almanac.plans.release import publish, record_finalized, record_opened, release, saved_progress
 from almanac.schemas import OBJECT, REVISION_ASSET, SCHEMAS
 from almanac.session import checkpoint
 from almanac.sources.inputs import read_table
@@ -60,9 +53,7 @@ def resume_refresh(
     imports = copy_from_store(warehouse, unfinished, max_parallel_jobs)
     record_ends(warehouse, imports.copies, imports.jobs.where("state = 'COMPLETED'"))
 
-    copies = of_revisions(warehouse.read(REVISION_ASSETS), newest)
-    progress = import_progress(of_revisions(jobs, newest), warehouse.read(JOB_EVENTS), copies)
-    checked = checkpoint(finalize_when_ready(newest, progress))
+    checked = checkpoint(finalize_when_ready(newest, saved_progress(warehouse, newest)))
     record_finalized(warehouse, checked)
     earlier_requests = warehouse.read_before_run(CHANGE_SETS)
     publish(warehouse, unpublished(checked, earlier_requests), products)

@@ -19,10 +19,10 @@ from almanac.operators.batches import BATCH_SIZE
 from almanac.operators.changes import select_revision_assets, summarize_changes
 from almanac.operators.jobs import MAX_PARALLEL_JOBS, job_counts, with_job_states
 from almanac.operators.publishing import unpublished, with_revision_outcome
-from almanac.operators.revisions import finalize_when_ready, import_progress, new_revisions, of_revisions
+from almanac.operators.revisions import finalize_when_ready, new_revisions, of_revisions
 from almanac.plans.imports import assign_jobs, copy_from_store, job_id, record_ends, record_jobs
 from almanac.plans.refresh import REFRESH_INPUTS, REFRESH_STATE
-from almanac.plans.release import publish, record_finalized, record_opened
+from almanac.plans.release import publish, record_finalized, record_opened, saved_progress
 from almanac.plans.sync import REFUSALS, save_changes, stage_payloads, stage_uploads
 from almanac.scaling.joins import splittable
 from almanac.schemas import REVISION_ASSET, RUN
@@ -91,9 +91,8 @@ class StagedRelease:
 
     def _finalize(self) -> None:
         self._saved("import", JOB_EVENTS)
-        jobs, copies = self._of_release(IMPORT_JOBS), self._of_release(REVISION_ASSETS)
         revisions = self._of_release(REVISIONS).join(self._saved("upload", RELEASED_DATASETS), "dataset_name")
-        progress = import_progress(jobs, self.warehouse.read(JOB_EVENTS), copies)
+        progress = saved_progress(self.warehouse, revisions)
         record_finalized(self.warehouse, finalize_when_ready(revisions, progress, F.col("run_date")))
 
     def _publish(self) -> None:

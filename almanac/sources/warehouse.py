@@ -160,6 +160,9 @@ class Warehouse:
     def run_has_written(self, table: Table) -> bool:
         return any(commit.run_id == self.run_id for commit in self._commits(table))
 
+    def others_wrote_last(self, table: Table) -> bool:
+        return any(commit.run_id != self.run_id for commit in self._commits(table)[-1:])
+
     def read(self, table: Table, only: KeyFilter = _all_keys) -> DataFrame:
         """The table as it stands."""
         return self._merged(table, self._commits(table), only)
@@ -266,8 +269,8 @@ class Warehouse:
 
     def _files_holding(self, table: Table, commits: list[_Commit], keys: DataFrame) -> list[str]:
         """At most one name per file that Spark lists for the scan anyway."""
-        rows = self._unpatched(table, commits).withColumn("file", _file_name())
-        return [row.file for row in rows.join(keys, keys.columns, "left_semi").select("file").distinct().collect()]
+        rows = self._unpatched(table, commits).select(*keys.columns, "_metadata").join(keys, keys.columns, "left_semi")
+        return [name for (name,) in rows.select(_file_name()).distinct().collect()]
 
     def _unpatched(self, table: Table, commits: list[_Commit]) -> DataFrame:
         rows, patched = self._scan(table, commits), self._patched_files(table, commits)

@@ -186,6 +186,18 @@ def test_resuming_finishes_a_refresh_that_died_during_the_copy(spark, root, inpu
     assert Warehouse(spark, root).read(CHANGE_SETS).count() == 1
 
 
+def test_a_stopped_run_leaves_a_revision_alone_that_a_later_run_has_finished(spark, root, inputs):
+    with dying_before(lambda folder: "/import_jobs/" in folder), pytest.raises(Stopped):
+        refresh_job(spark, inputs([download("a", "x", b"early")]), root, "stopped")
+    data_dir = inputs([download("a", "x", b"late")])
+    for run_id in ("later", "stopped"):
+        assert rows_of(refresh_job(spark, data_dir, root, run_id), "outcome") == [("published",)]
+    warehouse = Warehouse(spark, root)
+    assert finalized_snapshots(warehouse) == [{"a/dataset/x.csv": b"late"}]
+    assert files_under(Path(root, "store")) == {"main/a/dataset/x.csv": b"late"}
+    assert warehouse.read(REVISIONS).count() == warehouse.read(CHANGE_SETS).count() == 1
+
+
 def test_the_steps_one_at_a_time_end_in_a_published_revision(spark, root, inputs):
     data_dir = inputs([download("a", "x", b"1"), download("a", "y", b"2")])
     for step in (open_revisions_job, batch_assets_job, write_changed_objects_job, import_assets_job):
