@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almanac.llm.arrays import bounded_runs, list_array, offsets_of, owners_of, scramble, text_slices
-from almanac.llm.corpus import in_fold, read_documents, valid_text
+from almanac.llm.corpus import in_fold, read_documents, text_or_empty
 from almanac.llm.vocabulary import SLICE_BYTES, Vocabulary, count_vocabulary, tokenize
 from almanac.session import checkpoint, task_count
 
@@ -128,20 +128,21 @@ class _Network:
         """One pass of minibatch gradient descent, in place. ``n_uses`` counts how often each row has been used."""
         order = np.random.default_rng(0).permutation(len(tokens.slots))
         # Seen as complex numbers the weights are half as many, which halves the work of scattering into them.
-        cells = self.weights.view(np.complex64).ravel()
-        columns = np.arange(self.design.n_classes // 2)
+        cells, width = self.weights.view(np.complex64).ravel(), self.design.n_classes // 2
+        columns = np.tile(np.arange(width), 2 * _BATCH_TOKENS)
         for first in range(0, len(order), _BATCH_TOKENS):
             batch = order[first : first + _BATCH_TOKENS]
             rows, gradients, chosen = self.predict(tokens.features.take(batch, axis=0), tokens.slots[batch])
             gradients.ravel()[chosen] -= 1
             for template_rows in rows:
-                before = n_uses[template_rows]
+                before = n_uses.take(template_rows)
                 np.add.at(n_uses, template_rows, 1)
                 # A row's step shrinks with use, and with the number of gradients that it takes at once.
-                now = n_uses[template_rows]
-                steps = -1 / (np.sqrt(before + 16) / self.design.learning_rate + (now - before) / 2)
-                changes = (gradients * steps.astype(np.float32)[:, None]).view(np.complex64)
-                np.add.at(cells, (template_rows[:, None] * len(columns) + columns).ravel(), changes.ravel())
+                at_once = (n_uses.take(template_rows) - before).astype(np.float32)
+                steps = -1 / (np.sqrt(before + 16, dtype=np.float32) / self.design.learning_rate + at_once / 2)
+                places = np.repeat(template_rows * width, width)
+                places += columns[: len(places)]
+                np.add.at(cells, places, (gradients * steps[:, None]).view(np.complex64).ravel())
 
 
 @dataclass(frozen=True)
@@ -163,10 +164,10 @@ class LanguageModel:
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for run in bounded_runs(np.asarray(pc.binary_length(batch["text"])), SLICE_BYTES):
+                for run in bounded_runs(np.asarray(pc.binary_length(batch["text"])), 2 * SLICE_BYTES):
                     yield _score_with_listed_counts(batch[run], vocabulary, network)
 
-        texts = docs.select("doc_id", valid_text().alias("text"))
+        texts = docs.select("doc_id", text_or_empty().alias("text"))
         schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
         partial = checkpoint(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
         # The frequent tokens are listed, so this join is of rare ones.
@@ -216,7 +217,7 @@ def train_language_model(docs: DataFrame, design: Design = Design()) -> Language
     """
     if design.n_classes % 2 or 2**design.hash_bits < _ROWS_PER_UPDATE:
         raise ValueError(f"A model needs an even number of classes, and at least {_ROWS_PER_UPDATE} rows per template.")
-    texts, n_slots = docs.select(valid_text().alias("text")), design.n_classes**2
+    texts, n_slots = docs.select(text_or_empty().alias("text")), design.n_classes**2
     counts = checkpoint(count_vocabulary(texts, n_slots))
     vocabulary = Vocabulary.summarize(counts, n_slots, design.max_listed)
     network = _Network.untrained(vocabulary, design)

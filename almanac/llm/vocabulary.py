@@ -26,7 +26,14 @@ _LEVELS_PER_DOUBLING = 8
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of never-null texts, each token's index among them, and the texts' offsets."""
+    """The distinct tokens of never-null texts, each token's index among them, and the texts' offsets.
+
+    Bytes that aren't UTF-8 become U+FFFD.
+    """
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array([data.decode(errors="replace") for data in texts.cast(pa.large_binary()).to_pylist()])
     words, tokens, offsets = split_words(pc.ascii_lower(texts))
     distinct = pa.concat_arrays([words, pa.array([END], words.type)]).cast(pa.string())
     return distinct, np.insert(tokens, offsets[1:], len(words)), offsets + np.arange(len(offsets))

@@ -76,6 +76,12 @@ def test_word_order_is_learned_even_across_a_gap_and_probabilities_sum_to_one(sp
     assert vocabulary.slot_masses.sum() == vocabulary.n_tokens + vocabulary.n_distinct + len(vocabulary.shared_slots)
 
 
+def test_a_rare_token_that_is_not_utf8_is_still_known(spark):
+    # Deliberately corrupted text.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF2062') AS text")
+    assert rows_of(train_language_model(docs, Design(max_listed=0)).score(docs), "n_tokens", "n_known") == [(3, 3)]
+
+
 def test_no_rows(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
