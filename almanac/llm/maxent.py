@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from almanac.session import checkpoint, task_count
 
 _BATCH_TOKENS = 4096
 _ROWS_PER_UPDATE = 256
+_MAX_LOGIT = 40
 _SCORES = "n_tokens long, n_known long, log_counts double, log_rest double, unlisted string"
 
 
@@ -99,29 +101,33 @@ class _Network:
         biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(design, biases, np.zeros((len(design.templates) << design.hash_bits, design.n_classes), np.float32))
 
-    def predict(self, features: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the tokens' choices of class and then of slot: the weight rows by template, the probabilities, and where
-        in those the choices that were made lie.
+    def _choices(self, features: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the tokens' choices of class and then of slot: the softmaxes, the weight rows by template, and where
+        among the softmaxes' outputs the choices that were made lie.
         """
         n_classes, bits = self.design.n_classes, self.design.hash_bits
         classes, members = np.divmod(slots, n_classes)
         softmaxes = np.concatenate([np.zeros_like(classes), 1 + classes])
         hashes = (np.tile(features.T, 2) + softmaxes.astype(np.uint32)) * np.uint32(0x9E3779B1)
         rows = (hashes >> np.uint32(32 - bits)) + (np.arange(len(hashes)) << bits)[:, None]
-        logits = self.biases.take(softmaxes, axis=0)
-        for template_rows in rows:
-            logits += self.weights.take(template_rows, axis=0)
-        chances = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-        chances /= (chances @ np.ones(n_classes, np.float32))[:, None]
-        return rows, chances, np.arange(len(chances)) * n_classes + np.concatenate([classes, members])
-
-    def log10_slot_chances(self, tokens: _Tokens) -> np.ndarray:
-        """The log10 probability of each token's slot, given its history."""
-        parts = []
-        for first in range(0, len(tokens.slots), _BATCH_TOKENS):
+        return softmaxes, rows, np.arange(len(softmaxes)) * n_classes + np.concatenate([classes, members])
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """The weights' exponentials. Scoring multiplies these, and so needs no exponential per token."""
+        limit = _MAX_LOGIT / len(self.design.templates)
+        return np.exp(np.clip(self.weights, -limit, limit))
+
+    def log10_slot_chances(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The log10 probability of each slot, given the features of its history."""
+        priors, parts = np.exp(self.biases), []
+        for first in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
-            _, chances, chosen = self.predict(tokens.features[batch], tokens.slots[batch])
-            parts.append(chances.take(chosen).reshape(2, -1).prod(axis=0, dtype=np.float64))
+            softmaxes, rows, chosen = self._choices(features[batch], slots[batch])
+            masses = priors.take(softmaxes, axis=0)
+            for template_rows in rows:
+                masses *= self._factors.take(template_rows, axis=0)
+            parts.append((masses.take(chosen) / _row_sums(masses)).reshape(2, -1).prod(axis=0, dtype=np.float64))
         return np.log10(np.concatenate(parts))
 
     def descend(self, tokens: _Tokens, n_uses: np.ndarray) -> None:
@@ -132,8 +138,14 @@ class _Network:
         columns = np.tile(np.arange(width), 2 * _BATCH_TOKENS)
         for first in range(0, len(order), _BATCH_TOKENS):
             batch = order[first : first + _BATCH_TOKENS]
-            rows, gradients, chosen = self.predict(tokens.features.take(batch, axis=0), tokens.slots[batch])
-            gradients.ravel()[chosen] -= 1
+            softmaxes, rows, chosen = self._choices(tokens.features.take(batch, axis=0), tokens.slots[batch])
+            logits = self.biases.take(softmaxes, axis=0)
+            for template_rows in rows:
+                logits += self.weights.take(template_rows, axis=0)
+            # The gradients stay multiplied by their softmax's total, and the steps are divided by it.
+            gradients = _rough_exp(logits)
+            totals = _row_sums(gradients)
+            gradients.ravel()[chosen] -= totals
             for template_rows in rows:
                 before = n_uses.take(template_rows)
                 np.add.at(n_uses, template_rows, 1)
@@ -142,7 +154,24 @@ class _Network:
                 steps = -1 / (np.sqrt(before + 16, dtype=np.float32) / self.design.learning_rate + at_once / 2)
                 places = np.repeat(template_rows * width, width)
                 places += columns[: len(places)]
-                np.add.at(cells, places, (gradients * steps[:, None]).view(np.complex64).ravel())
+                np.add.at(cells, places, (gradients * (steps / totals)[:, None]).view(np.complex64).ravel())
+
+
+def _rough_exp(logits: np.ndarray) -> np.ndarray:
+    """Exponentials to within 3% of a common factor, which is close enough for a gradient. ``logits`` is overwritten.
+
+    The power of two is written straight into a float's exponent and mantissa, after Schraudolph, "A Fast, Compact
+    Approximation of the Exponential Function" (1999).
+    """
+    np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    logits *= 2**23 / math.log(2)
+    logits += 127 * 2**23
+    return logits.astype(np.int32).view(np.float32)
+
+
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    """As a product, which for short rows is much faster than ``sum``."""
+    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
 @dataclass(frozen=True)
@@ -194,7 +223,8 @@ def _score_with_listed_counts(docs: pa.RecordBatch, vocabulary: Vocabulary, netw
     tokens = _Tokens.of(docs["text"], vocabulary, network.design)
     firsts, is_unlisted = tokens.offsets[:-1], (tokens.places < 0)[tokens.indices]
     log_counts = np.log10(np.append(vocabulary.listed_counts, 0)[tokens.places] + 1)[tokens.indices]
-    log_rest = network.log10_slot_chances(tokens) - np.log10(np.maximum(vocabulary.slot_masses, 1))[tokens.slots]
+    log_masses = np.log10(np.maximum(vocabulary.slot_masses, 1))[tokens.slots]
+    log_rest = network.log10_slot_chances(tokens.features, tokens.slots) - log_masses
     unlisted_offsets = offsets_of(is_unlisted)[tokens.offsets]
     unlisted = list_array(tokens.distinct.take(tokens.indices[is_unlisted]), unlisted_offsets)
     return pa.record_batch(

@@ -70,8 +70,7 @@ def test_word_order_is_learned_even_across_a_gap_and_probabilities_sum_to_one(sp
 
     slots = np.arange(len(model.vocabulary.slot_masses), dtype=np.int32)
     history = np.tile(np.array([1, 2, 3, 4], np.uint32), (len(slots), 1))
-    _, chances, chosen = model.network.predict(history, slots)
-    assert chances.take(chosen).reshape(2, -1).prod(axis=0).sum() == pytest.approx(1, rel=1e-5)
+    assert (10 ** model.network.log10_slot_chances(history, slots)).sum() == pytest.approx(1, rel=1e-5)
     vocabulary = model.vocabulary
     assert vocabulary.slot_masses.sum() == vocabulary.n_tokens + vocabulary.n_distinct + len(vocabulary.shared_slots)
 
