@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from almanac.llm.maxent import Design, score_likelihood_job, train_language_model
+from almanac.llm.maxent import Design, _Network, _rough_exp, score_likelihood_job, train_language_model
 from tests.llm.support import documents, odd_documents, prose, sample_dir, sample_rows, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows_of, settings
 
@@ -75,6 +75,24 @@ def test_word_order_is_learned_even_across_a_gap_and_probabilities_sum_to_one(sp
     assert vocabulary.slot_masses.sum() == vocabulary.n_tokens + vocabulary.n_distinct + len(vocabulary.shared_slots)
 
 
+def test_multiplied_factors_give_the_softmax_of_the_summed_weights():
+    random, design = np.random.default_rng(0), Design(n_classes=4, hash_bits=8)
+    biases, weights = (random.standard_normal((n_rows, 4), np.float32) for n_rows in (5, 4 * 256))
+    network = _Network(design, biases, weights)
+    features, slots = random.integers(2**32, size=(5000, 4), dtype=np.uint32), random.integers(16, size=5000)
+    softmaxes, rows, chosen = network._choices(features, slots)
+    logits = biases[softmaxes] + weights[rows].sum(axis=0, dtype=float)
+    expected = (logits.take(chosen) - np.logaddexp.reduce(logits, axis=1)).reshape(2, -1).sum(axis=0) / math.log(10)
+    assert network.log10_slot_chances(features, slots) == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_exponentials_of_training_are_close_and_never_overflow():
+    logits = np.linspace(-40, 40, 10_001, dtype=np.float32)
+    ratios = _rough_exp(logits.copy()) / np.exp(logits)
+    assert ratios.max() / ratios.min() < 1.03 / 0.97
+    assert all(0 < value < math.inf for value in _rough_exp(np.array([-1e30, 1e30], np.float32)))
+
+
 def test_a_rare_token_that_is_not_utf8_is_still_known(spark):
     # Deliberately corrupted text.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF2062') AS text")
