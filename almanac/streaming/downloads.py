@@ -37,8 +37,10 @@ ASSET_INDEX = Table("asset_index", f"{_TRY}, failures_since bigint", key=tuple(A
 
 ERROR_RATES = Table(
     "fetch_error_rates",
-    "host string, window_start timestamp, n_tries bigint, n_failed bigint, n_throttled bigint, failure_rate double",
+    """host string, window_start timestamp, n_tries bigint, n_failed bigint, n_throttled bigint, failure_rate double,
+    week date""",
     key=("host", "window_start"),
+    partition_by=("week",),
 )
 LATE_TRIES = Table(
     "late_tries",
@@ -85,7 +87,8 @@ def stream_fetch_error_rates(warehouse: Warehouse, downloads: DataFrame, interva
     """Keep ``fetch_error_rates`` current, in whatever order the rows arrive.
 
     A row is too late by its own two timestamps, so batch cuts can't change what counts. There is no watermark: repeats
-    are found among the saved ids of the weeks in which the batch's rows were received.
+    are found among the saved ids of the weeks in which the batch's rows were received. Likewise, a batch reads only the
+    windows of the weeks in which its rows were fetched.
     """
     tries = downloads.withColumns({"host": url_host(), "failed": F.col("content").isNull()})
     return start_stream(warehouse, ERROR_RATES.name, tries.select(*LATE_TRIES.struct.names), _count_tries, interval)
@@ -104,16 +107,18 @@ def _count_tries(warehouse: Warehouse, batch: DataFrame) -> None:
         "bigint(failed) AS n_failed",
         "bigint(http_status <=> 429) AS n_throttled",
     )
-    earlier = warehouse.read_before_run(ERROR_RATES, touched_by(added, ERROR_RATES.key))
+    if warehouse.has_writes(ERROR_RATES):
+        touched, in_weeks = touched_by(added, ERROR_RATES.key), in_weeks_of(added, "window_start")
+        earlier = warehouse.read_before_run(ERROR_RATES, lambda rows: touched(rows.where(in_weeks)))
+        added = added.union(earlier.select(*added.columns))
     windows = (
-        earlier.drop("failure_rate")
-        .unionByName(added)
-        .groupBy(*ERROR_RATES.key)
+        added.groupBy(*ERROR_RATES.key)
         .agg(*(F.sum(name).alias(name) for name in ("n_tries", "n_failed", "n_throttled")))
+        .withColumns({"failure_rate": F.expr("n_failed / n_tries"), "week": utc_week("window_start")})
     )
     concurrently(
         warehouse.spark,
-        lambda: warehouse.write(ERROR_RATES, windows.withColumn("failure_rate", F.expr("n_failed / n_tries"))),
+        lambda: warehouse.write(ERROR_RATES, windows),
         lambda: warehouse.write(LATE_TRIES, batch.where(is_late)),
         lambda: warehouse.write(COUNTED_TRIES, batch.withColumn("week", utc_week("received_at"))),
     )
@@ -185,7 +190,7 @@ def stream_fetch_error_rates_job(
     warehouse = Warehouse(spark, root)
     downloads = current_stream(warehouse, data_dir, "downloads", files_per_batch)
     stream_fetch_error_rates(warehouse, downloads).awaitTermination()
-    return warehouse.read(ERROR_RATES)
+    return warehouse.read(ERROR_RATES).drop("week")
 
 
 def stream_series_table_job(

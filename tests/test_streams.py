@@ -15,6 +15,8 @@ from almanac.sources.warehouse import Warehouse
 from almanac.statements import load_statements
 from almanac.streaming.downloads import (
     ASSET_INDEX,
+    COUNTED_TRIES,
+    ERROR_RATES,
     LATE_TRIES,
     UNUSABLE_SNAPSHOTS,
     stream_fetch_error_rates_job,
@@ -186,6 +188,28 @@ def test_the_folders_that_a_batch_reads_do_not_grow_with_the_stream(spark, root,
     assert sum(pq.read_metadata(file).num_rows for file in upserts) == 9, "alerts that didn't change were rewritten"
 
 
+def test_counting_failures_reads_nothing_of_the_weeks_that_a_batch_does_not_concern(spark, root, tmp_path):
+    def rates_after(*log):
+        arrive(tmp_path, "downloads", arrow_table("downloads", log))
+        return stream_fetch_error_rates_job(spark, str(tmp_path), root)
+
+    repeated = download("a", "x", b"", week=2)
+    rates_after(download("a", "x", None), repeated)
+    first_week = {
+        file: file.read_bytes()
+        for table in (ERROR_RATES, COUNTED_TRIES)
+        for file in Path(root, table.name).glob("*/week=2024-01-01/*.parquet")
+    }
+    assert len(first_week) == 2
+    # Deliberately corrupted while the next batch runs, so that it fails if it opens them.
+    for file, content in first_week.items():
+        file.write_bytes(bytes(len(content)))
+    rates = rates_after(repeated, download("a", "y", None, week=2))
+    for file, content in first_week.items():
+        file.write_bytes(content)
+    assert rows_of(rates, "n_tries", "n_failed", "failure_rate") == [(1, 1, 1.0), (2, 1, 0.5)]
+
+
 def test_rows_that_cannot_be_used_are_set_aside(spark, root, tmp_path):
     late, broken = download("a", "x", None, received_at=at(1, 1)), download("a", "y", b"DATE,A\n")
     arrive(tmp_path, "downloads", arrow_table("downloads", [late, broken] * 2))
