@@ -4,7 +4,7 @@ A *window* is a string of the length that counts as a repeat. Its *anchor* is th
 hash, so equal windows have equal anchors, and the corpus's suffix array falls apart into one bucket per anchor.
 Consecutive windows mostly share their anchor, and travel to its bucket together as one *segment*.
 
-1. Documents are dealt into blocks of a few MiB. This is the only shuffle of whole texts.
+1. Documents are dealt into blocks of a few MiB, likely copies together. This is the only shuffle of whole texts.
 2. Blocks exchange the hashes of their anchors. A bucket with one segment holds no repeat and is never built.
 3. Each block sorts its own share of the other buckets, and sends on only the segments that aren't settled by that.
 4. The buckets are sorted. One that is too large is sorted in salted parts, whose first occurrences then meet singly.
@@ -60,6 +60,9 @@ _CORPUS_ORDER = ("id", "checksum", "block", "start")
 _ANCHORS = "to long, sender long, anchors array<long>, counts array<long>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _BYTES_PER_ROW = 64
+_FAMILY_CHARACTERS = 24
+_FAMILY_SLOTS = 2**21
+_PARTS_PER_BLOCK = 8
 _STRIP_BYTES = 2**16
 _SEGMENTS_AT_ONCE = 4096
 
@@ -112,15 +115,36 @@ def bytes_outside(text: Column, spans: Column) -> Column:
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Add ``block``, which is the same however often a row is read, and give the number of blocks."""
+    """Add ``block``, which is the same however often a row is read, and give the number of blocks.
+
+    Texts that open alike are a *family* and share a block, so most copies and near copies are settled without their
+    segments travelling. A large family is salted into parts. Where a text lies has no bearing on what is found in it.
+    """
     size = F.octet_length(text_or_empty()) + _BYTES_PER_ROW
-    alike = docs.groupBy("id", "checksum").agg(F.sum(size).alias("total"), F.max(size).alias("one"))
-    n_bytes, most_repeated = alike.selectExpr("coalesce(sum(total), 0)", "coalesce(max(total - one), 0)").first()
+    family = F.xxhash64(F.substring(text_or_empty(), 1, _FAMILY_CHARACTERS))
+    families = checkpoint(
+        docs.groupBy(family.alias("family"), "id", "checksum")
+        .agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+        .groupBy("family")
+        .agg(F.sum("total").alias("total"), F.max("one").alias("one"), F.expr("max(total - one) AS repeated"))
+    )
+    n_bytes, most_repeated = families.selectExpr("coalesce(sum(total), 0)", "coalesce(max(repeated), 0)").first()
     n_blocks = max(n_bytes // block_bytes, 2 * task_count(docs.sparkSession))
-    if most_repeated <= block_bytes:
-        return docs.withColumn("block", F.pmod(F.xxhash64("id", "checksum"), n_blocks)), n_blocks
-    # One row is repeated too often for one block. Only position tells its copies apart, and that has to be saved.
-    return checkpoint(docs.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks))), n_blocks
+    if most_repeated > block_bytes:
+        # One row is repeated too often for one block. Only position tells its copies apart, and that has to be saved.
+        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks)
+        return checkpoint(docs.withColumn("block", block)), n_blocks
+
+    # At most one row per slot is broadcast. A small family in the slot of a large one is merely salted too.
+    splits = (
+        families.withColumn("n_splits", F.expr(f"(total - one) * {_PARTS_PER_BLOCK} div {n_bytes // n_blocks + 1}"))
+        .where("n_splits > 0")
+        .groupBy(F.pmod("family", _FAMILY_SLOTS).alias("slot"))
+        .agg(F.max("n_splits").alias("n_splits"))
+    )
+    part = F.pmod(F.xxhash64("id", "checksum"), 1 + F.coalesce("n_splits", F.lit(0)))
+    salted = docs.join(F.broadcast(splits), F.pmod(family, _FAMILY_SLOTS) == F.col("slot"), "left")
+    return salted.select(*docs.columns, F.pmod(F.xxhash64(family, part), n_blocks).alias("block")), n_blocks
 
 
 def _with_spans(docs: DataFrame, spans: str, search: _Search, block_bytes: int) -> DataFrame:

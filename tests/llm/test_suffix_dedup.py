@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from almanac.llm.deep_shallow import suffix_ranks, words_at
-from almanac.llm.suffix_dedup import find_repeats, remove_repeats, repeated_passages_job
+from almanac.llm.suffix_dedup import _in_blocks, find_repeats, remove_repeats, repeated_passages_job
 from tests.llm.support import (
     assert_passed_through,
     documents,
@@ -95,6 +95,18 @@ def test_a_row_that_is_repeated_beyond_one_block_keeps_one_original(spark):
     assert_matches_brute_force(find_repeats(documents(spark, rows), block_bytes=4000).toArrow(), rows, 100)
 
 
+def test_copies_share_a_block_unless_their_family_would_crowd_it(spark):
+    pairs = [(n, prose(n // 2, 20) + "edited" * (n % 2)) for n in range(400)]
+    crowd = [(n, prose(1000, 15) + prose(n % 300, 5)) for n in range(400, 1000)]
+    docs = documents(spark, pairs + crowd)
+    placed, n_blocks = _in_blocks(docs.selectExpr("doc_id AS id", "text", "crc32(text) AS checksum"), 10_000)
+
+    blocks = dict(placed.select("id", "block").collect())
+    assert all(blocks[n] == blocks[n + 1] for n in range(0, 400, 2))
+    assert max(Counter(blocks.values()).values()) < 2.5 * len(blocks) / n_blocks
+    assert_matches_brute_force(find_repeats(docs, block_bytes=10_000).toArrow(), pairs + crowd, 100)
+
+
 def test_removing_spares_split_characters_and_clean_documents(spark):
     passage = prose(0, 40)
     rows = [(1, f"ä{passage}ä"), (2, f"Ĥ{passage}é"), (3, passage), (4, None), (5, ""), (6, prose(1, 40))]
