@@ -27,11 +27,12 @@ from almanac.session import checkpoint
 _BLOCK_DIMENSIONS = 16
 _PAGE_NUMBERS = 2**16
 _STRIP_VECTORS = 128
+_DENSE_SHARE = 0.25
 _SAMPLED_PER_LIST = 32
 _CLUSTERING_PASSES = 8
 _TRIAL_QUERIES = 256
-# Rotating rounds. This share of a query's length is allowed for, so that rounding never abandons a tie.
-_ROUNDING = 1e-9
+# This share of a query's length is allowed for, so that rounding in rotations and products never abandons a tie.
+_ROUNDING = 1e-6
 _PAGE = "list int, page int, vec_ids array<long>, blocks array<binary>, originals binary"
 
 
@@ -63,7 +64,7 @@ class Layout:
         """For each vector that many lists, nearest first."""
         parts = []
         for first in range(0, len(vectors), 1024):
-            distances = _relative_distances(vectors[first : first + 1024], self.centres)
+            distances = _squared_distances(vectors[first : first + 1024], self.centres)
             parts.append(distances.argmin(axis=1)[:, None] if n_lists == 1 else distances.argsort(axis=1)[:, :n_lists])
         return np.concatenate(parts).astype(np.int32)
 
@@ -82,9 +83,10 @@ class Layout:
         return np.hsplit(vectors @ self.rotation, range(_BLOCK_DIMENSIONS, len(self.rotation), _BLOCK_DIMENSIONS))
 
 
-def _relative_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared distances, less a constant for each vector."""
-    return np.square(others).sum(axis=1) - 2 * vectors @ others.T
+def _squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``|v|^2 - 2 v.o + |o|^2`` for all pairs, as a single product."""
+    left = np.column_stack([np.square(vectors).sum(axis=1), -2 * vectors, np.ones(len(vectors))])
+    return left @ np.column_stack([np.ones(len(others)), others, np.square(others).sum(axis=1)]).T
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -155,7 +157,7 @@ class VectorIndex:
             return n_lists
         homes, ranks = self.layout.nearest_lists(sample, 1)[:, 0], []
         for number, query in enumerate(sample[:_TRIAL_QUERIES, None]):
-            distances = _relative_distances(query, sample)[0]
+            distances = _squared_distances(query, sample)[0]
             distances[number] = np.inf
             rank_of_list = np.argsort(self.layout.nearest_lists(query, n_lists)[0])
             ranks.append(rank_of_list[homes[np.argpartition(distances, k)[:k]]])
@@ -227,15 +229,25 @@ def surviving_pairs(
     After ``d`` of ``D`` dimensions, a pair within the radius has a partial distance above
     ``radius * sqrt(d / D) * (1 + caution / sqrt(d))`` with a chance that falls exponentially in ``caution`` squared.
     """
-    dimension, n_seen = sum(block.shape[1] for block in queries), 0
-    askers, members = np.divmod(np.arange(len(radii) * len(candidates[0])), len(candidates[0]))
-    partial = np.zeros(len(askers))
-    for query_block, candidate_block in zip(queries, candidates):
+    n_seen = np.cumsum([block.shape[1] for block in queries])
+    shares = np.minimum(1, n_seen / n_seen[-1] * np.square(1 + caution / np.sqrt(n_seen)))
+    tests = zip(queries, candidates, np.outer(shares, np.square(radii)))
+
+    # While many pairs are left, one matrix product is cheaper than picking them out.
+    partial = np.zeros((len(radii), len(candidates[0])))
+    is_left = np.ones(partial.shape, bool)
+    for query_block, candidate_block, limits in tests:
+        partial += _squared_distances(query_block, candidate_block)
+        is_left &= partial <= limits[:, None]
+        if np.count_nonzero(is_left) < _DENSE_SHARE * is_left.size:
+            break
+
+    pairs = np.flatnonzero(is_left)
+    (askers, members), partial = np.divmod(pairs, partial.shape[1]), partial.take(pairs)
+    for query_block, candidate_block, limits in tests:
         differences = query_block.take(askers, axis=0) - candidate_block.take(members, axis=0)
         partial += np.einsum("ij,ij->i", differences, differences)
-        n_seen += query_block.shape[1]
-        share = min(1, n_seen / dimension * (1 + caution / math.sqrt(n_seen)) ** 2)
-        passes = np.flatnonzero(partial <= (share * np.square(radii))[askers])
+        passes = np.flatnonzero(partial <= limits[askers])
         askers, members, partial = askers[passes], members[passes], partial[passes]
     return askers, members
 

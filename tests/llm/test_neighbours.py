@@ -57,6 +57,24 @@ def test_a_candidate_is_abandoned_on_its_first_block_alone():
     assert surviving_pairs(*blocks, radii=np.ones(1), caution=100)[1].tolist() == [0, 1]
 
 
+@pytest.mark.parametrize("radius", [7, 11, 13, 15, math.inf])
+def test_the_survivors_are_the_pairs_that_pass_every_test(radius):
+    layout = Layout(np.eye(100), np.zeros((1, 100)))
+    queries, candidates = np.split(np.random.default_rng(0).normal(size=(100, 100)), [30])
+    n_seen = np.array([16, 32, 48, 64, 80, 96, 100])
+    partial = np.sqrt(np.square(queries[:, None] - candidates).cumsum(axis=2)[..., n_seen - 1])
+    passes = partial <= radius * np.minimum(1, np.sqrt(n_seen / 100) * (1 + 1.5 / np.sqrt(n_seen)))
+    found = surviving_pairs(layout.column_blocks(queries), layout.column_blocks(candidates), np.full(30, radius), 1.5)
+    assert np.array_equal(found, np.nonzero(passes.all(axis=2)))
+
+
+def test_rounding_abandons_no_tie_far_from_the_origin(spark):
+    vectors = 2.0**23 + np.random.default_rng(0).integers(2, size=(6, 40))[np.arange(900) % 6]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    found = rows_of(VectorIndex.build(rows).search(rows.where("vec_id % 100 = 0")))
+    assert found == [row for query_id in range(0, 900, 100) for row in brute_force(vectors, query_id)]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1.0, 3.0]), (-2, [1.0, -3.0]), (3, [1.0, 0.0]), (3, [9.0, 9.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
