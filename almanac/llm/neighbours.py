@@ -5,8 +5,9 @@ Comparison Operations" (2023). A random rotation makes any few dimensions a fair
 rotated vectors in blocks of columns, and after each block a hypothesis test abandons the candidates whose partial
 distance says that they won't beat the neighbours found so far.
 
-Lists are cut into pages and queries into batches, both of bounded size, and a join brings each batch to the pages that
-it probes. So neither a crowded list nor the queries have to fit one task.
+The lists are laid end to end and cut into pages of one size, so a crowded list fills several and small lists share one.
+A query travels once to each page that it probes, in batches of bounded size. So neither a list nor the queries have to
+fit one task.
 """
 
 from __future__ import annotations
@@ -14,18 +15,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.llm.arrays import flat_lists, list_array, ranges
+from almanac.llm.arrays import flat_lists, list_array, offsets_of, owners_of, ranges, run_heads
 from almanac.llm.corpus import read_corpus_table
+from almanac.scaling.joins import sized
 from almanac.session import checkpoint
 
 _BLOCK_DIMENSIONS = 16
-_PAGE_NUMBERS = 2**16
+_PAGE_NUMBERS = 2**19
+_BATCH_NUMBERS = 2**16
 _STRIP_VECTORS = 128
 _DENSE_SHARE = 0.25
 _SAMPLED_PER_LIST = 32
@@ -33,7 +37,7 @@ _CLUSTERING_PASSES = 8
 _TRIAL_QUERIES = 256
 # This share of a query's length is allowed for, so that rounding in rotations and products never abandons a tie.
 _ROUNDING = 1e-6
-_PAGE = "list int, page int, vec_ids array<long>, blocks array<binary>, originals binary"
+_PAGE = "page long, lists array<int>, vec_ids array<long>, blocks array<binary>, originals binary"
 
 
 @dataclass(frozen=True)
@@ -103,20 +107,48 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Paging:
+    """Where each list starts when all are laid end to end, and how many vectors make a page."""
+
+    offsets: np.ndarray
+    page_size: int
+
+    def page_of(self, list_number: Column, vec_id: Column) -> Column:
+        """A vector's page. The hash of its id picks its place in its list."""
+        start, end = self._bounds(list_number)
+        return F.floor((start + F.pmod(F.xxhash64(vec_id, list_number), end - start)) / self.page_size)
+
+    def pages_of(self, list_number: Column) -> Column:
+        """The pages that a list may lie on."""
+        start, end = self._bounds(list_number)
+        return F.sequence(F.floor(start / self.page_size), F.floor((end - 1) / self.page_size))
+
+    def lies_on(self, list_number: Column, page: Column) -> Column:
+        """Whether a list reaches into a page."""
+        start, end = self._bounds(list_number)
+        return (start < (page + 1) * self.page_size) & (end > page * self.page_size)
+
+    def _bounds(self, list_number: Column) -> tuple[Column, Column]:
+        offsets = F.expr(f"array({', '.join(map(str, self.offsets))})").cast("array<long>")
+        return offsets[list_number], offsets[list_number + 1]
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Saved pages that hold every usable vector."""
 
     layout: Layout
     sample: np.ndarray
+    paging: Paging
     pages: DataFrame
 
     @classmethod
     def build(cls, rows: DataFrame, sample_numbers: int = 2**21) -> VectorIndex:
         """Index the ``usable_vectors`` of ``(vec_id, embedding)`` rows that have the most common dimension.
 
-        The centres are fitted on a sample of at most ``sample_numbers`` components, which is all that is collected.
-        A larger sample allows more lists. Other columns are ignored, and an index of no rows finds nothing.
+        The centres are fitted on a sample of at most ``sample_numbers`` components, and a larger one allows more lists.
+        Only it and the lists' sizes are collected. Other columns are ignored, and an index of no rows finds nothing.
         """
         vectors = checkpoint(usable_vectors(rows))
         sizes = vectors.groupBy(F.size("vector").alias("size")).count()
@@ -130,11 +162,12 @@ class VectorIndex:
         layout = Layout.fit(sample, 1 + min(math.isqrt(n_vectors), n_sampled // _SAMPLED_PER_LIST))
 
         def write_page(key: tuple, members: pa.Table) -> pa.Table:
+            members = members.sort_by([("list", "ascending"), ("vec_id", "ascending")])
             matrix = layout.matrix(members["vector"])
             return pa.table(
                 {
-                    "list": pa.array([key[0]]),
-                    "page": pa.array([key[1]]),
+                    "page": pa.array([key[0]]),
+                    "lists": [np.asarray(members["list"])],
                     "vec_ids": [np.asarray(members["vec_id"])],
                     "blocks": [[block.tobytes() for block in layout.column_blocks(matrix)]],
                     "originals": [matrix.tobytes()],
@@ -142,8 +175,12 @@ class VectorIndex:
             )
 
         listed = checkpoint(vectors.withColumn("list", layout.lists_of(F.col("vector"), 1)[0]))
-        pages = _in_pages(listed, dimension).groupBy("list", "page").applyInArrow(write_page, _PAGE)
-        return cls(layout, sample, checkpoint(pages))
+        counts = listed.groupBy("list").count().toArrow()
+        list_sizes = np.bincount(counts["list"], counts["count"], len(layout.centres)).astype(np.int64)
+        page_size = min(_PAGE_NUMBERS // dimension, n_vectors // rows.sparkSession.sparkContext.defaultParallelism)
+        paging = Paging(offsets_of(list_sizes), max(1, page_size))
+        paged = listed.withColumn("page", paging.page_of(F.col("list"), F.col("vec_id")))
+        return cls(layout, sample, paging, checkpoint(paged.groupBy("page").applyInArrow(write_page, _PAGE)))
 
     def probes_for(self, recall: float, k: int) -> int:
         """How many lists hold that share of the true neighbours, by brute force within the sample.
@@ -177,43 +214,38 @@ class VectorIndex:
         queries = checkpoint(queries.withColumn("lists", lists))
 
         # The nearest list goes first. Its results give the scans of all other lists a radius to test against.
-        home = queries.select("vec_id", "vector", F.lit(math.inf).alias("radius"), F.col("lists")[0].alias("list"))
+        home = queries.withColumns({"radius": F.lit(math.inf), "lists": F.slice("lists", 1, 1)})
         at_home = checkpoint(_nearest(self._scan(home, k, caution), k))
         radii = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-        further = queries.join(radii, "vec_id", "left").select(
-            "vec_id",
-            "vector",
-            F.coalesce("score", F.lit(math.inf)).alias("radius"),
-            F.explode(F.slice("lists", 2, F.size("lists"))).alias("list"),
+        further = queries.join(radii, "vec_id", "left").withColumns(
+            {"radius": F.coalesce("score", F.lit(math.inf)), "lists": F.slice("lists", 2, F.size("lists"))}
         )
         return _nearest(at_home.drop("rank").unionByName(self._scan(further, k, caution)), k)
 
     def _scan(self, probes: DataFrame, k: int, caution: float) -> DataFrame:
-        layout = self.layout
+        layout, paging = self.layout, self.paging
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
                     yield _scan_page(row, layout, k, caution)
 
-        batches = (
-            _in_pages(probes, len(layout.rotation))
-            .groupBy("list", "page")
-            .agg(F.collect_list(F.struct("vec_id", "vector", "radius")).alias("queries"))
-            .drop("page")
-        )
-        # One row per list.
-        last_pages = F.broadcast(self.pages.groupBy("list").agg(F.max("page").alias("last_page")))
-        visits = batches.join(last_pages, "list").withColumn("page", F.explode(F.sequence(F.lit(0), "last_page")))
-        met = visits.join(self.pages.hint("merge"), ["list", "page"])
+        pages = F.array_distinct(F.flatten(F.transform("lists", paging.pages_of)))
+        lists_here = F.filter("lists", lambda number: paging.lies_on(number, F.col("page")))
+        visits = probes.withColumn("page", F.explode(pages)).withColumn("lists", lists_here)
+        met = _in_batches(visits, len(layout.rotation)).join(self.pages.hint("merge"), "page")
         return met.mapInArrow(scan, "query_id long, vec_id long, score double")
 
 
-def _in_pages(rows: DataFrame, dimension: int) -> DataFrame:
-    """Add ``page``, which splits the rows of each list by their ids' hashes. One row per list is broadcast."""
-    sizes = rows.groupBy("list").agg(F.ceil(F.count("*") * dimension / _PAGE_NUMBERS).alias("n_pages"))
-    page = F.pmod(F.xxhash64("vec_id", "list"), F.col("n_pages")).cast("int")
-    return rows.join(F.broadcast(sizes), "list").withColumn("page", page).drop("n_pages")
+def _in_batches(visits: DataFrame, dimension: int) -> DataFrame:
+    """``(page, queries)``: the queries that visit a page, salted by their ids' hashes into batches of bounded size."""
+    sizes = visits.groupBy("page").agg(F.ceil(F.count("*") * dimension / _BATCH_NUMBERS).alias("n_batches"))
+    return (
+        visits.join(sized(checkpoint(sizes)), "page")
+        .groupBy("page", F.pmod(F.xxhash64("vec_id", "page"), F.col("n_batches")))
+        .agg(F.collect_list(F.struct("vec_id", "vector", "radius", "lists")).alias("queries"))
+        .select("page", "queries")
+    )
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
@@ -254,20 +286,26 @@ def surviving_pairs(
 
 def _scan_page(row: pa.StructScalar, layout: Layout, k: int, caution: float) -> pa.RecordBatch:
     """The nearest of one page for one batch of queries. Each strip of the page tightens the radii for the next."""
-    query_ids, vectors, radii = row["queries"].values.flatten()
+    query_ids, vectors, radii, lists = row["queries"].values.flatten()
     query_ids, queries, radii = np.asarray(query_ids), layout.matrix(vectors), np.array(radii)
     query_blocks, slack = layout.column_blocks(queries), _ROUNDING * np.linalg.norm(queries, axis=1)
-    vec_ids = np.asarray(row["vec_ids"].values)
+    probed, probe_offsets = flat_lists(lists)
+    probers = owners_of(np.diff(probe_offsets))
+    vec_ids, homes = np.asarray(row["vec_ids"].values), np.asarray(row["lists"].values)
     originals, *blocks = (
         np.frombuffer(cell.as_py()).reshape(len(vec_ids), -1) for cell in (row["originals"], *row["blocks"].values)
     )
 
     best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    for first in range(0, len(vec_ids), _STRIP_VECTORS):
-        strip = [block[first : first + _STRIP_VECTORS] for block in blocks]
-        askers, members = surviving_pairs(query_blocks, strip, radii * (1 + _ROUNDING) + slack, caution)
-        is_other = query_ids[askers] != vec_ids[first + members]
-        askers, members = askers[is_other], first + members[is_other]
+    firsts = np.flatnonzero(run_heads(homes, np.arange(len(homes)) // _STRIP_VECTORS))
+    for first, end in pairwise([*firsts, len(homes)]):
+        asking = probers[probed == homes[first]]
+        if len(asking) == 0:
+            continue
+        strip, reach = [block[first:end] for block in blocks], radii[asking] * (1 + _ROUNDING) + slack[asking]
+        askers, members = surviving_pairs([block[asking] for block in query_blocks], strip, reach, caution)
+        is_other = query_ids[asking[askers]] != vec_ids[first + members]
+        askers, members = asking[askers[is_other]], first + members[is_other]
         found = askers, vec_ids[members], np.linalg.norm(queries[askers] - originals[members], axis=1)
 
         askers, ids, scores = map(np.concatenate, zip(best, found))

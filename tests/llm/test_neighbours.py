@@ -33,6 +33,7 @@ def test_recall_and_exact_scores_on_the_sample_embeddings(spark):
 
 def test_clustered_vectors_need_few_lists_and_a_crowd_of_copies_is_paged(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_PAGE_NUMBERS", 40 * 100)
+    monkeypatch.setattr(neighbours, "_BATCH_NUMBERS", 40 * 4)
     random = np.random.default_rng(0)
     vectors = 10 * random.normal(size=(30, 40))[random.integers(30, size=1500)] + random.normal(size=(1500, 40))
     vectors[::3] = vectors[0]
@@ -42,6 +43,7 @@ def test_clustered_vectors_need_few_lists_and_a_crowd_of_copies_is_paged(spark,
 
     pages = [page for (page,) in index.pages.select("vec_ids").collect()]
     assert sorted(sum(pages, [])) == list(range(1500)) and max(map(len, pages)) < 150
+    assert len(pages) < len(index.layout.centres), "small lists don't share pages"
     assert index.probes_for(0.99, 10) < len(index.layout.centres) / 2
     found = rows_of(index.search(rows.where("vec_id % 50 = 0")))
     true = [row for query_id in range(0, 1500, 50) for row in brute_force(vectors, query_id)]
