@@ -43,6 +43,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many partitions a shuffle has before adaptive execution merges the small ones.
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # The (application, folder) pairs that ``require_shared`` has passed.
 _known_shared: set[tuple[str, str]] = set()
 
@@ -123,7 +126,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to occupy every core, and no fewer than the session gives a shuffle."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(INITIAL_PARTITIONS_SETTING, "1")
+    return max(spark.sparkContext.defaultParallelism, *map(int, partitions))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
