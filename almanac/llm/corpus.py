@@ -12,9 +12,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.session import apply_runtime_defaults, literal_path
+from almanac.session import INITIAL_PARTITIONS_SETTING, apply_runtime_defaults, literal_path, task_count
 
 LAST_ID = 2**63 - 1
+PARTITION_BYTES_SETTING = "spark.almanac.corpusBytesPerPartition"
+DEFAULT_PARTITION_BYTES = 64 * 2**20
+# Beyond this, keeping track of shuffle blocks costs Spark more than larger partitions do.
+_MAX_PARTITIONS = 2**17
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 8 * 2**20
 _SMALL_FILE_BYTES = 64 * 2**20
@@ -26,7 +30,21 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     apply_runtime_defaults(spark)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
-    return spark.read.parquet(f"{literal_path(data_dir)}/{name}.parquet")
+    table = spark.read.parquet(f"{literal_path(data_dir)}/{name}.parquet")
+    size_shuffles_for(table)
+    return table
+
+
+def size_shuffles_for(table: DataFrame) -> None:
+    """Give the session's shuffles more partitions if a table of files calls for it, so tasks don't grow with a corpus.
+
+    The size is that of the listed files; nothing is read. Shuffles that turn out small are merged again by Spark.
+    """
+    spark = table.sparkSession
+    n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    partition_bytes = int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+    if (n_partitions := min(n_bytes // partition_bytes, _MAX_PARTITIONS)) > task_count(spark):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, n_partitions)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

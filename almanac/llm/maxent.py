@@ -252,7 +252,7 @@ def train_language_model(docs: DataFrame, design: Design = Design()) -> Language
     vocabulary = Vocabulary.summarize(counts, n_slots, design.max_listed)
     network = _Network.untrained(vocabulary, design)
     for step in range(design.n_steps):
-        # Each task sends one update, so there are no more tasks than it takes to occupy the cluster.
+        # Each task sends one update, so there are no more tasks than a shuffle has.
         share = texts.where(F.crc32("text") % design.n_steps == step).coalesce(task_count(docs.sparkSession))
         update = _mixed_update(share, vocabulary.shortened(design.context_tokens), network)
         network = replace(network, weights=network.weights + update)
