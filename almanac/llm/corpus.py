@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.session import INITIAL_PARTITIONS_SETTING, apply_runtime_defaults, literal_path, task_count
+from almanac.session import INITIAL_PARTITIONS_SETTING, apply_runtime_defaults, literal_path, new_folder, task_count
 
 LAST_ID = 2**63 - 1
 PARTITION_BYTES_SETTING = "spark.almanac.corpusBytesPerPartition"
@@ -27,24 +27,36 @@ _BYTES_WORTH_A_TASK = 2**20
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet`` with all its columns."""
-    apply_runtime_defaults(spark)
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
-    table = spark.read.parquet(f"{literal_path(data_dir)}/{name}.parquet")
-    size_shuffles_for(table)
-    return table
+    return read_sized(spark, f"{data_dir}/{name}.parquet")
 
 
-def size_shuffles_for(table: DataFrame) -> None:
-    """Give the session's shuffles more partitions if a table of files calls for it, so tasks don't grow with a corpus.
+def read_sized(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files as a table whose shuffles have as many partitions as its size calls for, so tasks don't grow.
 
-    The size is that of the listed files; nothing is read. Shuffles that turn out small are merged again by Spark.
+    If that is more than the session has, the table belongs to a copy of the session, and so does all that is derived
+    from it. The caller's session keeps its number. Shuffles that turn out small are merged again by Spark.
     """
-    spark = table.sparkSession
+    apply_runtime_defaults(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    table = spark.read.parquet(literal_path(path))
     n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     partition_bytes = int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
-    if (n_partitions := min(n_bytes // partition_bytes, _MAX_PARTITIONS)) > task_count(spark):
-        spark.conf.set(INITIAL_PARTITIONS_SETTING, n_partitions)
+    if (n_partitions := min(n_bytes // partition_bytes, _MAX_PARTITIONS)) <= task_count(spark):
+        return table
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, INITIAL_PARTITIONS_SETTING: str(n_partitions)}.items():
+        if own.conf.get(name, None) != value:
+            own.conf.set(name, value)
+    return own.read.schema(table.schema).parquet(literal_path(path))
+
+
+def saved(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder. Unlike a checkpoint, it is compressed and can be pruned."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "corpus")
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

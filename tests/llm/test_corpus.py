@@ -1,22 +1,21 @@
 from pathlib import Path
 
-from almanac.llm.corpus import PARTITION_BYTES_SETTING, read_documents
-from almanac.session import INITIAL_PARTITIONS_SETTING, task_count
+from almanac.llm.corpus import PARTITION_BYTES_SETTING, read_documents, saved
+from almanac.llm.quality import score_quality_job
+from almanac.session import task_count
 from tests.llm.support import sample_dir
 from tests.support import plan_of, settings
 
 
-def test_shuffles_grow_with_the_corpus_and_never_shrink(spark):
+def test_shuffles_grow_with_the_corpus_and_the_session_keeps_its_own(spark):
     n_usual = task_count(spark)
-    partition_bytes = Path(sample_dir(), "documents.parquet").stat().st_size // (3 * n_usual)
-    with settings(spark, {INITIAL_PARTITIONS_SETTING: str(n_usual)}):
-        read_documents(spark, sample_dir())
-        assert task_count(spark) == n_usual
-
-        with settings(spark, {PARTITION_BYTES_SETTING: str(partition_bytes)}):
-            docs = read_documents(spark, sample_dir())
-        assert f", {3 * n_usual}), ENSURE_REQUIREMENTS" in plan_of(docs.groupBy("doc_id").count())
+    assert read_documents(spark, sample_dir()).sparkSession is spark
 
-        read_documents(spark, sample_dir())
-        assert task_count(spark) == 3 * n_usual
+    partition_bytes = Path(sample_dir(), "documents.parquet").stat().st_size // (3 * n_usual)
+    with settings(spark, {PARTITION_BYTES_SETTING: str(partition_bytes), "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        docs = read_documents(spark, sample_dir())
+        assert score_quality_job(spark, sample_dir()).count() == docs.count()
+    for rows in (docs, saved(docs)):
+        assert f", {3 * n_usual}), ENSURE_REQUIREMENTS" in plan_of(rows.groupBy("doc_id").count())
+    assert docs.sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert task_count(spark) == n_usual
