@@ -27,6 +27,10 @@ _OPTION_HELP = {
     "run_id": "names this run's writes; give the id of a stopped run to finish it",
     "files_per_batch": "read at most this many input files per micro-batch",
     "screen": "hold back datasets with a changed file that is empty, an error page, the wrong series or cut off",
+    "probe": "ask the store about every key first, and write again what was deleted or altered",
+    "catch_up": "also revise datasets whose files other jobs have stored but not released",
+    "announced_only": "look only at datasets that jobs have uploaded to since their last revision",
+    "keys": "a Parquet table of the buckets and object keys to look at",
     "close_week": "take the newest week for complete and publish it now",
 }
 

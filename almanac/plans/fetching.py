@@ -15,13 +15,14 @@ from almanac.functions.digests import byte_count
 from almanac.operators.assets import current_sources
 from almanac.operators.catalog import valid_datasets
 from almanac.operators.jobs import MAX_PARALLEL_JOBS
-from almanac.plans.refresh import REFRESH_STATE, refresh
+from almanac.plans.refresh import REFRESH_STATE, RefreshOptions, refresh
 from almanac.scaling.joins import sized
 from almanac.scaling.ordering import last_per
 from almanac.schemas import ASSET
 from almanac.session import checkpoint
 from almanac.sources.inputs import read_table
 from almanac.sources.ledger import DOWNLOADS, current_tables
+from almanac.sources.turns import take_turn
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 from almanac.sources.web import FetchPolicy, Opener, UrlOpener, download
 
@@ -112,6 +113,8 @@ def fetch_and_refresh_job(
     run_date: date | None = None,
     screen: bool = False,
     max_parallel_jobs: int | None = MAX_PARALLEL_JOBS,
+    probe: bool = False,
+    catch_up: bool = False,
     pause_seconds: float = FetchPolicy.pause_seconds,
     timeout_seconds: float = FetchPolicy.timeout_seconds,
     host_connections: int = FetchPolicy.host_connections,
@@ -122,8 +125,9 @@ def fetch_and_refresh_job(
     This is the job to schedule. It returns what refresh returns, and dates the run today unless told otherwise.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, *REFRESH_STATE, "downloads")
+    take_turn(warehouse)
     policy = _policy(pause_seconds, timeout_seconds, host_connections)
     catalog, sources, products = current_tables(spark, data_dir, root, "dataset_catalog", "asset_sources", "products")
     wanted = sources.join(valid_datasets(catalog), "dataset_name", "left_semi")
     downloads = log_downloads(warehouse, wanted, run_date or datetime.now(UTC).date(), opener, policy)
-    return refresh(warehouse, catalog, downloads, products, screen, max_parallel_jobs)
+    return refresh(warehouse, catalog, downloads, products, RefreshOptions(screen, max_parallel_jobs, probe, catch_up))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from almanac.operators.revisions import abandoned_revisions, of_revisions
 from almanac.scaling.joins import sized
 from almanac.session import checkpoint, concurrently
-from almanac.sources.ledger import IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
+from almanac.sources.ledger import IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
+from almanac.sources.snapshots import MANIFESTS
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 PURGED_REVISIONS = Table(
@@ -21,8 +22,8 @@ PURGED_REVISIONS = Table(
 def purge_abandoned_revisions(warehouse: Warehouse) -> DataFrame:
     """Write the ledger anew without the open revisions that a later finalized one has superseded.
 
-    Rows go before the rows they refer to, so a purge that is stopped leaves none that the next can't find. Of the
-    snapshots, only the files that hold a purged revision are written anew.
+    Rows go before the rows they refer to, so a purge that is stopped leaves none that the next can't find. No snapshot
+    is read or written: a purged revision loses its manifests, and its folder is left for a retention policy to expire.
     """
     revisions, jobs, events, copies = map(
         warehouse.read_before_run, (REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS)
@@ -35,8 +36,8 @@ def purge_abandoned_revisions(warehouse: Warehouse) -> DataFrame:
     def drop_rows(table: Table) -> None:
         warehouse.replace(table, warehouse.read_before_run(table).join(purged, "revision_id", "left_anti"))
 
-    if warehouse.has_writes(SNAPSHOTS):
-        warehouse.patch(SNAPSHOTS, without=report.select("revision_id"))
+    if warehouse.has_writes(MANIFESTS):
+        drop_rows(MANIFESTS)
     concurrently(
         warehouse.spark,
         lambda: warehouse.replace(JOB_EVENTS, events.join(dead_jobs, "job_id", "left_anti")),

@@ -10,17 +10,18 @@ from almanac.functions.labels import first_label
 from almanac.functions.times import just_after
 from almanac.operators.assets import derive_object_keys
 from almanac.operators.catalog import valid_datasets
-from almanac.operators.fingerprints import with_checksums
 from almanac.operators.jobs import MAX_PARALLEL_JOBS, with_job_states
 from almanac.operators.publishing import PRODUCT_OUTCOMES, publication_times, unpublished
 from almanac.operators.revisions import IS_OPEN, finalize_when_ready, new_revisions, newest_revisions, of_revisions
+from almanac.plans.fencing import announced_since_release
 from almanac.plans.imports import assign_jobs, copy_from_store, record_ends
-from almanac.plans.release import publish, record_finalized, record_opened, release, saved_progress
-from almanac.schemas import OBJECT, REVISION_ASSET, SCHEMAS
+from almanac.plans.release import publish, record_finalized, release, saved_progress
+from almanac.schemas import REVISION_ASSET, SCHEMAS
 from almanac.session import checkpoint
 from almanac.sources.inputs import read_table
 from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, current_tables
-from almanac.sources.object_store import ObjectStore, with_etag
+from almanac.sources.object_store import ObjectStore
+from almanac.sources.turns import take_turn
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 RESUME_OUTCOMES = Table(
@@ -50,8 +51,7 @@ def resume_refresh(
     jobs = warehouse.read(IMPORT_JOBS)
     of_open = with_job_states(of_revisions(jobs, newest.where(IS_OPEN)), warehouse.read_before_run(JOB_EVENTS))
     unfinished = checkpoint(of_open.where("state <> 'COMPLETED'").select(*jobs.columns))
-    imports = copy_from_store(warehouse, unfinished, max_parallel_jobs)
-    record_ends(warehouse, imports.copies, imports.jobs.where("state = 'COMPLETED'"))
+    record_ends(warehouse, copy_from_store(warehouse, unfinished, max_parallel_jobs).where("state = 'COMPLETED'"))
 
     checked = checkpoint(finalize_when_ready(newest, saved_progress(warehouse, newest)))
     record_finalized(warehouse, checked)
@@ -69,15 +69,22 @@ def resume_refresh(
 
 
 def recover_unpublished_changes(
-    warehouse: Warehouse, catalog: DataFrame, sources: DataFrame, products: DataFrame
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    sources: DataFrame,
+    products: DataFrame,
+    announced_only: bool = False,
+    max_parallel_jobs: int | None = MAX_PARALLEL_JOBS,
 ) -> DataFrame:
     """Revise each dataset whose stored bytes are ahead of its newest finalized revision, its baseline.
 
     A refresh compares downloads with the store, so it takes such a dataset for up to date. This job compares the store
-    with the baseline instead.
+    with the baseline instead: all of it, or with ``announced_only`` the datasets that a job has uploaded to since.
     """
-    store = ObjectStore(warehouse)
-    datasets = valid_datasets(catalog)
+    take_turn(warehouse)
+    store, datasets = ObjectStore(warehouse), valid_datasets(catalog)
+    if announced_only:
+        datasets = checkpoint(datasets.join(announced_since_release(warehouse), "dataset_name", "left_semi"))
     objects = checkpoint(_compare_with_baselines(warehouse, store, datasets, sources))
     behind = (
         objects.groupBy("dataset_name", F.col("revision_id").alias("baseline_revision_id"))
@@ -89,10 +96,9 @@ def recover_unpublished_changes(
         .where("n_behind > 0")
     )
     revisions = warehouse.write(RECOVERIES, new_revisions(behind.join(datasets, "dataset_name"), "recovery"))
-    record_opened(warehouse, revisions)
 
     assigned = assign_jobs(objects.drop("revision_id").join(revisions, "dataset_name").select(*REVISION_ASSET))
-    return release(warehouse, revisions, assigned, lambda rows: with_etag(store.fetch(rows)), products).selectExpr(
+    return release(warehouse, revisions, assigned, store.locate, products, max_parallel_jobs).selectExpr(
         "dataset_name", "baseline_revision_id", "n_assets", "n_behind", "n_jobs", "revision_outcome AS outcome"
     )
 
@@ -105,13 +111,10 @@ def _compare_with_baselines(
     baselines = checkpoint(
         datasets.join(finalized, "dataset_name", "left").select("dataset_name", "bucket", "revision_id", "created_at")
     )
-    checksums = with_checksums(store.objects()).select(*OBJECT, "md5", "multipart_etag")
+    listed = derive_object_keys(sources).where("problem IS NULL").select("dataset_name", "object_key")
     copies = of_revisions(warehouse.read_before_run(REVISION_ASSETS), baselines).distinct()
     return (
-        derive_object_keys(sources)
-        .where("problem IS NULL")
-        .join(baselines, "dataset_name")
-        .join(checksums, OBJECT)
+        store.checksums(listed.join(baselines, "dataset_name"))
         .join(copies, REVISION_ASSET, "left")
         .select("dataset_name", *REVISION_ASSET, "created_at", etag_matches().alias("in_baseline"))
     )
@@ -136,13 +139,18 @@ def resume_refresh_job(
 
 @with_own_run_ids
 def recover_unpublished_changes_job(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_id: str | None = None,
+    announced_only: bool = False,
+    max_parallel_jobs: int | None = MAX_PARALLEL_JOBS,
 ) -> DataFrame:
     """Publish changes that were stored but never reached a finalized revision.
 
     One row per dataset that was behind and now has a new revision of all its objects. Nothing is downloaded, and the
-    store stays as it is.
+    store stays as it is. With --announced-only, only datasets that a job has uploaded to under this root are read.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects", "revisions", "revision_assets")
     inputs = current_tables(spark, data_dir, root, "dataset_catalog", "asset_sources", "products")
-    return recover_unpublished_changes(warehouse, *inputs)
+    return recover_unpublished_changes(warehouse, *inputs, announced_only, max_parallel_jobs)

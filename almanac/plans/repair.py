@@ -13,6 +13,7 @@ from almanac.schemas import OBJECT
 from almanac.session import checkpoint
 from almanac.sources.ledger import current_table
 from almanac.sources.object_store import ObjectStore
+from almanac.sources.turns import take_turn
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 DAMAGED_OBJECTS = Table("damaged_objects", "bucket string, object_key string, etag string, md5 string, size bigint")
@@ -23,6 +24,7 @@ def repair_store_objects(warehouse: Warehouse, downloads: DataFrame) -> DataFram
 
     Etags stay as they are. An object without a donor, or whose write fails, keeps its bytes.
     """
+    take_turn(warehouse)
     store = ObjectStore(warehouse)
     checked = with_checksums(store.objects()).withColumn("size", byte_count("content"))
     damaged = warehouse.write(DAMAGED_OBJECTS, checked.where(~etag_matches())).withColumn("checksum", unquoted("etag"))

@@ -8,31 +8,33 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.functions.digests import byte_count
+from almanac.functions.digests import unquoted
 from almanac.functions.labels import first_label
-from almanac.functions.names import is_unsafe_key
+from almanac.functions.names import is_unsafe_key, object_key
 from almanac.functions.times import just_after
 from almanac.operators.catalog import valid_datasets
+from almanac.operators.jobs import MAX_PARALLEL_JOBS
 from almanac.operators.revisions import new_revisions, newest_revisions
 from almanac.plans.imports import assign_jobs
-from almanac.plans.rebuild import donated_bytes, locate_bytes
-from almanac.plans.release import record_opened, release
-from almanac.plans.uploads import Uploads
+from almanac.plans.rebuild import all_offers, donated_bytes, donors_among, logged_checksums, offers_of
+from almanac.plans.release import release
+from almanac.plans.uploads import UNSTORED, Uploads
 from almanac.reports.publications import published_assets_as_of
-from almanac.scaling.joins import join_files, splittable
+from almanac.scaling.joins import join_files, likely_matches, narrowed_to, splittable
 from almanac.scaling.ordering import last_per
 from almanac.schemas import OBJECT, REVISION_ASSET
 from almanac.session import checkpoint
 from almanac.sources.ledger import CHANGE_SETS, REVISION_ASSETS, REVISIONS, current_tables
 from almanac.sources.object_store import ObjectStore, with_etag
+from almanac.sources.turns import take_turn
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 # What a rollback decided. It is saved first, since the decision rests on a store that the run goes on to change.
 ROLLBACK_TARGETS = Table(
     "rollback_targets",
     """dataset_name string, revision_id string, created_at timestamp, bucket string, object_key string, etag string,
-    checksum string, size bigint, origin string, has_changes boolean,
-    donor struct<download_id: bigint, bucket: string, object_key: string>""",
+    checksum string, has_moved_on boolean, has_changes boolean,
+    donor struct<download_id: bigint, dataset_name: string, run_date: date, bucket: string, object_key: string>""",
 )
 ROLLBACK_PLANS = Table(
     "rollback_plans",
@@ -50,11 +52,19 @@ _ENTRY = ["dataset_name", *OBJECT, "etag"]
 
 
 def rollback_datasets(
-    warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame, products: DataFrame, moment: datetime
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    downloads: DataFrame,
+    products: DataFrame,
+    moment: datetime,
+    max_parallel_jobs: int | None = MAX_PARALLEL_JOBS,
 ) -> DataFrame:
     """Restore and publish anew each valid dataset's files of the moment, all or nothing. Returns the outcomes."""
+    take_turn(warehouse)
     datasets = valid_datasets(catalog)
-    targets = warehouse.write(ROLLBACK_TARGETS, _targets(warehouse, datasets, downloads, moment))
+    if (targets := warehouse.written(ROLLBACK_TARGETS)) is None:
+        located = _with_donors(_targets(warehouse, datasets, moment), downloads, ObjectStore(warehouse))
+        targets = warehouse.write(ROLLBACK_TARGETS, located)
     plans = warehouse.write(ROLLBACK_PLANS, _plans(warehouse, targets))
     due = plans.where("early_end IS NULL")
     restored = checkpoint(targets.join(due, "dataset_name", "left_semi"))
@@ -63,65 +73,79 @@ def rollback_datasets(
     def fetch(assets: DataFrame) -> DataFrame:
         return join_files(contents, assets, ["checksum"])
 
-    changed = restored.where("has_changes")
     # Should the revisions of two datasets name one object, the newer one decides what is stored.
-    objects = checkpoint(last_per(changed, OBJECT, "created_at", "revision_id").select(*OBJECT, "checksum"))
-    uploads = Uploads.stage(warehouse, changed, with_etag(fetch(objects)))
+    deciding = last_per(restored, OBJECT, "created_at", "revision_id")
+    objects = checkpoint(deciding.where("has_changes").select(*OBJECT, "checksum"))
+    claims = restored.where("has_changes").join(objects, OBJECT, "left_semi")
+    uploads = Uploads.stage(warehouse, claims, with_etag(fetch(objects))).promote("rollback_datasets")
     revisions = new_revisions(uploads.of_sound_datasets(due).join(datasets, "dataset_name"), "rollback_datasets")
-    revisions = record_opened(warehouse, revisions)
-
-    planned = restored.drop("revision_id").join(splittable(revisions), "dataset_name")
-    assigned = assign_jobs(planned.select(*REVISION_ASSET, "etag", "size", "checksum"))
-    released = release(warehouse, revisions, assigned, fetch, products, uploads)
-    outcomes = plans.join(released, "dataset_name", "left").withColumns(
-        {
-            "outcome": F.expr("coalesce(early_end, revision_outcome, 'store_failed')"),
-            "n_written": F.expr("if(revision_id IS NULL, 0, n_changed)"),
-        }
+    revisions = checkpoint(revisions)
+
+    planned = restored.drop("revision_id").join(splittable(revisions.select("dataset_name", "revision_id")), "dataset_name")
+    assigned = assign_jobs(planned.select(*REVISION_ASSET, "etag", "checksum"))
+    released = release(warehouse, revisions, assigned, fetch, products, max_parallel_jobs)
+    outcomes = (
+        uploads.stop_failed(plans.withColumn("stop_reason", F.lit(None)))
+        .join(released.select("dataset_name", "revision_id", "revision_outcome"), "dataset_name", "left")
+        .withColumn("outcome", F.coalesce("early_end", first_label(UNSTORED), "revision_outcome"))
+        .withColumn("n_written", F.expr("if(revision_id IS NULL, 0, n_changed)"))
     )
     return warehouse.write(ROLLBACK_OUTCOMES, outcomes)
 
 
-def _targets(warehouse: Warehouse, datasets: DataFrame, downloads: DataFrame, moment: datetime) -> DataFrame:
-    """The assets that subscribers saw, where their bytes are, and whether the store ``has_changes`` to make."""
+def _targets(warehouse: Warehouse, datasets: DataFrame, moment: datetime) -> DataFrame:
+    """The assets that subscribers saw, and whether their dataset ``has_moved_on`` since. No bytes are read."""
     revisions, change_sets, copies = map(warehouse.read_before_run, (REVISIONS, CHANGE_SETS, REVISION_ASSETS))
-    store = ObjectStore(warehouse)
-    seen = (
-        published_assets_as_of(revisions.join(datasets, "dataset_name", "left_semi"), change_sets, copies, moment)
+    revisions = revisions.join(datasets, "dataset_name", "left_semi")
+    seen = checkpoint(
+        published_assets_as_of(revisions, change_sets, copies, moment)
         .join(revisions.select("revision_id", "created_at"), "revision_id")
-        .select(*_ENTRY, "revision_id", "created_at")
+        .select(*_ENTRY, "revision_id", "created_at", unquoted("etag").alias("checksum"))
     )
-    stored = store.objects().select(*OBJECT, F.struct(F.md5("content"), byte_count("content")).alias("stored"))
-    located = locate_bytes(checkpoint(seen), downloads, store).join(stored, OBJECT, "left")
-    return located.withColumn("has_changes", F.expr("stored IS DISTINCT FROM struct(md5, size)"))
-
-
-def _plans(warehouse: Warehouse, targets: DataFrame) -> DataFrame:
-    """Per dataset: its counts, any reason to leave it alone, and a time after all its revisions for the new one."""
-    revisions, copies = map(warehouse.read_before_run, (REVISIONS, REVISION_ASSETS))
     current = copies.join(newest_revisions(revisions.where("finalized")), "revision_id")
     moved_on = (
         current.selectExpr(*_ENTRY, "true AS is_current")
-        .union(targets.selectExpr(*_ENTRY, "false"))
+        .union(seen.selectExpr(*_ENTRY, "false"))
         .groupBy(*_ENTRY)
         .agg(F.expr("min(is_current) = max(is_current) AS has_moved_on"))
         .where("has_moved_on")
         .select("dataset_name", "has_moved_on")
         .distinct()
     )
-    times = revisions.groupBy("dataset_name").agg(
-        F.greatest(F.current_timestamp(), just_after(F.max("created_at"))).alias("created_at")
+    return checkpoint(seen.join(splittable(moved_on), "dataset_name", "left"))
+
+
+def _with_donors(targets: DataFrame, downloads: DataFrame, store: ObjectStore) -> DataFrame:
+    """For the datasets that have moved on, add each target's ``donor`` and whether the store ``has_changes`` to make.
+
+    Nearly all bytes are found under the targets' own keys or among those assets' own downloads. The rest of the log and
+    of the store is read only if some are not.
+    """
+    wanted = targets.where("has_moved_on")
+    stored = checkpoint(store.checksums(wanted.select(*OBJECT).distinct()))
+    own_log = narrowed_to(downloads, wanted, "dataset_name").withColumn("object_key", object_key())
+    offers = offers_of(logged_checksums(likely_matches(own_log, wanted, ["dataset_name", "object_key"])), stored)
+    if not (unfound := wanted.join(offers, "checksum", "left_anti")).isEmpty():
+        offers = offers.unionByName(all_offers(downloads, store).join(unfound, "checksum", "left_semi"))
+    return (
+        targets.join(splittable(donors_among(offers)), "checksum", "left")
+        .join(stored.select(*OBJECT, F.struct("md5", "size").alias("stored")), OBJECT, "left")
+        .withColumn("has_changes", F.expr("stored IS DISTINCT FROM struct(md5, size)"))
     )
+
+
+def _plans(warehouse: Warehouse, targets: DataFrame) -> DataFrame:
+    """Per dataset: its counts, any reason to leave it alone, and a time after all its revisions for the new one."""
+    created_at = F.greatest(F.current_timestamp(), just_after(F.max("created_at"))).alias("created_at")
     return (
-        targets.groupBy("dataset_name", F.col("revision_id").alias("target_revision_id"))
+        targets.groupBy("dataset_name", "has_moved_on", F.col("revision_id").alias("target_revision_id"))
         .agg(
             F.expr("count(*) AS n_assets"),
             F.expr("count_if(has_changes) AS n_changed"),
-            F.expr("bool_or(origin = 'lost') AS any_lost"),
+            F.expr("bool_or(donor IS NULL) AS any_lost"),
             F.bool_or(is_unsafe_key()).alias("any_unsafe"),
         )
-        .join(moved_on, "dataset_name", "left")
-        .join(times, "dataset_name")
+        .join(warehouse.read_before_run(REVISIONS).groupBy("dataset_name").agg(created_at), "dataset_name")
         .withColumn("early_end", first_label(EARLY_ENDS))
     )
 
@@ -134,6 +158,7 @@ def rollback_datasets_job(
     run_id: str | None = None,
     moment: datetime = datetime(2024, 3, 1, tzinfo=UTC),
     only: Sequence[str] = (),
+    max_parallel_jobs: int | None = MAX_PARALLEL_JOBS,
 ) -> DataFrame:
     """Roll datasets back to what subscribers saw at a moment: restore those files and publish them as a new revision.
 
@@ -145,4 +170,4 @@ def rollback_datasets_job(
     catalog, downloads, products = current_tables(spark, data_dir, root, "dataset_catalog", "downloads", "products")
     if only:
         catalog = catalog.where(F.col("dataset_name").isin(list(only)))
-    return rollback_datasets(warehouse, catalog, downloads, products, moment)
+    return rollback_datasets(warehouse, catalog, downloads, products, moment, max_parallel_jobs)

@@ -19,11 +19,13 @@ from almanac.operators.batches import BATCH_SIZE
 from almanac.operators.changes import select_revision_assets, summarize_changes
 from almanac.operators.jobs import MAX_PARALLEL_JOBS, job_counts, with_job_states
 from almanac.operators.publishing import unpublished, with_revision_outcome
-from almanac.operators.revisions import finalize_when_ready, new_revisions, of_revisions
+from almanac.operators.revisions import IS_OPEN, finalize_when_ready, new_revisions, of_revisions
+from almanac.plans.fencing import mark_superseded, revised_since
 from almanac.plans.imports import assign_jobs, copy_from_store, job_id, record_ends, record_jobs
 from almanac.plans.refresh import REFRESH_INPUTS, REFRESH_STATE
 from almanac.plans.release import publish, record_finalized, record_opened, saved_progress
 from almanac.plans.sync import REFUSALS, save_changes, stage_payloads, stage_uploads
+from almanac.plans.uploads import UNSTORED
 from almanac.scaling.joins import splittable
 from almanac.schemas import REVISION_ASSET, RUN
 from almanac.session import checkpoint
@@ -57,13 +59,14 @@ class StagedRelease:
         return self._report()
 
     def _upload(self) -> None:
+        if self.warehouse.run_has_written(RELEASED_DATASETS):
+            return
         changes = self._changes()
         assets = with_key_problems(changes, within=["bucket"]).withColumn("stop_reason", first_label(REFUSALS))
         assets = checkpoint(select_revision_assets(assets, summarize_changes(changes)))
         cleared = assets.where("has_changes").join(assets.where("stop_reason IS NOT NULL"), "dataset_name", "left_anti")
         payloads = stage_payloads(self.warehouse, cleared, self.downloads)
-        uploads = stage_uploads(self.warehouse, cleared, payloads, self.refusal)
-        uploads.promote()
+        uploads = stage_uploads(self.warehouse, cleared, payloads, self.refusal).promote("staged_release")
         runs = assets.groupBy(*RUN).agg(
             F.count_distinct("object_key").alias("n_keys"), F.min("stop_reason").alias("stop_reason")
         )
@@ -72,7 +75,7 @@ class StagedRelease:
     def _open(self) -> None:
         revisions = self.warehouse.read_before_run(REVISIONS)
         earlier = revisions.groupBy("dataset_name").agg(F.max("created_at").alias("last"))
-        uploaded = self._saved("upload", RELEASED_DATASETS).where("stop_reason IS NULL")
+        uploaded = self._still_own(self._saved("upload", RELEASED_DATASETS).where("stop_reason IS NULL"))
         dated = uploaded.join(earlier, "dataset_name", "left").withColumn(
             "created_at", F.greatest(scheduled_start(), just_after("last"))
         )
@@ -84,20 +87,22 @@ class StagedRelease:
 
     def _import(self) -> None:
         jobs = self._saved("plan", IMPORT_JOBS, "plan")
-        states = with_job_states(jobs, self.warehouse.read_before_run(JOB_EVENTS))
-        unfinished = states.where("state <> 'COMPLETED'").select(*jobs.columns)
-        imports = copy_from_store(self.warehouse, unfinished, self.max_parallel_jobs)
-        record_ends(self.warehouse, imports.copies, imports.jobs)
+        revisions = checkpoint(self._still_own(self._of_release(REVISIONS)).where(IS_OPEN))
+        states = with_job_states(of_revisions(jobs, revisions), self.warehouse.read_before_run(JOB_EVENTS))
+        unfinished = checkpoint(states.where("state <> 'COMPLETED'").select(*jobs.columns))
+        ended = copy_from_store(self.warehouse, unfinished, self.max_parallel_jobs)
+        record_ends(self.warehouse, of_revisions(ended, revisions))
 
     def _finalize(self) -> None:
         self._saved("import", JOB_EVENTS)
-        revisions = self._of_release(REVISIONS).join(self._saved("upload", RELEASED_DATASETS), "dataset_name")
+        datasets = self._still_own(self._saved("upload", RELEASED_DATASETS))
+        revisions = self._of_release(REVISIONS).join(datasets, "dataset_name")
         progress = saved_progress(self.warehouse, revisions)
         record_finalized(self.warehouse, finalize_when_ready(revisions, progress, F.col("run_date")))
 
     def _publish(self) -> None:
         self._saved("finalize", REVISIONS, "finalize")
-        due = unpublished(self._of_release(REVISIONS), self.warehouse.read_before_run(CHANGE_SETS))
+        due = unpublished(self._still_own(self._of_release(REVISIONS)), self.warehouse.read_before_run(CHANGE_SETS))
         publish(self.warehouse, due, self.products)
 
     def _report(self) -> DataFrame:
@@ -112,9 +117,9 @@ class StagedRelease:
             .agg(F.sum("size").alias("n_bytes"))
         )
         outcome = F.col("revision_outcome") if self.warehouse.run_has_written(CHANGE_SETS) else F.lit("under_way")
+        datasets = self._saved("upload", RELEASED_DATASETS).join(revisions, "dataset_name", "left")
         return (
-            self._saved("upload", RELEASED_DATASETS)
-            .join(revisions, "dataset_name", "left")
+            mark_superseded(self.warehouse, datasets.withColumn("outcome", outcome), "outcome")
             .withColumn("job_num", F.explode(F.sequence(F.lit(1), F.ceil(F.col("n_keys") / BATCH_SIZE))))
             .withColumn("job_id", F.when(F.isnotnull("revision_id"), job_id()))
             .join(sizes, "job_id", "left")
@@ -124,7 +129,7 @@ class StagedRelease:
                 "job_id",
                 F.expr(f"least({BATCH_SIZE}, n_keys - (job_num - 1) * {BATCH_SIZE}) AS n_assets"),
                 "n_bytes",
-                F.when(F.isnull("stop_reason"), outcome).otherwise("store_failed").alias("outcome"),
+                F.coalesce(first_label(UNSTORED), "outcome").alias("outcome"),
             )
         )
 
@@ -136,6 +141,9 @@ class StagedRelease:
             raise ValueError(f"The stage {stage!r} hasn't been run under this root and run id.")
         return rows
 
+    def _still_own(self, rows: DataFrame) -> DataFrame:
+        return rows.join(revised_since(self.warehouse), "dataset_name", "left_anti")
+
     def _of_release(self, table: Table) -> DataFrame:
         """The table's current rows for the revisions that this release opened."""
         rows, opened = self.warehouse.read(table), self.warehouse.written(REVISIONS, "open")
@@ -154,7 +162,8 @@ def staged_release_job(
     """Release the changed datasets in stages that can each be run alone, by giving the same root and run id.
 
     One row per planned import job, with the bytes it copied and its dataset's outcome, which is under_way until the
-    last stage has run. A dataset with an unusable key or a failed upload is store_failed and changes nothing.
+    last stage has run. A dataset with an unusable key or a failed upload is store_failed and changes nothing. One that
+    a later run revises between two stages is superseded, and this release goes no further with it.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, *REFRESH_STATE)
     inputs = current_tables(spark, data_dir, root, *REFRESH_INPUTS)

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.digests import quoted
 from almanac.functions.labels import first_label
+from almanac.functions.names import is_unsafe_key
 from almanac.operators.assets import with_key_problems
 from almanac.operators.changes import check_runs, detect_changes, due_payloads
 from almanac.operators.payloads import pruned_to, with_logged_content
+from almanac.plans.fencing import compared_since
 from almanac.plans.uploads import Payloads, Uploads
 from almanac.scaling.joins import splittable
 from almanac.schemas import ASSET, OBJECT
 from almanac.session import checkpoint
-from almanac.sources.ledger import current_tables
-from almanac.sources.object_store import ObjectStore, with_etag
+from almanac.sources.ledger import CHANGES, current_tables
+from almanac.sources.object_store import ANNOUNCED_UPLOADS, SUPERSEDED, ObjectStore, with_etag
+from almanac.sources.turns import take_turn, with_turn
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 _PLACE = "dataset_name string, asset_name string, bucket string, object_key string"
 
-CHANGES = Table(
-    "changes",
-    f"""{_PLACE}, run_date date, download_id bigint, failed boolean, md5 string, size bigint, stored_etag string,
-    stored_size bigint, change_type string, has_changes boolean""",
-)
 RECEIPTS = Table("receipts", f"{_PLACE}, action string, etag string, size bigint, error string")
 ASSET_LISTS = Table("asset_lists", f"{_PLACE}, uploaded boolean, etag string")
 STOPPED_DATASETS = Table("stopped_datasets", "dataset_name string, run_date date, stop_reason string")
@@ -33,27 +33,47 @@ STOPPED_DATASETS = Table("stopped_datasets", "dataset_name string, run_date date
 REFUSALS = {"no_payload": "failed", "unsafe_key": "problem = 'unsafe'", "shared_key": "problem = 'shared'"}
 
 
-def save_changes(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Save how the due payloads' checksums compare with the store. A restart goes on from this comparison."""
-    if (saved := warehouse.written(CHANGES)) is not None:
-        return saved
-    return warehouse.write(CHANGES, detect_changes(due_payloads(catalog, downloads), ObjectStore(warehouse).index()))
+def compare_and_save(warehouse: Warehouse, find_payloads: Callable[[], DataFrame], probe: bool = False) -> DataFrame:
+    """Save how the payloads' checksums compare with the store. A restart goes on from this comparison.
+
+    The index is trusted, except for keys that a run died while storing. With ``probe``, the store is asked about all.
+    """
+    if (saved := warehouse.written(CHANGES)) is None:
+        take_turn(warehouse)
+        store, payloads = ObjectStore(warehouse), find_payloads()
+        if probe:
+            payloads = checkpoint(payloads)
+            store.probe(payloads.where(~is_unsafe_key()))
+        elif warehouse.has_writes(ANNOUNCED_UPLOADS) and not (in_doubt := checkpoint(store.in_doubt())).isEmpty():
+            store.probe(in_doubt)
+        saved = warehouse.write(CHANGES, with_turn(warehouse, detect_changes(payloads, store.index())))
+    return saved.drop("turn")
+
+
+def save_changes(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame, probe: bool = False) -> DataFrame:
+    """``compare_and_save`` for the latest run of each valid dataset."""
+    return compare_and_save(warehouse, lambda: due_payloads(catalog, downloads), probe)
 
 
 def checked_runs(changes: DataFrame) -> DataFrame:
     """Per dataset: ``n_assets``, ``n_changed`` and the ``stop_reason``, if there is one.
 
-    Nested names can give two datasets one key. If they deliver different bytes for it, they would overwrite each other
-    in every run, so both stop with a 'key_clash'.
+    Nested names can give two datasets one key. If nothing else stops either and they deliver different bytes for it,
+    they would overwrite each other in every run, so both stop with a 'key_clash'.
     """
-    contested = changes.groupBy(*OBJECT).agg(F.expr("min(md5) <> max(md5) AS is_contested")).where("is_contested")
-    runs = check_runs(
-        changes.join(splittable(contested), OBJECT, "left"),
-        F.count_if("has_changes").alias("n_changed"),
-        F.bool_or("is_contested").alias("any_contested"),
-    )
-    stop_reason = F.coalesce("stop_reason", first_label({"key_clash": "any_contested"}))
-    return runs.withColumn("stop_reason", stop_reason).drop("any_contested")
+    runs = check_runs(changes, F.count_if("has_changes").alias("n_changed"))
+    claims = changes.join(runs.where("stop_reason IS NOT NULL"), "dataset_name", "left_anti")
+    contested = claims.groupBy(*OBJECT).agg(F.expr("min(md5) <> max(md5) AS is_contested")).where("is_contested")
+    clashing = claims.join(splittable(contested), OBJECT).select("dataset_name", "is_contested").distinct()
+    stop_reason = F.coalesce("stop_reason", first_label({"key_clash": "is_contested"}))
+    return runs.join(clashing, "dataset_name", "left").withColumn("stop_reason", stop_reason).drop("is_contested")
+
+
+def with_refusals(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Add the ``refusal`` of each asset that is handled alone: one of the ``REFUSALS``, 'superseded' or null."""
+    seen = compared_since(warehouse, *OBJECT).withColumn("is_seen", F.lit(True))
+    assets = with_key_problems(changes, within=["bucket"]).join(seen, OBJECT, "left")
+    return assets.withColumn("refusal", first_label({**REFUSALS, SUPERSEDED: "has_changes AND is_seen"}))
 
 
 def stage_payloads(warehouse: Warehouse, assets: DataFrame, downloads: DataFrame) -> Payloads:
@@ -76,8 +96,7 @@ def sync_sources(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame)
     cleared = changes.where("has_changes").join(runs.where("stop_reason IS NULL"), "dataset_name", "left_semi")
     cleared = checkpoint(cleared)
     uploads = stage_uploads(warehouse, cleared, stage_payloads(warehouse, cleared, downloads))
-    uploads.promote()
-    runs = uploads.stop_failed(runs)
+    runs = uploads.promote("sync_sources").stop_failed(runs)
     warehouse.write(STOPPED_DATASETS, runs.where("stop_reason IS NOT NULL"))
     listed = changes.join(runs.where("stop_reason IS NULL AND n_changed > 0"), "dataset_name", "left_semi").select(
         *ASSET,
@@ -90,11 +109,11 @@ def sync_sources(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame)
 
 def write_changed_objects(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     """Store what changed, asset by asset, whatever happens to the rest of its dataset. Returns the receipts."""
-    changes = save_changes(warehouse, catalog, downloads)
-    assets = checkpoint(with_key_problems(changes, within=["bucket"]).withColumn("refusal", first_label(REFUSALS)))
-    cleared = assets.where("has_changes AND refusal IS NULL")
+    assets = checkpoint(with_refusals(warehouse, save_changes(warehouse, catalog, downloads)))
+    store, cleared = ObjectStore(warehouse), assets.where("has_changes AND refusal IS NULL")
+    store.announce(cleared.withColumn("etag", quoted("md5")), "write_changed_objects")
     log = pruned_to(downloads, cleared, "download_id", "download_id")
-    writes = ObjectStore(warehouse).put(with_etag(with_logged_content(cleared.select(*OBJECT, "download_id"), log)))
+    writes = store.put(with_etag(with_logged_content(cleared.select(*OBJECT, "download_id"), log)))
     write_error = "CASE WHEN has_changes AND is_tried IS NULL THEN 'no_payload' ELSE write_error END"
     receipts = (
         assets.join(writes.selectExpr(*OBJECT, "true AS is_tried", "error AS write_error"), OBJECT, "left")
@@ -112,6 +131,27 @@ def write_changed_objects(warehouse: Warehouse, catalog: DataFrame, downloads: D
     return warehouse.write(RECEIPTS, receipts)
 
 
+def probe_store_keys(warehouse: Warehouse, catalog: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Probe the safe keys of the latest runs, and label their assets against the corrected index."""
+    payloads = checkpoint(due_payloads(catalog, downloads).where(~is_unsafe_key()))
+    findings = ObjectStore(warehouse).probe(payloads)
+    labels = detect_changes(payloads, findings).select(*ASSET, *OBJECT, "change_type")
+    return labels.join(findings, OBJECT).select(*ASSET, *OBJECT, "finding", "etag", "size", "change_type")
+
+
+@with_own_run_ids
+def probe_store_keys_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Ask the store itself about each key of the latest run, so that deleted or altered files don't pass for unchanged.
+
+    One row per asset with a safe key. Its object is absent, vanished (only indexed), unindexed (only stored), confirmed
+    or outdated. The index is corrected for those keys alone, and no object is changed or listed.
+    """
+    warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
+    return probe_store_keys(warehouse, *current_tables(spark, data_dir, root, "dataset_catalog", "downloads"))
+
+
 @with_own_run_ids
 def sync_sources_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None

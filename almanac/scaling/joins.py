@@ -16,6 +16,7 @@ BROADCAST_BYTES_SETTING = "spark.almanac.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # The most 64-bit words that a bitmap of keys can have. With ten million keys, it stops 93% of all others.
 BITMAP_WORDS = 2**21
+_LISTED_VALUES = 100
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -52,6 +53,15 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the rows whose value of the column is in the saved ``wanted``. A few values become a filter on the scan.
+
+    So a job about one dataset skips the files and row groups of all others, which a join would still decode.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(_LISTED_VALUES + 1)]
+    return rows if len(values) > _LISTED_VALUES else rows.where(F.col(column).isin(values))
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """Mark saved rows for a broadcast if they measure small, and for a sort-merge join otherwise."""
     return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")

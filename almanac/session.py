@@ -9,10 +9,11 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Applied to any session the jobs run in, unless its owner chose a value.
 RUNTIME_DEFAULTS = {
@@ -113,6 +114,34 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = hadoop_path(spark, path)
+    return files.exists(location)
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Make an empty file. Returns false if it was there already."""
+    files, location = hadoop_path(spark, path)
+    return files.createNewFile(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in one of the library's own folders, which hold no commas or braces; none if it doesn't exist."""
+    files, location = hadoop_path(spark, folder)
+    if not files.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    # As one string, any number of names leave the JVM in one call.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return re.findall(rf"/{re.escape(location.getName())}/([^/,{{}}]+)[,}}]", listing)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -130,7 +159,7 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, *map(int, partitions))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores. For small rows that each cause much work, which Spark would pack into few tasks."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 

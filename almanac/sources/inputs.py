@@ -34,5 +34,6 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def stream_reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     """A reader of arriving files that takes at most ``files_per_batch`` at a time."""
     apply_runtime_defaults(spark)
-    reader = spark.readStream.schema(schema)
+    # By default, a file that is moved in with a date of over a week before the newest would be passed over.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

@@ -9,24 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.schemas import REVISION_ASSET, SCHEMAS
+from almanac.sources.commit_feed import stream_commits
 from almanac.sources.inputs import read_stream, read_table
 from almanac.sources.warehouse import Table, Warehouse
 
 CATALOG = Table("dataset_catalog", f"{SCHEMAS['dataset_catalog']}, last_edit_id bigint")
 DOWNLOADS = Table("downloads", SCHEMAS["downloads"], partition_by=("run_date",))
 SERIES_HISTORY = Table("series_history", SCHEMAS["series_history"])
-REVISIONS = Table("revisions", f"{SCHEMAS['revisions']}, opened_by string", ("revision_id",), optional=("opened_by",))
+REVISIONS = Table(
+    "revisions",
+    f"{SCHEMAS['revisions']}, opened_by string, turn bigint",
+    key=("revision_id",),
+    optional=("opened_by", "turn"),
+)
 # Keyed by job, since a job is recorded when it is planned and again with the time at which it really started.
 IMPORT_JOBS = Table("import_jobs", SCHEMAS["import_jobs"], key=("job_id",))
 # Keyed by job, so that redoing a job replaces its polls: an old ERROR would otherwise stay its verdict.
 JOB_EVENTS = Table("job_events", SCHEMAS["job_events"], key=("job_id",))
 REVISION_ASSETS = Table("revision_assets", SCHEMAS["revision_assets"], key=tuple(REVISION_ASSET))
 CHANGE_SETS = Table("change_sets", SCHEMAS["change_sets"])
-# The bytes of every revision. They are packed into Parquet, since most assets are far smaller than a block.
-SNAPSHOTS = Table(
-    "snapshots",
-    f"{SCHEMAS['revision_assets']}, content binary, job_id string, copied_at timestamp",
-    optional=("job_id", "copied_at"),
+# How each run's payloads compared with the store.
+CHANGES = Table(
+    "changes",
+    """dataset_name string, asset_name string, bucket string, object_key string, run_date date, download_id bigint,
+    failed boolean, md5 string, size bigint, stored_etag string, stored_size bigint, change_type string,
+    has_changes boolean, turn bigint""",
 )
 
 _CHANGING = {
@@ -48,6 +55,6 @@ def current_tables(spark: SparkSession, data_dir: str, root: str | None, *names:
 
 
 def current_stream(warehouse: Warehouse, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream, together with the rows that other jobs add to it in the warehouse."""
+    """An input table as a stream, together with the writes to it that other jobs complete in the warehouse."""
     arriving = read_stream(warehouse.spark, data_dir, name, files_per_batch)
-    return arriving.union(warehouse.stream(_CHANGING[name], files_per_batch).select(*arriving.columns))
+    return arriving.union(stream_commits(warehouse, _CHANGING[name], files_per_batch).select(*arriving.columns))

@@ -2,55 +2,83 @@
 
 Spark's own file sources can't do this: they choose their own file names, and they skip empty files and
 names that start with '_' or '.'. The folder may be a shared mount or any URI that Arrow can open.
+
+Files are touched whenever a result is computed, so save the result rather than using it twice.
 """
 
 from __future__ import annotations
 
-import errno
 import hashlib
-import os
-import re
 import sys
-import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import islice
-from pathlib import PurePosixPath
-from typing import Any
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from almanac.functions.digests import DEFAULT_PART_SIZE
 from almanac.functions.names import object_path, path_segments
 from almanac.session import checkpoint, spread
+from almanac.sources.folders import Folder, Record, for_each, hashed_name, open_folder
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CHECKSUMS = "size bigint, md5 string, multipart_etag string"
+
 _BATCH_BYTES = 32 * 1024 * 1024
 _BATCH_PATHS = 10_000
-_REMOTE_REQUESTS = 16
-_OBJECT_STORES = ("s3", "gcs")
 # How many folders a listing task enters beyond those it was given. The first pass has only one task.
 _FOLDERS_IN_FIRST_PASS = 64
 _FOLDERS_PER_TASK = 5_000
 
 
+class Checksums:
+    """The ``CHECKSUMS`` of a file, taken part by part in a fixed amount of memory."""
+
+    def __init__(self, parts: Iterable[bytes] = ()) -> None:
+        self.size = self.n_parts = 0
+        self._of_bytes, self._of_parts = hashlib.md5(), hashlib.md5()
+        for part in parts:
+            self.add(part)
+
+    def add(self, part: bytes) -> None:
+        self._of_bytes.update(part)
+        self._of_parts.update((hashlib.md5(part) if self.n_parts else self._of_bytes).digest())
+        self.size += len(part)
+        self.n_parts += 1
+
+    @property
+    def etag(self) -> str:
+        return f'"{self._of_bytes.hexdigest()}"'
+
+    def record(self) -> Record:
+        multipart_etag = f"{self._of_parts.hexdigest()}-{self.n_parts}"
+        return {"size": self.size, "md5": self._of_bytes.hexdigest(), "multipart_etag": multipart_etag}
+
+
+def write_failure(error: OSError) -> str:
+    return f"write_failed: {error.strerror or error}"
+
+
+def with_paths(objects: DataFrame) -> DataFrame:
+    """Deal narrow rows out to all tasks, each with the ``_path`` of its file."""
+    return spread(objects, "bucket", "object_key").withColumn("_path", object_path())
+
+
 def write_files(objects: DataFrame, folder: str, staging: str | None = None) -> DataFrame:
     """Write each row's ``content`` as its file. Returns the other columns and ``error``, null on success.
 
-    A file appears whole or not at all, and a repeated task writes the same bytes again. The writing
-    happens whenever the result is computed, so save the result rather than using it twice.
+    A file appears whole or not at all, and a repeated task writes the same bytes again.
 
     With ``staging``, a folder on the same file system, the files wait there for ``promote_files``. It is then an error
     if something stands in the way of a file's final place.
     """
-    _open_folder(staging or folder).create()
+    open_folder(staging or folder).create()
     kept = objects.drop("content").schema
     return objects.withColumn("_path", object_path()).mapInArrow(
         partial(_write_batches, folder, staging), StructType([*kept, StructField("error", StringType())])
@@ -58,19 +86,36 @@ def write_files(objects: DataFrame, folder: str, staging: str | None = None) ->
 
 
 def promote_files(objects: DataFrame, folder: str, staging: str) -> DataFrame:
-    """Move each row's staged file into place, and return the rows. A file that can't be moved fails the job.
+    """Move each row's staged file into place unless it ``is_fenced``, keeping the file it replaces in ``staging``.
+
+    Adds whether it ``is_moved``, now or by an earlier attempt, whether its key ``had_file`` before, and any ``error``.
+    """
+    store = open_folder(folder)
+    promote = partial(_promote, store, open_folder(staging))
+    results = "is_moved boolean, had_file boolean, error string"
+    return for_each(with_paths(objects), promote, results, store.each).drop("_path")
 
-    The moving happens whenever the result is computed. A repeated task skips the files that it has already moved.
+
+def demote_files(moved: DataFrame, folder: str, staging: str) -> DataFrame:
+    """Undo the moves that saved rows of ``promote_files`` tell of, and give each its ``error``. Safe to repeat."""
+    store = open_folder(folder)
+    demote = partial(_demote, store, open_folder(staging))
+    return for_each(with_paths(moved.drop("error")), demote, "error string", store.each).drop("_path")
+
+
+def measure_files(objects: DataFrame, folder: str) -> DataFrame:
+    """Add the ``CHECKSUMS`` of each row's file, or nulls if there is none. Any other error fails the job.
+
+    Nothing is listed, and a file may have any size.
     """
-    paths = spread(objects, "bucket", "object_key").withColumn("_path", object_path())
-    return paths.mapInArrow(partial(_promote_batches, folder, staging), objects.schema)
+    store = open_folder(folder)
+    return for_each(with_paths(objects), partial(_measure, store), CHECKSUMS, store.each).drop("_path")
 
 
-def read_files(objects: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of each row's file. A file that can't be read fails the job."""
+def read_files(objects: DataFrame, folder: str, missing_ok: bool = False) -> DataFrame:
+    """Add the ``content`` of each row's file. One that can't be read fails the job, or is null if ``missing_ok``."""
     schema = StructType([*objects.schema, StructField("content", BinaryType())])
-    paths = spread(objects, "bucket", "object_key").withColumn("_path", object_path())
-    return paths.mapInArrow(partial(_read_batches, folder), schema)
+    return with_paths(objects).mapInArrow(partial(_read_batches, folder, missing_ok), schema)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,136 +140,18 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-class _MountedFolder:
-    """A folder on a POSIX file system that every executor has mounted."""
-
-    def __init__(self, base: str) -> None:
-        self.base = base
-
-    def create(self) -> None:
-        os.makedirs(self.base, exist_ok=True)
-
-    def each(self, action: Callable[..., Any], *arguments: Iterable[Any]) -> Iterator[Any]:
-        return map(action, *arguments)
-
-    def put(self, path: str, content: pa.Buffer) -> None:
-        target = f"{self.base}/{path}"
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        # Outside every bucket, a partial file can't be taken for an object.
-        partial_file = f"{self.base}/.partial-{uuid.uuid4().hex}"
-        with open(partial_file, "xb") as file:
-            try:
-                file.write(content)
-                file.close()
-                os.replace(partial_file, target)
-            except OSError:
-                os.unlink(partial_file)
-                raise
-
-    def require_room(self, path: str) -> None:
-        target = f"{self.base}/{path}"
-        if os.path.isdir(target):
-            raise OSError(errno.EISDIR, os.strerror(errno.EISDIR))
-        parent = os.path.dirname(target)
-        while not os.path.lexists(parent):
-            parent = os.path.dirname(parent)
-        if not os.path.isdir(parent):
-            raise OSError(errno.ENOTDIR, os.strerror(errno.ENOTDIR))
-        if not os.access(parent, os.W_OK | os.X_OK):
-            raise OSError(errno.EACCES, os.strerror(errno.EACCES))
-
-    def move_in(self, source: str, path: str) -> None:
-        target = f"{self.base}/{path}"
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        try:
-            os.replace(source, target)
-        except FileNotFoundError:
-            if not os.path.isfile(target):
-                raise
-
-    def get(self, path: str) -> bytes:
-        with open(f"{self.base}/{path}", "rb") as file:
-            return file.read()
-
-    def children(self, path: str) -> Iterator[tuple[str, bool]]:
-        with os.scandir(f"{self.base}/{path}") as entries:
-            yield from ((entry.name, entry.is_dir(follow_symlinks=False)) for entry in entries)
-
-
-class _RemoteFolder:
-    """A folder in HDFS or a cloud object store, where requests are slow and so run side by side."""
-
-    def __init__(self, files: fs.FileSystem, base: str) -> None:
-        self.files = files
-        self.base = base
-
-    def create(self) -> None:
-        self.files.create_dir(self.base)
-
-    def each(self, action: Callable[..., Any], *arguments: Iterable[Any]) -> Iterator[Any]:
-        calls = zip(*arguments)
-        with ThreadPoolExecutor(_REMOTE_REQUESTS) as pool:
-            while group := list(islice(calls, _REMOTE_REQUESTS)):
-                yield from pool.map(action, *zip(*group))
-
-    def put(self, path: str, content: pa.Buffer) -> None:
-        target = f"{self.base}/{path}"
-        # An upload to an object store is atomic as it is, and a rename there would copy it.
-        is_atomic = self.files.type_name in _OBJECT_STORES
-        upload = target if is_atomic else f"{self.base}/.partial-{uuid.uuid4().hex}"
-        if not is_atomic:
-            self.files.create_dir(target.rpartition("/")[0])
-        with self.files.open_output_stream(upload, compression=None) as stream:
-            stream.write(content)
-        if not is_atomic:
-            self.files.move(upload, target)
-
-    def require_room(self, path: str) -> None:
-        if self.files.type_name not in _OBJECT_STORES:
-            target = PurePosixPath(self.base, path)
-            own, *parents = self.files.get_file_info([str(each) for each in (target, *target.parents[:-1])])
-            if own.type == fs.FileType.Directory or any(parent.is_file for parent in parents):
-                raise OSError("A file and a folder have the same name")
-
-    def move_in(self, source: str, path: str) -> None:
-        target = f"{self.base}/{path}"
-        if self.files.type_name not in _OBJECT_STORES:
-            self.files.create_dir(target.rpartition("/")[0])
-        if self.files.get_file_info(source).is_file or not self.files.get_file_info(target).is_file:
-            self.files.move(source, target)
-
-    def get(self, path: str) -> bytes:
-        with self.files.open_input_stream(f"{self.base}/{path}", compression=None) as stream:
-            return stream.read()
-
-    def children(self, path: str) -> Iterator[tuple[str, bool]]:
-        entries = self.files.get_file_info(fs.FileSelector(f"{self.base}/{path}".rstrip("/")))
-        return ((entry.base_name, entry.type == fs.FileType.Directory) for entry in entries)
-
-
-def _open_folder(folder: str) -> _MountedFolder | _RemoteFolder:
-    if folder.startswith(("/", "file:")):
-        return _MountedFolder("/" + folder.removeprefix("file:").lstrip("/"))
-    return _RemoteFolder(*fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder)))
-
-
-def _staged_name(path: str) -> str:
-    digest = hashlib.sha256(path.encode()).hexdigest()
-    return f"{digest[:2]}/{digest}"
-
-
 def _write_batches(folder: str, staging: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, stage = _open_folder(folder), staging and _open_folder(staging)
+    store, stage = open_folder(folder), staging and open_folder(staging)
 
     def write(path: str, content: pa.BinaryScalar) -> str | None:
         try:
             if stage:
                 store.require_room(path)
-                stage.put(_staged_name(path), content.as_buffer())
+                stage.put(hashed_name(path), content.as_buffer())
             else:
                 store.put(path, content.as_buffer())
         except OSError as error:
-            return f"write_failed: {error.strerror or error}"
+            return write_failure(error)
         return None
 
     for batch in batches:
@@ -232,21 +159,51 @@ def _write_batches(folder: str, staging: str | None, batches: Iterator[pa.Record
         yield batch.drop_columns(["_path", "content"]).append_column("error", errors)
 
 
-def _promote_batches(folder: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, stage = _open_folder(folder), _open_folder(staging)
-    for batch in batches:
-        paths = batch["_path"].to_pylist()
-        list(store.each(store.move_in, (f"{stage.base}/{_staged_name(path)}" for path in paths), paths))
-        yield batch.drop_columns(["_path"])
+def _promote(store: Folder, stage: Folder, row: Record) -> Record:
+    path, name = row["_path"], hashed_name(row["_path"])
+    try:
+        had_file = stage.has(f"{name}.old")
+        if not stage.has(name):
+            if not store.has(path) or Checksums(store.parts(path, DEFAULT_PART_SIZE)).etag != row["etag"]:
+                raise OSError("The staged file is gone")
+        elif row["is_fenced"]:
+            return {"is_moved": False}
+        else:
+            if not had_file and (had_file := store.has(path)):
+                stage.copy_in(f"{store.base}/{path}", f"{name}.old")
+            store.move_in(f"{stage.base}/{name}", path)
+    except OSError as error:
+        return {"is_moved": False, "error": write_failure(error)}
+    return {"is_moved": True, "had_file": had_file}
+
+
+def _demote(store: Folder, stage: Folder, row: Record) -> Record:
+    path, name = row["_path"], hashed_name(row["_path"])
+    try:
+        if row["had_file"]:
+            store.move_in(f"{stage.base}/{name}.old", path)
+        else:
+            stage.move_in(f"{store.base}/{path}", name)
+    except OSError as error:
+        return {"error": write_failure(error)}
+    return {}
+
+
+def _measure(store: Folder, row: Record) -> Record:
+    return Checksums(store.parts(row["_path"], DEFAULT_PART_SIZE)).record() if store.has(row["_path"]) else {}
+
+
+def _read_batches(folder: str, missing_ok: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store = open_folder(folder)
 
+    def read(path: str) -> bytes | None:
+        return None if missing_ok and not store.has(path) else store.get(path)
 
-def _read_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store = _open_folder(folder)
     for batch in batches:
         contents, n_bytes = [], 0
-        for end, content in enumerate(store.each(store.get, batch["_path"].to_pylist()), start=1):
+        for end, content in enumerate(store.each(read, batch["_path"].to_pylist()), start=1):
             contents.append(content)
-            n_bytes += len(content)
+            n_bytes += len(content or b"")
             if n_bytes >= _BATCH_BYTES or end == batch.num_rows:
                 rows = batch.slice(end - len(contents), len(contents)).drop_columns(["_path"])
                 yield rows.append_column("content", pa.array(contents, pa.binary()))
@@ -255,12 +212,12 @@ def _read_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _list_batches(folder: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     given = (path for batch in batches for path in batch["path"].to_pylist())
-    entries = _walk(_open_folder(folder), given, budget)
+    entries = _walk(open_folder(folder), given, budget)
     while chunk := list(islice(entries, _BATCH_PATHS)):
         yield pa.record_batch([list(column) for column in zip(*chunk)], names=["path", "is_folder"])
 
 
-def _walk(store: _MountedFolder | _RemoteFolder, given: Iterable[str], budget: int) -> Iterator[tuple[str, bool]]:
+def _walk(store: Folder, given: Iterable[str], budget: int) -> Iterator[tuple[str, bool]]:
     for start in given:
         queue = deque([start])
         while queue:

@@ -2,25 +2,60 @@
 
 Objects are files under ``<root>/store``. A warehouse may also inherit a ``stored_objects`` table; its objects stay in
 that table until a run first writes their key.
+
+Writes compare and swap. Each entry carries the turn of its writer, and a run leaves a key alone if a run of a later
+turn has written it or has announced that it will.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.functions.digests import byte_count, quoted
-from almanac.scaling.joins import join_files, sized
+from almanac.functions.digests import byte_count, etag_matches, multipart_digest, quoted
+from almanac.functions.labels import first_label
+from almanac.functions.names import object_path
+from almanac.scaling.joins import join_files, narrowed_to, sized
 from almanac.schemas import OBJECT, SCHEMAS
-from almanac.session import checkpoint
-from almanac.sources.object_files import list_files, promote_files, read_files, write_files
+from almanac.session import checkpoint, literal_path
+from almanac.sources.folders import open_folder
+from almanac.sources.object_files import (
+    demote_files,
+    list_files,
+    measure_files,
+    promote_files,
+    read_files,
+    write_files,
+)
+from almanac.sources.turns import of_later_turns, take_turn, with_turn
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
+# Why a stopped run, once it is started again, leaves alone what a later run has dealt with.
+SUPERSEDED = "superseded"
+
 _ENTRY = "bucket string, object_key string, etag string, size bigint"
 
 STORED_OBJECTS = Table("stored_objects", SCHEMAS["stored_objects"])
-OBJECT_INDEX = Table("object_index", f"{_ENTRY}, modified_at timestamp, is_file boolean", key=tuple(OBJECT))
+# An entry without an etag says that the object is gone.
+OBJECT_INDEX = Table("object_index", f"{_ENTRY}, modified_at timestamp, is_file boolean, turn bigint", tuple(OBJECT))
 OBJECT_WRITES = Table("object_writes", f"{_ENTRY}, error string")
+# Written ahead of every upload, so that one which is never indexed or never released can be found.
+ANNOUNCED_UPLOADS = Table(
+    "announced_uploads", f"dataset_name string, {_ENTRY}, stored_by string, turn bigint", ("dataset_name", *OBJECT)
+)
+# The journal from which promotions are undone.
+MOVES = Table("moves", f"{_ENTRY}, is_moved boolean, had_file boolean, error string")
+STORE_FINDINGS = Table("store_findings", f"{_ENTRY}, finding string, is_file boolean")
+
+# How an object compares with its entry. The first that holds is the finding, and if none does it is 'outdated'.
+FINDINGS = {
+    "absent": "md5 IS NULL AND etag IS NULL",
+    "vanished": "md5 IS NULL",
+    "unindexed": "etag IS NULL",
+    "confirmed": "size = indexed_size AND is_match",
+}
 
 
 def with_etag(objects: DataFrame) -> DataFrame:
@@ -33,7 +68,7 @@ class ObjectStore:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.folder = warehouse.path("store")
-        self._staging = warehouse.path(f"staging/run-{warehouse.run_id}")
+        self.staging = warehouse.path(f"staging/run-{warehouse.run_id}")
         self._inherited = warehouse.read(STORED_OBJECTS).withColumn("is_file", F.lit(False))
         self._warehouse = warehouse.inheriting(object_index=self._inherited)
 
@@ -44,68 +79,177 @@ class ObjectStore:
 
     def index(self) -> DataFrame:
         """The recorded ``(bucket, object_key, etag, size, modified_at)`` of every object. Reads no content."""
-        return self._warehouse.read(OBJECT_INDEX).drop("is_file")
+        return self._entries().where("etag IS NOT NULL").drop("is_file", "turn")
 
     def objects(self) -> DataFrame:
         """The index with every object's ``content``."""
         in_table = self._inherited.select(*OBJECT, "etag", "size", "modified_at", "content")
         if not self._warehouse.has_writes(OBJECT_INDEX):
             return in_table
-        files = checkpoint(self._file_entries())
-        not_replaced = in_table.join(sized(files.select(*OBJECT)), OBJECT, "left_anti")
-        return not_replaced.unionByName(read_files(files, self.folder))
+        rewritten = checkpoint(self._entries().where("is_file OR turn IS NOT NULL"))
+        corrections = sized(rewritten.select(*OBJECT, F.struct("is_file", "etag", "size").alias("entry")))
+        not_replaced = (
+            in_table.join(corrections, OBJECT, "left")
+            .where("entry IS NULL OR NOT entry.is_file AND entry.etag IS NOT NULL")
+            .withColumns({name: F.coalesce(f"entry.{name}", name) for name in ("etag", "size")})
+        )
+        files = rewritten.where("is_file AND etag IS NOT NULL").drop("is_file", "turn")
+        return not_replaced.drop("entry").unionByName(read_files(files, self.folder))
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``content`` to the rows that name a stored object, and drop the others."""
-        wanted = checkpoint(wanted)
-        in_table = self._inherited.select(*OBJECT, "content")
-        if not self._warehouse.has_writes(OBJECT_INDEX):
-            return join_files(in_table, wanted, OBJECT)
-        files = self._file_entries()
-        from_table = join_files(in_table, wanted.join(files, OBJECT, "left_anti"), OBJECT)
-        return from_table.unionByName(read_files(wanted.join(files, OBJECT, "left_semi"), self.folder))
-
-    def put(self, objects: DataFrame) -> DataFrame:
+        in_table, files = self._by_place(wanted)
+        from_table = join_files(self._table_around(in_table), in_table, OBJECT)
+        return from_table.unionByName(read_files(files, self.folder, missing_ok=True).where("content IS NOT NULL"))
+
+    def locate(self, wanted: DataFrame) -> DataFrame:
+        """Like ``fetch``, but an object that is a file gets its ``path`` instead, for a later task to read."""
+        in_table, files = self._by_place(wanted)
+        from_table = join_files(self._table_around(in_table), in_table, OBJECT)
+        return from_table.unionByName(files.withColumn("path", object_path()), allowMissingColumns=True)
+
+    def checksums(self, wanted: DataFrame) -> DataFrame:
+        """Like ``fetch``, but adds only the bytes' ``size``, ``md5`` and ``multipart_etag``. No bytes move."""
+        in_table, files = self._by_place(wanted)
+        return self._measure_table(in_table).unionByName(measure_files(files, self.folder).where("md5 IS NOT NULL"))
+
+    def announce(self, uploads: DataFrame, stored_by: str) -> None:
+        """Record that a job is about to store these ``(dataset_name, bucket, object_key, etag, size)`` rows."""
+        announced = uploads.join(self._taken(), OBJECT, "left_anti").withColumn("stored_by", F.lit(stored_by))
+        self._warehouse.write(ANNOUNCED_UPLOADS, with_turn(self._warehouse, announced))
+
+    def in_doubt(self) -> DataFrame:
+        """The keys with an upload that was announced but never indexed. Their files may or may not be the new ones."""
+        entries = self._entries().selectExpr(*OBJECT, "etag AS indexed_etag", "turn AS indexed_turn")
+        announced = self._warehouse.read(ANNOUNCED_UPLOADS).join(entries, OBJECT, "left")
+        return announced.where("turn > coalesce(indexed_turn, 0) AND NOT etag <=> indexed_etag").select(*OBJECT)
+
+    def conflicts(self, objects: DataFrame) -> DataFrame:
+        """The rows whose key a later run has given other bytes than their ``etag`` names."""
+        taken = self._taken().withColumnRenamed("etag", "later_etag")
+        return objects.join(taken, OBJECT).where("NOT etag <=> later_etag").select(*objects.columns)
+
+    def put(self, objects: DataFrame, write: Callable[[DataFrame, str], DataFrame] = write_files) -> DataFrame:
         """Store ``(bucket, object_key, etag, size, content)`` rows, one per key, and index those written.
 
-        Returns one row per object with its ``error``, null on success.
+        Returns one row per object with its ``error``, null on success. Another ``write`` may go without ``content``.
         """
-        attempts = write_files(objects.select(*OBJECT, "etag", "size", "content"), self.folder)
-        writes = self._warehouse.write(OBJECT_WRITES, attempts)
-        self._add_to_index(writes.where("error IS NULL"))
+        attempts = write(objects.join(self._taken(), OBJECT, "left_anti"), self.folder)
+        refused = objects.join(self._taken(), OBJECT, "left_semi").withColumn("error", F.lit(SUPERSEDED))
+        writes = self._warehouse.write(OBJECT_WRITES, attempts.unionByName(refused, allowMissingColumns=True))
+        self.add_to_index(writes.where("error IS NULL"))
         return writes
 
     def stage(self, objects: DataFrame) -> DataFrame:
         """Like ``put``, but the files wait outside the store, which stays as it is until they are promoted."""
-        attempts = write_files(objects.select(*OBJECT, "etag", "size", "content"), self.folder, self._staging)
+        attempts = write_files(objects.select(*OBJECT, "etag", "size", "content"), self.folder, self.staging)
         return self._warehouse.write(OBJECT_WRITES, attempts)
 
-    def promote(self, staged: DataFrame) -> None:
-        """Make some of the rows that ``stage`` returned without an error the stored objects, and index them."""
-        self._add_to_index(promote_files(staged, self.folder, self._staging))
+    def promote(self, staged: DataFrame) -> DataFrame:
+        """Move staged files into place, but for those that are fenced, and return the saved journal of ``MOVES``."""
+        return self._warehouse.write(MOVES, promote_files(staged, self.folder, self.staging))
+
+    def undo(self, moves: DataFrame) -> DataFrame:
+        """Put back what these moves replaced, unless a later run has the key. Returns the moves that still stand."""
+        own = moves.join(self._taken(), OBJECT, "left_anti")
+        attempts = self._warehouse.write(MOVES, demote_files(own, self.folder, self.staging), step="undo")
+        return attempts.where("error IS NOT NULL")
+
+    def add_to_index(self, files: DataFrame) -> None:
+        """Index the files that the run has stored, in one write. This makes them count."""
+        self._write_entries(files.withColumn("is_file", F.lit(True)))
 
-    def scan(self) -> DataFrame:
+    def has_indexed(self) -> bool:
+        """Whether the run has got past ``add_to_index``."""
+        return self._warehouse.written(OBJECT_INDEX) is not None
+
+    def probe(self, keys: DataFrame) -> DataFrame:
+        """Ask the store about these ``(bucket, object_key)`` rows alone, and correct their entries by what it holds.
+
+        Returns each distinct key with one of the ``FINDINGS``, and the ``etag`` and ``size`` of its entry afterwards.
+        Any error but a missing object fails the job, and so does a store folder that is missing as a whole.
+        """
+        take_turn(self._warehouse)
+        findings = self._warehouse.written(STORE_FINDINGS)
+        if findings is None:
+            findings = self._warehouse.write(STORE_FINDINGS, self._findings(keys.select(*OBJECT).dropna().distinct()))
+        self._write_entries(findings.where("finding NOT IN ('absent', 'confirmed')"), step="probe")
+        return findings.drop("is_file")
+
+    def scan(self, keys: DataFrame | None = None) -> DataFrame:
         """Index the store's files afresh from their bytes, and return their ``(bucket, object_key, size, etag)``.
 
-        An unreadable file fails the scan: taking it for absent would make the next refresh publish it as new.
+        An unreadable file fails the scan: taking it for absent would make the next refresh publish it as new. Given
+        ``keys``, it is a ``probe`` of those that returns the objects found.
         """
-        listed = list_files(self._warehouse.spark, self.folder)
-        files = with_etag(read_files(listed, self.folder)).withColumn("is_file", F.lit(True))
-        entries = files.unionByName(self._inherited.join(listed, OBJECT, "left_anti"), allowMissingColumns=True)
+        if keys is not None:
+            return self.probe(keys).where("etag IS NOT NULL").select(*OBJECT, "size", "etag")
+        turn, listed = take_turn(self._warehouse), list_files(self._warehouse.spark, self.folder)
+        files = measure_files(listed, self.folder).where("md5 IS NOT NULL").withColumn("etag", quoted("md5"))
+        # An entry that stays as it was keeps its turn, so that a scan doesn't overtake a run that was merely stopped.
+        known = self._entries().where("is_file").selectExpr(*OBJECT, "etag", "coalesce(turn, 0) AS turn")
+        files = files.join(known, [*OBJECT, "etag"], "left").fillna({"turn": turn.number})
+        entries = files.withColumn("is_file", F.lit(True)).unionByName(
+            self._inherited.join(listed, OBJECT, "left_anti"), allowMissingColumns=True
+        )
         return self._warehouse.replace(OBJECT_INDEX, entries).where("is_file").select(*OBJECT, "size", "etag")
 
-    def _add_to_index(self, files: DataFrame) -> None:
-        entries = files.selectExpr("*", "current_timestamp() AS modified_at", "true AS is_file")
-        self._warehouse.write(OBJECT_INDEX, entries)
+    def _entries(self) -> DataFrame:
+        return self._warehouse.read(OBJECT_INDEX)
 
-    def _file_entries(self) -> DataFrame:
-        return self._warehouse.read(OBJECT_INDEX).where("is_file").drop("is_file")
+    def _taken(self) -> DataFrame:
+        """The ``(bucket, object_key, etag)`` that later runs have indexed or announced."""
+        indexed, announced = (of_later_turns(self._warehouse, table) for table in (OBJECT_INDEX, ANNOUNCED_UPLOADS))
+        return indexed.select(*OBJECT, "etag").union(announced.select(*OBJECT, "etag")).distinct()
+
+    def _write_entries(self, entries: DataFrame, step: str = "") -> None:
+        own = entries.join(self._taken(), OBJECT, "left_anti").withColumn("modified_at", F.current_timestamp())
+        self._warehouse.write(OBJECT_INDEX, with_turn(self._warehouse, own), step)
+
+    def _by_place(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose object can only be in the inherited table, and those whose object is a file. Both are saved."""
+        if not self._warehouse.has_writes(OBJECT_INDEX):
+            return checkpoint(wanted), wanted.limit(0)
+        places = self._entries().where("etag IS NOT NULL").select(*OBJECT, "is_file")
+        placed = checkpoint(wanted.join(places, OBJECT))
+        return placed.where("NOT is_file").drop("is_file"), placed.where("is_file").drop("is_file")
+
+    def _table_around(self, wanted: DataFrame) -> DataFrame:
+        return narrowed_to(self._inherited, wanted, "object_key").select(*OBJECT, "content")
+
+    def _measure_table(self, wanted: DataFrame) -> DataFrame:
+        def measure(objects: DataFrame) -> DataFrame:
+            hashed = objects.withColumns({"size": byte_count("content"), "md5": F.md5("content")})
+            return hashed.withColumn("multipart_etag", multipart_digest("content", md5=F.col("md5"))).drop("content")
+
+        return join_files(self._table_around(wanted), wanted, OBJECT, measure)
+
+    def _findings(self, keys: DataFrame) -> DataFrame:
+        entries = self._entries().selectExpr(*OBJECT, "etag", "size AS indexed_size", "is_file")
+        if not open_folder(self.folder).has_folder() and not entries.where("is_file AND etag IS NOT NULL").isEmpty():
+            raise FileNotFoundError(f"The index lists files, but there is no store at {self.folder}")
+        asked = measure_files(keys.join(entries, OBJECT, "left"), self.folder)
+        asked = checkpoint(asked.withColumn("is_file", F.expr("is_file IS TRUE OR md5 IS NOT NULL")))
+        # Once a file has replaced an inherited object, that object is never the answer again.
+        unwritten = asked.where("NOT is_file").select(*entries.columns)
+        from_table = unwritten.join(self._measure_table(unwritten.select(*OBJECT)), OBJECT, "left")
+        return (
+            asked.where("is_file")
+            .unionByName(from_table)
+            .withColumn("is_match", etag_matches())
+            .withColumn("finding", first_label(FINDINGS, "outdated"))
+            .withColumn("etag", F.when(F.col("finding") == "confirmed", F.col("etag")).otherwise(quoted("md5")))
+        )
 
 
 @with_own_run_ids
-def scan_objects_job(spark: SparkSession, data_dir: str, root: str, run_id: str | None = None) -> DataFrame:
+def scan_objects_job(
+    spark: SparkSession, data_dir: str, root: str, run_id: str | None = None, keys: str | None = None
+) -> DataFrame:
     """Rebuild the object index by listing the store folder, after it was lost or files were added by other means.
 
     One row per file at any depth, with its size and etag. Empty files and names starting with '_' or '.' count too.
+    With --keys, a Parquet table of buckets and object keys, only those are looked at and nothing is listed.
     """
-    return ObjectStore(Warehouse.over(spark, data_dir, root, run_id, "stored_objects")).scan()
+    store = ObjectStore(Warehouse.over(spark, data_dir, root, run_id, "stored_objects"))
+    return store.scan(None if keys is None else spark.read.parquet(literal_path(keys)))

@@ -17,22 +17,22 @@ from datetime import UTC, datetime
 from functools import cached_property, reduce, wraps
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from almanac.scaling.joins import sized, splittable
-from almanac.session import apply_runtime_defaults, checkpoint, literal_path, new_folder, require_shared
-from almanac.sources.inputs import has_table, read_table, stream_reader
+from almanac.scaling.joins import splittable
+from almanac.session import apply_runtime_defaults, literal_path, new_folder, require_shared
+from almanac.sources.inputs import has_table, read_table
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 """Picks rows by their key alone, so that it can run before the upserts are merged."""
 
 MAX_PENDING_UPSERTS = 16
 
-# The modes of a commit: it adds to the table, is the whole table, stands in for the files that it lists, or stands
-# for all commits since the one whose number follows the mode.
-_DELTA, _FULL, _PATCH, _SINCE = "delta", "full", "patch", "since"
+# The modes of a commit: it adds to the table, is the whole table, or stands for all commits since the one whose number
+# follows the mode.
+_DELTA, _FULL, _SINCE = "delta", "full", "since"
 _RUN_ID = re.compile(r"[A-Za-z0-9_.-]+")
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -160,9 +160,6 @@ class Warehouse:
     def run_has_written(self, table: Table) -> bool:
         return any(commit.run_id == self.run_id for commit in self._commits(table))
 
-    def others_wrote_last(self, table: Table) -> bool:
-        return any(commit.run_id != self.run_id for commit in self._commits(table)[-1:])
-
     def read(self, table: Table, only: KeyFilter = _all_keys) -> DataFrame:
         """The table as it stands."""
         return self._merged(table, self._commits(table), only)
@@ -178,15 +175,6 @@ class Warehouse:
         own = [commit for commit in self._commits(table) if commit.name == self._name(step)]
         return self._scan(table, own).drop("commit") if own else None
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The rows that any run appends or upserts, as they arrive. A replaced row isn't taken back."""
-        folder, names = self.path(table.name), table.struct.names
-        self._files.mkdirs(self._hadoop_path(folder))
-        in_files = StructType([table.struct[name] for name in names if name not in table.partition_by])
-        schema = StructType([*in_files.add("commit", "string"), *(table.struct[name] for name in table.partition_by)])
-        reader = stream_reader(self.spark, schema, files_per_batch).option("basePath", folder)
-        return reader.parquet(f"{literal_path(folder)}/commit=*~{_DELTA}~*").select(*names)
-
     def write(self, table: Table, rows: DataFrame, step: str = "") -> DataFrame:
         """Upsert or append the table's columns of ``rows``, once per run and step. Returns them as they were saved."""
         saved = self._commit(table, rows, _DELTA, step)
@@ -202,27 +190,13 @@ class Warehouse:
         """Make ``rows`` the whole table, once per run and step. Returns them as they were saved."""
         return self._commit(table, rows, _FULL, step)
 
-    def patch(self, table: Table, without: DataFrame, rows: DataFrame | None = None, step: str = "") -> DataFrame:
-        """In a log of whole files, drop the rows that equal one of ``without`` in its columns, and add ``rows``.
-
-        Only the Parquet files that hold a dropped row are written anew, so readers have nothing to merge. Returns the
-        added rows as they were saved; they must themselves be among those that ``without`` names.
-        """
-        without, commits = sized(checkpoint(without.distinct())), self._commits(table)
-        if (saved := self.written(table, step)) is None:
-            added = self._no_rows(table) if rows is None else self._shaped(table, rows)
-            holders = self._files_holding(table, commits, without) if commits else []
-            if holders:
-                others = self._scan(table, commits).where(_file_name().isin(holders)).drop("commit")
-                added = added.unionByName(others.join(without, without.columns, "left_anti"))
-            saved = self._commit(table, added, _PATCH if holders else _DELTA, step, holders)
-        return saved.join(without, without.columns, "left_semi")
-
     def superseded(self, table: Table) -> list[str]:
-        """The folders and files that no longer hold any of the table's rows, for a retention policy to expire."""
+        """The folders that no longer hold any of the table's rows, for a retention policy to expire."""
         commits = self._commits(table)
-        folders = [self._folder(table, commit) for commit in sorted(set(commits) - set(_live(commits)))]
-        return folders + [f"{self.path(table.name)}/{name}" for name in self._patched_files(table, commits)]
+        return [self._folder(table, commit) for commit in sorted(set(commits) - set(_live(commits)))]
+
+    def no_rows(self, table: Table) -> DataFrame:
+        return self.spark.sql(f"SELECT {', '.join(table.columns(present=()))} WHERE false")
 
     def _name(self, step: str) -> str:
         return f"{self.run_id}@{step}" if step else self.run_id
@@ -230,17 +204,11 @@ class Warehouse:
     def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*table.columns({*table.struct.names} - {*table.optional} | {*rows.columns}))
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        return self.spark.sql(f"SELECT {', '.join(table.columns(present=()))} WHERE false")
-
-    def _commit(self, table: Table, rows: DataFrame, mode: str, step: str, patched: Collection[str] = ()) -> DataFrame:
+    def _commit(self, table: Table, rows: DataFrame, mode: str, step: str) -> DataFrame:
         commits = self._commits(table)
         commit = next((done for done in commits if (done.mode, done.name) == (mode, self._name(step))), None)
         if commit is None:
             commit = _Commit(f"{_last_number(commits) + 1:09d}", mode, self._name(step), uuid.uuid4().hex[:8])
-            if patched:
-                names = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(patched))).alias("file"))
-                names.write.parquet(self._patch_list(table, commit))
             writer = self._shaped(table, rows).write.options(**_WRITE_OPTIONS)
             writer.parquet(self._folder(table, commit), partitionBy=list(table.partition_by) or None)
         return self._scan(table, [commit]).drop("commit")
@@ -260,22 +228,6 @@ class Warehouse:
     def _folder(self, table: Table, commit: _Commit) -> str:
         return f"{self.path(table.name)}/{commit.folder}"
 
-    def _patch_list(self, table: Table, commit: _Commit) -> str:
-        return f"{self.path('patched_files')}/{table.name}-{commit.number}-{commit.attempt}"
-
-    def _patched_files(self, table: Table, commits: list[_Commit]) -> list[str]:
-        lists = [literal_path(self._patch_list(table, commit)) for commit in commits if commit.mode == _PATCH]
-        return [row.file for row in self.spark.read.schema("file string").parquet(*lists).collect()] if lists else []
-
-    def _files_holding(self, table: Table, commits: list[_Commit], keys: DataFrame) -> list[str]:
-        """At most one name per file that Spark lists for the scan anyway."""
-        rows = self._unpatched(table, commits).select(*keys.columns, "_metadata").join(keys, keys.columns, "left_semi")
-        return [name for (name,) in rows.select(_file_name()).distinct().collect()]
-
-    def _unpatched(self, table: Table, commits: list[_Commit]) -> DataFrame:
-        rows, patched = self._scan(table, commits), self._patched_files(table, commits)
-        return rows.where(~_file_name().isin(patched)) if patched else rows
-
     def _scan(self, table: Table, commits: list[_Commit]) -> DataFrame:
         rows = (
             self.spark.read.schema(f"{table.schema}, commit string")
@@ -286,14 +238,14 @@ class Warehouse:
 
     def _merged(self, table: Table, commits: list[_Commit], only: KeyFilter) -> DataFrame:
         live = _live(commits)
-        layers = [self._unpatched(table, live)] if live else []
+        layers = [self._scan(table, live)] if live else []
         upserts = live[1:]
         if table.name in self.inherited and not (live and live[0].mode == _FULL):
             inherited = self.inherited[table.name]
             layers.append(inherited.selectExpr(*table.columns(inherited.columns), "'' AS commit"))
             upserts = live
         if not layers:
-            return self._no_rows(table)
+            return self.no_rows(table)
         rows = self._newest_rows(table, reduce(DataFrame.unionByName, layers), upserts, only)
         return rows.where(f"NOT ({table.removal})") if table.removal else rows
 
@@ -310,11 +262,6 @@ def _last_number(commits: list[_Commit]) -> int:
     return int(commits[-1].number) if commits else 0
 
 
-def _file_name() -> Column:
-    """The Parquet file that a row is read from, with its commit's folder."""
-    return F.url_decode(F.substring_index("_metadata.file_path", "/", -2))
-
-
 def _live(commits: list[_Commit]) -> list[_Commit]:
     """The commits that still count: a full one supersedes all before it, a folded one those that it holds."""
     live: list[_Commit] = []

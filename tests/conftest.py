@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from almanac.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import dataset, product, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +39,16 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture
 def root(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def inputs(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
+    """Write the inputs for a log, with a catalog row for each of its datasets."""
+
+    def write(log: list[dict], **others: list[dict]) -> str:
+        catalog = [dataset(name) for name in {row["dataset_name"] for row in log}]
+        return write_tables(
+            tmp_path / "in", {"dataset_catalog": catalog, "products": [product()], "downloads": log, **others}
+        )
+
+    return write

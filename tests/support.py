@@ -18,6 +18,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
@@ -26,7 +27,8 @@ from pyspark.sql.types import StructType
 from almanac.scaling.joins import BROADCAST_BYTES_SETTING
 from almanac.scaling.ordering import GROUP_ROWS_SETTING
 from almanac.schemas import SCHEMAS
-from almanac.sources.ledger import REVISIONS, SNAPSHOTS
+from almanac.sources.ledger import REVISIONS
+from almanac.sources.snapshots import Snapshots
 from almanac.sources.warehouse import Warehouse
 
 Row = dict[str, Any]
@@ -67,6 +69,15 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Row]]) -> str:
     return str(folder)
 
 
+def corrupt_content(file: Path) -> None:
+    """Deliberately ruin a Parquet file's ``content`` column, so that a job fails if it reads that."""
+    metadata, data = pq.read_metadata(file), bytearray(file.read_bytes())
+    column = metadata.row_group(0).column(metadata.schema.names.index("content"))
+    start = column.dictionary_page_offset or column.data_page_offset
+    data[start : start + column.total_compressed_size] = b"\xff" * column.total_compressed_size
+    file.write_bytes(data)
+
+
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     # Without a folder to spill to, a statement that runs away fails instead of filling the disk.
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
@@ -150,6 +161,26 @@ def dying_before(is_fatal: Callable[[str], bool]) -> Iterator[None]:
         yield
 
 
+def stop_before_writing(table: str, job: Callable[[], DataFrame]) -> None:
+    """Run a job that dies when it first comes to write that table."""
+    with dying_before(lambda folder: f"/{table}/" in folder), pytest.raises(Stopped):
+        job()
+
+
+def stop_before_committing(table: str, job: Callable[[], DataFrame]) -> None:
+    """Run a job that dies when the tasks that write that table have done all their work, but before it counts."""
+    write = DataFrameWriter.parquet
+
+    def write_or_die(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        if f"/{table}/" in path:
+            write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path, **options)
+            raise Stopped(path)
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write_or_die), pytest.raises(Stopped):
+        job()
+
+
 def restart_until_done(job: Callable[[], DataFrame], writes_per_life: int = 1) -> DataFrame:
     """Run a job that dies after every few writes, until one life is enough to finish it."""
     for life in range(100):
@@ -172,7 +203,7 @@ def files_under(folder: Path) -> dict[str, bytes]:
 
 def finalized_snapshots(warehouse: Warehouse) -> list[dict[str, bytes]]:
     """The files of each finalized revision, oldest first."""
-    copies = warehouse.read(SNAPSHOTS).join(warehouse.read(REVISIONS).where("finalized"), "revision_id")
+    copies = Snapshots(warehouse).files().join(warehouse.read(REVISIONS).where("finalized"), "revision_id")
     snapshots: dict[str, dict[str, bytes]] = {}
     for _, revision_id, key, content in rows_of(copies, "created_at", "revision_id", "object_key", "content"):
         assert key not in snapshots.setdefault(revision_id, {}), f"{key} was copied twice"

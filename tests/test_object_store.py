@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from almanac.sources import object_files
+from almanac.sources.folders import RemoteFolder
 from almanac.sources.object_files import list_files, read_files, write_files
 from almanac.sources.object_store import ObjectStore, with_etag
 from almanac.sources.warehouse import Warehouse
@@ -71,7 +72,7 @@ def test_listing_goes_on_when_tasks_run_out_of_budget(spark, tmp_path, monkeypat
 
 
 def test_a_folder_behind_an_arrow_file_system(tmp_path):
-    folder = object_files._RemoteFolder(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "store")
+    folder = RemoteFolder(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "store")
     folder.create()
     list(folder.each(folder.put, FILES, map(pa.py_buffer, FILES.values())))
     assert files_under(tmp_path / "store") == FILES

@@ -12,8 +12,9 @@ from almanac.plans.recovery import recover_unpublished_changes_job, resume_refre
 from almanac.plans.refresh import refresh_job
 from almanac.plans.release import UNPUBLISHABLE, build_change_sets_job, finalize_revisions_job
 from almanac.plans.repair import repair_store_objects_job
-from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
 from almanac.sources.object_store import ObjectStore
+from almanac.sources.snapshots import MANIFESTS, Snapshots
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
     AS_IF_LARGE,
@@ -25,6 +26,7 @@ from tests.support import (
     dying_before,
     files_under,
     finalized_snapshots,
+    frame,
     import_job,
     multipart,
     product,
@@ -48,6 +50,12 @@ def copy(revision_id, key, content):
     return stored(key, content, revision_id=revision_id)
 
 
+def take_snapshots(warehouse, revision_ids):
+    """Give each revision one job of the same name, and one file that holds that name."""
+    jobs = frame(warehouse.spark, "import_jobs", [import_job(name, name, "x") for name in revision_ids])
+    Snapshots(warehouse).copy(jobs, jobs.selectExpr("*", "inline(assets)", "binary(job_id) AS content"), None)
+
+
 def opened(spark, data_dir, root):
     return Warehouse.over(spark, data_dir, root, None, "stored_objects", *(table.name for table in LEDGER))
 
@@ -96,7 +104,7 @@ def test_repeating_imports_doubles_nothing_and_names_what_is_missing(spark, root
     for _ in range(2):
         import_assets_job(spark, stopped_run, root)
     warehouse = Warehouse(spark, root)
-    assert rows_of(warehouse.read(SNAPSHOTS), "revision_id", "content") == [("ra", b"X"), ("ra", b"Y")]
+    assert rows_of(Snapshots(warehouse).files(), "revision_id", "content") == [("ra", b"X"), ("ra", b"Y")]
     assert warehouse.read(REVISION_ASSETS).count() == 2
     assert rows_of(warehouse.read(JOB_EVENTS), "job_id", "state", "errors") == [
         ("done", "COMPLETED", []),
@@ -105,7 +113,7 @@ def test_repeating_imports_doubles_nothing_and_names_what_is_missing(spark, root
     ]
 
 
-def test_a_revision_is_copied_by_no_more_tasks_than_allowed(spark, root, tmp_path):
+def test_no_more_jobs_of_a_revision_run_at_once_than_allowed(spark, root, tmp_path):
     keys = [str(number) for number in range(40)]
     tables = {
         "stored_objects": [stored(key, b"") for key in keys],
@@ -114,8 +122,10 @@ def test_a_revision_is_copied_by_no_more_tasks_than_allowed(spark, root, tmp_pat
     }
     with settings(spark, AS_IF_LARGE):
         import_assets_job(spark, write_tables(tmp_path / "in", tables), root, max_parallel_jobs=2)
-    per_task = [pq.read_metadata(file).num_rows for file in Path(root, "snapshots").glob("*/*.parquet")]
-    assert sum(per_task) == 40
+    periods = rows_of(Warehouse(spark, root).read(MANIFESTS), "started_at", "ended_at")
+    assert len(periods) == Snapshots(Warehouse(spark, root)).files().count() == 40
+    assert max(sum(start <= instant < end for start, end in periods) for instant, _ in periods) <= 2
+    per_task = [pq.read_metadata(file).num_rows for file in Path(root, "manifests").glob("*/*.parquet")]
     assert sum(map(bool, per_task)) <= 2
 
 
@@ -199,31 +209,27 @@ def test_a_new_purge_finishes_one_that_was_stopped(spark, root, tmp_path, table)
     }
     data_dir = write_tables(tmp_path / "in", tables)
     warehouse = opened(spark, data_dir, root)
-    warehouse.write(SNAPSHOTS, warehouse.read(REVISION_ASSETS).selectExpr("*", "binary('X') AS content"))
+    take_snapshots(warehouse, names)
 
     with dying_before(lambda folder: f"/{table}/" in folder), pytest.raises(Stopped):
         purge_abandoned_revisions_job(spark, data_dir, root)
     assert [purge_abandoned_revisions_job(spark, data_dir, root).count() for _ in range(2)] == [1, 0]
-    for kept in (REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, SNAPSHOTS):
+    for kept in (REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, MANIFESTS):
         assert [row[0] for row in rows_of(warehouse.read(kept))] == ["good", "newest"]
 
 
-def test_a_purge_rewrites_only_the_snapshot_files_that_it_must(spark, root, tmp_path):
+def test_a_purge_hides_a_snapshot_without_rewriting_any(spark, root, tmp_path):
     revisions = [revision("abandoned", "a", finalized=False), revision("good", "a", 1), revision("other", "b")]
     data_dir = write_tables(tmp_path / "in", {"revisions": revisions})
-    for names in (["abandoned", "other"], ["good"]):
-        rows = spark.createDataFrame([copy(name, "x", name.encode()) for name in names], SNAPSHOTS.schema)
-        Warehouse(spark, root).write(SNAPSHOTS, rows.coalesce(1))
-    affected, unaffected = sorted(Path(root, "snapshots").glob("*/*.parquet"))
+    take_snapshots(Warehouse(spark, root), ["abandoned", "good", "other"])
+    before = files_under(Path(root, "snapshots"))
 
     purge_abandoned_revisions_job(spark, data_dir, root)
-    warehouse = Warehouse(spark, root)
-    added = set(Path(root, "snapshots").glob("*/*.parquet")) - {affected, unaffected}
-    assert [content for file in added for content in pq.ParquetFile(file).read()["content"].to_pylist()] == [b"other"]
-    assert warehouse.superseded(SNAPSHOTS) == [f"file:{affected}"]
+    assert files_under(Path(root, "snapshots")) == before
     with settings(spark, AS_IF_LARGE):
-        assert shuffled_columns(warehouse.read(SNAPSHOTS)) == set()
-        assert rows_of(warehouse.read(SNAPSHOTS), "content") == [(b"good",), (b"other",)]
+        files = Snapshots(Warehouse(spark, root)).files()
+        assert "content" not in shuffled_columns(files)
+        assert rows_of(files, "content") == [(b"good",), (b"other",)]
 
 
 def test_a_purge_does_not_change_what_a_refresh_makes_of_inherited_revisions(spark, root, tmp_path):

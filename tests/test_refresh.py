@@ -17,8 +17,9 @@ from almanac.plans.uploads import STAGED_PAYLOADS
 from almanac.reports.imports import import_timing_job
 from almanac.scaling.ordering import Groups
 from almanac.series.comparing import HELD_PAYLOADS
-from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS
 from almanac.sources.object_store import ObjectStore, with_etag
+from almanac.sources.snapshots import MANIFESTS, Snapshots
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
@@ -33,23 +34,9 @@ from tests.support import (
     revision,
     rows_of,
     stored,
-    write_tables,
 )
 
 
-@pytest.fixture
-def inputs(spark, tmp_path):
-    """Write the inputs for a log, with a catalog row for each of its datasets."""
-
-    def write(log, **others):
-        catalog = [dataset(name) for name in {row["dataset_name"] for row in log}]
-        return write_tables(
-            tmp_path / "in", {"dataset_catalog": catalog, "products": [product()], "downloads": log, **others}
-        )
-
-    return write
-
-
 def test_a_changed_dataset_is_stored_revised_and_published_once(spark, root, inputs):
     log = [
         download("a", "same", b"old"),
@@ -125,7 +112,7 @@ def test_a_failed_write_stores_nothing_of_its_dataset_and_stops_no_other(spark,
     assert files_under(store) == {"main/a/dataset/old.csv": b"old", "main/b/dataset/x.csv": b"B"}
     assert rows_of(ObjectStore(warehouse).index(), "object_key") == [("b/dataset/x.csv",)]
     assert rows_of(warehouse.read(REVISIONS), "dataset_name") == [("b",)]
-    assert rows_of(warehouse.read(SNAPSHOTS), "content") == [(b"B",)]
+    assert rows_of(Snapshots(warehouse).files(), "content") == [(b"B",)]
 
 
 def test_a_sync_stores_nothing_of_datasets_whose_keys_clash(spark, root, inputs):
@@ -140,6 +127,19 @@ def test_a_sync_stores_nothing_of_datasets_whose_keys_clash(spark, root, inputs)
     assert files_under(Path(root, "store")) == {}
 
 
+def test_a_stopped_dataset_stops_none_that_shares_a_key_with_it(spark, root, inputs):
+    log = [download("n", "p/m/dataset/x", b"outer"), download("n", "down", None), download("n/dataset/m", "x", b"inner")]
+    assert rows_of(refresh_job(spark, inputs(log), root), "outcome") == [("fetch_failed",), ("published",)]
+    assert files_under(Path(root, "store")) == {"main/n/dataset/m/dataset/x.csv": b"inner"}
+
+
+def test_a_newcomer_cannot_take_the_key_of_an_established_dataset(spark, root, inputs):
+    log = [download("n", "p/m/dataset/x", b"outer"), download("n/dataset/m", "x", b"inner")]
+    results = first_publication_job(spark, inputs(log, revisions=[revision("r", "n")]), root)
+    assert rows_of(results, "dataset_name", "outcome") == [("n/dataset/m", "store_failed")]
+    assert files_under(Path(root, "store")) == {}
+
+
 def test_a_backfill_publishes_nothing_of_a_dataset_that_it_cannot_store(spark, root, inputs):
     Path(root, "store/main/a/dataset/x.csv").mkdir(parents=True)
     data_dir = inputs([download("a", "x", b"1"), download("a", "y", b"2"), download("b", "x", b"B")])
@@ -155,8 +155,9 @@ def test_bytes_move_only_for_datasets_that_change(spark, root, inputs):
     for _ in range(2):
         refresh_job(spark, data_dir, root)
     warehouse = Warehouse(spark, root)
-    for table in (STAGED_PAYLOADS, SNAPSHOTS):
-        assert (warehouse.version(table), rows_of(warehouse.read(table), "content")) == (1, [(b"new",)])
+    assert warehouse.version(STAGED_PAYLOADS) == warehouse.version(MANIFESTS) == 1
+    for files in (warehouse.read(STAGED_PAYLOADS), Snapshots(warehouse).files()):
+        assert rows_of(files, "content") == [(b"new",)]
 
 
 def test_with_screening_an_error_page_never_replaces_a_good_file(spark, root, inputs):
@@ -178,7 +179,7 @@ def test_two_jobs_may_share_a_run_id(spark, root, inputs):
 
 def test_resuming_finishes_a_refresh_that_died_during_the_copy(spark, root, inputs):
     data_dir = inputs([download("a", "x", b"1")])
-    with dying_before(lambda folder: "/snapshots/" in folder), pytest.raises(Stopped):
+    with dying_before(lambda folder: "/manifests/" in folder), pytest.raises(Stopped):
         refresh_job(spark, data_dir, root, "week-1")
     assert rows_of(resume_refresh_job(spark, data_dir, root), "n_redone", "outcome") == [(1, "published")]
     assert rows_of(refresh_job(spark, data_dir, root, "week-1"), "outcome") == [("published",)]

@@ -2,18 +2,22 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from almanac.plans.rebuild import LOST_ASSETS, rebuild_snapshots_job
 from almanac.plans.rollback import rollback_datasets_job
 from almanac.plans.staged_release import STAGES, StagedRelease, staged_release_job
-from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, REVISION_ASSETS, REVISIONS, SNAPSHOTS
+from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, REVISION_ASSETS, REVISIONS
 from almanac.sources.object_store import ObjectStore
+from almanac.sources.snapshots import MANIFESTS
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
+    arrow_table,
     at,
     change_set,
+    corrupt_content,
     dataset,
     download,
     files_under,
@@ -67,10 +71,11 @@ def test_each_stage_runs_alone_and_jobs_are_recorded_before_any_copy(spark, root
     warehouse = Warehouse(spark, root)
     with pytest.raises(ValueError, match="'upload' hasn't been run"):
         staged_release_job(spark, one_change, root, "r", ["open"])
-    tables = (REVISIONS, IMPORT_JOBS, SNAPSHOTS, CHANGE_SETS)
+    tables = (REVISIONS, IMPORT_JOBS, MANIFESTS, CHANGE_SETS)
     for stage, n_written in zip(STAGES, (0, 1, 2, 3, 3, 4)):
         [row] = staged_release_job(spark, one_change, root, "r", [stage]).collect()
         assert [warehouse.has_writes(table) for table in tables] == [number < n_written for number in range(4)]
+        assert Path(root, "snapshots").exists() == (n_written >= 3)
         assert row.outcome == ("published" if stage == "publish" else "under_way")
     assert (row.job_num, row.n_assets, row.n_bytes) == (1, 2, 7)
     assert rows_of(warehouse.read(IMPORT_JOBS), "job_id") == [(row.job_id,)]
@@ -127,3 +132,40 @@ def test_a_rollback_that_keeps_stopping_restores_and_publishes_the_old_files_onc
     etags = [(key, f'"{multipart(content)}"') for key, content in old_files.items()]
     assert rows_of(warehouse.read(REVISION_ASSETS), "object_key", "etag") == etags
     assert warehouse.read(CHANGE_SETS).count() == 1
+
+
+def test_rolling_back_one_dataset_reads_no_bytes_of_the_others(spark, root, tmp_path):
+    tables = {
+        "dataset_catalog": [dataset("a"), dataset("b")],
+        "products": [product()],
+        "revisions": [revision("a0", "a"), revision("a1", "a", 1)],
+        "change_sets": [change_set("a0")],
+        "revision_assets": [stored(X, b"old", revision_id="a0"), stored(X, b"new", revision_id="a1")],
+    }
+    files = {
+        "downloads": [download("a", "x", b"old"), download("b", "x", b"other")],
+        "stored_objects": [stored(X, b"new"), stored("b/dataset/x.csv", b"other")],
+    }
+    for name, rows in {**tables, **files}.items():
+        (tmp_path / f"{name}.parquet").mkdir()
+        for number, row in enumerate(rows):
+            pq.write_table(arrow_table(name, [row]), tmp_path / f"{name}.parquet/{number}.parquet")
+    for name in files:
+        corrupt_content(tmp_path / f"{name}.parquet/1.parquet")
+    result = rollback_datasets_job(spark, str(tmp_path), root, moment=at(0), only=["a"])
+    assert rows_of(result) == [("a", "a0", "published", 1, 1)]
+
+
+def test_an_object_that_two_rollbacks_name_gets_the_bytes_of_the_newer_revision(spark, root, inputs):
+    contents = {"a0": b"older", "b1": b"newer", "a2": b"", "b2": b""}
+    data_dir = inputs(
+        [download("a", "x", b"older"), download("b", "x", b"newer")],
+        revisions=[revision(id_, id_[0], int(id_[1])) for id_ in contents],
+        change_sets=[change_set(id_, int(id_[1])) for id_ in contents],
+        revision_assets=[stored(X, content, revision_id=id_) for id_, content in contents.items()],
+        stored_objects=[stored(X, b"newer")],
+    )
+    result = rollback_datasets_job(spark, data_dir, root, moment=at(1))
+    assert rows_of(result) == [("a", "a0", "published", 1, 1), ("b", "b1", "published", 1, 0)]
+    assert rows_of(ObjectStore.over(spark, data_dir, root).objects(), "content") == [(b"newer",)]
+    assert sorted(files[X] for files in finalized_snapshots(Warehouse(spark, root))) == [b"newer", b"older"]
