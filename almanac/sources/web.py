@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from http.client import IncompleteRead
+from http import HTTPStatus
+from http.client import HTTPResponse, IncompleteRead
+from itertools import chain
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -22,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from almanac.functions.names import url_host
 from almanac.session import spread
+from almanac.sources.folders import Record, in_batches
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,8 +39,6 @@ MAX_CELL_BYTES = 2**31 - 2**20
 
 _READ_BYTES = 1024 * 1024
 _LANE_LOCKS = 1024
-_BATCH_BYTES = 32 * 1024 * 1024
-_BATCH_ROWS = 10_000
 _TRY = pa.schema(
     {
         "url": pa.string(),
@@ -49,8 +52,27 @@ _TRY = pa.schema(
 )
 
 
-class ExceedsCell(Exception):
-    """A source is too large for Spark. Trying again wouldn't help."""
+class Hopeless(Exception):
+    """Trying a request again wouldn't help."""
+
+
+class ExceedsCell(Hopeless):
+    """A source is too large for one of Spark's cells."""
+
+
+class Answer(NamedTuple):
+    """The body that a source gives for a range of bytes."""
+
+    read: Callable[[int], bytes]
+    """Gives that many bytes, or all that are left."""
+    size: int | None = None
+    """Of the whole file if the body is the range, or none if it is the whole file."""
+    version: str | None = None
+    """Changes whenever the file does."""
+
+
+RangeOpener = Callable[[Mapping[str, Any], int, float], AbstractContextManager[Answer]]
+"""Like an ``Opener``, for a request with a ``first_byte`` and a ``last_byte``."""
 
 
 @dataclass(frozen=True)
@@ -78,12 +100,9 @@ class UrlOpener:
     schemes: tuple[str, ...] = ("http", "https")
 
     def __call__(self, request: Mapping[str, Any], attempt: int, timeout: float) -> bytes:
-        prepared = Request(request["url"] or "", headers=dict(request.get("headers") or ()))
-        if prepared.type not in self.schemes:
-            raise ValueError(f"unsupported URL scheme: {prepared.type}")
         deadline = time.monotonic() + timeout
         body = bytearray()
-        with urlopen(prepared, timeout=timeout) as response:
+        with urlopen(_prepare(request, self.schemes), timeout=timeout) as response:
             promised = int(response.headers.get("Content-Length", 0))
             while chunk := response.read1(_READ_BYTES):
                 body += chunk
@@ -96,22 +115,90 @@ class UrlOpener:
         return bytes(body)
 
 
+@dataclass(frozen=True)
+class UrlRangeOpener:
+    """Like ``UrlOpener``, for a range of a file of any size. The time limit applies to each part that is read.
+
+    Ranges are trusted only from a source that names the file's size and version. Any other is asked for the whole file.
+    """
+
+    schemes: tuple[str, ...] = ("http", "https")
+
+    @contextmanager
+    def __call__(self, request: Mapping[str, Any], attempt: int, timeout: float) -> Iterator[Answer]:
+        first_byte = request["first_byte"]
+        ranged = _prepare(request, self.schemes, Range=f"bytes={first_byte}-{request['last_byte']}")
+        try:
+            response = urlopen(ranged, timeout=timeout)
+        except HTTPError as error:
+            # An empty file has no range to give.
+            if error.code != HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE:
+                raise
+        else:
+            with response:
+                if response.status != HTTPStatus.PARTIAL_CONTENT:
+                    yield Answer(_reader(response, timeout))
+                    return
+                served = re.fullmatch(rf"bytes {first_byte}-\d+/(\d+)", response.headers.get("Content-Range", ""))
+                tag = response.headers.get("ETag", "")
+                if served and (version := tag if tag.startswith('"') else response.headers.get("Last-Modified")):
+                    yield Answer(_reader(response, timeout), int(served[1]), version)
+                    return
+        with urlopen(_prepare(request, self.schemes), timeout=timeout) as response:
+            yield Answer(_reader(response, timeout))
+
+
+def _prepare(request: Mapping[str, Any], schemes: tuple[str, ...], **headers: str) -> Request:
+    prepared = Request(request["url"] or "", headers={**dict(request.get("headers") or ()), **headers})
+    if prepared.type not in schemes:
+        raise ValueError(f"unsupported URL scheme: {prepared.type}")
+    return prepared
+
+
+def _reader(response: HTTPResponse, timeout: float) -> Callable[[int], bytes]:
+    outstanding = int(response.headers.get("Content-Length", 0))
+
+    def read(n_bytes: int) -> bytes:
+        nonlocal outstanding
+        deadline, body = time.monotonic() + timeout, bytearray()
+        while len(body) < n_bytes and (chunk := response.read1(min(_READ_BYTES, n_bytes - len(body)))):
+            body += chunk
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"not complete after {timeout} seconds")
+        outstanding -= len(body)
+        if len(body) < n_bytes and outstanding > 0:
+            raise IncompleteRead(body, outstanding)
+        return bytes(body)
+
+    return read
+
+
 def download(requests: DataFrame, opener: Opener = UrlOpener(), policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Try each row's ``url`` until it succeeds or the tries run out. Returns one row per try.
 
     Requests go out whenever the result is computed, so save the result rather than using it twice.
     """
-    # A host's URLs are dealt into lanes. Each lane goes to one task, which makes one of its requests at a time.
-    lane = F.xxhash64(url_host(), F.pmod(F.xxhash64("url"), policy.host_connections))
-    dealt = spread(requests.withColumn("_lane", lane), "_lane").sortWithinPartitions(F.xxhash64("url"))
-    tries = dealt.mapInArrow(partial(_download_batches, opener, policy), from_arrow_schema(_TRY))
+    tries = in_host_lanes(requests, partial(try_request, opener, policy), _TRY, policy)
     return tries.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
 
 
+def in_host_lanes(
+    requests: DataFrame, action: Callable[[Record], list[Record]], schema: pa.Schema, policy: FetchPolicy, *keys: str
+) -> DataFrame:
+    """The records that an action returns for each request, within the policy's limits on simultaneous requests.
+
+    ``keys`` tell apart the requests for one ``url``, so that they can be made side by side.
+    """
+    # A host's requests are dealt into lanes. Each lane goes to one task, which makes one of its requests at a time.
+    lane = F.xxhash64(url_host(), F.pmod(F.xxhash64("url", *keys), policy.host_connections))
+    dealt = spread(requests.withColumn("_lane", lane), "_lane").sortWithinPartitions(F.xxhash64("url", *keys))
+    return dealt.mapInArrow(partial(_work_off_lanes, action, schema, policy), from_arrow_schema(schema))
+
+
 def try_request(
     opener: Opener, policy: FetchPolicy, request: Mapping[str, Any], sleep: Callable[[float], None] = time.sleep
 ) -> list[dict[str, Any]]:
-    """All tries for one request. Every failure but ``ExceedsCell`` is retried, and an empty body is a success."""
+    """All tries for one request. A failure is retried unless it is ``Hopeless``, and an empty body is a success."""
     tries = []
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
@@ -122,32 +209,24 @@ def try_request(
             record.update(content=opener(request, attempt, policy.timeout_seconds), http_status=200)
         except Exception as error:
             record.update(error=str(error), http_status=error.code if isinstance(error, HTTPError) else None)
-            is_last = isinstance(error, ExceedsCell)
+            is_last = isinstance(error, Hopeless)
         tries.append({**record, "elapsed_ms": int((time.monotonic() - started) * 1000)})
         if is_last:
             break
     return tries
 
 
-def _download_batches(
-    opener: Opener, policy: FetchPolicy, batches: Iterator[pa.RecordBatch]
+def _work_off_lanes(
+    action: Callable[[Record], list[Record]], schema: pa.Schema, policy: FetchPolicy, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     locks = [Lock() for _ in range(_LANE_LOCKS)]
 
-    def in_turn(request: Mapping[str, Any]) -> list[dict[str, Any]]:
+    def in_turn(request: Record) -> list[Record]:
         with locks[request["_lane"] % _LANE_LOCKS]:
-            return try_request(opener, policy, request)
+            return action(request)
 
     requests = (request for batch in batches for request in batch.to_pylist())
-    records, n_bytes = [], 0
-    for tries in _side_by_side(in_turn, requests, policy.connections):
-        records += tries
-        n_bytes += len(tries[-1].get("content", b""))
-        if n_bytes >= _BATCH_BYTES or len(records) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(records, _TRY)
-            records, n_bytes = [], 0
-    if records:
-        yield pa.RecordBatch.from_pylist(records, _TRY)
+    return in_batches(chain.from_iterable(_side_by_side(in_turn, requests, policy.connections)), schema)
 
 
 def _side_by_side(action: Callable[[Any], Any], items: Iterable[Any], limit: int) -> Iterator[Any]:
