@@ -1,25 +1,35 @@
-"""Continuing the archive of releases from the download log."""
+"""Continuing the archive of releases from the download log.
+
+The job remembers a narrow row for every download that it has seen. A run reads the bytes of the new ones only, and then
+redoes just the series that they touch, from the earliest run date that they touch, however long ago that is. Of a
+series' weekly files most repeat the one before and can add nothing. The others are parsed, each distinct file once.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almanac.functions.digests import content_id
 from almanac.functions.labels import first_label
-from almanac.operators.payloads import resolve_payloads
-from almanac.scaling.ordering import last_per
+from almanac.functions.series_text import file_text, header_series_id
+from almanac.operators.payloads import IS_TRY, pruned_to, with_logged_content
+from almanac.scaling.joins import join_files, likely_matches, splittable
+from almanac.scaling.ordering import first_per, last_per
 from almanac.schemas import FETCH
 from almanac.series.archive import SERIES_MONTH, dated_rows
 from almanac.series.reading import parse_files
+from almanac.session import checkpoint, concurrently
 from almanac.sources.ledger import SERIES_HISTORY, current_table
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
-# Each status has a folder of its own. 'malformed' and 'bad_file' are the quarantine.
-LOGGED_LINES = Table(
-    "logged_lines",
-    """dataset_name string, asset_name string, run_date date, fetched_at timestamp, download_id bigint, line_no bigint,
-    status string, series_id string, obs_date date, value decimal(18,4), corrupt_record string""",
-    partition_by=("status",),
+_DOWNLOAD = "download_id bigint, dataset_name string, asset_name string, run_date date, content_id binary"
+_DESCRIBED = f"{_DOWNLOAD}, attempt int, fetched_at timestamp, series_id string"
+# The downloads that a run has taken on, and those whose run has got to its end.
+NEW_DOWNLOADS = Table("downloads_to_archive", _DESCRIBED)
+ARCHIVED_DOWNLOADS = Table("archived_downloads", _DESCRIBED)
+QUARANTINED_LINES = Table(
+    "archive_quarantine", f"{_DOWNLOAD}, line_no bigint, status string, corrupt_record string", key=("download_id",)
 )
 HISTORY_ADDITIONS = Table(
     "history_additions",
@@ -29,6 +39,8 @@ HISTORY_ADDITIONS = Table(
 
 ADDITION_KINDS = {"new": "before IS NULL", "withdrawn": "value IS NULL"}
 _RELEASE = [*SERIES_MONTH, "released_on"]
+_SERIES_RUN = ["series_id", "run_date"]
+_FAULT = ["content_id", "line_no", "status", "corrupt_record"]
 
 
 def history_additions(history: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,17 +67,84 @@ def history_additions(history: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def extend_series_history(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
-    """Append the additions of all runs to ``series_history`` in one write, and return them."""
-    history = warehouse.read_before_run(SERIES_HISTORY)
-    files = resolve_payloads(downloads).where("NOT failed").select(*FETCH, "fetched_at", "download_id", "content")
-    lines = warehouse.replace(LOGGED_LINES, parse_files(files).where("status <> 'header'"))
-    last_id = history.select(F.coalesce(F.max("obs_id"), F.lit(0))).first()[0]
-    additions = history_additions(history, lines).withColumn("obs_id", F.monotonically_increasing_id() + last_id + 1)
-    additions = warehouse.write(HISTORY_ADDITIONS, additions)
-    warehouse.write(SERIES_HISTORY, additions.withColumn("corrupt_record", F.lit(None)))
+    """Append what the downloads that are new to the archive add to ``series_history`` in one write, and return that."""
+    seen, history = map(warehouse.read_before_run, (ARCHIVED_DOWNLOADS, SERIES_HISTORY))
+    if (new := warehouse.written(NEW_DOWNLOADS)) is None:
+        unseen = checkpoint(downloads.select("download_id", "run_date").join(seen, "download_id", "left_anti").distinct())
+        if unseen.isEmpty():
+            return warehouse.no_rows(HISTORY_ADDITIONS).drop("obs_id", "obs_date")
+        log = pruned_to(downloads, unseen, "download_id", "download_id")
+        described = join_files(log, unseen.select("download_id"), ["download_id"], _described)
+        new = warehouse.write(NEW_DOWNLOADS, described.distinct())
+
+    payloads = checkpoint(_affected_payloads(seen, new))
+    history = likely_matches(history, payloads, ["series_id"])
+    telling = checkpoint(_without_repeats(payloads, history))
+    files = checkpoint(first_per(telling, ["content_id"], "download_id").select("download_id", "run_date", "content_id"))
+    files = with_logged_content(files, pruned_to(downloads, files, "download_id", "download_id"))
+    lines = checkpoint(parse_files(files.select("content_id", "content")).where("status <> 'header'").drop("series_id"))
+
+    def append() -> DataFrame:
+        last_id = warehouse.read_before_run(SERIES_HISTORY).select(F.coalesce(F.max("obs_id"), F.lit(0))).first()[0]
+        additions = history_additions(history, lines.join(telling, "content_id"))
+        numbered = additions.withColumn("obs_id", F.monotonically_increasing_id() + last_id + 1)
+        # Named so, what a stopped run had worked out isn't used if another has extended the archive since.
+        additions = warehouse.write(HISTORY_ADDITIONS, numbered, step=f"after{last_id}")
+        warehouse.write(SERIES_HISTORY, additions.withColumn("corrupt_record", F.lit(None)))
+        return additions
+
+    def quarantine() -> None:
+        arrived = payloads.join(new, "download_id", "left_semi")
+        known = likely_matches(warehouse.read_before_run(QUARANTINED_LINES), arrived, ["content_id"]).select(*_FAULT)
+        faults = lines.where("status <> 'ok'").select(*_FAULT).union(known).distinct()
+        warehouse.write(QUARANTINED_LINES, arrived.join(faults, "content_id"))
+
+    additions, _ = concurrently(warehouse.spark, append, quarantine)
+    warehouse.write(ARCHIVED_DOWNLOADS, new)
     return additions.drop("obs_id", "obs_date")
 
 
+def _described(downloads: DataFrame) -> DataFrame:
+    """Replace ``content`` by its id and series. Both are null for a row that can't be a payload."""
+    tries = downloads.withColumn("content", F.expr(f"CASE WHEN {IS_TRY} THEN content END"))
+    return (
+        tries.withColumns({"content_id": content_id("content"), "text": file_text()})
+        .withColumn("series_id", header_series_id("text"))
+        .select(*NEW_DOWNLOADS.struct.names)
+    )
+
+
+def _affected_payloads(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """The payloads that have to be compared with the archive again.
+
+    A new success concerns the series of every success of its asset and run, since it may take the place of one.
+    """
+    successes = seen.union(new).where("content_id IS NOT NULL")
+    touched = successes.join(new.where("content_id IS NOT NULL"), FETCH, "left_semi")
+    since = touched.groupBy("series_id").agg(F.min("run_date").alias("since"))
+    later = successes.join(splittable(since), "series_id").where("run_date >= since")
+    contenders = successes.join(later.select(*FETCH).union(touched.select(*FETCH)), FETCH, "left_semi")
+    payloads = first_per(contenders, FETCH, "attempt", "download_id").join(splittable(since), "series_id", "left")
+    return payloads.where("series_id IS NULL OR run_date >= since").drop("since")
+
+
+def _without_repeats(payloads: DataFrame, history: DataFrame) -> DataFrame:
+    """Drop the dates on which a series brings nothing but the one file of its date before, which is then still in force.
+
+    That is certain only if the archive has no later release of the series. The window has one row per run date.
+    """
+    of_series = Window.partitionBy("series_id").orderBy("run_date")
+    repeats = (
+        payloads.groupBy(*_SERIES_RUN)
+        .agg(F.expr("CASE WHEN min(content_id) = max(content_id) THEN min(content_id) END AS only_file"))
+        .withColumns({f"last_{name}": F.lag(name).over(of_series) for name in ("only_file", "run_date")})
+        .join(history.groupBy("series_id").agg(F.max("released_on").alias("last_release")), "series_id", "left")
+        .where("only_file = last_only_file AND (last_release > last_run_date) IS NOT TRUE")
+    )
+    kept = payloads.join(repeats, _SERIES_RUN, "left_anti")
+    return last_per(kept, [*_SERIES_RUN, "content_id"], "fetched_at", "download_id")
+
+
 @with_own_run_ids
 def extend_series_history_job(
     spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
@@ -73,7 +152,7 @@ def extend_series_history_job(
     """Continue the archive from the download log, so that the series reports on the same root stay current.
 
     One row per value that a run gave for the first time, restated or withdrew. Earlier archive rows never change, and a
-    month that a file lacks stays as it is. Malformed lines and bad files are kept in the table logged_lines.
+    month that a file lacks stays as it is. Malformed lines and bad files are kept in the table archive_quarantine.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "series_history")
     return extend_series_history(warehouse, current_table(spark, data_dir, root, "downloads"))

@@ -4,11 +4,12 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from almanac.series.archive import series_as_of_job
 from almanac.series.comparing import CLEARED_DATASETS, HELD_PAYLOADS, screen_payloads_job
-from almanac.series.extending import LOGGED_LINES, extend_series_history_job
+from almanac.series.extending import QUARANTINED_LINES, extend_series_history_job
 from almanac.series.loading import (
     MERGE_QUARANTINE,
     load_series_files,
@@ -23,7 +24,9 @@ from almanac.sources.inputs import read_table
 from almanac.sources.ledger import current_table
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
+    arrow_table,
     assert_same_rows,
+    corrupt_content,
     dataset,
     download,
     files_under,
@@ -130,4 +133,29 @@ def test_the_archive_is_continued_once_and_the_reports_read_it(spark, root, tmp_
     ids = rows_of(current_table(spark, data_dir, root, "series_history"), "obs_id")
     assert ids[0] == (7,) and len(set(ids)) == len(ids) == 5
     assert rows_of(series_as_of_job(spark, data_dir, root, friday(1)), "value") == [(2,), (5,)]
-    assert rows_of(Warehouse(spark, root).read(LOGGED_LINES).where("status <> 'ok'"), "corrupt_record") == [("bad",)]
+    assert rows_of(Warehouse(spark, root).read(QUARANTINED_LINES), "corrupt_record") == [("bad",)]
+
+
+def test_the_archive_reads_only_new_downloads_and_redoes_the_series_of_a_late_one(spark, root, tmp_path):
+    log = tmp_path / "in" / "downloads.parquet"
+    log.mkdir(parents=True)
+
+    def added_after(**files):
+        for name, rows in files.items():
+            pq.write_table(arrow_table("downloads", rows), log / f"{name}.parquet")
+        added = extend_series_history_job(spark, str(log.parent), root)
+        return rows_of(added, "series_id", "released_on", "value", "old_value")
+
+    def weekly(series_id, value, weeks, **changes):
+        content = f"DATE,{series_id}\n2020-01-01,{value}\nbad\n".encode()
+        return [download("a", series_id, content, week, **changes) for week in weeks]
+
+    first = added_after(quiet=weekly("Q", 1, [0, 1]), busy=weekly("B", 1, [0, 1, 60], attempt=2))
+    assert first == [("B", friday(0), 1, None), ("Q", friday(0), 1, None)]
+    corrupt_content(log / "quiet.parquet")
+    assert added_after(late=weekly("B", 2, [1])) == [("B", friday(1), 2, 1), ("B", friday(60), 1, 2)]
+    for name in ("busy", "late"):
+        corrupt_content(log / f"{name}.parquet")
+    assert added_after() == []
+    assert added_after(newest=weekly("Q", 1, [2]) + weekly("Q", 3, [3])) == [("Q", friday(3), 3, 1)]
+    assert rows_of(Warehouse(spark, root).read(QUARANTINED_LINES), "corrupt_record") == [("bad",)] * 8
