@@ -18,8 +18,6 @@ from almanac.functions.series_text import (
 )
 from almanac.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_week
 from almanac.operators.payloads import with_logged_content
-from almanac.scaling.joins import splittable
-from almanac.scaling.ordering import first_per, last_per
 from almanac.schemas import ASSET
 from almanac.session import checkpoint, concurrently
 from almanac.sources.ledger import current_stream
@@ -29,11 +27,10 @@ from almanac.streaming.batches import in_weeks_of, start_stream, touched_by
 
 MAX_DELAY_SECONDS = 7 * SECONDS_PER_DAY
 
-_TRY = "dataset_name string, asset_name string, download_id bigint, fetched_at timestamp, etag string, size bigint"
-# An asset's newest success and the failures after it. A late success may land between those failures,
-# so they are kept as rows and not as a count.
-RECENT_TRIES = Table("recent_tries", _TRY, key=tuple(ASSET))
-ASSET_INDEX = Table("asset_index", f"{_TRY}, failures_since bigint", key=tuple(ASSET))
+_TRY = "dataset_name string, asset_name string, download_id bigint, fetched_at timestamp"
+# A late success may land between two failures, so they are kept as rows and not as a count.
+FAILED_TRIES = Table("failed_tries", f"{_TRY}, week date", partition_by=("week",))
+ASSET_INDEX = Table("asset_index", f"{_TRY}, etag string, size bigint, failures_since bigint", key=tuple(ASSET))
 
 ERROR_RATES = Table(
     "fetch_error_rates",
@@ -48,9 +45,6 @@ LATE_TRIES = Table(
 )
 COUNTED_TRIES = Table("counted_tries", "download_id bigint, week date", partition_by=("week",))
 
-CURRENT_SNAPSHOTS = Table(
-    "current_snapshots", "series_id string, fetched_at timestamp, download_id bigint", key=("series_id",)
-)
 CURRENT_SERIES = Table(
     "current_series", "series_id string, obs_date date, value decimal(18,4), download_id bigint", key=("series_id",)
 )
@@ -60,27 +54,43 @@ UNUSABLE_SNAPSHOTS = Table(
 
 
 def stream_object_index(warehouse: Warehouse, downloads: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep ``asset_index`` current. Rows count by when they were fetched, whenever they arrive."""
-    tries = with_etag(downloads).select(*RECENT_TRIES.struct.names)
-    return start_stream(warehouse, ASSET_INDEX.name, tries, _index_tries, interval)
+    """Keep ``asset_index`` current. Rows count by when they were fetched, whenever they arrive.
+
+    A batch holds the new failures and, from Spark's state, each concerned asset's newest success. Of the saved failures
+    it reads only the weeks in which those assets have failed since.
+    """
+    assets = with_etag(downloads).groupBy(*ASSET).agg(
+        F.expr("max(struct(fetched_at, download_id, etag, size)) FILTER (WHERE etag IS NOT NULL) AS success"),
+        F.expr("min(fetched_at) FILTER (WHERE etag IS NULL) AS first_failure"),
+        F.expr("max(fetched_at) FILTER (WHERE etag IS NULL) AS last_failure"),
+    )
+    failures = downloads.where("content IS NULL").withColumn("week", utc_week("fetched_at"))
+    updates = failures.select(*FAILED_TRIES.struct.names).unionByName(assets, allowMissingColumns=True)
+    return start_stream(warehouse, ASSET_INDEX.name, updates, _index_tries, interval, "update")
 
 
 def _index_tries(warehouse: Warehouse, batch: DataFrame) -> None:
     batch = checkpoint(batch)
-    tries = batch.unionByName(warehouse.read_before_run(RECENT_TRIES, touched_by(batch, ASSET)))
-    successes = tries.where("etag IS NOT NULL").select(*ASSET, "fetched_at", "download_id")
-    moment = "struct(fetched_at, download_id)"
-    newest = last_per(successes, ASSET, "fetched_at", "download_id").selectExpr(*ASSET, f"{moment} AS newest")
-    recent = tries.join(splittable(newest), ASSET, "left").where(f"newest IS NULL OR {moment} >= newest")
-    index = (
-        warehouse.write(RECENT_TRIES, recent.drop("newest").distinct())
+    assets = batch.where("week IS NULL").select(*ASSET, "success", "first_failure", "last_failure")
+    failures = arrived = batch.where("week IS NOT NULL").select(*FAILED_TRIES.struct.names)
+    if warehouse.has_writes(FAILED_TRIES):
+        failing = assets.withColumn("since", F.greatest("success.fetched_at", "first_failure"))
+        failing = failing.where("since <= last_failure")
+        in_weeks = F.col("week").between(*failing.agg(utc_week(F.min("since")), utc_week(F.max("last_failure"))).first())
+        earlier = warehouse.read_before_run(FAILED_TRIES, touched_by(failing, ASSET))
+        failures = arrived.unionByName(earlier.where(in_weeks))
+    counts = (
+        failures.join(assets, ASSET)
+        .where("success IS NULL OR (fetched_at, download_id) > (success.fetched_at, success.download_id)")
         .groupBy(*ASSET)
-        .agg(
-            F.expr("max(struct(download_id, fetched_at, etag, size)) FILTER (WHERE etag IS NOT NULL) AS success"),
-            F.expr("count_if(etag IS NULL) AS failures_since"),
-        )
+        .agg(F.count_distinct("download_id").alias("failures_since"))
+    )
+    index = assets.select(*ASSET, "success.*").join(counts, ASSET, "left").fillna({"failures_since": 0})
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(FAILED_TRIES, arrived.hint("rebalance", "week")),
+        lambda: warehouse.write(ASSET_INDEX, index),
     )
-    warehouse.write(ASSET_INDEX, index.select(*ASSET, "success.*", "failures_since"))
 
 
 def stream_fetch_error_rates(warehouse: Warehouse, downloads: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -125,36 +135,39 @@ def _count_tries(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def stream_series_table(warehouse: Warehouse, downloads: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep ``current_series`` current. Only a series' newest usable snapshot is parsed in full."""
+    """Keep ``current_series`` current. Only a series' newest usable snapshot is parsed in full.
+
+    A batch holds the new snapshots and, from Spark's state, which snapshot is now the newest of each concerned series.
+    So it reads no table, and no bytes are shuffled to find out.
+    """
     snapshots = downloads.where("content IS NOT NULL").select("download_id", "fetched_at", "content")
-    return start_stream(warehouse, CURRENT_SERIES.name, snapshots, _replace_series, interval)
+    # An unusable snapshot is a group of its own.
+    chosen = (
+        _screened(snapshots)
+        .groupBy("series_id", "reason", F.expr("CASE WHEN reason IS NOT NULL THEN download_id END"))
+        .agg(F.expr("max(struct(fetched_at, download_id)) AS newest"))
+        .select("newest.download_id", "series_id", "reason")
+    )
+    updates = snapshots.unionByName(chosen, allowMissingColumns=True)
+    return start_stream(warehouse, CURRENT_SERIES.name, updates, _replace_series, interval, "update")
 
 
 def _replace_series(warehouse: Warehouse, batch: DataFrame) -> None:
-    screened = checkpoint(_screened(batch))
-    usable = screened.where("reason IS NULL").select(*CURRENT_SNAPSHOTS.struct.names)
-    held = warehouse.read_before_run(CURRENT_SNAPSHOTS, touched_by(usable, ["series_id"]))
-    contenders = usable.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
-    newer = last_per(contenders, ["series_id"], "fetched_at", "download_id", "is_held").where("NOT is_held")
-    files = with_logged_content(warehouse.write(CURRENT_SNAPSHOTS, newer), batch)
-    unusable = first_per(screened.where("reason IS NOT NULL"), ["download_id"], "download_id")
+    chosen = checkpoint(batch.where("content IS NULL").select("download_id", "series_id", "reason"))
+    # A series whose newest snapshot came with an earlier batch finds no bytes here, and stays as it is.
+    files = checkpoint(with_logged_content(chosen, batch.where("content IS NOT NULL")))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.write(CURRENT_SERIES, _observations(files)),
-        lambda: warehouse.write(UNUSABLE_SNAPSHOTS, unusable),
+        lambda: warehouse.write(CURRENT_SERIES, _observations(files.where("reason IS NULL"))),
+        lambda: warehouse.write(UNUSABLE_SNAPSHOTS, files.where("reason IS NOT NULL")),
     )
 
 
 def _screened(snapshots: DataFrame) -> DataFrame:
-    """Add each snapshot's ``series_id`` and the ``reason`` why it is unusable. Only those that are keep their bytes."""
+    """Add each snapshot's ``series_id`` and the ``reason`` why it is unusable."""
     reason = F.when(F.col("series_id").isNull(), "bad_file").when(~has_observation(F.col("text")), "no_rows")
-    return (
-        snapshots.withColumn("text", file_text())
-        .withColumn("series_id", header_series_id("text"))
-        .withColumn("reason", reason)
-        .withColumn("content", F.expr("CASE WHEN reason IS NOT NULL THEN content END"))
-        .drop("text")
-    )
+    named = snapshots.withColumn("text", file_text()).withColumn("series_id", header_series_id("text"))
+    return named.withColumn("reason", reason)
 
 
 def _observations(files: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ Neither stream has a watermark. A poll may arrive any time late and must still c
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from almanac.functions.labels import first_label
 from almanac.functions.times import RUN_LIMIT, utc_week
 from almanac.operators.jobs import IS_TERMINAL, deciding_poll, job_counts
+from almanac.scaling.joins import splittable
 from almanac.session import checkpoint, concurrently
+from almanac.sources.commit_feed import stream_commits
 from almanac.sources.ledger import current_stream, current_table
 from almanac.sources.warehouse import Table, Warehouse
 from almanac.streaming.batches import in_weeks_of, start_stream, touched_by
 
-JOB_STATES = Table("job_states", "job_id string, state string, ended_at timestamp", key=("job_id",))
+# All jobs of a revision are filed under one week, that in which the first to be followed had started.
+FOLLOWED_JOBS = Table("followed_jobs", "job_id string, revision_id string, week date")
+JOB_STATES = Table(
+    "job_states", f"{FOLLOWED_JOBS.schema}, state string, ended_at timestamp", key=("job_id",), partition_by=("week",)
+)
 REVISION_PROGRESS = Table(
     "revision_progress",
     "revision_id string, n_jobs bigint, n_completed bigint, n_failed bigint, status string, decided_at timestamp",
@@ -40,32 +44,42 @@ _NOT_IN_TIME = "ended_at IS NULL OR ended_at > deadline"
 def stream_revision_progress(
     warehouse: Warehouse, events: DataFrame, jobs: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``job_states`` and ``revision_progress`` current. Spark's state is one poll per decided job."""
-    # Jobs may have been planned since the stream last ran, and need not ever be polled.
-    progress = _progress(jobs, warehouse.read(JOB_STATES))
-    known = warehouse.read(REVISION_PROGRESS)
-    if not (unknown := checkpoint(progress.join(known, ["revision_id", "n_jobs"], "left_anti"))).isEmpty():
-        warehouse.write(REVISION_PROGRESS, unknown)
-    endings = (
+    """Keep ``job_states`` and ``revision_progress`` current.
+
+    ``jobs`` is read once, and those not yet followed join the stream, since a job need not ever be polled. Spark's state
+    then holds each job's revision and deciding poll, and a batch reads only the weeks of the revisions it concerns.
+    """
+    _follow_new_jobs(warehouse, jobs)
+    states = (
         events.where(IS_TERMINAL)
+        .unionByName(stream_commits(warehouse, FOLLOWED_JOBS), allowMissingColumns=True)
         .groupBy("job_id")
-        .agg(deciding_poll().alias("poll"))
-        .selectExpr("job_id", "poll.state", "poll.observed_at AS ended_at")
+        .agg(F.max("revision_id").alias("revision_id"), F.max("week").alias("week"), deciding_poll().alias("poll"))
+        .selectExpr("job_id", "revision_id", "week", "poll.state", "poll.observed_at AS ended_at")
     )
-    return start_stream(warehouse, REVISION_PROGRESS.name, endings, partial(_update_progress, jobs), interval, "update")
+    return start_stream(warehouse, REVISION_PROGRESS.name, states, _update_progress, interval, "update")
+
+
+def _follow_new_jobs(warehouse: Warehouse, jobs: DataFrame) -> None:
+    followed = warehouse.read(FOLLOWED_JOBS)
+    new = checkpoint(jobs.select("job_id", "revision_id", "started_at").join(followed, "job_id", "left_anti"))
+    if not new.isEmpty():
+        siblings = new.unionByName(followed.transform(touched_by(new, ["revision_id"])), allowMissingColumns=True)
+        week = F.coalesce(F.min("week"), utc_week(F.min("started_at"))).alias("week")
+        filed = new.join(splittable(siblings.groupBy("revision_id").agg(week)), "revision_id")
+        warehouse.write(FOLLOWED_JOBS, filed, step=f"after{warehouse.version(FOLLOWED_JOBS)}")
 
 
-def _update_progress(jobs: DataFrame, warehouse: Warehouse, batch: DataFrame) -> None:
-    decided = jobs.transform(touched_by(warehouse.write(JOB_STATES, checkpoint(batch)), ["job_id"]))
-    affected = checkpoint(jobs.select("job_id", "revision_id").transform(touched_by(decided, ["revision_id"])))
-    states = warehouse.read(JOB_STATES, touched_by(affected, ["job_id"]))
-    warehouse.write(REVISION_PROGRESS, _progress(affected, states))
+def _update_progress(warehouse: Warehouse, batch: DataFrame) -> None:
+    changed = checkpoint(batch).where("revision_id IS NOT NULL").fillna({"state": "PENDING"})
+    warehouse.write(JOB_STATES, changed.hint("rebalance", "week"))
+    touched, in_weeks = touched_by(changed, ["revision_id"]), in_weeks_of(changed)
+    warehouse.write(REVISION_PROGRESS, _progress(warehouse.read(JOB_STATES, lambda rows: touched(rows.where(in_weeks)))))
 
 
-def _progress(jobs: DataFrame, states: DataFrame) -> DataFrame:
+def _progress(states: DataFrame) -> DataFrame:
     return (
-        jobs.join(states, "job_id", "left")
-        .groupBy("revision_id")
+        states.groupBy("revision_id")
         .agg(
             *job_counts(),
             F.expr("min(ended_at) FILTER (WHERE state = 'ERROR') AS first_failure_at"),

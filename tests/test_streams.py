@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from queue import Queue
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,22 +10,26 @@ from pyspark.sql import DataFrameReader
 
 from almanac.cli import find_jobs
 from almanac.schemas import SCHEMAS
+from almanac.sources.commit_feed import stream_commits
 from almanac.sources.inputs import read_stream
-from almanac.sources.ledger import CHANGE_SETS
+from almanac.sources.ledger import CHANGE_SETS, DOWNLOADS
 from almanac.sources.warehouse import Warehouse
 from almanac.statements import load_statements
+from almanac.streaming.batches import start_stream
 from almanac.streaming.downloads import (
     ASSET_INDEX,
     COUNTED_TRIES,
+    CURRENT_SERIES,
     ERROR_RATES,
+    FAILED_TRIES,
     LATE_TRIES,
     UNUSABLE_SNAPSHOTS,
     stream_fetch_error_rates_job,
     stream_object_index,
     stream_series_table_job,
 )
-from almanac.streaming.imports import POLLS, STALLED_JOBS, stream_stalled_jobs_job
-from almanac.streaming.refresh import close_newest_week, refresh_stream, refresh_stream_job
+from almanac.streaming.imports import JOB_STATES, POLLS, STALLED_JOBS, stream_stalled_jobs_job
+from almanac.streaming.refresh import LATE_ARRIVALS, close_newest_week, refresh_stream, refresh_stream_job
 from tests.support import (
     Stopped,
     arrow_table,
@@ -36,22 +41,23 @@ from tests.support import (
     files_under,
     finalized_snapshots,
     frame,
+    import_job,
     product,
     restart_until_done,
     rows_of,
     run_sql,
+    stop_before_committing,
 )
 
-# The streams, and whether each needs the download log in the order it was received.
-STREAMS = {
-    "stream_object_index": False,
-    "stream_series_table": False,
-    "stream_revision_progress": False,
-    "stream_stalled_jobs": False,
-    "stream_publication_watch": False,
-    "stream_fetch_error_rates": False,
-    "refresh_stream": True,
-}
+STREAMS = [
+    "stream_object_index",
+    "stream_series_table",
+    "stream_revision_progress",
+    "stream_stalled_jobs",
+    "stream_publication_watch",
+    "stream_fetch_error_rates",
+    "refresh_stream",
+]
 
 
 def arrive(data_dir, name, table):
@@ -70,7 +76,7 @@ def test_batch_cuts_and_stops_do_not_change_the_result(spark, root, tmp_path, aw
     data_dir = tmp_path / "in"
     for table_name in SCHEMAS:
         table = pq.read_table(f"{awkward_dir}/{table_name}.parquet")
-        if table_name == "downloads" and STREAMS[name]:
+        if (table_name, name) == ("downloads", "refresh_stream"):
             table = table.sort_by("received_at")
         third = table.num_rows // 3 + 1
         for start in range(0, table.num_rows, third):
@@ -82,6 +88,50 @@ def test_batch_cuts_and_stops_do_not_change_the_result(spark, root, tmp_path, aw
     assert_same_rows(result, run_sql(load_statements()[name], awkward_dir))
 
 
+@pytest.mark.parametrize(("order", "files_per_batch"), [([3, 2, 1, 0], 1), ([0, 3, 1, 2], 1), ([1, 3, 2, 0], 2)])
+def test_a_backlog_in_any_order_gives_one_revision_per_changed_week(spark, root, tmp_path, order, files_per_batch):
+    files = [
+        [download("a", "x", b"A")],
+        [download("a", "y", b"Y"), download("a", "x", b"A", week=1)],
+        [download("a", "y", b"YY", week=1)],
+        [download("a", "x", b"BBB", week=3)],
+    ]
+    arrive(tmp_path, "dataset_catalog", arrow_table("dataset_catalog", [dataset("a")]))
+    arrive(tmp_path, "products", arrow_table("products", [product()]))
+    for number in order:
+        arrive(tmp_path, "downloads", arrow_table("downloads", files[number]))
+    rows = rows_of(refresh_stream_job(spark, str(tmp_path), root, files_per_batch, close_week=True))
+    assert [(row[1].day, *row[2:6]) for row in rows] == [(1, 1, 2, 2, 2), (8, 2, 1, 2, 3), (22, 3, 1, 2, 5)]
+    assert Warehouse(spark, root).read(CHANGE_SETS).count() == 3
+    assert not Warehouse(spark, root).has_writes(LATE_ARRIVALS)
+
+
+def test_a_write_that_never_completed_is_not_counted_and_its_repeat_is(spark, root, tmp_path):
+    arrive(tmp_path, "downloads", arrow_table("downloads", []))
+    warehouse = Warehouse(spark, f"{root} 50% [é]", "fetch")
+
+    def log(*contents):
+        return warehouse.write(DOWNLOADS, frame(spark, "downloads", [download("a", "x", each) for each in contents]))
+
+    stop_before_committing("downloads", lambda: log(None, None, None))
+    assert stream_fetch_error_rates_job(spark, str(tmp_path), warehouse.root).isEmpty()
+    log(None, b"")
+    rates = stream_fetch_error_rates_job(spark, str(tmp_path), warehouse.root)
+    assert rows_of(rates, "window_start", "n_tries", "n_failed") == [(at(0), 2, 1)]
+
+
+def test_a_running_stream_gets_each_completed_write_as_it_was_written(spark, root):
+    warehouse, seen = Warehouse(spark, root), Queue()
+    log = frame(spark, "downloads", [download("a", "x", b"\xff"), download("a", "x", None, week=1)])
+    stream = stream_commits(warehouse, DOWNLOADS)
+    query = start_stream(warehouse, "copy", stream, lambda _, batch: seen.put(batch.toArrow()), "1 second")
+    try:
+        warehouse.write(DOWNLOADS, log)
+        assert_same_rows(seen.get(timeout=120), log)
+    finally:
+        query.stop()
+
+
 def test_a_week_is_published_once_it_is_complete_with_all_the_dataset_holds(spark, root, tmp_path):
     warehouse = Warehouse(spark, root)
     catalog, products = frame(spark, "dataset_catalog", [dataset("a")]), frame(spark, "products", [product()])
@@ -119,6 +169,7 @@ def test_a_job_that_runs_again_within_a_week_publishes_that_week_once(spark, roo
     assert run_after(download("a", "x", b"XXX", week=1)) == ([first_week, second_week], 1)
     assert run_after(close_week=True) == ([first_week, second_week], 2)
     assert run_after(download("a", "z", b"", week=1)) == ([first_week, second_week, (15, 3, 1, 3, 5)], 2)
+    assert rows_of(Warehouse(spark, root).read(LATE_ARRIVALS), "asset_name") == [("z",)]
 
 
 def test_a_delivery_that_cannot_be_stored_is_not_published_until_it_can(spark, root, tmp_path):
@@ -210,6 +261,38 @@ def test_counting_failures_reads_nothing_of_the_weeks_that_a_batch_does_not_conc
     assert rows_of(rates, "n_tries", "n_failed", "failure_rate") == [(1, 1, 1.0), (2, 1, 0.5)]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "columns", "expected"),
+    [
+        ("stream_object_index", FAILED_TRIES, ["asset_name", "failures_since"], [("0", 1), ("5", 1)]),
+        ("stream_series_table", CURRENT_SERIES, ["series_id"], [("S0",), ("S5",)]),
+        ("stream_revision_progress", JOB_STATES, ["revision_id", "status"], [("0", "ready"), ("5", "ready")]),
+    ],
+)
+def test_a_batch_reads_no_saved_state_of_keys_long_past(spark, root, tmp_path, name, table, columns, expected):
+    def result_after(week):
+        key, file = str(week), f"DATE,S{week}\n2020-01-01,1\n".encode()
+        arriving = {
+            "downloads": [download("a", key, file, week), download("a", key, None, week)],
+            "import_jobs": [{**import_job(key, key), "started_at": at(week)}],
+            "job_events": [{"job_id": key, "seq": 1, "observed_at": at(week), "state": "COMPLETED"}],
+        }
+        for table_name, rows in arriving.items():
+            arrive(tmp_path, table_name, arrow_table(table_name, rows))
+        return find_jobs()[name](spark, str(tmp_path), root)
+
+    result_after(0)
+    saved = {file: file.read_bytes() for file in Path(root, table.name).rglob("*.parquet")}
+    assert saved
+    # Deliberately corrupted while the next batch runs, so that it fails if it opens them.
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    result = result_after(5)
+    for file, content in saved.items():
+        file.write_bytes(content)
+    assert rows_of(result, *columns) == expected
+
+
 def test_rows_that_cannot_be_used_are_set_aside(spark, root, tmp_path):
     late, broken = download("a", "x", None, received_at=at(1, 1)), download("a", "y", b"DATE,A\n")
     arrive(tmp_path, "downloads", arrow_table("downloads", [late, broken] * 2))
