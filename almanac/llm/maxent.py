@@ -1,300 +1,153 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-The softmax is factored by classes, after Goodman, "Classes for Fast Maximum Entropy Training" (2001)::
-
-    P(token | history) = P(class | history) * P(slot | class, history) * P(token | slot)
-
-A class is a run of ``vocabulary`` slots of similar frequency. The first two factors are softmaxes over sums of weight
-rows, which n-gram and skip features of the history pick by their hashes. The third comes from the exact counts.
+The softmax is factored by classes, after Goodman, "Classes for Fast Maximum Entropy Training" (2001), and the classes
+are factored again until single tokens are left. A token's probability is the product of the choices that lead to it in
+``class_tree``, and each of them, the last included, is a ``hashed_softmax`` over n-gram and skip features.
 
 Training mixes parameters, after McDonald et al., "Distributed Training Strategies for the Structured Perceptron"
-(2010). In each step every task descends the gradient over its share of the texts, and Spark averages the updates.
+(2010). In each step every task descends the gradient over its share of the texts, and Spark combines the updates.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from almanac.llm.arrays import bounded_runs, list_array, offsets_of, owners_of, scramble, text_slices
-from almanac.llm.corpus import in_fold, read_documents, text_or_empty
-from almanac.llm.vocabulary import SLICE_BYTES, Vocabulary, count_vocabulary, tokenize
-from almanac.session import checkpoint, task_count
+from almanac.llm.arrays import text_slices
+from almanac.llm.class_tree import ARITY
+from almanac.llm.corpus import in_fold, read_documents, saved, text_or_empty
+from almanac.llm.hashed_softmax import Features, HashedSoftmax
+from almanac.llm.vocabulary import Vocabulary, unpack_ids
+from almanac.session import task_count
 
-_BATCH_TOKENS = 4096
+_SLICE_BYTES = 2 * 2**20
 _ROWS_PER_UPDATE = 256
-_MAX_LOGIT = 40
-_SCORES = "n_tokens long, n_known long, log_counts double, log_rest double, unlisted string"
+_TOKENS_PER_TASK = 2**24
 
 
 @dataclass(frozen=True)
 class Design:
-    """The model's shape and training schedule. They fix its size, whatever the corpus."""
+    """The model's features and training schedule."""
 
-    templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    """How far back each feature looks: a bigram, a trigram, and bigrams that skip one and two tokens."""
-    n_classes: int = 16
-    """Each has as many slots."""
-    hash_bits: int = 15
-    """Each template has a table of this many bits' worth of weight rows."""
-    context_tokens: int = 1024
-    """In a history, tokens less frequent than this many are known by their slots."""
+    features: Features = Features()
     max_listed: int = 2**19
-    """Tasks carry the counts of at most this many tokens. The others are joined."""
-    n_steps: int = 2
-    """The texts are dealt over these, so each is learned from once."""
+    """Tasks carry the ids of at most this many tokens. The others are joined, which gives the same result."""
+    n_steps: int = 4
+    """The texts are dealt over these, so each is learned from once. The tasks' updates are mixed after each."""
     learning_rate: float = 0.6
-
-
-@dataclass(frozen=True)
-class _Tokens:
-    """A slice of texts as the model sees them."""
-
-    distinct: pa.Array
-    places: np.ndarray
-    """Of each distinct token in the vocabulary's list."""
-    indices: np.ndarray
-    offsets: np.ndarray
-    slots: np.ndarray
-    features: np.ndarray
-    """For each token, a hash of its history under each template."""
-
-    @classmethod
-    def of(cls, texts: pa.Array, vocabulary: Vocabulary, design: Design) -> _Tokens:
-        distinct, indices, offsets = tokenize(texts)
-        places, slots = vocabulary.look_up(distinct)
-        names = np.where((places >= 0) & (places < design.context_tokens), places, design.context_tokens + slots)
-
-        # Zeros between the texts stand for the history before a text begins.
-        reach = max(map(max, design.templates))
-        at = np.arange(len(indices)) + reach * owners_of(np.diff(offsets))
-        history = np.zeros(at[-1] + reach + 1, np.uint32)
-        history[at + reach] = scramble(names.astype(np.uint64) + np.uint64(1)).astype(np.uint32)[indices]
-        features = np.empty((len(indices), len(design.templates)), np.uint32)
-        for column, template in enumerate(design.templates):
-            features[:, column] = sum(history[reach - back : -back] * np.uint32(2 * back + 1) for back in template)[at]
-        return cls(distinct, places, indices, offsets, slots.astype(np.int32)[indices], features)
-
-
-@dataclass(frozen=True)
-class _Network:
-    """The softmaxes. Number 0 chooses the class, and number ``1 + c`` the slot within class ``c``."""
-
-    design: Design
-    biases: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def untrained(cls, vocabulary: Vocabulary, design: Design) -> _Network:
-        """Starts as the unigram model."""
-        masses = vocabulary.slot_masses.reshape(design.n_classes, -1) + 1e-12
-        masses = np.vstack([masses.sum(axis=1), masses])
-        biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(design, biases, np.zeros((len(design.templates) << design.hash_bits, design.n_classes), np.float32))
-
-    def _choices(self, features: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the tokens' choices of class and then of slot: the softmaxes, the weight rows by template, and where
-        among the softmaxes' outputs the choices that were made lie.
-        """
-        n_classes, bits = self.design.n_classes, self.design.hash_bits
-        classes, members = np.divmod(slots, n_classes)
-        softmaxes = np.concatenate([np.zeros_like(classes), 1 + classes])
-        hashes = (np.tile(features.T, 2) + softmaxes.astype(np.uint32)) * np.uint32(0x9E3779B1)
-        rows = (hashes >> np.uint32(32 - bits)) + (np.arange(len(hashes)) << bits)[:, None]
-        return softmaxes, rows, np.arange(len(softmaxes)) * n_classes + np.concatenate([classes, members])
-
-    @cached_property
-    def _factors(self) -> np.ndarray:
-        """The weights' exponentials. Scoring multiplies these, and so needs no exponential per token."""
-        limit = _MAX_LOGIT / len(self.design.templates)
-        return np.exp(np.clip(self.weights, -limit, limit))
-
-    def log10_slot_chances(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The log10 probability of each slot, given the features of its history."""
-        priors, parts = np.exp(self.biases), []
-        for first in range(0, len(slots), _BATCH_TOKENS):
-            batch = slice(first, first + _BATCH_TOKENS)
-            softmaxes, rows, chosen = self._choices(features[batch], slots[batch])
-            masses = priors.take(softmaxes, axis=0)
-            for template_rows in rows:
-                masses *= self._factors.take(template_rows, axis=0)
-            parts.append((masses.take(chosen) / _row_sums(masses)).reshape(2, -1).prod(axis=0, dtype=np.float64))
-        return np.log10(np.concatenate(parts))
-
-    def descend(self, tokens: _Tokens, n_uses: np.ndarray) -> None:
-        """One pass of minibatch gradient descent, in place. ``n_uses`` counts how often each row has been used."""
-        order = np.random.default_rng(0).permutation(len(tokens.slots))
-        # Seen as complex numbers the weights are half as many, which halves the work of scattering into them.
-        cells, width = self.weights.view(np.complex64).ravel(), self.design.n_classes // 2
-        columns = np.tile(np.arange(width), 2 * _BATCH_TOKENS)
-        for first in range(0, len(order), _BATCH_TOKENS):
-            batch = order[first : first + _BATCH_TOKENS]
-            softmaxes, rows, chosen = self._choices(tokens.features.take(batch, axis=0), tokens.slots[batch])
-            logits = self.biases.take(softmaxes, axis=0)
-            for template_rows in rows:
-                logits += self.weights.take(template_rows, axis=0)
-            # The gradients stay multiplied by their softmax's total, and the steps are divided by it.
-            gradients = _rough_exp(logits)
-            totals = _row_sums(gradients)
-            gradients.ravel()[chosen] -= totals
-            for template_rows in rows:
-                before = n_uses.take(template_rows)
-                np.add.at(n_uses, template_rows, 1)
-                # A row's step shrinks with use, and with the number of gradients that it takes at once.
-                at_once = (n_uses.take(template_rows) - before).astype(np.float32)
-                steps = -1 / (np.sqrt(before + 16, dtype=np.float32) / self.design.learning_rate + at_once / 2)
-                places = np.repeat(template_rows * width, width)
-                places += columns[: len(places)]
-                np.add.at(cells, places, (gradients * (steps / totals)[:, None]).view(np.complex64).ravel())
-
-
-def _rough_exp(logits: np.ndarray) -> np.ndarray:
-    """Exponentials to within 3% of a common factor, which is close enough for a gradient. ``logits`` is overwritten.
-
-    The power of two is written straight into a float's exponent and mantissa, after Schraudolph, "A Fast, Compact
-    Approximation of the Exponential Function" (1999).
-    """
-    np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
-    logits *= 2**23 / math.log(2)
-    logits += 127 * 2**23
-    return logits.astype(np.int32).view(np.float32)
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """As a product, which for short rows is much faster than ``sum``."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+    min_task_tokens: int = 2**16
+    """A task's update has a fixed size, so there are no more tasks than have this many tokens each."""
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``counts`` is the saved table of all training tokens; the rest has a fixed size."""
+    """A trained model, and the saved ``Vocabulary.encode`` of the corpus that it was given."""
 
-    counts: DataFrame
     vocabulary: Vocabulary
-    network: _Network
+    softmax: HashedSoftmax
+    corpus: DataFrame
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, n_tokens, n_known, base_score, score)`` for each row.
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
+        """``(doc_id, n_tokens, n_known, base_score, score)`` for each row, by default of the model's own corpus.
 
         ``score`` is the model's log10 probability of the whole text, ``base_score`` that under add-one unigrams, and
-        ``n_known`` counts tokens that occurred in training. A null or empty text is just the end token. Each row is
-        scored on its own, so ids may be null or repeated. No rows give no rows, and other columns are ignored.
+        ``n_known`` counts tokens that occurred in training. All others are one unknown token. A null or empty text is
+        just the end token. Each row is scored on its own, so ids may be null or repeated. No rows give no rows, and
+        other columns are ignored.
         """
-        vocabulary, network = self.vocabulary, self.network
-
-        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for run in bounded_runs(np.asarray(pc.binary_length(batch["text"])), 2 * SLICE_BYTES):
-                    yield _score_with_listed_counts(batch[run], vocabulary, network)
-
-        texts = docs.select("doc_id", text_or_empty().alias("text"))
-        schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
-        partial = checkpoint(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
-        # The frequent tokens are listed, so this join is of rare ones.
-        rare = (
-            partial.where(F.col("unlisted") != "")
-            .select("row", F.explode(F.split("unlisted", " ")).alias("token"))
-            .join(self.counts, "token")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
-        )
-        log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
+        vocabulary, softmax, id_type = self.vocabulary, self.softmax, self.vocabulary.id_type
+
+        @F.arrow_udf("double")
+        def score(texts: pa.Array) -> pa.Array:
+            sums = []
+            for some in text_slices(texts, _SLICE_BYTES):
+                ids, offsets = unpack_ids(some, id_type)
+                sums.append(np.add.reduceat(softmax.log10_chances(softmax.tokens(ids, offsets)), offsets[:-1]))
+            return pa.array(np.concatenate(sums))
+
+        encoded = self.corpus
+        if docs is not None:
+            encoded = vocabulary.encode(docs.select("doc_id", text_or_empty().alias("text")))
         log_total = math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
-        return partial.join(rare, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_rest")).alias("score"),
-        )
-
-
-def _score_with_listed_counts(docs: pa.RecordBatch, vocabulary: Vocabulary, network: _Network) -> pa.RecordBatch:
-    """Everything but the counts of the tokens that aren't listed, which are returned instead."""
-    tokens = _Tokens.of(docs["text"], vocabulary, network.design)
-    firsts, is_unlisted = tokens.offsets[:-1], (tokens.places < 0)[tokens.indices]
-    log_counts = np.log10(np.append(vocabulary.listed_counts, 0)[tokens.places] + 1)[tokens.indices]
-    log_masses = np.log10(np.maximum(vocabulary.slot_masses, 1))[tokens.slots]
-    log_rest = network.log10_slot_chances(tokens.features, tokens.slots) - log_masses
-    unlisted_offsets = offsets_of(is_unlisted)[tokens.offsets]
-    unlisted = list_array(tokens.distinct.take(tokens.indices[is_unlisted]), unlisted_offsets)
-    return pa.record_batch(
-        {
-            "doc_id": docs["doc_id"],
-            "n_tokens": np.diff(tokens.offsets),
-            "n_known": np.diff(tokens.offsets - unlisted_offsets),
-            "log_counts": np.add.reduceat(log_counts, firsts),
-            "log_rest": np.add.reduceat(log_rest, firsts),
-            "unlisted": pc.binary_join(unlisted, " "),
-        }
-    )
+        base_score = (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score")
+        return encoded.select("doc_id", "n_tokens", "n_known", base_score, score("ids").alias("score"))
 
 
-def train_language_model(docs: DataFrame, design: Design = Design()) -> LanguageModel:
-    """Count every token of every text, then learn from each text once.
+def train_language_model(docs: DataFrame, design: Design = Design(), held_out: Column | None = None) -> LanguageModel:
+    """Count every token of every text that isn't ``held_out``, then learn from each of those texts once.
 
-    A null text is empty, a repeated row counts each time, and other columns are ignored. Without rows, every token is
-    unknown and all shared slots are equally likely. The weights vary slightly with how the texts are partitioned.
+    A null text is empty, a repeated row counts each time, and other columns are ignored. Without rows, the unknown
+    token is the only one. The weights depend somewhat on how many tasks share a step.
     """
-    if design.n_classes % 2 or 2**design.hash_bits < _ROWS_PER_UPDATE:
-        raise ValueError(f"A model needs an even number of classes, and at least {_ROWS_PER_UPDATE} rows per template.")
-    texts, n_slots = docs.select(text_or_empty().alias("text")), design.n_classes**2
-    counts = checkpoint(count_vocabulary(texts, n_slots))
-    vocabulary = Vocabulary.summarize(counts, n_slots, design.max_listed)
-    network = _Network.untrained(vocabulary, design)
-    for step in range(design.n_steps):
-        # Each task sends one update, so there are no more tasks than a shuffle has.
-        share = texts.where(F.crc32("text") % design.n_steps == step).coalesce(task_count(docs.sparkSession))
-        update = _mixed_update(share, vocabulary.shortened(design.context_tokens), network)
-        network = replace(network, weights=network.weights + update)
-    return LanguageModel(counts, vocabulary, network)
-
-
-def _mixed_update(texts: DataFrame, vocabulary: Vocabulary, network: _Network) -> np.ndarray:
-    """The tasks' changes to each weight row, averaged by how often each task used the row."""
-    shape = (-1, _ROWS_PER_UPDATE, network.design.n_classes)
+    if min(design.features.bits) < math.log2(_ROWS_PER_UPDATE):
+        raise ValueError(f"A model needs at least {_ROWS_PER_UPDATE} rows per template.")
+    is_held_out = F.lit(False) if held_out is None else held_out
+    step = F.when(is_held_out, -1).otherwise(F.crc32(text_or_empty()) % design.n_steps).cast("int")
+    texts = docs.select("doc_id", step.alias("step"), text_or_empty().alias("text"))
+    vocabulary = Vocabulary.of(texts.where(F.col("step") >= 0).select("text"), design.max_listed)
+    corpus = saved(vocabulary.encode(texts), "step")
+
+    spark, n_tokens = docs.sparkSession, vocabulary.n_tokens // design.n_steps
+    n_busy = min(spark.sparkContext.defaultParallelism, n_tokens // design.min_task_tokens)
+    n_tasks = max(1, n_busy, min(task_count(spark), n_tokens // _TOKENS_PER_TASK))
+    softmax = HashedSoftmax.untrained(vocabulary.tree, design.features, design.learning_rate)
+    deal = DataFrame.coalesce if len(corpus.inputFiles()) >= n_tasks * design.n_steps else DataFrame.repartition
+    for number in range(design.n_steps):
+        share = deal(corpus.where(F.col("step") == number).select("ids"), n_tasks)
+        softmax = _after_step(softmax, share, vocabulary.id_type)
+    return LanguageModel(vocabulary, softmax, corpus)
+
+
+def _after_step(softmax: HashedSoftmax, encoded: DataFrame, id_type: np.dtype) -> HashedSoftmax:
+    """Let each task learn from its texts, and mix their changes to each row of weights.
+
+    A plain mean would lose most of what is learned about a rare feature, since each task gets only a little of the way
+    with it. So each change is first extended to where it was heading. The mean of those aims, by use, is then followed
+    as far as all uses together would have got.
+    """
+    shape = (-1, _ROWS_PER_UPDATE, ARITY)
+    n_before = softmax.n_uses.reshape(*shape[:2], 1)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n_uses = replace(network, weights=network.weights.copy()), np.zeros(len(network.weights), np.int64)
+        own = softmax.copy()
         for batch in batches:
-            for some in text_slices(batch["text"], SLICE_BYTES):
-                own.descend(_Tokens.of(some, vocabulary, network.design), n_uses)
-        changes = (own.weights - network.weights).astype(np.float16).reshape(shape)
-        uses = n_uses.astype(np.float32).reshape(shape[:2])
+            for some in text_slices(batch["ids"], _SLICE_BYTES):
+                own.descend(own.tokens(*unpack_ids(some, id_type)))
+        changes = (own.weights - softmax.weights).astype(np.float16).reshape(shape)
+        uses = (own.n_uses - softmax.n_uses).reshape(shape[:2])
         if len(parts := np.flatnonzero(uses.any(axis=1))):
             columns = [parts, [changes[part].tobytes() for part in parts], [uses[part].tobytes() for part in parts]]
             yield pa.record_batch(columns, names=["part", "changes", "uses"])
 
-    def average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, totals = {}, {}
+    def mix(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aims, totals = {}, {}
         for row in (row for batch in batches for row in batch.to_pylist()):
-            part, uses = row["part"], np.frombuffer(row["uses"], np.float32).astype(np.float64)[:, None]
-            sums[part] = sums.get(part, 0) + np.frombuffer(row["changes"], np.float16).reshape(shape[1:]) * uses
+            part, uses = row["part"], np.frombuffer(row["uses"], np.int64)[:, None]
+            changes = np.frombuffer(row["changes"], np.float16).reshape(shape[1:])
+            aims[part] = aims.get(part, 0) + changes / softmax.pace(n_before[part], uses)
             totals[part] = totals.get(part, 0) + uses
-        if means := [(sums[part] / np.maximum(totals[part], 1)).astype(np.float32).tobytes() for part in sums]:
-            yield pa.record_batch({"part": list(sums), "changes": means})
+        for part, uses in totals.items():
+            changes = (aims[part] * softmax.pace(n_before[part], uses)).astype(np.float32)
+            yield pa.record_batch({"part": [part], "changes": [changes.tobytes()], "uses": [uses.tobytes()]})
 
-    updates = texts.mapInArrow(learn, "part long, changes binary, uses binary")
-    mixed = np.zeros_like(network.weights).reshape(shape)
-    for part, changes in updates.repartition("part").mapInArrow(average, "part long, changes binary").collect():
-        mixed[part] = np.frombuffer(changes, np.float32).reshape(shape[1:])
-    return mixed.reshape(network.weights.shape)
+    schema, mixed = "part long, changes binary, uses binary", softmax.copy()
+    for part, changes, uses in encoded.mapInArrow(learn, schema).repartition("part").mapInArrow(mix, schema).collect():
+        mixed.weights.reshape(shape)[part] += np.frombuffer(changes, np.float32).reshape(shape[1:])
+        mixed.n_uses.reshape(shape[:2])[part] += np.frombuffer(uses, np.int64)
+    return mixed
 
 
 def score_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a language model on six sevenths of the documents, and give every document's log probability."""
-    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
-    model = train_language_model(docs.where(~held_out))
+    held_out = in_fold(2, 7)
+    model = train_language_model(read_documents(spark, data_dir), held_out=held_out)
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
+    return model.score().select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

@@ -1,28 +1,45 @@
-"""A language model's vocabulary: exact counts of all tokens as a table, and a bounded summary that tasks carry.
+"""A language model's vocabulary: a table with the exact count and the id of every token, however many there are.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. Each token falls into
-a *slot*, the unit that the model predicts. The most frequent tokens have a slot each. All others, unseen ones included,
-share slots by their first two bytes.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text. Tasks carry a list of
+the most frequent ones. The ids of all others are joined to the texts that have them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from almanac.llm.arrays import (
+    binary_array,
+    bounded_runs,
+    flat_bytes,
+    offsets_of,
+    owners_of,
+    scramble,
+    split_words,
+    text_slices,
+)
+from almanac.llm.class_tree import UNKNOWN, ClassTree
+from almanac.llm.corpus import saved
+from almanac.scaling.joins import splittable
+from almanac.scaling.ordering import Groups, position
 
-from almanac.llm.arrays import flat_bytes, scramble, split_words, text_slices
-
-SLICE_BYTES = 4 * 2**20
 # No word holds white space, so the end token can't be mistaken for one.
 END = "\n"
+_SLICE_BYTES = 8 * 2**20
 _MAX_LISTED_BYTES = 64
 _LEVELS_PER_DOUBLING = 8
+# The tree has as many classes of one frequent token as classes of tokens that begin alike.
+_SHAPES = 128
+_CELL = ["shape", "level"]
+_ENCODED = "ids binary, n_tokens long, n_known long, log_counts double"
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -39,85 +56,120 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct, np.insert(tokens, offsets[1:], len(words)), offsets + np.arange(len(offsets))
 
 
-def _shapes(tokens: pa.Array, n_shapes: int) -> np.ndarray:
+def _shapes(tokens: pa.Array) -> np.ndarray:
     data, offsets = flat_bytes(tokens)
     padded, starts, sizes = np.append(data, np.zeros(2, np.uint8)), offsets[:-1], np.diff(offsets)
     beginnings = (padded[starts] * (sizes > 0)).astype(np.uint64) << np.uint64(8) | padded[starts + 1] * (sizes > 1)
-    return (scramble(beginnings) % np.uint64(n_shapes)).astype(np.int32)
+    return (scramble(beginnings) % np.uint64(_SHAPES)).astype(np.int32)
 
 
-def count_vocabulary(texts: DataFrame, n_slots: int) -> DataFrame:
+def count_vocabulary(texts: DataFrame) -> DataFrame:
     """``(token, shape, n)`` over a never-null ``text`` column. Tasks count before anything is shuffled."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in text_slices(batch["text"], 2 * SLICE_BYTES):
+            for some in text_slices(batch["text"], _SLICE_BYTES):
                 distinct, tokens, _ = tokenize(some)
-                shapes = _shapes(distinct, n_slots // 2)
-                yield pa.record_batch({"token": distinct, "shape": shapes, "n": np.bincount(tokens)})
+                yield pa.record_batch({"token": distinct, "shape": _shapes(distinct), "n": np.bincount(tokens)})
 
     counted = texts.mapInArrow(count, "token string, shape int, n long")
     return counted.groupBy("token", "shape").agg(F.sum("n").alias("n"))
 
 
+def unpack_ids(encoded: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ``ids`` of ``Vocabulary.encode`` as numbers, and the texts' offsets."""
+    data, offsets = flat_bytes(encoded)
+    return data.view(id_type), offsets // id_type.itemsize
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent tokens, and totals over all tokens."""
-
-    listed: pa.Array
-    """By descending count."""
-    listed_counts: np.ndarray
-    own_slots: np.ndarray
-    """The slots of the first listed tokens."""
-    shared_slots: np.ndarray
-    """The slot of each shape."""
-    slot_masses: np.ndarray
-    """Descending sums of the counts plus one. A shared slot also has one for the tokens never seen."""
+    """All tokens of some texts. Their ids are the leaves of the ``tree``."""
+
+    table: DataFrame
+    """``(token, id, n)``, saved."""
+    listed: pa.Table
+    tree: ClassTree
     n_tokens: int
     n_distinct: int
 
     @classmethod
-    def summarize(cls, counts: DataFrame, n_slots: int, max_listed: int) -> Vocabulary:
-        """Summarize saved counts. Two things are collected: at most ``max_listed`` short tokens, and a histogram over
-        shapes and logarithmic levels of frequency.
+    def of(cls, texts: DataFrame, max_listed: int) -> Vocabulary:
+        """Count and number the tokens of a never-null ``text`` column.
+
+        Two things are collected: at most ``max_listed`` short tokens, and a histogram over shapes and logarithmic
+        levels of frequency.
+        """
+        counts = saved(count_vocabulary(texts).withColumn("level", F.floor(F.log2("n") * _LEVELS_PER_DOUBLING)))
+        cells = counts.groupBy(*_CELL).agg(F.count("*"), F.sum("n")).toArrow()
+        cells = cells.sort_by([(name, "ascending") for name in _CELL])
+        shapes, levels, sizes, totals = (np.asarray(column, np.int64) for column in cells.columns)
+
+        earlier = cells.select(_CELL).append_column("earlier", [offsets_of(sizes)[:-1]])
+        numbered = Groups.of(counts, *_CELL).in_order(counts, ["token"], number=position())
+        numbered = numbered.join(F.broadcast(texts.sparkSession.createDataFrame(earlier)), _CELL)
+        table = saved(numbered.selectExpr("token", "earlier + number AS id", "n", "level"))
+
+        least_level = int((np.bincount(levels, sizes)[::-1].cumsum() > max_listed).sum())
+        listed = table.where((F.col("level") >= least_level) & (F.octet_length("token") <= _MAX_LISTED_BYTES))
+        tree = ClassTree.of(shapes, sizes, totals + sizes, _SHAPES)
+        return cls(table.drop("level"), listed.drop("level").toArrow(), tree, int(totals.sum()), int(sizes.sum()))
+
+    @property
+    def id_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_distinct)
+
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Replace a never-null ``text`` by its tokens' ``ids``, and by ``n_tokens``, ``n_known`` and ``log_counts``.
+
+        The last sums log10 of one more than each token's count.
         """
-        is_short = F.octet_length("token") <= _MAX_LISTED_BYTES
-        level = F.when(is_short, F.floor(F.log2("n") * _LEVELS_PER_DOUBLING) + 1).otherwise(0)
-        histogram = counts.groupBy("shape", level).agg(F.count("*"), F.sum("n")).toArrow()
-        shapes, levels, n_distinct, n_tokens = (np.asarray(column, np.int64) for column in histogram.columns)
-        n_from_level = np.bincount(levels, n_distinct)[::-1].cumsum()
-        least_level = max(1, int((n_from_level > max_listed).sum()))
-        listed = counts.where(level >= least_level).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-
-        n_shared = n_slots // 2
-        listed_counts = np.asarray(listed["n"], np.int64)
-        own_masses = listed_counts[: n_slots - n_shared] + 1
-        masses = np.zeros(n_slots)
-        masses[:n_shared] = 1 + np.bincount(shapes, n_tokens + n_distinct, n_shared)
-        np.subtract.at(masses, np.asarray(listed["shape"], np.int64)[: len(own_masses)], own_masses)
-        masses[n_shared : n_shared + len(own_masses)] = own_masses
-        order = np.argsort(-masses, kind="stable")
-        slots = np.argsort(order)
-        return cls(
-            listed=listed["token"].cast(pa.string()).combine_chunks(),
-            listed_counts=listed_counts,
-            own_slots=slots[n_shared : n_shared + len(own_masses)],
-            shared_slots=slots[:n_shared],
-            slot_masses=masses[order],
-            n_tokens=int(n_tokens.sum()),
-            n_distinct=int(n_distinct.sum()),
+        listed, id_type, kept = self.listed, self.id_type, texts.drop("text").schema
+
+        def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for docs, _, places, indices, offsets in _looked_up(batches, listed):
+                ids = np.asarray(listed["id"].take(places).fill_null(UNKNOWN), id_type)[indices]
+                logs = np.log10(np.asarray(listed["n"].take(places).fill_null(0)) + 1)[indices]
+                if "unlisted" in docs.schema.names:
+                    numbers, joined_ids, counts = map(np.asarray, docs["unlisted"].flatten().flatten())
+                    at = np.repeat(offsets[:-1], pc.list_value_length(docs["unlisted"]).fill_null(0)) + numbers
+                    ids[at], logs[at] = joined_ids, np.log10(counts + 1)
+                results = {
+                    "ids": binary_array(ids.view(np.uint8), ids.itemsize * offsets).cast(pa.binary()),
+                    "n_tokens": np.diff(offsets),
+                    "n_known": np.diff(offsets_of(ids != UNKNOWN)[offsets]),
+                    "log_counts": np.add.reduceat(logs, offsets[:-1]),
+                }
+                yield pa.record_batch({**{name: docs[name] for name in kept.names}, **results})
+
+        if len(listed) < self.n_distinct:
+            texts = texts.withColumn("key", F.unhex(F.sha1("text")))
+            texts = texts.join(splittable(self._unlisted(texts)).hint("merge"), "key", "left")
+        return texts.mapInArrow(encode, StructType([*kept, *StructType.fromDDL(_ENCODED)]))
+
+    def _unlisted(self, texts: DataFrame) -> DataFrame:
+        """For each distinct text, the place, id and count of its tokens that are in the table but not in the list."""
+        listed = self.listed.select(["token"])
+
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for docs, distinct, places, indices, offsets in _looked_up(batches, listed):
+                at = np.flatnonzero(np.asarray(places.is_null())[indices])
+                rows = owners_of(np.diff(at.searchsorted(offsets)))
+                tokens = distinct.take(indices[at])
+                yield pa.record_batch({"key": docs["key"].take(rows), "number": at - offsets[rows], "token": tokens})
+
+        return (
+            texts.select("key", "text")
+            .mapInArrow(find, "key binary, number long, token string")
+            .join(self.table.hint("merge"), "token")
+            .groupBy("key")
+            .agg(F.collect_set(F.struct("number", "id", "n")).alias("unlisted"))
         )
 
-    def shortened(self, n_listed: int) -> Vocabulary:
-        """The same slots with a shorter list, for work that needs no counts."""
-        n_listed = max(n_listed, len(self.own_slots))
-        listed = pa.concat_arrays([self.listed[:n_listed]])
-        return replace(self, listed=listed, listed_counts=self.listed_counts[:n_listed])
-
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the list, or -1, and its slot."""
-        places = np.asarray(pc.index_in(tokens, self.listed).fill_null(-1))
-        slots = self.shared_slots[_shapes(tokens, len(self.shared_slots))]
-        has_own = (places >= 0) & (places < len(self.own_slots))
-        slots[has_own] = self.own_slots[places[has_own]]
-        return places, slots
+
+def _looked_up(batches: Iterable[pa.RecordBatch], listed: pa.Table) -> Iterator[tuple]:
+    """Slices of rows, each with what ``tokenize`` gives, and between that the distinct tokens' places in the list."""
+    for batch in batches:
+        for run in bounded_runs(np.asarray(pc.binary_length(batch["text"])), _SLICE_BYTES):
+            distinct, indices, offsets = tokenize(batch["text"][run])
+            yield batch[run], distinct, pc.index_in(distinct, listed["token"]), indices, offsets

@@ -6,7 +6,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from almanac.llm.maxent import Design, _Network, _rough_exp, score_likelihood_job, train_language_model
+from almanac.llm import maxent
+from almanac.llm.class_tree import ClassTree
+from almanac.llm.corpus import in_fold, read_documents
+from almanac.llm.hashed_softmax import Features, HashedSoftmax
+from almanac.llm.maxent import Design, score_likelihood_job, train_language_model
 from tests.llm.support import documents, odd_documents, prose, sample_dir, sample_rows, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows_of, settings
 
@@ -27,6 +31,48 @@ def unigram_figures(scored):
     return [(*row[:3], round(row[3], 5)) for row in rows_of(scored, "doc_id", "n_tokens", "n_known", "base_score")]
 
 
+def mixed_bits(number):
+    number %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        number = (number ^ number >> shift) * factor % 2**64
+    return number ^ number >> 31
+
+
+def softmaxes(model, ids):
+    """For each choice on the way to each token of one text: its rows of weights, its chances and the child taken."""
+    tree, features = model.tree, model.features
+    first_rows = np.cumsum([0, *(2**bits for bits in features.bits)]).tolist()
+    blocks = [int(np.flatnonzero(tree.first_ids <= id_)[-1]) for id_ in ids]
+    classes = tree.classes[blocks].tolist()
+    for at, (id_, item) in enumerate(zip(ids, blocks)):
+        offset, path = id_ - int(tree.first_ids[item]), []
+        for height in range(tree.heights[item]):
+            path.append((-1 - (id_ - offset % 16 ** (height + 1)) * 16 - height, 0, offset // 16**height % 16))
+        while (parent := int(tree.parents[item])) >= 0:
+            path.append((parent, parent + 1 - len(tree.heights), tree.places[item]))
+            item = parent
+        for node, prior, child in path:
+            templates = [(ids, each) for each in features.of_tokens]
+            templates += [(classes, each) for each in features.of_classes if node >= tree.first_upper]
+            rows = []
+            for (names, template), first_row, bits in zip(templates, first_rows, features.bits):
+                history = sum((2 * back + 1) * mixed_bits(names[at - back] + 1) for back in template if back <= at)
+                rows.append(first_row + ((history + mixed_bits(node)) * 0x9E3779B1 % 2**32 >> 32 - bits))
+            masses = np.exp(tree.log_priors[prior] + model.weights[rows].sum(axis=0, dtype=float))
+            yield rows, masses / masses.sum(), child
+
+
+@pytest.fixture
+def random_softmax():
+    """Over 5,000 tokens in blocks of every height up to three, with weights that are all in use."""
+    sizes, random = np.array([4500, 300, 17, 1, 180, 2]), np.random.default_rng(0)
+    tree = ClassTree.of(np.array([0, 0, 0, 0, 1, 1]), sizes, sizes * np.array([2, 3, 40, 900, 2, 70]), n_frequent=3)
+    model = HashedSoftmax.untrained(tree, Features(token_bits=9, class_bits=8), learning_rate=0.6)
+    model.weights[:] = random.standard_normal(model.weights.shape) / 2
+    model.n_uses[:] = random.integers(100, size=len(model.n_uses))
+    return model
+
+
 def test_the_sample_documents(spark):
     rows = sorted(sample_rows("documents", "doc_id", "text"))
     held_out = {id_ for id_, _ in rows if zlib.crc32(str(id_).encode()) % 7 == 2}
@@ -38,7 +84,7 @@ def test_the_sample_documents(spark):
     unseen = scored.filter(scored["held_out"]).to_pandas()
     assert set(unseen.doc_id) == held_out
     assert (unseen.score > unseen.base_score).mean() > 0.95
-    assert (unseen.score - unseen.base_score).sum() / unseen.n_tokens.sum() > 0.2
+    assert (unseen.score - unseen.base_score).sum() / unseen.n_tokens.sum() > 0.3
 
 
 @pytest.mark.parametrize("max_listed", [0, 40, 10**6])
@@ -53,8 +99,16 @@ def test_odd_rows_get_exact_counts_however_many_tokens_the_tasks_carry(spark, ma
     assert Counter(unigram_figures(scored)) == Counter(brute_force([text for _, text in training], rows))
     assert all(-math.inf < score < 0 for score in scored["score"].to_pylist())
 
+    id_of = {token.encode(): id_ for token, id_ in rows_of(model.vocabulary.table, "token", "id")}
+    assert sorted(id_of.values()) == list(range(1, model.vocabulary.n_distinct + 1))
+    scores = dict(rows_of(scored, "doc_id", "score"))
+    for doc_id in (1, 8, 20, 21):
+        ids = [id_of.get(token, 0) for token in [*tokens(dict(rows)[doc_id])[:-1], b"\n"]]
+        expected = math.fsum(math.log10(chances[child]) for _, chances, child in softmaxes(model.softmax, ids))
+        assert scores[doc_id] == pytest.approx(expected, rel=1e-5)
 
-def test_word_order_is_learned_even_across_a_gap_and_probabilities_sum_to_one(spark):
+
+def test_word_order_is_learned_even_across_a_gap(spark):
     random = Random(0)
 
     def made_up(closing):
@@ -68,29 +122,43 @@ def test_word_order_is_learned_even_across_a_gap_and_probabilities_sum_to_one(sp
     assert base == pytest.approx(other_base, rel=0.01)
     assert usual > base + 300 and usual > mismatched + 150
 
-    slots = np.arange(len(model.vocabulary.slot_masses), dtype=np.int32)
-    history = np.tile(np.array([1, 2, 3, 4], np.uint32), (len(slots), 1))
-    assert (10 ** model.network.log10_slot_chances(history, slots)).sum() == pytest.approx(1, rel=1e-5)
-    vocabulary = model.vocabulary
-    assert vocabulary.slot_masses.sum() == vocabulary.n_tokens + vocabulary.n_distinct + len(vocabulary.shared_slots)
+
+def test_a_pair_of_rare_words_is_learned_though_their_rivals_begin_alike(spark):
+    random, common = Random(0), [f"w{number}" for number in range(150)]
+    texts = [" ".join([*random.choices(common, k=100), f"qq{n % 2} zz{n % 2}"]) for n in range(1200)]
+    model = train_language_model(documents(spark, enumerate(texts)))
+    assert model.vocabulary.table.where("n > 600").count() > 128
+    probes = documents(spark, enumerate(["w1 qq0 zz0", "w1 qq0 zz1", "w1 qq1 zz1", "w1 qq1 zz0"]))
+    scores = [score for _, score in rows_of(model.score(probes), "doc_id", "score")]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
+def test_thirty_two_tasks_learn_nearly_as_much_as_one(spark, monkeypatch):
+    def gain():
+        model = train_language_model(read_documents(spark, sample_dir()), held_out=in_fold(2, 7))
+        monkeypatch.setattr(maxent, "_TOKENS_PER_TASK", 1)
+        return model.score().where(in_fold(2, 7)).selectExpr("sum(score - base_score)").first()[0]
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        of_one, of_many = gain(), gain()
+    assert of_many != of_one and of_many > 0.9 * of_one
 
 
-def test_multiplied_factors_give_the_softmax_of_the_summed_weights():
-    random, design = np.random.default_rng(0), Design(n_classes=4, hash_bits=8)
-    biases, weights = (random.standard_normal((n_rows, 4), np.float32) for n_rows in (5, 4 * 256))
-    network = _Network(design, biases, weights)
-    features, slots = random.integers(2**32, size=(5000, 4), dtype=np.uint32), random.integers(16, size=5000)
-    softmaxes, rows, chosen = network._choices(features, slots)
-    logits = biases[softmaxes] + weights[rows].sum(axis=0, dtype=float)
-    expected = (logits.take(chosen) - np.logaddexp.reduce(logits, axis=1)).reshape(2, -1).sum(axis=0) / math.log(10)
-    assert network.log10_slot_chances(features, slots) == pytest.approx(expected, abs=1e-5)
+def test_the_chances_of_all_tokens_sum_to_one(random_softmax):
+    ids = np.column_stack([np.tile([7, 4900, 0], (5001, 1)), np.arange(5001)]).ravel()
+    chances = 10 ** random_softmax.log10_chances(random_softmax.tokens(ids, np.arange(0, len(ids) + 1, 4)))[3::4]
+    assert chances.sum() == pytest.approx(1, rel=1e-5) and len(set(chances)) == 5001
 
 
-def test_the_exponentials_of_training_are_close_and_never_overflow():
-    logits = np.linspace(-40, 40, 10_001, dtype=np.float32)
-    ratios = _rough_exp(logits.copy()) / np.exp(logits)
-    assert ratios.max() / ratios.min() < 1.03 / 0.97
-    assert all(0 < value < math.inf for value in _rough_exp(np.array([-1e30, 1e30], np.float32)))
+def test_one_step_follows_the_gradient_of_every_softmax(random_softmax):
+    texts = [Random(seed).choices([*range(0, 5001, 97), 4818, 5000], k=60) for seed in range(3)]
+    gradients, uses = np.zeros(random_softmax.weights.shape), np.zeros(len(random_softmax.weights))
+    for rows, chances, child in (each for ids in texts for each in softmaxes(random_softmax, ids)):
+        gradients[rows] += chances - np.eye(16)[child]
+        uses[rows] += 1
+    expected = random_softmax.weights - gradients / (np.sqrt(random_softmax.n_uses + 16) / 0.6 + uses / 2)[:, None]
+    random_softmax.descend(random_softmax.tokens(np.ravel(texts), np.array([0, 60, 120, 180])))
+    np.testing.assert_allclose(random_softmax.weights, expected, atol=1e-5)
 
 
 def test_a_rare_token_that_is_not_utf8_is_still_known(spark):
@@ -102,4 +170,4 @@ def test_a_rare_token_that_is_not_utf8_is_still_known(spark):
 def test_no_rows(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
-    assert rows_of(model.score(documents(spark, [(1, "a")]))) == [(1, 2, 0, 0, pytest.approx(-2 * math.log10(128)))]
+    assert rows_of(model.score(documents(spark, [(1, "a")]))) == [(1, 2, 0, 0, 0)]
