@@ -5,9 +5,10 @@ Comparison Operations" (2023). A random rotation makes any few dimensions a fair
 rotated vectors in blocks of columns, and after each block a hypothesis test abandons the candidates whose partial
 distance says that they won't beat the neighbours found so far.
 
-The lists are laid end to end and cut into pages of one size, so a crowded list fills several and small lists share one.
-A query travels once to each page that it probes, in batches of bounded size. So neither a list nor the queries have to
-fit one task.
+The lists of ``list_tree`` are laid end to end and cut into pages of one size, so small lists share a page and a crowd
+of copies fills several. A query travels once to each page that it probes, in batches of bounded size. So neither a list
+nor the queries have to fit one task. Vectors of different lengths have no distance, and each length has lists of its
+own.
 """
 
 from __future__ import annotations
@@ -15,82 +16,46 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.llm.arrays import flat_lists, list_array, offsets_of, owners_of, ranges, run_heads
+from almanac.llm.arrays import flat_lists, owners_of, ranges, run_heads
 from almanac.llm.corpus import read_corpus_table
-from almanac.scaling.joins import sized
+from almanac.llm.list_tree import (
+    SAMPLED_PER_LIST,
+    ListTree,
+    fit_centres,
+    in_batches,
+    matrix_of,
+    nearest_centres,
+    squared_distances,
+)
+from almanac.scaling.joins import splittable
 from almanac.session import checkpoint
 
 _BLOCK_DIMENSIONS = 16
-_PAGE_NUMBERS = 2**19
-_BATCH_NUMBERS = 2**16
 _STRIP_VECTORS = 128
 _DENSE_SHARE = 0.25
-_SAMPLED_PER_LIST = 32
-_CLUSTERING_PASSES = 8
 _TRIAL_QUERIES = 256
+_FIRST_BEAM = 8
 # This share of a query's length is allowed for, so that rounding in rotations and products never abandons a tie.
 _ROUNDING = 1e-6
-_PAGE = "page long, lists array<int>, vec_ids array<long>, blocks array<binary>, originals binary"
+_PAGE = "page long, lists array<long>, vec_ids array<long>, blocks array<binary>, originals binary"
+_FOUND = "query_id long, vec_id long, score double"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The rotation, and the centres of the lists."""
+def random_rotation(dimension: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(0).standard_normal((dimension, dimension)))[0]
 
-    rotation: np.ndarray
-    centres: np.ndarray
 
-    @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int) -> Layout:
-        """Cluster by k-means."""
-        random = np.random.default_rng(0)
-        rotation, _ = np.linalg.qr(random.standard_normal((sample.shape[1], sample.shape[1])))
-        layout = cls(rotation, np.unique(sample[random.permutation(len(sample))[:n_lists]], axis=0))
-        for _ in range(_CLUSTERING_PASSES):
-            lists = layout.nearest_lists(sample, 1)[:, 0]
-            sums, sizes = np.zeros_like(layout.centres), np.bincount(lists, minlength=len(layout.centres))
-            np.add.at(sums, lists, sample)
-            layout = cls(rotation, sums[sizes > 0] / sizes[sizes > 0, None])
-        return layout
-
-    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """Arrow lists as rows."""
-        return flat_lists(vectors)[0].reshape(-1, len(self.rotation))
-
-    def nearest_lists(self, vectors: np.ndarray, n_lists: int) -> np.ndarray:
-        """For each vector that many lists, nearest first."""
-        parts = []
-        for first in range(0, len(vectors), 1024):
-            distances = _squared_distances(vectors[first : first + 1024], self.centres)
-            parts.append(distances.argmin(axis=1)[:, None] if n_lists == 1 else distances.argsort(axis=1)[:, :n_lists])
-        return np.concatenate(parts).astype(np.int32)
-
-    def lists_of(self, vector: Column, n_lists: int) -> Column:
-        """``nearest_lists`` for a column of vectors."""
-
-        @F.arrow_udf("array<int>")
-        def lists(vectors: pa.Array) -> pa.Array:
-            nearest = self.nearest_lists(self.matrix(vectors), n_lists)
-            return list_array(nearest.ravel(), np.arange(len(vectors) + 1) * nearest.shape[1])
-
-        return lists(vector)
-
-    def column_blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The rotated vectors, a few dimensions at a time."""
-        return np.hsplit(vectors @ self.rotation, range(_BLOCK_DIMENSIONS, len(self.rotation), _BLOCK_DIMENSIONS))
-
-
-def _squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """``|v|^2 - 2 v.o + |o|^2`` for all pairs, as a single product."""
-    left = np.column_stack([np.square(vectors).sum(axis=1), -2 * vectors, np.ones(len(vectors))])
-    return left @ np.column_stack([np.ones(len(others)), others, np.square(others).sum(axis=1)]).T
+def column_blocks(rotated: np.ndarray) -> list[np.ndarray]:
+    """The vectors a few dimensions at a time."""
+    return np.hsplit(rotated, range(_BLOCK_DIMENSIONS, rotated.shape[1], _BLOCK_DIMENSIONS))
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -108,144 +73,166 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Paging:
-    """Where each list starts when all are laid end to end, and how many vectors make a page."""
+class VectorIndex:
+    """Saved pages that hold every usable vector."""
 
-    offsets: np.ndarray
-    page_size: int
+    by_length: dict[int, InvertedLists]
 
-    def page_of(self, list_number: Column, vec_id: Column) -> Column:
-        """A vector's page. The hash of its id picks its place in its list."""
-        start, end = self._bounds(list_number)
-        return F.floor((start + F.pmod(F.xxhash64(vec_id, list_number), end - start)) / self.page_size)
+    @classmethod
+    def build(cls, rows: DataFrame, sample_numbers: int = 2**21, page_numbers: int = 2**19) -> VectorIndex:
+        """Index the ``usable_vectors`` of ``(vec_id, embedding)`` rows, in pages of about ``page_numbers`` components.
 
-    def pages_of(self, list_number: Column) -> Column:
-        """The pages that a list may lie on."""
-        start, end = self._bounds(list_number)
-        return F.sequence(F.floor(start / self.page_size), F.floor((end - 1) / self.page_size))
+        For each length, the top centres are fitted on a sample of at most ``sample_numbers`` components, and only that
+        is collected. Other columns are ignored, and an index of no rows finds nothing.
+        """
+        vectors, by_length = checkpoint(usable_vectors(rows)), {}
+        for length, n_vectors in vectors.groupBy(F.size("vector")).count().collect():
+            sizes = max(1, sample_numbers // length), max(2 * SAMPLED_PER_LIST, page_numbers // length)
+            by_length[length] = InvertedLists.build(vectors.where(F.size("vector") == length), n_vectors, *sizes)
+        return cls(by_length)
 
-    def lies_on(self, list_number: Column, page: Column) -> Column:
-        """Whether a list reaches into a page."""
-        start, end = self._bounds(list_number)
-        return (start < (page + 1) * self.page_size) & (end > page * self.page_size)
+    def search(self, rows: DataFrame, k: int = 10, recall: float = 0.99, caution: float = 2.1) -> DataFrame:
+        """``(query_id, rank, vec_id, score)``: for each usable vector, the ``k`` nearest found of its length that have
+        another id. ``score`` is the exact Euclidean distance, and ties go to the lesser id.
 
-    def _bounds(self, list_number: Column) -> tuple[Column, Column]:
-        offsets = F.expr(f"array({', '.join(map(str, self.offsets))})").cast("array<long>")
-        return offsets[list_number], offsets[list_number + 1]
+        ``recall`` sets how many lists are probed. A greater ``caution`` abandons fewer true neighbours, and later.
+        Equal queries are searched for once, with one neighbour more, since each may find itself.
+        """
+        queries = usable_vectors(rows)
+        distinct = checkpoint(queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id")))
+        found = [
+            lists.search(distinct.where(F.size("vector") == length), k + 1, recall, caution)
+            for length, lists in self.by_length.items()
+        ]
+        none = distinct.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
+        askers = queries.selectExpr("vec_id AS asker", "vector").join(splittable(distinct), "vector")
+        answers = askers.selectExpr("asker", "vec_id AS query_id").join(
+            splittable(reduce(DataFrame.union, found, none)), "query_id"
+        )
+        return _nearest(answers.where("asker <> vec_id").withColumn("query_id", F.col("asker")), k)
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """Saved pages that hold every usable vector."""
+class InvertedLists:
+    """The index of the vectors of one length."""
 
-    layout: Layout
+    rotation: np.ndarray
     sample: np.ndarray
-    paging: Paging
+    """Without copies, as finding those says nothing about other queries."""
+    tree: ListTree
+    page_size: int
     pages: DataFrame
 
     @classmethod
-    def build(cls, rows: DataFrame, sample_numbers: int = 2**21) -> VectorIndex:
-        """Index the ``usable_vectors`` of ``(vec_id, embedding)`` rows that have the most common dimension.
-
-        The centres are fitted on a sample of at most ``sample_numbers`` components, and a larger one allows more lists.
-        Only it and the lists' sizes are collected. Other columns are ignored, and an index of no rows finds nothing.
-        """
-        vectors = checkpoint(usable_vectors(rows))
-        sizes = vectors.groupBy(F.size("vector").alias("size")).count()
-        dimension, n_vectors = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == dimension)
-
-        n_sampled = max(1, sample_numbers // dimension)
-        drawn = vectors.where(F.xxhash64("vec_id") % (1 + n_vectors // n_sampled) == 0)
-        drawn = drawn.orderBy(F.xxhash64("vec_id")).limit(n_sampled).toArrow()
-        sample = flat_lists(drawn["vector"])[0].reshape(-1, dimension) if len(drawn) else np.zeros((1, dimension))
-        layout = Layout.fit(sample, 1 + min(math.isqrt(n_vectors), n_sampled // _SAMPLED_PER_LIST))
+    def build(cls, vectors: DataFrame, n_vectors: int, n_sampled: int, list_size: int) -> InvertedLists:
+        draw = F.xxhash64("vec_id")
+        drawn = vectors.where(draw % (1 + n_vectors // max(n_sampled, _TRIAL_QUERIES)) == 0)
+        sample = matrix_of(drawn.orderBy(draw).limit(n_sampled).toArrow()["vector"])
+        top = fit_centres(sample, 1 + min(math.isqrt(n_vectors), n_sampled // SAMPLED_PER_LIST))
+        (tree, homes), rotation = ListTree.grow(vectors, top, list_size), random_rotation(sample.shape[1])
 
         def write_page(key: tuple, members: pa.Table) -> pa.Table:
-            members = members.sort_by([("list", "ascending"), ("vec_id", "ascending")])
-            matrix = layout.matrix(members["vector"])
+            members = members.sort_by([("start", "ascending"), ("vec_id", "ascending")])
+            matrix = matrix_of(members["vector"])
+            precision = np.float32 if _fits_single_precision(matrix) else np.float64
             return pa.table(
                 {
                     "page": pa.array([key[0]]),
-                    "lists": [np.asarray(members["list"])],
+                    "lists": [np.asarray(members["start"])],
                     "vec_ids": [np.asarray(members["vec_id"])],
-                    "blocks": [[block.tobytes() for block in layout.column_blocks(matrix)]],
-                    "originals": [matrix.tobytes()],
+                    "blocks": [[block.astype(precision).tobytes() for block in column_blocks(matrix @ rotation)]],
+                    "originals": [matrix.astype(precision).tobytes()],
                 }
             )
 
-        listed = checkpoint(vectors.withColumn("list", layout.lists_of(F.col("vector"), 1)[0]))
-        counts = listed.groupBy("list").count().toArrow()
-        list_sizes = np.bincount(counts["list"], counts["count"], len(layout.centres)).astype(np.int64)
-        page_size = min(_PAGE_NUMBERS // dimension, n_vectors // rows.sparkSession.sparkContext.defaultParallelism)
-        paging = Paging(offsets_of(list_sizes), max(1, page_size))
-        paged = listed.withColumn("page", paging.page_of(F.col("list"), F.col("vec_id")))
-        return cls(layout, sample, paging, checkpoint(paged.groupBy("page").applyInArrow(write_page, _PAGE)))
+        page_size = max(1, min(list_size, n_vectors // vectors.sparkSession.sparkContext.defaultParallelism))
+        # The hash of a vector's id picks its place in its list.
+        page = F.expr(f"(start + pmod(xxhash64(vec_id, start), size)) div {page_size}")
+        paged = homes.join(tree.lists, "path").select(page.alias("page"), "start", "vec_id", "vector")
+        distinct = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+        pages = checkpoint(paged.groupBy("page").applyInArrow(write_page, _PAGE))
+        return cls(rotation, distinct, tree, page_size, pages)
 
     def probes_for(self, recall: float, k: int) -> int:
-        """How many lists hold that share of the true neighbours, by brute force within the sample.
+        """How many lists hold that share of the true neighbours of some trial queries, by brute force.
 
-        Neighbours in a sample are further apart than in the whole, so this errs on the safe side. Copies of a vector
-        count once, as finding them says nothing about other queries.
+        If the top centres are all there are, the sample is enough to tell. Neighbours in it are further apart than in
+        the whole, so that errs on the safe side.
         """
-        sample = self.sample[np.sort(np.unique(self.sample, axis=0, return_index=True)[1])]
-        n_lists = len(self.layout.centres)
+        if self.tree.levels:
+            return self._measured_probes(recall, k)
+        sample, centres = self.sample, self.tree.top
         if len(sample) < max(_TRIAL_QUERIES, k + 2):
-            return n_lists
-        homes, ranks = self.layout.nearest_lists(sample, 1)[:, 0], []
+            return len(centres)
+        homes, ranks = nearest_centres(sample, centres, 1)[0][:, 0], []
         for number, query in enumerate(sample[:_TRIAL_QUERIES, None]):
-            distances = _squared_distances(query, sample)[0]
+            distances = squared_distances(query, sample)[0]
             distances[number] = np.inf
-            rank_of_list = np.argsort(self.layout.nearest_lists(query, n_lists)[0])
+            rank_of_list = np.argsort(nearest_centres(query, centres, len(centres))[0][0])
             ranks.append(rank_of_list[homes[np.argpartition(distances, k)[:k]]])
         # Even the smallest lists must together hold ``k`` vectors besides the query.
-        enough = np.searchsorted(np.sort(np.bincount(homes, minlength=n_lists)).cumsum(), k + 1)
+        enough = np.searchsorted(np.sort(np.bincount(homes, minlength=len(centres))).cumsum(), k + 1)
         return 1 + int(max(np.quantile(ranks, recall, method="higher"), enough))
 
-    def search(self, rows: DataFrame, k: int = 10, recall: float = 0.99, caution: float = 2.1) -> DataFrame:
-        """``(query_id, rank, vec_id, score)``: for each usable vector of the index's dimension, the ``k`` nearest found
-        that have another id. ``score`` is the exact Euclidean distance, and ties go to the lesser id.
-
-        ``recall`` sets how many lists are probed. A greater ``caution`` abandons fewer true neighbours, and later.
-        """
-        dimension = len(self.layout.rotation)
-        queries = usable_vectors(rows).where(F.size("vector") == dimension)
-        lists = self.layout.lists_of(F.col("vector"), self.probes_for(recall, k))
-        queries = checkpoint(queries.withColumn("lists", lists))
-
+    def search(self, queries: DataFrame, k: int, recall: float, caution: float) -> DataFrame:
+        """The ``k`` nearest found for each of the saved queries, itself included."""
+        routes = checkpoint(self.tree.route(queries, self.probes_for(recall, k)))
         # The nearest list goes first. Its results give the scans of all other lists a radius to test against.
-        home = queries.withColumns({"radius": F.lit(math.inf), "lists": F.slice("lists", 1, 1)})
-        at_home = checkpoint(_nearest(self._scan(home, k, caution), k))
-        radii = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-        further = queries.join(radii, "vec_id", "left").withColumns(
-            {"radius": F.coalesce("score", F.lit(math.inf)), "lists": F.slice("lists", 2, F.size("lists"))}
-        )
-        return _nearest(at_home.drop("rank").unionByName(self._scan(further, k, caution)), k)
-
-    def _scan(self, probes: DataFrame, k: int, caution: float) -> DataFrame:
-        layout, paging = self.layout, self.paging
+        unbounded = queries.withColumn("radius", F.lit(math.inf))
+        at_home = checkpoint(_nearest(self._scan(unbounded, routes.where("place = 1"), k, caution), k))
+        radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS radius")
+        bounded = queries.join(radii, "vec_id", "left").fillna({"radius": math.inf})
+        return _nearest(at_home.drop("rank").unionByName(self._scan(bounded, routes.where("place > 1"), k, caution)), k)
+
+    def _measured_probes(self, recall: float, k: int) -> int:
+        """Find the trial queries' true neighbours in one pass over the pages, and widen the beam to reach them."""
+        trials = self.sample[:_TRIAL_QUERIES]
+
+        def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for page in (page for batch in batches for page in batch.to_struct_array()):
+                lists = np.asarray(page["lists"].values)
+                members, distances = nearest_centres(trials, _unpack(page["originals"], len(lists), trials.shape[1]), k)
+                query_ids = np.repeat(np.arange(len(trials)), members.shape[1])
+                # A neighbour is known by its list here.
+                found = {"query_id": query_ids, "vec_id": lists[members.ravel()], "score": distances.ravel()}
+                yield pa.record_batch(found)
+
+        nearest = _nearest(self.pages.select("lists", "originals").mapInArrow(compare, _FOUND), k)
+        truth = checkpoint(nearest.selectExpr("query_id AS vec_id", "vec_id AS start"))
+        numbered = pa.table({"vec_id": range(len(trials)), "vector": list(trials)})
+        queries = self.pages.sparkSession.createDataFrame(numbered)
+        width, n_lists = _FIRST_BEAM, self.tree.lists.count()
+        while width < n_lists:
+            reached = truth.join(self.tree.route(queries, width), ["vec_id", "start"], "left")
+            if reached.agg(F.count("place") / F.count("*")).first()[0] >= recall:
+                break
+            width *= 2
+        return width
+
+    def _scan(self, queries: DataFrame, routes: DataFrame, k: int, caution: float) -> DataFrame:
+        rotation = self.rotation
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_struct_array():
-                    yield _scan_page(row, layout, k, caution)
+                    yield _scan_page(row, rotation, k, caution)
 
-        pages = F.array_distinct(F.flatten(F.transform("lists", paging.pages_of)))
-        lists_here = F.filter("lists", lambda number: paging.lies_on(number, F.col("page")))
-        visits = probes.withColumn("page", F.explode(pages)).withColumn("lists", lists_here)
-        met = _in_batches(visits, len(layout.rotation)).join(self.pages.hint("merge"), "page")
-        return met.mapInArrow(scan, "query_id long, vec_id long, score double")
+        pages = F.expr(f"sequence(start div {self.page_size}, (start + size - 1) div {self.page_size})")
+        visits = routes.withColumn("page", F.explode(pages)).repartition("vec_id").groupBy("vec_id", "page")
+        visits = visits.agg(F.collect_list("start").alias("lists")).join(queries, "vec_id")
+        batches = in_batches(visits.select("page", "vec_id", "vector", "radius", "lists"), "page", len(rotation))
+        return batches.join(self.pages.hint("merge"), "page").mapInArrow(scan, _FOUND)
 
 
-def _in_batches(visits: DataFrame, dimension: int) -> DataFrame:
-    """``(page, queries)``: the queries that visit a page, salted by their ids' hashes into batches of bounded size."""
-    sizes = visits.groupBy("page").agg(F.ceil(F.count("*") * dimension / _BATCH_NUMBERS).alias("n_batches"))
-    return (
-        visits.join(sized(checkpoint(sizes)), "page")
-        .groupBy("page", F.pmod(F.xxhash64("vec_id", "page"), F.col("n_batches")))
-        .agg(F.collect_list(F.struct("vec_id", "vector", "radius", "lists")).alias("queries"))
-        .select("page", "queries")
-    )
+def _fits_single_precision(vectors: np.ndarray) -> bool:
+    """Whether it holds the vectors exactly, and their rotations without overflow or underflow."""
+    sizes = np.abs(vectors).max(axis=1)
+    return 1e-30 < sizes.min() and sizes.max() < 1e30 and np.array_equal(vectors, vectors.astype(np.float32))
+
+
+def _unpack(cell: pa.BinaryScalar, n_rows: int, n_columns: int) -> np.ndarray:
+    data = cell.as_py()
+    return np.frombuffer(data, f"f{len(data) // (n_rows * n_columns)}").reshape(n_rows, n_columns).astype(float)
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
@@ -269,7 +256,7 @@ def surviving_pairs(
     partial = np.zeros((len(radii), len(candidates[0])))
     is_left = np.ones(partial.shape, bool)
     for query_block, candidate_block, limits in tests:
-        partial += _squared_distances(query_block, candidate_block)
+        partial += squared_distances(query_block, candidate_block)
         is_left &= partial <= limits[:, None]
         if np.count_nonzero(is_left) < _DENSE_SHARE * is_left.size:
             break
@@ -284,17 +271,16 @@ def surviving_pairs(
     return askers, members
 
 
-def _scan_page(row: pa.StructScalar, layout: Layout, k: int, caution: float) -> pa.RecordBatch:
+def _scan_page(row: pa.StructScalar, rotation: np.ndarray, k: int, caution: float) -> pa.RecordBatch:
     """The nearest of one page for one batch of queries. Each strip of the page tightens the radii for the next."""
-    query_ids, vectors, radii, lists = row["queries"].values.flatten()
-    query_ids, queries, radii = np.asarray(query_ids), layout.matrix(vectors), np.array(radii)
-    query_blocks, slack = layout.column_blocks(queries), _ROUNDING * np.linalg.norm(queries, axis=1)
+    query_ids, vectors, radii, lists = row["batch"].values.flatten()
+    query_ids, queries, radii = np.asarray(query_ids), matrix_of(vectors), np.array(radii)
+    query_blocks, slack = column_blocks(queries @ rotation), _ROUNDING * np.linalg.norm(queries, axis=1)
     probed, probe_offsets = flat_lists(lists)
     probers = owners_of(np.diff(probe_offsets))
     vec_ids, homes = np.asarray(row["vec_ids"].values), np.asarray(row["lists"].values)
-    originals, *blocks = (
-        np.frombuffer(cell.as_py()).reshape(len(vec_ids), -1) for cell in (row["originals"], *row["blocks"].values)
-    )
+    originals = _unpack(row["originals"], len(vec_ids), len(rotation))
+    blocks = [_unpack(cell, len(vec_ids), like.shape[1]) for cell, like in zip(row["blocks"].values, query_blocks)]
 
     best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     firsts = np.flatnonzero(run_heads(homes, np.arange(len(homes)) // _STRIP_VECTORS))
@@ -304,8 +290,7 @@ def _scan_page(row: pa.StructScalar, layout: Layout, k: int, caution: float) ->
             continue
         strip, reach = [block[first:end] for block in blocks], radii[asking] * (1 + _ROUNDING) + slack[asking]
         askers, members = surviving_pairs([block[asking] for block in query_blocks], strip, reach, caution)
-        is_other = query_ids[asking[askers]] != vec_ids[first + members]
-        askers, members = asking[askers[is_other]], first + members[is_other]
+        askers, members = asking[askers], first + members
         found = askers, vec_ids[members], np.linalg.norm(queries[askers] - originals[members], axis=1)
 
         askers, ids, scores = map(np.concatenate, zip(best, found))

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from almanac.llm import neighbours
-from almanac.llm.neighbours import Layout, VectorIndex, nearest_neighbours_job, surviving_pairs
+from almanac.llm import list_tree
+from almanac.llm.neighbours import VectorIndex, column_blocks, nearest_neighbours_job, surviving_pairs
 from tests.llm.support import with_clashing_columns
 from tests.support import rows_of, sample_tables
 
@@ -32,41 +32,64 @@ def test_recall_and_exact_scores_on_the_sample_embeddings(spark):
 
 
 def test_clustered_vectors_need_few_lists_and_a_crowd_of_copies_is_paged(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_PAGE_NUMBERS", 40 * 100)
-    monkeypatch.setattr(neighbours, "_BATCH_NUMBERS", 40 * 4)
+    monkeypatch.setattr(list_tree, "_BATCH_NUMBERS", 40 * 4)
     random = np.random.default_rng(0)
     vectors = 10 * random.normal(size=(30, 40))[random.integers(30, size=1500)] + random.normal(size=(1500, 40))
     vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    index = VectorIndex.build(rows, sample_numbers=40 * 800)
+    index = VectorIndex.build(rows, sample_numbers=40 * 800, page_numbers=40 * 100)
+    [lists] = index.by_length.values()
 
-    pages = [page for (page,) in index.pages.select("vec_ids").collect()]
+    pages = [page for (page,) in lists.pages.select("vec_ids").collect()]
     assert sorted(sum(pages, [])) == list(range(1500)) and max(map(len, pages)) < 150
-    assert len(pages) < len(index.layout.centres), "small lists don't share pages"
-    assert index.probes_for(0.99, 10) < len(index.layout.centres) / 2
+    assert len(pages) < lists.tree.lists.count(), "small lists don't share pages"
+    assert lists.probes_for(0.99, 10) < lists.tree.lists.count() / 2
     found = rows_of(index.search(rows.where("vec_id % 50 = 0")))
     true = [row for query_id in range(0, 1500, 50) for row in brute_force(vectors, query_id)]
     assert [row for row in found if row[0] % 3 == 0] == [row for row in true if row[0] % 3 == 0]
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in true}) >= 0.95 * len(true)
 
 
+def test_crowded_lists_are_split_so_that_a_query_scans_a_small_part(spark):
+    random = np.random.default_rng(1)
+    vectors = 10 * random.normal(size=(200, 8))[random.integers(200, size=6000)] + random.normal(size=(6000, 8))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    index = VectorIndex.build(rows, sample_numbers=8 * 100, page_numbers=8 * 200)
+
+    [lists] = index.by_length.values()
+    sizes = [size for (size,) in rows_of(lists.tree.lists, "size")]
+    assert len(lists.tree.top) <= 4 and len(lists.tree.levels) >= 2
+    assert sum(sizes) == 6000 and max(sizes) < 260 and lists.probes_for(0.99, 10) < len(sizes) / 3
+    found = rows_of(index.search(rows.where("vec_id % 50 = 0")))
+    true = [row for query_id in range(0, 6000, 50) for row in brute_force(vectors, query_id)]
+    assert len(found) == len(true) and sum(row == other for row, other in zip(found, true)) >= 0.95 * len(true)
+
+
+def test_queries_of_every_length_find_the_vectors_of_theirs(spark):
+    long, short = (np.random.default_rng(2).integers(1, 9, size=shape).astype(float) for shape in ((200, 4), (150, 3)))
+    rows = spark.createDataFrame(list(enumerate([*long.tolist(), *short.tolist()])), SCHEMA)
+    assert rows_of(VectorIndex.build(rows).search(rows.where("vec_id % 100 = 0"))) == [
+        (first + query_id, rank, first + vec_id, score)
+        for first, vectors in ((0, long), (200, short))
+        for query_id, rank, vec_id, score in [*brute_force(vectors, 0), *brute_force(vectors, 100)]
+    ]
+
+
 def test_a_candidate_is_abandoned_on_its_first_block_alone():
-    layout = Layout(np.eye(256), np.zeros((1, 256)))
     spread_out, bunched = np.full(256, 0.9 / 16), np.eye(256)[0] * 0.9
-    blocks = layout.column_blocks(np.zeros((1, 256))), layout.column_blocks(np.stack([spread_out, bunched]))
+    blocks = column_blocks(np.zeros((1, 256))), column_blocks(np.stack([spread_out, bunched]))
     assert surviving_pairs(*blocks, radii=np.ones(1), caution=2.1)[1].tolist() == [0]
     assert surviving_pairs(*blocks, radii=np.ones(1), caution=100)[1].tolist() == [0, 1]
 
 
 @pytest.mark.parametrize("radius", [7, 11, 13, 15, math.inf])
 def test_the_survivors_are_the_pairs_that_pass_every_test(radius):
-    layout = Layout(np.eye(100), np.zeros((1, 100)))
     queries, candidates = np.split(np.random.default_rng(0).normal(size=(100, 100)), [30])
     n_seen = np.array([16, 32, 48, 64, 80, 96, 100])
     partial = np.sqrt(np.square(queries[:, None] - candidates).cumsum(axis=2)[..., n_seen - 1])
     passes = partial <= radius * np.minimum(1, np.sqrt(n_seen / 100) * (1 + 1.5 / np.sqrt(n_seen)))
-    found = surviving_pairs(layout.column_blocks(queries), layout.column_blocks(candidates), np.full(30, radius), 1.5)
+    found = surviving_pairs(column_blocks(queries), column_blocks(candidates), np.full(30, radius), 1.5)
     assert np.array_equal(found, np.nonzero(passes.all(axis=2)))
 
 
@@ -79,7 +102,7 @@ def test_rounding_abandons_no_tie_far_from_the_origin(spark):
 
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1.0, 3.0]), (-2, [1.0, -3.0]), (3, [1.0, 0.0]), (3, [9.0, 9.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = spark.createDataFrame([*usable, *enumerate(unusable, 100), (None, [1.0, 1.0])], SCHEMA)
     rows = with_clashing_columns(rows, "list", "vector", "score")
     found = VectorIndex.build(rows).search(rows.where("vec_id IS NULL OR vec_id = 0 OR vec_id >= 100"))
