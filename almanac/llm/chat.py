@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.corpus import read_corpus_table, valid_text
-from almanac.scaling.ordering import Groups, position
+from almanac.scaling.ordering import Groups, following, position, previous
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 _SPANS = "array<struct<start: bigint, length: bigint>>"
+_MESSAGES = "array<struct<role: string, has_loss: boolean, opens: boolean, closes: boolean, texts: array<string>>>"
 
 
 def escape(text: Column) -> Column:
@@ -36,8 +37,8 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", segment
     """Turn ``(conv_id, turn, role, text)`` rows into ``(conv_id, segment, n_messages, formatted, loss_spans)``.
 
     ``loss_spans`` are the code points of ``formatted``, counted from 0, that hold the texts of ``loss_role``. A
-    conversation of more than ``segment_turns`` turns continues in further rows, each well-formed on its own, so that
-    no task gathers more than that.
+    conversation of more than ``segment_turns`` turns continues in further rows, so that no task gathers more than that.
+    A message may run on from one into the next, and counts where it opens. Joined, they are the same text for any size.
 
     A null role or text is empty, a null turn comes last, and the rows without an id form one conversation. Tied turns
     are ordered by role and text, and a repeated row is a turn of its own. Texts are never cut. No rows give no rows,
@@ -50,12 +51,15 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", segment
         valid_text("role").alias("role"),
         valid_text().alias("text"),
     )
-    placed = Groups.of(rows, "conversation").in_order(rows, ["has_no_turn", "turn", "role", "text"], place=position())
+    measures = {"place": position(), "role_before": previous("role"), "role_after": following("role")}
+    placed = Groups.of(rows, "conversation").in_order(rows, ["has_no_turn", "turn", "role", "text"], **measures)
     turn = F.struct(
         "place",
         F.url_encode("role").alias("role"),
         escape(F.col("text")).alias("text"),
         (F.col("role") == loss_role).alias("has_loss"),
+        F.expr("role IS DISTINCT FROM role_before AS opens"),
+        F.expr("role IS DISTINCT FROM role_after AS closes"),
     )
     return (
         placed.groupBy("conversation", F.floor((F.col("place") - 1) / segment_turns).alias("segment"))
@@ -64,7 +68,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", segment
         .select(
             "conv_id",
             "segment",
-            F.size("messages").cast("long").alias("n_messages"),
+            F.size(F.filter("messages", lambda message: message["opens"])).cast("long").alias("n_messages"),
             F.array_join(F.transform("messages", _render), "").alias("formatted"),
             _loss_spans(F.col("messages")).alias("loss_spans"),
         )
@@ -74,20 +78,24 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", segment
 def _merge_adjacent(turns: Column) -> Column:
     def add(messages: Column, turn: Column) -> Column:
         last = F.try_element_at(messages, F.lit(-1))
-        continued = last.withField("texts", F.array_append(last["texts"], turn["text"]))
-        opened = F.struct(
-            turn["role"].alias("role"), turn["has_loss"].alias("has_loss"), F.array(turn["text"]).alias("texts")
-        )
+        texts = F.array_append(last["texts"], turn["text"])
+        continued = last.withField("texts", texts).withField("closes", turn["closes"])
+        flags = (turn[name].alias(name) for name in ("role", "has_loss", "opens", "closes"))
         return F.when(
             last["role"] == turn["role"], F.array_append(F.slice(messages, 1, F.size(messages) - 1), continued)
-        ).otherwise(F.array_append(messages, opened))
+        ).otherwise(F.array_append(messages, F.struct(*flags, F.array(turn["text"]).alias("texts"))))
+
+    return F.aggregate(turns, F.array().cast(_MESSAGES), add)
+
 
-    none = F.array().cast("array<struct<role: string, has_loss: boolean, texts: array<string>>>")
-    return F.aggregate(turns, none, add)
+def _opening(message: Column) -> Column:
+    """What stands before a message's first text in a segment."""
+    return F.when(message["opens"], F.concat(F.lit(START), message["role"], F.lit("\n"))).otherwise(SEPARATOR)
 
 
 def _render(message: Column) -> Column:
-    return F.concat(F.lit(START), message["role"], F.lit("\n"), F.array_join(message["texts"], SEPARATOR), F.lit(END))
+    ending = F.when(message["closes"], END).otherwise("")
+    return F.concat(_opening(message), F.array_join(message["texts"], SEPARATOR), ending)
 
 
 def _loss_spans(messages: Column) -> Column:
@@ -104,7 +112,7 @@ def _loss_spans(messages: Column) -> Column:
 
         return F.aggregate(
             message["texts"],
-            cursor(before["at"] + len(START) + F.length(message["role"]) + 1, before["spans"]),
+            cursor(before["at"] + F.length(_opening(message)), before["spans"]),
             over_text,
             lambda state: cursor(state["at"] - len(SEPARATOR) + len(END), state["spans"]),
         )
@@ -113,7 +121,7 @@ def _loss_spans(messages: Column) -> Column:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The ``(role, text)`` turns that a formatted text was made from."""
+    """The ``(role, text)`` turns that a formatted conversation, with its segments joined, was made from."""
 
     def turns_of(message: Column) -> Column:
         role = F.url_decode(F.substring_index(message, "\n", 1))
@@ -141,16 +149,18 @@ def audit_formatted(segments: DataFrame) -> DataFrame:
 
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return (
-        segments.withColumn("turns", parse_turns(F.col("formatted")))
-        .withColumns({"lines": F.array_join(lines, ""), "masked": masked_text(F.col("formatted"), F.col("loss_spans"))})
+        segments.withColumn("masked", masked_text(F.col("formatted"), F.col("loss_spans")))
         .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sha2(whole("lines"), 256).alias("turns_sha256"),
-            F.sum(F.length("masked")).alias("loss_chars"),
-            F.sha2(whole("masked"), 256).alias("loss_sha256"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sum("n_messages").alias("n_messages"),
+        .agg(whole("formatted").alias("formatted"), whole("masked").alias("masked"), F.sum("n_messages").alias("n"))
+        .withColumn("turns", parse_turns(F.col("formatted")))
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length("masked").cast("long").alias("loss_chars"),
+            F.sha2("masked", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            F.col("n").alias("n_messages"),
         )
     )
 
