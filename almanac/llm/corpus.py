@@ -52,7 +52,7 @@ def read_sized(spark: SparkSession, path: str) -> DataFrame:
 
 
 def saved(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet in the shared folder. Unlike a checkpoint, it is compressed and can be pruned."""
+    """Compute ``rows`` once into Parquet in the shared folder. Unlike a checkpoint, that is compressed and pruned."""
     spark = rows.sparkSession
     folder = new_folder(spark, "corpus")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")

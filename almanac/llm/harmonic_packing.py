@@ -44,8 +44,8 @@ def cut_snugly(
     Each cut takes the longest piece of which a sequence's worth would leave at most ``max_padding`` tokens free. With
     the capacity for that, only documents that exceed it are cut. ``ids`` holds unsigned 32-bit little-endian numbers.
 
-    A null or empty text is just the end id. Each row is encoded on its own, so ids may be null or repeated. No rows give
-    no rows, and other columns are ignored.
+    A null or empty text is just the end id. Each row is encoded on its own, so ids may be null or repeated. No rows
+    give no rows, and other columns are ignored.
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("The capacity must be positive, and the padding can't be negative.")
@@ -173,7 +173,7 @@ def padded_length(n_tokens: Column, capacity: int = 2048) -> Column:
 
 
 def padded_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One training example per row: ``(sequence_id, doc_ids, lengths, n_padding, ids)``. The capacity bounds a group."""
+    """One training example per row: ``(sequence_id, doc_ids, lengths, n_padding, ids)``. The capacity bounds each."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), F.col("n_padding").cast("int")))

@@ -7,6 +7,7 @@ the diagonal of overall variances, as in Friedman, "Regularized Discriminant Ana
 from __future__ import annotations
 
 import string
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,6 +108,8 @@ class QualityModel:
 
     poor: Gaussian
     good: Gaussian
+    is_trained: bool
+    """Whether it has seen examples of both."""
 
     @classmethod
     def from_moments(cls, moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
@@ -127,7 +130,7 @@ class QualityModel:
             blended = (1 - pooling) * scatter / max(count, 1) + pooling * pooled
             factor = np.linalg.cholesky((1 - shrinkage) * blended + shrinkage * diagonal)
             gaussians.append(Gaussian(mean, np.linalg.inv(factor), np.log((count + 1) / (counts.sum() + 2))))
-        return cls(*gaussians)
+        return cls(*gaussians, is_trained=bool(counts.all()))
 
     def probabilities(self, points: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of statistics."""
@@ -163,7 +166,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1,
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = ACCEPTED_FROM) -> DataFrame:
-    """The rows whose text scores at least ``threshold``, with all their columns. Nothing is shuffled."""
+    """The rows whose text scores at least ``threshold``, with all their columns. Nothing is shuffled.
+
+    A model without examples of both labels can't tell texts apart. It then warns, and rejects nothing.
+    """
+    if not model.is_trained:
+        warnings.warn("No document is filtered, as none of them has one of the two quality labels.", stacklevel=2)
+        return docs
     return docs.where(model.score(F.col("text")) >= threshold)
 
 

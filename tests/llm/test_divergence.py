@@ -46,7 +46,7 @@ def made_up_rows():
     """A hot source among small ones, twins that tie, sources without terms, and languages of one source or no term."""
     random = Random(0)
     return [
-        *(("xx", random.choice(["hot"] * 4 + [*"abcdeé住😀"]), prose(seed, random.randint(1, 40))) for seed in range(150)),
+        *(("xx", random.choice(["hot"] * 4 + [*"abcdeé住😀"]), prose(n, random.randint(1, 40))) for n in range(150)),
         *((lang, None, text) for _, text in odd_documents() for lang in (None, "xx")),
         *((None, twin, "É é Z z x1y [a]_b`c{d") for twin in ("￿", "😀", "") for _ in range(2)),
         ("xx", "silent", "12 34"),
@@ -58,7 +58,8 @@ def made_up_rows():
 
 def test_the_sample_documents(spark):
     result = source_divergence_job(spark, sample_dir())
-    assert_same_rows(result, stated("source_divergence", "documents", pq.read_table(f"{sample_dir()}/documents.parquet")))
+    table = pq.read_table(f"{sample_dir()}/documents.parquet")
+    assert_same_rows(result, stated("source_divergence", "documents", table))
     assert not re.search("Cartesian|NestedLoop", plan_of(result))
 
 

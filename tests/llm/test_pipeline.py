@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from almanac.cli import find_jobs, main
+from almanac.llm.quality import training_labels
 from tests.llm.support import CLASHING, documents, odd_documents, sample_dir, sample_rows, with_clashing_columns
 from tests.support import rows_of
 
@@ -56,6 +57,15 @@ def test_a_whole_run_on_odd_rows_and_on_none(spark, tmp_path, n_sample_rows):
     assert 0.7 * n_sample_rows <= packed.where("piece = 0").count() <= n_sample_rows
 
 
+@pytest.mark.parametrize("n_labelled", [0, 1])
+def test_without_examples_of_both_labels_every_row_stays_with_the_columns_it_had(spark, n_labelled):
+    ids = [id_ for (id_,) in rows_of(training_labels(spark, sample_dir()), "doc_id")[:n_labelled]]
+    docs = documents(spark, [(id_, "$$$ made-up junk") for id_ in [-2, -1, *ids]])
+    with pytest.warns(UserWarning, match="No document is filtered"):
+        kept = corpus_pipeline.filter_quality(spark, docs, sample_dir())
+    assert rows_of(corpus_pipeline.cut_repeated_passages(spark, kept, sample_dir())) == rows_of(docs)
+
+
 def test_the_jobs_run_from_the_command_line(spark, tmp_path):
     assert all(job.__doc__ for job in find_jobs(["almanac.llm"]).values())
     main(["count_tokens", sample_dir(), "--limit", "0", "--output", str(tmp_path / "out")], ["almanac.llm"])

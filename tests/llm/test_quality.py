@@ -1,4 +1,7 @@
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,6 +70,27 @@ def test_the_statistics_of_a_text(spark):
     assert {name: shares[name] for name in expected} == pytest.approx(expected)
 
 
+def test_all_statistics_against_plain_counting(spark):
+    def share(part, whole):
+        return math.asin(math.sqrt(part / max(len(whole), 1)))
+
+    rows = list(enumerate([*(text for _, text in odd_documents()), "Go go go!\n#1\n#1\n#1"]))
+    for id_, values in documents(spark, rows).select("doc_id", document_statistics(F.col("text"))).collect():
+        data = (rows[id_][1] or "").encode()
+        words, kinds = data.split(), [rb"A-Z", rb"0-9", rb".,;:", rb"!?", rb"#$%&*+<=>@\\^_`{|}~", rb"\n"]
+        assert values == pytest.approx(
+            [
+                *(share(len(re.findall(b"[%s]" % kind, data)), data) for kind in kinds),
+                (1 + len(words)) ** -0.5,
+                math.log((1 + len(data)) / (1 + len(words))),
+                math.log(2 + len(set(words)), 2 + len(words)),
+                share(max(Counter(words).values(), default=1) - 1, words),
+                share(sum(word == following for word, following in zip(words, words[1:])), words),
+                share(sum(max(n - 2, 0) * len(line) for line, n in Counter(data.split(b"\n")).items()), data),
+            ]
+        )
+
+
 def test_odd_rows_are_scored_and_filtered(spark):
     rows, labels = examples()
     docs = with_clashing_columns(documents(spark, [*rows, *odd_documents()]), "quality", "statistics")
