@@ -10,19 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.corpus import read_documents, tokenizer_file
+from almanac.llm.corpus import read_documents, read_sized, tokenizer_file
 from almanac.llm.exact_dedup import drop_exact_duplicates
 from almanac.llm.packing import packing_manifest
 from almanac.llm.quality import fit_quality_model, keep_good_documents, training_labels
 from almanac.llm.simhash import drop_near_duplicates
 from almanac.llm.suffix_dedup import remove_repeats
-from almanac.session import literal_path, new_folder
+from almanac.session import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the labelled ones rejects.
 
-    Only the text is judged, so repeated rows stay or go together. Without any label, every document is rejected.
+    Only the text is judged, so repeated rows stay or go together. Unless there are examples of both labels, it warns
+    and keeps every row.
     """
     return keep_good_documents(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
@@ -38,11 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out each passage of 100 bytes or more that occurred before, and set ``n_chars`` to what is left.
+    """Cut out each passage of 100 bytes or more that occurred before, and set any ``n_chars`` to what is left.
 
     Documents that lose all their text go. Null and empty texts stay as they are.
     """
-    return remove_repeats(docs, length=100).withColumn("n_chars", F.length("text").cast("long"))
+    kept = remove_repeats(docs, length=100)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder, and the next stage reads that."""
     docs, folder = read_documents(spark, sf_dir), new_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{literal_path(folder)}/{name}")
+        stage(docs.sparkSession, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = read_sized(spark, f"{folder}/{name}")
     return docs
