@@ -81,7 +81,8 @@ def rollback_datasets(
     revisions = new_revisions(uploads.of_sound_datasets(due).join(datasets, "dataset_name"), "rollback_datasets")
     revisions = checkpoint(revisions)
 
-    planned = restored.drop("revision_id").join(splittable(revisions.select("dataset_name", "revision_id")), "dataset_name")
+    new_ids = splittable(revisions.select("dataset_name", "revision_id"))
+    planned = restored.drop("revision_id").join(new_ids, "dataset_name")
     assigned = assign_jobs(planned.select(*REVISION_ASSET, "etag", "checksum"))
     released = release(warehouse, revisions, assigned, fetch, products, max_parallel_jobs)
     outcomes = (

@@ -28,7 +28,8 @@ _PLACE = "dataset_name string, asset_name string, bucket string, object_key stri
 FETCHED_FILES = Table("fetched_files", f"{_PLACE}, url string, prefix string, {CHECKSUMS}, error string")
 TRANSFER_RECEIPTS = Table(
     "transfer_receipts",
-    f"{_PLACE}, action string, size bigint, md5 string, n_parts bigint, multipart_etag string, etag string, error string",
+    f"""{_PLACE}, action string, size bigint, md5 string, n_parts bigint, multipart_etag string, etag string,
+    error string""",
 )
 
 # What became of an asset. The first that holds is its action, and if none does it is 'uploaded'.
@@ -102,7 +103,7 @@ def transfer_large_files_job(
     keeps its old object, and the table transfer_receipts says why. A restart fetches only the parts that it lacks. To
     release the uploads, run recover_unpublished_changes with --announced-only.
     """
-    policy = FetchPolicy(pause_seconds=pause_seconds, timeout_seconds=timeout_seconds, host_connections=host_connections)
+    policy = FetchPolicy(FetchPolicy.attempts, pause_seconds, timeout_seconds, host_connections=host_connections)
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
     inputs = current_tables(spark, data_dir, root, "dataset_catalog", "asset_sources")
     return transfer_large_files(warehouse, *inputs, part_size, policy=policy)

@@ -70,7 +70,8 @@ def extend_series_history(warehouse: Warehouse, downloads: DataFrame) -> DataFra
     """Append what the downloads that are new to the archive add to ``series_history`` in one write, and return that."""
     seen, history = map(warehouse.read_before_run, (ARCHIVED_DOWNLOADS, SERIES_HISTORY))
     if (new := warehouse.written(NEW_DOWNLOADS)) is None:
-        unseen = checkpoint(downloads.select("download_id", "run_date").join(seen, "download_id", "left_anti").distinct())
+        unseen = downloads.select("download_id", "run_date").join(seen, "download_id", "left_anti")
+        unseen = checkpoint(unseen.distinct())
         if unseen.isEmpty():
             return warehouse.no_rows(HISTORY_ADDITIONS).drop("obs_id", "obs_date")
         log = pruned_to(downloads, unseen, "download_id", "download_id")
@@ -80,7 +81,7 @@ def extend_series_history(warehouse: Warehouse, downloads: DataFrame) -> DataFra
     payloads = checkpoint(_affected_payloads(seen, new))
     history = likely_matches(history, payloads, ["series_id"])
     telling = checkpoint(_without_repeats(payloads, history))
-    files = checkpoint(first_per(telling, ["content_id"], "download_id").select("download_id", "run_date", "content_id"))
+    files = checkpoint(first_per(telling, ["content_id"], "download_id"))
     files = with_logged_content(files, pruned_to(downloads, files, "download_id", "download_id"))
     lines = checkpoint(parse_files(files.select("content_id", "content")).where("status <> 'header'").drop("series_id"))
 
@@ -129,7 +130,7 @@ def _affected_payloads(seen: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _without_repeats(payloads: DataFrame, history: DataFrame) -> DataFrame:
-    """Drop the dates on which a series brings nothing but the one file of its date before, which is then still in force.
+    """Drop the dates on which a series brings only the one file of its date before, which is then still in force.
 
     That is certain only if the archive has no later release of the series. The window has one row per run date.
     """

@@ -268,8 +268,8 @@ def hashed_name(text: str) -> str:
 def for_each(rows: DataFrame, action: Callable[[Record], Record], results: str, each: Callable = map) -> DataFrame:
     """Add the ``results`` columns that an action returns for each row. Those it leaves out are null.
 
-    A task takes one row at a time, unless given a folder's ``each``. The action happens whenever the result is computed,
-    so save the result rather than using it twice.
+    A task takes one row at a time, unless given a folder's ``each``. The action happens whenever the result is
+    computed, so save the result rather than using it twice.
     """
     added = StructType.fromDDL(results)
     schema = to_arrow_schema(added)

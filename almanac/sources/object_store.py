@@ -207,7 +207,7 @@ class ObjectStore:
         self._warehouse.write(OBJECT_INDEX, with_turn(self._warehouse, own), step)
 
     def _by_place(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose object can only be in the inherited table, and those whose object is a file. Both are saved."""
+        """As saved rows: those whose object can only be in the inherited table, and those whose object is a file."""
         if not self._warehouse.has_writes(OBJECT_INDEX):
             return checkpoint(wanted), wanted.limit(0)
         places = self._entries().where("etag IS NOT NULL").select(*OBJECT, "is_file")

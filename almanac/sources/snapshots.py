@@ -1,8 +1,9 @@
 """The bytes of every revision, as one Parquet file per import job under ``<root>/snapshots/<revision_id>``.
 
 A task reads a job's objects, writes them and closes the file with the job's manifest: what was copied, and when it
-began and ended. The file appears in one step, which *seals* the job. So each job ends on its own, and neither a repeated
-task nor a restarted run copies a sealed job again. Objects lie in their file in parts, so they may have any size.
+began and ended. The file appears in one step, which *seals* the job. So each job ends on its own, and neither a
+repeated task nor a restarted run copies a sealed job again. Objects lie in their file in parts, so they may have any
+size.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ MANIFESTS = Table("manifests", f"{SCHEMAS['import_jobs']}, ended_at timestamp, f
 _OBJECT = {name: pa.string() for name in OBJECT}
 _PART = pa.schema({"revision_id": pa.string(), **_OBJECT, "part_no": pa.int64(), "content": pa.binary()})
 _ENDED = pa.schema(
-    {**dict.fromkeys(("job_id", "revision_id", "file", "manifest"), pa.string()), "assets": pa.list_(pa.struct(_OBJECT))}
+    {name: pa.string() for name in ("job_id", "revision_id", "file", "manifest")}
+    | {"assets": pa.list_(pa.struct(_OBJECT))}
 )
 _name_of = itemgetter(*OBJECT)
 
@@ -108,14 +110,15 @@ class Snapshots:
 
 
 def copies_of(manifests: DataFrame) -> DataFrame:
-    """``(revision_id, bucket, object_key, etag, size, file)``. If several jobs copied an object, the last one counts."""
+    """``(revision_id, bucket, object_key, etag, size, file)``. If several jobs copied an object, the last counts."""
     copies = manifests.select("revision_id", F.inline("copies"), "file", "ended_at")
     return last_per(copies, REVISION_ASSET, "ended_at", "file").drop("ended_at")
 
 
 def readable_copies(manifests: DataFrame) -> DataFrame:
     """``copies_of`` the revisions that have no failed job."""
-    return copies_of(manifests.join(manifests.where("size(errors) > 0").select("revision_id"), "revision_id", "left_anti"))
+    failed = manifests.where("size(errors) > 0").select("revision_id")
+    return copies_of(manifests.join(failed, "revision_id", "left_anti"))
 
 
 class _Incomplete(Exception):

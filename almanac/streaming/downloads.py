@@ -76,7 +76,8 @@ def _index_tries(warehouse: Warehouse, batch: DataFrame) -> None:
     if warehouse.has_writes(FAILED_TRIES):
         failing = assets.withColumn("since", F.greatest("success.fetched_at", "first_failure"))
         failing = failing.where("since <= last_failure")
-        in_weeks = F.col("week").between(*failing.agg(utc_week(F.min("since")), utc_week(F.max("last_failure"))).first())
+        weeks = failing.agg(utc_week(F.min("since")), utc_week(F.max("last_failure"))).first()
+        in_weeks = F.col("week").between(*weeks)
         earlier = warehouse.read_before_run(FAILED_TRIES, touched_by(failing, ASSET))
         failures = arrived.unionByName(earlier.where(in_weeks))
     counts = (

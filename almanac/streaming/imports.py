@@ -46,8 +46,9 @@ def stream_revision_progress(
 ) -> StreamingQuery:
     """Keep ``job_states`` and ``revision_progress`` current.
 
-    ``jobs`` is read once, and those not yet followed join the stream, since a job need not ever be polled. Spark's state
-    then holds each job's revision and deciding poll, and a batch reads only the weeks of the revisions it concerns.
+    ``jobs`` is read once, and those not yet followed join the stream, since a job need not ever be polled. Spark's
+    state then holds each job's revision and deciding poll, and a batch reads only the weeks of the revisions it
+    concerns.
     """
     _follow_new_jobs(warehouse, jobs)
     states = (
@@ -74,7 +75,8 @@ def _update_progress(warehouse: Warehouse, batch: DataFrame) -> None:
     changed = checkpoint(batch).where("revision_id IS NOT NULL").fillna({"state": "PENDING"})
     warehouse.write(JOB_STATES, changed.hint("rebalance", "week"))
     touched, in_weeks = touched_by(changed, ["revision_id"]), in_weeks_of(changed)
-    warehouse.write(REVISION_PROGRESS, _progress(warehouse.read(JOB_STATES, lambda rows: touched(rows.where(in_weeks)))))
+    states = warehouse.read(JOB_STATES, lambda rows: touched(rows.where(in_weeks)))
+    warehouse.write(REVISION_PROGRESS, _progress(states))
 
 
 def _progress(states: DataFrame) -> DataFrame:

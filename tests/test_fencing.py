@@ -63,7 +63,7 @@ def test_a_late_restart_finishes_only_the_datasets_that_no_later_run_has_dealt_w
     data_dir = inputs([*log, download("a", "x", b"week 1", week=1), download("b", "x", None, week=1)])
 
     def outcomes(run_id):
-        return [outcome for _, outcome in rows_of(refresh_job(spark, data_dir, root, run_id), "dataset_name", "outcome")]
+        return [row[1] for row in rows_of(refresh_job(spark, data_dir, root, run_id))]
 
     assert outcomes("week-1") == ["published", "fetch_failed"]
     assert outcomes("week-0") == ["superseded", "published"]
@@ -115,7 +115,7 @@ def test_a_failed_move_puts_its_dataset_back_and_the_others_publish(spark, root,
     obstacle.mkdir()
 
     outcomes = restart_until_done(lambda: refresh_job(spark, data_dir, root, "r"), writes_per_life=2)
-    assert rows_of(outcomes, "dataset_name", "outcome", "n_written") == [("a", "store_failed", 0), ("b", "published", 1)]
+    assert [row[:4] for row in rows_of(outcomes)] == [("a", "store_failed", None, 0), ("b", "published", 200, 1)]
     assert held(spark, root) == {X: b"old", "b/dataset/x.csv": b"B"}
     assert rows_of(Warehouse(spark, root).read(REVISIONS), "dataset_name") == [("b",)]
 

@@ -105,7 +105,7 @@ def test_a_stop_between_sending_and_recording_publishes_once(spark, root, inputs
 def test_a_refused_refresh_reports_500_until_a_later_one_publishes_its_revision(spark, root, inputs, service):
     service.scripts.update(a=["refuse", "stay silent"])
     data_dir = inputs([download("a", "x", b"1"), download("b", "x", b"2")])
-    assert [rows_of(refresh_job(spark, data_dir, root), "dataset_name", "outcome", "status_code") for _ in range(3)] == [
+    assert [[row[:3] for row in rows_of(refresh_job(spark, data_dir, root))] for _ in range(3)] == [
         [("a", "publish_failed", 500), ("b", "published", 200)],
         [("a", "publish_failed", 500), ("b", "up_to_date", 200)],
         [("a", "up_to_date", 200), ("b", "up_to_date", 200)],

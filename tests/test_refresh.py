@@ -128,7 +128,7 @@ def test_a_sync_stores_nothing_of_datasets_whose_keys_clash(spark, root, inputs)
 
 
 def test_a_stopped_dataset_stops_none_that_shares_a_key_with_it(spark, root, inputs):
-    log = [download("n", "p/m/dataset/x", b"outer"), download("n", "down", None), download("n/dataset/m", "x", b"inner")]
+    log = [download("n", "p/m/dataset/x", b"outer"), download("n", "y", None), download("n/dataset/m", "x", b"inner")]
     assert rows_of(refresh_job(spark, inputs(log), root), "outcome") == [("fetch_failed",), ("published",)]
     assert files_under(Path(root, "store")) == {"main/n/dataset/m/dataset/x.csv": b"inner"}
 

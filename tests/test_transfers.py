@@ -69,7 +69,7 @@ def transfer(spark, root, host):
 
     def run(run_id=None, policy=POLICY, **sharing):
         listed = {**{name: name for name in host.files}, **sharing}.items()
-        rows = [{"source_id": 1, "dataset_name": "a", "asset_name": name, "url": f"x://h/{file}"} for name, file in listed]
+        rows = [dict(source_id=1, dataset_name="a", asset_name=name, url=f"x://h/{file}") for name, file in listed]
         catalog, sources = frame(spark, "dataset_catalog", [dataset("a")]), frame(spark, "asset_sources", rows)
         return transfer_large_files(Warehouse(spark, root, run_id), catalog, sources, 4, host, policy)
 
@@ -85,7 +85,7 @@ def test_files_of_any_size_are_stored_once_and_leave_no_parts(spark, root, host,
     expected = {**host.files, "again": host.files["three"]}
     receipts = restart_until_done(lambda: transfer("first", again="three"), writes_per_life=2)
     assert rows_of(receipts, "asset_name", "action", "size", "md5", "multipart_etag", "etag") == [
-        (name, "uploaded", len(data), md5(data), multipart(data, 4), f'"{multipart(data, 4) if data[4:] else md5(data)}"')
+        (name, "uploaded", len(data), md5(data), (tag := multipart(data, 4)), f'"{tag if data[4:] else md5(data)}"')
         for name, data in sorted(expected.items())
     ]
     assert held(root) == expected and files_under(Path(root, "staging")) == {}
