@@ -20,12 +20,13 @@ def test_the_sample_documents(spark):
     assert not any(word in plan_of(result) for word in ("Python", "Pandas", "Arrow"))
 
 
-def test_against_comparing_every_pair_of_texts(spark):
+def test_against_comparing_every_pair_of_texts(spark, tmp_path):
     random = Random(0)
     texts = [None, *("".join(random.choices("aAé \t\n\v\f\r\xa0", k=random.randint(0, 5))) for _ in range(400))]
     normalised = [re.sub("[ \t-\r]+", " ", text or "") for text in texts]
     groups = [[id_ for id_, other in enumerate(normalised) if other == own] for own in normalised]
-    assert rows_of(mark_exact_duplicates(documents(spark, enumerate(texts))), *RESULT, "text_sha256") == [
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(exact_duplicates_job(spark, str(tmp_path)), *RESULT, "text_sha256") == [
         (id_, group[0], len(group), id_ == group[0], hashlib.sha256(normalised[id_].encode()).hexdigest())
         for id_, group in enumerate(groups)
     ]
