@@ -68,7 +68,12 @@ class HashedSoftmax:
         return cls(tree, features, learning_rate, np.zeros((n_rows, ARITY), np.float32), np.zeros(n_rows, np.int64))
 
     def copy(self) -> HashedSoftmax:
-        return replace(self, weights=self.weights.copy(), n_uses=self.n_uses.copy())
+        return replace(self, weights=self.weights.astype(np.float32), n_uses=self.n_uses.astype(np.int64))
+
+    def compact(self) -> HashedSoftmax:
+        """In half the bytes, for sending to tasks that go on to train a ``copy``."""
+        n_uses = self.n_uses.astype(np.min_scalar_type(self.n_uses.max()))
+        return replace(self, weights=self.weights.astype(np.float16), n_uses=n_uses)
 
     def tokens(self, ids: np.ndarray, offsets: np.ndarray) -> Tokens:
         """Describe the ids of texts that lie end to end."""
@@ -114,15 +119,6 @@ class HashedSoftmax:
                 changes = np.einsum("ij,i->ij", gradients[seen], steps / totals[seen])
                 np.add.at(cells, places, changes.view(np.complex64).ravel())
 
-    def pace(self, n_before: np.ndarray, n_more: np.ndarray) -> np.ndarray:
-        """What share of the way to its best weights a row is expected to go per use, over so many more uses.
-
-        Near its least, a softmax's loss curves by about one over the arity, and all templates move its logits at once.
-        """
-        n_more = np.maximum(n_more, 1)
-        mean_step = 2 * self.learning_rate / (np.sqrt(n_before + n_more + PRIOR_USES) + np.sqrt(n_before + PRIOR_USES))
-        return -np.expm1(-len(self.features.bits) / ARITY * mean_step * n_more) / n_more
-
     def _forward(self, tokens: Tokens) -> tuple[Choices, list[tuple[slice, np.ndarray]], np.ndarray, np.ndarray]:
         """The choices, per template those that it sees and their rows, and the softmaxes' masses and totals."""
         choices, bits = self.tree.choices(tokens.ids, tokens.blocks), self.features.bits
@@ -138,3 +134,13 @@ class HashedSoftmax:
         masses = np.exp(logits, out=logits)
         # For short rows, a product is much faster than ``sum``.
         return choices, tables, masses, masses @ np.ones(ARITY, np.float32)
+
+
+def pace(features: Features, learning_rate: float, n_before: np.ndarray, n_more: np.ndarray) -> np.ndarray:
+    """What share of the way to its best weights a row is expected to go per use, over so many more uses.
+
+    Near its least, a softmax's loss curves by about one over the arity, and all templates move its logits at once.
+    """
+    first, n_more = n_before + float(PRIOR_USES), np.maximum(n_more, 1)
+    mean_step = 2 * learning_rate / (np.sqrt(first + n_more) + np.sqrt(first))
+    return -np.expm1(-len(features.bits) / ARITY * mean_step * n_more) / n_more

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from almanac.llm.arrays import text_slices
 from almanac.llm.class_tree import ARITY
 from almanac.llm.corpus import in_fold, read_documents, saved, text_or_empty
-from almanac.llm.hashed_softmax import Features, HashedSoftmax
+from almanac.llm.hashed_softmax import Features, HashedSoftmax, pace
 from almanac.llm.vocabulary import Vocabulary, unpack_ids
 from almanac.session import task_count
 
@@ -111,16 +112,16 @@ def _after_step(softmax: HashedSoftmax, encoded: DataFrame, id_type: np.dtype) -
     with it. So each change is first extended to where it was heading. The mean of those aims, by use, is then followed
     as far as all uses together would have got.
     """
-    shape = (-1, _ROWS_PER_UPDATE, ARITY)
-    n_before = softmax.n_uses.reshape(*shape[:2], 1)
+    shape, start = (-1, _ROWS_PER_UPDATE, ARITY), softmax.compact()
+    n_before, pace_of = start.n_uses.reshape(*shape[:2], 1), partial(pace, start.features, start.learning_rate)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = softmax.copy()
+        own = start.copy()
         for batch in batches:
             for some in text_slices(batch["ids"], _SLICE_BYTES):
                 own.descend(own.tokens(*unpack_ids(some, id_type)))
-        changes = (own.weights - softmax.weights).astype(np.float16).reshape(shape)
-        uses = (own.n_uses - softmax.n_uses).reshape(shape[:2])
+        changes = (own.weights - start.weights).astype(np.float16).reshape(shape)
+        uses = (own.n_uses - start.n_uses.astype(np.int64)).reshape(shape[:2])
         if len(parts := np.flatnonzero(uses.any(axis=1))):
             columns = [parts, [changes[part].tobytes() for part in parts], [uses[part].tobytes() for part in parts]]
             yield pa.record_batch(columns, names=["part", "changes", "uses"])
@@ -130,10 +131,10 @@ def _after_step(softmax: HashedSoftmax, encoded: DataFrame, id_type: np.dtype) -
         for row in (row for batch in batches for row in batch.to_pylist()):
             part, uses = row["part"], np.frombuffer(row["uses"], np.int64)[:, None]
             changes = np.frombuffer(row["changes"], np.float16).reshape(shape[1:])
-            aims[part] = aims.get(part, 0) + changes / softmax.pace(n_before[part], uses)
+            aims[part] = aims.get(part, 0) + changes / pace_of(n_before[part], uses)
             totals[part] = totals.get(part, 0) + uses
         for part, uses in totals.items():
-            changes = (aims[part] * softmax.pace(n_before[part], uses)).astype(np.float32)
+            changes = (aims[part] * pace_of(n_before[part], uses)).astype(np.float32)
             yield pa.record_batch({"part": [part], "changes": [changes.tobytes()], "uses": [uses.tobytes()]})
 
     schema, mixed = "part long, changes binary, uses binary", softmax.copy()
