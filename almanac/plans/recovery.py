@@ -11,16 +11,16 @@ from almanac.functions.times import just_after
 from almanac.operators.assets import derive_object_keys
 from almanac.operators.catalog import valid_datasets
 from almanac.operators.jobs import MAX_PARALLEL_JOBS, with_job_states
-from almanac.operators.publishing import PRODUCT_OUTCOMES, publication_times, unpublished
+from almanac.operators.publishing import IS_ACCEPTED, PRODUCT_OUTCOMES, publication_times, unpublished
 from almanac.operators.revisions import IS_OPEN, finalize_when_ready, new_revisions, newest_revisions, of_revisions
-from almanac.plans.fencing import announced_since_release
+from almanac.plans.fencing import announced_since_release, revised_since
 from almanac.plans.imports import assign_jobs, copy_from_store, record_ends
 from almanac.plans.release import publish, record_finalized, release, saved_progress
 from almanac.schemas import REVISION_ASSET, SCHEMAS
 from almanac.session import checkpoint
 from almanac.sources.inputs import read_table
 from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, current_tables
-from almanac.sources.object_store import ObjectStore
+from almanac.sources.object_store import SUPERSEDED, ObjectStore
 from almanac.sources.turns import take_turn
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
@@ -33,10 +33,12 @@ RECOVERIES = Table(
 
 # How far a resumed revision got. The first that holds is its outcome, and if none does it is 'published'.
 RESUME_ENDS = {
+    SUPERSEDED: "is_superseded AND published_at IS NULL AND is_accepted IS NULL",
     "import_failed": "n_redone > 0 AND n_completed < n_jobs",
     "finalize_failed": "NOT finalized",
     "already_published": "published_at IS NOT NULL",
     **PRODUCT_OUTCOMES,
+    "publish_failed": "is_accepted IS NULL",
 }
 
 
@@ -47,20 +49,23 @@ def resume_refresh(
 
     Only jobs that haven't completed are redone. One that fails again leaves its polls and copies as they were.
     """
-    newest = checkpoint(newest_revisions(warehouse.read_before_run(REVISIONS)))
-    jobs = warehouse.read(IMPORT_JOBS)
-    of_open = with_job_states(of_revisions(jobs, newest.where(IS_OPEN)), warehouse.read_before_run(JOB_EVENTS))
+    revised = revised_since(warehouse).withColumn("is_superseded", F.lit(True))
+    newest = checkpoint(newest_revisions(warehouse.read_before_run(REVISIONS)).join(revised, "dataset_name", "left"))
+    jobs, still_open = warehouse.read(IMPORT_JOBS), newest.where(f"{IS_OPEN} AND is_superseded IS NULL")
+    of_open = with_job_states(of_revisions(jobs, still_open), warehouse.read_before_run(JOB_EVENTS))
     unfinished = checkpoint(of_open.where("state <> 'COMPLETED'").select(*jobs.columns))
-    record_ends(warehouse, copy_from_store(warehouse, unfinished, max_parallel_jobs).where("state = 'COMPLETED'"))
+    redone = copy_from_store(warehouse, unfinished, max_parallel_jobs)
+    record_ends(warehouse, of_revisions(redone, still_open).where("state = 'COMPLETED'"))
 
     checked = checkpoint(finalize_when_ready(newest, saved_progress(warehouse, newest)))
-    record_finalized(warehouse, checked)
-    earlier_requests = warehouse.read_before_run(CHANGE_SETS)
-    publish(warehouse, unpublished(checked, earlier_requests), products)
+    own, earlier_requests = checked.where("is_superseded IS NULL"), warehouse.read_before_run(CHANGE_SETS)
+    record_finalized(warehouse, own)
+    accepted = publish(warehouse, unpublished(own, earlier_requests), products).where(IS_ACCEPTED)
 
     outcomes = (
         checked.join(unfinished.groupBy("revision_id").agg(F.count("*").alias("n_redone")), "revision_id", "left")
         .join(publication_times(earlier_requests), "revision_id", "left")
+        .join(accepted.selectExpr("revision_id", "true AS is_accepted"), "revision_id", "left")
         .join(products, "product_id", "left")
         .fillna(0, ["n_redone"])
         .withColumns({"n_assets": F.col("n_imported"), "outcome": first_label(RESUME_ENDS, "published")})

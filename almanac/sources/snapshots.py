@@ -47,6 +47,7 @@ _ENDED = pa.schema(
     {name: pa.string() for name in ("job_id", "revision_id", "file", "manifest")}
     | {"assets": pa.list_(pa.struct(_OBJECT))}
 )
+_WRITE_OPTIONS = {"compression": {"content": "zstd"}, "use_dictionary": False, "write_statistics": False}
 _name_of = itemgetter(*OBJECT)
 
 
@@ -167,10 +168,7 @@ def _copy_and_seal(snapshots: Folder, store: Folder, job: Record, sources: Itera
         return {"manifest": json.dumps({**times, "copies": [], "missing": [], "errors": [], **results})}
 
     try:
-        with (
-            snapshots.writing(job["file"]) as file,
-            pq.ParquetWriter(file, _PART, use_dictionary=False, write_statistics=False) as writer,
-        ):
+        with snapshots.writing(job["file"]) as file, pq.ParquetWriter(file, _PART, **_WRITE_OPTIONS) as writer:
             for batch in in_batches(parts(), _PART):
                 writer.write_batch(batch)
             if missing or errors:

@@ -11,6 +11,7 @@ import pytest
 from pyspark import cloudpickle
 
 from almanac.plans.outbox import OUTBOX, deliver_change_sets_job
+from almanac.plans.recovery import resume_refresh_job
 from almanac.plans.refresh import refresh_job
 from almanac.sources import publisher
 from almanac.sources.ledger import CHANGE_SETS
@@ -114,6 +115,13 @@ def test_a_refused_refresh_reports_500_until_a_later_one_publishes_its_revision(
     assert rows_of(Warehouse(spark, root).read(CHANGE_SETS), "change_set_id") == [("id of a",), ("id of b",), (None,)]
 
 
+def test_resuming_reports_a_refusal_and_tries_again(spark, root, inputs, service):
+    service.scripts.update(a=["refuse"])
+    data_dir = finalized(inputs, "a")
+    for outcome in ("publish_failed", "published"):
+        assert rows_of(resume_refresh_job(spark, data_dir, root), "outcome") == [(outcome,)]
+
+
 def test_delivering_needs_a_publisher(spark, inputs):
     with pytest.raises(ValueError, match=PUBLISHER_SETTING):
         deliver_change_sets_job(spark, inputs([]))
