@@ -13,11 +13,12 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from almanac.llm.arrays import offsets_of
+from almanac.llm.arrays import offsets_of, owners_of, ranges, scramble
 
 ARITY_BITS = 4
 ARITY = 2**ARITY_BITS
@@ -27,12 +28,12 @@ _HEIGHTS = np.arange(64 // ARITY_BITS)
 
 
 class Choices(NamedTuple):
-    """The steps from the root to some tokens, in no order, but for those of the upper part coming last."""
+    """The steps from the root to some tokens: first all those of the lower part, then all those of the upper."""
 
     tokens: np.ndarray
     """The place of the token that a choice leads to."""
     nodes: np.ndarray
-    """A name for the node at which it is made."""
+    """A 32-bit hash of the node at which it is made."""
     priors: np.ndarray
     """That node's row in ``ClassTree.log_priors``."""
     children: np.ndarray
@@ -96,27 +97,35 @@ class ClassTree:
     def blocks_of(self, ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first_ids, ids, "right") - 1
 
-    def choices(self, ids: np.ndarray, blocks: np.ndarray) -> Choices:
-        """Walk up from all the tokens at once."""
-        steps, first_ids, heights = [], self.first_ids[blocks], self.heights[blocks]
-        for height in range(heights.max(initial=0)):
-            tokens, shift = np.flatnonzero(heights > height), ARITY_BITS * height
-            offsets = ids[tokens] - first_ids[tokens]
-            # A node within a block is named by its height and the first id below it. Stored nodes aren't negative.
-            nodes = ~((ids[tokens] - offsets % (ARITY << shift)) * len(_HEIGHTS) + height)
-            steps.append((tokens, nodes, np.zeros_like(tokens), offsets >> shift & ARITY - 1))
-
-        def climb(items: np.ndarray, top: int) -> None:
-            tokens = np.arange(len(ids))
-            while True:
-                nodes = self.parents[items]
-                below = np.flatnonzero((nodes >= 0) & (nodes < top))
-                tokens, nodes = tokens[below], nodes[below]
-                steps.append((tokens, nodes, nodes + 1 - len(self.heights), self.places[items[below]]))
-                if len(items := nodes) == 0:
-                    break
-
-        climb(blocks, self.first_upper)
-        n_lower = sum(len(tokens) for tokens, *_ in steps)
-        climb(self.classes[blocks], len(self.parents))
-        return Choices(*map(np.concatenate, zip(*steps)), n_lower)
+    def choices(self, blocks: np.ndarray, offsets: np.ndarray) -> Choices:
+        """For the tokens that lie so far into these blocks."""
+        starts, lengths, steps = self._paths
+        halves = np.concatenate([blocks, blocks + len(self.heights)])
+        lengths = lengths.take(halves)
+        tokens = np.repeat(np.tile(np.arange(len(blocks)), 2), lengths)
+        hashes, priors, places, shifts = steps.take(ranges(starts.take(halves), lengths), axis=0).T
+        digits = offsets.take(tokens) >> shifts
+        nodes = hashes + (digits >> ARITY_BITS).astype(np.uint32) * np.uint32(0x9E3779B1)
+        return Choices(tokens, nodes, priors, places + (digits & ARITY - 1), int(lengths[: len(blocks)].sum()))
+
+    @cached_property
+    def _paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the lower and then the upper half of each block's path starts, how long it is, and all their steps.
+
+        A step is a node's hash, its prior, a child, and the shift that finds the child in a token's offset instead. For
+        a stored node that shifts all digits away.
+        """
+        n_blocks = len(self.heights)
+        blocks, heights = owners_of(self.heights), ranges(np.zeros(n_blocks, np.int64), self.heights)
+        # Stored nodes aren't negative, so the levels within a block can be.
+        steps = [(blocks, ~(blocks * len(_HEIGHTS) + heights), 0, 0, ARITY_BITS * heights)]
+        blocks = items = np.flatnonzero(self.parents[:n_blocks] >= 0)
+        while len(items):
+            nodes = self.parents[items]
+            halves = blocks + n_blocks * (nodes >= self.first_upper)
+            steps.append((halves, nodes, nodes + 1 - n_blocks, self.places[items], 63))
+            blocks, items = blocks[self.parents[nodes] >= 0], nodes[self.parents[nodes] >= 0]
+        halves, nodes, *rest = np.concatenate([np.broadcast_arrays(*step) for step in steps], axis=1)
+        table = np.array([column.astype(np.uint32) for column in (scramble(nodes.view(np.uint64)), *rest)]).T
+        lengths = np.bincount(halves, minlength=2 * n_blocks)
+        return offsets_of(lengths), lengths, np.ascontiguousarray(table[np.argsort(halves, kind="stable")])

@@ -9,17 +9,22 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from almanac.llm.arrays import offsets_of, owners_of, scramble
+from almanac.llm.arrays import ranges, scramble
 from almanac.llm.class_tree import ARITY, Choices, ClassTree
 
 BATCH_TOKENS = 4096
 # A row's step is that of its so many'th use when it is first used.
 PRIOR_USES = 16
 _MAX_LOGIT = 40
+_CACHE_LINE = 64
+# A batch's choices are read and written so many at a time, so that they stay in the processor's cache.
+_READ_AT_ONCE, _WRITTEN_AT_ONCE = 2048, 4096
 
 
 @dataclass(frozen=True)
@@ -40,15 +45,19 @@ class Features:
 
 
 class Tokens(NamedTuple):
-    """Tokens with their blocks in the tree, and per template a hash of what went before each."""
+    """Where tokens lie in the tree's blocks, and per template a hash of what went before each."""
 
-    ids: np.ndarray
     blocks: np.ndarray
+    offsets: np.ndarray
     histories: np.ndarray
 
-    def batches(self, order: np.ndarray) -> Iterator[Tokens]:
-        for first in range(0, len(order), BATCH_TOKENS):
-            yield Tokens(*(column.take(order[first : first + BATCH_TOKENS], axis=0) for column in self))
+    def batches(self) -> Iterator[Tokens]:
+        for first in range(0, len(self.blocks), BATCH_TOKENS):
+            yield Tokens(*(column[..., first : first + BATCH_TOKENS] for column in self))
+
+    def shuffled(self) -> Tokens:
+        order = np.random.default_rng(0).permutation(len(self.blocks))
+        return Tokens(*(column.take(order, axis=-1) for column in self))
 
 
 @dataclass(frozen=True)
@@ -68,7 +77,11 @@ class HashedSoftmax:
         return cls(tree, features, learning_rate, np.zeros((n_rows, ARITY), np.float32), np.zeros(n_rows, np.int64))
 
     def copy(self) -> HashedSoftmax:
-        return replace(self, weights=self.weights.astype(np.float32), n_uses=self.n_uses.astype(np.int64))
+        """With each row of weights in one cache line. Rows are read at random, and mostly from main memory."""
+        room = np.empty(self.weights.size * 4 + _CACHE_LINE, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINE)
+        weights[:] = self.weights
+        return replace(self, weights=weights, n_uses=self.n_uses.astype(np.int64))
 
     def compact(self) -> HashedSoftmax:
         """In half the bytes, for sending to tasks that go on to train a ``copy``."""
@@ -77,24 +90,29 @@ class HashedSoftmax:
 
     def tokens(self, ids: np.ndarray, offsets: np.ndarray) -> Tokens:
         """Describe the ids of texts that lie end to end."""
-        ids, templates = ids.astype(np.int64), (self.features.of_tokens, self.features.of_classes)
-        blocks, reach = self.tree.blocks_of(ids), max(back for kind in templates for each in kind for back in each)
-        at, columns = np.arange(len(ids)) + reach * owners_of(np.diff(offsets)), []
-        for names, kind in zip((ids, self.tree.classes[blocks]), templates):
-            # Zeros between the texts stand for the history before a text begins.
-            history = np.zeros(at[-1] + reach + 1, np.uint32)
-            history[at + reach] = scramble(names.astype(np.uint64) + np.uint64(1))
-            for template in kind:
-                columns.append(sum(history[reach - back : -back] * np.uint32(2 * back + 1) for back in template)[at])
-        return Tokens(ids, blocks, np.column_stack(columns))
+        templates, coded = (self.features.of_tokens, self.features.of_classes), pa.array(ids).dictionary_encode()
+        distinct, indices = np.asarray(coded.dictionary, np.int64), np.asarray(coded.indices, np.int64)
+        blocks, reach = self.tree.blocks_of(distinct), max(max(each) for kind in templates for each in kind)
+        # What each text's first tokens would see of the text before.
+        beyond = [ranges(offsets[:-1], np.minimum(np.diff(offsets), back)) for back in range(reach + 1)]
+        histories = np.zeros((len(self.features.bits), len(ids)), np.uint32)
+        rows = iter(histories)
+        for names, kind in zip((distinct, self.tree.classes[blocks]), templates):
+            hashes = scramble(names.astype(np.uint64) + np.uint64(1)).astype(np.uint32).take(indices)
+            for template, history in zip(kind, rows):
+                for back in template:
+                    seen = np.roll(hashes, back)
+                    seen[beyond[back]] = 0
+                    history += np.multiply(seen, np.uint32(2 * back + 1), out=seen)
+        return Tokens(blocks.take(indices), (distinct - self.tree.first_ids[blocks]).take(indices), histories)
 
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token, given its history."""
         parts = []
-        for batch in tokens.batches(np.arange(len(tokens.ids))):
+        for batch in tokens.batches():
             choices, _, masses, totals = self._forward(batch)
             logs = np.log(masses.take(np.arange(len(masses)) * ARITY + choices.children) / totals.astype(float))
-            parts.append(np.bincount(choices.tokens, logs, len(batch.ids)) / math.log(10))
+            parts.append(np.bincount(choices.tokens, logs, len(batch.blocks)) / math.log(10))
         return np.concatenate(parts)
 
     def descend(self, tokens: Tokens) -> None:
@@ -102,38 +120,48 @@ class HashedSoftmax:
 
         A row's step shrinks with the root of its uses, and with the number of gradients that it takes at once.
         """
-        # Seen as complex numbers the weights are half as many, which halves the work of scattering into them.
-        cells, width = self.weights.view(np.complex64).ravel(), ARITY // 2
-        for batch in tokens.batches(np.random.default_rng(0).permutation(len(tokens.ids))):
+        for batch in tokens.shuffled().batches():
             choices, tables, gradients, totals = self._forward(batch)
             # The gradients stay multiplied by their softmax's total, and the steps are divided by it.
             gradients.ravel()[np.arange(len(gradients)) * ARITY + choices.children] -= totals
-            columns = np.tile(np.arange(width), len(gradients))
-            for seen, rows in tables:
+            # Seen as complex numbers the columns are half as many, which halves the work of scattering them.
+            columns = np.ascontiguousarray(gradients.view(np.complex64).T)
+            for first, rows in tables:
                 before = self.n_uses.take(rows)
                 np.add.at(self.n_uses, rows, 1)
                 at_once = (self.n_uses.take(rows) - before).astype(np.float32)
-                steps = -1 / (np.sqrt(before + PRIOR_USES, dtype=np.float32) / self.learning_rate + at_once / 2)
-                places = np.repeat(rows * width, width)
-                places += columns[: len(places)]
-                changes = np.einsum("ij,i->ij", gradients[seen], steps / totals[seen])
-                np.add.at(cells, places, changes.view(np.complex64).ravel())
-
-    def _forward(self, tokens: Tokens) -> tuple[Choices, list[tuple[slice, np.ndarray]], np.ndarray, np.ndarray]:
-        """The choices, per template those that it sees and their rows, and the softmaxes' masses and totals."""
-        choices, bits = self.tree.choices(tokens.ids, tokens.blocks), self.features.bits
-        nodes = scramble(choices.nodes.view(np.uint64)).astype(np.uint32)
-        hashes = (tokens.histories.take(choices.tokens, axis=0) + nodes[:, None]) * np.uint32(0x9E3779B1)
-        tables, logits = [], np.zeros((len(nodes), ARITY), np.float32)
-        for number, first_row in enumerate(offsets_of(2 ** np.array(bits))[:-1]):
-            seen = slice(0 if number < len(self.features.of_tokens) else choices.n_lower, None)
-            tables.append((seen, first_row + (hashes[seen, number] >> np.uint32(32 - bits[number]))))
-            logits[seen] += self.weights.take(tables[-1][1], axis=0)
-        np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
-        logits += self.tree.log_priors.take(choices.priors, axis=0)
-        masses = np.exp(logits, out=logits)
-        # For short rows, a product is much faster than ``sum``.
-        return choices, tables, masses, masses @ np.ones(ARITY, np.float32)
+                steps = -1 / (np.sqrt(before.astype(np.float32) + PRIOR_USES) / self.learning_rate + at_once / 2)
+                self._add(rows, columns[:, first:], steps / totals[first:])
+
+    def _add(self, rows: np.ndarray, columns: np.ndarray, factors: np.ndarray) -> None:
+        """Add the complex columns, times a factor per row, to those rows of weights. A row may occur more than once."""
+        for first in range(0, len(rows), _WRITTEN_AT_ONCE):
+            some = slice(first, first + _WRITTEN_AT_ONCE)
+            changes = columns[:, some].view(np.float32) * (factors[some] * np.complex64(1 + 1j)).view(np.float32)
+            for weights, change in zip(self.weights.view(np.complex64).T, changes.view(np.complex64)):
+                np.add.at(weights, rows[some], change)
+
+    def _forward(self, tokens: Tokens) -> tuple[Choices, list[tuple[int, np.ndarray]], np.ndarray, np.ndarray]:
+        """The choices, per template the first that it sees and their rows, and the softmaxes' masses and totals."""
+        choices, tables, first_row = self.tree.choices(tokens.blocks, tokens.offsets), [], 0
+        for number, (history, bits) in enumerate(zip(tokens.histories, self.features.bits)):
+            first = 0 if number < len(self.features.of_tokens) else choices.n_lower
+            hashes = (history.take(choices.tokens[first:]) + choices.nodes[first:]) * np.uint32(0x9E3779B1)
+            tables.append((first, ((hashes >> 32 - bits) + first_row).astype(np.int64)))
+            first_row += 2**bits
+
+        n_choices = len(choices.tokens)
+        masses, totals = np.empty((n_choices, ARITY), np.float32), np.empty(n_choices, np.float32)
+        for start, end in pairwise(sorted({*range(0, n_choices, _READ_AT_ONCE), choices.n_lower, n_choices})):
+            logits = self.tree.log_priors.take(choices.priors[start:end], axis=0)
+            for first, rows in tables:
+                if first <= start:
+                    logits += self.weights.take(rows[start - first : end - first], axis=0)
+            # A node's unused children are left with a mass that no sum can notice.
+            np.exp(logits.clip(-2 * _MAX_LOGIT, _MAX_LOGIT, out=logits), out=masses[start:end])
+            # For short rows, a product is much faster than ``sum``.
+            totals[start:end] = masses[start:end] @ np.ones(ARITY, np.float32)
+        return choices, tables, masses, totals
 
 
 def pace(features: Features, learning_rate: float, n_before: np.ndarray, n_more: np.ndarray) -> np.ndarray:

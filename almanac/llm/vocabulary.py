@@ -22,6 +22,7 @@ from almanac.llm.arrays import (
     flat_bytes,
     offsets_of,
     owners_of,
+    run_heads,
     scramble,
     split_words,
     text_slices,
@@ -33,12 +34,15 @@ from almanac.scaling.ordering import Groups, position
 
 # No word holds white space, so the end token can't be mistaken for one.
 END = "\n"
-_SLICE_BYTES = 8 * 2**20
+# A little over Spark's batches, so that one of those isn't followed by a sliver that pays for a look-up of its own.
+_SLICE_BYTES = 10 * 2**20
 _MAX_LISTED_BYTES = 64
 _LEVELS_PER_DOUBLING = 8
 # The tree has as many classes of one frequent token as classes of tokens that begin alike.
 _SHAPES = 128
-_CELL = ["shape", "level"]
+# Rare tokens crowd into few cells of the histogram, so each cell is numbered in several lots.
+_LOTS = 16
+_LOT = ["shape", "level", "lot"]
 _ENCODED = "ids binary, n_tokens long, n_known long, log_counts double"
 
 
@@ -100,19 +104,21 @@ class Vocabulary:
         Two things are collected: at most ``max_listed`` short tokens, and a histogram over shapes and logarithmic
         levels of frequency.
         """
-        counts = saved(count_vocabulary(texts).withColumn("level", F.floor(F.log2("n") * _LEVELS_PER_DOUBLING)))
-        cells = counts.groupBy(*_CELL).agg(F.count("*"), F.sum("n")).toArrow()
-        cells = cells.sort_by([(name, "ascending") for name in _CELL])
-        shapes, levels, sizes, totals = (np.asarray(column, np.int64) for column in cells.columns)
-
-        earlier = cells.select(_CELL).append_column("earlier", [offsets_of(sizes)[:-1]])
-        numbered = Groups.of(counts, *_CELL).in_order(counts, ["token"], number=position())
-        numbered = numbered.join(F.broadcast(texts.sparkSession.createDataFrame(earlier)), _CELL)
+        level, lot = F.floor(F.log2("n") * _LEVELS_PER_DOUBLING), F.pmod(F.xxhash64("token"), _LOTS)
+        counts = saved(count_vocabulary(texts).withColumns({"level": level, "lot": lot}))
+        lots = counts.groupBy(*_LOT).agg(F.count("*"), F.sum("n")).toArrow()
+        lots = lots.sort_by([(name, "ascending") for name in _LOT])
+        shapes, levels, _, sizes, totals = (np.asarray(column, np.int64) for column in lots.columns)
+
+        earlier = lots.select(_LOT).append_column("earlier", [offsets_of(sizes)[:-1]])
+        numbered = Groups.of(counts, *_LOT).in_order(counts, ["token"], number=position())
+        numbered = numbered.join(F.broadcast(texts.sparkSession.createDataFrame(earlier)), _LOT)
         table = saved(numbered.selectExpr("token", "earlier + number AS id", "n", "level"))
 
         least_level = int((np.bincount(levels, sizes)[::-1].cumsum() > max_listed).sum())
         listed = table.where((F.col("level") >= least_level) & (F.octet_length("token") <= _MAX_LISTED_BYTES))
-        tree = ClassTree.of(shapes, sizes, totals + sizes, _SHAPES)
+        cells = np.flatnonzero(run_heads(shapes, levels))
+        tree = ClassTree.of(shapes[cells], *np.add.reduceat([sizes, totals + sizes], cells, axis=1), _SHAPES)
         return cls(table.drop("level"), listed.drop("level").toArrow(), tree, int(totals.sum()), int(sizes.sum()))
 
     @property

@@ -47,17 +47,18 @@ def softmaxes(model, ids):
     for at, (id_, item) in enumerate(zip(ids, blocks)):
         offset, path = id_ - int(tree.first_ids[item]), []
         for height in range(tree.heights[item]):
-            path.append((-1 - (id_ - offset % 16 ** (height + 1)) * 16 - height, 0, offset // 16**height % 16))
+            path.append((-1 - 16 * item - height, 0, *divmod(offset // 16**height, 16)))
         while (parent := int(tree.parents[item])) >= 0:
-            path.append((parent, parent + 1 - len(tree.heights), tree.places[item]))
+            path.append((parent, parent + 1 - len(tree.heights), 0, tree.places[item]))
             item = parent
-        for node, prior, child in path:
+        for node, prior, number_in_block, child in path:
             templates = [(ids, each) for each in features.of_tokens]
             templates += [(classes, each) for each in features.of_classes if node >= tree.first_upper]
             rows = []
             for (names, template), first_row, bits in zip(templates, first_rows, features.bits):
                 history = sum((2 * back + 1) * mixed_bits(names[at - back] + 1) for back in template if back <= at)
-                rows.append(first_row + ((history + mixed_bits(node)) * 0x9E3779B1 % 2**32 >> 32 - bits))
+                hashed = history + mixed_bits(node) + number_in_block * 0x9E3779B1
+                rows.append(first_row + (hashed * 0x9E3779B1 % 2**32 >> 32 - bits))
             masses = np.exp(tree.log_priors[prior] + model.weights[rows].sum(axis=0, dtype=float))
             yield rows, masses / masses.sum(), child
 
