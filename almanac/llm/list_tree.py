@@ -91,7 +91,7 @@ class ListTree:
             if largest <= list_size or n_lists == n_before:
                 break
             levels.append(checkpoint(_split(homes, sizes.where(F.col("n_distinct") > list_size), list_size)))
-            homes = _descend(homes, levels[-1], top.shape[1], 1).join(vectors, "vec_id")
+            homes = _descend(homes, levels[-1], top.shape[1], 1)
         sizes = sizes.withColumn("all", F.lit(True))
         in_a_row = Groups(("all",), has_hot_group=bool(levels)).in_order(sizes, ["path"], end=running_sum("size"))
         lists = checkpoint(in_a_row.selectExpr("path", "end - size AS start", "size"))
@@ -103,7 +103,7 @@ class ListTree:
         routes = _at_top(queries, self.top, width).drop("vector")
         for splits in self.levels:
             further = _descend(checkpoint(routes).join(queries, "vec_id"), splits, self.top.shape[1], width)
-            routes = further.withColumn("place", place).where(F.col("place") <= width)
+            routes = further.drop("vector").withColumn("place", place).where(F.col("place") <= width)
         return routes.join(self.lists, "path").select("vec_id", "place", "start", "size")
 
 
@@ -137,21 +137,22 @@ def _split(homes: DataFrame, crowded: DataFrame, list_size: int) -> DataFrame:
 
 
 def _descend(routes: DataFrame, splits: DataFrame, dimension: int, width: int) -> DataFrame:
-    """Replace each vector's way to a list that was split by those to its nearest children. The vectors are dropped."""
+    """Replace each vector's way to a list that was split by those to its nearest children. Only those rows move."""
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             vec_ids, vectors = row["batch"].values.flatten()
             centres = np.frombuffer(row["centres"].as_py()).reshape(-1, dimension)
             nearest = _as_lists(*nearest_centres(matrix_of(vectors), centres, width))
-            yield pa.record_batch({"vec_id": vec_ids, "path": pa.repeat(row["path"], len(vec_ids)), "nearest": nearest})
+            paths = pa.repeat(row["path"], len(vec_ids))
+            yield pa.record_batch({"vec_id": vec_ids, "vector": vectors, "path": paths, "nearest": nearest})
 
     paths = sized(splits.select("path"))
     arriving = in_batches(routes.join(paths, "path", "left_semi").select("path", "vec_id", "vector"), "path", dimension)
     return (
         arriving.join(splits.hint("merge"), "path")
-        .mapInArrow(choose, f"vec_id long, path string, nearest {_NEAREST}")
-        .selectExpr("vec_id", "path", "inline(nearest)")
-        .selectExpr("vec_id", "concat(path, child, '/') AS path", "distance")
-        .unionByName(routes.join(paths, "path", "left_anti").drop("vector"), allowMissingColumns=True)
+        .mapInArrow(choose, f"vec_id long, vector array<double>, path string, nearest {_NEAREST}")
+        .selectExpr("vec_id", "vector", "path", "inline(nearest)")
+        .selectExpr("vec_id", "vector", "concat(path, child, '/') AS path", "distance")
+        .unionByName(routes.join(paths, "path", "left_anti"), allowMissingColumns=True)
     )
