@@ -34,11 +34,24 @@ Publisher = Callable[[Record], str | None]
 PUBLISHER_SETTING = "spark.almanac.publisher"
 CONNECTIONS_SETTING = "spark.almanac.publisherConnections"
 DEFAULT_CONNECTIONS = 8
+# Client errors that are given before the token is looked at. An earlier try of the request may have been accepted.
+_NO_VERDICT = (
+    HTTPStatus.UNAUTHORIZED,
+    HTTPStatus.FORBIDDEN,
+    HTTPStatus.PROXY_AUTHENTICATION_REQUIRED,
+    HTTPStatus.REQUEST_TIMEOUT,
+    HTTPStatus.MISDIRECTED_REQUEST,
+    HTTPStatus.TOO_EARLY,
+    HTTPStatus.TOO_MANY_REQUESTS,
+)
 
 
 @dataclass(frozen=True)
 class HttpPublisher:
-    """Posts each request as JSON. A client error is a refusal; after a server error the request's fate is unknown."""
+    """Posts each request as JSON. A client error that judges the request is a refusal.
+
+    After a server error, throttling or a failed login, the request's fate is unknown and it keeps its token.
+    """
 
     url: str
     timeout_seconds: float = 60.0
@@ -52,9 +65,9 @@ class HttpPublisher:
             with urlopen(post, timeout=self.timeout_seconds) as response:
                 return json.load(response).get("ChangeSetId")
         except HTTPError as error:
-            if error.code >= HTTPStatus.INTERNAL_SERVER_ERROR:
-                raise
-            return None
+            if error.code // 100 == 4 and error.code not in _NO_VERDICT:
+                return None
+            raise
 
 
 def configured_publisher(spark: SparkSession) -> Publisher | None:

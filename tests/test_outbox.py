@@ -2,6 +2,7 @@
 
 import json
 import sys
+from collections import defaultdict
 from dataclasses import dataclass
 from io import BytesIO
 from pathlib import Path
@@ -15,7 +16,7 @@ from almanac.plans.recovery import resume_refresh_job
 from almanac.plans.refresh import refresh_job
 from almanac.sources import publisher
 from almanac.sources.ledger import CHANGE_SETS
-from almanac.sources.publisher import PUBLISHER_SETTING, configured_publisher
+from almanac.sources.publisher import PUBLISHER_SETTING, HttpPublisher, configured_publisher
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
     change_set,
@@ -142,3 +143,30 @@ def test_over_http_only_a_client_error_is_a_refusal(spark, monkeypatch):
     assert [send({**request, "client_token": status}) for status in ("200", "409")] == ["c", None]
     with pytest.raises(HTTPError):
         send({**request, "client_token": "503"})
+
+
+@pytest.mark.parametrize("status", [307, 401, 403, 408, 429])
+def test_an_error_that_does_not_judge_the_request_is_no_refusal(monkeypatch, status):
+    def urlopen(post, timeout):
+        raise HTTPError(post.full_url, status, "made up", None, None)
+
+    monkeypatch.setattr(publisher, "urlopen", urlopen)
+    with pytest.raises(HTTPError):
+        HttpPublisher("https://catalog.invalid/changes")(defaultdict(str))
+
+
+def test_throttling_after_a_lost_answer_does_not_publish_twice(spark, root, inputs, tmp_path, monkeypatch):
+    log = tmp_path / "tokens"
+
+    def urlopen(post, timeout):
+        with log.open("a") as tokens:
+            tokens.write(json.loads(post.data)["ClientRequestToken"] + "\n")
+        if status := {1: 504, 2: 429}.get(len(log.read_text().split())):
+            raise HTTPError(post.full_url, status, "made up", None, None)
+        return BytesIO(b'{"ChangeSetId": "c"}')
+
+    monkeypatch.setattr(publisher, "urlopen", urlopen)
+    data_dir = finalized(inputs, "a")
+    with settings(spark, {PUBLISHER_SETTING: "https://catalog.invalid/changes"}):
+        outcomes = [deliver_change_sets_job(spark, data_dir, root).first().outcome for _ in range(3)]
+    assert outcomes == ["no_answer", "no_answer", "published"] and len(set(log.read_text().split())) == 1
