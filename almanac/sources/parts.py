@@ -5,7 +5,8 @@ and one request per part, which tasks fetch side by side. A source that serves n
 the whole file, which is then cut as it streams in.
 
 Each part is kept as a file once it is complete, and no request is made for a part that is there. Parts are named after
-the first request that they follow from, so those of two versions are never joined.
+the first request that they follow from, so those of two versions are never joined. A part that fails for good leaves a
+note beside them, and no task asks for the rest of that file.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 import sys
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -68,8 +70,8 @@ class Parts:
         return [{**request, **json.loads(last.get("content", "{}")), "error": last.get("error")}]
 
     def fetch_further(self, request: Record) -> list[Record]:
-        """Bring in one more part of the version that was begun."""
-        name = f"{request['prefix']}-{request['part_no']}"
+        """Bring in one more part of the version that was begun, unless another of its parts has failed."""
+        name, failure = f"{request['prefix']}-{request['part_no']}", f"{request['prefix']}-failure"
 
         def fetch(request: Record, attempt: int, timeout: float) -> bytes:
             with self.opener(request, attempt, timeout) as answer:
@@ -81,8 +83,15 @@ class Parts:
             self.folder.put(name, part)
             return b""
 
-        last = {} if self.folder.has(name) else self._last_try(fetch, request)
-        return [{"source": request["source"], "error": last.get("error")}]
+        if self.folder.has(name):
+            error = None
+        elif self.folder.has(failure):
+            error = json.loads(self.folder.get(failure))
+        elif (error := self._last_try(fetch, request).get("error")) is not None:
+            # The note only spares requests. A full disk, which may be why the part failed, mustn't fail the task too.
+            with suppress(OSError):
+                self.folder.put(failure, json.dumps(error).encode())
+        return [{"source": request["source"], "error": error}]
 
     def measure(self, file: Record) -> Record:
         """Merge the parts' digests in order. The plain MD5 can't be had from them, so the bytes are read once more."""

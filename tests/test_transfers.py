@@ -136,6 +136,16 @@ def test_versions_are_never_mixed_and_a_failed_file_keeps_its_old_object(spark,
     assert files_under(Path(root, "staging")) == {}
 
 
+def test_the_rest_of_a_file_is_not_asked_for_once_a_part_has_failed(root, host, transfer):
+    host.files.update(
+        dead=lambda n_requests: None if n_requests else b"A" * 200,
+        replaced=lambda n_requests: b"B" * 200 if n_requests else b"A" * 200,
+    )
+    assert rows_of(transfer(), "asset_name", "action") == [("dead", "fetch_failed"), ("replaced", "uploaded")]
+    assert Counter(name for name, _ in host.requests().elements()) == {"dead": 1 + POLICY.attempts, "replaced": 2 + 50}
+    assert held(root) == {"replaced": b"B" * 200} and files_under(Path(root, "staging")) == {}
+
+
 def test_memory_does_not_grow_with_the_file(tmp_path):
     part_size, source = 2**18, tmp_path / "source"
     source.write_bytes(bytes(200 * part_size))
