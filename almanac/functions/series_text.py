@@ -6,6 +6,10 @@ unquoted. An empty value or a lone '.' means that the month has no value.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +25,30 @@ _DAY_OF_ANY_YEAR = (
 _MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
 _DATE = rf"(?:(?!0000)\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|{_LEAP_DAY})"
-# What fits decimal(18,4) without rounding, or one of the two ways to say "no value".
-_VALUE = r"(?:-?\d{1,14}(?:\.\d{1,4})?|\.?)"
+# What fits decimal(18,4) without rounding.
+_NUMBER = r"-?\d{1,14}(?:\.\d{1,4})?"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What a source calls its two columns, and how it says "no value". All are matched exactly."""
+
+    date_column: str = "DATE"
+    value_column: str | None = None
+    """If given, a file that names another series has no proper header."""
+    null_tokens: Sequence[str] = ("", ".")
+
+    @property
+    def header_pattern(self) -> str:
+        series_id = "[^,]*?" if self.value_column is None else re.escape(self.value_column)
+        return rf"\A\uFEFF?{re.escape(self.date_column)},({series_id})\r?\z"
 
-_HEADER = r"\A\uFEFF?DATE,([^,]*?)\r?\z"
-_OBSERVATION = rf"\A{_DATE},{_VALUE}\z"
-_OBSERVATION_IN_FILE = rf"\n(({_DATE}),{_VALUE})\r?(?=\n|\z)"
+    @property
+    def value_pattern(self) -> str:
+        return "(?:" + "|".join([_NUMBER, *map(re.escape, self.null_tokens)]) + ")"
+
+
+_OBSERVATION_IN_FILE = rf"\n(({_DATE}),{Layout().value_pattern})\r?(?=\n|\z)"
 
 
 def file_text(content: Column | str = "content") -> Column:
@@ -35,9 +57,9 @@ def file_text(content: Column | str = "content") -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def header_series_id(text: Column | str) -> Column:
+def header_series_id(text: Column | str, layout: Layout = Layout()) -> Column:
     """The series that the header names; null if the file doesn't start with a proper header."""
-    return F.nullif(F.regexp_extract(F.substring_index(text, "\n", 1), _HEADER, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(F.substring_index(text, "\n", 1), layout.header_pattern, 1), F.lit(""))
 
 
 def text_lines(text: Column | str) -> Column:
@@ -50,9 +72,9 @@ def count_data_lines(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(r"\n(?!\r?(?:\n|\z))"))
 
 
-def is_observation(line: Column) -> Column:
+def is_observation(line: Column, layout: Layout = Layout()) -> Column:
     """Whether the line is a real date, a comma and a number or no value."""
-    return line.rlike(_OBSERVATION)
+    return line.rlike(rf"\A{_DATE},{layout.value_pattern}\z")
 
 
 def observation_date(line: Column) -> Column:
@@ -65,6 +87,11 @@ def observation_value(line: Column) -> Column:
     return F.substring_index(line, ",", -1).try_cast("decimal(18,4)")
 
 
+def has_value(line: Column, layout: Layout = Layout()) -> Column:
+    """Whether a line that ``is_observation`` has a value. A null token may look like one, as -999 does."""
+    return ~F.substr(line, F.lit(DATE_LENGTH + 2)).isin(list(layout.null_tokens))
+
+
 def has_observation(text: Column) -> Column:
     """Whether the file has at least one well-formed data line."""
     return text.rlike(_OBSERVATION_IN_FILE)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions.series_text import (
+    Layout,
     file_text,
+    has_value,
     header_series_id,
     is_observation,
     observation_date,
@@ -25,13 +29,13 @@ def delivered_files(downloads: DataFrame) -> DataFrame:
     return latest_payloads(downloads).where("NOT failed").select(*ASSET, "fetched_at", "download_id", "content")
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Replace ``content`` by ``series_id`` and ``text``. Both are null for a file that isn't UTF-8 or has no header."""
-    named = files.withColumn("text", file_text()).withColumn("series_id", header_series_id("text"))
+    named = files.withColumn("text", file_text()).withColumn("series_id", header_series_id("text", layout))
     return named.withColumn("text", F.expr("CASE WHEN series_id IS NOT NULL THEN text END")).drop("content")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Replace each file's ``content`` by one row of ``LINE_COLUMNS`` per non-empty line.
 
     Line 1 has the status 'header', so every file keeps a row. Later lines are 'ok' or 'malformed'. A file that isn't
@@ -42,11 +46,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     kind_of_line = (
         F.when(line.isNull(), "bad_file")
         .when(F.col("index") == 0, "header")
-        .when(is_observation(line), "ok")
+        .when(is_observation(line, layout), "ok")
         .otherwise("malformed")
     )
     return (
-        decode_files(files)
+        decode_files(files, layout)
         .select(*others, "series_id", F.posexplode_outer(text_lines("text")).alias("index", "line"))
         .where("line IS DISTINCT FROM ''")
         .withColumn("status", kind_of_line)
@@ -56,20 +60,29 @@ def parse_files(files: DataFrame) -> DataFrame:
             "status",
             "series_id",
             F.when(status == "ok", observation_date(line)).alias("obs_date"),
-            F.when(status == "ok", observation_value(line)).alias("value"),
+            F.when((status == "ok") & has_value(line, layout), observation_value(line)).alias("value"),
             F.when(status == "malformed", line).alias("corrupt_record"),
         )
     )
 
 
-def read_series(files: DataFrame) -> DataFrame:
+def read_series(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The data lines of each asset's file, and one 'bad_file' row for each file that can't be read."""
-    return parse_files(files).where("status <> 'header'").select(*ASSET, *LINE_COLUMNS)
+    return parse_files(files, layout).where("status <> 'header'").select(*ASSET, *LINE_COLUMNS)
 
 
-def read_series_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def read_series_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    date_column: str = Layout.date_column,
+    value_column: str | None = None,
+    null_tokens: Sequence[str] = Layout.null_tokens,
+) -> DataFrame:
     """Turn the payloads of the latest run into typed observations, flagging malformed lines and bad files.
 
-    One row per asset and data line, repeats included. A malformed line keeps its text in corrupt_record.
+    One row per asset and data line, repeats included. A malformed line keeps its text in corrupt_record. The options
+    are for sources that name their columns or mark missing values in another way.
     """
-    return read_series(delivered_files(current_table(spark, data_dir, root, "downloads")))
+    layout = Layout(date_column, value_column, null_tokens)
+    return read_series(delivered_files(current_table(spark, data_dir, root, "downloads")), layout)

@@ -20,6 +20,7 @@ from almanac.series.loading import (
     read_csv_files,
     with_sql_header,
 )
+from almanac.series.reading import read_series_job
 from almanac.sources.inputs import read_table
 from almanac.sources.ledger import current_table
 from almanac.sources.warehouse import Warehouse
@@ -39,6 +40,24 @@ from tests.support import (
 )
 
 
+def test_a_source_may_have_its_own_column_names_and_null_tokens(spark, inputs):
+    lines = b"\n2024-01-01,-999\n2024-02-01,n.a.\n2024-03-01,-999.5\n2024-04-01,.\n2024-05-01,nxax\n"
+    headers = {"own": b"day (UTC),A+B", "other": b"day (UTC),AAB", "usual": b"DATE,A+B"}
+    data_dir = inputs([download("a", name, header + lines) for name, header in headers.items()])
+    read = read_series_job(spark, data_dir, date_column="day (UTC)", value_column="A+B", null_tokens=["-999", "n.a."])
+    assert rows_of(read, "asset_name", "line_no", "status", "value") == [
+        ("other", 1, "bad_file", None),
+        ("own", 2, "ok", None),
+        ("own", 3, "ok", None),
+        ("own", 4, "ok", Decimal("-999.5")),
+        ("own", 5, "malformed", None),
+        ("own", 6, "malformed", None),
+        ("usual", 1, "bad_file", None),
+    ]
+    strict = read_series_job(spark, data_dir, null_tokens=[]).where("status = 'ok'")
+    assert rows_of(strict, "asset_name", "value") == [("usual", Decimal("-999.5")), ("usual", Decimal("-999"))]
+
+
 def test_loading_a_file_again_replaces_all_its_rows(spark, root, tmp_path):
     bucket = tmp_path / "store" / "main"
     bucket.mkdir(parents=True)
