@@ -20,8 +20,8 @@ from almanac.llm.arrays import (
     binary_array,
     bounded_runs,
     flat_bytes,
+    list_array,
     offsets_of,
-    owners_of,
     run_heads,
     scramble,
     split_words,
@@ -29,7 +29,6 @@ from almanac.llm.arrays import (
 )
 from almanac.llm.class_tree import UNKNOWN, ClassTree
 from almanac.llm.corpus import saved
-from almanac.scaling.joins import splittable
 from almanac.scaling.ordering import Groups, position
 
 # No word holds white space, so the end token can't be mistaken for one.
@@ -43,7 +42,7 @@ _SHAPES = 128
 # Rare tokens crowd into few cells of the histogram, so each cell is numbered in several lots.
 _LOTS = 16
 _LOT = ["shape", "level", "lot"]
-_ENCODED = "ids binary, n_tokens long, n_known long, log_counts double"
+_DRAFT = "ids binary, n_tokens long, n_known long, log_counts double, unlisted array<string>"
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -132,50 +131,68 @@ class Vocabulary:
         """
         listed, id_type, kept = self.listed, self.id_type, texts.drop("text").schema
 
-        def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for docs, _, places, indices, offsets in _looked_up(batches, listed):
-                ids = np.asarray(listed["id"].take(places).fill_null(UNKNOWN), id_type)[indices]
-                logs = np.log10(np.asarray(listed["n"].take(places).fill_null(0)) + 1)[indices]
-                if "unlisted" in docs.schema.names:
-                    numbers, joined_ids, counts = map(np.asarray, docs["unlisted"].flatten().flatten())
-                    at = np.repeat(offsets[:-1], pc.list_value_length(docs["unlisted"]).fill_null(0)) + numbers
-                    ids[at], logs[at] = joined_ids, np.log10(counts + 1)
-                results = {
-                    "ids": binary_array(ids.view(np.uint8), ids.itemsize * offsets).cast(pa.binary()),
-                    "n_tokens": np.diff(offsets),
-                    "n_known": np.diff(offsets_of(ids != UNKNOWN)[offsets]),
-                    "log_counts": np.add.reduceat(logs, offsets[:-1]),
-                }
-                yield pa.record_batch({**{name: docs[name] for name in kept.names}, **results})
-
-        if len(listed) < self.n_distinct:
-            texts = texts.withColumn("key", F.unhex(F.sha1("text")))
-            texts = texts.join(splittable(self._unlisted(texts)).hint("merge"), "key", "left")
-        return texts.mapInArrow(encode, StructType([*kept, *StructType.fromDDL(_ENCODED)]))
-
-    def _unlisted(self, texts: DataFrame) -> DataFrame:
-        """For each distinct text, the place, id and count of its tokens that are in the table but not in the list."""
-        listed = self.listed.select(["token"])
-
-        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for docs, distinct, places, indices, offsets in _looked_up(batches, listed):
-                at = np.flatnonzero(np.asarray(places.is_null())[indices])
-                rows = owners_of(np.diff(at.searchsorted(offsets)))
-                tokens = distinct.take(indices[at])
-                yield pa.record_batch({"key": docs["key"].take(rows), "number": at - offsets[rows], "token": tokens})
-
-        return (
-            texts.select("key", "text")
-            .mapInArrow(find, "key binary, number long, token string")
+        def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for run in bounded_runs(np.asarray(pc.binary_length(batch["text"])), _SLICE_BYTES):
+                    others = {name: batch[name][run] for name in kept.names}
+                    yield pa.record_batch(others | _encode_listed(batch["text"][run], listed, id_type))
+
+        drafts = texts.mapInArrow(look_up, StructType([*kept, *StructType.fromDDL(_DRAFT)]))
+        return self._with_unlisted(drafts) if len(listed) < self.n_distinct else drafts.drop("unlisted")
+
+    def _with_unlisted(self, drafts: DataFrame) -> DataFrame:
+        """Fill in the tokens that are in the table but not in the list. No text is read again or shuffled."""
+        id_type = self.id_type
+
+        @F.arrow_udf("binary")
+        def filled(encoded: pa.Array, found: pa.Array) -> pa.Array:
+            ids, offsets = unpack_ids(encoded, id_type)
+            ids, gaps = ids.copy(), np.flatnonzero(ids == UNKNOWN)
+            numbers, found_ids = map(np.asarray, found.flatten().flatten())
+            first_gaps = np.repeat(gaps.searchsorted(offsets[:-1]), pc.list_value_length(found).fill_null(0))
+            ids[gaps[first_gaps + numbers]] = found_ids
+            return _pack_ids(ids, offsets)
+
+        # Once saved, a row keeps its number whichever task reads it.
+        drafts = saved(drafts.withColumn("row", F.monotonically_increasing_id()))
+        found = (
+            drafts.select("row", F.posexplode("unlisted").alias("number", "token"))
             .join(self.table.hint("merge"), "token")
-            .groupBy("key")
-            .agg(F.collect_set(F.struct("number", "id", "n")).alias("unlisted"))
+            # A row's tokens lie in different partitions, so there is nothing to combine before this shuffle.
+            .select("row", "number", "id", "n")
+            .repartition("row")
+            .groupBy("row")
+            .agg(
+                F.expr("collect_list(struct(number, id)) AS found"),
+                F.expr("count(*) AS n_found"),
+                F.expr("sum(log10(n + 1)) AS found_logs"),
+            )
         )
-
-
-def _looked_up(batches: Iterable[pa.RecordBatch], listed: pa.Table) -> Iterator[tuple]:
-    """Slices of rows, each with what ``tokenize`` gives, and between that the distinct tokens' places in the list."""
-    for batch in batches:
-        for run in bounded_runs(np.asarray(pc.binary_length(batch["text"])), _SLICE_BYTES):
-            distinct, indices, offsets = tokenize(batch["text"][run])
-            yield batch[run], distinct, pc.index_in(distinct, listed["token"]), indices, offsets
+        completed = {
+            "ids": filled("ids", "found"),
+            "n_known": F.expr("n_known + coalesce(n_found, 0)"),
+            "log_counts": F.expr("log_counts + coalesce(found_logs, 0)"),
+        }
+        joined = drafts.drop("unlisted").join(found.hint("merge"), "row", "left")
+        return joined.withColumns(completed).drop(*found.columns)
+
+
+def _encode_listed(texts: pa.Array, listed: pa.Table, id_type: np.dtype) -> dict[str, np.ndarray | pa.Array]:
+    """Encode as if only the listed tokens were known, and name each text's others in their order."""
+    distinct, indices, offsets = tokenize(texts)
+    places = pc.index_in(distinct, listed["token"])
+    ids = np.asarray(listed["id"].take(places).fill_null(UNKNOWN), id_type).take(indices)
+    logs = np.log10(np.asarray(listed["n"].take(places).fill_null(0)) + 1).take(indices)
+    gaps = np.flatnonzero(ids == UNKNOWN)
+    gap_offsets = gaps.searchsorted(offsets)
+    return {
+        "ids": _pack_ids(ids, offsets),
+        "n_tokens": np.diff(offsets),
+        "n_known": np.diff(offsets - gap_offsets),
+        "log_counts": np.add.reduceat(logs, offsets[:-1]),
+        "unlisted": list_array(distinct.take(indices[gaps]), gap_offsets),
+    }
+
+
+def _pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_array(ids.view(np.uint8), ids.itemsize * offsets).cast(pa.binary())
