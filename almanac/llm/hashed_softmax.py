@@ -25,6 +25,12 @@ _MAX_LOGIT = 40
 _CACHE_LINE = 64
 # A batch's choices are read and written so many at a time, so that they stay in the processor's cache.
 _READ_AT_ONCE, _WRITTEN_AT_ONCE = 2048, 4096
+_ROW_STARTS = np.arange(_READ_AT_ONCE) * ARITY
+# For short rows, a product with these is much faster than ``sum``.
+_ONES = np.ones(ARITY, np.float32)
+
+# Per template, the first choice that it sees, and the row of weights for each from there on.
+Tables = list[tuple[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -77,9 +83,7 @@ class HashedSoftmax:
         return cls(tree, features, learning_rate, np.zeros((n_rows, ARITY), np.float32), np.zeros(n_rows, np.int64))
 
     def copy(self) -> HashedSoftmax:
-        """With each row of weights in one cache line. Rows are read at random, and mostly from main memory."""
-        room = np.empty(self.weights.size * 4 + _CACHE_LINE, np.uint8)
-        weights = np.ndarray(self.weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINE)
+        weights = _aligned_like(self.weights)
         weights[:] = self.weights
         return replace(self, weights=weights, n_uses=self.n_uses.astype(np.int64))
 
@@ -107,11 +111,20 @@ class HashedSoftmax:
         return Tokens(blocks.take(indices), (distinct - self.tree.first_ids[blocks]).take(indices), histories)
 
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
-        """The log10 probability of each token, given its history."""
-        parts = []
+        """The log10 probability of each token, given its history.
+
+        The weights stand still here, so they are exponentiated once, and a softmax's masses are products of rows. Each
+        weight is held within the range in which such a product can't overflow.
+        """
+        limit, factors = 2 * _MAX_LOGIT / len(self.features.bits), _aligned_like(self.weights)
+        np.exp(self.weights.clip(-limit, limit, out=factors), out=factors)
+        priors, parts = np.exp(self.tree.log_priors), []
         for batch in tokens.batches():
-            choices, _, masses, totals = self._forward(batch)
-            logs = np.log(masses.take(np.arange(len(masses)) * ARITY + choices.children) / totals.astype(float))
+            choices, tables = self._rows(batch)
+            chances = np.empty(len(choices.tokens), np.float32)
+            for some, masses in _combined(choices, tables, priors, factors, np.multiply):
+                chances[some] = masses.take(_ROW_STARTS[: len(masses)] + choices.children[some]) / (masses @ _ONES)
+            logs = np.log(np.maximum(chances, np.finfo(np.float32).tiny))
             parts.append(np.bincount(choices.tokens, logs, len(batch.blocks)) / math.log(10))
         return np.concatenate(parts)
 
@@ -121,11 +134,8 @@ class HashedSoftmax:
         A row's step shrinks with the root of its uses, and with the number of gradients that it takes at once.
         """
         for batch in tokens.shuffled().batches():
-            choices, tables, gradients, totals = self._forward(batch)
-            # The gradients stay multiplied by their softmax's total, and the steps are divided by it.
-            gradients.ravel()[np.arange(len(gradients)) * ARITY + choices.children] -= totals
-            # Seen as complex numbers the columns are half as many, which halves the work of scattering them.
-            columns = np.ascontiguousarray(gradients.view(np.complex64).T)
+            choices, tables = self._rows(batch)
+            columns, totals = self._gradients(choices, tables)
             for first, rows in tables:
                 before = self.n_uses.take(rows)
                 np.add.at(self.n_uses, rows, 1)
@@ -137,31 +147,52 @@ class HashedSoftmax:
         """Add the complex columns, times a factor per row, to those rows of weights. A row may occur more than once."""
         for first in range(0, len(rows), _WRITTEN_AT_ONCE):
             some = slice(first, first + _WRITTEN_AT_ONCE)
-            changes = columns[:, some].view(np.float32) * (factors[some] * np.complex64(1 + 1j)).view(np.float32)
-            for weights, change in zip(self.weights.view(np.complex64).T, changes.view(np.complex64)):
-                np.add.at(weights, rows[some], change)
+            places, twice = rows[some], (factors[some] * np.complex64(1 + 1j)).view(np.float32)
+            for weights, column in zip(self.weights.view(np.complex64).T, columns[:, some].view(np.float32)):
+                np.add.at(weights, places, (column * twice).view(np.complex64))
 
-    def _forward(self, tokens: Tokens) -> tuple[Choices, list[tuple[int, np.ndarray]], np.ndarray, np.ndarray]:
-        """The choices, per template the first that it sees and their rows, and the softmaxes' masses and totals."""
+    def _rows(self, tokens: Tokens) -> tuple[Choices, Tables]:
         choices, tables, first_row = self.tree.choices(tokens.blocks, tokens.offsets), [], 0
         for number, (history, bits) in enumerate(zip(tokens.histories, self.features.bits)):
             first = 0 if number < len(self.features.of_tokens) else choices.n_lower
             hashes = (history.take(choices.tokens[first:]) + choices.nodes[first:]) * np.uint32(0x9E3779B1)
             tables.append((first, ((hashes >> 32 - bits) + first_row).astype(np.int64)))
             first_row += 2**bits
+        return choices, tables
 
+    def _gradients(self, choices: Choices, tables: Tables) -> tuple[np.ndarray, np.ndarray]:
+        """Each softmax's gradient times its total mass, by column, and those totals.
+
+        Seen as complex numbers the columns are half as many, which halves the work of scattering them.
+        """
         n_choices = len(choices.tokens)
-        masses, totals = np.empty((n_choices, ARITY), np.float32), np.empty(n_choices, np.float32)
-        for start, end in pairwise(sorted({*range(0, n_choices, _READ_AT_ONCE), choices.n_lower, n_choices})):
-            logits = self.tree.log_priors.take(choices.priors[start:end], axis=0)
-            for first, rows in tables:
-                if first <= start:
-                    logits += self.weights.take(rows[start - first : end - first], axis=0)
+        columns, totals = np.empty((ARITY // 2, n_choices), np.complex64), np.empty(n_choices, np.float32)
+        for some, logits in _combined(choices, tables, self.tree.log_priors, self.weights, np.add):
             # A node's unused children are left with a mass that no sum can notice.
-            np.exp(logits.clip(-2 * _MAX_LOGIT, _MAX_LOGIT, out=logits), out=masses[start:end])
-            # For short rows, a product is much faster than ``sum``.
-            totals[start:end] = masses[start:end] @ np.ones(ARITY, np.float32)
-        return choices, tables, masses, totals
+            masses = np.exp(logits.clip(-2 * _MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+            totals[some] = masses @ _ONES
+            np.subtract.at(masses.ravel(), _ROW_STARTS[: len(masses)] + choices.children[some], totals[some])
+            columns[:, some] = masses.view(np.complex64).T
+        return columns, totals
+
+
+def _combined(
+    choices: Choices, tables: Tables, priors: np.ndarray, weights: np.ndarray, combine: np.ufunc
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some choices at a time, each one's row of priors combined with all its rows of weights."""
+    n_choices = len(choices.tokens)
+    for start, end in pairwise(sorted({*range(0, n_choices, _READ_AT_ONCE), choices.n_lower, n_choices})):
+        results = priors.take(choices.priors[start:end], axis=0)
+        for first, rows in tables:
+            if first <= start:
+                combine(results, weights.take(rows[start - first : end - first], axis=0), out=results)
+        yield slice(start, end), results
+
+
+def _aligned_like(weights: np.ndarray) -> np.ndarray:
+    """Room for the weights, with each row in one cache line. Rows are read at random, and mostly from main memory."""
+    room = np.empty(weights.size * 4 + _CACHE_LINE, np.uint8)
+    return np.ndarray(weights.shape, np.float32, room, -room.ctypes.data % _CACHE_LINE)
 
 
 def pace(features: Features, learning_rate: float, n_before: np.ndarray, n_more: np.ndarray) -> np.ndarray:

@@ -66,10 +66,10 @@ class LanguageModel:
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            sums, own = [], softmax.copy()
+            sums = []
             for some in text_slices(texts, _SLICE_BYTES):
                 ids, offsets = unpack_ids(some, id_type)
-                sums.append(np.add.reduceat(own.log10_chances(own.tokens(ids, offsets)), offsets[:-1]))
+                sums.append(np.add.reduceat(softmax.log10_chances(softmax.tokens(ids, offsets)), offsets[:-1]))
             return pa.array(np.concatenate(sums))
 
         encoded = self.corpus

@@ -151,6 +151,13 @@ def test_the_chances_of_all_tokens_sum_to_one(random_softmax):
     assert chances.sum() == pytest.approx(1, rel=1e-5) and len(set(chances)) == 5001
 
 
+def test_extreme_weights_still_give_finite_chances_that_sum_to_one(random_softmax):
+    random_softmax.weights[:] *= 1000
+    ids = np.column_stack([np.full(5001, 7), np.arange(5001)]).ravel()
+    logs = random_softmax.log10_chances(random_softmax.tokens(ids, np.arange(0, len(ids) + 1, 2)))
+    assert np.isfinite(logs).all() and (10 ** logs[1::2]).sum() == pytest.approx(1, rel=1e-5)
+
+
 def test_one_step_follows_the_gradient_of_every_softmax(random_softmax):
     texts = [Random(seed).choices([*range(0, 5001, 97), 4818, 5000], k=60) for seed in range(3)]
     gradients, uses = np.zeros(random_softmax.weights.shape), np.zeros(len(random_softmax.weights))
