@@ -6,6 +6,7 @@ Consecutive windows mostly share their anchor, and travel to its bucket together
 
 1. Documents are dealt into blocks of a few MiB, likely copies together. This is the only shuffle of whole texts.
 2. Blocks exchange the hashes of their anchors. A bucket with one segment holds no repeat and is never built.
+   Many blocks do so through relays, so that no task hears from all of them.
 3. Each block sorts its own share of the other buckets, and sends on only the segments that aren't settled by that.
 4. The buckets are sorted. One that is too large is sorted in salted parts, whose first occurrences then meet singly.
 5. The runs of repeated windows return to their blocks.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +64,8 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _BYTES_PER_ROW = 64
 _FAMILY_CHARACTERS = 24
 _FAMILY_SLOTS = 2**21
+# The most stations that one sends anchors to or hears from. A block then has about a hundred anchors for each.
+_FAN_OUT = 1024
 _PARTS_PER_BLOCK = 8
 _STRIP_BYTES = 2**16
 _SEGMENTS_AT_ONCE = 4096
@@ -152,9 +156,10 @@ def _with_spans(docs: DataFrame, spans: str, search: _Search, block_bytes: int)
     names = ["text" if name.lower() == "text" else f"column_{number}" for number, name in enumerate(docs.columns)]
     numbered = docs.select("*", ordering_id(), F.crc32(text_or_empty())).toDF(*names, "id", "checksum")
     placed, n_blocks = _in_blocks(numbered, block_bytes)
+    first_hop, *further_hops = _Hop.route(n_blocks)
 
     def announce(rows: pa.Table) -> pa.Table:
-        return search.announce(_Block.of(rows), n_blocks)
+        return search.announce(_Block.of(rows), first_hop)
 
     def cut(rows: pa.Table, shared: pa.Table) -> pa.Table:
         return search.cut(_Block.of(rows), shared)
@@ -165,8 +170,7 @@ def _with_spans(docs: DataFrame, spans: str, search: _Search, block_bytes: int)
 
     # All three uses of the blocks read the same columns, so Spark shuffles them once.
     blocks, segment_schema = placed.groupBy("block"), from_arrow_schema(_SEGMENT)
-    announced = blocks.applyInArrow(announce, _ANCHORS)
-    shared = announced.groupBy("to").applyInArrow(lambda rows: search.tally(rows), _ANCHORS)
+    shared = _shared_anchors(blocks.applyInArrow(announce, _ANCHORS), further_hops, search)
     segments = blocks.cogroup(shared.groupBy("to")).applyInArrow(cut, segment_schema)
     for _ in ("by anchor", "by window"):
         segments = segments.repartition("key").sortWithinPartitions("key").mapInArrow(search.settle, segment_schema)
@@ -175,6 +179,46 @@ def _with_spans(docs: DataFrame, spans: str, search: _Search, block_bytes: int)
     return blocks.cogroup(runs).applyInArrow(attach, result_schema).toDF(*docs.columns, spans)
 
 
+def _shared_anchors(announced: DataFrame, hops: list[_Hop], search: _Search) -> DataFrame:
+    """The answers to announced anchors, which have these ``hops`` yet to make. They come back the way they went."""
+    stations = announced.groupBy("to")
+    if not hops:
+        return stations.applyInArrow(lambda rows: search.tally(rows, beyond=rows.slice(0, 0)), _ANCHORS)
+    relayed = stations.applyInArrow(lambda rows: hops[0].relay(rows), _ANCHORS)
+    answers = _shared_anchors(relayed, hops[1:], search).groupBy("to")
+    return stations.cogroup(answers).applyInArrow(lambda rows, beyond: search.tally(rows, beyond), _ANCHORS)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """A step of an anchor's way from a block to the *station* that tallies it.
+
+    Stations are numbered like blocks, and each step replaces one digit of that number by the anchor's. Equal anchors
+    are added up wherever they meet, so even one that every block has reaches no station more than ``base`` times.
+    """
+
+    base: int
+    place_value: int
+
+    @classmethod
+    def route(cls, n_blocks: int) -> list[_Hop]:
+        """The fewest steps that keep to the fan-out."""
+        n_hops = next(n for n in count(1) if _FAN_OUT**n >= n_blocks)
+        base = next(n for n in count(1) if n**n_hops >= n_blocks)
+        return [cls(base, base**place) for place in range(n_hops)]
+
+    def send(self, sender: int, anchors: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One row for each station that gets some of these anchors."""
+        shifts = anchors // self.place_value % self.base - sender // self.place_value % self.base
+        return _addressed(sender + shifts * self.place_value, sender, anchors, counts)
+
+    def relay(self, announced: pa.Table) -> pa.Table:
+        """Send on what a station has heard, each anchor once."""
+        anchors, groups = np.unique(flat_lists(announced["anchors"])[0], return_inverse=True)
+        counts = np.bincount(groups, flat_lists(announced["counts"])[0]).astype(np.int64)
+        return self.send(announced["to"][0].as_py(), anchors, counts)
+
+
 @dataclass(frozen=True)
 class _Block:
     """A block's texts, end to end in an order that every task arrives at."""
@@ -205,19 +249,23 @@ class _Search:
         if self.length < WORD_BYTES:
             raise ValueError(f"A repeat must be at least {WORD_BYTES} bytes long.")
 
-    def announce(self, block: _Block, n_tallies: int) -> pa.Table:
-        """Send each anchor of a block to the task that tallies it, with the number of different segments it has."""
+    def announce(self, block: _Block, hop: _Hop) -> pa.Table:
+        """Send each anchor of a block off to be tallied, with the number of different segments it has."""
         _, _, anchors, contents = self._segments(block)
         order = np.argsort(contents)
         anchors, counts = np.unique(anchors[order][run_heads(contents[order], anchors[order])], return_counts=True)
-        return _addressed(anchors % n_tallies, block.number, anchors, counts)
+        return hop.send(block.number, anchors, counts)
 
-    def tally(self, announced: pa.Table) -> pa.Table:
-        """Tell each block which of its anchors other blocks have too, and into how many parts their buckets split."""
+    def tally(self, announced: pa.Table, beyond: pa.Table) -> pa.Table:
+        """Tell each sender which of its anchors others have too, and into how many parts their buckets split.
+
+        ``beyond`` holds the answers to what this station has relayed.
+        """
         (anchors, offsets), (counts, _) = flat_lists(announced["anchors"]), flat_lists(announced["counts"])
-        _, groups, n_blocks = np.unique(anchors, return_inverse=True, return_counts=True)
+        distinct, groups, n_senders = np.unique(anchors, return_inverse=True, return_counts=True)
         n_parts = np.ceil(np.bincount(groups, counts) / self.bucket_segments).astype(np.int64)
-        is_shared = n_blocks[groups] > 1
+        n_parts = np.maximum(n_parts * (n_senders > 1), _parts_of(distinct, beyond))
+        is_shared = n_parts[groups] > 0
         senders = np.repeat(np.asarray(announced["sender"]), np.diff(offsets))
         return _addressed(senders[is_shared], 0, anchors[is_shared], n_parts[groups[is_shared]])
 
@@ -228,8 +276,7 @@ class _Search:
         starts, ends, anchors = starts[order], ends[order], anchors[order]
         sizes = _run_sizes(anchors)
         n_here, turns = np.repeat(sizes, sizes), ranges(np.zeros_like(sizes), sizes) // self.bucket_segments
-        found_at = pc.index_in(anchors, pc.list_flatten(shared["anchors"]).combine_chunks())
-        n_parts = np.asarray(pc.list_flatten(shared["counts"]).take(found_at).fill_null(0))
+        n_parts = _parts_of(anchors, shared)
         # The block sorts a large bucket in turns. What is left of those has to meet elsewhere.
         n_parts = np.where((n_parts == 0) & (n_here > self.bucket_segments), n_here // self.bucket_segments, n_parts)
 
@@ -410,6 +457,12 @@ def _addressed(receivers: np.ndarray, sender: int, anchors: np.ndarray, counts:
     )
 
 
+def _parts_of(anchors: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Into how many parts each anchor's bucket splits, or 0 if the answers don't name it as shared."""
+    found_at = pc.index_in(anchors, pc.list_flatten(answers["anchors"]).combine_chunks())
+    return np.asarray(pc.list_flatten(answers["counts"]).take(found_at).fill_null(0))
+
+
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return binary_array(data[ranges(starts, sizes)], offsets_of(sizes))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from almanac.llm.deep_shallow import suffix_ranks, words_at
-from almanac.llm.suffix_dedup import _in_blocks, find_repeats, remove_repeats, repeated_passages_job
+from almanac.llm.suffix_dedup import _Hop, _in_blocks, find_repeats, remove_repeats, repeated_passages_job
 from tests.llm.support import (
     assert_passed_through,
     documents,
@@ -90,6 +90,33 @@ def test_splitting_hot_buckets_changes_nothing(spark, length, bucket_segments, m
     assert_matches_brute_force(result.toArrow(), rows, length)
 
 
+@pytest.mark.parametrize(("n_blocks", "n_hops"), [(16, 1), (1024, 1), (1025, 2), (25_000_000, 3)])
+def test_equal_anchors_meet_and_no_station_sends_a_row_per_block(n_blocks, n_hops):
+    random, hops = np.random.default_rng(n_blocks), _Hop.route(n_blocks)
+    anchors = random.integers(-(2**63), 2**63, 50_000)
+
+    def end_of_way(station, anchor):
+        for hop in hops:
+            station = hop.send(station, np.array([anchor]), np.array([1]))["to"][0].as_py()
+        return station
+
+    senders = [0, n_blocks - 1, *random.integers(n_blocks, size=8).tolist()]
+    assert len(hops) == n_hops
+    assert all(len({end_of_way(sender, anchor) for sender in senders}) == 1 for anchor in anchors[:20])
+    assert all(len(hop.send(n_blocks - 1, anchors, np.ones_like(anchors))) <= 1024 for hop in hops)
+
+
+@pytest.mark.parametrize("fan_out", [4, 8])
+def test_relaying_anchors_changes_nothing(spark, fan_out, monkeypatch):
+    monkeypatch.setattr("almanac.llm.suffix_dedup._FAN_OUT", fan_out)
+    # Each text has a passage of its own, one that one other text has, and one that all have.
+    rows = [(n, prose(n, 20) + prose(1000 + n // 2, 30) + prose(2000, 30)) for n in range(200)]
+    block_bytes = sum(len(text.encode()) for _, text in rows) // 40
+    result = find_repeats(documents(spark, rows), block_bytes=block_bytes, bucket_segments=5)
+    assert_matches_brute_force(result.toArrow(), rows, 100)
+    assert plan_of(result).count("ReusedExchange") > 2, "no relay reuses its shuffle for the answers"
+
+
 def test_a_row_that_is_repeated_beyond_one_block_keeps_one_original(spark):
     rows = [*[(None, prose(0, 30))] * 300, (1, prose(1, 30))]
     assert_matches_brute_force(find_repeats(documents(spark, rows), block_bytes=4000).toArrow(), rows, 100)
