@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,21 @@ def etag_matches(etag: str = "etag", md5: str = "md5", multipart: str = "multipa
     return unquoted(etag).isin(F.col(md5), F.col(multipart))
 
 
+def plain_tag(etag: Column | str = "etag") -> Column:
+    """An etag in lower case and without any quotes, however its writer spelled it."""
+    return F.replace(F.lower(etag), F.lit('"'))
+
+
+def tagged_part_size(part_sizes: Sequence[int]) -> Column:
+    """The first of the sizes at which the ``plain_tag`` is the multipart checksum of ``content``. Needs its ``md5``."""
+    tag, matches = plain_tag(), []
+    for size in part_sizes:
+        # The part count in the etag rules out most sizes before any part is hashed.
+        could_match = F.substring_index(tag, "-", -1) == part_count("content", size).cast("string")
+        matches.append(F.when(could_match & (tag == multipart_digest("content", size, F.col("md5"))), size))
+    return F.coalesce(*matches, F.lit(None)).cast("bigint")
+
+
 def stable_id(kind: str, *parts: Column | str) -> Column:
     """A 32-digit id that depends only on its parts, so that a repeated run arrives at the same one."""
     return F.substring(F.sha2(F.concat_ws("\n", F.lit(kind), *parts), 256), 1, 32)

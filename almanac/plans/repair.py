@@ -22,12 +22,13 @@ DAMAGED_OBJECTS = Table("damaged_objects", "bucket string, object_key string, et
 def repair_store_objects(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Rewrite each object whose bytes don't match its etag from its donor, the first download that does.
 
-    Etags stay as they are. An object without a donor, or whose write fails, keeps its bytes.
+    A file that is gone counts as damaged. Etags stay as they are. An object without a donor, or whose write fails,
+    keeps its bytes.
     """
     take_turn(warehouse)
     store = ObjectStore(warehouse)
-    checked = with_checksums(store.objects()).withColumn("size", byte_count("content"))
-    damaged = warehouse.write(DAMAGED_OBJECTS, checked.where(~etag_matches())).withColumn("checksum", unquoted("etag"))
+    damaged = warehouse.write(DAMAGED_OBJECTS, store.verified().where(~etag_matches().eqNullSafe(True)))
+    damaged = damaged.withColumn("checksum", unquoted("etag"))
     donors = checkpoint(_donors(downloads, damaged.select("checksum").distinct()))
 
     # One donor may serve any number of objects, so the writes are dealt out by object.
@@ -62,7 +63,7 @@ def repair_store_objects_job(
 ) -> DataFrame:
     """Restore damaged objects from the download log; a refresh trusts their etags and would leave them.
 
-    One row per object whose bytes don't match its etag, with what was done and the checksum it has now.
+    One row per object whose bytes are gone or don't match its etag, with what was done and the checksum it has now.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
     return repair_store_objects(warehouse, current_table(spark, data_dir, root, "downloads"))

@@ -2,50 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.functions.digests import DEFAULT_PART_SIZE, etag_matches, multipart_digest, part_count
+from almanac.functions.digests import DEFAULT_PART_SIZE, etag_matches, plain_tag
+from almanac.functions.labels import first_label
 from almanac.functions.names import DATASET_FOLDER, object_key
 from almanac.operators.assets import listed_assets
-from almanac.operators.fingerprints import with_checksums
 from almanac.scaling.ordering import Groups, group_size, position
 from almanac.schemas import OBJECT
+from almanac.session import checkpoint
 from almanac.sources.ledger import current_table, current_tables
 from almanac.sources.object_store import ObjectStore
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
 # The part sizes that uploads to the store are known to have used.
 KNOWN_PART_SIZES = (DEFAULT_PART_SIZE, 25_600, 1024)
+# What an etag holds. The first that applies is the verdict, and if none does it is 'mismatch'.
+TAG_VERDICTS = {"vanished": "md5 IS NULL", "plain": "tag = md5", "multipart": "part_size IS NOT NULL"}
 OTHER_OWNER = "(other)"
 
 AUDIT_SAMPLE = Table("audit_sample", "bucket string, object_key string, is_faulty boolean, n_objects bigint")
 
 
-def audit_store_tags(objects: DataFrame, part_sizes: Sequence[int] = KNOWN_PART_SIZES) -> DataFrame:
-    """Find the checksum that each etag holds, forgiving its case and quotes.
+def audit_store_tags(verified: DataFrame) -> DataFrame:
+    """Say which checksum each etag of ``ObjectStore.verified`` holds, forgiving its case and quotes.
 
     ``false_change`` marks an intact object that change detection, which forgives nothing and knows one
     part size, would take for modified.
     """
-    tag = F.col("tag")
-    part_size = F.when(tag == F.col("md5"), None)
-    for size in part_sizes:
-        # The part count in the etag rules out most sizes before any part is hashed.
-        could_match = F.substring_index(tag, "-", -1) == part_count("content", size).cast("string")
-        part_size = part_size.when(could_match & (tag == multipart_digest("content", size, F.col("md5"))), size)
     return (
-        with_checksums(objects)
-        .withColumn("tag", F.expr("""replace(lower(etag), '"')"""))
-        .withColumns({"part_size": part_size.cast("bigint"), "is_exact": etag_matches()})
+        verified.withColumns({"tag": plain_tag(), "is_exact": etag_matches()})
+        .withColumn("verdict", first_label(TAG_VERDICTS, "mismatch"))
         .selectExpr(
             *OBJECT,
-            "CASE WHEN tag = md5 THEN 'plain' WHEN part_size IS NULL THEN 'mismatch' ELSE 'multipart' END AS verdict",
+            "verdict",
             "part_size",
-            "(tag = md5 OR part_size IS NOT NULL) AND NOT is_exact AS false_change",
-            "size = octet_length(content) AS size_ok",
+            "verdict IN ('plain', 'multipart') AND NOT is_exact AS false_change",
+            "size <=> indexed_size AS size_ok",
         )
     )
 
@@ -63,10 +57,15 @@ def draw_audit_sample(index: DataFrame, one_in: int, seed: int) -> DataFrame:
 
 
 def sample_store_audit(warehouse: Warehouse, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Check a sample of the store against its etags. It is drawn from the index, so no other object is hashed."""
+    """Check a sample of the store against its etags. It is drawn from the index, so no other object is hashed.
+
+    Files are read in parts, and one that is gone is faulty.
+    """
     store = ObjectStore(warehouse)
-    drawn = with_checksums(store.fetch(draw_audit_sample(store.index(), one_in, seed)))
-    sample = warehouse.replace(AUDIT_SAMPLE, drawn.withColumn("is_faulty", ~etag_matches()))
+    store.require_folder()
+    drawn = checkpoint(draw_audit_sample(store.index(), one_in, seed))
+    checked = drawn.join(store.checksums(drawn.select(*OBJECT)), OBJECT, "left")
+    sample = warehouse.replace(AUDIT_SAMPLE, checked.withColumn("is_faulty", ~etag_matches().eqNullSafe(True)))
     return sample.groupBy("bucket", "n_objects").agg(
         F.expr("count(*) AS n_sampled"),
         F.expr("count_if(is_faulty) AS n_faulty"),
@@ -125,8 +124,9 @@ def audit_store_tags_job(spark: SparkSession, data_dir: str, root: str | None =
     """Verify every stored object against its etag and size, and find those a refresh would rewrite needlessly.
 
     One row per object. Its etag holds the plain checksum, a multipart checksum of a known part size, or neither.
+    Files of any size are read in parts, and one that the index lists but the store has lost is 'vanished'.
     """
-    return audit_store_tags(ObjectStore.over(spark, data_dir, root).objects())
+    return audit_store_tags(ObjectStore.over(spark, data_dir, root).verified(KNOWN_PART_SIZES))
 
 
 @with_own_run_ids

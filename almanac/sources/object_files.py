@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import islice
 
@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from almanac.functions.digests import DEFAULT_PART_SIZE
+from almanac.functions.digests import DEFAULT_PART_SIZE, plain_tag
 from almanac.functions.names import object_path, path_segments
 from almanac.session import checkpoint, spread
 from almanac.sources.folders import Folder, Record, for_each, hashed_name, open_folder
@@ -112,6 +112,16 @@ def measure_files(objects: DataFrame, folder: str) -> DataFrame:
     return for_each(with_paths(objects), partial(_measure, store), CHECKSUMS, store.each).drop("_path")
 
 
+def verify_files(objects: DataFrame, folder: str, part_sizes: Sequence[int]) -> DataFrame:
+    """Like ``measure_files``, and add the ``part_size`` that ``tagged_part_size`` would give for each row's ``etag``.
+
+    A file is read a second time only for an unusual size that gives it as many parts as its etag says.
+    """
+    store, tagged = open_folder(folder), with_paths(objects).withColumn("_tag", plain_tag())
+    verified = for_each(tagged, partial(_verify, store, part_sizes), f"{CHECKSUMS}, part_size bigint", store.each)
+    return verified.drop("_path", "_tag")
+
+
 def read_files(objects: DataFrame, folder: str, missing_ok: bool = False) -> DataFrame:
     """Add the ``content`` of each row's file. One that can't be read fails the job, or is null if ``missing_ok``."""
     schema = StructType([*objects.schema, StructField("content", BinaryType())])
@@ -193,6 +203,21 @@ def _measure(store: Folder, row: Record) -> Record:
     return Checksums(store.parts(row["_path"], DEFAULT_PART_SIZE)).record() if store.has(row["_path"]) else {}
 
 
+def _verify(store: Folder, part_sizes: Sequence[int], row: Record) -> Record:
+    def digest(part_size: int) -> str:
+        if part_size == DEFAULT_PART_SIZE:
+            return measured["multipart_etag"]
+        # Small parts are cut from large reads, since a read may be a request.
+        reads = store.parts(row["_path"], max(DEFAULT_PART_SIZE // part_size, 1) * part_size)
+        parts = (read[start : start + part_size] for read in reads for start in range(0, len(read), part_size))
+        return Checksums(parts).record()["multipart_etag"]
+
+    if not (measured := _measure(store, row)):
+        return {}
+    possible = (size for size in part_sizes if row["_tag"].endswith(f"-{len(range(0, measured['size'], size))}"))
+    return {**measured, "part_size": next((size for size in possible if digest(size) == row["_tag"]), None)}
+
+
 def _read_batches(folder: str, missing_ok: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store = open_folder(folder)
 

@@ -9,12 +9,12 @@ turn has written it or has announced that it will.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.functions.digests import byte_count, etag_matches, multipart_digest, quoted
+from almanac.functions.digests import byte_count, etag_matches, multipart_digest, quoted, tagged_part_size
 from almanac.functions.labels import first_label
 from almanac.functions.names import object_path
 from almanac.scaling.joins import join_files, narrowed_to, sized
@@ -27,6 +27,7 @@ from almanac.sources.object_files import (
     measure_files,
     promote_files,
     read_files,
+    verify_files,
     write_files,
 )
 from almanac.sources.turns import of_later_turns, take_turn, with_turn
@@ -63,6 +64,11 @@ def with_etag(objects: DataFrame) -> DataFrame:
     return objects.withColumns({"etag": quoted(F.md5("content")), "size": byte_count("content")})
 
 
+def _measured(objects: DataFrame) -> DataFrame:
+    hashed = objects.withColumns({"size": byte_count("content"), "md5": F.md5("content")})
+    return hashed.withColumn("multipart_etag", multipart_digest("content", md5=F.col("md5")))
+
+
 class ObjectStore:
     """The store of one warehouse."""
 
@@ -82,19 +88,31 @@ class ObjectStore:
         return self._entries().where("etag IS NOT NULL").drop("is_file", "turn")
 
     def objects(self) -> DataFrame:
-        """The index with every object's ``content``."""
-        in_table = self._inherited.select(*OBJECT, "etag", "size", "modified_at", "content")
-        if not self._warehouse.has_writes(OBJECT_INDEX):
-            return in_table
-        rewritten = checkpoint(self._entries().where("is_file OR turn IS NOT NULL"))
-        corrections = sized(rewritten.select(*OBJECT, F.struct("is_file", "etag", "size").alias("entry")))
-        not_replaced = (
-            in_table.join(corrections, OBJECT, "left")
-            .where("entry IS NULL OR NOT entry.is_file AND entry.etag IS NOT NULL")
-            .withColumns({name: F.coalesce(f"entry.{name}", name) for name in ("etag", "size")})
-        )
-        files = rewritten.where("is_file AND etag IS NOT NULL").drop("is_file", "turn")
-        return not_replaced.drop("entry").unionByName(read_files(files, self.folder))
+        """The index with every object's ``content``, which has to fit a cell."""
+        in_table, files = self._holdings()
+        return in_table if files is None else in_table.unionByName(read_files(files, self.folder))
+
+    def verified(self, part_sizes: Sequence[int] = ()) -> DataFrame:
+        """Every entry's ``etag`` and ``indexed_size``, with its bytes' ``size``, ``md5`` and ``multipart_etag``.
+
+        ``part_size`` is the first of those given that explains the etag. Files are read in parts and may have any size.
+        One that is gone has no checksums, but a store folder that is missing as a whole fails the job.
+        """
+        in_table, files = self._holdings()
+        from_table = _measured(in_table.withColumnRenamed("size", "indexed_size"))
+        from_table = from_table.withColumn("part_size", tagged_part_size(part_sizes)).drop("content")
+        if files is None:
+            return from_table
+        self.require_folder()
+        files = files.withColumnRenamed("size", "indexed_size")
+        return from_table.unionByName(verify_files(files, self.folder, part_sizes))
+
+    def require_folder(self) -> None:
+        """Fail if the store's folder should be there and isn't. An unmounted store hasn't lost its files."""
+        if open_folder(self.folder).has_folder() or not self._warehouse.has_writes(OBJECT_INDEX):
+            return
+        if not self._entries().where("is_file AND etag IS NOT NULL").isEmpty():
+            raise FileNotFoundError(f"The index lists files, but there is no store at {self.folder}")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``content`` to the rows that name a stored object, and drop the others."""
@@ -197,6 +215,20 @@ class ObjectStore:
     def _entries(self) -> DataFrame:
         return self._warehouse.read(OBJECT_INDEX)
 
+    def _holdings(self) -> tuple[DataFrame, DataFrame | None]:
+        """The inherited objects that still count, with their ``content``, and the entries of files if any were made."""
+        in_table = self._inherited.select(*OBJECT, "etag", "size", "modified_at", "content")
+        if not self._warehouse.has_writes(OBJECT_INDEX):
+            return in_table, None
+        rewritten = checkpoint(self._entries().where("is_file OR turn IS NOT NULL"))
+        corrections = sized(rewritten.select(*OBJECT, F.struct("is_file", "etag", "size").alias("entry")))
+        not_replaced = (
+            in_table.join(corrections, OBJECT, "left")
+            .where("entry IS NULL OR NOT entry.is_file AND entry.etag IS NOT NULL")
+            .withColumns({name: F.coalesce(f"entry.{name}", name) for name in ("etag", "size")})
+        )
+        return not_replaced.drop("entry"), rewritten.where("is_file AND etag IS NOT NULL").drop("is_file", "turn")
+
     def _taken(self) -> DataFrame:
         """The ``(bucket, object_key, etag)`` that later runs have indexed or announced."""
         indexed, announced = (of_later_turns(self._warehouse, table) for table in (OBJECT_INDEX, ANNOUNCED_UPLOADS))
@@ -218,16 +250,11 @@ class ObjectStore:
         return narrowed_to(self._inherited, wanted, "object_key").select(*OBJECT, "content")
 
     def _measure_table(self, wanted: DataFrame) -> DataFrame:
-        def measure(objects: DataFrame) -> DataFrame:
-            hashed = objects.withColumns({"size": byte_count("content"), "md5": F.md5("content")})
-            return hashed.withColumn("multipart_etag", multipart_digest("content", md5=F.col("md5"))).drop("content")
-
-        return join_files(self._table_around(wanted), wanted, OBJECT, measure)
+        return join_files(self._table_around(wanted), wanted, OBJECT, lambda rows: _measured(rows).drop("content"))
 
     def _findings(self, keys: DataFrame) -> DataFrame:
+        self.require_folder()
         entries = self._entries().selectExpr(*OBJECT, "etag", "size AS indexed_size", "is_file")
-        if not open_folder(self.folder).has_folder() and not entries.where("is_file AND etag IS NOT NULL").isEmpty():
-            raise FileNotFoundError(f"The index lists files, but there is no store at {self.folder}")
         asked = measure_files(keys.join(entries, OBJECT, "left"), self.folder)
         asked = checkpoint(asked.withColumn("is_file", F.expr("is_file IS TRUE OR md5 IS NOT NULL")))
         # Once a file has replaced an inherited object, that object is never the answer again.
