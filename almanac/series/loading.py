@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.functions.digests import byte_count
+from almanac.functions.digests import DEFAULT_PART_SIZE, byte_count
 from almanac.functions.labels import first_label
-from almanac.functions.series_text import file_text
+from almanac.functions.series_text import Layout, file_text, header_series_id
 from almanac.scaling.ordering import last_per
 from almanac.schemas import OBJECT
 from almanac.series.archive import SERIES_MONTH, latest_releases
 from almanac.series.reading import delivered_files, parse_files
 from almanac.session import checkpoint, concurrently, spread
 from almanac.sources.ledger import current_tables
+from almanac.sources.line_blocks import LargeFiles
 from almanac.sources.object_files import list_files, read_files, write_files
 from almanac.sources.object_store import ObjectStore
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
@@ -62,12 +63,11 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(list_files(spark, folder).where(IS_CSV), folder)
 
 
-def load_series_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Load ``(bucket, object_key, content)`` files into ``series_lines``, and return a report per file."""
-    file_fault = F.when(F.octet_length("content") == 0, "empty_file").when(file_text().isNull(), "invalid_utf8")
-    reason = """CASE status WHEN 'bad_file' THEN coalesce(file_fault, 'wrong_header')
-                            WHEN 'malformed' THEN 'malformed_line' END"""
-    lines = parse_files(files.withColumn("file_fault", file_fault)).withColumn("reason", F.expr(reason))
+def load_series_files(warehouse: Warehouse, files: DataFrame, large: LargeFiles | None = None) -> DataFrame:
+    """Load ``(bucket, object_key, content)`` files and any large ones into ``series_lines``, and report on each."""
+    lines = _lines_with_reasons(files)
+    if large is not None:
+        lines = lines.unionByName(_lines_of_blocks(large), allowMissingColumns=True)
     reports = (
         warehouse.write(SERIES_LINES, lines)
         .groupBy(*OBJECT, "series_id")
@@ -84,6 +84,50 @@ def load_series_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.write(LOAD_REPORTS, reports)
 
 
+def _lines_with_reasons(files: DataFrame) -> DataFrame:
+    file_fault = F.when(F.octet_length("content") == 0, "empty_file").when(file_text().isNull(), "invalid_utf8")
+    reason = """CASE status WHEN 'bad_file' THEN coalesce(file_fault, 'wrong_header')
+                            WHEN 'malformed' THEN 'malformed_line' END"""
+    return parse_files(files.withColumn("file_fault", file_fault)).withColumn("reason", F.expr(reason))
+
+
+def _lines_of_blocks(large: LargeFiles) -> DataFrame:
+    """The rows that the files would give if each were read whole.
+
+    A first pass over the blocks counts their lines and finds bytes that aren't UTF-8. In the second, each block is
+    parsed under its file's header. Of a rejected file, only one block that shows the fault is read again.
+    """
+    text, is_first = file_text(), F.col("start") == 0
+    facts = large.read(large.blocks()).withColumns(
+        {
+            "invalid_at": F.when(text.isNull(), F.col("start")),
+            "named": F.when(is_first, header_series_id(text)),
+            "n_lines": F.regexp_count(text, F.lit("\n")),
+        }
+    )
+    # One narrow row per block, which is about 130,000 for a terabyte.
+    of_file = Window.partitionBy(*OBJECT)
+    placed = facts.select(
+        *OBJECT,
+        "start",
+        "end",
+        F.min("invalid_at").over(of_file).alias("invalid_at"),
+        F.max("named").over(of_file).alias("named"),
+        (F.sum("n_lines").over(of_file.orderBy("start")) - F.col("n_lines")).alias("lines_before"),
+    )
+    is_sound = F.isnull("invalid_at") & F.isnotnull("named")
+    blocks = large.read(placed.where(is_sound | F.expr("start = coalesce(invalid_at, 0)")))
+
+    continues = is_sound & ~is_first
+    header = F.concat(F.lit(f"{Layout.date_column},"), "named", F.lit("\r\n")).cast("binary")
+    headed = blocks.withColumn("content", F.when(continues, F.concat(header, "content")).otherwise(F.col("content")))
+    return (
+        _lines_with_reasons(headed)
+        .where(~continues | (F.col("line_no") > 1))
+        .withColumn("line_no", F.col("line_no") + F.when(continues, F.col("lines_before") - 1).otherwise(0))
+    )
+
+
 def loaded_observations(warehouse: Warehouse) -> DataFrame:
     """The typed observations of all loaded files, each with its source file and line."""
     return warehouse.read(SERIES_LINES).where("status = 'ok'").drop("status", "corrupt_record", "reason")
@@ -140,14 +184,19 @@ def with_sql_header(files: DataFrame) -> DataFrame:
     )
 
 
-def normalize_csv_headers(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
-    """Write a copy of every CSV object, with SQL column names, under ``<root>/delivery``.
+def normalize_csv_headers(warehouse: Warehouse, objects: DataFrame, large: LargeFiles | None = None) -> DataFrame:
+    """Write a copy of every CSV object and of any large files, with SQL column names, under ``<root>/delivery``.
 
     If some can't be written, the others are, and then ``OSError`` is raised.
     """
     copies = with_sql_header(spread(objects.where(IS_CSV).select(*OBJECT, "content"), *OBJECT))
     measured = copies.withColumns({"md5": F.md5("content"), "size": byte_count("content")})
-    delivered = warehouse.write(DELIVERED_COPIES, write_files(measured, warehouse.path("delivery")))
+    attempts = write_files(measured, warehouse.path("delivery"))
+    if large is not None:
+        heads = large.read(large.blocks().where("start = 0")).withColumn("n_replaced", byte_count("content"))
+        streamed = large.copy(with_sql_header(heads), warehouse.path("delivery"))
+        attempts = attempts.unionByName(streamed.select(*attempts.columns))
+    delivered = warehouse.write(DELIVERED_COPIES, attempts)
     n_lost, example = delivered.selectExpr("count(error)", "min(concat(bucket, '/', object_key, ': ', error))").first()
     if n_lost:
         raise OSError(f"{n_lost} copies weren't written, such as {example}. See the table {DELIVERED_COPIES.name}.")
@@ -156,15 +205,20 @@ def normalize_csv_headers(warehouse: Warehouse, objects: DataFrame) -> DataFrame
 
 @with_own_run_ids
 def load_series_files_job(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_id: str | None = None,
+    block_bytes: int = DEFAULT_PART_SIZE,
 ) -> DataFrame:
     """Load the store's CSV files into a typed observation table, with a quarantine and a report per file.
 
     One row per file, with its counts and a control total. Observations and quarantined lines go to the table
-    series_lines, in a folder per status. Loading a file again replaces all its rows.
+    series_lines, in a folder per status. Loading a file again replaces all its rows. A file beyond --block-bytes is
+    read by many tasks, with the same result.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
-    return load_series_files(warehouse, ObjectStore(warehouse).objects().where(IS_CSV))
+    return load_series_files(warehouse, *ObjectStore(warehouse).texts(IS_CSV, block_bytes))
 
 
 @with_own_run_ids
@@ -182,12 +236,16 @@ def merge_series_releases_job(
 
 @with_own_run_ids
 def normalize_csv_headers_job(
-    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    run_id: str | None = None,
+    block_bytes: int = DEFAULT_PART_SIZE,
 ) -> DataFrame:
     """Deliver copies of the CSV files with column names fit for SQL, changing no other byte.
 
     One row per copy, with its new header and checksum. If a copy can't be written, the job writes the others and then
-    fails; the table delivered_copies has each error.
+    fails; the table delivered_copies has each error. Of a file beyond --block-bytes, only the first block is held.
     """
     warehouse = Warehouse.over(spark, data_dir, root, run_id, "stored_objects")
-    return normalize_csv_headers(warehouse, ObjectStore(warehouse).objects())
+    return normalize_csv_headers(warehouse, *ObjectStore(warehouse).texts(IS_CSV, block_bytes))

@@ -21,6 +21,7 @@ from almanac.scaling.joins import join_files, narrowed_to, sized
 from almanac.schemas import OBJECT, SCHEMAS
 from almanac.session import checkpoint, literal_path
 from almanac.sources.folders import open_folder
+from almanac.sources.line_blocks import LargeFiles, size_files
 from almanac.sources.object_files import (
     demote_files,
     list_files,
@@ -92,6 +93,19 @@ class ObjectStore:
         in_table, files = self._holdings()
         return in_table if files is None else in_table.unionByName(read_files(files, self.folder))
 
+    def texts(self, condition: str, block_bytes: int) -> tuple[DataFrame, LargeFiles | None]:
+        """The ``objects`` whose entry meets a condition, and apart from them any such files that exceed a block.
+
+        No other file is opened.
+        """
+        in_table, files = self._holdings()
+        if files is None:
+            return in_table.where(condition), None
+        files = checkpoint(size_files(files.where(condition).drop("size"), self.folder))
+        small, large = files.where(F.col("size") <= block_bytes), files.where(F.col("size") > block_bytes)
+        whole = in_table.where(condition).unionByName(read_files(small, self.folder))
+        return whole, None if large.isEmpty() else LargeFiles(large, self.folder, block_bytes)
+
     def verified(self, part_sizes: Sequence[int] = ()) -> DataFrame:
         """Every entry's ``etag`` and ``indexed_size``, with its bytes' ``size``, ``md5`` and ``multipart_etag``.
 
