@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -46,6 +47,7 @@ SESSION_DEFAULTS = {
 
 # How many partitions a shuffle has before adaptive execution merges the small ones.
 INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The (application, folder) pairs that ``require_shared`` has passed.
 _known_shared: set[tuple[str, str]] = set()
@@ -153,12 +155,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(*sessions: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when the action ends, unless a session's owner chose a value.
+
+    They would otherwise pile up until the driver happens to collect its garbage. This is for jobs that save every step:
+    a DataFrame that is made in the block and collected twice has its shuffles computed again.
+    """
+    undecided = [spark for spark in sessions if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None]
+    for spark in undecided:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        for spark in undecided:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to occupy every core, and no fewer than the session gives a shuffle."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(INITIAL_PARTITIONS_SETTING, "1")
     return max(spark.sparkContext.defaultParallelism, *map(int, partitions))
 
 
+def tasks_for(spark: SparkSession, load: int, load_per_task: int) -> int:
+    """The ``task_count``, or as many more as keep the average task's share of a measured load within a bound."""
+    return max(task_count(spark), -(-load // load_per_task))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all cores. For small rows that each cause much work, which Spark would pack into few tasks."""
     return rows.repartition(task_count(rows.sparkSession), *keys)

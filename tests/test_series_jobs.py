@@ -9,7 +9,7 @@ import pytest
 
 from almanac.series.archive import series_as_of_job
 from almanac.series.comparing import CLEARED_DATASETS, HELD_PAYLOADS, screen_payloads_job
-from almanac.series.extending import QUARANTINED_LINES, extend_series_history_job
+from almanac.series.extending import HISTORY_ADDITIONS, QUARANTINED_LINES, extend_series_history_job
 from almanac.series.loading import (
     MERGE_QUARANTINE,
     load_series_files,
@@ -35,6 +35,8 @@ from tests.support import (
     friday,
     restart_until_done,
     rows_of,
+    settings,
+    shuffled_columns,
     stored,
     write_tables,
 )
@@ -178,3 +180,30 @@ def test_the_archive_reads_only_new_downloads_and_redoes_the_series_of_a_late_on
     assert added_after() == []
     assert added_after(newest=weekly("Q", 1, [2]) + weekly("Q", 3, [3])) == [("Q", friday(3), 3, 1)]
     assert rows_of(Warehouse(spark, root).read(QUARANTINED_LINES), "corrupt_record") == [("bad",)] * 8
+
+
+def test_the_archive_neither_saves_nor_shuffles_the_lines_of_its_files(spark, root, inputs, monkeypatch):
+    moved, write = set(), Warehouse.write
+
+    def noting_shuffles(warehouse, table, rows, step=""):
+        if table == HISTORY_ADDITIONS:
+            moved.update(shuffled_columns(rows))
+        return write(warehouse, table, rows, step)
+
+    monkeypatch.setattr(Warehouse, "write", noting_shuffles)
+    log = [download("a", "x", f"DATE,S\n2020-01-01,1\n2020-02-01,{week}\n".encode(), week) for week in (0, 1)]
+    added = extend_series_history_job(spark, inputs(log), root)
+    assert rows_of(added, "kind") == [("new",), ("new",), ("restated",)]
+    assert "content" in moved and not {"line_no", "is_delivered"} & moved
+
+
+def test_a_series_too_large_for_one_task_is_archived_like_the_others(spark, root, inputs):
+    log = [download("a", str(n), f"DATE,BIG\n2020-01-01,{n}\n".encode(), n % 2) for n in range(10)]
+    log += [download("b", "x", b"DATE,SMALL\n2020-01-01,1\n")] * 2
+    with settings(spark, {"spark.almanac.seriesBytesPerTask": "100"}):
+        added = extend_series_history_job(spark, inputs(log), root)
+    assert rows_of(added, "series_id", "released_on", "value", "old_value") == [
+        ("BIG", friday(0), 8, None),
+        ("BIG", friday(1), 9, 8),
+        ("SMALL", friday(0), 1, None),
+    ]
