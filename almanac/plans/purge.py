@@ -23,7 +23,7 @@ def purge_abandoned_revisions(warehouse: Warehouse) -> DataFrame:
     """Write the ledger anew without the open revisions that a later finalized one has superseded.
 
     Rows go before the rows they refer to, so a purge that is stopped leaves none that the next can't find. No snapshot
-    is read or written: a purged revision loses its manifests, and its folder is left for a retention policy to expire.
+    is read or written: a purged revision loses its manifests, and its files are left for a retention policy to expire.
     """
     revisions, jobs, events, copies = map(
         warehouse.read_before_run, (REVISIONS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS)

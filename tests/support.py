@@ -42,6 +42,8 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# Lets the few import jobs of a test share files, as those of a large run do.
+SHARING_FILES = {"spark.almanac.maxJobFiles": "0"}
 
 
 def sample_tables(name: str) -> Path:
