@@ -15,6 +15,7 @@ from almanac.operators.catalog import valid_datasets
 from almanac.plans.sync import compare_and_save, with_refusals
 from almanac.schemas import ASSET, OBJECT
 from almanac.session import checkpoint
+from almanac.sources.bundles import Bundles
 from almanac.sources.folders import open_folder
 from almanac.sources.ledger import current_tables
 from almanac.sources.object_files import CHECKSUMS
@@ -52,16 +53,17 @@ def transfer_large_files(
 ) -> DataFrame:
     """Fetch, compare and store each listed asset of the valid datasets on its own, and return the receipts.
 
-    Only rows about parts pass through Spark; the bytes go from the source to the store's file system. A URL is fetched
+    Only small parts pass through Spark; all other bytes go from the source to the store's file system. A URL is fetched
     once, however many assets share it. ``request_details`` is as for ``fetch_in_parts``.
     """
     take_turn(warehouse)
     store = ObjectStore(warehouse)
     parts = Parts(open_folder(f"{store.staging}/parts-of-{part_size}"), part_size, opener, policy)
+    bundles = Bundles(warehouse.spark, f"{store.staging}/bundles-of-{part_size}")
     if (fetched := warehouse.written(FETCHED_FILES)) is None:
         listed = current_sources(sources).join(valid_datasets(catalog), "dataset_name")
         listed = checkpoint(listed.select(*ASSET, "bucket", object_key().alias("object_key"), "url", source_name()))
-        fetched = listed.drop("url").join(fetch_in_parts(listed, parts, request_details), "source")
+        fetched = listed.drop("url").join(fetch_in_parts(listed, parts, bundles, request_details), "source")
         fetched = warehouse.write(FETCHED_FILES, fetched)
 
     payloads = fetched.selectExpr("*", "md5 IS NULL AS failed", "date(NULL) AS run_date", "bigint(NULL) AS download_id")
@@ -73,8 +75,9 @@ def transfer_large_files(
     )
     uploads = assets.where("has_changes AND refusal IS NULL")
     store.announce(uploads, "transfer_large_files")
-    writes = store.put(uploads.select(*OBJECT, "etag", "size", "md5", "prefix"), partial(assemble_files, parts))
-    discard_parts(parts, fetched)
+    assemble = partial(assemble_files, parts, bundles)
+    writes = store.put(uploads.select(*OBJECT, "etag", "size", "md5", "prefix"), assemble)
+    discard_parts(parts, bundles, fetched)
 
     receipts = (
         assets.drop("etag")

@@ -45,6 +45,10 @@ class Folder(ABC):
     @abstractmethod
     def create(self) -> None: ...
 
+    @abstractmethod
+    def within(self, name: str) -> Folder:
+        """A subfolder that holds its own partial files. Writers in different ones don't wait for each other."""
+
     @abstractmethod
     def kind(self, path: str) -> fs.FileType:
         """What is at the path. An error is raised, and never taken for nothing being there."""
@@ -111,6 +115,9 @@ class MountedFolder(Folder):
     def create(self) -> None:
         os.makedirs(self.base, exist_ok=True)
 
+    def within(self, name: str) -> Folder:
+        return MountedFolder(f"{self.base}/{name}")
+
     def kind(self, path: str) -> fs.FileType:
         try:
             is_folder = stat.S_ISDIR(os.lstat(f"{self.base}/{path}").st_mode)
@@ -185,6 +192,9 @@ class RemoteFolder(Folder):
     def create(self) -> None:
         self.files.create_dir(self.base)
 
+    def within(self, name: str) -> Folder:
+        return RemoteFolder(self.files, f"{self.base}/{name}")
+
     def each(self, action: Callable[..., Any], *arguments: Iterable[Any]) -> Iterator[Any]:
         calls = zip(*arguments)
         with ThreadPoolExecutor(_REMOTE_REQUESTS) as pool:

@@ -4,9 +4,9 @@ The first request for a file asks for its first part and learns its size and ver
 and one request per part, which tasks fetch side by side. A source that serves no ranges answers the first request with
 the whole file, which is then cut as it streams in.
 
-Each part is kept as a file once it is complete, and no request is made for a part that is there. Parts are named after
-the first request that they follow from, so those of two versions are never joined. A part that fails for good leaves a
-note beside them, and no task asks for the rest of that file.
+Each part is kept once it is complete, as a file or, if it is small, in one of the ``Bundles``. No request is made for a
+part that is there. Parts are named after the first request that they follow from, so those of two versions are never
+joined. A part that fails for good leaves a note, and no task asks for the rest of that file.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,16 +24,20 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almanac.functions.names import object_path
+from almanac.scaling.ordering import first_per
+from almanac.schemas import OBJECT
 from almanac.session import checkpoint, spread
+from almanac.sources.bundles import SMALL_PART_BYTES, Bundles
 from almanac.sources.folders import Folder, Record, for_each, hashed_name, open_folder
-from almanac.sources.object_files import CHECKSUMS, Checksums, with_paths, write_failure
+from almanac.sources.object_files import Checksums, write_failure
 from almanac.sources.web import FetchPolicy, Hopeless, RangeOpener, in_host_lanes, try_request
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHANGED = "the source changed during the transfer"
-_TEXTS = dict.fromkeys(("source", "url", "prefix", "version", "md5", "multipart_etag", "error"), pa.string())
+_TEXTS = dict.fromkeys(("source", "prefix", "version", "md5", "multipart_etag", "error"), pa.string())
 _FIRST_ANSWER = pa.schema({**_TEXTS, "size": pa.int64()})
 _PART_ANSWER = pa.schema({"source": pa.string(), "error": pa.string()})
 
@@ -48,72 +52,85 @@ class Parts:
     policy: FetchPolicy
 
     def fetch_first(self, request: Record) -> list[Record]:
-        """Begin a file, and note what its first answer has told."""
+        """Begin a file, and note what its first answer has told. A small one is returned with its ``content``."""
         note = f"{request['source']}/begun-{request['beginning']}"
 
-        def fetch(request: Record, attempt: int, timeout: float) -> bytes:
-            prefix, checksums = f"{request['source']}/{uuid.uuid4().hex}", Checksums()
+        def fetch(request: Record, attempt: int, timeout: float) -> Record:
+            prefix, checksums, held = f"{request['source']}/{uuid.uuid4().hex}", Checksums(), {}
             with self.opener(request, attempt, timeout) as answer:
                 while part := answer.read(self.part_size):
-                    self.folder.put(f"{prefix}-{checksums.n_parts}", part)
+                    held[f"{prefix}-{checksums.n_parts}"] = part
                     checksums.add(part)
+                    while held and checksums.size > SMALL_PART_BYTES:
+                        self.folder.put(*held.popitem())
             if answer.size in (None, checksums.size):
                 known = checksums.record()
             elif checksums.size == self.part_size < answer.size:
                 known = {"size": answer.size, "version": answer.version}
             else:
                 raise OSError(f"got {checksums.size} bytes for the first part of {answer.size}")
-            self.folder.put(note, noted := json.dumps({**known, "prefix": prefix}).encode())
+            noted = {**known, "prefix": prefix}
+            if checksums.size <= SMALL_PART_BYTES:
+                return {**noted, "content": b"".join(held.values())}
+            self.folder.put(note, json.dumps(noted).encode())
             return noted
 
-        last = {"content": self.folder.get(note)} if self.folder.has(note) else self._last_try(fetch, request)
-        return [{**request, **json.loads(last.get("content", "{}")), "error": last.get("error")}]
+        answer = json.loads(self.folder.get(note)) if self.folder.has(note) else self._answer(fetch, request)
+        return [{**answer, "source": request["source"], "beginning": request["beginning"], "part_no": 0}]
 
     def fetch_further(self, request: Record) -> list[Record]:
         """Bring in one more part of the version that was begun, unless another of its parts has failed."""
         name, failure = f"{request['prefix']}-{request['part_no']}", f"{request['prefix']}-failure"
 
-        def fetch(request: Record, attempt: int, timeout: float) -> bytes:
+        def fetch(request: Record, attempt: int, timeout: float) -> Record:
             with self.opener(request, attempt, timeout) as answer:
                 if (answer.size, answer.version) != (request["size"], request["version"]):
                     raise Hopeless(_CHANGED)
                 part = answer.read(self.part_size)
             if len(part) != min(self.part_size, request["size"] - request["first_byte"]):
                 raise OSError(f"got {len(part)} bytes for part {request['part_no']}")
+            if self.part_size <= SMALL_PART_BYTES:
+                return {"content": part}
             self.folder.put(name, part)
-            return b""
+            return {}
 
-        if self.folder.has(name):
-            error = None
+        if self.part_size > SMALL_PART_BYTES and self.folder.has(name):
+            answer = {}
         elif self.folder.has(failure):
-            error = json.loads(self.folder.get(failure))
-        elif (error := self._last_try(fetch, request).get("error")) is not None:
+            answer = {"error": json.loads(self.folder.get(failure))}
+        elif "error" in (answer := self._answer(fetch, request)):
             # The note only spares requests. A full disk, which may be why the part failed, mustn't fail the task too.
             with suppress(OSError):
-                self.folder.put(failure, json.dumps(error).encode())
-        return [{"source": request["source"], "error": error}]
+                self.folder.put(failure, json.dumps(answer["error"]).encode())
+        return [{**answer, "source": request["source"], "prefix": request["prefix"], "part_no": request["part_no"]}]
 
-    def measure(self, file: Record) -> Record:
+    def measure(self, file: Record, bundled: Iterable[Record] = ()) -> Record:
         """Merge the parts' digests in order. The plain MD5 can't be had from them, so the bytes are read once more."""
-        return Checksums(self._in_order(file["prefix"], file["promised"])).record()
+        return Checksums(self._in_order(file, bundled)).record()
+
+    def assemble(self, store: Folder, row: Record, bundled: Iterable[Record] = ()) -> Record:
+        """Join a file's parts beside the store, and move the whole in.
 
-    def assemble(self, store: Folder, row: Record) -> Record:
-        """Join a file's parts beside the store, and move the whole in."""
-        name, checksums = f"{row['prefix']}-{hashed_name(row['_path']).replace('/', '-')}", Checksums()
-        if self.folder.has(f"{name}.stored"):
+        A small file leaves no note that it is stored, which would cost as much as storing it again.
+        """
+        shard, name = hashed_name(row["_path"]).split("/")
+        note, is_small = f"{row['prefix']}-{shard}-{name}.stored", row["size"] <= SMALL_PART_BYTES
+        if not is_small and self.folder.has(note):
             return {}
+        joined, checksums = self.folder.within(shard), Checksums()
         try:
             store.require_room(row["_path"])
-            with self.folder.writing(name) as file:
-                for part in self._in_order(row["prefix"], row["size"]):
+            with joined.writing(name) as file:
+                for part in self._in_order(row, bundled):
                     file.write(part)
                     checksums.add(part)
                 if checksums.record()["md5"] != row["md5"]:
                     raise OSError("The parts have changed since they were fetched")
-            store.move_in(f"{self.folder.base}/{name}", row["_path"])
+            store.move_in(f"{joined.base}/{name}", row["_path"])
         except OSError as error:
             return {"error": write_failure(error)}
-        self.folder.put(f"{name}.stored", b"")
+        if not is_small:
+            self.folder.put(note, b"")
         return {}
 
     def remove(self, row: Record) -> Record:
@@ -122,13 +139,23 @@ class Parts:
             self.folder.discard(row["source"])
         return {}
 
-    def _last_try(self, fetch: Callable[[Record, int, float], bytes], request: Record) -> Record:
+    def _answer(self, fetch: Callable[[Record, int, float], Record], request: Record) -> Record:
+        """What the last try of a request returned, or its ``error``."""
         first_byte = request["part_no"] * self.part_size
         ranged = {**request, "first_byte": first_byte, "last_byte": first_byte + self.part_size - 1}
-        return try_request(fetch, self.policy, ranged)[-1]
+        last = try_request(fetch, self.policy, ranged)[-1]
+        return {"error": last["error"]} if "error" in last else last["content"]
 
-    def _in_order(self, prefix: str, size: int) -> Iterator[bytes]:
-        return (self.folder.get(f"{prefix}-{start // self.part_size}") for start in range(0, size, self.part_size))
+    def _in_order(self, file: Record, bundled: Iterable[Record]) -> Iterator[bytes]:
+        """The file's parts, from its sorted rows in the bundles or else from the folder."""
+        start = 0
+        for row in bundled:
+            if row["part_no"] * self.part_size == start:
+                content = row["content"]
+                yield from (content[at : at + self.part_size] for at in range(0, len(content), self.part_size))
+                start += len(content)
+        for at in range(start, file["size"], self.part_size):
+            yield self.folder.get(f"{file['prefix']}-{at // self.part_size}")
 
 
 def source_name() -> Column:
@@ -136,7 +163,9 @@ def source_name() -> Column:
     return F.sha2(F.to_json(F.array("url")), 256).alias("source")
 
 
-def fetch_in_parts(urls: DataFrame, parts: Parts, request_details: DataFrame | None = None) -> DataFrame:
+def fetch_in_parts(
+    urls: DataFrame, parts: Parts, bundles: Bundles, request_details: DataFrame | None = None
+) -> DataFrame:
     """Bring in each distinct ``url``. Gives its ``source``, and its ``prefix`` and ``CHECKSUMS`` or else its ``error``.
 
     Every request has the policy's tries. A file that changes while its parts come in is begun anew, as many times.
@@ -147,40 +176,48 @@ def fetch_in_parts(urls: DataFrame, parts: Parts, request_details: DataFrame | N
         if request_details is not None:
             keys = [name for name in ("url", "part_no") if name in request_details.columns]
             requests = requests.join(request_details.hint("merge"), keys, "left")
-        return in_host_lanes(requests, action, schema, parts.policy, "part_no")
+        return in_host_lanes(requests, action, schema, parts.policy, "part_no", around=bundles.keeper())
 
-    pending, ended = urls.select(source_name(), "url").distinct(), []
+    pending, ended, kept = checkpoint(urls.select(source_name(), "url").distinct()), [], bundles.read()
     for beginning in range(1, parts.policy.attempts + 1):
+        known = first_per(kept.where(F.col("beginning") == beginning).drop("content"), ["source"], "prefix")
         requests = pending.selectExpr("source", "url", "0L AS part_no", f"{beginning} AS beginning")
-        firsts = checkpoint(ask(requests, parts.fetch_first, _FIRST_ANSWER))
+        asked = ask(requests.join(known, "source", "left_anti"), parts.fetch_first, _FIRST_ANSWER)
+        firsts = asked.unionByName(known.drop("beginning", "part_no"), allowMissingColumns=True)
+        firsts = checkpoint(firsts.join(pending.select("source", "url").hint("merge"), "source"))
         ended.append(firsts.where("md5 IS NOT NULL OR error IS NOT NULL"))
         begun = firsts.where("md5 IS NULL AND error IS NULL").select("source", "url", "prefix", "version", "size")
 
         numbers = F.sequence(F.lit(1), F.ceil(F.col("size") / parts.part_size) - 1)
-        answers = ask(begun.withColumn("part_no", F.explode(numbers)), parts.fetch_further, _PART_ANSWER)
-        failures = answers.groupBy("source").agg(F.max_by("error", F.col("error") == _CHANGED).alias("error"))
-        files = checkpoint(begun.withColumnRenamed("size", "promised").join(failures, "source"))
-        ended.append(for_each(spread(files.where("error IS NULL"), "source"), parts.measure, CHECKSUMS))
+        lacking = begun.withColumn("part_no", F.explode(numbers)).join(kept, ["prefix", "part_no"], "left_anti")
+        errors = ask(lacking, parts.fetch_further, _PART_ANSWER).where("error IS NOT NULL")
+        failures = errors.groupBy("source").agg(F.max_by("error", F.col("error") == _CHANGED).alias("error"))
+        files = begun.join(checkpoint(failures), "source", "left")
+        complete = files.where("error IS NULL")
+        ended.append(bundles.for_each(complete, ["source"], parts.measure, "md5 string, multipart_etag string"))
 
         begins_anew = (F.col("error") == _CHANGED) & F.lit(beginning < parts.policy.attempts)
         ended.append(files.where(F.isnotnull("error") & ~begins_anew))
         if (pending := files.where(begins_anew)).isEmpty():
             break
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ended).drop("promised", "version")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ended).drop("version")
 
 
-def assemble_files(parts: Parts, objects: DataFrame, store_folder: str) -> DataFrame:
+def assemble_files(parts: Parts, bundles: Bundles, objects: DataFrame, store_folder: str) -> DataFrame:
     """Join each row's fetched parts into its object, which appears whole or not at all. Adds ``error``."""
     assemble = partial(parts.assemble, open_folder(store_folder))
-    return for_each(with_paths(objects), assemble, "error string").drop("_path")
+    files = checkpoint(objects.withColumn("_path", object_path()))
+    return bundles.for_each(files, OBJECT, assemble, "error string").drop("_path")
 
 
-def discard_parts(parts: Parts, urls: DataFrame) -> None:
+def discard_parts(parts: Parts, bundles: Bundles, urls: DataFrame) -> None:
     """Remove the scratch folders that ``fetch_in_parts`` has made in this run."""
     if parts.folder.has_folder():
-        sources = spread(urls.select(source_name()).distinct(), "source")
+        sources = spread(urls.select(source_name()), "source").distinct()
         for_each(sources, parts.remove, "error string", parts.folder.each).write.save(format="noop", mode="append")
-        # Tasks that were killed leave partial files, and a source may have been struck off before a restart.
-        for name in [name for name, is_folder in parts.folder.children("") if is_folder]:
-            parts.folder.discard(name)
-        parts.folder.discard("")
+    for folder in (parts.folder, bundles.folder):
+        if folder.has_folder():
+            # Tasks that were killed leave partial files, and a source may have been struck off before a restart.
+            for name in [name for name, is_folder in folder.children("") if is_folder]:
+                folder.discard(name)
+            folder.discard("")

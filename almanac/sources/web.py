@@ -13,6 +13,7 @@ from functools import partial
 from http import HTTPStatus
 from http.client import HTTPResponse, IncompleteRead
 from itertools import chain
+from operator import call
 from threading import Lock
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
@@ -74,6 +75,9 @@ class Answer(NamedTuple):
 RangeOpener = Callable[[Mapping[str, Any], int, float], AbstractContextManager[Answer]]
 """Like an ``Opener``, for a request with a ``first_byte`` and a ``last_byte``."""
 
+Work = Callable[[Iterator[Record]], Iterator[Record]]
+"""Turns a task's requests into the records of their answers."""
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
@@ -183,16 +187,22 @@ def download(requests: DataFrame, opener: Opener = UrlOpener(), policy: FetchPol
 
 
 def in_host_lanes(
-    requests: DataFrame, action: Callable[[Record], list[Record]], schema: pa.Schema, policy: FetchPolicy, *keys: str
+    requests: DataFrame,
+    action: Callable[[Record], list[Record]],
+    schema: pa.Schema,
+    policy: FetchPolicy,
+    *keys: str,
+    around: Callable[[Work, Iterator[Record]], Iterator[Record]] = call,
 ) -> DataFrame:
     """The records that an action returns for each request, within the policy's limits on simultaneous requests.
 
-    ``keys`` tell apart the requests for one ``url``, so that they can be made side by side.
+    ``keys`` tell apart the requests for one ``url``, so that they can be made side by side. ``around`` is handed each
+    task's work and its requests, and gives the records.
     """
     # A host's requests are dealt into lanes. Each lane goes to one task, which makes one of its requests at a time.
     lane = F.xxhash64(url_host(), F.pmod(F.xxhash64("url", *keys), policy.host_connections))
     dealt = spread(requests.withColumn("_lane", lane), "_lane").sortWithinPartitions(F.xxhash64("url", *keys))
-    return dealt.mapInArrow(partial(_work_off_lanes, action, schema, policy), from_arrow_schema(schema))
+    return dealt.mapInArrow(partial(_work_off_lanes, action, schema, policy, around=around), from_arrow_schema(schema))
 
 
 def try_request(
@@ -217,7 +227,11 @@ def try_request(
 
 
 def _work_off_lanes(
-    action: Callable[[Record], list[Record]], schema: pa.Schema, policy: FetchPolicy, batches: Iterator[pa.RecordBatch]
+    action: Callable[[Record], list[Record]],
+    schema: pa.Schema,
+    policy: FetchPolicy,
+    batches: Iterator[pa.RecordBatch],
+    around: Callable[[Work, Iterator[Record]], Iterator[Record]] = call,
 ) -> Iterator[pa.RecordBatch]:
     locks = [Lock() for _ in range(_LANE_LOCKS)]
 
@@ -225,8 +239,10 @@ def _work_off_lanes(
         with locks[request["_lane"] % _LANE_LOCKS]:
             return action(request)
 
-    requests = (request for batch in batches for request in batch.to_pylist())
-    return in_batches(chain.from_iterable(_side_by_side(in_turn, requests, policy.connections)), schema)
+    def work(requests: Iterator[Record]) -> Iterator[Record]:
+        return chain.from_iterable(_side_by_side(in_turn, requests, policy.connections))
+
+    return in_batches(around(work, (request for batch in batches for request in batch.to_pylist())), schema)
 
 
 def _side_by_side(action: Callable[[Any], Any], items: Iterable[Any], limit: int) -> Iterator[Any]:

@@ -146,6 +146,39 @@ def test_the_rest_of_a_file_is_not_asked_for_once_a_part_has_failed(root, host,
     assert held(root) == {"replaced": b"B" * 200} and files_under(Path(root, "staging")) == {}
 
 
+def test_small_parts_share_files_and_a_repeated_task_does_not_fetch_them_again(root, host, transfer, tmp_path):
+    content, died = bytes(range(200)), tmp_path / "died"
+
+    def dying_once(n_requests):
+        if n_requests == 20 and not died.exists():
+            died.touch()
+            raise Killed
+        return content
+
+    small = {f"small{number}": b"%06d" % number for number in range(30)}
+    host.files.update(small, long=dying_once)
+    stop_before_writing("object_writes", lambda: transfer("r"))
+    assert died.exists() and len(files_under(Path(root, "staging"))) < 10
+    transfer("r")
+    assert held(root) == {**small, "long": content} and list(host.requests().values()) == [1] * 110
+
+
+def test_large_parts_are_files_of_their_own_and_outlast_a_stop(spark, root, host):
+    host.files.update(ranged=bytes(range(256)) * 1100, whole=bytes(range(251)) * 1100, small=b"1")
+    rows = [dict(source_id=1, dataset_name="a", asset_name=name, url=f"x://h/{name}") for name in host.files]
+    tables = frame(spark, "dataset_catalog", [dataset("a")]), frame(spark, "asset_sources", rows)
+
+    def transfer():
+        return transfer_large_files(Warehouse(spark, root, "r"), *tables, 2**17, host, POLICY)
+
+    stop_before_writing("fetched_files", transfer)
+    assert dict(rows_of(transfer(), "asset_name", "multipart_etag")) == {
+        name: multipart(content, 2**17) for name, content in host.files.items()
+    }
+    assert held(root) == host.files and files_under(Path(root, "staging")) == {}
+    assert list(host.requests().values()) == [1] * 5
+
+
 def test_memory_does_not_grow_with_the_file(tmp_path):
     part_size, source = 2**18, tmp_path / "source"
     source.write_bytes(bytes(200 * part_size))
