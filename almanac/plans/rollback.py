@@ -125,9 +125,10 @@ def _with_donors(targets: DataFrame, downloads: DataFrame, store: ObjectStore) -
     wanted = targets.where("has_moved_on")
     stored = checkpoint(store.checksums(wanted.select(*OBJECT).distinct()))
     own_log = narrowed_to(downloads, wanted, "dataset_name").withColumn("object_key", object_key())
-    offers = offers_of(logged_checksums(likely_matches(own_log, wanted, ["dataset_name", "object_key"])), stored)
+    logged = logged_checksums(likely_matches(own_log, wanted, ["dataset_name", "object_key"]))
+    offers = offers_of(logged, stored, wanted)
     if not (unfound := wanted.join(offers, "checksum", "left_anti")).isEmpty():
-        offers = offers.unionByName(all_offers(downloads, store).join(unfound, "checksum", "left_semi"))
+        offers = offers.unionByName(all_offers(downloads, store, wanted).join(unfound, "checksum", "left_semi"))
     return (
         targets.join(splittable(donors_among(offers)), "checksum", "left")
         .join(stored.select(*OBJECT, F.struct("md5", "size").alias("stored")), OBJECT, "left")

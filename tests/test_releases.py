@@ -14,6 +14,7 @@ from almanac.sources.object_store import ObjectStore
 from almanac.sources.snapshots import MANIFESTS
 from almanac.sources.warehouse import Warehouse
 from tests.support import (
+    SHARING_FILES,
     arrow_table,
     at,
     change_set,
@@ -28,6 +29,7 @@ from tests.support import (
     restart_until_done,
     revision,
     rows_of,
+    settings,
     stored,
     write_tables,
 )
@@ -169,3 +171,16 @@ def test_an_object_that_two_rollbacks_name_gets_the_bytes_of_the_newer_revision(
     assert rows_of(result) == [("a", "a0", "published", 1, 1), ("b", "b1", "published", 1, 0)]
     assert rows_of(ObjectStore.over(spark, data_dir, root).objects(), "content") == [(b"newer",)]
     assert sorted(files[X] for files in finalized_snapshots(Warehouse(spark, root))) == [b"newer", b"older"]
+
+
+def test_the_rebuilt_revisions_of_a_dataset_share_one_file(spark, root, inputs):
+    contents = [b"%d" % (week // 2) for week in range(6)]
+    data_dir = inputs(
+        [download("a", "x", content, week) for week, content in enumerate(contents)],
+        revisions=[revision(f"a{week}", "a", week) for week in range(6)],
+        revision_assets=[stored(X, content, revision_id=f"a{week}") for week, content in enumerate(contents)],
+    )
+    with settings(spark, SHARING_FILES):
+        rebuild_snapshots_job(spark, data_dir, root)
+    assert len(files_under(Path(root, "snapshots"))) == 1
+    assert finalized_snapshots(Warehouse.over(spark, data_dir, root, None, "revisions")) == [{X: c} for c in contents]
