@@ -126,11 +126,13 @@ def _with_donors(targets: DataFrame, downloads: DataFrame, store: ObjectStore) -
     stored = checkpoint(store.checksums(wanted.select(*OBJECT).distinct()))
     own_log = narrowed_to(downloads, wanted, "dataset_name").withColumn("object_key", object_key())
     logged = logged_checksums(likely_matches(own_log, wanted, ["dataset_name", "object_key"]))
-    offers = offers_of(logged, stored, wanted)
-    if not (unfound := wanted.join(offers, "checksum", "left_anti")).isEmpty():
-        offers = offers.unionByName(all_offers(downloads, store, wanted).join(unfound, "checksum", "left_semi"))
+    donors = checkpoint(donors_among(offers_of(logged, stored, wanted)))
+    unfound = checkpoint(wanted.select("checksum").distinct().join(donors, "checksum", "left_anti"))
+    if not unfound.isEmpty():
+        elsewhere = donors_among(all_offers(downloads, store, unfound))
+        donors = donors.unionByName(elsewhere.join(unfound, "checksum", "left_semi"))
     return (
-        targets.join(splittable(donors_among(offers)), "checksum", "left")
+        targets.join(splittable(donors), "checksum", "left")
         .join(stored.select(*OBJECT, F.struct("md5", "size").alias("stored")), OBJECT, "left")
         .withColumn("has_changes", F.expr("stored IS DISTINCT FROM struct(md5, size)"))
     )

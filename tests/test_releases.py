@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from almanac.plans.rebuild import LOST_ASSETS, rebuild_snapshots_job
+from almanac.plans import rollback
+from almanac.plans.rebuild import LOST_ASSETS, all_offers, rebuild_snapshots_job
 from almanac.plans.rollback import rollback_datasets_job
 from almanac.plans.staged_release import STAGES, StagedRelease, staged_release_job
 from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, REVISION_ASSETS, REVISIONS
@@ -184,3 +185,21 @@ def test_the_rebuilt_revisions_of_a_dataset_share_one_file(spark, root, inputs):
         rebuild_snapshots_job(spark, data_dir, root)
     assert len(files_under(Path(root, "snapshots"))) == 1
     assert finalized_snapshots(Warehouse.over(spark, data_dir, root, None, "revisions")) == [{X: c} for c in contents]
+
+
+def test_a_rollback_that_searches_everything_keeps_only_offers_of_what_it_lacks(spark, root, inputs, monkeypatch):
+    kept = []
+
+    def noting_offers(*arguments):
+        kept.append(all_offers(*arguments))
+        return kept[-1]
+
+    monkeypatch.setattr(rollback, "all_offers", noting_offers)
+    data_dir = inputs(
+        [download("a", "x", b"own"), download("b", "x", b"moved"), download("b", "y", b"unrelated")],
+        revisions=[revision("a0", "a"), revision("a1", "a", 1)],
+        change_sets=[change_set("a0")],
+        revision_assets=[stored(X, b"own", revision_id="a0"), stored(Y, b"moved", revision_id="a0")],
+    )
+    assert rows_of(rollback_datasets_job(spark, data_dir, root, moment=at(0))) == [("a", "a0", "published", 2, 2)]
+    assert [rows_of(offers, "dataset_name", "size") for offers in kept] == [[("b", len(b"moved"))]]
