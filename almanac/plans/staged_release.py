@@ -28,7 +28,7 @@ from almanac.plans.sync import REFUSALS, save_changes, stage_payloads, stage_upl
 from almanac.plans.uploads import UNSTORED
 from almanac.scaling.joins import splittable
 from almanac.schemas import REVISION_ASSET, RUN
-from almanac.session import checkpoint
+from almanac.session import checkpoint, releasing_shuffles
 from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, JOB_EVENTS, REVISION_ASSETS, REVISIONS, current_tables
 from almanac.sources.warehouse import Table, Warehouse, with_own_run_ids
 
@@ -53,9 +53,10 @@ class StagedRelease:
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"There is no stage {min(unknown)!r}. The stages are {', '.join(STAGES)}.")
         steps = self._upload, self._open, self._plan, self._import, self._finalize, self._publish
-        for name, step in zip(STAGES, steps):
-            if name in stages:
-                step()
+        with releasing_shuffles(self.warehouse.spark):
+            for name, step in zip(STAGES, steps):
+                if name in stages:
+                    step()
         return self._report()
 
     def _upload(self) -> None:

@@ -157,7 +157,8 @@ def _write_batches(folder: str, staging: str | None, batches: Iterator[pa.Record
         try:
             if stage:
                 store.require_room(path)
-                stage.put(hashed_name(path), content.as_buffer())
+                shard, name = hashed_name(path).split("/")
+                stage.within(shard).put(name, content.as_buffer())
             else:
                 store.put(path, content.as_buffer())
         except OSError as error:

@@ -1,5 +1,6 @@
 """Releasing in stages, rebuilding past snapshots and rolling back to one."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from almanac.plans.rebuild import LOST_ASSETS, all_offers, rebuild_snapshots_job
 from almanac.plans.rollback import rollback_datasets_job
 from almanac.plans.staged_release import STAGES, StagedRelease, staged_release_job
 from almanac.sources.ledger import CHANGE_SETS, IMPORT_JOBS, REVISION_ASSETS, REVISIONS
+from almanac.sources.object_files import write_files
 from almanac.sources.object_store import ObjectStore
 from almanac.sources.snapshots import MANIFESTS
 from almanac.sources.warehouse import Warehouse
@@ -203,3 +205,13 @@ def test_a_rollback_that_searches_everything_keeps_only_offers_of_what_it_lacks(
     )
     assert rows_of(rollback_datasets_job(spark, data_dir, root, moment=at(0))) == [("a", "a0", "published", 2, 2)]
     assert [rows_of(offers, "dataset_name", "size") for offers in kept] == [[("b", len(b"moved"))]]
+
+
+def test_staged_files_do_not_all_pass_through_one_folder(spark, tmp_path):
+    staging, objects = tmp_path / "staging", frame(spark, "stored_objects", [stored(X, b"x"), stored(Y, b"y")])
+    for _ in range(2):
+        staging.mkdir(exist_ok=True)
+        os.utime(staging, (0, 0))
+        assert rows_of(write_files(objects, str(tmp_path / "store"), str(staging)), "error") == [(None,)] * 2
+    assert staging.stat().st_mtime == 0, "with its subfolders in place, the folder itself was written to"
+    assert sorted(files_under(staging).values()) == [b"x", b"y"]
