@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from almanac.scaling.joins import sized
-from almanac.session import checkpoint, task_count
+from almanac.session import checkpoint, task_count, tasks_for
 
 GROUP_ROWS_SETTING = "spark.almanac.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.almanac.gatheredRowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -121,6 +123,7 @@ class Groups:
 
     keys: tuple[str, ...]
     has_hot_group: bool
+    n_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, at_most: int | None = None) -> Groups:
@@ -131,15 +134,23 @@ class Groups:
         limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
         if at_most is not None:
             limit = min(limit, at_most)
-        largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).select("count").first()
-        return cls(keys, largest is not None and largest[0] > limit)
+        largest, n_rows = rows.groupBy(*keys).count().select(F.max("count"), F.sum("count")).first()
+        return cls(keys, largest is not None and largest > limit, n_rows or 0)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group together, so that all later steps on these keys, or on finer ones, share one shuffle.
 
+        Those steps all hold their state in the same task, where a row takes many times its compressed size in the
+        shuffle. So the tasks of a large table are sized by rows, rather than by Spark.
+
         If a group is hot the rows stay where they are, and each of those steps reduces them before its own shuffle.
         """
-        return rows if self.has_hot_group else rows.repartition(*self.keys)
+        if self.has_hot_group:
+            return rows
+        limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        if self.n_rows <= limit:
+            return rows.repartition(*self.keys)
+        return rows.repartition(tasks_for(rows.sparkSession, self.n_rows, limit), *self.keys)
 
     def in_order(self, rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
         """Add one column per measure, taking each group in ascending ``order``, which must have no ties."""

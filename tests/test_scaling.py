@@ -80,6 +80,15 @@ def test_groups_are_gathered_once_unless_one_is_hot(spark):
         assert "REPARTITION" not in plan()
 
 
+@pytest.mark.parametrize("n_rows", [20_000, 40_000])
+def test_the_rows_gathered_in_one_task_do_not_grow_with_the_table(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id DIV 4 AS key")
+    with settings(spark, {"spark.almanac.gatheredRowsPerTask": "1000"}):
+        tasks = Groups.of(rows, "key").gather(rows).groupBy(F.spark_partition_id()).count()
+        sizes = [size for (size,) in rows_of(tasks, "count")]
+    assert sum(sizes) == n_rows and max(sizes) < 1500
+
+
 def test_first_per_limits_rows_before_the_shuffle(spark):
     plan = plan_of(first_per(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], "id"))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
